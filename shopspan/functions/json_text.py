@@ -16,36 +16,32 @@ _STRICT = {
 }
 
 
-def _sole_value(text: Column, schema: str) -> Column:
-    """A one-element array with the parsed text, or null.
+def _parse_fenced(text: Column, schema: str) -> Column:
+    """An array that starts with the parsed text, or null.
 
-    The text is parsed inside a wrapper that ends with the text's own hash. The parser reaches
-    that mark only if the text is exactly one complete value.
+    The text is parsed as a member of an object, between two keys made of the text's own hash.
+    These come out as the only keys just if the text is exactly one complete value.
     """
-    mark = F.xxhash64(text)
+    mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(
-        F.lit('{"content":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}")
+        F.lit('{"fence":{"'), mark, F.lit('":'), text, F.lit(',"/'), mark, F.lit('":null}}')
     )
-    parsed = F.from_json(wrapped, f"content array<{schema}>, mark bigint, damage string", _STRICT)
+    parsed = F.from_json(wrapped, f"fence map<string, {schema}>, damage string", _STRICT)
+    keys = F.array(mark, F.concat(F.lit("/"), mark))
     whole = F.filter(
-        F.array(parsed),
-        lambda p: p["damage"].isNull() & (F.size(p["content"]) == 1) & (p["mark"] == mark),
+        F.array(parsed), lambda p: p["damage"].isNull() & (F.map_keys(p["fence"]) == keys)
     )
-    return F.get(whole, 0)["content"]
+    return F.map_values(F.get(whole, 0)["fence"])
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """The text as a value of ``schema``; null unless all of it is valid JSON of that shape."""
-    return F.get(_sole_value(as_column(text), schema), 0)
+    return F.get(_parse_fenced(as_column(text), schema), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text as a whole is valid JSON of any shape."""
-    return _sole_value(as_column(text), "string").isNotNull()
-
-
-def _members(text: Column | str) -> Column:
-    return parse_json(text, "map<string, variant>")
+    return _parse_fenced(as_column(text), "string").isNotNull()
 
 
 def string_member(text: Column | str, name: str) -> Column:
@@ -57,6 +53,6 @@ def string_member(text: Column | str, name: str) -> Column:
 
 def with_string_member(text: Column | str, name: str, value: Column) -> Column:
     """The JSON object with one member set. Text that is no object counts as an empty one."""
-    others = F.map_filter(_members(text), lambda key, _: key != name)
+    others = F.map_filter(parse_json(text, "map<string, variant>"), lambda key, _: key != name)
     member = F.create_map(F.lit(name), value.cast("variant"))
     return F.to_json(F.coalesce(F.map_concat(others, member), member))

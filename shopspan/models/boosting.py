@@ -99,7 +99,9 @@ class Classifier(BoostedTrees):
 
 class Regressor(BoostedTrees):
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, how: Boosting) -> "Regressor":
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, how: Boosting
+    ) -> "Regressor":
         """Learn ``label`` under squared error, for which equal rows can share their mean label."""
         merged = rows.groupBy(*features).agg(
             F.avg(label).alias("_label"), F.count("*").alias("_weight")

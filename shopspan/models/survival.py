@@ -191,7 +191,7 @@ def _maximise(objective: Callable, theta: np.ndarray) -> np.ndarray:
 
 
 def fit_survival_model(shops: DataFrame) -> SurvivalModel:
-    """Fit to rows of ``FEATURES``, a positive ``duration`` in months and ``event`` (0: censored)."""
+    """Fit to ``FEATURES``, a positive ``duration`` in months and ``event`` (0: censored)."""
     likelihood = _Likelihood(shops)
     log_months, *centres = likelihood.centres
     centres = dict(zip(LOCATION_FEATURES, centres))

@@ -119,6 +119,6 @@ def approximate_concordance(
 
 
 def roc_auc(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """``auc`` per group: how often a row labelled 1 outscores one labelled 0, ties counting half."""
+    """``auc`` per group: how often a row labelled 1 outscores one labelled 0; ties count half."""
     pairs = concordance(rows, score, days=F.lit(0), event=1 - F.col(label), by=by)
     return pairs.select(*by, F.col("c_index").alias("auc"))

@@ -19,7 +19,7 @@ def exits_per_day(labels: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def life_table(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``exits_per_day`` with the ``duration`` in months, the number ``at_risk`` and ``survival``."""
+    """``exits_per_day`` with ``duration`` in months, the number ``at_risk`` and ``survival``."""
     group = Window.partitionBy(*by).orderBy("duration_days")
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

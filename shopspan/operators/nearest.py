@@ -4,27 +4,32 @@ The probes' area is divided into tiles, and each tile gets a *shortlist*: the ta
 the nearest for some probe in it. One tile with all targets is the start. While a list is too long
 its tile is split, and each part keeps only the candidates that are not beaten, at all four corners
 of the box around its probes, by the candidate closest to the box's centre (the filtering rule of
-Kanungo et al. 2002). Lists shrink fast both in a crowded market and for a shop far from everything,
-and a probe finally compares the few entries of one list per kind.
+Kanungo et al. 2002). Lists shrink fast both in a crowded market and for a shop far from
+everything, and a probe finally compares the few entries of one list per kind.
 """
 
+import math
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
+from shopspan.execution import measure, spread
 from shopspan.operators.lookup import Lookup
 
 # One tile of this width, starting at the origin, holds every placed point.
 _WHOLE_AREA_M = float(1 << 22)
-_SPLITS_PER_AXIS = 8
+_MIN_SPLITS_PER_AXIS = 4
+# Up to this many comparisons per core, a finer split is cheaper than another pass.
+_SPARE_COMPARISONS = 2_000_000
+
 _TILE = ["_column", "_row"]
 _PARENT = {"_column": "_parent_column", "_row": "_parent_row"}
 
 
 def _squared_distance(ax: str, ay: str, bx: str, by: str) -> str:
-    return f"({ax} - {bx}) * ({ax} - {bx}) + ({ay} - {by}) * ({ay} - {by})"
+    return f"pow({ax} - {bx}, 2) + pow({ay} - {by}, 2)"
 
 
 _TO_CENTRE = _squared_distance("x", "y", "(west + east) / 2", "(south + north) / 2")
@@ -32,20 +37,29 @@ _CAN_WIN = " OR ".join(
     f"{_squared_distance('x', 'y', *corner)} <= {_squared_distance('best_x', 'best_y', *corner)}"
     for corner in (("west", "south"), ("west", "north"), ("east", "south"), ("east", "north"))
 )
-_WINNER = f"""
-    array_min(transform(_shortlist, t ->
-        named_struct('squared', {_squared_distance("t.x", "t.y", "x", "y")}, 'id', t.id)))"""
+_TO_EACH_LISTED = f"zip_with(_xs, _ys, (tx, ty) -> {_squared_distance('tx', 'ty', 'x', 'y')})"
 
 
 def _tile(width: float) -> dict[str, Column]:
     return {"_column": F.floor(F.col("x") / width), "_row": F.floor(F.col("y") / width)}
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The tiles of one width: all candidates, the short lists, and which lists are too long."""
+
+    width: float
+    candidates: DataFrame
+    lists: Lookup
+    too_long: Lookup | None
+
+
 class NearestIndex:
     """Placed targets (``id``, ``x``, ``y`` and a kind), prepared for nearest-neighbour joins."""
 
     def __init__(self, targets: DataFrame, kind: str, shortlist_length: int = 128):
         self._kind = kind
+        self._list_key = [*_TILE, kind]
         self._shortlist_length = shortlist_length
         spots = (
             targets.where(F.col(kind).isNotNull())
@@ -53,72 +67,92 @@ class NearestIndex:
             .agg(F.min("id").alias("id"))
             .withColumns({**_tile(_WHOLE_AREA_M), "divisible": F.lit(True)})
         )
-        self._top_lists, self._top_rest = self._shortlist(spots)
+        self._top = self._level(spots, _WHOLE_AREA_M)
 
     @property
     def is_empty(self) -> bool:
-        return self._top_lists.row_count == 0 and self._top_rest is None
+        return self._top.lists.row_count == 0 and self._top.too_long is None
 
-    def _shortlist(self, candidates: DataFrame) -> tuple[Lookup, tuple[Lookup, DataFrame] | None]:
-        """The lists that are short enough, and the tiles and candidates of the others, if any."""
-        keys = [*_TILE, self._kind]
+    def _level(self, candidates: DataFrame, width: float) -> _Level:
         candidates, size = measure(candidates, count=F.count("*"))
-        rest = None
+        listed, too_long = candidates, None
         if size["count"] > self._shortlist_length:
-            lengths = candidates.where("divisible").groupBy(*keys).count()
-            too_long = Lookup(lengths.where(F.col("count") > self._shortlist_length).select(*keys))
-            if too_long.row_count:
-                rest = too_long, too_long.join(candidates, keys, "semi")
-                candidates = too_long.join(candidates, keys, "anti")
-        shortlist = F.collect_list(F.struct("x", "y", "id")).alias("_shortlist")
-        return Lookup(candidates.groupBy(*keys).agg(shortlist)), rest
-
-    def _narrow(self, candidates: DataFrame, positions: DataFrame, width: float) -> DataFrame:
-        """Pass candidates from their tiles on to the occupied sub-tiles in which they can win."""
-        parent = list(_PARENT.values())
+            lengths = candidates.where("divisible").groupBy(*self._list_key).count()
+            # Once any list makes another pass necessary, fairly long ones go along.
+            long_ones = lengths.where(F.col("count") > self._shortlist_length / 4)
+            found = Lookup(long_ones, longest=F.max("count"), entries=F.sum("count"))
+            if found.row_count and found.totals["longest"] > self._shortlist_length:
+                listed, too_long = found.join(candidates, self._list_key, "anti"), found
+        by_id = F.sort_array(F.collect_list(F.struct("id", "x", "y")))
+        lists = listed.groupBy(*self._list_key).agg(
+            *(by_id[field].alias(f"_{field}s") for field in ("id", "x", "y"))
+        )
+        return _Level(width, candidates, Lookup(lists), too_long)
+
+    def _splits_per_axis(self, level: _Level) -> int:
+        """As many as the longest list calls for. A power of two, so that tiles nest exactly."""
+        cores = level.candidates.sparkSession.sparkContext.defaultParallelism
+        lengths = level.too_long.totals
+        parts = min(lengths["longest"] / 2, cores * _SPARE_COMPARISONS / lengths["entries"])
+        return max(_MIN_SPLITS_PER_AXIS, 2 ** math.floor(math.log2(parts) / 2))
+
+    def _split(self, level: _Level, positions: DataFrame) -> _Level:
+        """Pass the long lists' candidates on to the occupied sub-tiles in which they can win."""
+        width, parent = level.width / self._splits_per_axis(level), list(_PARENT.values())
+        candidates = level.too_long.join(spread(level.candidates, "id"), self._list_key, "semi")
         candidates = candidates.withColumnsRenamed(_PARENT)
-        box = ["min(x) AS west", "max(x) AS east", "min(y) AS south", "max(y) AS north"]
-        tiled = positions.withColumnsRenamed(_PARENT).withColumns(_tile(width))
-        tiles = Lookup(tiled.groupBy(*parent, *_TILE).agg(*map(F.expr, box)))
+        waiting = level.too_long.join(positions, _TILE, "semi").withColumnsRenamed(_PARENT)
+        box = {"west": F.min("x"), "east": F.max("x"), "south": F.min("y"), "north": F.max("y")}
+        tiles = Lookup(
+            waiting.withColumns(_tile(width))
+            .groupBy(*parent, *_TILE)
+            .agg(*(side.alias(name) for name, side in box.items()))
+        )
         favourites = Lookup(
             tiles.join(candidates, parent, "inner")
-            .groupBy(*tiles.table.columns, self._kind)
-            .agg(*(F.expr(f"min_by({axis}, {_TO_CENTRE}) AS best_{axis}") for axis in "xy"))
+            .groupBy(*self._list_key)
+            .agg(
+                *(F.first(name).alias(name) for name in (*parent, *box)),
+                *(F.expr(f"min_by({axis}, {_TO_CENTRE}) AS best_{axis}") for axis in "xy"),
+            )
         )
         kept = favourites.join(candidates, [*parent, self._kind], "inner", where=F.expr(_CAN_WIN))
         # Around a single position only exact ties are left, and splitting cannot part those.
         divisible = F.expr("west < east OR south < north").alias("divisible")
-        return kept.select(*_TILE, self._kind, "x", "y", "id", divisible)
+        return self._level(kept.select(*self._list_key, "x", "y", "id", divisible), width)
 
-    def _shortlists_for(self, probes: DataFrame) -> list[tuple[float, Lookup]]:
-        """Pairs of tile width and lists, such that each probe has one list per kind among them."""
-        levels, rest = [(_WHOLE_AREA_M, self._top_lists)], self._top_rest
-        if rest is None:
+    def _levels_for(self, probes: DataFrame) -> list[_Level]:
+        """Levels among whose lists each probe has exactly one per kind."""
+        levels = [self._top]
+        if self._top.too_long is None:
             return levels
         positions, area = measure(
             probes.select("x", "y").distinct(),
             extent=F.expr("greatest(max(x) - min(x), max(y) - min(y), 1D)"),
         )
-        width = area["extent"]
-        while rest:
-            too_long, candidates = rest
-            waiting = too_long.join(positions.withColumns(_tile(levels[-1][0])), _TILE, "semi")
-            width /= _SPLITS_PER_AXIS
-            lists, rest = self._shortlist(self._narrow(candidates, waiting, width))
-            levels.append((width, lists))
-        return [level for level in levels if level[1].row_count] or levels[:1]
+        # Of the top tile, only the part that holds probes is worth dividing.
+        level = replace(self._top, width=area["extent"])
+        while level.too_long:
+            level = self._split(level, positions.withColumns(_tile(levels[-1].width)))
+            levels.append(level)
+        return [level for level in levels if level.lists.row_count] or levels[:1]
 
     def join(self, probes: DataFrame) -> DataFrame:
         """One row per placed probe (``x``, ``y``) and kind, with ``target_id`` and ``distance_m``.
 
         Of equally near targets the smallest id wins. ``probes`` may be read several times.
         """
-        matches = [
-            lists.join(probes.withColumns(_tile(width)), _TILE, "inner")
-            for width, lists in self._shortlists_for(probes)
-        ]
+        matches = (
+            level.lists.join(probes.withColumns(_tile(level.width)), _TILE, "inner")
+            for level in self._levels_for(probes)
+        )
         own = [f"`{name}`" for name in (*probes.columns, self._kind)]
-        winners = reduce(DataFrame.unionByName, matches).selectExpr(*own, f"{_WINNER} AS _winner")
-        return winners.selectExpr(
-            *own, "_winner.id AS target_id", "sqrt(_winner.squared) AS distance_m"
+        return (
+            reduce(DataFrame.unionByName, matches)
+            .selectExpr(*own, "_ids", f"{_TO_EACH_LISTED} AS _squares")
+            .selectExpr(
+                *own,
+                "element_at(_ids, int(array_position(_squares, array_min(_squares)))) AS target_id",
+                "sqrt(array_min(_squares)) AS distance_m",
+            )
         )

@@ -10,7 +10,7 @@ from shopspan.operators import crs
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.projection import unify_degrees, with_xy
 
-_EDGES_PER_SLAB = 12
+_EDGES_PER_SLAB = 10
 # Even a small layer may cover this many grid squares, so one huge outline can't coarsen the grid
 # for all the others.
 _SPARE_SQUARES = 250_000
@@ -24,13 +24,13 @@ _EDGES = """
                      named_struct('x1', b.x, 'y1', b.y, 'x2', a.x, 'y2', a.y)))))"""
 
 # The even-odd rule for a ray to the east. Touching an edge gives null, which no later edge undoes.
-_SIDE = "(e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)"
-_IS_INSIDE = f"""
+_IS_INSIDE = """
     aggregate(_edges, false, (inside, e) -> CASE
-        WHEN y < e.y1 OR y > e.y2 THEN inside
-        WHEN {_SIDE} > 0 AND y < e.y2 THEN NOT inside
-        WHEN {_SIDE} = 0 AND x >= least(e.x1, e.x2) AND x <= greatest(e.x1, e.x2) THEN NULL
-        ELSE inside END)"""
+        WHEN y < e.y1 OR y > e.y2 OR x > greatest(e.x1, e.x2) THEN inside
+        WHEN x < least(e.x1, e.x2) OR (e.x2 - e.x1) * (y - e.y1) > (e.y2 - e.y1) * (x - e.x1)
+            THEN inside != (y < e.y2)
+        WHEN (e.x2 - e.x1) * (y - e.y1) < (e.y2 - e.y1) * (x - e.x1) THEN inside
+        END)"""
 
 
 def _in_order(position: str, value: Column) -> Column:
@@ -71,13 +71,43 @@ def perimeter() -> Column:
     return F.expr(f"aggregate({_EDGES}, 0D, (total, e) -> total + hypot(e.x2 - e.x1, e.y2 - e.y1))")
 
 
+def _slab_of(y: str) -> str:
+    return f"floor(({y} - _base) / _height)"
+
+
+def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
+    """Each polygon as horizontal slabs of equal height, with the edges that reach into them.
+
+    The extra millimetres absorb floating-point error at a slab's limits.
+    """
+    slab_count = f"ceil(size(flatten(rings)) / {_EDGES_PER_SLAB})"
+    return (
+        shapes.selectExpr(
+            "bas_id",
+            "min_y AS _base",
+            f"(max_y - min_y) / {slab_count} + 0.001D AS _height",
+            f"{_EDGES} AS edges",
+        )
+        .selectExpr("bas_id", "_base", "_height", "explode_outer(edges) AS e")
+        .selectExpr("*", f"explode(sequence({_slab_of('e.y1')}, {_slab_of('e.y2')})) AS _slab")
+        .groupBy("bas_id", "_base", "_height", "_slab")
+        .agg(
+            F.collect_list("e").alias("_edges"),
+            F.expr("min(least(e.x1, e.x2)) AS _west"),
+            F.expr("max(greatest(e.x1, e.x2)) AS _east"),
+            F.expr("_base + _slab * _height - 0.001D AS _south"),
+            F.expr("_base + (_slab + 1) * _height + 0.001D AS _north"),
+        )
+    )
+
+
 class DistrictIndex:
     """Point-in-polygon as an equi-join on the squares of a grid.
 
-    Each polygon is cut into horizontal slabs of about a dozen edges, and each slab is listed
+    Each polygon is cut into horizontal slabs of about ten edges, and each slab is listed
     under the squares it overlaps. A point meets the slabs of its own square and walks the edges
     of only those it lies in, so an outline of thousands of vertices costs no more than a simple
-    one. The squares are as wide as a typical polygon of the layer.
+    one. The squares are twice as wide as a typical polygon of the layer.
     """
 
     def __init__(self, districts: DataFrame):
@@ -89,45 +119,27 @@ class DistrictIndex:
             area=F.coalesce(F.sum(extent * extent), F.lit(0.0)),
         )
         affordable = math.sqrt(layer["area"] / (layer["count"] + _SPARE_SQUARES))
-        self._square_m = float(math.ceil(max(layer["typical"], affordable)))
-        self._slabs = Lookup(self._list_by_square(self._cut_into_slabs(shapes)))
-
-    @staticmethod
-    def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
-        slab_count = f"ceil(size(flatten(rings)) / {_EDGES_PER_SLAB})"
-        edges = shapes.selectExpr(
-            "bas_id",
-            f"greatest((max_y - min_y) / {slab_count}, 0.01D) AS _height",
-            f"{_EDGES} AS edges",
-        ).selectExpr("bas_id", "_height", "explode_outer(edges) AS e")
-        crossed = "explode(sequence(floor(e.y1 / _height), floor(e.y2 / _height))) AS _slab"
-        return (
-            edges.selectExpr("*", crossed)
-            .groupBy("bas_id", "_height", "_slab")
-            .agg(
-                F.collect_list("e").alias("_edges"),
-                F.expr("min(least(e.x1, e.x2)) AS _west"),
-                F.expr("max(greatest(e.x1, e.x2)) AS _east"),
-            )
+        self._square_m = float(math.ceil(max(2 * layer["typical"], affordable)))
+        listed = (
+            _cut_into_slabs(shapes)
+            .withColumn("_row", self._squares_between("_south", "_north"))
+            .withColumn("_column", self._squares_between("_west", "_east"))
         )
+        self._slabs = Lookup(listed.drop("_south", "_north"))
 
-    def _square(self, metres: Column) -> Column:
-        return F.floor(metres / self._square_m).cast("int")
-
-    def _list_by_square(self, slabs: DataFrame) -> DataFrame:
-        def squares(low: str, high: str) -> Column:
-            return F.explode(F.sequence(self._square(F.expr(low)), self._square(F.expr(high))))
+    def _square(self, metres: str) -> Column:
+        return F.floor(F.col(metres) / self._square_m).cast("int")
 
-        # The extra millimetre absorbs floating-point error at a slab's limits.
-        rows = squares("_slab * _height - 0.001D", "(_slab + 1) * _height + 0.001D")
-        return slabs.withColumn("_row", rows).withColumn("_column", squares("_west", "_east"))
+    def _squares_between(self, low: str, high: str) -> Column:
+        return F.explode(F.sequence(self._square(low), self._square(high)))
 
     def assign(self, points: DataFrame, how: str = "left") -> DataFrame:
         """One row per point (``x``, ``y``) and ``bas_id`` that it lies strictly inside.
 
         With ``how='left'`` a point inside no district keeps one row, with a null ``bas_id``.
         """
-        square = {"_row": self._square(F.col("y")), "_column": self._square(F.col("x"))}
-        inside = F.expr(f"x > _west AND x < _east AND floor(y / _height) = _slab AND {_IS_INSIDE}")
+        square = {"_row": self._square("y"), "_column": self._square("x")}
+        in_slab = f"x > _west AND x < _east AND {_slab_of('y')} = _slab"
+        inside = F.expr(f"{in_slab} AND {_IS_INSIDE}")
         joined = self._slabs.join(points.withColumns(square), list(square), how, where=inside)
         return joined.select(*points.columns, "bas_id")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shopspan.execution import materialize, measure
 from shopspan.operators.lookup import Lookup
 
-_SPLITS_PER_AXIS = 4
+# A crowded part is split so that its pieces hold about this many spots, if that takes few pieces.
+_SPOTS_PER_PIECE, _MAX_PIECES = 24, 144
 _SQUARE = ["_kind", "_column", "_row"]
 
 # Squared distances from a probe to a part's bounding box, to its farthest corner and to a spot.
@@ -39,7 +40,7 @@ class Within:
 
 @dataclass(frozen=True)
 class _Level:
-    """The parts at one depth, the crowded ones among them, and the key that probes reach them by."""
+    """The parts at one depth, the crowded ones among them, and the key that probes join on."""
 
     keys: list[str]
     parts: Lookup
@@ -68,7 +69,9 @@ class RadiusIndex:
         self._weights = list(weights) or ["count"]
         self._spots_per_part = spots_per_part
 
-        position = [F.col(kind).alias("_kind"), "x", "y"] + ([F.col(day).alias("day")] if day else [])
+        position = [F.col(kind).alias("_kind"), "x", "y"] + (
+            [F.col(day).alias("day")] if day else []
+        )
         sums = [F.sum(name).alias(name) for name in weights] or [F.count("*").alias("count")]
         spots = targets.where(F.col(kind).isNotNull()).groupBy(*position).agg(*sums)
         square = {"_column": self._square(F.col("x")), "_row": self._square(F.col("y"))}
@@ -92,22 +95,24 @@ class RadiusIndex:
             crowded = None
             if size["count"] > self._spots_per_part:
                 sizes = spots.groupBy(*part).agg(F.count("*").alias("_size"), *summary)
-                too_large = sizes.where(F.col("_size") > self._spots_per_part).drop("_size")
+                too_large = sizes.where(F.col("_size") > self._spots_per_part)
                 crowded = Lookup(too_large.withColumn("_id", F.monotonically_increasing_id()))
             if crowded is None or crowded.row_count == 0:
                 small = spots.groupBy(*part).agg(*summary, listing)
                 return [*levels, _Level(keys, Lookup(small), None)]
             small = crowded.join(spots, part, "anti").groupBy(*part).agg(*summary, listing)
-            parts = small.unionByName(crowded.table.drop("_id"), allowMissingColumns=True)
+            parts = small.unionByName(crowded.table.drop("_id", "_size"), allowMissingColumns=True)
             levels.append(_Level(keys, Lookup(parts), crowded))
             spots = self._split(crowded.join(spots, part, "inner"))
             keys, part = ["_parent"], ["_parent", *(f"_slot_{axis}" for axis in self._axes)]
 
     def _split(self, spots: DataFrame) -> DataFrame:
         """Give the spots of crowded parts their slot in an even division of the part's box."""
+        pieces = f"least(_size / {_SPOTS_PER_PIECE}, {_MAX_PIECES})"
+        ways = f"greatest(ceil(pow({pieces}, 1 / {len(self._axes)})), 2)"
         slots = [
-            f"least(floor(try_divide({a} - _min_{a}, _max_{a} - _min_{a}) * {_SPLITS_PER_AXIS}),"
-            f" {_SPLITS_PER_AXIS - 1}) AS _slot_{a}"
+            f"least(floor(try_divide({a} - _min_{a}, _max_{a} - _min_{a}) * {ways}), {ways} - 1)"
+            f" AS _slot_{a}"
             for a in self._axes
         ]
         return spots.selectExpr("_id AS _parent", *slots, *self._axes, *self._weights)

@@ -109,7 +109,9 @@ def closure_prediction_run(
     output.report("sample_predictions", sample_pairs(test, "is_closed", "predicted"))
     output.report("top_features", dict(list(importances.items())[:10]))
     output.report("macro_importance", {name: importances[name] for name in MACRO_LEVELS})
-    return scored.withColumns({name: F.lit(value).cast("double") for name, value in quality.items()})
+    return scored.withColumns(
+        {name: F.lit(value).cast("double") for name, value in quality.items()}
+    )
 
 
 @job

@@ -1,4 +1,4 @@
-"""What the model jobs share: a random fifth kept out of training, and the least data to train on."""
+"""What the model jobs share: a random fifth kept out of training, and a minimum of rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, side_by_side
+from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
 from shopspan.models import metrics
 from shopspan.models.boosting import Boosting, Classifier, Regressor, balancing_weight
@@ -79,7 +79,9 @@ def climb_ladder(inputs: Snapshot, districts: DistrictIndex) -> tuple[DataFrame,
         8: lambda: _store_step(stores, STORE_FEATURES, _CAUTIOUS_TREES, stores.closed_weight),
         9: lambda: _validated_step(*labelled),
     }
-    *scores, importances = side_by_side(spark, *steps.values(), lambda: _final_importances(*labelled))
+    *scores, importances = side_by_side(
+        spark, *steps.values(), lambda: _final_importances(*labelled)
+    )
     results = [
         (step, metric, (blocks if metric == "rmse" else stores).row_count, score)
         for step, step_scores in zip(steps, scores)

@@ -146,7 +146,9 @@ def ledger_ranges(permits: DataFrame, count: int) -> dict[str, DataFrame]:
         return {}
     starts = [first + (last + 1 - first) * i // count for i in range(count + 1)]
     return {
-        f"{low} to {high - 1} of {size} rows": permits.where(F.col("ledger_no").between(low, high - 1))
+        f"{low} to {high - 1} of {size} rows": permits.where(
+            F.col("ledger_no").between(low, high - 1)
+        )
         for low, high in zip(starts, starts[1:])
         if high > low
     }
@@ -154,7 +156,7 @@ def ledger_ranges(permits: DataFrame, count: int) -> dict[str, DataFrame]:
 
 @job
 def ledger_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A balanced sample: the ledger's oldest, mostly closed permits and recent, mostly open ones."""
+    """A balanced sample: the oldest, mostly closed permits and recent, mostly open ones."""
     permits = read_table(spark, data_dir, "permits").select("ledger_no", "mgtno", "trdstatenm")
     slices = balanced_slices(permits)
     leading = slices.where("slice_name = 'latest'").orderBy("ordinal").take(5)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
@@ -41,11 +40,15 @@ class Snapshot:
 
     def save(self, path: str) -> "Snapshot":
         """Write in place of an earlier snapshot, and return the data sets as read back."""
-        writes = (partial(export_parquet, rows, f"{path}/{name}") for name, rows in vars(self).items())
+        writes = (
+            partial(export_parquet, rows, f"{path}/{name}") for name, rows in vars(self).items()
+        )
         return Snapshot(*side_by_side(self.stores.sparkSession, *writes))
 
     def row_counts(self) -> dict[str, int]:
-        counts = side_by_side(self.stores.sparkSession, *(rows.count for rows in vars(self).values()))
+        counts = side_by_side(
+            self.stores.sparkSession, *(rows.count for rows in vars(self).values())
+        )
         return dict(zip(vars(self), counts))
 
     def describe(self) -> DataFrame:

@@ -12,6 +12,8 @@ from shopspan.jobs import job
 from shopspan.settings import AS_OF, FOOD_SECTOR, PORTAL_PERMIT_YMD
 from shopspan.sources.tables import read_spread, read_table
 
+_SOURCES = ("permits", "portal_stores")
+
 
 def permit_is_closed() -> Column:
     """1 or 0, from the two status columns of a ledger row."""
@@ -79,13 +81,18 @@ def with_survival(stores: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
+def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified stores, spread over all cores for the geometry that follows."""
+    return unify(*(read_spread(spark, data_dir, name) for name in _SOURCES))
+
+
 @job
 def unified_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permit ledger and the listed food shops as one store list with a closed flag.
 
     Nothing is merged, and ``lon`` and ``lat`` are still in whichever system the source used.
     """
-    return unify(*(read_spread(spark, data_dir, name) for name in ("permits", "portal_stores")))
+    return unify(*(read_table(spark, data_dir, name) for name in _SOURCES))
 
 
 @job

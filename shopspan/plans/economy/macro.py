@@ -63,7 +63,9 @@ def trends(readings: DataFrame) -> DataFrame:
 
 def property_prices(readings: DataFrame) -> DataFrame:
     """The mean of the regions' subtotals per year."""
-    subtotals = readings.where((F.col("series") == "real_estate") & (F.col("region_2") == _SUBTOTAL))
+    subtotals = readings.where(
+        (F.col("series") == "real_estate") & (F.col("region_2") == _SUBTOTAL)
+    )
     return subtotals.groupBy("year").agg(
         F.count("*").alias("subtotal_rows"), F.avg("reading").alias("real_estate_index")
     )
@@ -82,7 +84,9 @@ def features_by_year(readings: DataFrame) -> DataFrame:
 
     per_year = lines.groupBy("year").agg(*map(lines_of, _FEATURES))
     combined = reduce(
-        lambda rows, series: rows.select("*", F.inline_outer(f"{series}_lines")), _FEATURES, per_year
+        lambda rows, series: rows.select(
+            "*", F.inline_outer(f"{series}_lines")
+        ), _FEATURES, per_year
     )
     return combined.select("year", *MACRO_FEATURES)
 

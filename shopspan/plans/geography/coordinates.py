@@ -8,7 +8,7 @@ from shopspan.jobs import job
 from shopspan.operators import crs
 from shopspan.operators.polygons import project_shapes
 from shopspan.operators.projection import guess_epsg, unify_degrees, with_degrees, with_xy
-from shopspan.plans.collection.stores import unified_stores
+from shopspan.plans.collection.stores import read_stores
 from shopspan.sources.tables import read_spread
 
 HAS_COORDINATES = "lon IS NOT NULL AND lat IS NOT NULL"
@@ -19,13 +19,13 @@ _AXIS_ORDERS = ("xy", "yx")
 
 
 def project_stores(stores: DataFrame) -> DataFrame:
-    """Replace ``lon`` and ``lat`` by ``source_epsg`` and EPSG:5179 ``x``, ``y``, null if unplaced."""
+    """Replace ``lon`` and ``lat`` by ``source_epsg`` and ``x``, ``y`` in EPSG:5179, if placed."""
     detected = stores.withColumn("source_epsg", guess_epsg("lat"))
     return with_xy(unify_degrees(detected, F.col("source_epsg"))).drop("lon", "lat")
 
 
 def vote_on_crs(points: DataFrame) -> DataFrame:
-    """For each known grid and axis order, how many of the metres ``x``, ``y`` fall in the region."""
+    """For each known grid and axis order, how many points ``x``, ``y`` fall in the region."""
     readings = points.selectExpr("stack(2, 'xy', x, y, 'yx', y, x) AS (axis_order, east, north)")
     for epsg in crs.GRIDS:
         located = with_degrees(readings, "east", "north", epsg)
@@ -46,7 +46,7 @@ def vote_on_crs(points: DataFrame) -> DataFrame:
 @job
 def projected_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store that has coordinates, with its detected system and its point in EPSG:5179."""
-    stores = project_stores(unified_stores(spark, data_dir).where(HAS_COORDINATES))
+    stores = project_stores(read_stores(spark, data_dir).where(HAS_COORDINATES))
     return stores.select("origin", "row_no", "source_epsg", "x", "y")
 
 
@@ -65,7 +65,9 @@ def layer_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = project_shapes(read_spread(spark, data_dir, "districts")).selectExpr(*extremes).first()
     bounds = {name: F.lit(value).cast("double") for name, value in layer.asDict().items()}
     x, y = F.col("x"), F.col("y")
-    inside = x.between(bounds["min_x"], bounds["max_x"]) & y.between(bounds["min_y"], bounds["max_y"])
+    inside = x.between(bounds["min_x"], bounds["max_x"]) & y.between(
+        bounds["min_y"], bounds["max_y"]
+    )
     return (
         projected_stores(spark, data_dir)
         .groupBy("origin", "source_epsg")

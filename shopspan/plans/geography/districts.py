@@ -7,7 +7,7 @@ from shopspan.functions.text import non_empty
 from shopspan.jobs import Output, job
 from shopspan.operators import crs
 from shopspan.operators.polygons import DistrictIndex, perimeter, project_shapes
-from shopspan.plans.collection.stores import unified_stores
+from shopspan.plans.collection.stores import read_stores
 from shopspan.plans.geography.coordinates import HAS_COORDINATES, project_stores
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import read_spread
@@ -29,7 +29,7 @@ def assign_districts(stores: DataFrame, districts: DistrictIndex, how: str = "in
 
 def mapped_stores(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
     districts = read_districts(spark, data_dir)
-    return assign_districts(unified_stores(spark, data_dir), districts, how)
+    return assign_districts(read_stores(spark, data_dir), districts, how)
 
 
 def roll_up_blocks(mapped: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def store_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mapping_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many open and closed stores of each source make it from collection into a district."""
-    stores = unified_stores(spark, data_dir).withColumn("has_coords", F.expr(HAS_COORDINATES))
+    stores = read_stores(spark, data_dir).withColumn("has_coords", F.expr(HAS_COORDINATES))
     return (
         read_districts(spark, data_dir)
         .assign(project_stores(stores))

@@ -26,7 +26,7 @@ def best_answers(geocodes: DataFrame) -> DataFrame:
 
 
 def geocode_permits(permits: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """``ledger_no`` with the ``lat`` and ``lng`` of its address, both null if there is no answer."""
+    """``ledger_no`` with the ``lat`` and ``lng`` of its address, null without an answer."""
     addresses = permits.select("ledger_no", address_key("rdnwhladdr").alias("address"))
     return lookup(addresses, best_answers(geocodes), ["address"]).drop("address")
 

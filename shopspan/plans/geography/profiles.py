@@ -54,7 +54,9 @@ def district_yearly_turnover(
     return (
         read_districts(spark, data_dir)
         .assign(placed_points(stores), "inner")
-        .groupBy("bas_id", F.year("open_date").alias("opened"), F.year("close_date").alias("closed"))
+        .groupBy(
+            "bas_id", F.year("open_date").alias("opened"), F.year("close_date").alias("closed")
+        )
         .count()
         .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .groupBy("bas_id", "year")

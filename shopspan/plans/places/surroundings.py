@@ -18,7 +18,9 @@ _DENSITY_SQUARE_M = 140.0
 
 def placed_stores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``id``, the given columns, ``x`` and ``y`` of the shop table's placed rows."""
-    return placed_points(read_spread(spark, data_dir, "stores").select("id", *columns, "lon", "lat"))
+    return placed_points(
+        read_spread(spark, data_dir, "stores").select("id", *columns, "lon", "lat")
+    )
 
 
 def placed_poi(spark: SparkSession, data_dir: str, *poi_types: str) -> DataFrame:
@@ -112,7 +114,9 @@ def poi_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     poi = placed_poi(spark, data_dir)
     probes = repeat_per_value(placed_stores(spark, data_dir), poi.select("poi_type"))
     counts = {"cnt_100m": Within(100), "cnt_500m": Within(500), "cnt_1km": Within(1000)}
-    return RadiusIndex(poi, "poi_type", 1000).count(probes, F.col("poi_type"), counts).drop("x", "y")
+    return RadiusIndex(poi, "poi_type", 1000).count(
+        probes, F.col("poi_type"), counts
+    ).drop("x", "y")
 
 
 @job
@@ -142,7 +146,10 @@ def approx_competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stores = placed_stores(spark, data_dir, "business_type")
     snapped = stores.withColumns(
-        {axis: (F.floor(F.col(axis) / _DENSITY_SQUARE_M) + 0.5) * _DENSITY_SQUARE_M for axis in "xy"}
+        {
+            axis: (F.floor(F.col(axis) / _DENSITY_SQUARE_M) + 0.5) * _DENSITY_SQUARE_M
+            for axis in "xy"
+        }
     )
     index = RadiusIndex(snapped, "business_type", 1000)
     return with_competitors(stores, index, approx_competitors_1km=1000).drop("x", "y")
@@ -156,6 +163,8 @@ def poi_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     stores = materialize(placed_stores(spark, data_dir, "business_type"))
     features = surroundings_features(stores, placed_poi(spark, data_dir))
-    unplaced = read_table(spark, data_dir, "stores").where(~is_placed("lon", "lat").eqNullSafe(True))
+    unplaced = read_table(spark, data_dir, "stores").where(
+        ~is_placed("lon", "lat").eqNullSafe(True)
+    )
     table = features.unionByName(unplaced.select("id"), allowMissingColumns=True)
     return export_parquet(table, Output(spark, "poi_feature_table", out_dir).path("poi_features"))

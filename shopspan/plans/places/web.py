@@ -37,5 +37,5 @@ def extract_poi(pages: DataFrame) -> DataFrame:
 
 @job
 def poi_web_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of interest that crawled web pages declare, ready for the surroundings features."""
+    """The points of interest that crawled web pages declare, for the surroundings features."""
     return extract_poi(read_spread(spark, data_dir, "pages"))

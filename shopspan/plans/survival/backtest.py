@@ -53,7 +53,9 @@ def survival_backtest(
 
 
 @job
-def backtest_curves(spark: SparkSession, data_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+def backtest_curves(
+    spark: SparkSession, data_dir: str, cutoff_year: int = CUTOFF_YEAR
+) -> DataFrame:
     """The survival curve predicted from the past beside the one that later shops really had."""
     model, predicted = forecast(City.read(spark, data_dir).training_shops(), cutoff_year)
     observed = life_table(predicted).agg(

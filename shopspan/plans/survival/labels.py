@@ -18,7 +18,7 @@ def _is_closed() -> Column:
 
 
 def opened_from(year: int) -> Column:
-    """True for the test side of a temporal split. A date comparison, so that it reaches the scan."""
+    """True for the test side of a temporal split. As a date comparison it reaches the scan."""
     return F.col("open_date") >= date(year, 1, 1)
 
 

@@ -170,7 +170,7 @@ def business_type_ranking(
 def risk_heatmap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write ``risk_layer``: the prospects of a new shop of each type in each cell that has shops."""
+    """Write ``risk_layer``: the prospects of a new shop of each type in each occupied cell."""
     city = City.read(spark, data_dir)
     cells = city.shops.withColumns(cell_of_point()).select(*CELL).distinct()
     model, candidates = side_by_side(

@@ -32,7 +32,9 @@ class City:
             return shops, RadiusIndex(shops, "business_type", 500)
 
         (shops, competitors), stations = side_by_side(
-            spark, index_shops, lambda: NearestIndex(placed_poi(spark, data_dir, SUBWAY), "poi_type")
+            spark,
+            index_shops,
+            lambda: NearestIndex(placed_poi(spark, data_dir, SUBWAY), "poi_type"),
         )
         return cls(shops, competitors, stations)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopspan.execution import spread
 from shopspan.sources import files
 
 SCHEMAS = {
@@ -78,15 +79,9 @@ def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table for work that is heavy per row, spread over all cores by its leading id.
-
-    A table with more splits than there are cores keeps them busy as it is and is not shuffled.
-    """
+    """The table for work that is heavy per row; a small one is spread by its leading id."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    return spread(table, table.columns[0])
 
 
 def stream_table(

@@ -95,7 +95,7 @@ def _place_of_meta_tags() -> Column:
 
 
 def declared_places(pages: DataFrame) -> DataFrame:
-    """One row per page and declared position: ``markup``, ``poi_type``, ``poi_name``, ``lon``, ``lat``."""
+    """One row per page and declared place, with the ``markup`` it was found in."""
     blocks = F.regexp_extract_all("html", F.lit(_LINKED_DATA), 1)
     linked = F.transform(F.flatten(F.transform(blocks, _nodes)), _place_of_node)
     return (

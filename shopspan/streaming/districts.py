@@ -16,7 +16,8 @@ from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.tables import stream_table
 from shopspan.streaming.runner import catch_up
 
-_PERMIT_SCHEMA = "mgtno string, updatedt timestamp, ledger_no bigint, x string, y string, closed int"
+_PERMIT_SCHEMA = """
+    mgtno string, updatedt timestamp, ledger_no bigint, x string, y string, closed int"""
 _COUNT_SCHEMA = "bas_id string, open_permits bigint, closed_permits bigint"
 
 
@@ -84,7 +85,10 @@ class DistrictCounter:
 
 @job
 def stream_district_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream ledger changes in, keeping each district's open and closed permits current."""
     folder = Output(spark, "stream_district_counts", out_dir).folder

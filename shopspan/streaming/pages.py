@@ -14,7 +14,8 @@ from shopspan.sources.tables import stream_table
 from shopspan.streaming.runner import catch_up
 
 _PAGE = ["crawl_id", "page_no"]
-_SCHEMA = f"crawl_id bigint, page_no int, page_id bigint, records array<{pages.PERMITS.record_type}>"
+_SCHEMA = f"""
+    crawl_id bigint, page_no int, page_id bigint, records array<{pages.PERMITS.record_type}>"""
 
 
 class PageIngest:
@@ -44,9 +45,12 @@ class PageIngest:
 
 @job
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream permit pages in, keeping one copy of each page's records across retries and restarts."""
+    """Stream permit pages in, keeping one copy of each page across retries and restarts."""
     folder = Output(spark, "stream_page_ingest", out_dir).folder
     ingest = PageIngest(spark, folder)
     catch_up(stream_table(spark, data_dir, "api_pages", files_per_batch), ingest, folder)

@@ -33,11 +33,15 @@ class DailyPopulation:
     def __call__(self, living_pop: DataFrame, batch: int) -> None:
         readings = typed_readings(living_pop).where("hh IS NOT NULL").select(*_HOUR, *_VERSION)
         arrived, days = measure(
-            latest_per_key(readings, _HOUR, _VERSION), first=F.min("pop_date"), last=F.max("pop_date")
+            latest_per_key(readings, _HOUR, _VERSION),
+            first=F.min("pop_date"),
+            last=F.max("pop_date"),
         )
         self._hourly.upsert(arrived, batch)
         # Only the touched days are summarised again; their span lets the scan skip other files.
-        touched = self._hourly.read(before=batch + 1, among=Lookup(arrived.select(*_DAY).distinct()))
+        touched = self._hourly.read(
+            before=batch + 1, among=Lookup(arrived.select(*_DAY).distinct())
+        )
         summaries = (
             touched.where(F.col("pop_date").between(F.lit(days["first"]), F.lit(days["last"])))
             .groupBy(*_DAY)
@@ -55,7 +59,10 @@ class DailyPopulation:
 
 @job
 def stream_living_pop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream population readings in, keeping the daily figures per cell current."""
     folder = Output(spark, "stream_living_pop", out_dir).folder

@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,7 +43,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             pattern = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
-        return database.execute(expand(sql)).to_arrow_table()
+        return database.sql(expand(sql)).to_arrow_table()
 
 
 def _comparable(value: object) -> object:
@@ -81,3 +84,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
     expected = run_sql(data_dir, f"FROM @{name}")
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def report(out_dir: Path, name: str) -> object:
+    return json.loads((out_dir / "reports" / f"{name}.json").read_text(encoding="utf-8"))
