@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         result = function(build_session(options.local), options.data, **keywords)
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError) as error:
         parser.exit(1, f"shopspan: {error}\n")
     if options.out:
         result = export_parquet(result, f"{options.out}/result")

@@ -40,13 +40,13 @@ def measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
+def spread(stored: DataFrame, *keys: str) -> DataFrame:
     """A table scan or checkpoint spread over all cores, for work that is heavy per row.
 
     One with more splits than there are cores keeps them busy as it is and is not shuffled.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, key)
+    return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, *keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

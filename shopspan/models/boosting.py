@@ -8,22 +8,24 @@ skew of crowded districts, and leaves the loss to be minimised exactly as it was
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import measure
 from shopspan.settings import SEED
+from shopspan.sources import files
 
 # Enough candidate splits to tell all opening years apart.
 _MAX_BINS = 64
 # Every tree level is a job of its own, so small inputs train fastest in few tasks.
-_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,28 +42,31 @@ class BoostedTrees:
     stages: PipelineModel
 
     @classmethod
-    def _fit(
-        cls, learner: type, examples: DataFrame, size: int, features: Sequence[str], how: Boosting
-    ):
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    def _fit(cls, learner: type, merged: DataFrame, features: Sequence[str], how: Boosting) -> Self:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        examples, size = measure(
+            assembler.transform(merged).select("features", "_label", "_weight"), count=F.count("*")
+        )
         estimator = learner(
-            featuresCol="_features",
             labelCol="_label",
             weightCol="_weight",
             maxIter=how.trees,
             maxDepth=how.depth,
             stepSize=how.learning_rate,
             maxBins=_MAX_BINS,
+            checkpointInterval=5,
             seed=SEED,
         )
-        vectors = assembler.transform(examples.coalesce(math.ceil(size / _ROWS_PER_TASK)))
-        return cls(PipelineModel([assembler, estimator.fit(vectors)]))
+        cores = merged.sparkSession.sparkContext.defaultParallelism
+        tasks = min(math.ceil(size["count"] / _MIN_ROWS_PER_TASK), cores)
+        return cls(PipelineModel([assembler, estimator.fit(examples.repartition(tasks))]))
 
     @classmethod
-    def load(cls, path: str):
+    def load(cls, path: str) -> Self:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
+        files.claim(SparkSession.active(), path)
         self.stages.write().overwrite().save(path)
 
     @property
@@ -87,8 +92,7 @@ class Classifier(BoostedTrees):
         """Learn a 0/1 ``label``, rows labelled 1 weighing ``positive_weight``."""
         weight = F.count("*") * F.when(F.col(label) == 1, positive_weight).otherwise(1.0)
         merged = rows.groupBy(*features, label).agg(weight.alias("_weight"))
-        examples, totals = measure(merged.withColumnRenamed(label, "_label"), size=F.count("*"))
-        return cls._fit(GBTClassifier, examples, totals["size"], features, how)
+        return cls._fit(GBTClassifier, merged.withColumnRenamed(label, "_label"), features, how)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``predicted`` label."""
@@ -106,8 +110,7 @@ class Regressor(BoostedTrees):
         merged = rows.groupBy(*features).agg(
             F.avg(label).alias("_label"), F.count("*").alias("_weight")
         )
-        examples, totals = measure(merged, size=F.count("*"))
-        return cls._fit(GBTRegressor, examples, totals["size"], features, how)
+        return cls._fit(GBTRegressor, merged, features, how)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         return self.stages.transform(rows).select(*rows.columns, F.col("prediction").alias(into))

@@ -38,7 +38,8 @@ _PRIOR_CLOSURES = 2.0
 # A standard normal prior around these values keeps the fit finite on degenerate data.
 _PRIOR_CENTRE = np.array([0.0, 1.0, 0.0, 0.0])
 _PRIOR_PRECISION = np.array([0.0, 1.0, 1.0, 1.0])
-_STEP_TOLERANCE = 1e-7
+# Convergence is quadratic: after a step this small, the error is about its square.
+_STEP_TOLERANCE = 1e-4
 _MAX_PASSES = 200
 
 _TERMS = range(2 + len(LOCATION_FEATURES))

@@ -56,7 +56,8 @@ class Lookup:
             **aggregates,
         )
         self.row_count: int = self.totals.pop("_rows")
-        self.size_bytes: int = self.totals.pop("_bytes")
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
+        self.is_small: bool = self.totals.pop("_bytes") <= limit
 
     def join(
         self,
@@ -72,7 +73,7 @@ class Lookup:
         more pass over the keys of ``rows``, so materialize them first if they are expensive.
         """
         table, keys = self.table, list(keys)
-        if self.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20))):
+        if self.is_small:
             table = F.broadcast(table)
         else:
             rows, table = _salt_hot_keys(rows, table, keys)

@@ -8,8 +8,7 @@ Kanungo et al. 2002). Lists shrink fast both in a crowded market and for a shop
 everything, and a probe finally compares the few entries of one list per kind.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +19,11 @@ from shopspan.operators.lookup import Lookup
 
 # One tile of this width, starting at the origin, holds every placed point.
 _WHOLE_AREA_M = float(1 << 22)
+# All widths are powers of two, so that tiles nest exactly.
+_GAUGED_WIDTHS_M = [2.0**power for power in range(17, 3, -1)]
 _MIN_SPLITS_PER_AXIS = 4
 # Up to this many comparisons per core, a finer split is cheaper than another pass.
-_SPARE_COMPARISONS = 2_000_000
+_SPARE_COMPARISONS = 4_000_000
 
 _TILE = ["_column", "_row"]
 _PARENT = {"_column": "_parent_column", "_row": "_parent_row"}
@@ -54,6 +55,25 @@ class _Level:
     too_long: Lookup | None
 
 
+def _positions_and_occupancy(probes: DataFrame) -> tuple[DataFrame, dict[float, int]]:
+    """The probes' distinct positions, and about how many tiles of each width they occupy."""
+    gauges = {
+        f"tiles_{i}": F.expr(f"approx_count_distinct(hash(floor(x / {w}D), floor(y / {w}D)), 0.15)")
+        for i, w in enumerate(_GAUGED_WIDTHS_M)
+    }
+    positions, counts = measure(probes.select("x", "y").distinct(), **gauges)
+    return positions, {width: counts[name] for width, name in zip(_GAUGED_WIDTHS_M, gauges)}
+
+
+def _next_width(level: _Level, occupied: dict[float, int]) -> float:
+    """As fine as the longest list calls for, as far as the comparisons stay cheap."""
+    cores = level.candidates.sparkSession.sparkContext.defaultParallelism
+    lengths = level.too_long.totals
+    most_parts = min(lengths["longest"], cores * _SPARE_COMPARISONS / lengths["entries"])
+    affordable = [w for w, n in occupied.items() if min((level.width / w) ** 2, n) <= most_parts]
+    return min([level.width / _MIN_SPLITS_PER_AXIS, *affordable])
+
+
 class NearestIndex:
     """Placed targets (``id``, ``x``, ``y`` and a kind), prepared for nearest-neighbour joins."""
 
@@ -89,16 +109,9 @@ class NearestIndex:
         )
         return _Level(width, candidates, Lookup(lists), too_long)
 
-    def _splits_per_axis(self, level: _Level) -> int:
-        """As many as the longest list calls for. A power of two, so that tiles nest exactly."""
-        cores = level.candidates.sparkSession.sparkContext.defaultParallelism
-        lengths = level.too_long.totals
-        parts = min(lengths["longest"] / 2, cores * _SPARE_COMPARISONS / lengths["entries"])
-        return max(_MIN_SPLITS_PER_AXIS, 2 ** math.floor(math.log2(parts) / 2))
-
-    def _split(self, level: _Level, positions: DataFrame) -> _Level:
+    def _split(self, level: _Level, positions: DataFrame, width: float) -> _Level:
         """Pass the long lists' candidates on to the occupied sub-tiles in which they can win."""
-        width, parent = level.width / self._splits_per_axis(level), list(_PARENT.values())
+        parent = list(_PARENT.values())
         candidates = level.too_long.join(spread(level.candidates, "id"), self._list_key, "semi")
         candidates = candidates.withColumnsRenamed(_PARENT)
         waiting = level.too_long.join(positions, _TILE, "semi").withColumnsRenamed(_PARENT)
@@ -126,15 +139,10 @@ class NearestIndex:
         levels = [self._top]
         if self._top.too_long is None:
             return levels
-        positions, area = measure(
-            probes.select("x", "y").distinct(),
-            extent=F.expr("greatest(max(x) - min(x), max(y) - min(y), 1D)"),
-        )
-        # Of the top tile, only the part that holds probes is worth dividing.
-        level = replace(self._top, width=area["extent"])
-        while level.too_long:
-            level = self._split(level, positions.withColumns(_tile(levels[-1].width)))
-            levels.append(level)
+        positions, occupied = _positions_and_occupancy(probes)
+        while (level := levels[-1]).too_long:
+            tiled = positions.withColumns(_tile(level.width))
+            levels.append(self._split(level, tiled, _next_width(level, occupied)))
         return [level for level in levels if level.lists.row_count] or levels[:1]
 
     def join(self, probes: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ _CONFORMAL_TO_GEODETIC = (
 # The series are periodic: beyond this, nonsense could wrap around the globe to a real place.
 _MAX_METRES = 10_000_000.0
 
-# Named SQL expressions that may use the names of all earlier steps.
-Step = dict[str, str]
+# Named SQL expressions, each of which may use the names before it.
+Formulas = dict[str, str]
 
 
 def _double(value: float) -> str:
@@ -72,45 +72,39 @@ def _equator_northing(grid: TransverseMercator) -> float:
     return grid.false_northing - _radius(grid) * arc
 
 
-def _degrees_to_grid(grid: TransverseMercator) -> list[Step]:
+def _degrees_to_grid(grid: TransverseMercator) -> Formulas:
     shape, radius = grid.ellipsoid, _double(_radius(grid))
     e = _double(shape.eccentricity)
     east = _series("_eta", _SPHERE_TO_GRID, shape, "cos({k} * _xi) * sinh({k} * _eta)")
     north = _series("_xi", _SPHERE_TO_GRID, shape, "sin({k} * _xi) * cosh({k} * _eta)")
-    return [
-        {"_sin": "sin(radians(_north))", "_lam": f"radians(_east - {_double(grid.origin_lon)})"},
-        {"_tau": f"sinh(atanh(_sin) - {e} * atanh({e} * _sin))"},
-        {"_xi": "atan2(_tau, cos(_lam))", "_eta": "atanh(sin(_lam) / sqrt(1 + _tau * _tau))"},
-        {
-            "east": f"{_double(grid.false_easting)} + {radius} * {east}",
-            "north": f"{_double(_equator_northing(grid))} + {radius} * {north}",
-        },
-    ]
-
-
-def _grid_to_degrees(grid: TransverseMercator) -> list[Step]:
+    return {
+        "_sin": "sin(radians(_north))",
+        "_lam": f"radians(_east - {_double(grid.origin_lon)})",
+        "_tau": f"sinh(atanh(_sin) - {e} * atanh({e} * _sin))",
+        "_xi": "atan2(_tau, cos(_lam))",
+        "_eta": "atanh(sin(_lam) / sqrt(1 + _tau * _tau))",
+        "east": f"{_double(grid.false_easting)} + {radius} * {east}",
+        "north": f"{_double(_equator_northing(grid))} + {radius} * {north}",
+    }
+
+
+def _grid_to_degrees(grid: TransverseMercator) -> Formulas:
     shape, radius = grid.ellipsoid, _double(_radius(grid))
-    on_own_datum = [
-        {
-            "_xi": f"(_north - {_double(_equator_northing(grid))}) / {radius}",
-            "_eta": f"(_east - {_double(grid.false_easting)}) / {radius}",
-        },
-        {
-            "_u": _series("_xi", _GRID_TO_SPHERE, shape, "sin({k} * _xi) * cosh({k} * _eta)"),
-            "_v": _series("_eta", _GRID_TO_SPHERE, shape, "cos({k} * _xi) * sinh({k} * _eta)"),
-        },
-        {
-            "_chi": "asin(sin(_u) / cosh(_v))",
-            "_lam": f"{_double(math.radians(grid.origin_lon))} + atan2(sinh(_v), cos(_u))",
-        },
-        {"_phi": _series("_chi", _CONFORMAL_TO_GEODETIC, shape, "sin({k} * _chi)")},
-    ]
+    on_own_datum = {
+        "_xi": f"(_north - {_double(_equator_northing(grid))}) / {radius}",
+        "_eta": f"(_east - {_double(grid.false_easting)}) / {radius}",
+        "_xi0": _series("_xi", _GRID_TO_SPHERE, shape, "sin({k} * _xi) * cosh({k} * _eta)"),
+        "_eta0": _series("_eta", _GRID_TO_SPHERE, shape, "cos({k} * _xi) * sinh({k} * _eta)"),
+        "_chi": "asin(sin(_xi0) / cosh(_eta0))",
+        "_lam": f"{_double(math.radians(grid.origin_lon))} + atan2(sinh(_eta0), cos(_xi0))",
+        "_phi": _series("_chi", _CONFORMAL_TO_GEODETIC, shape, "sin({k} * _chi)"),
+    }
     if grid.datum_shift:
-        return on_own_datum + _shift_to_wgs84(grid)
-    return [*on_own_datum, {"east": "degrees(_lam)", "north": "degrees(_phi)"}]
+        return on_own_datum | _shift_to_wgs84(grid)
+    return on_own_datum | {"east": "degrees(_lam)", "north": "degrees(_phi)"}
 
 
-def _shift_to_wgs84(grid: TransverseMercator) -> list[Step]:
+def _shift_to_wgs84(grid: TransverseMercator) -> Formulas:
     """Through earth-centred coordinates, and back to latitude by Bowring's formula."""
     shift, own_e2 = grid.datum_shift, grid.ellipsoid.eccentricity**2
     rx, ry, rz = (_double(math.radians(angle / 3600)) for angle in shift.rotation_arcsec)
@@ -118,40 +112,38 @@ def _shift_to_wgs84(grid: TransverseMercator) -> list[Step]:
     scaled_axis = _double(grid.ellipsoid.semi_major * (1 + shift.scale_ppm * 1e-6))
     a, b = crs.WGS84.semi_major, crs.WGS84.semi_minor
     rise = f"_wz + {_double((a * a - b * b) / b)} * pow(sin(_beta), 3)"
-    run = f"_p - {_double((a * a - b * b) / a)} * pow(cos(_beta), 3)"
-    return [
-        {"_nu": f"{scaled_axis} / sqrt(1 - {_double(own_e2)} * pow(sin(_phi), 2))"},
-        {
-            "_gx": "_nu * cos(_phi) * cos(_lam)",
-            "_gy": "_nu * cos(_phi) * sin(_lam)",
-            "_gz": f"_nu * {_double(1 - own_e2)} * sin(_phi)",
-        },
-        {
-            "_wx": f"{tx} + _gx - {rz} * _gy + {ry} * _gz",
-            "_wy": f"{ty} + {rz} * _gx + _gy - {rx} * _gz",
-            "_wz": f"{tz} - {ry} * _gx + {rx} * _gy + _gz",
-        },
-        {"_p": "sqrt(_wx * _wx + _wy * _wy)"},
-        {"_beta": f"atan2(_wz * {_double(a / b)}, _p)"},
-        {"east": "degrees(atan2(_wy, _wx))", "north": f"degrees(atan2({rise}, {run}))"},
-    ]
+    run = f"_from_axis - {_double((a * a - b * b) / a)} * pow(cos(_beta), 3)"
+    return {
+        "_nu": f"{scaled_axis} / sqrt(1 - {_double(own_e2)} * pow(sin(_phi), 2))",
+        "_gx": "_nu * cos(_phi) * cos(_lam)",
+        "_gy": "_nu * cos(_phi) * sin(_lam)",
+        "_gz": f"_nu * {_double(1 - own_e2)} * sin(_phi)",
+        "_wx": f"{tx} + _gx - {rz} * _gy + {ry} * _gz",
+        "_wy": f"{ty} + {rz} * _gx + _gy - {rx} * _gz",
+        "_wz": f"{tz} - {ry} * _gx + {rx} * _gy + _gz",
+        "_from_axis": "sqrt(_wx * _wx + _wy * _wy)",
+        "_beta": f"atan2(_wz * {_double(a / b)}, _from_axis)",
+        "east": "degrees(atan2(_wy, _wx))",
+        "north": f"degrees(atan2({rise}, {run}))",
+    }
 
 
 def _convert(
-    frame: DataFrame, east: Column, north: Column, steps: list[Step], into: tuple[str, str]
+    frame: DataFrame, east: Column, north: Column, formulas: Formulas, into: tuple[str, str]
 ) -> DataFrame:
-    """Evaluate ``steps`` on ``_east`` and ``_north``; the last step yields the columns ``into``.
+    """Evaluate ``formulas`` on ``_east`` and ``_north``; the last two become the columns ``into``.
 
-    That step is wrapped in a one-row generator. Catalyst cannot push a filter through it, and
-    would otherwise substitute every step into the next until the expression is enormous.
+    These are wrapped in a one-row generator. Catalyst cannot push a filter through it, and would
+    otherwise substitute every formula into the next until the expression is enormous.
     """
     kept = [f"`{name}`" for name in frame.columns if name not in into]
-    frame = frame.select(*kept, east.alias("_east"), north.alias("_north"))
-    *working, result = steps
-    for step in working:
-        frame = frame.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
-    pair = f"struct({result['east']}, {result['north']})"
-    return frame.selectExpr(*kept, f"inline_outer(array({pair})) AS ({', '.join(into)})")
+    *working, new_east, new_north = (f"{formula} AS {name}" for name, formula in formulas.items())
+    result = f"inline_outer(array(struct({new_east}, {new_north}))) AS ({', '.join(into)})"
+    return (
+        frame.select(*kept, east.alias("_east"), north.alias("_north"))
+        .selectExpr("*", *working)
+        .selectExpr(*kept, result)
+    )
 
 
 def is_placed(lon: Column | str, lat: Column | str) -> Column:

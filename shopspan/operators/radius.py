@@ -141,6 +141,8 @@ class RadiusIndex:
             counted += f" AND _spot.day <= {day}"
             uncut += f" AND _max_day <= {day}"
 
+        if len(self._levels) > 1 or not self._levels[0].parts.is_small:
+            probes = materialize(probes)
         own = [f"`{name}`" for name in probes.columns]
         visitors, met = self._visit_squares(probes, kind), []
         for level in self._levels:

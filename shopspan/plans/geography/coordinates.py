@@ -24,6 +24,11 @@ def project_stores(stores: DataFrame) -> DataFrame:
     return with_xy(unify_degrees(detected, F.col("source_epsg"))).drop("lon", "lat")
 
 
+def locate(stores: DataFrame) -> DataFrame:
+    """``project_stores`` for the stores that have coordinates."""
+    return project_stores(stores.where(HAS_COORDINATES))
+
+
 def vote_on_crs(points: DataFrame) -> DataFrame:
     """For each known grid and axis order, how many points ``x``, ``y`` fall in the region."""
     readings = points.selectExpr("stack(2, 'xy', x, y, 'yx', y, x) AS (axis_order, east, north)")
@@ -46,7 +51,7 @@ def vote_on_crs(points: DataFrame) -> DataFrame:
 @job
 def projected_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store that has coordinates, with its detected system and its point in EPSG:5179."""
-    stores = project_stores(read_stores(spark, data_dir).where(HAS_COORDINATES))
+    stores = locate(read_stores(spark, data_dir))
     return stores.select("origin", "row_no", "source_epsg", "x", "y")
 
 

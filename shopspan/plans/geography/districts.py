@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.execution import side_by_side
 from shopspan.functions.text import non_empty
 from shopspan.jobs import Output, job
 from shopspan.operators import crs
 from shopspan.operators.polygons import DistrictIndex, perimeter, project_shapes
 from shopspan.plans.collection.stores import read_stores
-from shopspan.plans.geography.coordinates import HAS_COORDINATES, project_stores
+from shopspan.plans.geography.coordinates import HAS_COORDINATES, locate, project_stores
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import read_spread
 
@@ -22,14 +23,17 @@ def read_districts(spark: SparkSession, data_dir: str) -> DistrictIndex:
     return DistrictIndex(read_spread(spark, data_dir, "districts"))
 
 
-def assign_districts(stores: DataFrame, districts: DistrictIndex, how: str = "inner") -> DataFrame:
-    """Unified stores once per district they are inside; with 'left' also those inside none."""
-    return districts.assign(project_stores(stores.where(HAS_COORDINATES)), how)
+def assign_districts(stores: DataFrame, districts: DistrictIndex) -> DataFrame:
+    """Unified stores once per district that they are inside."""
+    return districts.assign(locate(stores), "inner")
 
 
 def mapped_stores(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    districts = read_districts(spark, data_dir)
-    return assign_districts(read_stores(spark, data_dir), districts, how)
+    """The collected stores with their districts; with 'left' also those inside none."""
+    districts, stores = side_by_side(
+        spark, lambda: read_districts(spark, data_dir), lambda: locate(read_stores(spark, data_dir))
+    )
+    return districts.assign(stores, how)
 
 
 def roll_up_blocks(mapped: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure, side_by_side
 from shopspan.jobs import Output, job
-from shopspan.operators.lookup import Lookup
 from shopspan.plans.collection.stores import unify
 from shopspan.plans.geography.districts import assign_districts, read_districts
 from shopspan.plans.master.table import (
@@ -37,11 +36,11 @@ class SavedMaster:
     def add(self, mapped: DataFrame, means: CityMeans) -> None:
         """Insert the mapped stores that are not saved yet. Only their districts are rewritten."""
         arrived = materialize(own_features(mapped, means))
-        nearby = self._table.read(among=Lookup(arrived.select("bas_id").distinct()))
+        nearby = self._table.read(among=arrived.select("bas_id"))
         new, size = measure(arrived.join(nearby, MASTER_KEY, "anti"), count=F.count("*"))
         if size["count"] == 0:
             return
-        affected = self._table.read(among=Lookup(new.select("bas_id").distinct()))
+        affected = self._table.read(among=new.select("bas_id"))
         rows = new.withColumn("outcome", F.lit("inserted")).unionByName(
             affected.select(*new.columns, F.lit("updated").alias("outcome"))
         )

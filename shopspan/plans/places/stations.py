@@ -40,11 +40,16 @@ def _stations_by_name(records: DataFrame) -> DataFrame:
     )
 
 
+def _first_free_id(poi: DataFrame, count: int) -> int:
+    """The start of ``count`` unused ids: above those in use or, with no room there, below."""
+    lowest, highest = poi.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
+    return highest + 1 if highest + count < 2**63 else lowest - count
+
+
 def merge_stations(poi: DataFrame, records: DataFrame) -> DataFrame:
     """``poi`` with known stations updated and new ones added, each row with its ``outcome``.
 
-    New stations get the ids after the greatest one in use. Merging the same records into the
-    result changes nothing.
+    Merging the same records into the result changes nothing.
     """
     station = ["poi_type", "poi_name"]
     poi = poi.select("id", *station, "lon", "lat", "metadata")
@@ -53,7 +58,7 @@ def merge_stations(poi: DataFrame, records: DataFrame) -> DataFrame:
     others = poi.where(~F.col("poi_type").eqNullSafe(SUBWAY))
 
     unknown = materialize(stations.table.join(subway.select(*station).distinct(), station, "anti"))
-    last_id = poi.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    first_id = _first_free_id(poi, stations.row_count)
     new = with_row_number(unknown, "offset", ["poi_name"])
     candidates = stations.join(subway, station).unionByName(new, allowMissingColumns=True)
 
@@ -61,7 +66,7 @@ def merge_stations(poi: DataFrame, records: DataFrame) -> DataFrame:
     with_lines = with_string_member("metadata", "line", F.col("lines"))
     outcome = F.when(F.col("id").isNull(), "inserted").when(was_crawled, "updated")
     merged = candidates.select(
-        F.coalesce("id", F.col("offset") + last_id + 1).alias("id"),
+        F.coalesce("id", F.col("offset") + first_id).alias("id"),
         *station,
         F.coalesce("crawled.lon", "lon").alias("lon"),
         F.coalesce("crawled.lat", "lat").alias("lat"),

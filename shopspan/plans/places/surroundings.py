@@ -1,5 +1,7 @@
 """What lies around each store: points of interest and competitors, by distance and by count."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +86,13 @@ def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
     def competitors() -> DataFrame:
         return with_competitors(stores, RadiusIndex(stores, "business_type", 100), rivals=100)
 
-    first, *others = side_by_side(stores.sparkSession, distances, amenities, competitors)
-    for part in others:
-        first = first.unionByName(part, allowMissingColumns=True)
+    parts = side_by_side(stores.sparkSession, distances, amenities, competitors)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def value(column: str, poi_type: str) -> Column:
         return F.max(F.when(F.col("poi_type") == poi_type, F.col(column)))
 
-    return first.groupBy("id").agg(
+    return stacked.groupBy("id").agg(
         value("distance_m", "subway").alias("dist_nearest_subway"),
         value("near", "subway").alias("cnt_subway_500m"),
         value("distance_m", "kindergarten").alias("dist_nearest_kindergarten"),

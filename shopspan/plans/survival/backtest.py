@@ -1,21 +1,25 @@
 """Testing the survival model on history: train on earlier shops, judge it on later ones."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import side_by_side
+from shopspan.execution import materialize, side_by_side
+from shopspan.functions.durations import days_to_months
 from shopspan.jobs import job
 from shopspan.models.survival import SurvivalModel, fit_survival_model
 from shopspan.operators.concordance import concordance
-from shopspan.operators.life_table import at_risk_at, life_table, survival_at
-from shopspan.plans.survival.labels import opened_from
+from shopspan.operators.life_table import at_risk_at, life_table, median_lifetime, survival_at
+from shopspan.plans.places.surroundings import rivals_on_opening_day
+from shopspan.plans.survival.labels import opened_from, with_labels
 from shopspan.plans.survival.training import City
 from shopspan.settings import CUTOFF_YEAR
 from shopspan.sources.tables import small_frame
 
+_CUTOFF_YEARS = (2015, 2018, 2021)
 _CURVE_MONTHS = range(0, 121, 12)
 
 
@@ -23,7 +27,7 @@ def forecast(shops: DataFrame, cutoff_year: int) -> tuple[SurvivalModel, DataFra
     """The model of the shops opened before a year, and its predictions for the later ones."""
     is_test = opened_from(cutoff_year)
     model = fit_survival_model(shops.where(~is_test))
-    return model, model.with_factors(shops.where(is_test))
+    return model, model.predict(shops.where(is_test))
 
 
 def run_backtest(shops: DataFrame, cutoff_year: int) -> DataFrame:
@@ -42,9 +46,18 @@ def run_backtest(shops: DataFrame, cutoff_year: int) -> DataFrame:
     )
 
 
+def as_known_at(shops: DataFrame, cutoff_year: int) -> DataFrame:
+    """Censor the shops opened before a year at its start, when their later fate was still open."""
+    observable = F.datediff(F.lit(date(cutoff_year, 1, 1)), "open_date")
+    days = F.least("duration_days", F.when(~opened_from(cutoff_year), observable))
+    event = F.when(days < F.col("duration_days"), 0).otherwise(F.col("event"))
+    labels = {"duration_days": days, "duration": days_to_months(days), "event": event}
+    return shops.withColumns(labels)
+
+
 @job
 def survival_backtest(
-    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = (2015, 2018, 2021)
+    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = _CUTOFF_YEARS
 ) -> DataFrame:
     """The survival model's concordance on shops opened after those it learned from, per cutoff."""
     shops = City.read(spark, data_dir).training_shops()
@@ -66,3 +79,44 @@ def backtest_curves(
     curve = [(months, *seen, chance) for months, seen, chance in points]
     schema = "months int, at_risk bigint, observed double, predicted double"
     return small_frame(spark, curve, schema).withColumn("gap", F.expr("predicted - observed"))
+
+
+@job
+def point_in_time_backtest(
+    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = _CUTOFF_YEARS
+) -> DataFrame:
+    """The backtest without hindsight: how well a forecaster of the cutoff year could have done.
+
+    ``survival_backtest`` trains on closures that came after the cutoff and counts competitors that
+    had yet to open. Here training lives are censored at the cutoff, and each shop's competitors
+    are those trading on its opening day. Stations carry no dates and are taken as they are.
+    """
+    city = City.read(spark, data_dir)
+    shops = rivals_on_opening_day(materialize(city.with_subway_distance(city.shops)))
+    shops = materialize(with_labels(shops.withColumnRenamed("trading", "cnt_competitor_500m")))
+    steps = (partial(run_backtest, as_known_at(shops, year), year) for year in cutoff_years)
+    return reduce(DataFrame.union, side_by_side(spark, *steps))
+
+
+@job
+def risk_level_calibration(
+    spark: SparkSession, data_dir: str, cutoff_year: int = CUTOFF_YEAR
+) -> DataFrame:
+    """What each risk level has meant: later shops' observed survival beside the predicted one."""
+    _, predicted = forecast(City.read(spark, data_dir).training_shops(), cutoff_year)
+    promised = predicted.groupBy("risk_level").agg(
+        F.count("*").alias("test_rows"),
+        F.sum("event").alias("test_events"),
+        F.avg("survival_probability_1y").alias("predicted_1y"),
+        F.avg("survival_probability_3y").alias("predicted_3y"),
+    )
+    observed = (
+        life_table(predicted, ["risk_level"])
+        .groupBy("risk_level")
+        .agg(
+            survival_at(12).alias("observed_1y"),
+            survival_at(36).alias("observed_3y"),
+            median_lifetime().alias("observed_median_months"),
+        )
+    )
+    return promised.join(observed, "risk_level")

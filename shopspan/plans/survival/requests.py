@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, side_by_side
+from shopspan.execution import materialize, side_by_side, spread
 from shopspan.functions.grid import CELL, cell_of_point, centre_of_cell
 from shopspan.jobs import Output, job
 from shopspan.models.shapley import explain
@@ -62,7 +62,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rivals = {"cnt_competitor_100m": Within(100), "cnt_competitor_500m": Within(500)}
     sites = city.with_subway_distance(_read_sites(spark, data_dir))
-    sites = materialize(stations.count(sites, F.lit(SUBWAY), {"cnt_subway_500m": Within(500)}))
+    sites = stations.count(sites, F.lit(SUBWAY), {"cnt_subway_500m": Within(500)})
     return city.competitors.count(sites, F.col("business_type"), rivals).select(
         "request_id", "business_type", *rivals, "cnt_subway_500m", "dist_nearest_subway"
     )
@@ -172,11 +172,10 @@ def risk_heatmap(
 ) -> DataFrame:
     """Write ``risk_layer``: the prospects of a new shop of each type in each occupied cell."""
     city = City.read(spark, data_dir)
-    cells = city.shops.withColumns(cell_of_point()).select(*CELL).distinct()
+    cells = materialize(city.shops.withColumns(cell_of_point()).select(*CELL).distinct())
+    centres = spread(cells, *CELL).withColumns(centre_of_cell())
     model, candidates = side_by_side(
-        spark,
-        lambda: _model(city, model_dir),
-        lambda: _for_every_type(city, cells.withColumns(centre_of_cell())),
+        spark, lambda: _model(city, model_dir), lambda: _for_every_type(city, centres)
     )
     layer = model.predict(candidates.select(*CELL, *FEATURES))
     return export_parquet(layer, Output(spark, "risk_heatmap", out_dir).path("risk_layer"))

@@ -56,10 +56,11 @@ class City:
 
     def training_shops(self) -> DataFrame:
         """The existing shops with their labels and features, materialized."""
-        shops = self.with_subway_distance(with_labels(self.shops).select(*self.shops.columns))
-        shops = with_labels(with_competitors(shops, self.competitors, cnt_competitor_500m=500))
-        labels = ("open_date", "duration_days", "duration", "event")
-        return materialize(shops.select("id", *labels, *FEATURES))
+        known = ("id", "open_date", "duration_days", "duration", "event")
+        shops = with_labels(self.shops).select(*known, "business_type", "x", "y")
+        shops = self.with_subway_distance(shops)
+        shops = with_competitors(shops, self.competitors, cnt_competitor_500m=500)
+        return materialize(shops.select(*known, *FEATURES))
 
 
 def train_and_save(shops: DataFrame, path: str) -> SurvivalModel:

@@ -9,9 +9,6 @@ _SETTINGS = {
     # Grouped arrays and sketches are small here, so hashing them beats the fallback to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,8 +1,13 @@
-"""Exports as CSV, JSON lines and Parquet that read back unchanged."""
+"""Exports as CSV, JSON lines and Parquet that read back unchanged.
 
-from pyspark.sql import DataFrame, SparkSession
+An export replaces an earlier one at the same path, but never a folder that it did not write.
+"""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shopspan.sources import files
+
 # RFC 4180 quoting in place of Spark's backslashes, and no trimming.
 _DIALECT = {
     "header": True,
@@ -18,6 +23,11 @@ _DIALECT = {
 _UNUSED_TEXT = "\ufdd0\ufdd1"
 
 
+def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    files.claim(frame.sparkSession, path)
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
@@ -25,18 +35,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def export_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of UTF-8 CSV files in place of an earlier export, and read it back."""
-    frame.write.mode("overwrite").options(**_DIALECT).csv(path)
+    _writer(frame, path).options(**_DIALECT).csv(path)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def export_json(frame: DataFrame, path: str) -> DataFrame:
     """Write JSON lines, null members included, in place of an earlier export; read them back."""
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _writer(frame, path).json(path, ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(path, mode="FAILFAST")
 
 
 def export_parquet(frame: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write a Parquet table in place of an earlier export, and read it back."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folders_by).parquet(path)
+    _writer(frame, path).partitionBy(*folders_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

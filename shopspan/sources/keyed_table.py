@@ -3,23 +3,34 @@
 Every batch is a folder of changed rows, and readers pick each key's latest version, so a batch
 costs in proportion to its own size and not to the table's. Now and then a batch is written together
 with all that came before it, and readers start from there. A folder counts only once its marker
-file exists: a job may stop at any moment and write the same batch again. Nothing is ever deleted;
-folders before the latest whole one are no longer read and may be expired.
+file exists: a job may stop at any moment and write the same batch again. Folders before the
+latest whole one are no longer read; they are left for their owner to expire.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.versions import latest_per_key
 from shopspan.sources import files
+from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import empty_frame
 
 _CHANGES_MARKER, _WHOLE_MARKER = "_DONE_CHANGES", "_DONE_WHOLE"
 
 
+def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The range of the leading key lets the scan skip whole files before the exact match."""
+    leading = keys.columns[0]
+    wanted = Lookup(keys.distinct(), low=F.min(leading), high=F.max(leading))
+    in_range = rows.where(F.col(leading).between(wanted.totals["low"], wanted.totals["high"]))
+    return wanted.join(in_range, keys.columns, "semi")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, for one writer at a time.
@@ -56,7 +67,9 @@ class KeyedTable:
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "batch"])
 
-    def read_with_batch(self, before: int | None = None, among: Lookup | None = None) -> DataFrame:
+    def read_with_batch(
+        self, before: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """Like ``read``, with the number of the ``batch`` that last wrote each row."""
         schema = f"{self.schema}, batch bigint"
         folders = self._live_folders(before)
@@ -64,10 +77,10 @@ class KeyedTable:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         if among is not None:
-            rows = among.join(rows, among.table.columns, "semi")
+            rows = _only_matching(rows, among)
         return self._resolve(rows) if len(folders) > 1 else rows
 
-    def read(self, before: int | None = None, among: Lookup | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a batch.
 
         ``among`` holds values of some of the key columns; other rows are dropped at the scan.
@@ -78,11 +91,10 @@ class KeyedTable:
         """Merge rows, at most one per key, as batch number ``batch``, unless that is finished."""
         if batch in self._markers():
             return
-        marker = _CHANGES_MARKER
+        rows, marker = rows.to(StructType.fromDDL(self.schema)), _CHANGES_MARKER
         if len(self._live_folders(batch)) >= self.compact_after:
-            stored = self.read_with_batch(batch)
-            arrived = rows.selectExpr("*", f"{batch}L AS batch")
-            rows, marker = self._resolve(stored.unionByName(arrived)), _WHOLE_MARKER
+            everything = self.read_with_batch(batch).union(rows.withColumn("batch", F.lit(batch)))
+            rows, marker = self._resolve(everything).drop("batch"), _WHOLE_MARKER
         folder = f"{self.path}/batch={batch}"
-        rows.to(empty_frame(self.spark, self.schema).schema).write.mode("overwrite").parquet(folder)
+        export_parquet(rows, folder)
         files.write_text(self.spark, f"{folder}/{marker}", label)

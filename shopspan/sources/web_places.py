@@ -33,6 +33,7 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _LINKED_DATA = r"(?is)<script\b[^<>]*application/ld\+json[^<>]*>(.*?)(?:</script|\z)"
+_META_TAG = r"(?i)<meta\b[^<>]*>"
 _TITLE = r"(?i)<title\b[^<>]*>([^<]*)"
 
 
@@ -41,7 +42,7 @@ def _meta(*names: str) -> Column:
     choices = "|".join(name.replace(".", r"\.") for name in names)
     named = rf"""(?=[^<>]*\b(?:name|property)\s*=\s*["']?(?:{choices})["'\s/>])"""
     tag = rf"""(?is)<meta\b{named}[^<>]*\bcontent\s*=\s*(["'])(.*?)\1"""
-    return non_empty(F.regexp_extract("html", tag, 2))
+    return non_empty(F.regexp_extract("meta_tags", tag, 2))
 
 
 def _plain_text(text: Column) -> Column:
@@ -101,6 +102,7 @@ def declared_places(pages: DataFrame) -> DataFrame:
     return (
         pages.where(F.col("html").rlike(r"(?i)latitude|geo\.position|ICBM"))
         .withColumn("html", F.regexp_replace("html", _COMMENT, ""))
+        .withColumn("meta_tags", F.concat_ws("", F.regexp_extract_all("html", F.lit(_META_TAG), 0)))
         .select("page_id", "url", F.inline(F.concat(linked, F.array(_place_of_meta_tags()))))
         .where("lon IS NOT NULL AND lat IS NOT NULL")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
-from shopspan.operators.lookup import Lookup
 from shopspan.operators.polygons import DistrictIndex
 from shopspan.operators.projection import with_xy
 from shopspan.operators.versions import latest_per_key
@@ -51,7 +50,7 @@ class DistrictCounter:
         arrived = materialize(arrived)
         if self._permits.is_empty(before=batch):
             return arrived.withColumn("sign", F.lit(1))
-        stored = self._permits.read(before=batch, among=Lookup(arrived.select("mgtno")))
+        stored = self._permits.read(before=batch, among=arrived.select("mgtno"))
         version = f"struct({', '.join(arrived.drop('mgtno').columns)})"
         return materialize(
             arrived.selectExpr("mgtno", f"{version} AS new")
@@ -73,7 +72,7 @@ class DistrictCounter:
             .groupBy("bas_id")
             .agg(*sums)
         )
-        stored = self._counts.read(before=batch, among=Lookup(differences.select("bas_id")))
+        stored = self._counts.read(before=batch, among=differences.select("bas_id"))
         return stored.unionByName(differences).groupBy("bas_id").agg(*sums)
 
     def counts(self) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
+from shopspan.execution import materialize
 from shopspan.functions.grid import CELL
 from shopspan.jobs import Output, job
-from shopspan.operators.lookup import Lookup
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.economy.population import typed_readings
 from shopspan.sources.keyed_table import KeyedTable
@@ -32,24 +31,13 @@ class DailyPopulation:
 
     def __call__(self, living_pop: DataFrame, batch: int) -> None:
         readings = typed_readings(living_pop).where("hh IS NOT NULL").select(*_HOUR, *_VERSION)
-        arrived, days = measure(
-            latest_per_key(readings, _HOUR, _VERSION),
-            first=F.min("pop_date"),
-            last=F.max("pop_date"),
-        )
+        arrived = materialize(latest_per_key(readings, _HOUR, _VERSION))
         self._hourly.upsert(arrived, batch)
-        # Only the touched days are summarised again; their span lets the scan skip other files.
-        touched = self._hourly.read(
-            before=batch + 1, among=Lookup(arrived.select(*_DAY).distinct())
-        )
-        summaries = (
-            touched.where(F.col("pop_date").between(F.lit(days["first"]), F.lit(days["last"])))
-            .groupBy(*_DAY)
-            .agg(
-                F.count("*").alias("hour_count"),
-                F.count_if(F.col("people").isNull()).alias("masked_hours"),
-                F.avg("people").alias("mean_pop"),
-            )
+        touched_days = self._hourly.read(before=batch + 1, among=arrived.select(*_DAY))
+        summaries = touched_days.groupBy(*_DAY).agg(
+            F.count("*").alias("hour_count"),
+            F.count_if(F.col("people").isNull()).alias("masked_hours"),
+            F.avg("people").alias("mean_pop"),
         )
         self._daily.upsert(summaries, batch)
 

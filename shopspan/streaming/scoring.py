@@ -24,23 +24,26 @@ class RequestScorer:
         self._city, self._model = city, model
         self._answers = KeyedTable(spark, f"{folder}/answers", _ANSWER_SCHEMA, ["request_id"])
 
-    def __call__(self, requests: DataFrame, batch: int) -> None:
-        requests = materialize(requests)
+    def __call__(self, delivered: DataFrame, batch: int) -> None:
+        requests = self._unanswered(delivered, batch)
         scored = self._model.predict(self._city.describe(requested_sites(requests)))
         answers = requests.select(
             "request_id", "requested_at", rejection_reason().isNull().alias("is_valid")
         ).join(scored.drop("business_type", "x", "y"), "request_id", "left")
         self._answers.upsert(answers, batch)
 
+    def _unanswered(self, delivered: DataFrame, batch: int) -> DataFrame:
+        """Repeats may come at any time, so the answers themselves record what is done."""
+        requests = materialize(delivered.distinct())
+        if self._answers.is_empty(before=batch):
+            return requests
+        answered = self._answers.read(before=batch, among=requests.select("request_id"))
+        return materialize(requests.join(answered, "request_id", "anti"))
+
     def answers(self) -> DataFrame:
         return self._answers.read()
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. They may come at any time, so the state store keeps every id."""
-    return requests.dropDuplicates(["request_id"])
-
-
 @job
 def stream_request_scoring(
     spark: SparkSession,
@@ -62,5 +65,5 @@ def stream_request_scoring(
             fit_survival_model(city.training_shops()).save(model_dir)
     scorer = RequestScorer(spark, output.folder, city, SurvivalModel.load(spark, model_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
-    catch_up(first_deliveries(requests), scorer, output.folder)
+    catch_up(requests, scorer, output.folder)
     return scorer.answers()

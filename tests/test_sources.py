@@ -7,11 +7,11 @@ import pyarrow as pa
 import pyarrow.csv
 import pytest
 
-from shopspan.operators.lookup import Lookup
 from shopspan.plans.economy import macro
 from shopspan.plans.economy.trade_areas import quarter_sales, read_quarter_sales
 from shopspan.plans.places.web import extract_poi
-from shopspan.sources.exports import export_csv
+from shopspan.sources.exports import export_csv, export_parquet
+from shopspan.sources.geojson import read_geojson_districts
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.macro_csv import parse_macro_files, read_macro_folder
 from shopspan.sources.tables import SCHEMAS, small_frame
@@ -39,6 +39,15 @@ def test_csv_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     assert_same_rows(pa.concat_tables(parts), rows)
 
 
+def test_an_export_never_replaces_a_folder_it_did_not_write(spark, tmp_path):
+    precious = tmp_path / "notes" / "keep.txt"
+    precious.parent.mkdir()
+    precious.write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_parquet(spark.range(1), str(precious.parent))
+    assert precious.read_text() == "mine"
+
+
 def test_a_quarter_is_read_from_its_own_folder(spark, tiny_dir, tmp_path):
     published = quarter_sales(spark, tiny_dir, str(tmp_path))
     path = f"{tmp_path}/quarter_sales"
@@ -64,13 +73,12 @@ class TestKeyedTable:
         self._upsert(table, 1, (1, 4, "late"), (2, 2, "new"))
         assert_same_rows(table.read(), [(1, 5, "new"), (2, 2, "new")])
         assert_same_rows(table.read(before=1), [(1, 5, "new"), (2, 1, "old")])
-        only_two = Lookup(small_frame(table.spark, [(2,)], "key int"))
+        only_two = small_frame(table.spark, [(2,)], "key int")
         assert_same_rows(table.read(among=only_two), [(2, 2, "new")])
 
     def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(self, table):
-        small_frame(table.spark, [(9, 9, "torn")], self.SCHEMA).write.parquet(
-            f"{table.path}/batch=0"
-        )
+        torn = small_frame(table.spark, [(9, 9, "torn")], self.SCHEMA)
+        export_parquet(torn, f"{table.path}/batch=0")
         assert table.read().isEmpty()
         self._upsert(table, 0, (1, 1, "whole"))
         self._upsert(table, 0, (1, 2, "replayed"))
@@ -142,6 +150,25 @@ def test_no_macro_files_give_no_features(spark):
     assert macro.features_by_year(nothing.readings).isEmpty()
 
 
+def test_districts_from_geojson_lines(spark, tmp_path):
+    outline, hole, island = ([[x, 37], [x + 0.1, 37, 5], [x, 37.1]] for x in (127, 127.01, 128))
+    geometries = {
+        "00101": {"type": "Polygon", "coordinates": [outline, hole]},
+        "00102": {"type": "MultiPolygon", "coordinates": [[outline, hole], [island]]},
+        "00103": {"type": "Point", "coordinates": [127, 37]},
+        "00104": None,
+    }
+    features = (
+        json.dumps({"type": "Feature", "properties": {"BAS_ID": bas_id}, "geometry": geometry})
+        for bas_id, geometry in geometries.items()
+    )
+    (tmp_path / "layer.geojsonl").write_text("\n".join(features))
+    districts = read_geojson_districts(spark, str(tmp_path))
+    rings = [[{"x": x, "y": y} for x, y, *_ in ring] for ring in (outline, hole, island)]
+    assert districts.dtypes == small_frame(spark, [], SCHEMAS["districts"]).dtypes
+    assert_same_rows(districts, zip(geometries, [4326] * 4, [rings[:2], rings, None, None]))
+
+
 def test_places_declared_on_web_pages(spark):
     # The pages and places are made up for the test.
     def script(data):
