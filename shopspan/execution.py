@@ -1,5 +1,6 @@
 """Checkpoints in the cluster's shared folder, and running independent steps side by side."""
 
+import math
 import sys
 import tempfile
 from collections.abc import Callable
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_MAX_TASKS_PER_CORE = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -49,6 +52,13 @@ def spread(stored: DataFrame, *keys: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, *keys)
 
 
+def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int) -> int:
+    """One task per core, or as few or as many as it takes to keep a task's rows within limits."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(min(cores, math.ceil(rows / at_least)), math.ceil(rows / at_most), 1)
+    return min(wanted, cores * _MAX_TASKS_PER_CORE)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's small stages don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

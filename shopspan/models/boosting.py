@@ -5,7 +5,6 @@ opening year, so merging equal rows first shrinks that input by orders of magnit
 skew of crowded districts, and leaves the loss to be minimised exactly as it was.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -18,14 +17,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
+from shopspan.execution import measure, task_count
 from shopspan.settings import SEED
 from shopspan.sources import files
 
 # Enough candidate splits to tell all opening years apart.
 _MAX_BINS = 64
-# Every tree level is a job of its own, so small inputs train fastest in few tasks.
-_MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +54,8 @@ class BoostedTrees:
             checkpointInterval=5,
             seed=SEED,
         )
-        cores = merged.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(size["count"] / _MIN_ROWS_PER_TASK), cores)
+        # Every tree level is a job of its own, so small inputs train fastest in few tasks.
+        tasks = task_count(merged.sparkSession, size["count"], at_least=10_000, at_most=1_000_000)
         return cls(PipelineModel([assembler, estimator.fit(examples.repartition(tasks))]))
 
     @classmethod

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure
+from shopspan.execution import materialize, measure, task_count
 from shopspan.functions.text import as_column
 from shopspan.operators.lookup import Lookup
 
@@ -44,9 +44,10 @@ def concordance(
     rank = as_column(days).cast("bigint") * 2 + 1 - as_column(event)
     cells, extent = measure(
         rows.groupBy(*by, as_column(score).alias("_score"), rank.alias("_rank")).count(),
+        size=F.count("*"),
         top_rank=F.coalesce(F.max("_rank"), F.lit(0)),
     )
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_count = task_count(rows.sparkSession, extent["size"], at_least=1_000, at_most=500_000)
     # Partitioned by range before the rows multiply, so that the copies are never shuffled.
     ranged = (
         cells.repartitionByRange(range_count, *by, "_score")

@@ -7,7 +7,7 @@ rows need. Two session settings tune this:
 ``spark.shopspan.broadcastBytes``
     the largest table to broadcast (default 64 MiB)
 ``spark.shopspan.rowsPerTask``
-    the most rows of one key to send to one task (default 2,000,000)
+    the most rows of one key to send to one task (default 100,000)
 """
 
 from collections.abc import Sequence
@@ -92,7 +92,7 @@ def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt``: rows of a hot key get one of several values, its table rows all of them."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, "2000000"))
+    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, "100000"))
     key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
     hot = materialize(
         rows.groupBy(key_hash.alias("_hot_key"))

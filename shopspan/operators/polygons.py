@@ -80,17 +80,19 @@ def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
 
     The extra millimetres absorb floating-point error at a slab's limits.
     """
+    polygon = ["bas_id", "_extent", "_base", "_height"]
     slab_count = f"ceil(size(flatten(rings)) / {_EDGES_PER_SLAB})"
     return (
         shapes.selectExpr(
             "bas_id",
+            "greatest(max_x - min_x, max_y - min_y, 1D) AS _extent",
             "min_y AS _base",
             f"(max_y - min_y) / {slab_count} + 0.001D AS _height",
             f"{_EDGES} AS edges",
         )
-        .selectExpr("bas_id", "_base", "_height", "explode_outer(edges) AS e")
+        .selectExpr(*polygon, "explode_outer(edges) AS e")
         .selectExpr("*", f"explode(sequence({_slab_of('e.y1')}, {_slab_of('e.y2')})) AS _slab")
-        .groupBy("bas_id", "_base", "_height", "_slab")
+        .groupBy(*polygon, "_slab")
         .agg(
             F.collect_list("e").alias("_edges"),
             F.expr("min(least(e.x1, e.x2)) AS _west"),
@@ -111,21 +113,20 @@ class DistrictIndex:
     """
 
     def __init__(self, districts: DataFrame):
-        extent = F.expr("greatest(max_x - min_x, max_y - min_y, 1D)")
-        shapes, layer = measure(
-            project_shapes(districts),
-            count=F.count("*"),
+        extent = F.when(F.col("_slab") == 0, F.col("_extent"))
+        slabs, layer = measure(
+            _cut_into_slabs(project_shapes(districts)),
+            count=F.count(extent),
             typical=F.coalesce(F.exp(F.avg(F.log(extent))), F.lit(1.0)),
             area=F.coalesce(F.sum(extent * extent), F.lit(0.0)),
         )
         affordable = math.sqrt(layer["area"] / (layer["count"] + _SPARE_SQUARES))
         self._square_m = float(math.ceil(max(2 * layer["typical"], affordable)))
-        listed = (
-            _cut_into_slabs(shapes)
-            .withColumn("_row", self._squares_between("_south", "_north"))
+        self._slabs = Lookup(
+            slabs.withColumn("_row", self._squares_between("_south", "_north"))
             .withColumn("_column", self._squares_between("_west", "_east"))
+            .drop("_south", "_north", "_extent")
         )
-        self._slabs = Lookup(listed.drop("_south", "_north"))
 
     def _square(self, metres: str) -> Column:
         return F.floor(F.col(metres) / self._square_m).cast("int")

@@ -8,9 +8,10 @@ circle's rim cuts through. A market with a third of all shops thus costs its nei
 each, while ordinary streets need a single join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,36 @@ _SPOTS_PER_PIECE, _MAX_PIECES = 24, 144
 _SQUARE = ["_kind", "_column", "_row"]
 
 # Squared distances from a probe to a part's bounding box, to its farthest corner and to a spot.
-_NEAREST = (
+_TO_BOX = (
     "pow(greatest(_min_x - x, x - _max_x, 0D), 2) + pow(greatest(_min_y - y, y - _max_y, 0D), 2)"
 )
-_FARTHEST = "pow(greatest(x - _min_x, _max_x - x), 2) + pow(greatest(y - _min_y, _max_y - y), 2)"
+_TO_CORNER = "pow(greatest(x - _min_x, _max_x - x), 2) + pow(greatest(y - _min_y, _max_y - y), 2)"
 _TO_SPOT = "(x - _spot.x) * (x - _spot.x) + (y - _spot.y) * (y - _spot.y)"
 
 
 @dataclass(frozen=True)
 class Within:
-    """A count to take: the sum of a weight over the targets at most ``metres`` away."""
+    """A count to take: the sum of a weight over the targets at most ``metres`` away.
+
+    With a dated index, ``by_day`` names the probes' column with the last day that counts.
+    """
 
     metres: float
     weight: str = "count"
+    by_day: str | None = None
+
+    def _holds(self, squared_distance: str, day: str) -> Column:
+        near = f"{squared_distance} <= {float(self.metres) ** 2}D"
+        return F.expr(f"{near} AND {day} <= `{self.by_day}`" if self.by_day else near)
+
+    def holds_spot(self) -> Column:
+        return self._holds(_TO_SPOT, "_spot.day")
+
+    def touches_part(self) -> Column:
+        return self._holds(_TO_BOX, "_min_day")
+
+    def cuts_part(self) -> Column:
+        return self.touches_part() & ~self._holds(_TO_CORNER, "_max_day")
 
 
 @dataclass(frozen=True)
@@ -56,55 +74,58 @@ class RadiusIndex:
         kind: str,
         reach: float,
         weights: Sequence[str] = (),
-        day: str | None = None,
+        dated: bool = False,
         spots_per_part: int = 512,
     ):
         """Targets of null kind are left out.
 
-        ``weights`` names columns to sum in place of counting rows. ``day`` names an integer
-        column that makes the index dated: a target then counts only from that day on.
+        ``weights`` names columns to sum in place of counting rows. The targets of a ``dated``
+        index have an integer ``day``, which is split like a third axis.
         """
         self._reach = float(reach)
-        self._axes = ["x", "y", "day"] if day else ["x", "y"]
+        self._axes = ["x", "y", "day"] if dated else ["x", "y"]
         self._weights = list(weights) or ["count"]
         self._spots_per_part = spots_per_part
 
-        position = [F.col(kind).alias("_kind"), "x", "y"] + (
-            [F.col(day).alias("day")] if day else []
-        )
         sums = [F.sum(name).alias(name) for name in weights] or [F.count("*").alias("count")]
-        spots = targets.where(F.col(kind).isNotNull()).groupBy(*position).agg(*sums)
-        square = {"_column": self._square(F.col("x")), "_row": self._square(F.col("y"))}
-        self._levels = self._build(spots.withColumns(square))
+        spots = (
+            targets.where(F.col(kind).isNotNull())
+            .groupBy(F.col(kind).alias("_kind"), *self._axes)
+            .agg(*sums)
+            .withColumns({"_column": self._square(F.col("x")), "_row": self._square(F.col("y"))})
+        )
+        self._levels = self._build(spots, keys=_SQUARE, part=_SQUARE)
 
     def _square(self, metres: Column) -> Column:
         return F.floor(metres / (2 * self._reach))
 
-    def _build(self, spots: DataFrame) -> list[_Level]:
+    def _build(self, spots: DataFrame, keys: list[str], part: list[str]) -> list[_Level]:
+        """This level and those below. Spots are listed only for parts known to be small."""
+        spots, size = measure(spots, count=F.count("*"))
+        summary = self._box_and_total()
+        listing = F.collect_list(F.struct(*self._axes, *self._weights)).alias("_spots")
+        crowded = None
+        if size["count"] > self._spots_per_part:
+            sizes = spots.groupBy(*part).agg(F.count("*").alias("_size"), *summary)
+            too_large = sizes.where(F.col("_size") > self._spots_per_part)
+            crowded = Lookup(too_large.withColumn("_id", F.monotonically_increasing_id()))
+        if crowded is None or crowded.row_count == 0:
+            return [_Level(keys, Lookup(spots.groupBy(*part).agg(*summary, listing)), None)]
+
+        small = crowded.join(spots, part, "anti").groupBy(*part).agg(*summary, listing)
+        parts = small.unionByName(crowded.table.drop("_id", "_size"), allowMissingColumns=True)
+        pieces = self._split(crowded.join(spots, part, "inner"))
+        piece = ["_parent", *(f"_slot_{axis}" for axis in self._axes)]
+        return [_Level(keys, Lookup(parts), crowded), *self._build(pieces, ["_parent"], piece)]
+
+    def _box_and_total(self) -> list[Column]:
+        """Aggregates for a part's bounding box, and for one spot that stands in for all of it."""
         box = [F.expr(f"{end}({a}) AS _{end}_{a}") for a in self._axes for end in ("min", "max")]
         as_one_spot = F.struct(
             *(F.min(axis).alias(axis) for axis in self._axes),
             *(F.sum(weight).alias(weight) for weight in self._weights),
         )
-        summary = [*box, F.array(as_one_spot).alias("_total")]
-        listing = F.collect_list(F.struct(*self._axes, *self._weights)).alias("_spots")
-
-        levels, keys, part = [], _SQUARE, _SQUARE
-        while True:
-            spots, size = measure(spots, count=F.count("*"))
-            crowded = None
-            if size["count"] > self._spots_per_part:
-                sizes = spots.groupBy(*part).agg(F.count("*").alias("_size"), *summary)
-                too_large = sizes.where(F.col("_size") > self._spots_per_part)
-                crowded = Lookup(too_large.withColumn("_id", F.monotonically_increasing_id()))
-            if crowded is None or crowded.row_count == 0:
-                small = spots.groupBy(*part).agg(*summary, listing)
-                return [*levels, _Level(keys, Lookup(small), None)]
-            small = crowded.join(spots, part, "anti").groupBy(*part).agg(*summary, listing)
-            parts = small.unionByName(crowded.table.drop("_id", "_size"), allowMissingColumns=True)
-            levels.append(_Level(keys, Lookup(parts), crowded))
-            spots = self._split(crowded.join(spots, part, "inner"))
-            keys, part = ["_parent"], ["_parent", *(f"_slot_{axis}" for axis in self._axes)]
+        return [*box, F.array(as_one_spot).alias("_total")]
 
     def _split(self, spots: DataFrame) -> DataFrame:
         """Give the spots of crowded parts their slot in an even division of the part's box."""
@@ -117,60 +138,46 @@ class RadiusIndex:
         ]
         return spots.selectExpr("_id AS _parent", *slots, *self._axes, *self._weights)
 
-    def count(
-        self, probes: DataFrame, kind: Column, counts: Mapping[str, Within], day: str | None = None
-    ) -> DataFrame:
+    def count(self, probes: DataFrame, kind: Column, counts: Mapping[str, Within]) -> DataFrame:
         """Add one column per entry of ``counts``, over the targets whose kind equals ``kind``.
 
-        ``probes`` must be distinct rows with ``x`` and ``y``, and ``day`` if the index is dated.
-        Radii are inclusive, and a probe with nothing near gets 0.
+        ``probes`` must be distinct rows with ``x`` and ``y``. Radii are inclusive, and a probe
+        with nothing near gets 0.
         """
-        radii = {within.metres for within in counts.values()}
-        if max(radii) > self._reach:
-            raise ValueError(f"the index reaches {self._reach} m, not {max(radii)} m")
-        if bool(day) != ("day" in self._axes):
-            raise ValueError("give probes a day exactly if the index is dated")
-        outermost = f"{float(max(radii)) ** 2}D"
-        touched = f"{_NEAREST} <= {outermost}"
-        counted = f"{_TO_SPOT} <= {outermost}"
-        uncut = " AND ".join(
-            f"({_FARTHEST} <= {float(r) ** 2}D OR {_NEAREST} > {float(r) ** 2}D)" for r in radii
-        )
-        if day:
-            touched += f" AND _min_day <= {day}"
-            counted += f" AND _spot.day <= {day}"
-            uncut += f" AND _max_day <= {day}"
+        if any(within.metres > self._reach for within in counts.values()):
+            raise ValueError(f"the index reaches only {self._reach} m")
+
+        def for_any_count(test: Callable[[Within], Column]) -> Column:
+            return reduce(or_, map(test, counts.values()))
+
+        touched, cut = for_any_count(Within.touches_part), for_any_count(Within.cuts_part)
+        to_check = F.posexplode_outer(F.when(cut, F.col("_spots")).otherwise(F.col("_total")))
+        # One row of every visit stays, so that probes with nothing near are not lost.
+        keep = F.expr("coalesce(_position, 0) = 0") | for_any_count(Within.holds_spot)
 
         if len(self._levels) > 1 or not self._levels[0].parts.is_small:
             probes = materialize(probes)
-        own = [f"`{name}`" for name in probes.columns]
         visitors, met = self._visit_squares(probes, kind), []
         for level in self._levels:
-            visits = level.parts.join(visitors, level.keys, where=F.expr(touched))
-            spots = visits.selectExpr(
-                *own, f"posexplode_outer(if({uncut}, _total, _spots)) AS (_position, _spot)"
-            )
-            # One row of every visit stays, so that probes with nothing near are not lost.
-            kept = spots.where(f"coalesce(_position, 0) = 0 OR ({counted})")
-            met.append(kept.selectExpr(*own, "_spot", f"{counted} AS _counted"))
+            visits = level.parts.join(visitors, level.keys, where=touched)
+            spots = visits.select(*probes.columns, to_check.alias("_position", "_spot"))
+            met.append(spots.where(keep))
             if level.crowded:
-                cut = F.expr(f"{touched} AND NOT ({uncut})")
                 deeper = level.crowded.join(visitors, level.keys, "inner", where=cut)
-                visitors = materialize(deeper.selectExpr(*own, "_id AS _parent"))
-        sums = [
-            F.expr(
-                f"sum(if(_counted AND {_TO_SPOT} <= {float(within.metres) ** 2}D,"
-                f" _spot.`{within.weight}`, 0))"
-            ).alias(name)
-            for name, within in counts.items()
-        ]
-        return reduce(DataFrame.union, met).groupBy(*own).agg(*sums)
+                visitors = materialize(deeper.select(*probes.columns, F.expr("_id AS _parent")))
+        sums = (
+            F.sum(F.when(within.holds_spot(), F.col("_spot")[within.weight]).otherwise(0)).alias(n)
+            for n, within in counts.items()
+        )
+        return reduce(DataFrame.union, met).groupBy(*probes.columns).agg(*sums)
 
     def _visit_squares(self, probes: DataFrame, kind: Column) -> DataFrame:
         def overlapped(axis: str) -> Column:
             low, high = F.col(axis) - self._reach, F.col(axis) + self._reach
             return F.explode_outer(F.sequence(self._square(low), self._square(high)))
 
-        # Generated rather than projected: Catalyst would drop a constant kind from the join key.
-        with_kind = probes.withColumn("_kind", F.explode_outer(F.array(kind)))
-        return with_kind.withColumn("_column", overlapped("x")).withColumn("_row", overlapped("y"))
+        return (
+            probes.withColumn("_kind", kind)
+            .withColumn("_column", overlapped("x"))
+            .withColumn("_row", overlapped("y"))
+        )

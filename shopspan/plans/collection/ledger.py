@@ -1,5 +1,6 @@
 """Tables kept from the permit ledger: a balanced sample, the typed shops and the current state."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,8 @@ _OLD_ROWS, _LATEST_ROWS, _LATEST_LEAD = 20_000, 5_000, 20_000
 SHOP_TABLE_SCHEMA = """
     id bigint, store_name string, business_type string, address string, lon double, lat double,
     open_date date, close_date date, duration_months int, is_closed boolean"""
-_MAX_NAME_LENGTH, _MAX_TYPE_LENGTH = 200, 100
+# The ledger columns whose length the shop table limits.
+_MAX_LENGTHS = {"bplcnm": ("name", 200), "uptaenm": ("type", 100)}
 
 PERMIT_STATE_SCHEMA = """
     mgtno string, ledger_no bigint, store_name string, open_date date, close_date date,
@@ -37,6 +39,12 @@ def with_permit_degrees(permits: DataFrame) -> DataFrame:
     return unify_degrees(given.drop("x", "y"), guess_epsg("lat"))
 
 
+def _extent(permits: DataFrame) -> tuple[int, int, int]:
+    """The number of rows, and the first and the last ledger number."""
+    size, first, last = permits.selectExpr("count(*)", "min(ledger_no)", "max(ledger_no)").first()
+    return size, first or 0, last or 0
+
+
 def _from_one_end(permits: DataFrame, near: int, far: int, count: int) -> DataFrame:
     """The ``count`` rows closest to ledger number ``near``, with their ``rank`` from there.
 
@@ -63,9 +71,7 @@ def balanced_slices(
     latest_lead: int = _LATEST_LEAD,
 ) -> DataFrame:
     """The slices 'old' and 'latest', each row with its ``ordinal`` in the whole ledger."""
-    size, first, last = permits.selectExpr(
-        "count(*)", "coalesce(min(ledger_no), 0)", "coalesce(max(ledger_no), 0)"
-    ).first()
+    size, first, last = _extent(permits)
     start = max(1, size - latest_lead)
     old = _from_one_end(permits, first, last, old_rows)
     tail = _from_one_end(permits, last, first, latest_lead + 1)
@@ -97,19 +103,23 @@ def typed_shops(permits: DataFrame) -> DataFrame:
 def load_shops(permits: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
     """Append the ledger rows that fit the shop table and are not in it yet; return the table."""
     spark = permits.sparkSession
-    reason = F.when(
-        F.length("bplcnm") > _MAX_NAME_LENGTH, f"name longer than {_MAX_NAME_LENGTH} characters"
-    ).when(
-        F.length("uptaenm") > _MAX_TYPE_LENGTH, f"type longer than {_MAX_TYPE_LENGTH} characters"
+    too_long = (
+        F.when(F.length(column) > limit, f"{what} longer than {limit} characters")
+        for column, (what, limit) in _MAX_LENGTHS.items()
     )
-    checked = permits.withColumn("reason", reason)
+    checked = permits.withColumn("reason", F.coalesce(*too_long))
     export_parquet(checked.where("reason IS NOT NULL"), rejected_path)
 
-    empty_frame(spark, SHOP_TABLE_SCHEMA).write.mode("ignore").parquet(table_path)
-    loaded = spark.read.schema(SHOP_TABLE_SCHEMA).parquet(table_path).selectExpr("id AS ledger_no")
+    empty_frame(spark, SHOP_TABLE_SCHEMA).write.mode("ignore").parquet(f"{table_path}/load=none")
+    loaded = read_shop_table(spark, table_path).selectExpr("id AS ledger_no")
     new = checked.where("reason IS NULL").join(loaded, "ledger_no", "anti")
-    typed_shops(new).write.mode("append").parquet(table_path)
-    return spark.read.schema(SHOP_TABLE_SCHEMA).parquet(table_path)
+    # Each load has its own folder. Appending to one would also commit what a killed load left.
+    typed_shops(new).write.parquet(f"{table_path}/load={uuid.uuid4()}")
+    return read_shop_table(spark, table_path)
+
+
+def read_shop_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SHOP_TABLE_SCHEMA).parquet(path).drop("load")
 
 
 def permit_state_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -141,9 +151,7 @@ def merge_permit_batches(
 
 def ledger_ranges(permits: DataFrame, count: int) -> dict[str, DataFrame]:
     """The whole ledger as ``count`` ranges of ledger numbers. Labels change if the ledger grows."""
-    size, first, last = permits.selectExpr("count(*)", "min(ledger_no)", "max(ledger_no)").first()
-    if size == 0:
-        return {}
+    size, first, last = _extent(permits)
     starts = [first + (last + 1 - first) * i // count for i in range(count + 1)]
     return {
         f"{low} to {high - 1} of {size} rows": permits.where(
@@ -175,7 +183,7 @@ def stores_table_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def permit_state_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 2
 ) -> DataFrame:
     """Merge the ledger, batch by batch, into ``permit_state``: each permit's current version.
 

@@ -14,14 +14,10 @@ from shopspan.sources.tables import read_spread, read_table
 @job
 def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's shops and points of interest, and the population around its shops."""
-    stores = with_living_pop(
-        placed_points(read_spread(spark, data_dir, "stores")),
-        read_table(spark, data_dir, "living_pop"),
-    ).selectExpr("true AS is_store", "x", "y", "business_type", "is_closed", "mean_pop")
-    poi = placed_points(read_table(spark, data_dir, "poi"))
-    points = stores.unionByName(
-        poi.selectExpr("false AS is_store", "x", "y", "poi_type"), allowMissingColumns=True
-    )
+    stores = placed_points(read_spread(spark, data_dir, "stores"))
+    stores = with_living_pop(stores, read_table(spark, data_dir, "living_pop"))
+    poi = placed_points(read_table(spark, data_dir, "poi")).withColumn("is_store", F.lit(False))
+    points = stores.withColumn("is_store", F.lit(True)).unionByName(poi, allowMissingColumns=True)
     every_district = read_table(spark, data_dir, "districts").select("bas_id")
     return (
         read_districts(spark, data_dir)

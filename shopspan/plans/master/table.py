@@ -38,8 +38,9 @@ class CityMeans:
         return cls(means.sales_mean or 0.0, means.traffic_mean or 0.0) if means else cls()
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CityMeans":
-        return cls.of(*(read_optional(spark, data_dir, n) for n in ("area_sales", "area_traffic")))
+    def read(cls, spark: SparkSession, data_dir: str, quarter: str = STUDY_QUARTER) -> "CityMeans":
+        tables = (read_optional(spark, data_dir, name) for name in ("area_sales", "area_traffic"))
+        return cls.of(*tables, quarter)
 
 
 def _regional(mean: float, levels: int, step: float) -> Column:
@@ -92,11 +93,15 @@ def build_master(mapped: DataFrame, means: CityMeans, as_of: date = AS_OF) -> Da
     return with_competition(materialize(own_features(mapped, means, as_of)))
 
 
-def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_master(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, quarter: str = STUDY_QUARTER
+) -> DataFrame:
     mapped, means = side_by_side(
-        spark, lambda: mapped_stores(spark, data_dir), lambda: CityMeans.read(spark, data_dir)
+        spark,
+        lambda: mapped_stores(spark, data_dir),
+        lambda: CityMeans.read(spark, data_dir, quarter),
     )
-    return build_master(mapped, means)
+    return build_master(mapped, means, as_of)
 
 
 def macro_by_open_year(readings: DataFrame) -> Lookup:
@@ -124,18 +129,26 @@ def profile_years(rows: DataFrame) -> DataFrame:
 
 
 @job
-def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def master_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    quarter: str = STUDY_QUARTER,
+) -> DataFrame:
     """Build the store-level training table and write it to the CSV export ``master_table``."""
     path = Output(spark, "master_table", out_dir).path("master_table")
-    return export_csv(read_master(spark, data_dir), path)
+    return export_csv(read_master(spark, data_dir, as_of, quarter), path)
 
 
 @job
-def master_with_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_with_macro(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, quarter: str = STUDY_QUARTER
+) -> DataFrame:
     """The master table with the property, interest, price and wage figures of the opening year."""
     master, macro = side_by_side(
         spark,
-        lambda: read_master(spark, data_dir),
+        lambda: read_master(spark, data_dir, as_of, quarter),
         lambda: macro_by_open_year(read_macro(spark, data_dir)),
     )
     return macro.join(master, ["open_year"])

@@ -55,17 +55,19 @@ def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
             "gone": F.expr("unix_date(if(close_date < open_date, open_date, close_date))"),
         }
     )
-    events = stores.selectExpr(
-        "business_type", "x", "y", "stack(2, opened, 1, 0, gone, -1, 1) AS (day, trading, closed)"
-    ).where("day IS NOT NULL")
-    index = RadiusIndex(events, "business_type", metres, weights=["trading", "closed"], day="day")
-    counts = {"trading": Within(metres, "trading"), "closed_before": Within(metres, "closed")}
-    counted = index.count(stores, F.col("business_type"), counts, day="opened")
+    both_events = "stack(2, opened, 1, 0, gone, -1, 1) AS (day, trading, closed_before)"
+    events = stores.selectExpr("business_type", "x", "y", both_events).where("day IS NOT NULL")
     never_traded = F.col("gone").eqNullSafe(F.col("opened"))
     own_state = {"trading": ~never_traded, "closed_before": never_traded}
-    return counted.withColumns(
-        {n: F.when(own, _without_self(n)).otherwise(F.col(n)) for n, own in own_state.items()}
-    ).drop("opened", "gone")
+
+    index = RadiusIndex(events, "business_type", metres, weights=list(own_state), dated=True)
+    counts = {state: Within(metres, state, by_day="opened") for state in own_state}
+    others = {
+        state: F.when(is_own, _without_self(state)).otherwise(F.col(state))
+        for state, is_own in own_state.items()
+    }
+    counted = index.count(stores, F.col("business_type"), counts)
+    return counted.withColumns(others).drop("opened", "gone")
 
 
 def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
@@ -113,11 +115,13 @@ def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of each type within 100 m, 500 m and 1 km of every placed store."""
     poi = placed_poi(spark, data_dir)
-    probes = repeat_per_value(placed_stores(spark, data_dir), poi.select("poi_type"))
+    index, probes = side_by_side(
+        spark,
+        lambda: RadiusIndex(poi, "poi_type", 1000),
+        lambda: repeat_per_value(placed_stores(spark, data_dir), poi.select("poi_type")),
+    )
     counts = {"cnt_100m": Within(100), "cnt_500m": Within(500), "cnt_1km": Within(1000)}
-    return RadiusIndex(poi, "poi_type", 1000).count(
-        probes, F.col("poi_type"), counts
-    ).drop("x", "y")
+    return index.count(probes, F.col("poi_type"), counts).drop("x", "y")
 
 
 @job

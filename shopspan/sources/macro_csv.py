@@ -3,7 +3,7 @@
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.functions.text import non_empty, parse_number
@@ -15,6 +15,7 @@ SERIES_FILES = {
     "cpi_yearly.csv": ("cpi", ("cpi",)),
     "min_wage.csv": ("min_wage", ("min_wage_hourly", "min_wage")),
 }
+_COLUMNS = ("year", "region_1", "region_2", "reading")
 
 
 @dataclass(frozen=True)
@@ -50,43 +51,53 @@ def _headers(macro_files: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def parse_macro_files(macro_files: DataFrame) -> MacroLines:
-    """Check each file's header, then split its lines into typed columns found by name."""
-    headers = _headers(macro_files)
-    problems = {}
-    roles = ("series", "year", "region_1", "region_2", "reading")
-    picked = dict.fromkeys(roles, F.lit(None).cast("string"))
-    for file_name, header in headers.items():
-        series, value_names = SERIES_FILES[file_name]
-        value_name = next((name for name in value_names if name in header), None)
-        if "year" not in header or value_name is None:
-            problems[file_name] = f"needs year and {' or '.join(value_names)}, has {header}"
-            continue
-        names = {"year": "year", "region_1": "region_1", "region_2": "region_2"}
-        own = {"series": F.lit(series)} | {
-            role: F.col(f"fields.field_{header.index(name)}")
-            for role, name in (names | {"reading": value_name}).items()
-            if name in header
-        }
-        for role, column in own.items():
-            picked[role] = F.when(F.col("file_name") == file_name, column).otherwise(picked[role])
-
-    width = max((len(header) for header in headers.values()), default=0)
-    schema = ", ".join(f"field_{position} string" for position in range(max(width, 1)))
+def _positions(header: list[str], value_names: tuple[str, ...]) -> dict[str, int]:
+    """Where a file keeps those of ``_COLUMNS`` that it has."""
+    value_name = next((name for name in value_names if name in header), None)
+    names = {column: value_name if column == "reading" else column for column in _COLUMNS}
+    return {column: header.index(name) for column, name in names.items() if name in header}
+
+
+def _by_file(values: dict[str, Column]) -> Column:
+    cases = (F.when(F.col("file_name") == name, value) for name, value in values.items())
+    return F.coalesce(*cases, F.lit(None).cast("string"))
+
+
+def _typed_lines(macro_files: DataFrame, layouts: dict[str, dict[str, int]]) -> DataFrame:
+    """The data lines of the files in ``layouts``, which holds each file's ``_positions``."""
+
+    def field(column: str) -> Column:
+        having_it = {name: layout[column] for name, layout in layouts.items() if column in layout}
+        return _by_file({name: F.col(f"fields.at_{at}") for name, at in having_it.items()})
+
+    last = max((at for layout in layouts.values() for at in layout.values()), default=0)
+    schema = ", ".join(f"at_{at} string" for at in range(last + 1))
     all_lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
-    lines = (
-        macro_files.where(F.col("file_name").isin(sorted(headers.keys() - problems.keys())))
+    return (
+        macro_files.where(F.col("file_name").isin(list(layouts)))
         .select("file_name", F.posexplode(all_lines).alias("position", "line"))
         .where("position > 0")
         .withColumn("fields", F.from_csv("line", schema, {"escape": '"'}))
         .select(
-            picked["series"].alias("series"),
+            _by_file({name: F.lit(SERIES_FILES[name][0]) for name in layouts}).alias("series"),
             (F.col("position") + 1).alias("line_no"),
-            F.when(picked["year"].rlike(r"^[0-9]{4}\z"), picked["year"]).cast("int").alias("year"),
-            non_empty(picked["region_1"]).alias("region_1"),
-            non_empty(picked["region_2"]).alias("region_2"),
-            parse_number(picked["reading"]).alias("reading"),
+            F.regexp_substr(field("year"), F.lit(r"^[0-9]{4}\z")).cast("int").alias("year"),
+            non_empty(field("region_1")).alias("region_1"),
+            non_empty(field("region_2")).alias("region_2"),
+            parse_number(field("reading")).alias("reading"),
             "line",
         )
     )
-    return MacroLines(lines, problems)
+
+
+def parse_macro_files(macro_files: DataFrame) -> MacroLines:
+    """Check each file's header, then split its lines into typed columns found by name."""
+    layouts, problems = {}, {}
+    for name, header in _headers(macro_files).items():
+        _, value_names = SERIES_FILES[name]
+        positions = _positions(header, value_names)
+        if "year" in positions and "reading" in positions:
+            layouts[name] = positions
+        else:
+            problems[name] = f"needs year and {' or '.join(value_names)}, has {header}"
+    return MacroLines(_typed_lines(macro_files, layouts), problems)

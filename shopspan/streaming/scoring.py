@@ -27,10 +27,9 @@ class RequestScorer:
     def __call__(self, delivered: DataFrame, batch: int) -> None:
         requests = self._unanswered(delivered, batch)
         scored = self._model.predict(self._city.describe(requested_sites(requests)))
-        answers = requests.select(
-            "request_id", "requested_at", rejection_reason().isNull().alias("is_valid")
-        ).join(scored.drop("business_type", "x", "y"), "request_id", "left")
-        self._answers.upsert(answers, batch)
+        is_valid = rejection_reason().isNull().alias("is_valid")
+        checked = requests.select("request_id", "requested_at", is_valid)
+        self._answers.upsert(checked.join(scored, "request_id", "left"), batch)
 
     def _unanswered(self, delivered: DataFrame, batch: int) -> DataFrame:
         """Repeats may come at any time, so the answers themselves record what is done."""

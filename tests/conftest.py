@@ -15,7 +15,7 @@ from shopspan.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(local_cores=4, memory="6g")
+    session = build_session(local_cores=8, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

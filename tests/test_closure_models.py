@@ -1,10 +1,12 @@
 """The boosted-tree jobs: honest splits, consistent measures and held-out accuracy."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
+from shopspan.execution import side_by_side
 from shopspan.jobs import all_jobs
 from shopspan.models.boosting import Boosting, Classifier
 from shopspan.plans.closure.classifier import closure_prediction_run
@@ -16,12 +18,29 @@ from shopspan.sources.tables import MissingInputError
 from tests.brute_force import auc
 from tests.support import land, link_tables, report, run_sql
 
+TRAINING_JOBS = [
+    "block_regressor",
+    "closure_batch_scoring",
+    "closure_cross_validation",
+    "closure_feature_importance",
+    "closure_prediction_run",
+    "duration_regressor",
+]
+
 
 @pytest.fixture(scope="module")
 def master(data_dir):
     return run_sql(data_dir, "FROM @master_table").to_pandas()
 
 
+@pytest.fixture(scope="module")
+def result(spark, data_dir):
+    """A job's result by its name. Boosting mostly waits for small stages, so they run at once."""
+    names = [name for name in TRAINING_JOBS if name != "closure_prediction_run"]
+    frames = side_by_side(spark, *(partial(all_jobs()[name], spark, data_dir) for name in names))
+    return {name: frame.toPandas() for name, frame in zip(names, frames)}.get
+
+
 def _with_master(rows, master):
     joined = rows.merge(master, validate="one_to_one")
     assert len(joined) == len(rows) == len(master)
@@ -90,9 +109,8 @@ def test_batch_scores_are_balanced_and_beat_age(result, master):
 def test_cross_validation_is_stratified_and_consistent(result, master):
     rows = _with_master(result("closure_cross_validation"), master)
     sizes = rows.groupby(["is_closed", "fold"]).size().unstack()
-    assert list(sizes.columns) == list(range(5)) and (
-        sizes.max(axis=1) - sizes.min(axis=1)
-    ).max() <= 1
+    assert list(sizes.columns) == list(range(5))
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
     aucs = np.array(
         [auc(fold["is_closed"], fold["probability"]) for _, fold in rows.groupby("fold")]
     )
@@ -117,9 +135,7 @@ def test_the_block_regressor_fits_its_training_districts(result):
     train, test = rows[~rows["is_test"]], rows[rows["is_test"]]
     assert rows.groupby("competitor_cnt")["predicted_rate"].nunique().max() == 1
     assert train["predicted_rate"].mean() == pytest.approx(train["closure_rate"].mean(), abs=0.02)
-    assert _rmse(
-        train["closure_rate"], train["predicted_rate"]
-    ) <= train["closure_rate"].std(ddof=0)
+    assert _rmse(train["closure_rate"], train["predicted_rate"]) <= np.std(train["closure_rate"])
     assert np.allclose(rows["test_rmse"], _rmse(test["closure_rate"], test["predicted_rate"]))
 
 
@@ -143,17 +159,7 @@ def test_the_ladder_runs_from_a_snapshot_alone(spark, data_dir, master, tmp_path
     assert report(tmp_path, "final_feature_importance").keys() == set(STORE_FEATURES)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "block_regressor",
-        "closure_batch_scoring",
-        "closure_cross_validation",
-        "closure_feature_importance",
-        "closure_prediction_run",
-        "duration_regressor",
-    ],
-)
+@pytest.mark.parametrize("name", TRAINING_JOBS)
 def test_nothing_is_trained_on_a_handful_of_stores(spark, tiny_dir, tmp_path, name):
     link_tables(tiny_dir, tmp_path, "districts", "macro_files")
     land(tmp_path, "permits", run_sql(tiny_dir, "FROM permits ORDER BY ledger_no LIMIT 4"))

@@ -1,17 +1,77 @@
 """Every job that has a SQL statement beside it returns what the statement does."""
 
+import math
+import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopspan.jobs import all_jobs
+from shopspan.sources.tables import SCHEMAS
 from shopspan.sql_text import sql_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, land, run_sql
 
 STATED_JOBS = sorted(all_jobs().keys() & sql_files().keys())
 
+# Values made up for the test, to be scattered over the sample tables.
+ODD_VALUES = {
+    pa.string(): [
+        *("", " ", "\t", "\n", '"', "\\", "\0", "a\rb", "🍜", "a/b=c", "None", "nan"),
+        *(" 1 ", "-0", "1e-400", "9" * 400, "999.9999", "-1000", "20240101", "2024-01-01 "),
+        *("20241", "CS100001", "I2", "OK", "subway", "영업", '{"line": ",a,,a, b"}'),
+    ],
+    pa.float64(): [math.nan, math.inf, -0.0, 1e308, 122.0, 135.0, 28.0, 41.0],
+    pa.date32(): [date.min, date.max, date(2015, 1, 1), date(2026, 5, 1)],
+    pa.int32(): [0, -1, 2**31 - 1],
+}
+NEVER_ODD = {
+    *("ledger_no", "item_no", "id", "bas_id", "file_name", "csv_text", "fetched_at"),
+    *("page_id", "crawl_id", "service", "page_no", "page_size", "request_id", "requested_at"),
+}
+
+
+def _spoil(table: pa.Table) -> list[dict]:
+    """Replace an eighth of the values by odd ones and nulls, alike in rows that are copies."""
+    rows = table.to_pylist()
+    for row in rows:
+        draw = random.Random(repr(row))
+        for field in table.schema:
+            if field.name not in NEVER_ODD and draw.random() < 1 / 8:
+                row[field.name] = draw.choice([None, None, *ODD_VALUES.get(field.type, [])])
+    return rows
+
+
+@pytest.fixture(scope="module", params=["sample", "spoiled", "empty"])
+def tables(request, data_dir, tiny_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp(request.param)
+    for name in SCHEMAS:
+        sample = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        land(folder, name, _spoil(sample) if request.param == "spoiled" else [])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def running(spark, tables):
+    """The jobs' future results. They are small, so several run at once."""
+
+    def run(name):
+        return all_jobs()[name](spark, tables).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in STATED_JOBS}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, data_dir), data_dir, name)
+def test_job_matches_its_statement(running, tables, name):
+    expected, actual = run_sql(tables, f"FROM @{name}"), running[name].result()
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize(

@@ -95,7 +95,7 @@ class TestKeyedTable:
 
 MACRO_FILES = {
     "interest_rate_yearly.csv": (
-        "﻿interest_rate,year\r\n"
+        "\ufeffinterest_rate,year\r\n"
         "3,2003\r\n\r\n1,2000\r\n2,2001\r\n-,2004\r\n9,total\r\n5,2003\r\n"
     ),
     "min_wage.csv": "note,year,min_wage\n,2000,100\n,2001,\n,2003,150\n,2003,0\n,2004,10",
@@ -188,9 +188,8 @@ def test_places_declared_on_web_pages(spark):
             }
         ),
         script([place("Park", "abroad", lat=52.5), {"@type": "Article", "name": "no position"}, 5]),
-        f"<!-- {script(place('Park', 'commented out'))} -->" + script(
-            place("Park", "cut off")
-        )[:-15],
+        f"<!-- {script(place('Park', 'commented out'))} -->",
+        script(place("Park", "cut off"))[:-15],
         "<title> Corner\n cafe </title><meta content='37.6; 127.1' name='geo.position'>",
         '<meta property="og:title" content="Kim\'s">'
         '<meta property="place:location:latitude" content="37.7">'

@@ -161,9 +161,8 @@ def test_distinct_stores_are_estimated_closely(result, data_dir):
         FROM @store_districts WHERE bas_id IS NOT NULL GROUP BY bas_id"""
     both = run_sql(data_dir, exact).to_pandas().merge(result("approx_distinct_stores"), how="outer")
     assert (both["n"] == both["store_rows"]).all()
-    assert (
-        (both["approx_stores"] - both["stores"]).abs() <= np.maximum(2, both["stores"] / 10)
-    ).all()
+    error = (both["approx_stores"] - both["stores"]).abs()
+    assert (error <= np.maximum(2, both["stores"] / 10)).all()
 
 
 def test_neither_repeats_nor_order_change_the_distinct_estimate(spark):
