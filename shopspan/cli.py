@@ -10,7 +10,6 @@ from typing import get_args, get_origin
 from shopspan.jobs import Job, all_jobs, log
 from shopspan.session import build_session
 from shopspan.sources.exports import export_parquet
-from shopspan.sources.tables import MissingInputError
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "out_dir")
 
@@ -59,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         result = function(build_session(options.local), options.data, **keywords)
-    except (MissingInputError, FileExistsError) as error:
+    except FileNotFoundError as error:
         parser.exit(1, f"shopspan: {error}\n")
     if options.out:
         result = export_parquet(result, f"{options.out}/result")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import measure, task_count
 from shopspan.settings import SEED
-from shopspan.sources import files
+from shopspan.sources.publishing import current, publish
 
 # Enough candidate splits to tell all opening years apart.
 _MAX_BINS = 64
@@ -60,11 +60,10 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
+        return cls(PipelineModel.load(current(SparkSession.active(), path)))
 
     def save(self, path: str) -> None:
-        files.claim(SparkSession.active(), path)
-        self.stages.write().overwrite().save(path)
+        publish(SparkSession.active(), path, self.stages.save)
 
     @property
     def features(self) -> list[str]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopspan.execution import measure
 from shopspan.operators.lookup import Lookup
 from shopspan.sources import files
-from shopspan.sources.exports import export_parquet
+from shopspan.sources.publishing import current, publish
 from shopspan.sources.tables import empty_frame
 
 LOCATION_FEATURES = ("cnt_competitor_500m", "dist_nearest_subway")
@@ -103,20 +103,21 @@ class SurvivalModel:
         )
 
     def save(self, path: str) -> None:
-        """Write the business types, and then the parameters, whose presence marks a whole model."""
-        export_parquet(self.type_factors.table, f"{path}/business_types")
-        parameters = {name: value for name, value in vars(self).items() if name != "type_factors"}
+        """Publish the parameters together with the business types."""
         spark = self.type_factors.table.sparkSession
-        files.write_text(spark, f"{path}/parameters.json", json.dumps(parameters, indent=2))
+        parameters = {name: value for name, value in vars(self).items() if name != "type_factors"}
+
+        def write(folder: str) -> None:
+            self.type_factors.table.write.parquet(f"{folder}/business_types")
+            files.write_text(spark, f"{folder}/parameters.json", json.dumps(parameters, indent=2))
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        return files.exists(spark, f"{path}/parameters.json")
+        publish(spark, path, write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SurvivalModel":
-        parameters = json.loads(files.read_text(spark, f"{path}/parameters.json"))
-        types = spark.read.schema(_TYPE_SCHEMA).parquet(f"{path}/business_types")
+        folder = current(spark, path)
+        parameters = json.loads(files.read_text(spark, f"{folder}/parameters.json"))
+        types = spark.read.schema(_TYPE_SCHEMA).parquet(f"{folder}/business_types")
         return cls(**parameters, type_factors=Lookup(types))
 
 

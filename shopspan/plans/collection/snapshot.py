@@ -1,6 +1,6 @@
 """The four collected inputs, saved once so that experiments need not collect them again."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from shopspan.jobs import Output, job
 from shopspan.plans.collection.stores import unify
 from shopspan.plans.economy.population import readings_of_day
 from shopspan.plans.economy.trade_areas import of_quarter, restaurant_sales
-from shopspan.sources.exports import export_parquet
+from shopspan.sources.publishing import current, publish
 from shopspan.sources.tables import read_optional
 
 
@@ -36,14 +36,18 @@ class Snapshot:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Snapshot":
-        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls.__annotations__))
+        folder = current(spark, path)
+        return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
 
-    def save(self, path: str) -> "Snapshot":
-        """Write in place of an earlier snapshot, and return the data sets as read back."""
-        writes = (
-            partial(export_parquet, rows, f"{path}/{name}") for name, rows in vars(self).items()
-        )
-        return Snapshot(*side_by_side(self.stores.sparkSession, *writes))
+    def save(self, path: str) -> None:
+        """Publish the four data sets together, in place of an earlier snapshot."""
+        spark, data_sets = self.stores.sparkSession, vars(self).items()
+
+        def write(folder: str) -> None:
+            steps = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in data_sets)
+            side_by_side(spark, *steps)
+
+        publish(spark, path, write)
 
     def row_counts(self) -> dict[str, int]:
         counts = side_by_side(
@@ -70,4 +74,5 @@ class Snapshot:
 def raw_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the collected stores, sales, traffic and population to ``snapshot`` and describe it."""
     path = Output(spark, "raw_snapshot", out_dir).path("snapshot")
-    return Snapshot.collect(spark, data_dir).save(path).describe()
+    Snapshot.collect(spark, data_dir).save(path)
+    return Snapshot.load(spark, path).describe()

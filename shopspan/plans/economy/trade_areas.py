@@ -9,6 +9,7 @@ from shopspan.operators.fill import fill_with_means
 from shopspan.settings import RESTAURANT_INDUSTRY, STUDY_QUARTER
 from shopspan.sources import pages
 from shopspan.sources.exports import export_parquet
+from shopspan.sources.publishing import current
 from shopspan.sources.tables import read_spread, read_table
 
 QUARTER_SALES_SCHEMA = "area_code string, amount double, masked boolean, year_quarter string"
@@ -36,7 +37,7 @@ def typed_sales(area_sales: DataFrame) -> DataFrame:
 
 def read_quarter_sales(spark: SparkSession, path: str, year_quarter: str) -> DataFrame:
     """One quarter of the table that ``quarter_sales`` wrote. Only that folder is scanned."""
-    table = spark.read.schema(QUARTER_SALES_SCHEMA).parquet(path)
+    table = spark.read.schema(QUARTER_SALES_SCHEMA).parquet(current(spark, path))
     return table.where(F.col("year_quarter") == year_quarter)
 
 

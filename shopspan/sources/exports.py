@@ -1,12 +1,9 @@
-"""Exports as CSV, JSON lines and Parquet that read back unchanged.
+"""Exports as CSV, JSON lines and Parquet. Each replaces the last and reads back unchanged."""
 
-An export replaces an earlier one at the same path, but never a folder that it did not write.
-"""
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopspan.sources import files
+from shopspan.sources.publishing import current, current_folders, publish
 
 # RFC 4180 quoting in place of Spark's backslashes, and no trimming.
 _DIALECT = {
@@ -20,32 +17,35 @@ _DIALECT = {
 
 # Nulls are written as nothing and empty strings as "". The reader tells them apart only if its
 # null marker is some other text; this one is made of Unicode non-characters.
-_UNUSED_TEXT = "\ufdd0\ufdd1"
+_UNUSED_TEXT = chr(0xFDD0) + chr(0xFDD1)
 
 
-def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    files.claim(frame.sparkSession, path)
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def export_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Publish UTF-8 CSV files with a header in place of an earlier export, and read them back."""
+    publish(frame.sparkSession, path, frame.write.options(**_DIALECT).csv)
+    return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
-
-
-def export_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Write a folder of UTF-8 CSV files in place of an earlier export, and read it back."""
-    _writer(frame, path).options(**_DIALECT).csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema)
+    return reader.csv(current(spark, path), multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
 
 
 def export_json(frame: DataFrame, path: str) -> DataFrame:
-    """Write JSON lines, null members included, in place of an earlier export; read them back."""
-    _writer(frame, path).json(path, ignoreNullFields=False)
-    return frame.sparkSession.read.schema(frame.schema).json(path, mode="FAILFAST")
+    """Publish JSON lines, null members included, in place of an earlier export; read them back."""
+    folder = publish(frame.sparkSession, path, frame.write.option("ignoreNullFields", False).json)
+    return frame.sparkSession.read.schema(frame.schema).json(folder, mode="FAILFAST")
 
 
 def export_parquet(frame: DataFrame, path: str, *folders_by: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier export, and read it back."""
-    _writer(frame, path).partitionBy(*folders_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    """Publish a Parquet table in place of an earlier export, and read it back."""
+    folder = publish(frame.sparkSession, path, frame.write.partitionBy(*folders_by).parquet)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+
+
+def read_parquet(spark: SparkSession, pattern: str) -> DataFrame:
+    """The Parquet export at a path, or all that match a pattern such as ``failed_pages/*``."""
+    folders = current_folders(spark, pattern).values()
+    if not folders:
+        raise FileNotFoundError(f"nothing has been published at {pattern}")
+    return spark.read.parquet(*folders)

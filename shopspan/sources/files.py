@@ -28,19 +28,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def claim(spark: SparkSession, path: str) -> None:
-    """Reserve ``path`` for an output that later runs may replace; refuse anybody else's data.
-
-    The mark lies beside the path, so that it also outlasts a write that was stopped halfway.
-    """
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    mark = f"{parent}{slash}.{name}.shopspan"
-    if not exists(spark, mark):
-        if exists(spark, path):
-            raise FileExistsError(f"{path} exists and is not an earlier output; not replacing it")
-        write_text(spark, mark, "")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)

@@ -1,14 +1,14 @@
 """A Parquet table that takes upserts batch by batch.
 
-Every batch is a folder of changed rows, and readers pick each key's latest version, so a batch
-costs in proportion to its own size and not to the table's. Now and then a batch is written together
-with all that came before it, and readers start from there. A folder counts only once its marker
-file exists: a job may stop at any moment and write the same batch again. Folders before the
-latest whole one are no longer read; they are left for their owner to expire.
+Every batch is a folder of changed rows, and readers pick each key's latest version, so a write
+costs in proportion to the batch and not to the table. Now and then a batch is written together with
+all that came before it, and readers start from there. A batch counts only once it is published: a
+job may stop at any moment and write the same batch again.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,16 @@ from pyspark.sql.types import StructType
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.versions import latest_per_key
 from shopspan.sources import files
-from shopspan.sources.exports import export_parquet
+from shopspan.sources.publishing import current_folders, publish
 from shopspan.sources.tables import empty_frame
 
-_CHANGES_MARKER, _WHOLE_MARKER = "_DONE_CHANGES", "_DONE_WHOLE"
+_CHANGES, _WHOLE = "changes", "whole"
+
+
+class _Batch(NamedTuple):
+    number: int
+    content: str
+    folder: str
 
 
 def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -45,27 +51,30 @@ class KeyedTable:
     version: Sequence[str] = ()
     compact_after: int = 16
 
-    def _markers(self) -> dict[int, str]:
-        found = files.matching(self.spark, f"{self.path}/batch=*/_DONE_*")
-        return {int(marker.split("/")[-2].removeprefix("batch=")): marker for marker in found}
+    def _finished(self) -> list[_Batch]:
+        batches = []
+        for path, folder in current_folders(self.spark, f"{self.path}/batch=*/*").items():
+            number, content = path.rpartition("/batch=")[2].split("/")
+            batches.append(_Batch(int(number), content, folder))
+        return sorted(batches)
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        batches = [batch for batch in self._finished() if before is None or batch.number < before]
+        start = max((batch.number for batch in batches if batch.content == _WHOLE), default=0)
+        return [batch.folder for batch in batches if batch.number >= start]
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.version, "batch"])
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been finished, or none ``before`` the given one."""
         return not self._live_folders(before)
 
     def next_batch(self) -> int:
-        return max(self._markers(), default=-1) + 1
+        return max((batch.number + 1 for batch in self._finished()), default=0)
 
     def finished_labels(self) -> set[str]:
-        return {files.read_text(self.spark, marker) for marker in self._markers().values()}
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        markers = {n: m for n, m in self._markers().items() if before is None or n < before}
-        start = max((n for n, m in markers.items() if m.endswith(_WHOLE_MARKER)), default=0)
-        return [f"{self.path}/batch={n}" for n in sorted(markers) if n >= start]
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.version, "batch"])
+        return {files.read_text(self.spark, f"{batch.folder}/_LABEL") for batch in self._finished()}
 
     def read_with_batch(
         self, before: int | None = None, among: DataFrame | None = None
@@ -89,12 +98,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int, label: str = "") -> None:
         """Merge rows, at most one per key, as batch number ``batch``, unless that is finished."""
-        if batch in self._markers():
+        if batch < self.next_batch():
             return
-        rows, marker = rows.to(StructType.fromDDL(self.schema)), _CHANGES_MARKER
+        rows, content = rows.to(StructType.fromDDL(self.schema)), _CHANGES
         if len(self._live_folders(batch)) >= self.compact_after:
             everything = self.read_with_batch(batch).union(rows.withColumn("batch", F.lit(batch)))
-            rows, marker = self._resolve(everything).drop("batch"), _WHOLE_MARKER
-        folder = f"{self.path}/batch={batch}"
-        export_parquet(rows, folder)
-        files.write_text(self.spark, f"{folder}/{marker}", label)
+            rows, content = self._resolve(everything).drop("batch"), _WHOLE
+
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            files.write_text(self.spark, f"{folder}/_LABEL", label)
+
+        publish(self.spark, f"{self.path}/batch={batch}/{content}", write)

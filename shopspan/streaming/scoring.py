@@ -8,6 +8,7 @@ from shopspan.models.survival import SurvivalModel, fit_survival_model
 from shopspan.plans.survival.requests import rejection_reason, requested_sites
 from shopspan.plans.survival.training import City
 from shopspan.sources.keyed_table import KeyedTable
+from shopspan.sources.publishing import is_published
 from shopspan.sources.tables import stream_table
 from shopspan.streaming.runner import catch_up
 
@@ -60,7 +61,7 @@ def stream_request_scoring(
     city = City.read(spark, data_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        if not SurvivalModel.is_saved(spark, model_dir):
+        if not is_published(spark, model_dir):
             fit_survival_model(city.training_shops()).save(model_dir)
     scorer = RequestScorer(spark, output.folder, city, SurvivalModel.load(spark, model_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)

@@ -14,6 +14,7 @@ from shopspan.plans.closure.ladder import model_ladder
 from shopspan.plans.collection.snapshot import raw_snapshot
 from shopspan.plans.master.features import STORE_FEATURES
 from shopspan.plans.master.table import MASTER_KEY
+from shopspan.sources.publishing import current
 from shopspan.sources.tables import MissingInputError
 from tests.brute_force import auc
 from tests.support import land, link_tables, report, run_sql
@@ -75,7 +76,8 @@ def test_the_main_run(spark, data_dir, master, tmp_path):
         for name in ("sample_predictions", "top_features", "macro_importance")
     ]
     assert sizes == [10, 10, 4]
-    exported = spark.read.csv(f"{tmp_path}/master_table", header=True, multiLine=True, escape='"')
+    folder = current(spark, f"{tmp_path}/master_table")
+    exported = spark.read.csv(folder, header=True, multiLine=True, escape='"')
     assert exported.columns == list(master.columns) and exported.count() == len(master)
 
 

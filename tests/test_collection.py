@@ -8,6 +8,7 @@ import pytest
 from shopspan.plans.collection import crawls, ledger
 from shopspan.plans.collection.snapshot import Snapshot, raw_snapshot
 from shopspan.plans.collection.stores import with_survival
+from shopspan.sources.exports import read_parquet
 from shopspan.sources.tables import read_table, small_frame
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, report
 
@@ -47,7 +48,7 @@ def test_failed_pages_are_set_aside_whole(spark, tmp_path):
     )
     assert report(tmp_path, "pages") == {"landed": 15, "failed": 13}
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/failed_pages").select("outcome", "payload"),
+        read_parquet(spark, f"{tmp_path}/failed_pages").select("outcome", "payload"),
         [
             ("no_answer", None),
             *(("not_json", payload) for payload in not_json),
@@ -153,7 +154,7 @@ def test_loading_the_shop_table_again_adds_only_new_ids(spark, tmp_path):
         ledger.stores_table_load(spark, data_dir, str(tmp_path)).select("id"), [(1,), (4,)]
     )
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/rejected").select("ledger_no", "reason"),
+        read_parquet(spark, f"{tmp_path}/rejected").select("ledger_no", "reason"),
         [(2, "name longer than 200 characters"), (3, "type longer than 100 characters")],
     )
 
@@ -168,7 +169,9 @@ def test_permit_state_survives_a_stop_and_any_order_of_batches(spark, tiny_dir,
 
     resumed = {"new": failing, "middle": middle, "old": oldest}
     ledger.merge_permit_batches(table, resumed, aside)
-    assert spark.read.parquet(aside).count() == permits.where("nvl(mgtno, '') = ''").count() > 0
+    assert read_parquet(spark, f"{aside}/*").count() == permits.where(
+        "nvl(mgtno, '') = ''"
+    ).count() > 0
     ledger.merge_permit_batches(table, {"old again": oldest}, aside)
     assert_matches_sql(table.read(), tiny_dir, "permit_state_upsert")
 

@@ -7,6 +7,7 @@ import pytest
 from shopspan import cli
 from shopspan.execution import shared_folder
 from shopspan.jobs import Output, all_jobs
+from shopspan.sources.exports import read_parquet
 from tests.support import physical_plan
 
 
@@ -60,7 +61,7 @@ def command_line(spark, monkeypatch):
 
 def test_job_parameters_are_options(spark, command_line, tiny_dir, tmp_path):
     command_line("temporal_split", "--data", tiny_dir, "--out", tmp_path, "--cutoff-year", 2020)
-    test = spark.read.parquet(f"{tmp_path}/result").where("is_test")
+    test = read_parquet(spark, f"{tmp_path}/result").where("is_test")
     assert test.selectExpr("min(open_year)").first()[0] == 2020
 
 

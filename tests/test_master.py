@@ -22,7 +22,7 @@ def test_the_converted_layer_can_stand_in_for_the_original(spark, tiny_dir, tmp_
     layer = district_layer(spark, tiny_dir, str(tmp_path))
     assert report(tmp_path, "polygons")["districts"] == layer.count()
     data_dir = link_tables(tiny_dir, tmp_path / "data", "permits", "portal_stores")
-    (tmp_path / "data" / "districts.parquet").symlink_to(tmp_path / "district_layer")
+    (tmp_path / "data" / "districts.parquet").symlink_to(tmp_path / "district_layer" / "v000001")
     assert_matches_sql(store_districts(spark, data_dir), tiny_dir, "store_districts")
 
 
@@ -32,13 +32,13 @@ def test_without_sales_and_traffic_their_features_are_zero(spark, tiny_dir, tmp_
     assert_same_rows(
         master.select("avg_sales", "pop_density", "sales_per_store").distinct(), [(0.0, 0.0, 0.0)]
     )
-    for part in tmp_path.glob("master_table/*.csv"):
-        assert part.read_text(encoding="utf-8").startswith(",".join(master.columns) + "\n")
+    parts = tmp_path.glob("master_table/*/*.csv")
+    assert {part.read_text("utf-8").split("\n")[0] for part in parts} == {",".join(master.columns)}
 
 
 def test_refreshing_again_or_after_a_stop_adds_no_row_twice(spark, data_dir, tmp_path):
     master_table_refresh(spark, data_dir, str(tmp_path))
-    (marker,) = tmp_path.glob("master/batch=1/_DONE*")
+    (marker,) = tmp_path.glob("master/batch=1/*/*/_DONE")
     marker.unlink()
     for _ in range(2):
         assert_matches_sql(

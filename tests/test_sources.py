@@ -10,7 +10,7 @@ import pytest
 from shopspan.plans.economy import macro
 from shopspan.plans.economy.trade_areas import quarter_sales, read_quarter_sales
 from shopspan.plans.places.web import extract_poi
-from shopspan.sources.exports import export_csv, export_parquet
+from shopspan.sources.exports import export_csv, export_parquet, read_parquet
 from shopspan.sources.geojson import read_geojson_districts
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.macro_csv import parse_macro_files, read_macro_folder
@@ -35,17 +35,24 @@ def test_csv_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     nulls = pyarrow.csv.ConvertOptions(
         null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
     )
-    parts = [pyarrow.csv.read_csv(path, None, parse, nulls) for path in tmp_path.glob("csv/*.csv")]
+    parts = [
+        pyarrow.csv.read_csv(path, None, parse, nulls)
+        for path in tmp_path.glob("csv/v000002/*.csv")
+    ]
     assert_same_rows(pa.concat_tables(parts), rows)
 
 
-def test_an_export_never_replaces_a_folder_it_did_not_write(spark, tmp_path):
-    precious = tmp_path / "notes" / "keep.txt"
-    precious.parent.mkdir()
-    precious.write_text("mine")
-    with pytest.raises(FileExistsError):
-        export_parquet(spark.range(1), str(precious.parent))
-    assert precious.read_text() == "mine"
+def test_a_failed_export_leaves_the_last_one_and_other_files_in_place(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    export_parquet(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="disk lost"):
+        export_parquet(
+            spark.range(1).selectExpr("int(raise_error('disk lost')) AS id"), str(tmp_path)
+        )
+    assert read_parquet(spark, str(tmp_path)).count() == 3
+    export_parquet(spark.range(5), str(tmp_path))
+    assert read_parquet(spark, str(tmp_path)).count() == 5
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_a_quarter_is_read_from_its_own_folder(spark, tiny_dir, tmp_path):
@@ -78,7 +85,7 @@ class TestKeyedTable:
 
     def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(self, table):
         torn = small_frame(table.spark, [(9, 9, "torn")], self.SCHEMA)
-        export_parquet(torn, f"{table.path}/batch=0")
+        torn.write.parquet(f"{table.path}/batch=0/changes/v000001")
         assert table.read().isEmpty()
         self._upsert(table, 0, (1, 1, "whole"))
         self._upsert(table, 0, (1, 2, "replayed"))
@@ -90,7 +97,8 @@ class TestKeyedTable:
         assert_same_rows(
             table.read(), [(0, 0, "from 0"), *((key, 0, "own") for key in range(1, 6))]
         )
-        assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+        folders = {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()}
+        assert folders == {"batch=3/whole", "batch=4/changes"}
 
 
 MACRO_FILES = {

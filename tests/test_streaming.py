@@ -7,6 +7,7 @@ import pytest
 from shopspan.jobs import all_jobs
 from shopspan.plans.survival.requests import request_scoring
 from shopspan.sources import files
+from shopspan.sources.exports import read_parquet
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, run_sql
 
 
@@ -64,7 +65,7 @@ def test_pages_are_kept_once_and_failures_set_aside_once(spark, monkeypatch, dat
         SELECT page_id, payload FROM @checked_pages
         WHERE service = 'LOCALDATA_072405' AND outcome <> 'sound'"""
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/failed_pages").select("page_id", "payload"),
+        read_parquet(spark, f"{tmp_path}/failed_pages/*").select("page_id", "payload"),
         run_sql(data_dir, failed),
     )
 
@@ -74,7 +75,9 @@ def test_each_request_gets_the_batch_answer_exactly_once(spark, monkeypatch, dat
     streamed = _run_with_stops(
         spark, monkeypatch, data_dir, tmp_path, name, "predict_requests", "answers"
     )
-    written = spark.read.parquet(f"{tmp_path}/answers").select("request_id", "requested_at")
+    written = read_parquet(spark, f"{tmp_path}/answers/*/changes").select(
+        "request_id", "requested_at"
+    )
     assert_same_rows(
         written, run_sql(data_dir, "SELECT DISTINCT request_id, requested_at FROM predict_requests")
     )
