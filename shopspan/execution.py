@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+ROWS_PER_TASK = "spark.shopspan.rowsPerTask"
 _MAX_TASKS_PER_CORE = 32
 
 
@@ -52,6 +53,11 @@ def spread(stored: DataFrame, *keys: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, *keys)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key to send to one task. A key with more is salted."""
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
 def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int) -> int:
     """One task per core, or as few or as many as it takes to keep a task's rows within limits."""
     cores = spark.sparkContext.defaultParallelism
@@ -67,5 +73,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's pandas functions along with the tasks, so executors need no installation."""
+    """Send a module's functions along with the tasks, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -19,8 +19,8 @@ def as_column(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The double itself, or null if it is NaN or infinite."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder by infinity is NaN for just those. Unlike a CASE, it evaluates the value once.
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def parse_number(text: Column | str) -> Column:

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructType
 
-from shopspan.execution import materialize, measure
+from shopspan.execution import materialize, measure, rows_per_task
 
 BROADCAST_BYTES = "spark.shopspan.broadcastBytes"
-ROWS_PER_TASK = "spark.shopspan.rowsPerTask"
 
 # Bounds the broadcast list of salted keys. A key beyond it has under a millionth of the rows.
 _MAX_SALTED_KEYS = 1_000_000
@@ -92,11 +91,10 @@ def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt``: rows of a hot key get one of several values, its table rows all of them."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, "100000"))
     key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
     hot = materialize(
         rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_ways"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"))
         .limit(_MAX_SALTED_KEYS)

@@ -1,166 +1,100 @@
 """The exact nearest target of every kind, however far away, without a search radius.
 
-The probes' area is divided into tiles, and each tile gets a *shortlist*: the targets that can be
-the nearest for some probe in it. One tile with all targets is the start. While a list is too long
-its tile is split, and each part keeps only the candidates that are not beaten, at all four corners
-of the box around its probes, by the candidate closest to the box's centre (the filtering rule of
-Kanungo et al. 2002). Lists shrink fast both in a crowded market and for a shop far from
-everything, and a probe finally compares the few entries of one list per kind.
+Any target may be the nearest, so all start in one tile with all probes. When a tile is split, each
+part picks a *favourite* per kind, the target closest to the centre of its box. Another target stays
+only if it beats the favourite at the corner that lies in its direction (the filtering rule of
+Kanungo et al. 2002). Few do, in a crowded market as well as for a shop far from everything.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure, spread
-from shopspan.operators.lookup import Lookup
-
-# One tile of this width, starting at the origin, holds every placed point.
-_WHOLE_AREA_M = float(1 << 22)
-# All widths are powers of two, so that tiles nest exactly.
-_GAUGED_WIDTHS_M = [2.0**power for power in range(17, 3, -1)]
-_MIN_SPLITS_PER_AXIS = 4
-# Up to this many comparisons per core, a finer split is cheaper than another pass.
-_SPARE_COMPARISONS = 4_000_000
-
-_TILE = ["_column", "_row"]
-_PARENT = {"_column": "_parent_column", "_row": "_parent_row"}
-
-
-def _squared_distance(ax: str, ay: str, bx: str, by: str) -> str:
-    return f"pow({ax} - {bx}, 2) + pow({ay} - {by}, 2)"
-
-
-_TO_CENTRE = _squared_distance("x", "y", "(west + east) / 2", "(south + north) / 2")
-_CAN_WIN = " OR ".join(
-    f"{_squared_distance('x', 'y', *corner)} <= {_squared_distance('best_x', 'best_y', *corner)}"
-    for corner in (("west", "south"), ("west", "north"), ("east", "south"), ("east", "north"))
+from shopspan.execution import ship_with_tasks
+from shopspan.operators import blocks
+from shopspan.operators.block_search import (
+    by_kind,
+    coordinates,
+    distinct_positions,
+    nearest_positions,
 )
-_TO_EACH_LISTED = f"zip_with(_xs, _ys, (tx, ty) -> {_squared_distance('tx', 'ty', 'x', 'y')})"
-
-
-def _tile(width: float) -> dict[str, Column]:
-    return {"_column": F.floor(F.col("x") / width), "_row": F.floor(F.col("y") / width)}
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The tiles of one width: all candidates, the short lists, and which lists are too long."""
-
-    width: float
-    candidates: DataFrame
-    lists: Lookup
-    too_long: Lookup | None
-
-
-def _positions_and_occupancy(probes: DataFrame) -> tuple[DataFrame, dict[float, int]]:
-    """The probes' distinct positions, and about how many tiles of each width they occupy."""
-    gauges = {
-        f"tiles_{i}": F.expr(f"approx_count_distinct(hash(floor(x / {w}D), floor(y / {w}D)), 0.15)")
-        for i, w in enumerate(_GAUGED_WIDTHS_M)
-    }
-    positions, counts = measure(probes.select("x", "y").distinct(), **gauges)
-    return positions, {width: counts[name] for width, name in zip(_GAUGED_WIDTHS_M, gauges)}
-
-
-def _next_width(level: _Level, occupied: dict[float, int]) -> float:
-    """As fine as the longest list calls for, as far as the comparisons stay cheap."""
-    cores = level.candidates.sparkSession.sparkContext.defaultParallelism
-    lengths = level.too_long.totals
-    most_parts = min(lengths["longest"], cores * _SPARE_COMPARISONS / lengths["entries"])
-    affordable = [w for w, n in occupied.items() if min((level.width / w) ** 2, n) <= most_parts]
-    return min([level.width / _MIN_SPLITS_PER_AXIS, *affordable])
-
-
-class NearestIndex:
-    """Placed targets (``id``, ``x``, ``y`` and a kind), prepared for nearest-neighbour joins."""
-
-    def __init__(self, targets: DataFrame, kind: str, shortlist_length: int = 128):
-        self._kind = kind
-        self._list_key = [*_TILE, kind]
-        self._shortlist_length = shortlist_length
-        spots = (
-            targets.where(F.col(kind).isNotNull())
-            .groupBy(kind, "x", "y")
-            .agg(F.min("id").alias("id"))
-            .withColumns({**_tile(_WHOLE_AREA_M), "divisible": F.lit(True)})
-        )
-        self._top = self._level(spots, _WHOLE_AREA_M)
-
-    @property
-    def is_empty(self) -> bool:
-        return self._top.lists.row_count == 0 and self._top.too_long is None
-
-    def _level(self, candidates: DataFrame, width: float) -> _Level:
-        candidates, size = measure(candidates, count=F.count("*"))
-        listed, too_long = candidates, None
-        if size["count"] > self._shortlist_length:
-            lengths = candidates.where("divisible").groupBy(*self._list_key).count()
-            # Once any list makes another pass necessary, fairly long ones go along.
-            long_ones = lengths.where(F.col("count") > self._shortlist_length / 4)
-            found = Lookup(long_ones, longest=F.max("count"), entries=F.sum("count"))
-            if found.row_count and found.totals["longest"] > self._shortlist_length:
-                listed, too_long = found.join(candidates, self._list_key, "anti"), found
-        by_id = F.sort_array(F.collect_list(F.struct("id", "x", "y")))
-        lists = listed.groupBy(*self._list_key).agg(
-            *(by_id[field].alias(f"_{field}s") for field in ("id", "x", "y"))
-        )
-        return _Level(width, candidates, Lookup(lists), too_long)
-
-    def _split(self, level: _Level, positions: DataFrame, width: float) -> _Level:
-        """Pass the long lists' candidates on to the occupied sub-tiles in which they can win."""
-        parent = list(_PARENT.values())
-        candidates = level.too_long.join(spread(level.candidates, "id"), self._list_key, "semi")
-        candidates = candidates.withColumnsRenamed(_PARENT)
-        waiting = level.too_long.join(positions, _TILE, "semi").withColumnsRenamed(_PARENT)
-        box = {"west": F.min("x"), "east": F.max("x"), "south": F.min("y"), "north": F.max("y")}
-        tiles = Lookup(
-            waiting.withColumns(_tile(width))
-            .groupBy(*parent, *_TILE)
-            .agg(*(side.alias(name) for name, side in box.items()))
-        )
-        favourites = Lookup(
-            tiles.join(candidates, parent, "inner")
-            .groupBy(*self._list_key)
-            .agg(
-                *(F.first(name).alias(name) for name in (*parent, *box)),
-                *(F.expr(f"min_by({axis}, {_TO_CENTRE}) AS best_{axis}") for axis in "xy"),
-            )
-        )
-        kept = favourites.join(candidates, [*parent, self._kind], "inner", where=F.expr(_CAN_WIN))
-        # Around a single position only exact ties are left, and splitting cannot part those.
-        divisible = F.expr("west < east OR south < north").alias("divisible")
-        return self._level(kept.select(*self._list_key, "x", "y", "id", divisible), width)
-
-    def _levels_for(self, probes: DataFrame) -> list[_Level]:
-        """Levels among whose lists each probe has exactly one per kind."""
-        levels = [self._top]
-        if self._top.too_long is None:
-            return levels
-        positions, occupied = _positions_and_occupancy(probes)
-        while (level := levels[-1]).too_long:
-            tiled = positions.withColumns(_tile(level.width))
-            levels.append(self._split(level, tiled, _next_width(level, occupied)))
-        return [level for level in levels if level.lists.row_count] or levels[:1]
-
-    def join(self, probes: DataFrame) -> DataFrame:
-        """One row per placed probe (``x``, ``y``) and kind, with ``target_id`` and ``distance_m``.
-
-        Of equally near targets the smallest id wins. ``probes`` may be read several times.
-        """
-        matches = (
-            level.lists.join(probes.withColumns(_tile(level.width)), _TILE, "inner")
-            for level in self._levels_for(probes)
-        )
-        own = [f"`{name}`" for name in (*probes.columns, self._kind)]
-        return (
-            reduce(DataFrame.unionByName, matches)
-            .selectExpr(*own, "_ids", f"{_TO_EACH_LISTED} AS _squares")
-            .selectExpr(
-                *own,
-                "element_at(_ids, int(array_position(_squares, array_min(_squares)))) AS target_id",
-                "sqrt(array_min(_squares)) AS distance_m",
-            )
-        )
+from shopspan.operators.blocks import TILE, Answer, Search
+from shopspan.operators.lookup import Lookup, lookup
+
+ship_with_tasks(__name__)
+
+_TARGETS_PER_BLOCK = 100_000
+
+_TO_CENTRE = " + ".join(f"pow({a} - (_min_{a} + _max_{a}) / 2, 2)" for a in "xy")
+_CORNER = {a: f"if({a} > _favourite_{a}, _max_{a}, _min_{a})" for a in "xy"}
+_TO_CORNER = " + ".join(f"pow({a} - {_CORNER[a]}, 2)" for a in "xy")
+_FAVOURITE_TO_CORNER = " + ".join(f"pow(_favourite_{a} - {_CORNER[a]}, 2)" for a in "xy")
+
+
+def _contenders(offered: DataFrame, kind: str) -> DataFrame:
+    favourites = offered.groupBy(TILE, kind).agg(
+        *(F.expr(f"min_by({a}, {_TO_CENTRE}) AS _favourite_{a}") for a in "xy")
+    )
+    compared = lookup(offered, favourites, [TILE, kind], "inner")
+    return compared.where(f"{_TO_CORNER} <= {_FAVOURITE_TO_CORNER}")
+
+
+def _run(
+    search: Search, probes: DataFrame, targets: DataFrame, kind: str, targets_per_block: int
+) -> DataFrame:
+    spots = Lookup(targets.dropna(subset=kind).groupBy(kind, "x", "y").agg(F.expr("min(id) _id")))
+    if blocks.can_broadcast(spots, targets_per_block):
+        return blocks.search_broadcast(probes, spots, search)
+    in_one_tile = (points.withColumn(TILE, F.lit("")) for points in (probes, spots.table))
+    narrow = partial(_contenders, kind=kind)
+    return blocks.search_tiles(*in_one_tile, search, narrow, targets_per_block)
+
+
+def _answer_per_kind(probes: pa.Table, targets: pa.Table, kind: str) -> Iterator[Answer]:
+    positions, position_of_probe = distinct_positions(probes)
+    asking = coordinates(positions)
+    for name, spots in by_kind(targets.sort_by("_id"), kind):
+        offered = coordinates(spots)
+        winners = nearest_positions(asking, offered)
+        metres = np.sqrt(((asking - offered[:, winners]) ** 2).sum(axis=0))
+        yield {
+            kind: pa.repeat(name, len(probes)),
+            "target_id": spots["_id"].take(winners[position_of_probe]),
+            "distance_m": metres[position_of_probe],
+        }
+
+
+def nearest_per_kind(
+    probes: DataFrame, targets: DataFrame, kind: str, targets_per_block: int = _TARGETS_PER_BLOCK
+) -> DataFrame:
+    """One row per probe and non-null ``kind`` of target, with ``target_id`` and ``distance_m``.
+
+    Both sides are distinct, placed rows with ``x`` and ``y``. Of equally near targets the one with the
+    smallest ``id`` wins.
+    """
+    fields = f"{targets.select(kind).schema.toDDL()}, target_id bigint, distance_m double"
+    search = Search(partial(_answer_per_kind, kind=kind), fields)
+    return _run(search, probes, targets, kind, targets_per_block)
+
+
+def with_nearest_distances(
+    probes: DataFrame, targets: DataFrame, kind: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Add ``columns``, each the metres to the nearest target of the kind that it maps to.
+
+    A column is null if there is no such target.
+    """
+
+    def in_one_row(block_probes: pa.Table, block_targets: pa.Table) -> Iterator[Answer]:
+        answers = _answer_per_kind(block_probes, block_targets, kind)
+        metres = {answer[kind][0].as_py(): answer["distance_m"] for answer in answers}
+        unknown = pa.nulls(len(block_probes), pa.float64())
+        yield {column: metres.get(name, unknown) for column, name in columns.items()}
+
+    search = Search(in_one_row, ", ".join(f"`{column}` double" for column in columns))
+    wanted = targets.where(F.col(kind).isin(*columns.values()))
+    return _run(search, probes, wanted, kind, _TARGETS_PER_BLOCK)

@@ -15,13 +15,12 @@ _EDGES_PER_SLAB = 10
 # for all the others.
 _SPARE_SQUARES = 250_000
 
-# Every ring's edges, the closing one included, each running from its lower to its upper end.
-_EDGES = """
-    flatten(transform(rings, ring -> zip_with(
-        ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),
-        (a, b) -> if(a.y <= b.y,
-                     named_struct('x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y),
-                     named_struct('x1', b.x, 'y1', b.y, 'x2', a.x, 'y2', a.y)))))"""
+_PERIMETER = """
+    aggregate(
+        flatten(transform(rings, ring -> zip_with(
+            ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),
+            (a, b) -> hypot(b.x - a.x, b.y - a.y)))),
+        0D, (total, metres) -> total + metres)"""
 
 # The even-odd rule for a ray to the east. Touching an edge gives null, which no later edge undoes.
 _IS_INSIDE = """
@@ -37,21 +36,29 @@ def _in_order(position: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
 
-def project_shapes(districts: DataFrame) -> DataFrame:
-    """The districts that have a shape, with ``rings`` and bounds in EPSG:5179.
+def project_vertices(districts: DataFrame) -> DataFrame:
+    """One row per ``bas_id``, ``ring_no`` and ``vertex_no``, with ``x`` and ``y`` in EPSG:5179.
 
-    A district has none if its rings are missing, if any ring is null or empty, if any vertex is
-    null or not placed, or if its coordinate system is unknown. Each group that is collected here
-    only puts one input row together again.
+    A null ``x`` means that the district has no shape: a ring is null or empty, a vertex is null or
+    not placed, or the coordinate system is unknown. The vertices of a district come from one input
+    row, so grouping them again is always safe.
     """
-    epsg = F.coalesce("epsg", F.lit(crs.UNIFIED))
-    vertices = (
-        districts.select("bas_id", "epsg", F.posexplode("rings").alias("ring_no", "ring"))
-        .select("bas_id", "epsg", "ring_no", F.posexplode_outer("ring").alias("vertex_no", "given"))
-        .withColumns({"lon": F.col("given.x"), "lat": F.col("given.y")})
+    vertex = ["bas_id", "ring_no", "vertex_no"]
+    given = (
+        districts.withColumn("epsg", F.expr(f"coalesce(epsg, {crs.UNIFIED})"))
+        .selectExpr("bas_id", "epsg", "posexplode(rings) AS (ring_no, ring)")
+        .selectExpr("bas_id", "epsg", "ring_no", "posexplode_outer(ring) AS (vertex_no, given)")
+        .selectExpr("*", "given.x AS lon", "given.y AS lat")
     )
-    converted = with_xy(unify_degrees(vertices, epsg, (crs.CENTRAL_BELT, crs.UNIFIED)))
-    vertex = F.when(epsg == crs.UNIFIED, F.col("given")).otherwise(F.struct("x", "y"))
+    converted = with_xy(unify_degrees(given, F.col("epsg"), (crs.CENTRAL_BELT, crs.UNIFIED)))
+    # The round trip through degrees only checks these vertices; it must not move them.
+    as_given = f"epsg = {crs.UNIFIED} AND x IS NOT NULL"
+    return converted.selectExpr(*vertex, *(f"if({as_given}, given.{a}, {a}) AS {a}" for a in "xy"))
+
+
+def project_shapes(districts: DataFrame) -> DataFrame:
+    """The districts that have a shape, with ``rings`` and bounds in EPSG:5179."""
+    converted, vertex = project_vertices(districts), F.struct("x", "y")
     rings = converted.groupBy("bas_id", "ring_no").agg(
         _in_order("vertex_no", vertex).alias("ring"), F.every(F.col("x").isNotNull()).alias("whole")
     )
@@ -68,31 +75,42 @@ def project_shapes(districts: DataFrame) -> DataFrame:
 
 def perimeter() -> Column:
     """The total length of the column ``rings``."""
-    return F.expr(f"aggregate({_EDGES}, 0D, (total, e) -> total + hypot(e.x2 - e.x1, e.y2 - e.y1))")
+    return F.expr(_PERIMETER)
 
 
 def _slab_of(y: str) -> str:
     return f"floor(({y} - _base) / _height)"
 
 
-def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
+def _edges(vertices: DataFrame) -> DataFrame:
+    """Each edge ``e`` of the shapes, from its lower to its upper end, with its polygon's size."""
+    ring, district = "(PARTITION BY bas_id, ring_no ORDER BY vertex_no)", "(PARTITION BY bas_id)"
+    linked = vertices.selectExpr(
+        "*",
+        *(f"coalesce(lead({a}) OVER {ring}, first({a}) OVER {ring}) AS next_{a}" for a in "xy"),
+        *(f"{end}({a}) OVER {district} AS {end}_{a}" for end in ("min", "max") for a in "xy"),
+        f"count(*) OVER {district} AS vertices",
+        f"count(x) OVER {district} AS placed",
+    )
+    return linked.where("placed = vertices").selectExpr(
+        "bas_id",
+        "greatest(max_x - min_x, max_y - min_y, 1D) AS _extent",
+        "min_y AS _base",
+        f"(max_y - min_y) / ceil(vertices / {_EDGES_PER_SLAB}) + 0.001D AS _height",
+        "if(y <= next_y, struct(x AS x1, y AS y1, next_x AS x2, next_y AS y2),"
+        " struct(next_x AS x1, next_y AS y1, x AS x2, y AS y2)) AS e",
+    )
+
+
+def _cut_into_slabs(edges: DataFrame) -> DataFrame:
     """Each polygon as horizontal slabs of equal height, with the edges that reach into them.
 
     The extra millimetres absorb floating-point error at a slab's limits.
     """
-    polygon = ["bas_id", "_extent", "_base", "_height"]
-    slab_count = f"ceil(size(flatten(rings)) / {_EDGES_PER_SLAB})"
+    reached = f"sequence({_slab_of('e.y1')}, {_slab_of('e.y2')})"
     return (
-        shapes.selectExpr(
-            "bas_id",
-            "greatest(max_x - min_x, max_y - min_y, 1D) AS _extent",
-            "min_y AS _base",
-            f"(max_y - min_y) / {slab_count} + 0.001D AS _height",
-            f"{_EDGES} AS edges",
-        )
-        .selectExpr(*polygon, "explode_outer(edges) AS e")
-        .selectExpr("*", f"explode(sequence({_slab_of('e.y1')}, {_slab_of('e.y2')})) AS _slab")
-        .groupBy(*polygon, "_slab")
+        edges.selectExpr("*", f"explode_outer({reached}) AS _slab")
+        .groupBy("bas_id", "_extent", "_base", "_height", "_slab")
         .agg(
             F.collect_list("e").alias("_edges"),
             F.expr("min(least(e.x1, e.x2)) AS _west"),
@@ -113,12 +131,12 @@ class DistrictIndex:
     """
 
     def __init__(self, districts: DataFrame):
-        extent = F.when(F.col("_slab") == 0, F.col("_extent"))
+        extent = "if(_slab = 0, _extent, NULL)"
         slabs, layer = measure(
-            _cut_into_slabs(project_shapes(districts)),
-            count=F.count(extent),
-            typical=F.coalesce(F.exp(F.avg(F.log(extent))), F.lit(1.0)),
-            area=F.coalesce(F.sum(extent * extent), F.lit(0.0)),
+            _cut_into_slabs(_edges(project_vertices(districts))),
+            count=F.expr(f"count({extent})"),
+            typical=F.expr(f"coalesce(exp(avg(ln({extent}))), 1D)"),
+            area=F.expr(f"coalesce(sum(pow({extent}, 2)), 0D)"),
         )
         affordable = math.sqrt(layer["area"] / (layer["count"] + _SPARE_SQUARES))
         self._square_m = float(math.ceil(max(2 * layer["typical"], affordable)))
@@ -129,10 +147,10 @@ class DistrictIndex:
         )
 
     def _square(self, metres: str) -> Column:
-        return F.floor(F.col(metres) / self._square_m).cast("int")
+        return F.expr(f"int(floor({metres} / {self._square_m}D))")
 
     def _squares_between(self, low: str, high: str) -> Column:
-        return F.explode(F.sequence(self._square(low), self._square(high)))
+        return F.explode_outer(F.sequence(self._square(low), self._square(high)))
 
     def assign(self, points: DataFrame, how: str = "left") -> DataFrame:
         """One row per point (``x``, ``y``) and ``bas_id`` that it lies strictly inside.

@@ -1,7 +1,8 @@
 """Coordinate conversion as plain Spark SQL arithmetic, so that it stays in generated code.
 
 Transverse Mercator uses Krüger's series to the fourth order (Karney 2011, "Transverse Mercator
-with an accuracy of a few nanometers"), good to micrometres in the served area.
+with an accuracy of a few nanometers"), good to micrometres in the served area. Hyperbolic functions
+are slow on the JVM, so the formulas derive all of theirs from one exponential.
 """
 
 import math
@@ -9,7 +10,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.functions.text import as_column
 from shopspan.operators import crs
 from shopspan.operators.crs import Ellipsoid, TransverseMercator
 
@@ -38,12 +38,19 @@ _MAX_METRES = 10_000_000.0
 
 # Named SQL expressions, each of which may use the names before it.
 Formulas = dict[str, str]
+# The names of a point's eastward and northward columns.
+Axes = tuple[str, str]
+_DEGREES = ("lon", "lat")
 
 
 def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def _cube(value: str) -> str:
+    return f"({value} * {value} * {value})"
+
+
 def _harmonics(table: tuple, ellipsoid: Ellipsoid) -> list[tuple[int, float]]:
     """Pairs of angle multiple and amplitude."""
     n = ellipsoid.third_flattening
@@ -54,8 +61,16 @@ def _harmonics(table: tuple, ellipsoid: Ellipsoid) -> list[tuple[int, float]]:
 
 
 def _series(start: str, table: tuple, ellipsoid: Ellipsoid, term: str) -> str:
-    terms = (f"{_double(a)} * {term.format(k=k)}" for k, a in _harmonics(table, ellipsoid))
-    return f"({' + '.join([start, *terms])})"
+    """In ``term``, ``{k}`` is the angle multiple, and ``{sinh}`` and ``{cosh}`` are of k * _eta.
+
+    The latter two need ``_exp``, which is exp(2 * _eta).
+    """
+    terms = [start]
+    for k, amplitude in _harmonics(table, ellipsoid):
+        power = " * ".join(["_exp"] * (k // 2))
+        sinh, cosh = (f"0.5D * ({power} {sign} 1D / ({power}))" for sign in "-+")
+        terms.append(f"{_double(amplitude)} * {term.format(k=f'{k}D', sinh=sinh, cosh=cosh)}")
+    return f"({' + '.join(terms)})"
 
 
 def _radius(grid: TransverseMercator) -> float:
@@ -75,14 +90,16 @@ def _equator_northing(grid: TransverseMercator) -> float:
 def _degrees_to_grid(grid: TransverseMercator) -> Formulas:
     shape, radius = grid.ellipsoid, _double(_radius(grid))
     e = _double(shape.eccentricity)
-    east = _series("_eta", _SPHERE_TO_GRID, shape, "cos({k} * _xi) * sinh({k} * _eta)")
-    north = _series("_xi", _SPHERE_TO_GRID, shape, "sin({k} * _xi) * cosh({k} * _eta)")
+    east = _series("0.5D * ln(_exp)", _SPHERE_TO_GRID, shape, "cos({k} * _xi) * {sinh}")
+    north = _series("_xi", _SPHERE_TO_GRID, shape, "sin({k} * _xi) * {cosh}")
+    oblateness = f"pow((1D - {e} * _sin) / (1D + {e} * _sin), 0.5D * {e})"
     return {
         "_sin": "sin(radians(_north))",
         "_lam": f"radians(_east - {_double(grid.origin_lon)})",
-        "_tau": f"sinh(atanh(_sin) - {e} * atanh({e} * _sin))",
-        "_xi": "atan2(_tau, cos(_lam))",
-        "_eta": "atanh(sin(_lam) / sqrt(1 + _tau * _tau))",
+        # The exponential of the isometric latitude.
+        "_q": f"sqrt((1D + _sin) / (1D - _sin)) * {oblateness}",
+        "_xi": "atan2(_q - 1D / _q, 2D * cos(_lam))",
+        "_exp": "(_q + 1D / _q + 2D * sin(_lam)) / (_q + 1D / _q - 2D * sin(_lam))",
         "east": f"{_double(grid.false_easting)} + {radius} * {east}",
         "north": f"{_double(_equator_northing(grid))} + {radius} * {north}",
     }
@@ -90,13 +107,14 @@ def _degrees_to_grid(grid: TransverseMercator) -> Formulas:
 
 def _grid_to_degrees(grid: TransverseMercator) -> Formulas:
     shape, radius = grid.ellipsoid, _double(_radius(grid))
+    eta = f"(_east - {_double(grid.false_easting)}) / {radius}"
     on_own_datum = {
         "_xi": f"(_north - {_double(_equator_northing(grid))}) / {radius}",
-        "_eta": f"(_east - {_double(grid.false_easting)}) / {radius}",
-        "_xi0": _series("_xi", _GRID_TO_SPHERE, shape, "sin({k} * _xi) * cosh({k} * _eta)"),
-        "_eta0": _series("_eta", _GRID_TO_SPHERE, shape, "cos({k} * _xi) * sinh({k} * _eta)"),
-        "_chi": "asin(sin(_xi0) / cosh(_eta0))",
-        "_lam": f"{_double(math.radians(grid.origin_lon))} + atan2(sinh(_eta0), cos(_xi0))",
+        "_exp": f"exp(2D * {eta})",
+        "_xi0": _series("_xi", _GRID_TO_SPHERE, shape, "sin({k} * _xi) * {cosh}"),
+        "_sinh0": "sinh" + _series(eta, _GRID_TO_SPHERE, shape, "cos({k} * _xi) * {sinh}"),
+        "_chi": "asin(sin(_xi0) / sqrt(1D + _sinh0 * _sinh0))",
+        "_lam": f"{_double(math.radians(grid.origin_lon))} + atan2(_sinh0, cos(_xi0))",
         "_phi": _series("_chi", _CONFORMAL_TO_GEODETIC, shape, "sin({k} * _chi)"),
     }
     if grid.datum_shift:
@@ -111,8 +129,9 @@ def _shift_to_wgs84(grid: TransverseMercator) -> Formulas:
     tx, ty, tz = map(_double, shift.translation_m)
     scaled_axis = _double(grid.ellipsoid.semi_major * (1 + shift.scale_ppm * 1e-6))
     a, b = crs.WGS84.semi_major, crs.WGS84.semi_minor
-    rise = f"_wz + {_double((a * a - b * b) / b)} * pow(sin(_beta), 3)"
-    run = f"_from_axis - {_double((a * a - b * b) / a)} * pow(cos(_beta), 3)"
+    height = f"(_wz * {_double(a / b)})"
+    rise = f"_wz + {_double((a * a - b * b) / b)} * {_cube(height)} / {_cube('_reach')}"
+    run = f"_from_axis - {_double((a * a - b * b) / a)} * {_cube('_from_axis')} / {_cube('_reach')}"
     return {
         "_nu": f"{scaled_axis} / sqrt(1 - {_double(own_e2)} * pow(sin(_phi), 2))",
         "_gx": "_nu * cos(_phi) * cos(_lam)",
@@ -122,63 +141,64 @@ def _shift_to_wgs84(grid: TransverseMercator) -> Formulas:
         "_wy": f"{ty} + {rz} * _gx + _gy - {rx} * _gz",
         "_wz": f"{tz} - {ry} * _gx + {rx} * _gy + _gz",
         "_from_axis": "sqrt(_wx * _wx + _wy * _wy)",
-        "_beta": f"atan2(_wz * {_double(a / b)}, _from_axis)",
+        "_reach": f"sqrt(_wx * _wx + _wy * _wy + {height} * {height})",
         "east": "degrees(atan2(_wy, _wx))",
         "north": f"degrees(atan2({rise}, {run}))",
     }
 
 
 def _convert(
-    frame: DataFrame, east: Column, north: Column, formulas: Formulas, into: tuple[str, str]
+    frame: DataFrame, point: Axes, where: str, formulas: Formulas, into: Axes
 ) -> DataFrame:
-    """Evaluate ``formulas`` on ``_east`` and ``_north``; the last two become the columns ``into``.
+    """Evaluate ``formulas`` on ``point`` as ``_east`` and ``_north``, if the SQL ``where`` holds.
 
-    These are wrapped in a one-row generator. Catalyst cannot push a filter through it, and would
-    otherwise substitute every formula into the next until the expression is enormous.
+    The last two formulas become the columns ``into``, by way of a one-row generator. Catalyst
+    cannot push a filter through it, and would otherwise substitute every formula into the next
+    until the expression is enormous.
     """
     kept = [f"`{name}`" for name in frame.columns if name not in into]
+    given = (f"if({where}, `{a}`, NULL) AS {b}" for a, b in zip(point, ("_east", "_north")))
     *working, new_east, new_north = (f"{formula} AS {name}" for name, formula in formulas.items())
     result = f"inline_outer(array(struct({new_east}, {new_north}))) AS ({', '.join(into)})"
-    return (
-        frame.select(*kept, east.alias("_east"), north.alias("_north"))
-        .selectExpr("*", *working)
-        .selectExpr(*kept, result)
-    )
+    return frame.selectExpr(*kept, *given).selectExpr("*", *working).selectExpr(*kept, result)
+
 
+def _placed(lon: str, lat: str) -> str:
+    (west, east), (south, north) = crs.SERVED_LON, crs.SERVED_LAT
+    return f"{lon} >= {west}D AND {lon} <= {east}D AND {lat} >= {south}D AND {lat} <= {north}D"
 
-def is_placed(lon: Column | str, lat: Column | str) -> Column:
+
+def _plausible_metres(east: str, north: str) -> str:
+    return f"abs({east}) <= {_MAX_METRES}D AND abs({north}) <= {_MAX_METRES}D"
+
+
+def is_placed(lon: str, lat: str) -> Column:
     """Whether WGS84 degrees lie in the served area; missing, zero and swapped ones do not."""
-    return as_column(lon).between(*crs.SERVED_LON) & as_column(lat).between(*crs.SERVED_LAT)
+    return F.expr(_placed(lon, lat))
 
 
 def with_xy(frame: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add ``x`` and ``y`` in EPSG:5179 metres for WGS84 degrees; null unless placed."""
-    placed = is_placed(lon, lat)
-    steps = _degrees_to_grid(crs.GRIDS[crs.UNIFIED])
-    east, north = F.when(placed, F.col(lon)), F.when(placed, F.col(lat))
-    return _convert(frame, east, north, steps, ("x", "y"))
+    formulas = _degrees_to_grid(crs.GRIDS[crs.UNIFIED])
+    return _convert(frame, (lon, lat), _placed(lon, lat), formulas, ("x", "y"))
 
 
 def placed_points(frame: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """The placed rows, with ``x`` and ``y`` instead of degrees. The filter reaches the scan."""
-    return with_xy(frame.where(is_placed(lon, lat)), lon, lat).drop(lon, lat)
+    return with_xy(frame.where(_placed(lon, lat)), lon, lat).drop(lon, lat)
 
 
 def with_degrees(
-    frame: DataFrame,
-    east: Column | str,
-    north: Column | str,
-    epsg: int,
-    into: tuple[str, str] = ("lon", "lat"),
+    frame: DataFrame, east: str, north: str, epsg: int, into: Axes = _DEGREES
 ) -> DataFrame:
     """Add the WGS84 longitude and latitude of metres in one of ``crs.GRIDS``."""
-    east, north = (F.when(F.abs(v) <= _MAX_METRES, as_column(v)) for v in (east, north))
-    return _convert(frame, east, north, _grid_to_degrees(crs.GRIDS[epsg]), into)
+    formulas = _grid_to_degrees(crs.GRIDS[epsg])
+    return _convert(frame, (east, north), _plausible_metres(east, north), formulas, into)
 
 
-def guess_epsg(north: Column | str) -> Column:
+def guess_epsg(north: str) -> Column:
     """The ledger does not name its coordinate system, but no latitude reaches 1,000."""
-    return F.when(F.abs(north) < 1000, crs.DEGREES).otherwise(crs.CENTRAL_BELT)
+    return F.expr(f"if(abs({north}) < 1000, {crs.DEGREES}, {crs.CENTRAL_BELT})")
 
 
 def unify_degrees(
@@ -188,14 +208,16 @@ def unify_degrees(
 
     Both become null if the point is not placed, or ``epsg`` is neither degrees nor in ``grids``.
     """
-    axes, columns = ("lon", "lat"), frame.columns
-    readings = [[F.when(epsg == crs.DEGREES, F.col(axis)) for axis in axes]]
+    converted = frame.withColumn("_epsg", epsg)
+    readings = [tuple(f"if(_epsg = {crs.DEGREES}, {axis}, NULL)" for axis in _DEGREES)]
     for code in grids:
-        east, north = (F.when(epsg == code, F.col(axis)) for axis in axes)
-        into = (f"_lon_{code}", f"_lat_{code}")
-        frame = with_degrees(frame, east, north, code, into)
-        readings.append(into)
-    lon, lat = (F.coalesce(*candidates) for candidates in zip(*readings))
-    placed = is_placed(lon, lat)
-    unified = frame.withColumns({"lon": F.when(placed, lon), "lat": F.when(placed, lat)})
-    return unified.select(*columns)
+        readings.append((f"_lon_{code}", f"_lat_{code}"))
+        in_grid = f"_epsg = {code} AND {_plausible_metres(*_DEGREES)}"
+        formulas = _grid_to_degrees(crs.GRIDS[code])
+        converted = _convert(converted, _DEGREES, in_grid, formulas, readings[-1])
+    lon, lat = (f"coalesce({', '.join(candidates)})" for candidates in zip(*readings))
+    unified = {
+        axis: f"if({_placed(lon, lat)}, {value}, NULL) AS {axis}"
+        for axis, value in zip(_DEGREES, (lon, lat))
+    }
+    return converted.selectExpr(*(unified.get(name, f"`{name}`") for name in frame.columns))

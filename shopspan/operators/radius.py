@@ -1,183 +1,171 @@
 """Exact counts of the points within a radius, without pairing up everything that is close.
 
-Targets at the same position merge into one weighted *spot*. Spots are grouped into grid squares
-twice as wide as the radius, so a circle overlaps four of them. A crowded square is split again
-and again until its parts are small. A probe takes the total of a part that lies wholly inside its
-circle, skips one that lies outside, and looks at single spots only in the small parts that the
-circle's rim cuts through. A market with a third of all shops thus costs its neighbours one row
-each, while ordinary streets need a single join.
+Targets at the same position merge into one weighted *spot*, which goes to every tile that its
+circle reaches. When a tile is split, a part needs to tell apart only the spots whose circles cut
+through its box. All others are equally near or far for each of its probes and merge into a few
+stand-ins, so a market with a third of all shops costs its neighbours one row.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure
-from shopspan.operators.lookup import Lookup
+from shopspan.execution import ship_with_tasks
+from shopspan.operators import blocks
+from shopspan.operators.block_search import by_kind, coordinates, distinct_positions, sums_within
+from shopspan.operators.blocks import TILE, Answer, Search
+from shopspan.operators.lookup import Lookup, repeat_per_value
 
-# A crowded part is split so that its pieces hold about this many spots, if that takes few pieces.
-_SPOTS_PER_PIECE, _MAX_PIECES = 24, 144
-_SQUARE = ["_kind", "_column", "_row"]
+ship_with_tasks(__name__)
 
-# Squared distances from a probe to a part's bounding box, to its farthest corner and to a spot.
-_TO_BOX = (
-    "pow(greatest(_min_x - x, x - _max_x, 0D), 2) + pow(greatest(_min_y - y, y - _max_y, 0D), 2)"
-)
-_TO_CORNER = "pow(greatest(x - _min_x, _max_x - x), 2) + pow(greatest(y - _min_y, _max_y - y), 2)"
-_TO_SPOT = "(x - _spot.x) * (x - _spot.x) + (y - _spot.y) * (y - _spot.y)"
+_SPOTS_PER_BLOCK = 500_000
+# At this many radii per tile, a spot reaches into 1.6 tiles on average.
+_RADII_PER_TILE = 8
+_NARROWEST_TILE_M = 4_000.0
+
+# Squared distances from a spot to a part's box and to its farthest corner.
+_TO_BOX = " + ".join(f"pow(greatest(_min_{a} - {a}, {a} - _max_{a}, 0D), 2)" for a in "xy")
+_TO_CORNER = " + ".join(f"pow(greatest({a} - _min_{a}, _max_{a} - {a}), 2)" for a in "xy")
 
 
 @dataclass(frozen=True)
 class Within:
-    """A count to take: the sum of a weight over the targets at most ``metres`` away.
-
-    With a dated index, ``by_day`` names the probes' column with the last day that counts.
-    """
+    """A count to take: the targets at most ``metres`` away, or the sum of their ``weight``."""
 
     metres: float
-    weight: str = "count"
-    by_day: str | None = None
+    weight: str | None = None
+
+
+class _Tally:
+    """What is to be counted, and the counting inside a block."""
+
+    def __init__(self, counts: Mapping[str, Within], kind: str | None, day: str | None = None):
+        self._counts, self._kind, self._day = dict(counts), kind, day
+        self.labels = [name for name in (kind, day) if name]
+        self.radii = sorted({float(within.metres) for within in counts.values()})
+        self.sums = {within.weight: f"_sum_{within.weight or ''}" for within in counts.values()}
+        self.fields = ", ".join(f"`{name}` bigint" for name in counts)
+
+    def _answer(self, probes: np.ndarray, spots: np.ndarray) -> Answer:
+        sums = {
+            metres: dict(zip(self.sums, sums_within(probes, spots, metres).astype(np.int64)))
+            for metres in self.radii
+        }
+        return {name: sums[within.metres][within.weight] for name, within in self._counts.items()}
+
+    def answer_own_kind(self, probes: pa.Table, spots: pa.Table) -> Iterator[Answer]:
+        def kind_numbers(points: pa.Table) -> np.ndarray | None:
+            if self._kind is None:
+                return None
+            numbers = pc.index_in(points[self._kind], spots[self._kind].unique())
+            return numbers.fill_null(-1).to_numpy()
+
+        if self._day:
+            spots = spots.sort_by(self._day)
+        yield self._answer(
+            coordinates(probes, kind_numbers(probes), self._day),
+            coordinates(spots, kind_numbers(spots), self._day, *self.sums.values()),
+        )
 
-    def _holds(self, squared_distance: str, day: str) -> Column:
-        near = f"{squared_distance} <= {float(self.metres) ** 2}D"
-        return F.expr(f"{near} AND {day} <= `{self.by_day}`" if self.by_day else near)
+    def answer_per_kind(self, probes: pa.Table, spots: pa.Table) -> Iterator[Answer]:
+        positions, position_of_probe = distinct_positions(probes)
+        asking = coordinates(positions, None, None)
+        for name, of_kind in by_kind(spots, self._kind):
+            answer = self._answer(asking, coordinates(of_kind, None, None, *self.sums.values()))
+            counts = {column: values[position_of_probe] for column, values in answer.items()}
+            yield {self._kind: pa.repeat(name, len(probes)), **counts}
+
+
+class _Tiling:
+    """The steps by which Spark brings a tally's spots to the probes that they may be near."""
+
+    def __init__(self, tally: _Tally):
+        self._tally = tally
+        self._reach = max(tally.radii)
+        self._tile_m = max(_RADII_PER_TILE * self._reach, _NARROWEST_TILE_M)
+
+    def _grid_line(self, axis: str, shift: float = 0.0) -> str:
+        return f"floor(({axis} + {shift}D) / {self._tile_m}D)"
+
+    def place_probes(self, probes: DataFrame) -> DataFrame:
+        lines = (F.expr(self._grid_line(axis)) for axis in "xy")
+        return probes.withColumn(TILE, F.concat_ws("/", *lines))
+
+    def place_spots(self, spots: DataFrame) -> DataFrame:
+        """Each spot once per tile that its largest circle reaches."""
+        lines = {"x": "_column", "y": "_row"}
+        for axis, line in lines.items():
+            first, last = self._grid_line(axis, -self._reach), self._grid_line(axis, self._reach)
+            spots = spots.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS {line}")
+        return spots.withColumn(TILE, F.concat_ws("/", *lines.values())).drop(*lines.values())
+
+    def merge_alike(self, offered: DataFrame) -> DataFrame:
+        """Let any one spot stand in for all that lie between the same two radii for a whole box."""
+        beyond_all, beyond_some = (
+            F.expr(" + ".join(f"int({squared} > {metres**2}D)" for metres in self._tally.radii))
+            for squared in (_TO_BOX, _TO_CORNER)
+        )
+        own_position = (F.when(beyond_all != beyond_some, F.col(axis)) for axis in "xy")
+        return offered.groupBy(TILE, *self._tally.labels, beyond_all, *own_position).agg(
+            *(F.first(axis).alias(axis) for axis in "xy"),
+            *(F.sum(name).alias(name) for name in self._tally.sums.values()),
+        )
 
-    def holds_spot(self) -> Column:
-        return self._holds(_TO_SPOT, "_spot.day")
 
-    def touches_part(self) -> Column:
-        return self._holds(_TO_BOX, "_min_day")
+def _spots(targets: DataFrame, tally: _Tally) -> Lookup:
+    sums = (F.sum(weight or F.lit(1)).alias(name) for weight, name in tally.sums.items())
+    spot = [*tally.labels, "x", "y"]
+    return Lookup(targets.dropna(subset=spot).groupBy(*spot).agg(*sums))
 
-    def cuts_part(self) -> Column:
-        return self.touches_part() & ~self._holds(_TO_CORNER, "_max_day")
 
+def count_within(
+    probes: DataFrame,
+    targets: DataFrame,
+    counts: Mapping[str, Within],
+    kind: str | None = None,
+    day: str | None = None,
+    spots_per_block: int = _SPOTS_PER_BLOCK,
+) -> DataFrame:
+    """Add one column per entry of ``counts``. Radii are inclusive, and nothing near gives 0.
 
-@dataclass(frozen=True)
-class _Level:
-    """The parts at one depth, the crowded ones among them, and the key that probes join on."""
-
-    keys: list[str]
-    parts: Lookup
-    crowded: Lookup | None
-
-
-class RadiusIndex:
-    """Targets (``x``, ``y`` and a kind), prepared for counts within up to ``reach`` metres."""
-
-    def __init__(
-        self,
-        targets: DataFrame,
-        kind: str,
-        reach: float,
-        weights: Sequence[str] = (),
-        dated: bool = False,
-        spots_per_part: int = 512,
-    ):
-        """Targets of null kind are left out.
-
-        ``weights`` names columns to sum in place of counting rows. The targets of a ``dated``
-        index have an integer ``day``, which is split like a third axis.
-        """
-        self._reach = float(reach)
-        self._axes = ["x", "y", "day"] if dated else ["x", "y"]
-        self._weights = list(weights) or ["count"]
-        self._spots_per_part = spots_per_part
-
-        sums = [F.sum(name).alias(name) for name in weights] or [F.count("*").alias("count")]
-        spots = (
-            targets.where(F.col(kind).isNotNull())
-            .groupBy(F.col(kind).alias("_kind"), *self._axes)
-            .agg(*sums)
-            .withColumns({"_column": self._square(F.col("x")), "_row": self._square(F.col("y"))})
-        )
-        self._levels = self._build(spots, keys=_SQUARE, part=_SQUARE)
-
-    def _square(self, metres: Column) -> Column:
-        return F.floor(metres / (2 * self._reach))
-
-    def _build(self, spots: DataFrame, keys: list[str], part: list[str]) -> list[_Level]:
-        """This level and those below. Spots are listed only for parts known to be small."""
-        spots, size = measure(spots, count=F.count("*"))
-        summary = self._box_and_total()
-        listing = F.collect_list(F.struct(*self._axes, *self._weights)).alias("_spots")
-        crowded = None
-        if size["count"] > self._spots_per_part:
-            sizes = spots.groupBy(*part).agg(F.count("*").alias("_size"), *summary)
-            too_large = sizes.where(F.col("_size") > self._spots_per_part)
-            crowded = Lookup(too_large.withColumn("_id", F.monotonically_increasing_id()))
-        if crowded is None or crowded.row_count == 0:
-            return [_Level(keys, Lookup(spots.groupBy(*part).agg(*summary, listing)), None)]
-
-        small = crowded.join(spots, part, "anti").groupBy(*part).agg(*summary, listing)
-        parts = small.unionByName(crowded.table.drop("_id", "_size"), allowMissingColumns=True)
-        pieces = self._split(crowded.join(spots, part, "inner"))
-        piece = ["_parent", *(f"_slot_{axis}" for axis in self._axes)]
-        return [_Level(keys, Lookup(parts), crowded), *self._build(pieces, ["_parent"], piece)]
-
-    def _box_and_total(self) -> list[Column]:
-        """Aggregates for a part's bounding box, and for one spot that stands in for all of it."""
-        box = [F.expr(f"{end}({a}) AS _{end}_{a}") for a in self._axes for end in ("min", "max")]
-        as_one_spot = F.struct(
-            *(F.min(axis).alias(axis) for axis in self._axes),
-            *(F.sum(weight).alias(weight) for weight in self._weights),
-        )
-        return [*box, F.array(as_one_spot).alias("_total")]
-
-    def _split(self, spots: DataFrame) -> DataFrame:
-        """Give the spots of crowded parts their slot in an even division of the part's box."""
-        pieces = f"least(_size / {_SPOTS_PER_PIECE}, {_MAX_PIECES})"
-        ways = f"greatest(ceil(pow({pieces}, 1 / {len(self._axes)})), 2)"
-        slots = [
-            f"least(floor(try_divide({a} - _min_{a}, _max_{a} - _min_{a}) * {ways}), {ways} - 1)"
-            f" AS _slot_{a}"
-            for a in self._axes
-        ]
-        return spots.selectExpr("_id AS _parent", *slots, *self._axes, *self._weights)
-
-    def count(self, probes: DataFrame, kind: Column, counts: Mapping[str, Within]) -> DataFrame:
-        """Add one column per entry of ``counts``, over the targets whose kind equals ``kind``.
-
-        ``probes`` must be distinct rows with ``x`` and ``y``. Radii are inclusive, and a probe
-        with nothing near gets 0.
-        """
-        if any(within.metres > self._reach for within in counts.values()):
-            raise ValueError(f"the index reaches only {self._reach} m")
-
-        def for_any_count(test: Callable[[Within], Column]) -> Column:
-            return reduce(or_, map(test, counts.values()))
-
-        touched, cut = for_any_count(Within.touches_part), for_any_count(Within.cuts_part)
-        to_check = F.posexplode_outer(F.when(cut, F.col("_spots")).otherwise(F.col("_total")))
-        # One row of every visit stays, so that probes with nothing near are not lost.
-        keep = F.expr("coalesce(_position, 0) = 0") | for_any_count(Within.holds_spot)
-
-        if len(self._levels) > 1 or not self._levels[0].parts.is_small:
-            probes = materialize(probes)
-        visitors, met = self._visit_squares(probes, kind), []
-        for level in self._levels:
-            visits = level.parts.join(visitors, level.keys, where=touched)
-            spots = visits.select(*probes.columns, to_check.alias("_position", "_spot"))
-            met.append(spots.where(keep))
-            if level.crowded:
-                deeper = level.crowded.join(visitors, level.keys, "inner", where=cut)
-                visitors = materialize(deeper.select(*probes.columns, F.expr("_id AS _parent")))
-        sums = (
-            F.sum(F.when(within.holds_spot(), F.col("_spot")[within.weight]).otherwise(0)).alias(n)
-            for n, within in counts.items()
-        )
-        return reduce(DataFrame.union, met).groupBy(*probes.columns).agg(*sums)
-
-    def _visit_squares(self, probes: DataFrame, kind: Column) -> DataFrame:
-        def overlapped(axis: str) -> Column:
-            low, high = F.col(axis) - self._reach, F.col(axis) + self._reach
-            return F.explode_outer(F.sequence(self._square(low), self._square(high)))
-
-        return (
-            probes.withColumn("_kind", kind)
-            .withColumn("_column", overlapped("x"))
-            .withColumn("_row", overlapped("y"))
-        )
+    Both sides have ``x`` and ``y``, and the probes are distinct, placed rows. Two more columns of
+    both can restrict what counts: a target needs the probe's non-null ``kind``, and an integer
+    ``day`` that is not after the probe's.
+    """
+    tally = _Tally(counts, kind, day)
+    spots, search = _spots(targets, tally), Search(tally.answer_own_kind, tally.fields)
+    if blocks.can_broadcast(spots, spots_per_block):
+        return blocks.search_broadcast(probes, spots, search)
+    tiling, by = _Tiling(tally), [kind] if kind else []
+    probes, offered = tiling.place_probes(probes), tiling.place_spots(spots.table)
+    return blocks.search_tiles(probes, offered, search, tiling.merge_alike, spots_per_block, by)
+
+
+def count_per_kind(
+    probes: DataFrame,
+    targets: DataFrame,
+    counts: Mapping[str, Within],
+    kind: str,
+    spots_per_block: int = _SPOTS_PER_BLOCK,
+) -> DataFrame:
+    """Like ``count_within``, with one row per probe and non-null ``kind`` of target.
+
+    A probe is multiplied by the kinds only inside its block, after any shuffle.
+    """
+    tally = _Tally(counts, kind)
+    spots = _spots(targets, tally)
+    kinds = spots.table.select(kind)
+    search = Search(tally.answer_per_kind, f"{kinds.schema.toDDL()}, {tally.fields}")
+    if blocks.can_broadcast(spots, spots_per_block):
+        return blocks.search_broadcast(probes, spots, search)
+    tiling = _Tiling(tally)
+    probes = tiling.place_probes(probes)
+    # A spot without a position is near nothing, but tells its tile that the kind exists.
+    reminders = repeat_per_value(probes.select(TILE).distinct(), kinds)
+    offered = tiling.place_spots(spots.table).unionByName(reminders, allowMissingColumns=True)
+    return blocks.search_tiles(probes, offered, search, tiling.merge_alike, spots_per_block)

@@ -25,15 +25,17 @@ def read_districts(spark: SparkSession, data_dir: str) -> DistrictIndex:
 
 def assign_districts(stores: DataFrame, districts: DistrictIndex) -> DataFrame:
     """Unified stores once per district that they are inside."""
-    return districts.assign(locate(stores), "inner")
+    return districts.assign(project_stores(stores), "inner")
 
 
-def mapped_stores(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    """The collected stores with their districts; with 'left' also those inside none."""
+def mapped_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected stores once per district that they are inside."""
     districts, stores = side_by_side(
-        spark, lambda: read_districts(spark, data_dir), lambda: locate(read_stores(spark, data_dir))
+        spark,
+        lambda: read_districts(spark, data_dir),
+        lambda: project_stores(read_stores(spark, data_dir)),
     )
-    return districts.assign(stores, how)
+    return districts.assign(stores, "inner")
 
 
 def roll_up_blocks(mapped: DataFrame) -> DataFrame:
@@ -85,8 +87,10 @@ def district_layer(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 @job
 def store_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store that has coordinates, with each district it lies in, or null for none."""
-    assigned = mapped_stores(spark, data_dir, "left")
-    return assigned.select("origin", "row_no", "bas_id", "store_id", "is_closed")
+    districts, stores = side_by_side(
+        spark, lambda: read_districts(spark, data_dir), lambda: locate(read_stores(spark, data_dir))
+    )
+    return districts.assign(stores).select("origin", "row_no", "bas_id", "store_id", "is_closed")
 
 
 @job

@@ -46,8 +46,8 @@ def zones_of_risky_cells(cells: DataFrame) -> DataFrame:
 def grid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's heat layer: stores and observed closure rate per cell, with the cell's centre."""
     cells = closures_per_cell(read_table(spark, data_dir, "stores"))
-    centre = centre_of_cell()
-    return with_degrees(cells, centre["x"], centre["y"], crs.UNIFIED, ("center_lon", "center_lat"))
+    centres, into = cells.withColumns(centre_of_cell()), ("center_lon", "center_lat")
+    return with_degrees(centres, "x", "y", crs.UNIFIED, into).drop("x", "y")
 
 
 @job

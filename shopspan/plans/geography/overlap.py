@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopspan.functions.text import non_empty
 from shopspan.jobs import job
-from shopspan.operators.radius import RadiusIndex, Within
+from shopspan.operators.radius import Within, count_within
 from shopspan.plans.collection.stores import read_stores
 from shopspan.plans.geography.coordinates import locate
 
@@ -23,7 +23,6 @@ def source_overlap(spark: SparkSession, data_dir: str, metres: float = 10.0) ->
     permits = stores.where("origin = 'permit'").withColumn("is_open", 1 - F.col("is_closed"))
     shops = stores.where("origin = 'portal'").select("row_no", "store_id", "name", "x", "y")
 
-    ledger = RadiusIndex(permits, "name", metres, weights=["is_open", "is_closed"])
     counts = {
         "open_permits": Within(metres, "is_open"),
         "closed_permits": Within(metres, "is_closed"),
@@ -33,6 +32,6 @@ def source_overlap(spark: SparkSession, data_dir: str, metres: float = 10.0) ->
         .when(F.col("closed_permits") > 0, "closed_in_ledger")
         .otherwise("only_listed")
     )
-    return ledger.count(shops, F.col("name"), counts).select(
+    return count_within(shops, permits, counts, kind="name").select(
         F.col("row_no").alias("item_no"), "store_id", *counts, outcome.alias("outcome")
     )

@@ -1,16 +1,13 @@
 """What lies around each store: points of interest and competitors, by distance and by count."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
-from shopspan.operators.lookup import repeat_per_value
-from shopspan.operators.nearest import NearestIndex
+from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
 from shopspan.operators.projection import is_placed, placed_points
-from shopspan.operators.radius import RadiusIndex, Within
+from shopspan.operators.radius import Within, count_per_kind, count_within
+from shopspan.plans.places.stations import SUBWAY
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import read_spread, read_table
 
@@ -20,9 +17,8 @@ _DENSITY_SQUARE_M = 140.0
 
 def placed_stores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``id``, the given columns, ``x`` and ``y`` of the shop table's placed rows."""
-    return placed_points(
-        read_spread(spark, data_dir, "stores").select("id", *columns, "lon", "lat")
-    )
+    stores = read_spread(spark, data_dir, "stores")
+    return placed_points(stores.select("id", *columns, "lon", "lat"))
 
 
 def placed_poi(spark: SparkSession, data_dir: str, *poi_types: str) -> DataFrame:
@@ -36,10 +32,10 @@ def _without_self(count: str) -> Column:
     return F.col(count) - F.col("business_type").isNotNull().cast("int")
 
 
-def with_competitors(stores: DataFrame, index: RadiusIndex, **radii: float) -> DataFrame:
-    """Count the other stores of the same type, for stores that are themselves in ``index``."""
+def with_competitors(stores: DataFrame, among: DataFrame, **radii: float) -> DataFrame:
+    """Count the other stores of the same type, for stores that are themselves ``among`` them."""
     counts = {name: Within(metres) for name, metres in radii.items()}
-    counted = index.count(stores, F.col("business_type"), counts)
+    counted = count_within(stores, among, counts, kind="business_type")
     return counted.withColumns({name: _without_self(name) for name in radii})
 
 
@@ -51,85 +47,67 @@ def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
     """
     stores = stores.where("open_date IS NOT NULL").withColumns(
         {
-            "opened": F.unix_date("open_date"),
+            "day": F.unix_date("open_date"),
             "gone": F.expr("unix_date(if(close_date < open_date, open_date, close_date))"),
         }
     )
-    both_events = "stack(2, opened, 1, 0, gone, -1, 1) AS (day, trading, closed_before)"
-    events = stores.selectExpr("business_type", "x", "y", both_events).where("day IS NOT NULL")
-    never_traded = F.col("gone").eqNullSafe(F.col("opened"))
+    both_events = "stack(2, day, 1, 0, gone, -1, 1) AS (day, trading, closed_before)"
+    events = stores.selectExpr("business_type", "x", "y", both_events)
+    never_traded = F.col("gone").eqNullSafe(F.col("day"))
     own_state = {"trading": ~never_traded, "closed_before": never_traded}
 
-    index = RadiusIndex(events, "business_type", metres, weights=list(own_state), dated=True)
-    counts = {state: Within(metres, state, by_day="opened") for state in own_state}
+    counts = {state: Within(metres, state) for state in own_state}
     others = {
         state: F.when(is_own, _without_self(state)).otherwise(F.col(state))
         for state, is_own in own_state.items()
     }
-    counted = index.count(stores, F.col("business_type"), counts)
-    return counted.withColumns(others).drop("opened", "gone")
+    counted = count_within(stores, events, counts, kind="business_type", day="day")
+    return counted.withColumns(others).drop("day", "gone")
 
 
 def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
     """The five surroundings features by ``id``, for placed stores and points of interest."""
-    points = stores.select("id", "x", "y")
-
-    def of_types(*poi_types: str) -> DataFrame:
-        return poi.where(F.col("poi_type").isin(*poi_types))
-
-    def distances() -> DataFrame:
-        return NearestIndex(of_types("subway", "kindergarten"), "poi_type").join(points)
-
-    def amenities() -> DataFrame:
-        probes = points.withColumn("poi_type", F.explode(F.lit(["subway", "mart"])))
-        index = RadiusIndex(of_types("subway", "mart"), "poi_type", 1000)
-        return index.count(probes, F.col("poi_type"), {"near": Within(500), "far": Within(1000)})
-
-    def competitors() -> DataFrame:
-        return with_competitors(stores, RadiusIndex(stores, "business_type", 100), rivals=100)
-
-    parts = side_by_side(stores.sparkSession, distances, amenities, competitors)
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-    def value(column: str, poi_type: str) -> Column:
-        return F.max(F.when(F.col("poi_type") == poi_type, F.col(column)))
-
-    return stacked.groupBy("id").agg(
-        value("distance_m", "subway").alias("dist_nearest_subway"),
-        value("near", "subway").alias("cnt_subway_500m"),
-        value("distance_m", "kindergarten").alias("dist_nearest_kindergarten"),
-        F.max("rivals").alias("cnt_competitor_100m"),
-        value("far", "mart").alias("cnt_supermarket_1km"),
+    distances = {"dist_nearest_subway": SUBWAY, "dist_nearest_kindergarten": "kindergarten"}
+    counts = {"cnt_subway_500m": Within(500, SUBWAY), "cnt_supermarket_1km": Within(1000, "mart")}
+    is_of_type = {name: (F.col("poi_type") == name).cast("int") for name in (SUBWAY, "mart")}
+    amenities = poi.where(F.col("poi_type").isin(*is_of_type)).withColumns(is_of_type)
+    return (
+        with_competitors(stores, stores, cnt_competitor_100m=100)
+        .drop("business_type")
+        .transform(count_within, amenities, counts)
+        .transform(with_nearest_distances, poi, "poi_type", distances)
+        .select(
+            "id",
+            "dist_nearest_subway",
+            "cnt_subway_500m",
+            "dist_nearest_kindergarten",
+            "cnt_competitor_100m",
+            "cnt_supermarket_1km",
+        )
     )
 
 
 @job
 def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every placed store, the nearest point of interest of each type and its distance."""
-    index = NearestIndex(placed_poi(spark, data_dir), "poi_type")
-    nearest = index.join(placed_stores(spark, data_dir))
+    stores, poi = placed_stores(spark, data_dir), placed_poi(spark, data_dir)
+    nearest = nearest_per_kind(stores, poi, "poi_type")
     return nearest.selectExpr("id", "poi_type", "target_id AS poi_id", "distance_m")
 
 
 @job
 def poi_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of each type within 100 m, 500 m and 1 km of every placed store."""
-    poi = placed_poi(spark, data_dir)
-    index, probes = side_by_side(
-        spark,
-        lambda: RadiusIndex(poi, "poi_type", 1000),
-        lambda: repeat_per_value(placed_stores(spark, data_dir), poi.select("poi_type")),
-    )
+    stores, poi = placed_stores(spark, data_dir), placed_poi(spark, data_dir)
     counts = {"cnt_100m": Within(100), "cnt_500m": Within(500), "cnt_1km": Within(1000)}
-    return index.count(probes, F.col("poi_type"), counts).drop("x", "y")
+    return count_per_kind(stores, poi, counts, "poi_type").drop("x", "y")
 
 
 @job
 def competitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed store's competitors of the same type within 100 m and 500 m, open or closed."""
     stores = placed_stores(spark, data_dir, "business_type")
-    index = RadiusIndex(stores, "business_type", 500)
-    counted = with_competitors(stores, index, cnt_competitor_100m=100, cnt_competitor_500m=500)
+    counted = with_competitors(stores, stores, cnt_competitor_100m=100, cnt_competitor_500m=500)
     return counted.drop("x", "y")
 
 
@@ -156,8 +134,7 @@ def approx_competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
             for axis in "xy"
         }
     )
-    index = RadiusIndex(snapped, "business_type", 1000)
-    return with_competitors(stores, index, approx_competitors_1km=1000).drop("x", "y")
+    return with_competitors(stores, snapped, approx_competitors_1km=1000).drop("x", "y")
 
 
 @job
@@ -166,7 +143,7 @@ def poi_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stores that are not placed keep their row, with null features.
     """
-    stores = materialize(placed_stores(spark, data_dir, "business_type"))
+    stores = placed_stores(spark, data_dir, "business_type")
     features = surroundings_features(stores, placed_poi(spark, data_dir))
     unplaced = read_table(spark, data_dir, "stores").where(
         ~is_placed("lon", "lat").eqNullSafe(True)

@@ -8,12 +8,10 @@ from shopspan.functions.grid import CELL, cell_of_point, centre_of_cell
 from shopspan.jobs import Output, job
 from shopspan.models.shapley import explain
 from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
-from shopspan.operators.lookup import Lookup, repeat_per_value
+from shopspan.operators.lookup import Lookup
 from shopspan.operators.numbering import with_row_number
 from shopspan.operators.projection import is_placed, placed_points
-from shopspan.operators.radius import RadiusIndex, Within
-from shopspan.plans.places.stations import SUBWAY
-from shopspan.plans.places.surroundings import placed_poi
+from shopspan.operators.radius import Within, count_within
 from shopspan.plans.survival.training import City, train_and_save
 from shopspan.sources.exports import export_json, export_parquet
 from shopspan.sources.tables import read_spread, read_table
@@ -39,31 +37,22 @@ def _read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_sites(read_spread(spark, data_dir, "predict_requests"))
 
 
-def _model(city: City, model_dir: str | None) -> SurvivalModel:
-    """The model saved in ``model_dir``, or else one trained now."""
+def _model(city: City, model_dir: str | None, save_to: str | None = None) -> SurvivalModel:
+    """The model saved in ``model_dir``, or else one trained now and, if asked, saved."""
     if model_dir:
         return SurvivalModel.load(city.shops.sparkSession, model_dir)
-    return fit_survival_model(city.training_shops())
-
-
-def _for_every_type(city: City, points: DataFrame) -> DataFrame:
-    """The model's features for a new shop of each of the city's types at each point."""
-    types = city.shops.select("business_type")
-    return city.with_rivals(repeat_per_value(city.with_subway_distance(points), types))
+    shops = city.training_shops()
+    return train_and_save(shops, save_to) if save_to else fit_survival_model(shops)
 
 
 @job
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitors and subway stations around each validly requested location."""
-    city, stations = side_by_side(
-        spark,
-        lambda: City.read(spark, data_dir),
-        lambda: RadiusIndex(placed_poi(spark, data_dir, SUBWAY), "poi_type", 500),
-    )
+    city = City.read(spark, data_dir)
     rivals = {"cnt_competitor_100m": Within(100), "cnt_competitor_500m": Within(500)}
     sites = city.with_subway_distance(_read_sites(spark, data_dir))
-    sites = stations.count(sites, F.lit(SUBWAY), {"cnt_subway_500m": Within(500)})
-    return city.competitors.count(sites, F.col("business_type"), rivals).select(
+    sites = count_within(sites, city.stations, {"cnt_subway_500m": Within(500)})
+    return count_within(sites, city.shops, rivals, kind="business_type").select(
         "request_id", "business_type", *rivals, "cnt_subway_500m", "dist_nearest_subway"
     )
 
@@ -101,17 +90,14 @@ def request_scoring(
     output = Output(spark, "request_scoring", out_dir)
     requests = read_table(spark, data_dir, "predict_requests")
     invalid = requests.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
-    city, _ = side_by_side(
+    city = City.read(spark, data_dir)
+    model, sites, _ = side_by_side(
         spark,
-        lambda: City.read(spark, data_dir),
+        lambda: _model(city, model_dir, save_to=output.path("model")),
+        lambda: city.describe(_read_sites(spark, data_dir)),
         lambda: export_parquet(invalid.distinct(), output.path("invalid_requests")),
     )
-    if model_dir:
-        model = SurvivalModel.load(spark, model_dir)
-    else:
-        model = train_and_save(city.training_shops(), output.path("model"))
-    sites = city.describe(_read_sites(spark, data_dir)).select("request_id", *FEATURES)
-    return export_json(model.predict(sites), output.path("answers"))
+    return export_json(model.predict(sites.select("request_id", *FEATURES)), output.path("answers"))
 
 
 @job
@@ -120,10 +106,12 @@ def request_survival_curves(
 ) -> DataFrame:
     """Each valid request's predicted survival curve over five years, in steps of six months."""
     city = City.read(spark, data_dir)
-    model = _model(city, model_dir)
+    model, sites = side_by_side(
+        spark, lambda: _model(city, model_dir), lambda: city.describe(_read_sites(spark, data_dir))
+    )
     chance = model.chance_of_outlasting(F.col("months")).alias("survival_probability")
     return (
-        model.with_factors(city.describe(_read_sites(spark, data_dir)))
+        model.with_factors(sites)
         .withColumn("months", F.expr("explode(sequence(0, 60, 6))"))
         .select("request_id", "months", "business_type", chance)
     )
@@ -136,8 +124,9 @@ def request_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     The contributions are Shapley values against all training shops.
     """
     city = City.read(spark, data_dir)
-    shops = city.training_shops()
-    sites = city.describe(_read_sites(spark, data_dir))
+    shops, sites = side_by_side(
+        spark, city.training_shops, lambda: city.describe(_read_sites(spark, data_dir))
+    )
     return explain(fit_survival_model(shops), sites, background=shops).select(
         "request_id", "feature", "feature_value", "contribution", "base_months", "survival_months"
     )
@@ -151,7 +140,7 @@ def business_type_ranking(
     city = City.read(spark, data_dir)
     points = _read_sites(spark, data_dir).withColumnRenamed("business_type", "requested_type")
     model, candidates = side_by_side(
-        spark, lambda: _model(city, model_dir), lambda: _for_every_type(city, points)
+        spark, lambda: _model(city, model_dir), lambda: city.describe_every_type(points)
     )
     longest_first = Window.partitionBy("request_id").orderBy(
         F.desc("survival_months"), "business_type"
@@ -175,7 +164,7 @@ def risk_heatmap(
     cells = materialize(city.shops.withColumns(cell_of_point()).select(*CELL).distinct())
     centres = spread(cells, *CELL).withColumns(centre_of_cell())
     model, candidates = side_by_side(
-        spark, lambda: _model(city, model_dir), lambda: _for_every_type(city, centres)
+        spark, lambda: _model(city, model_dir), lambda: city.describe_every_type(centres)
     )
     layer = model.predict(candidates.select(*CELL, *FEATURES))
     return export_parquet(layer, Output(spark, "risk_heatmap", out_dir).path("risk_layer"))

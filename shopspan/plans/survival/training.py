@@ -5,61 +5,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, side_by_side
+from shopspan.execution import materialize
 from shopspan.jobs import Output, job
 from shopspan.models.shapley import explain
 from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
-from shopspan.operators.nearest import NearestIndex
-from shopspan.operators.radius import RadiusIndex, Within
+from shopspan.operators.nearest import with_nearest_distances
+from shopspan.operators.radius import Within, count_per_kind, count_within
 from shopspan.plans.places.stations import SUBWAY
 from shopspan.plans.places.surroundings import placed_poi, placed_stores, with_competitors
 from shopspan.plans.survival.labels import with_labels
 
+_RIVALS = {"cnt_competitor_500m": Within(500)}
+
 
 @dataclass(frozen=True)
 class City:
-    """The placed shops and stations, indexed once for training and for any number of requests."""
+    """The placed shops and stations, from which training and requests get the same features."""
 
     shops: DataFrame
-    competitors: RadiusIndex
-    stations: NearestIndex
+    stations: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "City":
-        def index_shops() -> tuple[DataFrame, RadiusIndex]:
-            columns = ("business_type", "open_date", "close_date", "is_closed")
-            shops = materialize(placed_stores(spark, data_dir, *columns))
-            return shops, RadiusIndex(shops, "business_type", 500)
-
-        (shops, competitors), stations = side_by_side(
-            spark,
-            index_shops,
-            lambda: NearestIndex(placed_poi(spark, data_dir, SUBWAY), "poi_type"),
-        )
-        return cls(shops, competitors, stations)
+        columns = ("business_type", "open_date", "close_date", "is_closed")
+        return cls(placed_stores(spark, data_dir, *columns), placed_poi(spark, data_dir, SUBWAY))
+
+    def frozen(self) -> "City":
+        """The city as it is now, whatever happens to its tables later."""
+        return City(materialize(self.shops), materialize(self.stations))
 
     def with_subway_distance(self, points: DataFrame) -> DataFrame:
         """Add ``dist_nearest_subway``, which is null in a city without stations."""
-        if self.stations.is_empty:
-            return points.withColumn("dist_nearest_subway", F.lit(None).cast("double"))
-        nearest = self.stations.join(points)
-        return nearest.select(*points.columns, F.col("distance_m").alias("dist_nearest_subway"))
+        columns = {"dist_nearest_subway": SUBWAY}
+        return with_nearest_distances(points, self.stations, "poi_type", columns)
 
     def describe(self, sites: DataFrame) -> DataFrame:
         """Add the model's location features for a new shop of ``business_type`` at ``x``, ``y``."""
-        return self.with_rivals(self.with_subway_distance(sites))
+        sites = self.with_subway_distance(sites)
+        return count_within(sites, self.shops, _RIVALS, kind="business_type")
 
-    def with_rivals(self, sites: DataFrame) -> DataFrame:
-        """Add ``cnt_competitor_500m`` for a new shop, to which every existing one is a rival."""
-        counts = {"cnt_competitor_500m": Within(500)}
-        return self.competitors.count(sites, F.col("business_type"), counts)
+    def describe_every_type(self, points: DataFrame) -> DataFrame:
+        """``describe`` for a new shop of each of the city's business types at each point."""
+        points = self.with_subway_distance(points)
+        return count_per_kind(points, self.shops, _RIVALS, kind="business_type")
 
     def training_shops(self) -> DataFrame:
         """The existing shops with their labels and features, materialized."""
         known = ("id", "open_date", "duration_days", "duration", "event")
         shops = with_labels(self.shops).select(*known, "business_type", "x", "y")
         shops = self.with_subway_distance(shops)
-        shops = with_competitors(shops, self.competitors, cnt_competitor_500m=500)
+        shops = with_competitors(shops, self.shops, cnt_competitor_500m=500)
         return materialize(shops.select(*known, *FEATURES))
 
 

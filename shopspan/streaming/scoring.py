@@ -58,7 +58,7 @@ def stream_request_scoring(
     restarts go on with it.
     """
     output = Output(spark, "stream_request_scoring", out_dir)
-    city = City.read(spark, data_dir)
+    city = City.read(spark, data_dir).frozen()
     if model_dir is None:
         model_dir = output.path("model")
         if not is_published(spark, model_dir):

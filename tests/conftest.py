@@ -2,20 +2,24 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from functools import cache
 
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from shopspan.execution import ROWS_PER_TASK
 from shopspan.jobs import all_jobs
-from shopspan.operators.lookup import BROADCAST_BYTES, ROWS_PER_TASK
+from shopspan.operators.lookup import BROADCAST_BYTES
 from shopspan.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(local_cores=8, memory="6g")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A session started outside the project, so that its workers cannot import the package."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(local_cores=8, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -38,7 +38,7 @@ def test_runs_without_an_output_folder_get_their_own_in_the_shared_one(spark):
     ("name", "pushed", "unread"),
     [
         ("area_store_counts", "EqualTo(service,VwsmTrdarStorQq)", "fetched_at"),
-        ("competitor_counts", "GreaterThanOrEqual(lon,122.0)", "address"),
+        ("grid_heatmap", "GreaterThanOrEqual(lon,122.0)", "address"),
         ("quarter_means", "EqualTo(svc_induty_cd,CS100001)", "trdar_cd"),
         ("store_districts", "EqualTo(indslclscd,I2)", "bplcnm"),
     ],
@@ -49,6 +49,13 @@ def test_filters_reach_the_scan_and_rows_stay_in_the_jvm(spark, tiny_dir, name,
     assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_neighbours_are_searched_in_arrow_batches_after_a_pruned_scan(spark, tiny_dir):
+    plan = physical_plan(all_jobs()["competitor_counts"](spark, tiny_dir))
+    assert "GreaterThanOrEqual(lon,122.0)" in plan and "address" not in plan
+    assert "MapInArrow" in plan
+    assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
+
+
 def test_a_payload_is_parsed_once(spark, tiny_dir):
     assert physical_plan(all_jobs()["area_store_counts"](spark, tiny_dir)).count("from_json") == 1
 

@@ -6,14 +6,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from shopspan.operators.nearest import NearestIndex
-from shopspan.operators.radius import RadiusIndex, Within
+from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
+from shopspan.operators.radius import Within, count_per_kind, count_within
 from shopspan.plans.places.surroundings import rivals_on_opening_day
 from tests.brute_force import distances
 from tests.support import assert_same_rows, run_sql
 
+NEAR_AND_FAR = {"near": Within(100), "far": Within(500)}
+
 
 def _town(size: int, seed: int) -> pd.DataFrame:
     """Whole-metre points with many ties: a third crowded, many on one spot, a few remote."""
@@ -39,30 +40,42 @@ def _same_kind(probes: pd.DataFrame, targets: pd.DataFrame) -> np.ndarray:
     return equal & targets["kind"].notna().to_numpy()
 
 
-def _assert_counts(spark, spots_per_part):
+def _assert_counts(spark, spots_per_block):
     probes, targets = _town(400, seed=1), _town(1500, seed=2)
-    index = RadiusIndex(_frame(spark, targets), "kind", 500, spots_per_part=spots_per_part)
-    counted = index.count(
-        _frame(spark, probes), F.col("kind"), {"near": Within(100), "far": Within(500)}
-    )
+    sides = _frame(spark, probes), _frame(spark, targets)
+    counted = count_within(*sides, NEAR_AND_FAR, "kind", spots_per_block=spots_per_block)
     within = ((distances(probes, targets) <= r) & _same_kind(probes, targets) for r in (100, 500))
     expected = zip(probes["id"].tolist(), *(pairs.sum(axis=1).tolist() for pairs in within))
     assert_same_rows(counted.select("id", "near", "far"), expected)
 
 
-@pytest.mark.parametrize("spots_per_part", [8, 512])
-def test_radius_counts(spark, spots_per_part):
-    _assert_counts(spark, spots_per_part)
+@pytest.mark.parametrize("spots_per_block", [8, 512, 5000])
+def test_radius_counts(spark, spots_per_block):
+    _assert_counts(spark, spots_per_block)
 
 
 def test_radius_counts_without_broadcast(spark, no_broadcast):
-    _assert_counts(spark, spots_per_part=60)
+    _assert_counts(spark, spots_per_block=60)
+
+
+@pytest.mark.parametrize("spots_per_block", [60, 5000])
+def test_every_kind_is_counted_even_where_there_is_none(spark, spots_per_block):
+    probes, targets = _town(400, seed=3).drop(columns="kind"), _town(1500, seed=2)
+    expected = []
+    for kind, group in targets.groupby("kind"):
+        counts = ((distances(probes, group) <= r).sum(axis=1).tolist() for r in (100, 500))
+        expected += zip(probes["id"].tolist(), [kind] * len(probes), *counts)
+    sides = _frame(spark, probes), _frame(spark, targets)
+    counted = count_per_kind(*sides, NEAR_AND_FAR, "kind", spots_per_block)
+    assert_same_rows(counted.select("id", "kind", "near", "far"), expected)
 
 
-def test_a_radius_beyond_the_reach_is_refused(spark):
-    points = _frame(spark, _town(20, seed=3))
-    with pytest.raises(ValueError, match="reaches"):
-        RadiusIndex(points, "kind", 100).count(points, F.col("kind"), {"far": Within(101)})
+def test_any_radius_can_be_counted_regardless_of_kind(spark):
+    points, radii = _town(600, seed=3), {"here": 0, "region": 30_000}
+    counts = {name: Within(metres) for name, metres in radii.items()}
+    counted = count_within(_frame(spark, points), _frame(spark, points), counts)
+    expected = ((distances(points, points) <= r).sum(axis=1).tolist() for r in radii.values())
+    assert_same_rows(counted.select("id", *radii), zip(points["id"].tolist(), *expected))
 
 
 def test_rivals_on_the_opening_day_of_a_crowded_market(spark):
@@ -88,7 +101,7 @@ def test_rivals_on_the_opening_day_of_a_crowded_market(spark):
     assert_same_rows(counted.select("id", "trading", "closed_before"), expected)
 
 
-def _assert_nearest(spark, probes, targets, shortlist_length):
+def _assert_nearest(spark, probes, targets, targets_per_block):
     expected = []
     for kind, group in targets.sort_values("id").groupby("kind"):
         metres = distances(probes, group)
@@ -99,16 +112,15 @@ def _assert_nearest(spark, probes, targets, shortlist_length):
             winners.tolist(),
             metres.min(axis=1).tolist(),
         )
-    nearest = NearestIndex(_frame(spark, targets), "kind", shortlist_length).join(
-        _frame(spark, probes)
-    )
+    sides = _frame(spark, probes), _frame(spark, targets)
+    nearest = nearest_per_kind(*sides, "kind", targets_per_block)
     assert_same_rows(nearest.select("id", "kind", "target_id", "distance_m"), expected)
 
 
-@pytest.mark.parametrize("shortlist_length", [24, 5000])
-def test_nearest_with_ties_and_remote_points(spark, shortlist_length):
+@pytest.mark.parametrize("targets_per_block", [24, 5000])
+def test_nearest_with_ties_and_remote_points(spark, targets_per_block):
     _assert_nearest(
-        spark, _town(400, seed=5).drop(columns="kind"), _town(1500, seed=6), shortlist_length
+        spark, _town(400, seed=5).drop(columns="kind"), _town(1500, seed=6), targets_per_block
     )
 
 
@@ -116,7 +128,7 @@ def test_nearest_without_broadcast(spark, no_broadcast):
     _assert_nearest(spark, _town(200, seed=7).drop(columns="kind"), _town(300, seed=8), 128)
 
 
-def test_more_equally_near_targets_than_a_shortlist_holds(spark):
+def test_more_equally_near_targets_than_a_block_holds(spark):
     on_circle = [(x, y) for x in range(-65, 66) for y in range(-65, 66) if x * x + y * y == 65 * 65]
     targets = (pd.DataFrame(on_circle, columns=["x", "y"]) + 1e6).assign(
         kind="a", id=range(len(on_circle))
@@ -126,9 +138,18 @@ def test_more_equally_near_targets_than_a_shortlist_holds(spark):
 
 def test_nearest_without_probes_or_targets(spark):
     points = _frame(spark, _town(300, seed=9))
-    assert NearestIndex(points, "kind").join(points.drop("kind").limit(0)).isEmpty()
-    nothing = NearestIndex(points.limit(0), "kind")
-    assert nothing.is_empty and nothing.join(points.drop("kind")).isEmpty()
+    probes = points.drop("kind")
+    assert nearest_per_kind(probes.limit(0), points, "kind").isEmpty()
+    assert nearest_per_kind(probes, points.limit(0), "kind").isEmpty()
+
+
+def test_the_distance_to_a_kind_without_targets_is_null(spark):
+    probes, targets = _town(100, seed=10).drop(columns="kind"), _town(300, seed=11)
+    sides = _frame(spark, probes), _frame(spark, targets)
+    measured = with_nearest_distances(*sides, "kind", {"to_b": "b", "to_c": "c"})
+    to_b = distances(probes, targets[targets["kind"] == "b"]).min(axis=1)
+    expected = zip(probes["id"].tolist(), to_b.tolist(), [None] * len(probes))
+    assert_same_rows(measured.select("id", "to_b", "to_c"), expected)
 
 
 def test_density_estimate_lies_between_the_exact_counts(result, data_dir):
