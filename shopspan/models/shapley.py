@@ -7,6 +7,7 @@ training shop and still cost nothing per explained row.
 """
 
 import math
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,38 +22,55 @@ def _product(subset: frozenset[str]) -> Column:
     return math.prod((factor(name) for name in FEATURES if name in subset), start=F.lit(1.0))
 
 
-def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> DataFrame:
-    """Each row once per ``feature``, with its ``feature_value`` and ``contribution``.
+@dataclass(frozen=True)
+class Attribution:
+    """Expressions over a frame from the model's ``with_factors``.
 
-    ``base_months``, the background's mean prediction, and a row's contributions add up to its
-    ``survival_months``.
+    ``base_months``, the background's mean prediction, and a row's ``contributions`` by feature add
+    up to its ``survival_months``.
     """
-    means = model.with_factors(background).select(*(F.avg(_product(s)) for s in _SUBSETS)).first()
-    mean_product = dict(zip(_SUBSETS, means))
 
-    def worth(known: frozenset[str]) -> Column:
-        unknown = F.lit(mean_product[frozenset(FEATURES) - known])
-        return _product(known) * unknown * F.lit(model.base_months)
+    base_months: Column
+    contributions: dict[str, Column]
 
-    worths = {subset: worth(subset) for subset in _SUBSETS}
+    @classmethod
+    def against(cls, background: DataFrame, model: SurvivalModel) -> "Attribution":
+        means = model.with_factors(background).select(*(F.avg(_product(s)) for s in _SUBSETS))
+        mean_product = dict(zip(_SUBSETS, means.first()))
 
-    def attribution(feature: str) -> Column:
-        others = len(FEATURES) - 1
-        gains = (
-            (worths[known | {feature}] - worths[known]) / math.comb(others, len(known))
-            for known in _SUBSETS
-            if feature not in known
-        )
+        def worth(known: frozenset[str]) -> Column:
+            unknown = F.lit(mean_product[frozenset(FEATURES) - known])
+            return _product(known) * unknown * F.lit(model.base_months)
+
+        worths = {subset: worth(subset) for subset in _SUBSETS}
+
+        def contribution(feature: str) -> Column:
+            others = len(FEATURES) - 1
+            gains = (
+                (worths[known | {feature}] - worths[known]) / math.comb(others, len(known))
+                for known in _SUBSETS
+                if feature not in known
+            )
+            return sum(gains) / len(FEATURES)
+
+        return cls(worths[frozenset()], {feature: contribution(feature) for feature in FEATURES})
+
+
+def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> DataFrame:
+    """Each row once per ``feature``, with its ``feature_value`` and ``contribution``."""
+    attribution = Attribution.against(background, model)
+
+    def entry(feature: str) -> Column:
         value = F.col(feature) if feature in LOCATION_FEATURES else F.lit(None)
         return F.struct(
             F.lit(feature).alias("feature"),
             value.cast("double").alias("feature_value"),
-            (sum(gains) / len(FEATURES)).alias("contribution"),
+            attribution.contributions[feature].alias("contribution"),
         )
 
     return model.with_factors(rows).select(
         *rows.columns,
-        F.inline(F.array(*map(attribution, FEATURES))),
-        worths[frozenset()].alias("base_months"),
+        F.inline(F.array(*map(entry, FEATURES))),
+        attribution.base_months.alias("base_months"),
         "survival_months",
     )

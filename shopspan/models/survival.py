@@ -86,21 +86,24 @@ class SurvivalModel:
         """The survival function, in a frame from ``with_factors``."""
         return F.pow(0.5, F.pow(months / F.col("survival_months"), F.lit(self.shape)))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the median lifetime, the chances of outlasting one and three years, and the risk."""
+    def answer(self) -> list[Column]:
+        """The columns of ``predict``, in a frame from ``with_factors``."""
         median = F.col("survival_months")
         risk = (
             F.when(median < HIGH_RISK_BELOW, HIGH_RISK)
             .when(median < LOW_RISK_FROM, MEDIUM_RISK)
             .when(median.isNotNull(), LOW_RISK)
         )
-        return self.with_factors(rows).select(
-            *rows.columns,
+        return [
             median,
             self.chance_of_outlasting(12).alias("survival_probability_1y"),
             self.chance_of_outlasting(36).alias("survival_probability_3y"),
             risk.alias("risk_level"),
-        )
+        ]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the median lifetime, the chances of outlasting one and three years, and the risk."""
+        return self.with_factors(rows).select(*rows.columns, *self.answer())
 
     def save(self, path: str) -> None:
         """Publish the parameters together with the business types."""

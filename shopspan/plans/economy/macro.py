@@ -1,7 +1,5 @@
 """Yearly interest rates, prices, wages and property prices, and the trends derived from them."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,12 +81,9 @@ def features_by_year(readings: DataFrame) -> DataFrame:
         return F.collect_list(F.when(F.col("series") == series, values)).alias(f"{series}_lines")
 
     per_year = lines.groupBy("year").agg(*map(lines_of, _FEATURES))
-    combined = reduce(
-        lambda rows, series: rows.select(
-            "*", F.inline_outer(f"{series}_lines")
-        ), _FEATURES, per_year
-    )
-    return combined.select("year", *MACRO_FEATURES)
+    for series in _FEATURES:
+        per_year = per_year.select("*", F.inline_outer(f"{series}_lines"))
+    return per_year.select("year", *MACRO_FEATURES)
 
 
 @job

@@ -69,18 +69,16 @@ def layer_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     extremes = [f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
     layer = project_shapes(read_spread(spark, data_dir, "districts")).selectExpr(*extremes).first()
     bounds = {name: F.lit(value).cast("double") for name, value in layer.asDict().items()}
-    x, y = F.col("x"), F.col("y")
-    inside = x.between(bounds["min_x"], bounds["max_x"]) & y.between(
-        bounds["min_y"], bounds["max_y"]
-    )
+    in_x, in_y = (F.col(a).between(bounds[f"min_{a}"], bounds[f"max_{a}"]) for a in "xy")
+    inside = F.count_if(in_x & in_y)
     return (
         projected_stores(spark, data_dir)
         .groupBy("origin", "source_epsg")
         .agg(
             F.count("*").alias("points"),
-            F.count_if(inside).alias("inside_bounds"),
-            (F.count(x) - F.count_if(inside)).alias("outside_bounds"),
-            F.count_if(x.isNull()).alias("unplaced"),
+            inside.alias("inside_bounds"),
+            (F.count("x") - inside).alias("outside_bounds"),
+            F.count_if(F.col("x").isNull()).alias("unplaced"),
         )
         .withColumns(bounds)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopspan.execution import materialize, side_by_side, spread
 from shopspan.functions.grid import CELL, cell_of_point, centre_of_cell
 from shopspan.jobs import Output, job
-from shopspan.models.shapley import explain
+from shopspan.models.shapley import Attribution, explain
 from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.numbering import with_row_number
@@ -16,6 +16,8 @@ from shopspan.plans.survival.training import City, train_and_save
 from shopspan.sources.exports import export_json, export_parquet
 from shopspan.sources.tables import read_spread, read_table
 
+_CURVE_MONTHS = list(range(0, 61, 6))
+
 
 def rejection_reason() -> Column:
     """Why a request cannot be answered; null for a valid one."""
@@ -45,6 +47,18 @@ def _model(city: City, model_dir: str | None, save_to: str | None = None) -> Sur
     return train_and_save(shops, save_to) if save_to else fit_survival_model(shops)
 
 
+def _to_explain(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[SurvivalModel, DataFrame, DataFrame]:
+    """The model, the requested sites with their features, and the shops to compare them with."""
+    city = City.read(spark, data_dir)
+    shops, sites = side_by_side(
+        spark, city.training_shops, lambda: city.describe(_read_sites(spark, data_dir))
+    )
+    model = SurvivalModel.load(spark, model_dir) if model_dir else fit_survival_model(shops)
+    return model, sites, shops
+
+
 @job
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitors and subway stations around each validly requested location."""
@@ -112,26 +126,46 @@ def request_survival_curves(
     chance = model.chance_of_outlasting(F.col("months")).alias("survival_probability")
     return (
         model.with_factors(sites)
-        .withColumn("months", F.expr("explode(sequence(0, 60, 6))"))
+        .withColumn("months", F.explode(F.lit(_CURVE_MONTHS)))
         .select("request_id", "months", "business_type", chance)
     )
 
 
 @job
-def request_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_explanations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How many months each feature adds to or takes from each valid request's predicted lifetime.
 
     The contributions are Shapley values against all training shops.
     """
-    city = City.read(spark, data_dir)
-    shops, sites = side_by_side(
-        spark, city.training_shops, lambda: city.describe(_read_sites(spark, data_dir))
-    )
-    return explain(fit_survival_model(shops), sites, background=shops).select(
+    return explain(*_to_explain(spark, data_dir, model_dir)).select(
         "request_id", "feature", "feature_value", "contribution", "base_months", "survival_months"
     )
 
 
+@job
+def request_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write ``responses``: per valid request, one JSON document with all that a result page shows.
+
+    That is the answer of ``request_scoring``, the ``curve`` over five years in steps of six months,
+    and the months that each feature adds to ``base_months``.
+    """
+    model, sites, shops = _to_explain(spark, data_dir, model_dir)
+    attribution = Attribution.against(shops, model)
+    responses = model.with_factors(sites).select(
+        "request_id",
+        *FEATURES,
+        *model.answer(),
+        F.array(*map(model.chance_of_outlasting, _CURVE_MONTHS)).alias("curve"),
+        attribution.base_months.alias("base_months"),
+        *(gain.alias(f"months_from_{name}") for name, gain in attribution.contributions.items()),
+    )
+    return export_json(responses, Output(spark, "request_responses", out_dir).path("responses"))
+
+
 @job
 def business_type_ranking(
     spark: SparkSession, data_dir: str, model_dir: str | None = None

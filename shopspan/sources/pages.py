@@ -51,6 +51,12 @@ PERMITS = Service(
     ("MGTNO", "BPLCNM", "UPTAENM", "TRDSTATENM", "DTLSTATENM", "APVPERMYMD", "DCBYMD", "X", "Y"),
 )
 AREA_STORES = Service("VwsmTrdarStorQq", ("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD", "STOR_CO"))
+AREA_SALES = Service(
+    "VwsmTrdarSelngQq", ("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD", "THSMON_SELNG_AMT")
+)
+AREA_TRAFFIC = Service(
+    "VwsmTrdarFlpopQq", ("STDR_YYQU_CD", "TRDAR_CD", "TOT_FLPOP_CO", "RESDNT_POPLTN_CNT")
+)
 STATIONS = Service("subway_station_info", ("station_name", "line_num", "lon", "lat"))
 PORTAL = Service(
     "portal",

@@ -6,8 +6,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from shopspan.plans.collection import crawls, ledger
+from shopspan.plans.collection.assembly import tables_from_pages
 from shopspan.plans.collection.snapshot import Snapshot, raw_snapshot
 from shopspan.plans.collection.stores import with_survival
+from shopspan.plans.master.table import master_table
 from shopspan.sources.exports import read_parquet
 from shopspan.sources.tables import read_table, small_frame
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, report
@@ -68,6 +70,36 @@ def test_the_audit_also_reads_unknown_services(spark, tmp_path):
     )
 
 
+def test_the_master_table_can_be_built_from_landed_pages_alone(spark, tmp_path):
+    def permits(*numbers):
+        return _payload([{"MGTNO": number, "X": "127", "Y": "37.5"} for number in numbers])
+
+    def quarter(service, **fields):
+        return service, 3, 1, _payload([{"STDR_YYQU_CD": "20241", **fields}], service=service)
+
+    data_dir = _pages(
+        tmp_path,
+        (PERMITS, 1, 2, permits("c")),
+        (PERMITS, 1, 1, permits("replaced", "replaced", "replaced")),
+        (PERMITS, 1, 1, permits("a", "b")),
+        (PERMITS, 1, 1, None),
+        ("portal", 2, 1, _shops("listed")),
+        quarter("VwsmTrdarSelngQq", SVC_INDUTY_CD="CS100001", THSMON_SELNG_AMT=8.0e9),
+        quarter("VwsmTrdarFlpopQq", TOT_FLPOP_CO="700"),
+    )
+    triangle = [{"x": 126.9, "y": 37.4}, {"x": 127.1, "y": 37.4}, {"x": 127.0, "y": 37.6}]
+    land(tmp_path / "data", "districts", [{"bas_id": "T1", "epsg": 4326, "rings": [triangle]}])
+
+    tables_from_pages(spark, data_dir, str(tmp_path))
+    assembled = report(tmp_path, "data_dir")
+    in_ledger_order = read_table(spark, assembled, "permits").orderBy("ledger_no").collect()
+    assert [row.mgtno for row in in_ledger_order] == ["a", "b", "c"]
+    assert_same_rows(
+        master_table(spark, assembled).select("store_id", "sales_per_store", "pop_density"),
+        [(store, 2.0e9, 700.0) for store in ("a", "b", "c", "listed")],
+    )
+
+
 def test_absent_and_empty_coordinates_drop_a_record_but_null_ones_do_not(spark, tmp_path):
     records = [
         {"X": "1"},

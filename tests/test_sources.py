@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.csv
@@ -9,8 +10,10 @@ import pytest
 
 from shopspan.plans.economy import macro
 from shopspan.plans.economy.trade_areas import quarter_sales, read_quarter_sales
+from shopspan.plans.geography.geocoding import best_answers
 from shopspan.plans.places.web import extract_poi
 from shopspan.sources.exports import export_csv, export_parquet, read_parquet
+from shopspan.sources.geocoder import parse_geocoder_responses
 from shopspan.sources.geojson import read_geojson_districts
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.macro_csv import parse_macro_files, read_macro_folder
@@ -177,6 +180,25 @@ def test_districts_from_geojson_lines(spark, tmp_path):
     assert_same_rows(districts, zip(geometries, [4326] * 4, [rings[:2], rings, None, None]))
 
 
+def test_only_whole_and_successful_geocoder_responses_give_a_point(spark):
+    # The responses, the cut one included, are made up for the test.
+    found = json.dumps({"response": {"status": "OK", "result": {"point": {"x": "127", "y": 37.5}}}})
+    payloads = {
+        "found": found,
+        "unknown": json.dumps({"response": {"status": "NOT_FOUND"}}),
+        "cut": found[:-1],
+        "unanswered": None,
+    }
+    rows = [(*response, datetime(2026, 4, 1, tzinfo=UTC)) for response in payloads.items()]
+    geocodes = parse_geocoder_responses(
+        small_frame(spark, rows, "address string, payload string, fetched_at timestamp")
+    )
+    assert geocodes.dtypes == small_frame(spark, [], SCHEMAS["geocodes"]).dtypes
+    statuses = zip(payloads, ["OK", "NOT_FOUND", None, None])
+    assert_same_rows(geocodes.select("address", "status"), statuses)
+    assert_same_rows(best_answers(geocodes), [("found", 37.5, 127.0)])
+
+
 def test_places_declared_on_web_pages(spark):
     # The pages and places are made up for the test.
     def script(data):
