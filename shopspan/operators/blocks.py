@@ -105,8 +105,10 @@ def search_tiles(
     limit = rows_per_task(spark)
     tasks = task_count(spark, probe_count, at_least=_FEWEST_PROBES_PER_SHARE, at_most=limit)
     salted = _salt(rows, probe_columns, min(limit, math.ceil(max(probe_count, 1) / tasks)))
-    blocks = salted.repartition(tasks, TILE, "_share").groupBy(TILE, "_share")
-    return blocks.applyInArrow(search_block, search.schema(asking))
+    # Dealt out in turn, since hashing would give some task several shares of the heaviest tile.
+    task = F.expr(f"int(pmod(hash({TILE}) + _share, {tasks}))")
+    dealt = salted.withColumn("_task", task).repartitionById(tasks, "_task")
+    return dealt.groupBy("_task", TILE, "_share").applyInArrow(search_block, search.schema(asking))
 
 
 def _divide(

@@ -112,7 +112,7 @@ class _Tiling:
         )
         own_position = (F.when(beyond_all != beyond_some, F.col(axis)) for axis in "xy")
         return offered.groupBy(TILE, *self._tally.labels, beyond_all, *own_position).agg(
-            *(F.first(axis).alias(axis) for axis in "xy"),
+            *(F.first(axis, ignorenulls=True).alias(axis) for axis in "xy"),
             *(F.sum(name).alias(name) for name in self._tally.sums.values()),
         )
 
@@ -167,5 +167,5 @@ def count_per_kind(
     probes = tiling.place_probes(probes)
     # A spot without a position is near nothing, but tells its tile that the kind exists.
     reminders = repeat_per_value(probes.select(TILE).distinct(), kinds)
-    offered = tiling.place_spots(spots.table).unionByName(reminders, allowMissingColumns=True)
+    offered = reminders.unionByName(tiling.place_spots(spots.table), allowMissingColumns=True)
     return blocks.search_tiles(probes, offered, search, tiling.merge_alike, spots_per_block)
