@@ -8,7 +8,9 @@ from shopspan.jobs import job
 from shopspan.models.weibull import fit_weibull
 from shopspan.operators.life_table import life_table, median_lifetime, survival_at
 from shopspan.operators.projection import placed_points
-from shopspan.plans.survival.labels import read_labelled
+from shopspan.operators.radius import Within, count_per_kind
+from shopspan.plans.places.surroundings import placed_poi, placed_stores
+from shopspan.plans.survival.labels import read_labelled, with_labels
 
 _PERCENTILES = [10, 25, 50, 75, 90]
 # A quantile's rank is off by at most one in this many rows.
@@ -71,6 +73,29 @@ def business_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def poi_closure_rates(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
+    """Per type of point of interest, how fast shops close near one and away from all.
+
+    The rates are closures per year in business, so open shops count for as long as they were seen.
+    A ``rate_ratio`` far from 1 marks a type as worth trying as a feature of the survival model.
+    """
+    shops = with_labels(placed_stores(spark, data_dir, "open_date", "close_date", "is_closed"))
+    lives = shops.selectExpr("id", "x", "y", "event", "duration / 12 AS years")
+    around = count_per_kind(lives, placed_poi(spark, data_dir), {"poi": Within(metres)}, "poi_type")
+
+    def closure_rate(among: str) -> Column:
+        return F.expr(f"sum(event) FILTER (WHERE {among}) / sum(years) FILTER (WHERE {among})")
+
+    rates = around.groupBy("poi_type").agg(
+        F.expr("count_if(poi > 0) AS near_stores"),
+        F.expr("count_if(poi = 0) AS other_stores"),
+        closure_rate("poi > 0").alias("near_rate"),
+        closure_rate("poi = 0").alias("other_rate"),
+    )
+    return rates.withColumn("rate_ratio", F.try_divide("near_rate", "other_rate"))
+
+
 @job
 def weibull_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth Weibull lifetime per business type, as the baseline for the survival model."""

@@ -103,7 +103,8 @@ class KeyedTable:
         rows, content = rows.to(StructType.fromDDL(self.schema)), _CHANGES
         if len(self._live_folders(batch)) >= self.compact_after:
             everything = self.read_with_batch(batch).union(rows.withColumn("batch", F.lit(batch)))
-            rows, content = self._resolve(everything).drop("batch"), _WHOLE
+            # In key order, so that later batches can skip most of its files.
+            rows, content = self._resolve(everything).drop("batch").orderBy(*self.keys), _WHOLE
 
         def write(folder: str) -> None:
             rows.write.parquet(folder)

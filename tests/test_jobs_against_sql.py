@@ -81,6 +81,8 @@ def test_job_matches_its_statement(running, tables, name):
         "competitors_at_opening",
         "masked_sales_fill",
         "master_with_macro",
+        "nearest_poi",
+        "poi_radius_counts",
         "request_features",
         "store_districts",
         "store_living_pop",
