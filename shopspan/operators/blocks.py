@@ -91,7 +91,8 @@ def search_tiles(
 ) -> DataFrame:
     """Search among any number of targets. Both sides have ``x``, ``y`` and a first ``TILE``.
 
-    ``by`` names columns in which a target has to equal a probe to matter to it.
+    ``by`` names columns in which a target has to equal a probe to matter to it. ``probes`` is
+    computed once; ``targets`` is read several times and should be cheap.
     """
     spark, asking = probes.sparkSession, probes.drop(TILE)
     probe_columns = asking.columns
@@ -117,11 +118,9 @@ def _divide(
     """Both sides as one frame without crowded tiles, and the number of probes in it."""
     settled, probe_count = [], 0
     while True:
-        rows = materialize(
-            probes.selectExpr("*", "true AS _is_probe").unionByName(
-                targets.selectExpr("*", "false AS _is_probe"), allowMissingColumns=True
-            )
-        )
+        asking = materialize(probes).withColumn("_is_probe", F.lit(True))
+        sought = targets.withColumn("_is_probe", F.lit(False))
+        rows = asking.unionByName(sought, allowMissingColumns=True)
         tiles = _size_up(rows, most_targets, narrowed=bool(settled))
         sized = tiles.join(rows, [TILE], "inner")
         settled.append(sized.where("NOT _crowded").select(*rows.columns, "_probes"))
@@ -129,7 +128,8 @@ def _divide(
         if not tiles.totals["crowded"]:
             return reduce(DataFrame.unionByName, settled), probe_count
         parted, offered = _split(sized.where("_crowded"), targets.columns, by)
-        probes, targets = parted.select(*probes.columns), narrow(offered).select(*targets.columns)
+        probes = parted.select(*probes.columns)
+        targets = materialize(narrow(offered).select(*targets.columns))
 
 
 def _size_up(rows: DataFrame, most_targets: int, narrowed: bool) -> Lookup:

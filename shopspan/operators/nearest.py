@@ -73,8 +73,8 @@ def nearest_per_kind(
 ) -> DataFrame:
     """One row per probe and non-null ``kind`` of target, with ``target_id`` and ``distance_m``.
 
-    Both sides are distinct, placed rows with ``x`` and ``y``. Of equally near targets the one with the
-    smallest ``id`` wins.
+    Both sides are distinct, placed rows with ``x`` and ``y``. Of equally near targets the one with
+    the smallest ``id`` wins.
     """
     fields = f"{targets.select(kind).schema.toDDL()}, target_id bigint, distance_m double"
     search = Search(partial(_answer_per_kind, kind=kind), fields)

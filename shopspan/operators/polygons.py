@@ -58,19 +58,24 @@ def project_vertices(districts: DataFrame) -> DataFrame:
 
 def project_shapes(districts: DataFrame) -> DataFrame:
     """The districts that have a shape, with ``rings`` and bounds in EPSG:5179."""
-    converted, vertex = project_vertices(districts), F.struct("x", "y")
-    rings = converted.groupBy("bas_id", "ring_no").agg(
-        _in_order("vertex_no", vertex).alias("ring"), F.every(F.col("x").isNotNull()).alias("whole")
-    )
-    shapes = rings.groupBy("bas_id").agg(
-        _in_order("ring_no", F.col("ring")).alias("rings"), F.every("whole").alias("whole")
+    limits = [(end, axis) for end in ("min", "max") for axis in "xy"]
+    return (
+        project_vertices(districts)
+        .groupBy("bas_id", "ring_no")
+        .agg(
+            _in_order("vertex_no", F.struct("x", "y")).alias("ring"),
+            F.expr("every(x IS NOT NULL) AS whole"),
+            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in limits),
+        )
+        .groupBy("bas_id")
+        .agg(
+            _in_order("ring_no", F.col("ring")).alias("rings"),
+            F.expr("every(whole) AS whole"),
+            *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in limits),
+        )
+        .where("whole")
+        .drop("whole")
     )
-    bounds = [
-        f"array_{end}(flatten(rings).{axis}) AS {end}_{axis}"
-        for end in ("min", "max")
-        for axis in "xy"
-    ]
-    return shapes.where("whole").selectExpr("bas_id", "rings", *bounds)
 
 
 def perimeter() -> Column:

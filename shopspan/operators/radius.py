@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import ship_with_tasks
+from shopspan.execution import materialize, ship_with_tasks
 from shopspan.operators import blocks
 from shopspan.operators.block_search import by_kind, coordinates, distinct_positions, sums_within
 from shopspan.operators.blocks import TILE, Answer, Search
@@ -81,30 +81,75 @@ class _Tally:
             yield {self._kind: pa.repeat(name, len(probes)), **counts}
 
 
-class _Tiling:
-    """The steps by which Spark brings a tally's spots to the probes that they may be near."""
+class RadiusCounter:
+    """Targets with ``x`` and ``y``, merged into spots once and then counted around any probes.
 
-    def __init__(self, tally: _Tally):
-        self._tally = tally
-        self._reach = max(tally.radii)
+    Probes are distinct, placed rows with ``x`` and ``y``. They get one column per entry of
+    ``counts``. Radii are inclusive, and nothing near gives 0.
+    """
+
+    def __init__(
+        self,
+        targets: DataFrame,
+        counts: Mapping[str, Within],
+        kind: str | None = None,
+        day: str | None = None,
+        spots_per_block: int = _SPOTS_PER_BLOCK,
+    ):
+        """``kind`` and the integer ``day`` name columns; targets with a null there are left out."""
+        self.columns = list(counts)
+        self._kind = kind
+        self._tally = _Tally(counts, kind, day)
+        self._spots_per_block = spots_per_block
+        self._reach = max(self._tally.radii)
         self._tile_m = max(_RADII_PER_TILE * self._reach, _NARROWEST_TILE_M)
 
+        spot = [*self._tally.labels, "x", "y"]
+        sums = (F.sum(weight or F.lit(1)).alias(name) for weight, name in self._tally.sums.items())
+        self._spots = Lookup(targets.dropna(subset=spot).groupBy(*spot).agg(*sums))
+
+    def count(self, probes: DataFrame) -> DataFrame:
+        """Count the targets of each probe's own ``kind`` and up to its ``day``, where named."""
+        search = Search(self._tally.answer_own_kind, self._tally.fields)
+        if blocks.can_broadcast(self._spots, self._spots_per_block):
+            return blocks.search_broadcast(probes, self._spots, search)
+        by = [self._kind] if self._kind else []
+        return self._search_tiles(self._tiled(probes), self._tiled_spots(), search, by)
+
+    def count_per_kind(self, probes: DataFrame) -> DataFrame:
+        """One row per probe and ``kind`` of target. Rows multiply only after any shuffle."""
+        kinds = self._spots.table.select(self._kind)
+        search = Search(self._tally.answer_per_kind, f"{kinds.schema.toDDL()},{self._tally.fields}")
+        if blocks.can_broadcast(self._spots, self._spots_per_block):
+            return blocks.search_broadcast(probes, self._spots, search)
+        probes = self._tiled(probes)
+        # A spot without a position is near nothing, but tells its tile that the kind exists.
+        reminders = repeat_per_value(materialize(probes.select(TILE).distinct()), kinds)
+        spots = reminders.unionByName(self._tiled_spots(), allowMissingColumns=True)
+        return self._search_tiles(probes, spots, search, by=[])
+
+    def _search_tiles(
+        self, probes: DataFrame, spots: DataFrame, search: Search, by: list[str]
+    ) -> DataFrame:
+        limit = self._spots_per_block
+        return blocks.search_tiles(probes, spots, search, self._merge_alike, limit, by)
+
     def _grid_line(self, axis: str, shift: float = 0.0) -> str:
         return f"floor(({axis} + {shift}D) / {self._tile_m}D)"
 
-    def place_probes(self, probes: DataFrame) -> DataFrame:
+    def _tiled(self, probes: DataFrame) -> DataFrame:
         lines = (F.expr(self._grid_line(axis)) for axis in "xy")
         return probes.withColumn(TILE, F.concat_ws("/", *lines))
 
-    def place_spots(self, spots: DataFrame) -> DataFrame:
+    def _tiled_spots(self) -> DataFrame:
         """Each spot once per tile that its largest circle reaches."""
-        lines = {"x": "_column", "y": "_row"}
+        spots, lines = self._spots.table, {"x": "_column", "y": "_row"}
         for axis, line in lines.items():
             first, last = self._grid_line(axis, -self._reach), self._grid_line(axis, self._reach)
             spots = spots.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS {line}")
         return spots.withColumn(TILE, F.concat_ws("/", *lines.values())).drop(*lines.values())
 
-    def merge_alike(self, offered: DataFrame) -> DataFrame:
+    def _merge_alike(self, offered: DataFrame) -> DataFrame:
         """Let any one spot stand in for all that lie between the same two radii for a whole box."""
         beyond_all, beyond_some = (
             F.expr(" + ".join(f"int({squared} > {metres**2}D)" for metres in self._tally.radii))
@@ -115,57 +160,3 @@ class _Tiling:
             *(F.first(axis, ignorenulls=True).alias(axis) for axis in "xy"),
             *(F.sum(name).alias(name) for name in self._tally.sums.values()),
         )
-
-
-def _spots(targets: DataFrame, tally: _Tally) -> Lookup:
-    sums = (F.sum(weight or F.lit(1)).alias(name) for weight, name in tally.sums.items())
-    spot = [*tally.labels, "x", "y"]
-    return Lookup(targets.dropna(subset=spot).groupBy(*spot).agg(*sums))
-
-
-def count_within(
-    probes: DataFrame,
-    targets: DataFrame,
-    counts: Mapping[str, Within],
-    kind: str | None = None,
-    day: str | None = None,
-    spots_per_block: int = _SPOTS_PER_BLOCK,
-) -> DataFrame:
-    """Add one column per entry of ``counts``. Radii are inclusive, and nothing near gives 0.
-
-    Both sides have ``x`` and ``y``, and the probes are distinct, placed rows. Two more columns of
-    both can restrict what counts: a target needs the probe's non-null ``kind``, and an integer
-    ``day`` that is not after the probe's.
-    """
-    tally = _Tally(counts, kind, day)
-    spots, search = _spots(targets, tally), Search(tally.answer_own_kind, tally.fields)
-    if blocks.can_broadcast(spots, spots_per_block):
-        return blocks.search_broadcast(probes, spots, search)
-    tiling, by = _Tiling(tally), [kind] if kind else []
-    probes, offered = tiling.place_probes(probes), tiling.place_spots(spots.table)
-    return blocks.search_tiles(probes, offered, search, tiling.merge_alike, spots_per_block, by)
-
-
-def count_per_kind(
-    probes: DataFrame,
-    targets: DataFrame,
-    counts: Mapping[str, Within],
-    kind: str,
-    spots_per_block: int = _SPOTS_PER_BLOCK,
-) -> DataFrame:
-    """Like ``count_within``, with one row per probe and non-null ``kind`` of target.
-
-    A probe is multiplied by the kinds only inside its block, after any shuffle.
-    """
-    tally = _Tally(counts, kind)
-    spots = _spots(targets, tally)
-    kinds = spots.table.select(kind)
-    search = Search(tally.answer_per_kind, f"{kinds.schema.toDDL()}, {tally.fields}")
-    if blocks.can_broadcast(spots, spots_per_block):
-        return blocks.search_broadcast(probes, spots, search)
-    tiling = _Tiling(tally)
-    probes = tiling.place_probes(probes)
-    # A spot without a position is near nothing, but tells its tile that the kind exists.
-    reminders = repeat_per_value(probes.select(TILE).distinct(), kinds)
-    offered = reminders.unionByName(tiling.place_spots(spots.table), allowMissingColumns=True)
-    return blocks.search_tiles(probes, offered, search, tiling.merge_alike, spots_per_block)

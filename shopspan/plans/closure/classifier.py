@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure, side_by_side
+from shopspan.execution import materialize, measure, side_by_side, spread
 from shopspan.jobs import Output, job
 from shopspan.models import metrics
 from shopspan.models.boosting import Boosting, Classifier, balancing_weight
@@ -65,7 +65,7 @@ def _build_and_export_master(spark: SparkSession, data_dir: str, output: Output)
     )
     output.report("input_records", record_counts)
 
-    master = build_master(assign_districts(inputs.stores, districts), means)
+    master = build_master(assign_districts(spread(inputs.stores, "row_no"), districts), means)
     years = sorted(profile_years(master).collect())
     labels = {name: sum(year[f"{name}_rows"] for year in years) for name in ("open", "closed")}
     output.report("mapped_stores", {"total": sum(labels.values()), **labels})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import side_by_side
+from shopspan.execution import side_by_side, spread
 from shopspan.jobs import Output, job
 from shopspan.models import metrics
 from shopspan.models.boosting import Boosting, Classifier, Regressor, balancing_weight
@@ -63,7 +63,7 @@ def climb_ladder(inputs: Snapshot, districts: DistrictIndex) -> tuple[DataFrame,
     """
     spark = inputs.stores.sparkSession
     means = CityMeans.of(inputs.sales, inputs.pop)
-    master = build_master(assign_districts(inputs.stores, districts), means)
+    master = build_master(assign_districts(spread(inputs.stores, "row_no"), districts), means)
     rolled_up = roll_up_blocks(master).withColumn("avg_sales", F.lit(means.sales))
     narrow = master.select(*STORE_KEY, "is_closed", "open_year", *STORE_FEATURES)
     blocks, stores, labelled = side_by_side(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopspan.functions.text import non_empty
 from shopspan.jobs import job
-from shopspan.operators.radius import Within, count_within
+from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.collection.stores import read_stores
 from shopspan.plans.geography.coordinates import locate
 
@@ -32,6 +32,7 @@ def source_overlap(spark: SparkSession, data_dir: str, metres: float = 10.0) ->
         .when(F.col("closed_permits") > 0, "closed_in_ledger")
         .otherwise("only_listed")
     )
-    return count_within(shops, permits, counts, kind="name").select(
+    matched = RadiusCounter(permits, counts, kind="name").count(shops)
+    return matched.select(
         F.col("row_no").alias("item_no"), "store_id", *counts, outcome.alias("outcome")
     )

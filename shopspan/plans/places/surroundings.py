@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
 from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
 from shopspan.operators.projection import is_placed, placed_points
-from shopspan.operators.radius import Within, count_per_kind, count_within
+from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.stations import SUBWAY
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import read_spread, read_table
@@ -32,11 +33,21 @@ def _without_self(count: str) -> Column:
     return F.col(count) - F.col("business_type").isNotNull().cast("int")
 
 
-def with_competitors(stores: DataFrame, among: DataFrame, **radii: float) -> DataFrame:
-    """Count the other stores of the same type, for stores that are themselves ``among`` them."""
+def competitor_counter(stores: DataFrame, **radii: float) -> RadiusCounter:
+    """A counter of the stores by business type, with a column for each named radius."""
     counts = {name: Within(metres) for name, metres in radii.items()}
-    counted = count_within(stores, among, counts, kind="business_type")
-    return counted.withColumns({name: _without_self(name) for name in radii})
+    return RadiusCounter(stores, counts, kind="business_type")
+
+
+def with_competitors(stores: DataFrame, counter: RadiusCounter) -> DataFrame:
+    """Count the other stores of the same type, for stores that are themselves in ``counter``."""
+    others = {name: _without_self(name) for name in counter.columns}
+    return counter.count(stores).withColumns(others)
+
+
+def with_subway_distance(points: DataFrame, poi: DataFrame) -> DataFrame:
+    """Add ``dist_nearest_subway``, which is null in a city without stations."""
+    return with_nearest_distances(points, poi, "poi_type", {"dist_nearest_subway": SUBWAY})
 
 
 def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
@@ -61,7 +72,7 @@ def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
         state: F.when(is_own, _without_self(state)).otherwise(F.col(state))
         for state, is_own in own_state.items()
     }
-    counted = count_within(stores, events, counts, kind="business_type", day="day")
+    counted = RadiusCounter(events, counts, kind="business_type", day="day").count(stores)
     return counted.withColumns(others).drop("day", "gone")
 
 
@@ -71,19 +82,19 @@ def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
     counts = {"cnt_subway_500m": Within(500, SUBWAY), "cnt_supermarket_1km": Within(1000, "mart")}
     is_of_type = {name: (F.col("poi_type") == name).cast("int") for name in (SUBWAY, "mart")}
     amenities = poi.where(F.col("poi_type").isin(*is_of_type)).withColumns(is_of_type)
-    return (
-        with_competitors(stores, stores, cnt_competitor_100m=100)
-        .drop("business_type")
-        .transform(count_within, amenities, counts)
-        .transform(with_nearest_distances, poi, "poi_type", distances)
-        .select(
-            "id",
-            "dist_nearest_subway",
-            "cnt_subway_500m",
-            "dist_nearest_kindergarten",
-            "cnt_competitor_100m",
-            "cnt_supermarket_1km",
-        )
+    rivals, nearby = side_by_side(
+        stores.sparkSession,
+        lambda: competitor_counter(stores, cnt_competitor_100m=100),
+        lambda: RadiusCounter(amenities, counts),
+    )
+    counted = nearby.count(with_competitors(stores, rivals).drop("business_type"))
+    return with_nearest_distances(counted, poi, "poi_type", distances).select(
+        "id",
+        "dist_nearest_subway",
+        "cnt_subway_500m",
+        "dist_nearest_kindergarten",
+        "cnt_competitor_100m",
+        "cnt_supermarket_1km",
     )
 
 
@@ -100,15 +111,15 @@ def poi_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of interest of each type within 100 m, 500 m and 1 km of every placed store."""
     stores, poi = placed_stores(spark, data_dir), placed_poi(spark, data_dir)
     counts = {"cnt_100m": Within(100), "cnt_500m": Within(500), "cnt_1km": Within(1000)}
-    return count_per_kind(stores, poi, counts, "poi_type").drop("x", "y")
+    return RadiusCounter(poi, counts, kind="poi_type").count_per_kind(stores).drop("x", "y")
 
 
 @job
 def competitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed store's competitors of the same type within 100 m and 500 m, open or closed."""
     stores = placed_stores(spark, data_dir, "business_type")
-    counted = with_competitors(stores, stores, cnt_competitor_100m=100, cnt_competitor_500m=500)
-    return counted.drop("x", "y")
+    counter = competitor_counter(stores, cnt_competitor_100m=100, cnt_competitor_500m=500)
+    return with_competitors(stores, counter).drop("x", "y")
 
 
 @job
@@ -134,7 +145,8 @@ def approx_competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
             for axis in "xy"
         }
     )
-    return with_competitors(stores, snapped, approx_competitors_1km=1000).drop("x", "y")
+    counter = competitor_counter(snapped, approx_competitors_1km=1000)
+    return with_competitors(stores, counter).drop("x", "y")
 
 
 @job

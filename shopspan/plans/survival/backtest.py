@@ -13,9 +13,13 @@ from shopspan.jobs import job
 from shopspan.models.survival import SurvivalModel, fit_survival_model
 from shopspan.operators.concordance import concordance
 from shopspan.operators.life_table import at_risk_at, life_table, median_lifetime, survival_at
-from shopspan.plans.places.surroundings import rivals_on_opening_day
+from shopspan.plans.places.surroundings import (
+    placed_poi,
+    rivals_on_opening_day,
+    with_subway_distance,
+)
 from shopspan.plans.survival.labels import opened_from, with_labels
-from shopspan.plans.survival.training import City
+from shopspan.plans.survival.training import City, dated_shops
 from shopspan.settings import CUTOFF_YEAR
 from shopspan.sources.tables import small_frame
 
@@ -91,8 +95,8 @@ def point_in_time_backtest(
     had yet to open. Here training lives are censored at the cutoff, and each shop's competitors
     are those trading on its opening day. Stations carry no dates and are taken as they are.
     """
-    city = City.read(spark, data_dir)
-    shops = rivals_on_opening_day(materialize(city.with_subway_distance(city.shops)))
+    shops = rivals_on_opening_day(dated_shops(spark, data_dir))
+    shops = with_subway_distance(shops, placed_poi(spark, data_dir))
     shops = materialize(with_labels(shops.withColumnRenamed("trading", "cnt_competitor_500m")))
     steps = (partial(run_backtest, as_known_at(shops, year), year) for year in cutoff_years)
     return reduce(DataFrame.union, side_by_side(spark, *steps))

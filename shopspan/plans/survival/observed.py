@@ -8,7 +8,7 @@ from shopspan.jobs import job
 from shopspan.models.weibull import fit_weibull
 from shopspan.operators.life_table import life_table, median_lifetime, survival_at
 from shopspan.operators.projection import placed_points
-from shopspan.operators.radius import Within, count_per_kind
+from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.surroundings import placed_poi, placed_stores
 from shopspan.plans.survival.labels import read_labelled, with_labels
 
@@ -82,7 +82,8 @@ def poi_closure_rates(spark: SparkSession, data_dir: str, metres: float = 250.0)
     """
     shops = with_labels(placed_stores(spark, data_dir, "open_date", "close_date", "is_closed"))
     lives = shops.selectExpr("id", "x", "y", "event", "duration / 12 AS years")
-    around = count_per_kind(lives, placed_poi(spark, data_dir), {"poi": Within(metres)}, "poi_type")
+    counter = RadiusCounter(placed_poi(spark, data_dir), {"poi": Within(metres)}, kind="poi_type")
+    around = counter.count_per_kind(lives)
 
     def closure_rate(among: str) -> Column:
         return F.expr(f"sum(event) FILTER (WHERE {among}) / sum(years) FILTER (WHERE {among})")

@@ -11,7 +11,14 @@ from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.numbering import with_row_number
 from shopspan.operators.projection import is_placed, placed_points
-from shopspan.operators.radius import Within, count_within
+from shopspan.operators.radius import RadiusCounter, Within
+from shopspan.plans.places.stations import SUBWAY
+from shopspan.plans.places.surroundings import (
+    competitor_counter,
+    placed_poi,
+    placed_stores,
+    with_subway_distance,
+)
 from shopspan.plans.survival.training import City, train_and_save
 from shopspan.sources.exports import export_json, export_parquet
 from shopspan.sources.tables import read_spread, read_table
@@ -62,12 +69,16 @@ def _to_explain(
 @job
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitors and subway stations around each validly requested location."""
-    city = City.read(spark, data_dir)
-    rivals = {"cnt_competitor_100m": Within(100), "cnt_competitor_500m": Within(500)}
-    sites = city.with_subway_distance(_read_sites(spark, data_dir))
-    sites = count_within(sites, city.stations, {"cnt_subway_500m": Within(500)})
-    return count_within(sites, city.shops, rivals, kind="business_type").select(
-        "request_id", "business_type", *rivals, "cnt_subway_500m", "dist_nearest_subway"
+    shops = placed_stores(spark, data_dir, "business_type")
+    stations = placed_poi(spark, data_dir, SUBWAY)
+    rivals, subway, sites = side_by_side(
+        spark,
+        lambda: competitor_counter(shops, cnt_competitor_100m=100, cnt_competitor_500m=500),
+        lambda: RadiusCounter(stations, {"cnt_subway_500m": Within(500)}),
+        lambda: with_subway_distance(_read_sites(spark, data_dir), stations),
+    )
+    return rivals.count(subway.count(sites)).select(
+        "request_id", "business_type", *rivals.columns, *subway.columns, "dist_nearest_subway"
     )
 
 

@@ -5,56 +5,59 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize
+from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
 from shopspan.models.shapley import explain
 from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
-from shopspan.operators.nearest import with_nearest_distances
-from shopspan.operators.radius import Within, count_per_kind, count_within
+from shopspan.operators.radius import RadiusCounter
 from shopspan.plans.places.stations import SUBWAY
-from shopspan.plans.places.surroundings import placed_poi, placed_stores, with_competitors
+from shopspan.plans.places.surroundings import (
+    competitor_counter,
+    placed_poi,
+    placed_stores,
+    with_competitors,
+    with_subway_distance,
+)
 from shopspan.plans.survival.labels import with_labels
 
-_RIVALS = {"cnt_competitor_500m": Within(500)}
+
+def dated_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return placed_stores(spark, data_dir, "business_type", "open_date", "close_date", "is_closed")
 
 
 @dataclass(frozen=True)
 class City:
-    """The placed shops and stations, from which training and requests get the same features."""
+    """The placed shops and stations, read once for training and for any number of requests.
+
+    Later changes to the tables do not reach it, so a stream's answers stay consistent.
+    """
 
     shops: DataFrame
+    competitors: RadiusCounter
     stations: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "City":
-        columns = ("business_type", "open_date", "close_date", "is_closed")
-        return cls(placed_stores(spark, data_dir, *columns), placed_poi(spark, data_dir, SUBWAY))
-
-    def frozen(self) -> "City":
-        """The city as it is now, whatever happens to its tables later."""
-        return City(materialize(self.shops), materialize(self.stations))
-
-    def with_subway_distance(self, points: DataFrame) -> DataFrame:
-        """Add ``dist_nearest_subway``, which is null in a city without stations."""
-        columns = {"dist_nearest_subway": SUBWAY}
-        return with_nearest_distances(points, self.stations, "poi_type", columns)
+        shops, stations = side_by_side(
+            spark,
+            lambda: materialize(dated_shops(spark, data_dir)),
+            lambda: materialize(placed_poi(spark, data_dir, SUBWAY)),
+        )
+        return cls(shops, competitor_counter(shops, cnt_competitor_500m=500), stations)
 
     def describe(self, sites: DataFrame) -> DataFrame:
         """Add the model's location features for a new shop of ``business_type`` at ``x``, ``y``."""
-        sites = self.with_subway_distance(sites)
-        return count_within(sites, self.shops, _RIVALS, kind="business_type")
+        return self.competitors.count(with_subway_distance(sites, self.stations))
 
     def describe_every_type(self, points: DataFrame) -> DataFrame:
         """``describe`` for a new shop of each of the city's business types at each point."""
-        points = self.with_subway_distance(points)
-        return count_per_kind(points, self.shops, _RIVALS, kind="business_type")
+        return self.competitors.count_per_kind(with_subway_distance(points, self.stations))
 
     def training_shops(self) -> DataFrame:
         """The existing shops with their labels and features, materialized."""
         known = ("id", "open_date", "duration_days", "duration", "event")
         shops = with_labels(self.shops).select(*known, "business_type", "x", "y")
-        shops = self.with_subway_distance(shops)
-        shops = with_competitors(shops, self.shops, cnt_competitor_500m=500)
+        shops = with_competitors(with_subway_distance(shops, self.stations), self.competitors)
         return materialize(shops.select(*known, *FEATURES))
 
 

@@ -89,6 +89,5 @@ def test_districts_without_a_shape_are_left_out(spark):
 
 def test_an_empty_layer_holds_no_point(spark):
     point = small_frame(spark, [(950_000.0, 1_950_000.0)], "x double, y double")
-    assert [
-        row.bas_id for row in DistrictIndex(_districts(spark, {})).assign(point).collect()
-    ] == [None]
+    assigned = DistrictIndex(_districts(spark, {})).assign(point)
+    assert [row.bas_id for row in assigned.collect()] == [None]

@@ -8,13 +8,11 @@ import pyarrow as pa
 import pytest
 
 from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
-from shopspan.operators.radius import Within, count_per_kind, count_within
+from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.surroundings import rivals_on_opening_day
 from tests.brute_force import distances
 from tests.support import assert_same_rows, run_sql
 
-NEAR_AND_FAR = {"near": Within(100), "far": Within(500)}
-
 
 def _town(size: int, seed: int) -> pd.DataFrame:
     """Whole-metre points with many ties: a third crowded, many on one spot, a few remote."""
@@ -40,10 +38,14 @@ def _same_kind(probes: pd.DataFrame, targets: pd.DataFrame) -> np.ndarray:
     return equal & targets["kind"].notna().to_numpy()
 
 
+def _counter(spark, targets, spots_per_block):
+    counts = {"near": Within(100), "far": Within(500)}
+    return RadiusCounter(_frame(spark, targets), counts, "kind", spots_per_block=spots_per_block)
+
+
 def _assert_counts(spark, spots_per_block):
     probes, targets = _town(400, seed=1), _town(1500, seed=2)
-    sides = _frame(spark, probes), _frame(spark, targets)
-    counted = count_within(*sides, NEAR_AND_FAR, "kind", spots_per_block=spots_per_block)
+    counted = _counter(spark, targets, spots_per_block).count(_frame(spark, probes))
     within = ((distances(probes, targets) <= r) & _same_kind(probes, targets) for r in (100, 500))
     expected = zip(probes["id"].tolist(), *(pairs.sum(axis=1).tolist() for pairs in within))
     assert_same_rows(counted.select("id", "near", "far"), expected)
@@ -65,15 +67,14 @@ def test_every_kind_is_counted_even_where_there_is_none(spark, spots_per_block):
     for kind, group in targets.groupby("kind"):
         counts = ((distances(probes, group) <= r).sum(axis=1).tolist() for r in (100, 500))
         expected += zip(probes["id"].tolist(), [kind] * len(probes), *counts)
-    sides = _frame(spark, probes), _frame(spark, targets)
-    counted = count_per_kind(*sides, NEAR_AND_FAR, "kind", spots_per_block)
+    counted = _counter(spark, targets, spots_per_block).count_per_kind(_frame(spark, probes))
     assert_same_rows(counted.select("id", "kind", "near", "far"), expected)
 
 
 def test_any_radius_can_be_counted_regardless_of_kind(spark):
     points, radii = _town(600, seed=3), {"here": 0, "region": 30_000}
     counts = {name: Within(metres) for name, metres in radii.items()}
-    counted = count_within(_frame(spark, points), _frame(spark, points), counts)
+    counted = RadiusCounter(_frame(spark, points), counts).count(_frame(spark, points))
     expected = ((distances(points, points) <= r).sum(axis=1).tolist() for r in radii.values())
     assert_same_rows(counted.select("id", *radii), zip(points["id"].tolist(), *expected))
 
@@ -91,9 +92,8 @@ def test_rivals_on_the_opening_day_of_a_crowded_market(spark):
     dated = shops.assign(
         business_type=shops["kind"], open_date=as_dates(opened), close_date=as_dates(closed)
     )
-    earlier = _same_kind(shops, shops) & (distances(shops, shops) <= 500) & (
-        opened <= opened[:, None]
-    )
+    rivals = _same_kind(shops, shops) & (distances(shops, shops) <= 500)
+    earlier = rivals & (opened <= opened[:, None])
     np.fill_diagonal(earlier, False)
     trading = (earlier & (closed > opened[:, None])).sum(axis=1)
     expected = zip(shops["id"].tolist(), trading.tolist(), (earlier.sum(axis=1) - trading).tolist())
