@@ -45,8 +45,11 @@ def _bytes_of(value: str, data_type: DataType) -> str:
 class Lookup:
     """A table that is computed once and can then be joined to any number of frames."""
 
-    def __init__(self, table: DataFrame, **aggregates: Column):
-        """``aggregates`` are evaluated over the table on the way and kept in ``totals``."""
+    def __init__(self, table: DataFrame, default_limit: int = 64 << 20, **aggregates: Column):
+        """``aggregates`` are evaluated over the table on the way and kept in ``totals``.
+
+        ``default_limit`` is the most bytes to broadcast where the session sets no limit.
+        """
         row_bytes = " + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in table.schema)
         self.table, self.totals = measure(
             table,
@@ -55,7 +58,7 @@ class Lookup:
             **aggregates,
         )
         self.row_count: int = self.totals.pop("_rows")
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(default_limit)))
         self.is_small: bool = self.totals.pop("_bytes") <= limit
 
     def join(
