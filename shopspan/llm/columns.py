@@ -1,6 +1,7 @@
 """Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
+from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def ceiling_share(count: Column, share: Fraction) -> Column:
+    """The smallest integer that is at least ``share`` of ``count``, without rounding errors."""
+    scaled = count * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case and every other character as it is."""
     is_ascii = F.octet_length(text) == F.length(text)

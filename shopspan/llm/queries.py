@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.llm.decontamination import find_contamination
+from shopspan.llm.jaccard_join import jaccard_components
+from shopspan.llm.packing import pack_documents
 from shopspan.llm.secret_scan import BASE_RULES, find_secrets
 from shopspan.llm.tables import read_corpus_table, read_documents
 
@@ -31,6 +33,24 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and how many documents it links with."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    return pack_documents(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a benchmark passage, and a digest of the items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

@@ -38,6 +38,17 @@ def side_table(table: DataFrame, **aggregates: Column) -> Lookup:
     return Lookup(table, _SIDE_TABLE_BYTES, **aggregates)
 
 
+def with_part(rows: DataFrame, key: str, row_id: str, weight: Column, limit: int) -> DataFrame:
+    """Add ``part``, which splits the rows of each ``key`` into shares that weigh about ``limit``.
+
+    The part is a hash of ``row_id``, so it is the same when a task runs again. ``rows`` is read
+    twice.
+    """
+    heavy = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64(key, row_id), F.coalesce("parts", F.lit(1)))
+    return side_table(heavy).join(rows, [key]).select(*rows.columns, part.alias("part"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have a doc_id not in ``unwanted``."""
     wrapped = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
