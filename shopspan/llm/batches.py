@@ -74,6 +74,12 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each of consecutive groups of numbers as its raw bytes, which Spark moves without a look."""
+    offsets = pa.py_buffer((offsets_of(sizes) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
+
+
 def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order for walking through consecutive sequences side by side.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shopspan.llm.batches import chunks, list_array, offsets_of
+from shopspan.llm.batches import binary_array, chunks, list_array
 from shopspan.llm.shingles import is_first, mix, shingle_sets
 
 _POSTINGS_PER_BUCKET = 500_000
@@ -84,12 +84,8 @@ def _bucketed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket, with its share of each column as the bytes of 64-bit integers."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     numbers, sizes = np.unique(buckets[order], return_counts=True)
-    offsets = pa.py_buffer((offsets_of(sizes) * 8).astype(np.int32))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
-
-    return pa.record_batch({"bucket": numbers} | {k: packed(v[order]) for k, v in columns.items()})
+    packed = {name: binary_array(values[order], sizes) for name, values in columns.items()}
+    return pa.record_batch({"bucket": numbers} | packed)
 
 
 def _unpacked(bucket: pa.Table, *names: str) -> list[np.ndarray]:

@@ -1,8 +1,11 @@
 """Reading the corpus tables, and joining them to tables that grow with the corpus."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.execution import shared_folder
 from shopspan.operators.lookup import Lookup
 from shopspan.sources import files
 from shopspan.sources.tables import require_tables
@@ -33,6 +36,14 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written once as Parquet into the shared folder. For many narrow rows that is far
+    smaller and faster than a checkpoint, and readers can skip columns."""
+    folder = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def side_table(table: DataFrame, **aggregates: Column) -> Lookup:
     """A measured table to join to: broadcast up to 8 MiB, else shuffled with hot keys salted."""
     return Lookup(table, _SIDE_TABLE_BYTES, **aggregates)
