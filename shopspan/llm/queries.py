@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.llm.columns import in_fold
 from shopspan.llm.decontamination import find_contamination
 from shopspan.llm.jaccard_join import jaccard_components
+from shopspan.llm.language_id import fit_language_classifier, identify_languages
+from shopspan.llm.language_model import score_documents
+from shopspan.llm.license_scan import find_licenses
+from shopspan.llm.neighbours import NeighbourIndex
 from shopspan.llm.packing import pack_documents
+from shopspan.llm.pseudonyms import pseudonymize, session_secret
+from shopspan.llm.quality import fit_quality_model, score_quality
 from shopspan.llm.secret_scan import BASE_RULES, find_secrets
 from shopspan.llm.tables import read_corpus_table, read_documents
 
@@ -33,11 +40,37 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent model learned from six in seven of them."""
+    return score_documents(read_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and its notices with their wording differences."""
+    licenses = F.sort_array(F.array_distinct("notices.license"))
+    return find_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(licenses, ",").alias("licenses"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and how many documents it links with."""
     return jaccard_components(read_documents(spark, data_dir))
 
 
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced by pseudonyms, and where those stand."""
+    return pseudonymize(read_documents(spark, data_dir), session_secret(spark)).select(
+        "doc_id",
+        "text",
+        F.size("spans").cast("long").alias("n_spans"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     return pack_documents(read_documents(spark, data_dir)).select(
@@ -51,6 +84,24 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that learned from two in three of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learned from three in four of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    return identify_languages(docs, fit_language_classifier(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a benchmark passage, and a digest of the items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -63,3 +114,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 100 = 0"))
