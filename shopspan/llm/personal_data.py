@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is spelt, validated, and permuted within its format."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -127,36 +127,45 @@ _YEAR = r"(?P<Y>(?:19|20)\d\d)"
 KINDS = (
     Kind("email", re.compile(f"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@{_HOST}"), _email),
     Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
-    Kind("card", _number(r"[2-9]\d{3}([ -]?)(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})"), _card),
     Kind("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Kind("date", re.compile(rf"(?a)(?<![\w.-]){_YEAR}-(?P<m>\d\d)-(?P<d>\d\d)(?!-?\d)"), _date),
     Kind("date", _number(rf"(?P<d>\d\d)\.(?P<m>\d\d)\.{_YEAR}"), _date),
     Kind("date", _number(rf"(?P<m>\d\d)/(?P<d>\d\d)/{_YEAR}"), _date),
-    Kind("phone", _number(r"\+[2-9](?:[ .()-]{0,2}\d){7,14}"), _international_phone),
     Kind(
         "phone",
         _number(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"),
         _north_american_phone,
     ),
+    Kind("phone", _number(r"\+[2-9](?:[ .()-]{0,2}\d){7,14}"), _international_phone),
+    Kind("card", _number(r"[2-9]\d{3}([ -]?)(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})"), _card),
 )
 
 
-def rewrite(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
-    """``text`` with each valid value replaced, and the kind, start and end of those values."""
-    found, unclaimed = [], text
-    for kind in KINDS:
+def _valid_values(kind: Kind, text: str, permutation: Permutation) -> Iterator[tuple[int, str]]:
+    """The start and pseudonym of each value. One may begin inside a match that is invalid."""
+    position = 0
+    while match := kind.pattern.search(text, position):
+        position = match.start() + 1
+        if pseudonym := kind.pseudonym(match, permutation):
+            position = match.end()
+            yield match.start(), pseudonym
 
-        def claim(match: re.Match, kind: Kind = kind) -> str:
-            if (pseudonym := kind.pseudonym(match, permutation)) is None:
-                return match[0]
-            found.append((match.start(), match.end(), kind.name, pseudonym))
-            return "\0" * len(match[0])
 
-        unclaimed = kind.pattern.sub(claim, unclaimed)
-    found.sort()
+def _overwritten(text: str, replacements: Iterable[tuple[int, str]]) -> str:
     parts, done = [], 0
-    for start, end, _, pseudonym in found:
-        parts += [text[done:start], pseudonym]
-        done = end
-    return "".join(parts) + text[done:], [(name, start, end) for start, end, name, _ in found]
+    for start, replacement in sorted(replacements):
+        parts += [text[done:start], replacement]
+        done = start + len(replacement)
+    return "".join(parts) + text[done:]
+
+
+def rewrite(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text`` with each valid value replaced, and the kind, start and end of those values."""
+    pseudonyms, spans, unclaimed = [], [], text
+    for kind in KINDS:
+        found = list(_valid_values(kind, unclaimed, permutation))
+        unclaimed = _overwritten(unclaimed, ((start, "\0" * len(value)) for start, value in found))
+        spans += [(kind.name, start, start + len(value)) for start, value in found]
+        pseudonyms += found
+    return _overwritten(text, pseudonyms), sorted(spans, key=lambda span: span[1])
