@@ -7,7 +7,6 @@ online, so each task tokenizes and packs its documents as they come, and nothing
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopspan.llm.batches import chunks
 from shopspan.llm.tables import id_and_text
-from shopspan.llm.tokens import Encoder, default_tokenizer_path
+from shopspan.llm.tokens import Encoder, TokenizerFile, default_tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -25,8 +24,8 @@ MIN_CUT_TOKENS = 16
 
 _MAX_OPEN_WINDOWS = 4096
 _PIECES_PER_BATCH = 1024
-_PIECES = """doc_id long, start long, length long, doc_tokens long, window long, offset long,
-             ids binary"""
+_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "window", "offset")
+_PIECES = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
 
 
 class Piece(NamedTuple):
@@ -122,8 +121,8 @@ def _piece_batches(windows: Iterable[Window]) -> Iterator[pa.RecordBatch]:
     remaining = rows()
     while batch := list(islice(remaining, _PIECES_PER_BATCH)):
         *numbers, ids = zip(*batch)
-        columns = [*(pa.array(values, pa.int64()) for values in numbers), pa.array(ids, pa.binary())]
-        yield pa.record_batch(columns, _PIECES.split()[::2])
+        columns = [pa.array(values, pa.int64()) for values in numbers]
+        yield pa.record_batch([*columns, pa.array(ids, pa.binary())], [*_NUMBERS, "ids"])
 
 
 def pack_documents(
@@ -149,19 +148,20 @@ def pack_documents(
     """
     if min(sequence_tokens, min_cut_tokens) < 1:
         raise ValueError("sequence_tokens and min_cut_tokens must be positive")
-    definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    tokenizer = TokenizerFile.read(tokenizer_path or default_tokenizer_path())
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(tokenizer)
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
                 yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _piece_batches(pack(tokenized(batches), sequence_tokens, min_cut_tokens))
 
-    ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
+    docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    ordered = docs.sortWithinPartitions("doc_id", "text")
     sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("window")
     return ordered.mapInArrow(packed, _PIECES).select(
         "doc_id", "start", "length", "doc_tokens", sequence_id.alias("sequence_id"), "offset", "ids"

@@ -1,21 +1,28 @@
 """Token ids of many texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
+from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from shopspan.llm.batches import offsets_of, text_bytes
+from shopspan.llm.batches import list_array, offsets_of, text_bytes
 
-_MAX_REMEMBERED_PIECES = 1_000_000
-_PIECES_PER_CALL = 10_000
-_IDS = pa.large_list(pa.uint32())
+_IDS = pa.list_(pa.uint32())
 
-# The first bytes, in UTF-8, of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# How a byte-level BPE splits a text, and the bytes that stand for themselves in its vocabulary.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# The bytes with which no white space character begins in UTF-8.
+_STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# A break and a word, in Latin, Greek or Cyrillic, on whose characters all regex engines agree.
+_PLAIN_WORD = r"^[ \n][!-~À-ԯ][\x00-ԯ]*$"
 
 
 def default_tokenizer_path() -> str:
@@ -25,61 +32,97 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Each token's id, if this is a plain byte-level BPE with ids in the order of its merges."""
+    model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
+    if (
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or spec["normalizer"]
+        or splitter["add_prefix_space"]
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+    ):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    byte_of = dict(zip(_VISIBLE_BYTES, _VISIBLE_BYTES)) | dict(enumerate(hidden, 256))
+    tokens, ids = [*map(chr, byte_of), *merged], model["vocab"]
+    if not ids.keys() >= set(tokens) or merged != sorted(merged, key=ids.get):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+
+
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer's definition, read once to be sent to the tasks."""
+
+    definition: str
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def read(cls, path: str | Path) -> "TokenizerFile":
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(definition, _byte_ranks(json.loads(definition)))
+
+
 class Encoder:
-    """Gives the ids that the tokenizer gives, without special tokens, but encodes a word only once.
+    """Gives the ids that the tokenizer gives without special tokens, several times as fast.
 
-    A plain byte-level BPE never merges across the space or line break before a word. Texts are cut
-    there, and the ids of the pieces are remembered. Any other tokenizer is given whole texts.
+    A plain byte-level BPE never merges across the space or line break before a word. So texts are
+    cut there and each distinct piece is encoded once, the plain words by ``tiktoken`` with the same
+    merges. Any other kind of tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._may_start_word = np.zeros(256, bool)
-        self._may_start_word[0x21:] = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-        )
-        self._may_start_word[_WIDE_SPACE_LEADS + [t.content.encode()[0] for t in added]] = False
-        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+    def __init__(self, file: TokenizerFile):
+        self._tokenizer = Tokenizer.from_str(file.definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = _STARTS_WORD & bool(file.ranks)
+        self._starts_word[[token.encode()[0] for token in self._added]] = False
+        self._merges = None
+        if file.ranks:
+            self._merges = tiktoken.Encoding(
+                "merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=file.ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(file.ranks.values()) + 1, np.int32)
+            self._token_bytes[list(file.ranks.values())] = list(map(len, file.ranks))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
         data, text_offsets = text_bytes(texts)
+        breaks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_break = (data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))
-        is_cut[: len(is_break)] = is_break & self._may_start_word[data[1:]]
+        is_cut[breaks] = self._starts_word[data[breaks + 1]]
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
 
+        pieces = pieces.dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ends = offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, text_offsets[1:-1])]
+        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])]
         return np.split(ids.flatten().to_numpy(), ends)
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces. Memory is bounded by forgetting all now and then."""
-        if len(self._known) > _MAX_REMEMBERED_PIECES or self._known.nbytes > 32 << 20:
-            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        known_as = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[known_as[known_as >= 0]] = np.flatnonzero(known_as >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-
-        learned = [self._known_ids]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            spellings = new[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(
-                [piece.decode(errors="replace") for piece in spellings], add_special_tokens=False
-            )
-            learned.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays(learned)
-        return self._known_ids.take(places)
+        if self._merges is None:
+            return self._tokenized(pieces)
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD)
+        for token in self._added:
+            is_plain = pc.and_not(is_plain, pc.match_substring(pieces, token))
+        others, plain = pieces.filter(pc.invert(is_plain)), pieces.filter(is_plain)
+        places = pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1)
+        return pa.concat_arrays([self._tokenized(others), self._merged(plain)]).take(places)
+
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return pa.array([encode(p, add_special_tokens=False).ids for p in pieces.to_pylist()], _IDS)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Each word begins with a cut, so all are encoded as one text and parted by their bytes."""
+        data, offsets = text_bytes(words)
+        ids = np.array(self._merges.encode_ordinary(str(data, "utf-8")), np.uint32)
+        token_offsets = offsets_of(self._token_bytes[ids])
+        return list_array(ids, np.diff(np.searchsorted(token_offsets, offsets)))
