@@ -148,14 +148,9 @@ def jaccard_components(
 
     identity = ["doc_id", "version"]
     redundant = rows.select(identity).distinct().join(classes, identity, "anti")
-    sets = shared_sets(
-        lookup(docs, redundant, identity, "anti"),
-        shingle_words,
-        threshold,
-        totals["postings"] or 0,
-        common_shingles(fingerprints),
-    )
-    sets = materialize(sets.join(classes.select("doc_id", "copies"), "doc_id"))
+    originals, common = lookup(docs, redundant, identity, "anti"), common_shingles(fingerprints)
+    postings = totals["postings"] or 0
+    sets = materialize(shared_sets(originals, classes, shingle_words, threshold, postings, common))
     forests = materialize(_forests(sets, threshold, block_postings))
 
     roots = connected_components(forests.select("doc_id", "root")).toDF("doc_id", "root")

@@ -9,14 +9,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shopspan.llm.batches import binary_array, chunks, list_array
+from shopspan.llm.batches import binary_array, chunks, list_array, offsets_of
 from shopspan.llm.shingles import is_first, mix, shingle_sets
 
-_POSTINGS_PER_BUCKET = 500_000
+_POSTINGS_PER_BUCKET = 800_000
+_LARGEST_HASH = np.iinfo(np.int64).max
 
 # A shingle is common if it has this many postings in the chunks where it came up repeatedly.
 # Common shingles are spread over all buckets. The rest, however many, take the ordinary way.
@@ -65,7 +67,7 @@ class CommonShingles:
 
     def __init__(self, table: pa.Table):
         table = table.sort_by("shingle")
-        self._shingles = np.append(table["shingle"].to_numpy(), np.iinfo(np.int64).max)
+        self._shingles = np.append(table["shingle"].to_numpy(), _LARGEST_HASH)
         self._counts = np.append(table["count"].to_numpy(), 0)
 
     def counts(self, shingles: np.ndarray) -> np.ndarray:
@@ -80,68 +82,105 @@ def common_shingles(fingerprints: DataFrame) -> CommonShingles:
     return CommonShingles(common.orderBy(F.desc("count")).limit(_MAX_COMMON_SHINGLES).toArrow())
 
 
-def _bucketed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its share of each column as the bytes of 64-bit integers."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    numbers, sizes = np.unique(buckets[order], return_counts=True)
-    packed = {name: binary_array(values[order], sizes) for name, values in columns.items()}
-    return pa.record_batch({"bucket": numbers} | packed)
+def _packed(buckets: np.ndarray, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its share of each column. Ascending ``ids`` are kept as their steps,
+    and every array has the narrowest integers that hold it."""
 
+    def narrowed(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.min_scalar_type(values.view(np.uint64).max(initial=0)))
 
-def _unpacked(bucket: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in names]
+    order = np.argsort(narrowed(buckets), kind="stable")
+    starts = np.flatnonzero(is_first(buckets[order]))
+    sizes, ids = np.diff(starts, append=len(order)), ids[order]
+    steps = np.diff(ids, prepend=0)
+    steps[starts] = 0
+    arrays = {"steps": steps} | {name: values[order] for name, values in columns.items()}
+    return pa.record_batch(
+        {"bucket": buckets[order[starts]], "length": sizes, "first_id": ids[starts]}
+        | {name: binary_array(narrowed(values), sizes) for name, values in arrays.items()}
+    )
+
+
+def _packed_schema(*columns: str) -> str:
+    arrays = ", ".join(f"{name} binary" for name in ("steps", *columns))
+    return f"bucket long, length long, first_id long, {arrays}"
+
+
+def _unpacked(bucket: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The ids and then the columns of a bucket's rows."""
+    sizes = bucket["length"].to_numpy()
+
+    def widened(name: str) -> np.ndarray:
+        rows = zip(bucket[name].to_pylist(), sizes)
+        parts = [np.frombuffer(data, f"u{len(data) // size}") for data, size in rows]
+        return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+
+    walked = widened("steps").cumsum()
+    ids = walked + np.repeat(bucket["first_id"].to_numpy() - walked[offsets_of(sizes)[:-1]], sizes)
+    return [ids, *map(widened, columns)]
 
 
 def shared_sets(
-    docs: DataFrame, width: int, threshold: Fraction, postings: int, common: CommonShingles
+    docs: DataFrame,
+    classes: DataFrame,
+    width: int,
+    threshold: Fraction,
+    postings: int,
+    common: CommonShingles,
 ) -> DataFrame:
     """The documents that share at least ``threshold`` of their shingles with any others.
 
-    No other document can have a link. Returns doc_id, the ``size`` of the whole set, the shared
+    No other document can have a link. ``classes`` has the set ``size`` and the ``copies`` of each
+    doc_id, and ``postings`` is the sum of those sizes. Returns these columns, the shared
     ``shingles`` from the rarest to the most common, and an ``anchor`` that near copies are likely
     to agree on: the smallest of the shingles that are about as common as the median one.
-    ``postings`` is the sum of all set sizes.
     """
     bucket_count = postings // _POSTINGS_PER_BUCKET + 1
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             ids, once = np.unique(chunk["doc_id"].to_numpy(), return_index=True)
             sets = shingle_sets(chunk["text"].take(once), width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            shingles, owners = np.concatenate(sets), np.repeat(ids, sizes)
-            salt = np.where(common.counts(shingles) > 0, owners, 0)
-            buckets = mix(shingles + salt) % bucket_count
-            yield _bucketed(buckets, shingles=shingles, owners=owners, sizes=np.repeat(sizes, sizes))
-
-    def count(bucket: pa.Table) -> pa.Table:
-        shingles, owners, sizes = _unpacked(bucket, "shingles", "owners", "sizes")
+            shingles, ids = np.concatenate(sets), np.repeat(ids, list(map(len, sets)))
+            salt = np.where(common.counts(shingles) > 0, ids, 0)
+            yield _packed(mix(shingles + salt) % bucket_count, ids, shingles=shingles)
+
+    def shared_by_document(bucket: pa.Table) -> pa.Table:
+        ids, shingles = _unpacked(bucket, "shingles")
         different, kind, seen = np.unique(shingles, return_inverse=True, return_counts=True)
         estimates = common.counts(different)
         counts = np.where(estimates > 0, estimates, seen)[kind]
-        columns = {"shingles": shingles, "owners": owners, "sizes": sizes, "counts": counts}
-        shared = {name: values[counts > 1] for name, values in columns.items()}
-        return pa.table(_bucketed(mix(shared["owners"]) % bucket_count, **shared))
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        columns = _unpacked(bucket, "shingles", "counts", "owners", "sizes")
-        order = np.lexsort(columns[:3])
-        order = order[is_first(columns[0][order]) | is_first(columns[2][order])]
-        shingles, counts, owners, sizes = (values[order] for values in columns)
-        ids, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+        shared = np.flatnonzero(counts > 1)
+        shared = shared[np.argsort(ids[shared])]
+        ids, shingles, counts = ids[shared], shingles[shared], counts[shared]
+        return pa.table(_packed(mix(ids) % bucket_count, ids, shingles=shingles, counts=counts))
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("bucket", mix(batch["doc_id"].to_numpy()) % bucket_count)
+
+    def gather(bucket: pa.Table, documents: pa.Table) -> pa.Table:
+        ids, shingles, counts = _unpacked(bucket, "shingles", "counts")
+        order = np.lexsort([shingles, counts, ids])
+        order = order[is_first(shingles[order]) | is_first(ids[order])]
+        shingles, counts = shingles[order], counts[order]
+        ids, starts, lengths = np.unique(ids[order], return_index=True, return_counts=True)
         median = np.repeat(counts[starts + lengths // 2], lengths)
         is_typical = (2 * counts >= median) & (counts <= 2 * median)
-        anchors = np.minimum.reduceat(np.where(is_typical, shingles, shingles.max()), starts)
-        keep = lengths * threshold.denominator >= sizes[starts] * threshold.numerator
-        sets = list_array(shingles, lengths)
-        found = {"doc_id": ids, "size": sizes[starts], "anchor": anchors, "shingles": sets}
-        return pa.table(found).filter(keep)
-
-    packed = "bucket long, shingles binary, owners binary, sizes binary"
+        anchors = np.minimum.reduceat(np.where(is_typical, shingles, _LARGEST_HASH), starts)
+        found = documents.take(pc.index_in(ids, documents["doc_id"])).drop_columns("bucket")
+        needed = found["size"].to_numpy() * threshold.numerator
+        found = found.append_column("anchor", pa.array(anchors))
+        found = found.append_column("shingles", list_array(shingles, lengths))
+        return found.filter(lengths * threshold.denominator >= needed)
+
+    described = "doc_id long, size long, copies long"
+    documents = classes.select("doc_id", "size", "copies")
     return (
-        docs.mapInArrow(scatter, packed)
+        docs.mapInArrow(by_shingle, _packed_schema("shingles"))
         .groupBy("bucket")
-        .applyInArrow(count, f"{packed}, counts binary")
+        .applyInArrow(shared_by_document, _packed_schema("shingles", "counts"))
         .groupBy("bucket")
-        .applyInArrow(gather, "doc_id long, size long, anchor long, shingles array<long>")
+        .cogroup(documents.mapInArrow(by_document, f"{described}, bucket long").groupBy("bucket"))
+        .applyInArrow(gather, f"{described}, anchor long, shingles array<long>")
     )
