@@ -9,14 +9,14 @@ from typing import NamedTuple
 import numpy as np
 
 from shopspan.llm.adam import Adam, Weights
-from shopspan.llm.batches import lockstep, offsets_of, owners_of
+from shopspan.llm.batches import lanes_of, offsets_of, owners_of, ranges
 
 END = 0
 WINDOW_STEPS = 16
 
 _MAX_LANES = 384
 _MIN_UPDATES = 96
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 4096
 _MAX_LOGIT = 40.0
 
 
@@ -49,9 +49,19 @@ class _Step(NamedTuple):
 
 def _step(recurrent: np.ndarray, state: np.ndarray, inputs: np.ndarray) -> _Step:
     recalled = state @ recurrent
-    update, reset = 0.5 + 0.5 * np.tanh(0.5 * (inputs[:2] + recalled[:2]))
-    proposed = np.tanh(inputs[2] + reset * recalled[2])
-    return _Step(state, update, reset, recalled[2], proposed, state + update * (proposed - state))
+    # In place, the sigmoid by way of tanh: this is the innermost loop of training and scoring.
+    gates = recalled[:2]
+    gates += inputs[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    proposed = gates[1] * recalled[2]
+    proposed += inputs[2]
+    after = np.tanh(proposed, out=proposed) - state
+    after *= gates[0]
+    after += state
+    return _Step(state, gates[0], gates[1], recalled[2], proposed, after)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -143,7 +153,8 @@ def train(weights: Weights, symbols: np.ndarray, rates: tuple[float, float]) ->
     The symbols are read in parallel lanes. Each lane's state is carried from window to window while
     gradients stop at the window's start. The learning rate falls between the two ``rates``.
     """
-    weights = {name: values.copy() for name, values in weights.items()}
+    # Not a plain copy: the dtype of an unpickled array sends np.add.at down its slow path.
+    weights = {name: values.astype(np.float32) for name, values in weights.items()}
     lanes = int(np.clip(len(symbols) // (WINDOW_STEPS * _MIN_UPDATES), 1, _MAX_LANES))
     shape = lanes, -(-len(symbols) // lanes)
     previous, targets = (np.resize(s, shape).T.copy() for s in (np.roll(symbols, 1), symbols))
@@ -159,17 +170,19 @@ def train(weights: Weights, symbols: np.ndarray, rates: tuple[float, float]) ->
 
 def log10_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The log probability of each of consecutive documents, with its state carried to its end."""
-    order, running = lockstep(lengths)
-    previous, targets = np.roll(symbols, 1)[order], symbols[order]
+    longest_first, running = lanes_of(lengths)
+    starts, reached = offsets_of(lengths)[longest_first], offsets_of(running)
     state = np.zeros((len(lengths), weights["recurrent"].shape[1]), weights["recurrent"].dtype)
-    logs, window, scored, reached = np.empty(len(symbols)), [], 0, 0
-    for count in running.tolist():
-        inputs = weights["input"].take(previous[reached : reached + count], axis=1)
-        state = _step(weights["recurrent"], state[:count], inputs).after
-        window.append(state)
-        reached += count
-        if reached - scored >= _SCORED_AT_ONCE or reached == len(symbols):
-            prediction = _Prediction(weights, np.concatenate(window), targets[scored:reached])
-            logs[scored:reached] = prediction.log10_chances()
-            window, scored = [], reached
-    return np.bincount(owners_of(lengths)[order], logs, len(lengths))
+    totals, first = np.zeros(len(lengths)), 0
+    while first < len(running):
+        counts = running[first : np.searchsorted(reached, reached[first] + _SCORED_AT_ONCE)]
+        lanes = ranges(np.zeros_like(counts), counts)
+        places = starts[lanes] + first + owners_of(counts)
+        inputs, states = weights["input"].take(symbols[places - 1], axis=1), []
+        for done, count in zip(offsets_of(counts).tolist(), counts.tolist()):
+            state = _step(weights["recurrent"], state[:count], inputs[:, done : done + count]).after
+            states.append(state)
+        logs = _Prediction(weights, np.concatenate(states), symbols[places]).log10_chances()
+        totals[longest_first[: counts[0]]] += np.bincount(lanes, logs)
+        first += len(counts)
+    return totals

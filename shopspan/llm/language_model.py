@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopspan.llm import gru
 from shopspan.llm.adam import Weights
-from shopspan.llm.batches import offsets_of, owners_of, text_bytes, text_slices
+from shopspan.llm.batches import offsets_of, text_bytes, text_slices
 from shopspan.llm.tables import id_and_text
 from shopspan.llm.vocabulary import SHIPPED_WORDS, Vocabulary
 from shopspan.settings import SEED
@@ -74,10 +74,12 @@ def train_network(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings
         F.pmod(F.hash("doc_id"), F.lit(settings.phases)).alias("phase"),
         F.xxhash64("doc_id", "symbols").alias("place"),
     )
-    dealt = dealt.withColumn("shard", F.pmod("place", F.lit(shard_count)))
+    dealt = dealt.withColumn("shard", F.pmod("place", F.lit(shard_count)).cast("int"))
     rates = np.linspace(settings.learning_rate, settings.learning_rate / 10, settings.phases + 1)
     for phase in range(settings.phases):
-        weights = _averaged(dealt.where(F.col("phase") == phase), weights, tuple(rates[phase:][:2]))
+        # A task per shard: they are small in bytes, so Spark would merge them into too few.
+        shards = dealt.where(F.col("phase") == phase).repartitionById(shard_count, "shard")
+        weights = _averaged(shards, weights, (rates[phase], rates[phase + 1]))
     return weights
 
 
@@ -87,10 +89,10 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, weights: Weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["symbols"], 2 << 20):
+            for rows in text_slices(batch["symbols"], 8 << 20):
                 symbols, lengths = _symbols_and_lengths(batch["symbols"][rows])
                 logs = gru.log10_likelihoods(weights, symbols, lengths)
-                logs -= np.bincount(owners_of(lengths), log_masses[symbols])
+                logs -= np.add.reduceat(log_masses[symbols], offsets_of(lengths)[:-1])
                 scored = batch[rows].drop_columns("symbols").append_column("n_tokens", lengths)
                 yield scored.append_column("log_per_part", logs)
 
@@ -109,7 +111,9 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, weights: Weights)
     )
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, settings: Settings = Settings()
+) -> DataFrame:
     """Learn from the rows of ``docs`` for which ``held_out`` is not true, and score all rows.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, and two
@@ -118,7 +122,8 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
 
     A null or empty text is the end token alone, and a text of any length is scored whole. Every row
     counts and is scored on its own, also a repeated one or one with a null or shared id. With
-    nothing to learn from, no token is known. An empty table gives no rows. Other columns are ignored.
+    nothing to learn from, no token is known. An empty table gives no rows. Other columns are
+    ignored.
     """
     symbol_count = settings.classes * settings.class_size
     if not 4 <= symbol_count <= 1 << 16:

@@ -3,7 +3,7 @@
 The most frequent words are symbols of their own. Every other word shares one with the words of its
 shape, its first two bytes and closing punctuation, and has a part of that symbol's probability in
 proportion to its count plus one. A shape keeps one more part for the words never seen. So the
-network stays small while the vocabulary holds every word of the corpus, as a table.
+network stays small while the vocabulary holds every word of the corpus, as a table of 64-bit hashes.
 """
 
 import string
@@ -11,54 +11,41 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from shopspan.execution import side_by_side
-from shopspan.llm.batches import (
-    binary_array,
-    chunks,
-    list_array,
-    lower_words,
-    owners_of,
-    text_bytes,
-)
+from shopspan.llm.batches import binary_array, chunks, list_array, offsets_of
 from shopspan.llm.tables import stored
+from shopspan.llm.word_hashes import hashed_words
 
 # Tasks get the counts of this many words. Any other word has under 1 / 2 ** 18 of all tokens, so
 # the join that finds its count has no hot key.
 SHIPPED_WORDS = 1 << 18
 
-_END_TOKEN = b""
-_MAX_WORD_BYTES = 32
-_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_END_WORD, _END_SHAPE = 0, -1
+_IF_PUNCTUATION = np.array([byte * (chr(byte) in string.punctuation) for byte in range(256)])
 
 
 class _Tokens:
     """A chunk's tokens as ``numbers`` into its distinct ``words``; ``lengths`` has each text's."""
 
     def __init__(self, texts: pa.Array):
-        words, counts = lower_words(texts)
-        encoded = words.cast(pa.binary()).dictionary_encode()
-        words = encoded.dictionary
-        self.lengths = counts + 1
-        self.numbers = np.insert(encoded.indices.to_numpy(), np.cumsum(counts), len(words))
-
-        data, offsets = text_bytes(words)
-        data, sizes = np.append(data, 0).astype(np.int32), np.diff(offsets)
-        first, second, last = data[offsets[:-1]], data[offsets[:-1] + 1], data[offsets[1:] - 1]
-        shapes = first << 16 | second * (sizes > 1) << 8 | last * _IS_PUNCTUATION[last]
-        self.shapes = np.append(shapes, -1)
-
-        # A digest stands for an overlong word. It starts with a space, which no word does.
-        overlong = sizes > _MAX_WORD_BYTES
-        digests = [b" " + xxh3_128_digest(word) for word in words.filter(overlong).to_pylist()]
-        if digests:
-            words = pc.replace_with_mask(words, pa.array(overlong), pa.array(digests))
-        self.words = pa.concat_arrays([words, pa.array([_END_TOKEN])])
+        found = hashed_words(texts)
+        numbers, words = pd.factorize(found.hashes, size_hint=len(found.hashes) // 4)
+        examples = np.empty(len(words), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        closing = _IF_PUNCTUATION[found.last_byte[examples]]
+        self.shapes = np.append(closing << 16 | found.first_bytes[examples] & 0xFFFF, _END_SHAPE)
+        self.words = np.append(words, _END_WORD)
+        self.numbers = np.insert(numbers, np.cumsum(found.per_text), len(words))
+        self.lengths = found.per_text + 1
+
+    def summed(self, by_word: np.ndarray) -> np.ndarray:
+        """Per text, the sum of its tokens' values."""
+        return np.add.reduceat(by_word[self.numbers], offsets_of(self.lengths)[:-1])
 
 
 def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,40 +62,37 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _places(values: pa.Array | np.ndarray, among: pa.Array) -> np.ndarray:
+def _places(values: np.ndarray, among: pd.Index) -> np.ndarray:
     """Each value's position in ``among``; the position after its end if it is not there."""
-    return pc.index_in(pa.array(values), among).fill_null(len(among)).to_numpy()
+    return among.get_indexer(values) % (len(among) + 1)
 
 
 @dataclass(frozen=True)
 class _Symbols:
     """The part of a vocabulary that tasks hold."""
 
-    own_words: pa.Array
-    shapes: pa.Array
-    shipped_words: pa.Array
+    own_words: pd.Index
+    shapes: pd.Index
+    shipped_words: pd.Index
     shipped_counts: np.ndarray
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens = _Tokens(chunk["text"])
-            symbols = _places(tokens.words, self.own_words)
-            symbols = symbols + (symbols == len(self.own_words)) * _places(tokens.shapes, self.shapes)
+            own = _places(tokens.words, self.own_words)
+            symbols = own + (own == len(self.own_words)) * _places(tokens.shapes, self.shapes)
             places = _places(tokens.words, self.shipped_words)
             counts = np.append(self.shipped_counts, 0)[places]
-            is_rare = (places == len(self.shipped_words))[tokens.numbers]
-            owners = owners_of(tokens.lengths)
+            is_rare = places == len(self.shipped_words)
+            rare = tokens.words[tokens.numbers[is_rare[tokens.numbers]]]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "held_out": chunk["held_out"],
                     "symbols": binary_array(symbols.astype("<u2")[tokens.numbers], tokens.lengths),
-                    "known": np.bincount(owners, (counts > 0)[tokens.numbers]).astype(np.int64),
-                    "log_counts": np.bincount(owners, np.log10(counts + 1)[tokens.numbers]),
-                    "rare": list_array(
-                        tokens.words.take(tokens.numbers[is_rare]),
-                        np.bincount(owners[is_rare], minlength=len(chunk)),
-                    ),
+                    "known": tokens.summed(counts > 0),
+                    "log_counts": tokens.summed(np.log10(counts + 1)),
+                    "rare": list_array(rare, tokens.summed(is_rare)),
                 }
             )
 
@@ -117,24 +101,24 @@ class Vocabulary:
     """The counts of all tokens in the rows of ``docs`` (doc_id, text, held_out) not held out.
 
     Tokens are a text's words, parted by ASCII white space and with A to Z in lower case, and then
-    one end token. ``masses`` has the summed parts of each of ``symbol_count`` symbols, of which the
-    first ``word_symbols`` are single words and symbol 0 is the end.
+    one end token. ``masses`` has the summed parts of each of ``symbol_count`` symbols.
     """
 
     def __init__(self, docs: DataFrame, symbol_count: int, shipped_words: int = SHIPPED_WORDS):
         self.counts = stored(
             docs.select("text", "held_out")
-            .mapInArrow(_chunk_counts, "word binary, shape long, count long, seen long")
-            .groupBy("word", "shape")
-            .agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+            .mapInArrow(_chunk_counts, "word long, shape long, count long, seen long")
+            .groupBy("word")
+            .agg(F.min("shape").alias("shape"), *(F.sum(n).alias(n) for n in ("count", "seen")))
         )
         known = self.counts.where("count > 0").withColumn("mass", F.col("count") + 1)
         words = known.where("shape >= 0")
+        most_seen = self.counts.where("seen > 1").orderBy(F.desc("seen")).limit(shipped_words)
         totals, own, shipped = side_by_side(
             docs.sparkSession,
             known.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE shape < 0)").first,
             words.orderBy(F.desc("count"), "word").limit(symbol_count // 2 - 1).toArrow,
-            self.counts.orderBy(F.desc("seen")).select("word", "count").limit(shipped_words).toArrow,
+            most_seen.select("word", "count").toArrow,
         )
         self.tokens, self.size, documents = (total or 0 for total in totals)
         shapes = (
@@ -146,16 +130,15 @@ class Vocabulary:
             .toArrow()
         )
 
-        self.word_symbols = len(own) + 1
         shape_masses = shapes["mass"].to_numpy()
         word_masses = np.append(documents + 1, own["mass"].to_numpy())
         other_shapes = max(self.tokens + self.size - word_masses.sum() - shape_masses.sum(), 0)
         masses = np.concatenate([word_masses, shape_masses + 1, [other_shapes + 1]])
         self.masses = np.append(masses, np.full(symbol_count - len(masses), 1e-6))
         self._symbols = _Symbols(
-            pa.array([_END_TOKEN, *own["word"].to_pylist()]),
-            shapes["shape"].combine_chunks(),
-            shipped["word"].combine_chunks(),
+            pd.Index(np.append(_END_WORD, own["word"])),
+            pd.Index(shapes["shape"].to_numpy()),
+            pd.Index(shipped["word"].to_numpy()),
             shipped["count"].to_numpy(),
         )
 
@@ -164,7 +147,7 @@ class Vocabulary:
         encoded = docs.mapInArrow(
             self._symbols.encode,
             """doc_id long, held_out boolean, symbols binary, known long, log_counts double,
-               rare array<binary>""",
+               rare array<long>""",
         )
         return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
