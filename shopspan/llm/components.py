@@ -27,11 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014). Links never multiply, no task gathers a node's
     neighbours, and only the nodes that still move are joined.
     """
-    links = (
-        links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-        .where("node <> parent")
-        .distinct()
-    )
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
+    links = links.select(*ends).where("node <> parent").distinct()
     while (moves := side_table(_unsettled(links))).row_count:
         merged = moves.join(links.withColumn("key", F.col("node")), ["key"]).selectExpr(
             "if(parent > lowest, parent, node) AS node", "coalesce(lowest, parent) AS key"

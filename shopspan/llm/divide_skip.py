@@ -54,15 +54,17 @@ class InvertedLists:
     def __init__(self, sets: Sequence[np.ndarray]):
         self._set_count = len(sets)
         self._tokens, list_of, self._lengths = np.unique(
-            np.concatenate(sets), return_inverse=True, return_counts=True
+            np.concatenate([np.zeros(0, np.int64), *sets]), return_inverse=True, return_counts=True
         )
         self._starts = offsets_of(self._lengths)
         # All lists in one ascending array, so that many can be probed in one call.
-        self._keys = np.sort(list_of * len(sets) + owners_of([len(tokens) for tokens in sets]))
+        self._keys = np.sort(list_of * len(sets) + owners_of(np.fromiter(map(len, sets), int)))
         self._records = (self._keys % len(sets)).tolist()
 
-    def search(self, query: np.ndarray, needed: int, records: range) -> tuple[np.ndarray, np.ndarray]:
-        """Those of ``records`` that share at least ``needed`` tokens with ``query``, and how many."""
+    def search(
+        self, query: np.ndarray, needed: int, records: range
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``records`` that share at least ``needed`` tokens with ``query``, and how many."""
         places = np.searchsorted(self._tokens, query).clip(max=len(self._tokens) - 1)
         lists = places[self._tokens[places] == query]
         if len(lists) < needed:

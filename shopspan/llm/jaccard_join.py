@@ -3,30 +3,23 @@
 1. Documents with equal sets are one class, searched once through its smallest id.
 2. Shingles are counted over all classes. Those that occur once cannot add to an overlap, and most
    documents are left with too few others to go on (``shingle_counts``).
-3. The rest are the residents of cells of bounded size, likely near copies together. A document
-   visits each cell in which a smaller one has one of its rarest shingles; no link lies elsewhere.
-4. A task builds one cell's inverted lists and runs a T-occurrence search for a bounded share of its
-   visitors (``divide_skip``). It returns a spanning forest and link counts, never the pairs.
-5. The forests are joined into components (``components``).
+3. The rest meet in blocks of bounded size (``jaccard_blocks``), where each is a T-occurrence query
+   on the inverted lists of the others (``divide_skip``).
+4. The blocks' spanning forests are joined into components (``components``).
 
-A huge group of near copies therefore becomes many even blocks. Counting its links exactly still
-takes time in proportion to their number. Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes.
 """
 
-import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure
-from shopspan.llm.columns import ceiling_share
 from shopspan.llm.components import connected_components
-from shopspan.llm.divide_skip import InvertedLists
+from shopspan.llm.jaccard_blocks import link_forests, spanning_forests
 from shopspan.llm.shingle_counts import common_shingles, fingerprint_chunks, shared_sets
-from shopspan.llm.tables import id_and_text, side_table, with_part, without_documents
+from shopspan.llm.tables import id_and_text, side_table, without_documents
 from shopspan.operators.lookup import lookup
 
 SHINGLE_WORDS = 5
@@ -34,92 +27,23 @@ THRESHOLD = Fraction(3, 4)
 BLOCK_POSTINGS = 50_000
 
 
-def _rarest(overlap_share: Fraction) -> Column:
-    """The shingles of which a set overlapping this one by the share must have at least one."""
-    count = F.size("shingles") - ceiling_share(F.col("size"), overlap_share) + 1
-    return F.slice("shingles", 1, F.greatest(count, F.lit(0)).cast("int"))
-
-
-def _blocks(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
-    """Who meets whom: doc_id, its block (cell, part), and whether it resides or visits there."""
-    # The smaller of two linked sets shares at least 2t / (1 + t) of its shingles, the larger t.
-    as_smaller, as_larger = _rarest(2 * threshold / (1 + threshold)), _rarest(threshold)
-    findable = sets.select("doc_id", "size", "anchor", as_smaller.alias("rarest"))
-    residents = with_part(
-        findable.where(F.size("rarest") > 0), "anchor", "doc_id", F.col("size"), block_postings
-    ).select("doc_id", "size", "rarest", F.xxhash64("anchor", "part").alias("cell"))
-    rank = F.struct("size", "doc_id")
-    directory = (
-        residents.select("doc_id", "size", "cell", F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "cell")
-        .agg(F.min(rank).alias("smallest"), F.max("size").alias("largest"))
-    )
-    may_link = (F.col("smallest") < rank) & (
-        F.col("largest") >= ceiling_share(F.col("size"), threshold)
-    )
-    probes = sets.select("doc_id", "size", F.explode(as_larger).alias("shingle"))
-    hits = side_table(directory).join(probes, ["shingle"], "inner", where=may_link)
-    visits = materialize(hits.select("doc_id", "size", "cell").distinct())
-    visits = with_part(visits, "cell", "doc_id", F.col("size"), block_postings)
-
-    parts = side_table(visits.select("cell", "part").distinct())
-    hosts = parts.join(residents.select("doc_id", "cell"), ["cell"], "inner")
-    place = ["doc_id", "cell", "part"]
-    return (
-        hosts.select(*place, F.lit(True).alias("resides"))
-        .union(visits.select(*place, F.lit(False)))
-        .groupBy(*place)
-        .agg(F.max("resides").alias("resides"), (~F.min("resides")).alias("visits"))
-    )
-
-
-def _search_block(block: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each linked member of a block with the smallest id it reaches there and its links there."""
-    block = block.sort_by([("size", "ascending"), ("doc_id", "ascending")])
-    ids, sizes, copies, sets = (
-        block[name].to_numpy() for name in ("doc_id", "size", "copies", "shingles")
-    )
-    residents = np.flatnonzero(block["resides"].to_numpy())
-    resident_sizes, index = sizes[residents], InvertedLists(sets[residents])
-    share_of_sum = threshold / (1 + threshold)
-    roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-    for visitor in np.flatnonzero(block["visits"].to_numpy()):
-        size = int(sizes[visitor])
-        large_enough = np.searchsorted(resident_sizes, math.ceil(threshold * size))
-        smaller = range(large_enough, np.searchsorted(residents, visitor))
-        if not smaller:
-            continue
-        needed = math.ceil(share_of_sum * (size + int(resident_sizes[smaller.start])))
-        found, overlaps = index.search(sets[visitor], needed, smaller)
-        unions = size + resident_sizes[found] - overlaps
-        linked = residents[found[overlaps * threshold.denominator >= unions * threshold.numerator]]
-        links[visitor] += copies[linked].sum()
-        links[linked] += copies[visitor]
-        joined = np.unique(np.append(roots[linked], roots[visitor]))
-        roots[np.isin(roots, joined)] = joined[0]
-    return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
-    members = _blocks(sets, threshold, block_postings).join(sets.drop("anchor"), "doc_id")
-    return members.groupBy("cell", "part").applyInArrow(
-        lambda block: _search_block(block, threshold), "doc_id long, root long, links long"
-    )
-
-
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float | Fraction = THRESHOLD,
+    count_links: bool = True,
     block_postings: int = BLOCK_POSTINGS,
 ) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and n_links.
+    """Per document: doc_id, n_shingles, component_id and, if asked for, n_links.
 
     Two documents link if the Jaccard similarity of their sets of word shingles is at least
     ``threshold``, a tie included. n_links counts the documents that one links with, and
     component_id is the smallest id that it reaches by links. ``block_postings`` is about the most
     shingles on either side of one search; it has no effect on the result.
 
+    Exact copies cost nothing, but to count the links among near copies each must be found. Without
+    ``count_links`` the components are the same, and even a huge group takes linear time.
+
     Texts of any length count whole. A null or empty one has no shingles and no links. Rows without
     a doc_id are left out. Rows that share one are one document; if their texts differ, the one with
     the smallest hash counts. An empty table gives no rows. Other columns are ignored.
@@ -151,7 +75,7 @@ def jaccard_components(
     originals, common = lookup(docs, redundant, identity, "anti"), common_shingles(fingerprints)
     postings = totals["postings"] or 0
     sets = materialize(shared_sets(originals, classes, shingle_words, threshold, postings, common))
-    forests = materialize(_forests(sets, threshold, block_postings))
+    forests = (link_forests if count_links else spanning_forests)(sets, threshold, block_postings)
 
     roots = connected_components(forests.select("doc_id", "root")).toDF("doc_id", "root")
     linked = (
@@ -161,21 +85,16 @@ def jaccard_components(
             "digest", "coalesce(root, doc_id) AS root", "copies - 1 + coalesce(links, 0) AS links"
         )
     )
-    return (
-        side_table(linked.where("links > 0"))
-        .join(documents, ["digest"])
-        .selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(root, doc_id) AS component_id",
-            "coalesce(links, 0) AS n_links",
-        )
+    placed = side_table(linked.where("links > 0")).join(documents, ["digest"])
+    counted = ["coalesce(links, 0) AS n_links"] if count_links else []
+    return placed.selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", *counted
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float | Fraction = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their component."""
-    components = jaccard_components(docs, shingle_words, threshold)
+    """The rows of ``docs``, with all their columns, whose id is the smallest of a component."""
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
     return without_documents(docs, components.where("doc_id <> component_id"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shopspan.llm.batches import binary_array, chunks, list_array, offsets_of
-from shopspan.llm.shingles import is_first, mix, shingle_sets
+from shopspan.llm.shingles import is_first, shingle_sets
+from shopspan.llm.word_hashes import mix
 
 _POSTINGS_PER_BUCKET = 800_000
 _LARGEST_HASH = np.iinfo(np.int64).max

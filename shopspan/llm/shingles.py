@@ -2,19 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from shopspan.llm.batches import lower_words, offsets_of, owners_of
+from shopspan.llm.batches import offsets_of, owners_of
+from shopspan.llm.word_hashes import hashed_words, mix
 
-# The 64-bit golden ratio, an odd multiplier that mixes well.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit integers."""
-    mixed = values.view(np.uint64) * _MIXER
-    mixed ^= mixed >> np.uint64(29)
-    return mixed.view(np.int64)
+def is_first(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return first
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -22,32 +19,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text of fewer words has one shingle of them all, and a text without words has none.
     """
-    words, counts = lower_words(texts)
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-    codes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
+    words = hashed_words(texts)
+    counts = words.per_text
     # Zeros after each text pad a short one to a whole shingle.
-    padded = np.zeros(len(words) + (len(texts) + 1) * width, np.int64)
-    places = np.arange(len(words)) + owners_of(counts) * width
-    padded[places] = codes.view(np.int64)[encoded.indices.to_numpy()]
+    padded = np.zeros(len(words.hashes) + (len(texts) + 1) * width, np.int64)
+    padded[np.arange(len(words.hashes)) + owners_of(counts) * width] = words.hashes
     shingles = np.zeros(len(padded) - width, np.int64)
     for shift in range(width):
         shingles = mix(shingles + padded[shift : shift - width])
 
     starts = offsets_of(counts + width)[:-1]
     stops = starts + np.maximum(counts - width + 1, counts > 0)
-    return [distinct(shingles[start:stop]) for start, stop in zip(starts, stops)]
-
-
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order."""
-    values = np.sort(values)
-    return values[is_first(values)]
-
-
-def is_first(ordered: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    first = np.ones(len(ordered), bool)
-    first[1:] = ordered[1:] != ordered[:-1]
-    return first
+    ordered = (np.sort(shingles[start:stop]) for start, stop in zip(starts, stops))
+    return [values[is_first(values)] for values in ordered]

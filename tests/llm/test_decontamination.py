@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 
 def _words(text):
@@ -115,3 +115,4 @@ def test_the_query_digests_the_items_without_python(spark, data_dir):
     for row, (n_words, n_hit, ids) in zip(by_id(result), expected, strict=True):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         assert row[1:] == (n_words, n_hit, len(ids), digest, n_hit > 0)
+    assert_matches_sql(result, data_dir, "benchmark_contamination")

@@ -8,12 +8,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shopspan.llm import jaccard_blocks
 from shopspan.llm.components import connected_components
 from shopspan.llm.divide_skip import InvertedLists, merge_skip
+from shopspan.llm.jaccard_blocks import link_forests
 from shopspan.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from shopspan.llm.queries import jaccard_join
 from shopspan.sources.tables import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, sample_column, words
+from tests.support import assert_matches_sql
 
 
 def _brute_force(texts, width=5, threshold=Fraction(3, 4)):
@@ -83,10 +86,26 @@ def test_hot_groups_are_split_without_losing_links(spark, no_broadcast):
     assert by_id(jaccard_components(docs, block_postings=2_000)) == _brute_force(texts)
 
 
+def test_a_crowd_is_connected_through_hubs_and_loses_no_outlier(spark, monkeypatch):
+    base, found = words("base", 80), []
+    texts = [_edited(base, seed, 1 if seed % 10 else seed // 10 % 5) for seed in range(600)]
+    texts += [" ".join([*base[shift:], *words("tail", shift)]) for shift in range(5, 80, 5)]
+
+    def recorded(*arguments):
+        found.append(link_forests(*arguments))
+        return found[0]
+
+    monkeypatch.setattr(jaccard_blocks, "link_forests", recorded)
+    rows = jaccard_components(documents(spark, texts), count_links=False, block_postings=4_000)
+    expected = _brute_force(texts)
+    assert by_id(rows) == [row[:3] for row in expected]
+    assert found[0].selectExpr("sum(links)").first()[0] < sum(row[3] for row in expected) / 4
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(1, 0.5), (2, 0.3)])
 def test_other_widths_and_thresholds(spark, width, threshold):
-    draw = random.Random(width)
-    texts = [" ".join(draw.choices("abcdefghijkl"[:: width], k=draw.randrange(9))) for _ in range(150)]
+    draw, letters = random.Random(width), "abcdefghijkl"[::width]
+    texts = [" ".join(draw.choices(letters, k=draw.randrange(9))) for _ in range(150)]
     found = jaccard_components(documents(spark, texts), width, threshold)
     assert by_id(found) == _brute_force(texts, width, Fraction(str(threshold)))
 
@@ -116,5 +135,6 @@ def test_components_of_long_paths_and_a_hub(spark):
 
 
 def test_the_query_on_the_sample_documents(spark, data_dir):
-    texts = sample_column(data_dir, "documents", "text")
-    assert by_id(jaccard_join(spark, data_dir)) == _brute_force(texts)
+    joined = jaccard_join(spark, data_dir)
+    assert by_id(joined) == _brute_force(sample_column(data_dir, "documents", "text"))
+    assert_matches_sql(joined, data_dir, "jaccard_join")
