@@ -8,6 +8,7 @@ any length are used whole, and an empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.cli import main
 from shopspan.jobs import Output
 from shopspan.llm.decontamination import drop_contaminated
 from shopspan.llm.jaccard_join import drop_near_duplicates
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = export_parquet(stage(spark, docs, sf_dir), output.path(name))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

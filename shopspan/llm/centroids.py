@@ -51,8 +51,8 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 def lists_of(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
     """Per vector its nearest centroid and those at most ``ratio`` times as far; -1 fills the row.
 
-    A centroid is skipped if one already taken is nearer to it than the vector is, since queries
-    that read the one list will read the other too. That spreads replicas in different directions.
+    A centroid is skipped if one already taken is under half as far from it as the vector is, since
+    queries that read the one list will read the other too. So replicas go in different directions.
     """
     near = _nearest(vectors, centroids, 2 * replicas)
     places = centroids[near]
@@ -61,14 +61,15 @@ def lists_of(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: f
     is_shadowed = np.zeros_like(is_boundary)
     for i in range(1, near.shape[1]):
         apart = np.linalg.norm(places[:, :i] - places[:, i : i + 1], axis=2)
-        is_shadowed[:, i] = (~is_shadowed[:, :i] & (2 * apart < distances[:, i : i + 1])).any(axis=1)
+        is_beside = 2 * apart < distances[:, i : i + 1]
+        is_shadowed[:, i] = (is_beside & ~is_shadowed[:, :i]).any(axis=1)
     taken = is_boundary & ~is_shadowed
     taken[:, 0] = True
     return np.where(taken & (taken.cumsum(axis=1) <= replicas), near, -1)
 
 
 class CentroidGraph:
-    """Each centroid linked both ways with its nearest ones, and with the next so that all connect."""
+    """Each centroid linked both ways with its nearest ones, and with the next in number."""
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
@@ -81,7 +82,7 @@ class CentroidGraph:
         self._entries = np.arange(0, len(centroids), max(int(len(centroids) ** 0.5), 1))
 
     def lists_for(self, query: np.ndarray, ratio: float, at_least: int) -> np.ndarray:
-        """The ``at_least`` nearest centroids, and all at most ``ratio`` times as far as the nearest.
+        """The ``at_least`` nearest centroids, and all up to ``ratio`` times as far as the nearest.
 
         A beam search: it follows the links of every centroid that is among the best seen or within
         the ratio, until there is no new one.

@@ -38,7 +38,7 @@ def _forward(scores: np.ndarray, lengths: np.ndarray, coupling: float) -> np.nda
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
-    """By forward-backward: each line's chance of being good, and the expected agreeing neighbours."""
+    """Forward-backward: each line's chance of being good, and the expected agreeing neighbours."""
     forward = _forward(scores, lengths, coupling)
     backward = _forward(scores[::-1], lengths[::-1], coupling)[::-1]
     is_pair = np.diff(owners_of(lengths)) == 0
@@ -74,7 +74,7 @@ class LineCRF:
 
 
 def fit_crf(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> LineCRF:
-    """Maximize the penalized likelihood of partly known labels. Without lines, all chances are ½."""
+    """Maximize the penalized likelihood of partly known labels. Without lines, chances are ½."""
     width = features.shape[1]
     model = LineCRF(np.zeros(width), np.ones(width), np.zeros(3 * (width + 1)), np.zeros(()))
     if not len(features):

@@ -107,9 +107,9 @@ def find_contamination(
     a shorter one. Spans are (start, end) in words from 0, and n_hit counts the words inside them.
 
     Texts of any length are searched whole; null and empty ones have no words, in either table. Rows
-    that share a doc_id are one document with the hits of all and the length of the longest, and rows
-    without one are left out. A repeated item_id is listed once; an item without an id hits words
-    but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    that share a doc_id are one document with the hits of all and the length of the longest, and
+    rows without one are left out. A repeated item_id is listed once; an item without an id hits
+    words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
     """
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
     shingles, seen = measure(

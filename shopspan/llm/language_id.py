@@ -86,7 +86,7 @@ def _fit_duel(examples: pa.Table) -> pa.Table:
 
 
 def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
-    """The vectors of up to ``size`` texts per language. A first cut by hash keeps the sort small."""
+    """The vectors of up to ``size`` texts per language. A cut by hash keeps the sort small."""
     shares = [(lang, 1.2 * size / count) for lang, count in counts.items()]
     shares = small_frame(labelled.sparkSession, shares, "lang string, share double")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
@@ -113,7 +113,7 @@ def fit_language_classifier(
     The sample is at most ``sample_per_language`` texts, drawn by a hash, of each of the
     ``sample_languages`` most frequent languages.
     """
-    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
+    labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL").where(_has_letter())
     frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     counts = dict(frequent.take(sample_languages))
     family_of = {lang: family for family, members in families.items() for lang in members}
@@ -148,7 +148,8 @@ def fit_language_classifier(
 def _identified(model: LanguageClassifier) -> Column:
     @F.arrow_udf("lang_pred string, family string, score double")
     def identified(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.identify(texts[rows]) for rows in text_slices(texts, **_CHUNK)])
+        parts = [model.identify(texts[rows]) for rows in text_slices(texts, **_CHUNK)]
+        return pa.concat_arrays(parts)
 
     text = F.when(_has_letter(), F.make_valid_utf8("text")).otherwise("")
     return identified.asNondeterministic()(text)
@@ -167,8 +168,10 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     return docs.select("doc_id", _identified(model).alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are in a learned language by ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageClassifier, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language scores ``min_score`` or more.
 
     A model that has learned nothing can only reject the texts without a letter.
     """

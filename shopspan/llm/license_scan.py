@@ -55,7 +55,8 @@ def _plain_words(text: str) -> list[str]:
 
 
 def _occurrences(phrase: list[str], words: list[str]) -> list[int]:
-    return [i for i, word in enumerate(words) if word == phrase[0] and words[i:][: len(phrase)] == phrase]
+    starts = (i for i, word in enumerate(words) if word == phrase[0])
+    return [start for start in starts if words[start : start + len(phrase)] == phrase]
 
 
 def _phrases(template: Template) -> list[list[str]]:
@@ -89,7 +90,7 @@ class _Matcher:
         self.compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
 
     def compared(self, block: list[str], saved_bytes: int) -> Iterator[Notice]:
-        """The template against each stretch of ``block`` that has its phrases and is not negated."""
+        """The template against each stretch of ``block`` with its phrases, unless negated."""
         slack = 2 + len(self.words) // 4
         for anchor in _occurrences(self._phrases[0], block):
             first = max(anchor - self._lead - slack, 0)
@@ -188,6 +189,6 @@ def find_licenses(
             has_cue = pc.match_substring_regex(chunk["text"], cue)
             texts = pc.if_else(has_cue, chunk["text"], "").cast(pa.large_binary()).to_pylist()
             notices = [scanner.notices(text.decode(errors="replace")) for text in texts]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "notices": notices}, schema=arrow_schema)
+            yield pa.record_batch([chunk["doc_id"], notices], schema=arrow_schema)
 
     return id_and_text(docs).mapInArrow(scan, schema)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Template:
     """One wording of a license, which is named by its SPDX id where it has one.
 
-    The phrases in square brackets, at least one, tell it from its relatives and must stand verbatim.
+    One or more phrases in square brackets tell it from its relatives and must stand verbatim.
     """
 
     license: str

@@ -10,7 +10,8 @@ split, and nothing is dropped.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,17 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start : start + BLOCK_ROWS]
 
 
+def _with_lists(vectors: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches):
+            lists = choose(_matrix(block))
+            sizes = [len(one) for one in lists]
+            yield block.append_column("lists", list_array(np.concatenate(lists), sizes))
+
+    embedding = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.mapInArrow(listed, f"vec_id long, embedding {embedding}, lists array<long>")
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The best ``k`` per query, a replica counting once. Spark cuts to ``k`` before it shuffles."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -118,24 +130,13 @@ class NeighbourIndex:
     def _fitting(self, rows: DataFrame) -> DataFrame:
         return usable_vectors(rows).where(F.size("embedding") == self.dimensions)
 
-    @staticmethod
-    def _with_lists(vectors: DataFrame, choose) -> DataFrame:
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _in_blocks(batches):
-                lists = choose(_matrix(block))
-                sizes = [len(one) for one in lists]
-                yield block.append_column("lists", list_array(np.concatenate(lists), sizes))
-
-        embedding = vectors.schema["embedding"].dataType.simpleString()
-        return vectors.mapInArrow(listed, f"vec_id long, embedding {embedding}, lists array<long>")
-
     def _posted(self, vectors: DataFrame) -> DataFrame:
         centroids = self.graph.centroids
 
         def choose(block: np.ndarray) -> list[np.ndarray]:
             return [row[row >= 0] for row in lists_of(block, centroids, REPLICAS, BOUNDARY_RATIO)]
 
-        return self._with_lists(vectors, choose)
+        return _with_lists(vectors, choose)
 
     def brute_force(self, queries: pa.Table) -> DataFrame:
         """The exact answers to a few queries (vec_id, embedding), which every task is given."""
@@ -161,8 +162,9 @@ class NeighbourIndex:
         needed = [ratios_of[query_id][lists].min() for query_id, _, lists in truth]
         self.ratio = float(np.quantile(needed, target_recall, method="higher"))
 
-        read = {i: set(self.graph.lists_for(v, self.ratio, self.k + 1)) for i, v in zip(ids, vectors)}
-        self.recall = float(np.mean([bool(read[i] & set(lists)) for i, _, lists in truth]))
+        chosen = (set(self.graph.lists_for(query, self.ratio, self.k + 1)) for query in vectors)
+        read = dict(zip(ids, chosen))
+        self.recall = fmean(not read[query_id].isdisjoint(lists) for query_id, _, lists in truth)
         log.info("a distance ratio of %.3f finds %.3f of true neighbours", self.ratio, self.recall)
 
     def search(self, queries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -180,9 +182,10 @@ class NeighbourIndex:
         def choose(block: np.ndarray) -> list[np.ndarray]:
             return [graph.lists_for(query, ratio, k + 1) for query in block]
 
+        routed = materialize(_with_lists(self._fitting(queries), choose))
         probes, postings = (
             side.select("vec_id", "embedding", F.explode("lists").alias("list"))
-            for side in (materialize(self._with_lists(self._fitting(queries), choose)), self.postings)
+            for side in (routed, self.postings)
         )
         splits = F.ceil(F.count("*") / block_rows)
         grid = materialize(

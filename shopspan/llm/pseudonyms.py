@@ -33,7 +33,7 @@ def session_secret(spark: SparkSession) -> str:
 
 
 def _rewritten(secret: str, backwards: bool) -> Column:
-    """The struct of new text and spans. Only texts with a digit or an at sign are sent to Python."""
+    """The spans, and the text if it changed. Only texts with a digit or an at sign go to Python."""
     if not secret:
         raise ValueError("the secret must not be empty")
     permutation, schema = Permutation(secret.encode(), backwards), StructType.fromDDL(_REWRITTEN)
@@ -44,7 +44,8 @@ def _rewritten(secret: str, backwards: bool) -> Column:
         parts = [pa.array([], arrow_type)]
         for rows in text_slices(texts):
             results = (rewrite(text, permutation) for text in texts[rows].to_pylist())
-            parts.append(pa.array([(t if spans else None, spans) for t, spans in results], arrow_type))
+            changes = [(text if spans else None, spans) for text, spans in results]
+            parts.append(pa.array(changes, arrow_type))
         return pa.concat_arrays(parts)
 
     suspect = F.when(F.col("text").rlike("[0-9@]"), F.make_valid_utf8("text")).otherwise("")
@@ -52,13 +53,13 @@ def _rewritten(secret: str, backwards: bool) -> Column:
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
-    """Per row of ``docs``: doc_id, the new ``text``, and ``spans`` (kind, start, end) in both texts.
+    """Per row of ``docs``: doc_id, the new ``text``, and ``spans`` (kind, start, end).
 
     Numbers with a wrong check digit and dates that do not exist are left alone. Positions count
     code points from 0, the end exclusive.
 
     Texts of any length are rewritten whole; a null or empty one stays so and has no spans. Repeated
-    rows and rows with a null or shared id are each answered on their own. Other columns are ignored.
+    rows and those with a null or shared id are answered one by one. Other columns are ignored.
     """
     return docs.select("doc_id", "text", _rewritten(secret, False).alias("new")).select(
         "doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans"

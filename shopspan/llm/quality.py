@@ -46,9 +46,9 @@ def fit_quality_model(
 ) -> LineCRF:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, quality) marks 1 or 0.
 
-    The sample is at most ``sample_documents`` of them, drawn by a hash of the id, less those of more
-    than ``sample_lines`` lines. Null labels, blank texts and rows without an id teach nothing, and
-    of two labels for one id the lower counts. With nothing to learn, every line gets ½.
+    The sample is at most ``sample_documents`` of them, drawn by a hash of the id, less those of
+    more than ``sample_lines`` lines. Null labels, blank texts and rows without an id teach nothing,
+    and of two labels for one id the lower counts. With nothing to learn, every line gets ½.
     """
     docs, place = id_and_text(docs), F.xxhash64("doc_id")
     chosen = (
@@ -83,8 +83,8 @@ def score_quality(docs: DataFrame, model: LineCRF) -> DataFrame:
     A line's score is its chance of being good given the whole text, and the document's is the mean
     of those, weighted by the lines' lengths. Only the text is read.
 
-    A null, empty or blank text scores 0, and a text of any length is scored whole. Repeated rows and
-    rows with a null or shared id are each answered on their own. Other columns are ignored.
+    A null, empty or blank text scores 0, and a text of any length is scored whole. Repeated rows
+    and rows with a null or shared id are each answered on their own. Other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,4 +100,5 @@ def score_quality(docs: DataFrame, model: LineCRF) -> DataFrame:
                 }
             )
 
-    return id_and_text(docs).mapInArrow(score, "doc_id long, score double, line_scores array<double>")
+    schema = "doc_id long, score double, line_scores array<double>"
+    return id_and_text(docs).mapInArrow(score, schema)

@@ -1,7 +1,6 @@
 """Linear support vector machines on hashed letter n-grams, and their one-versus-one vote."""
 
 from itertools import combinations
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ FEATURES = 1 << _FEATURE_BITS
 
 _MIXER = np.uint32(0x9E3779B1)
 _LETTER_OR_SPACE = np.array(
-    [byte if byte > 127 or chr(byte) in ascii_letters else ord(" ") for byte in range(256)], np.uint8
+    [byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
 )
 _COST = 1.0
 _MAX_EPOCHS = 20

@@ -92,6 +92,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
-    rows, langs = by_id(language_predictions(spark, data_dir)), sample_column(data_dir, "documents", "lang")
+    rows = by_id(language_predictions(spark, data_dir))
+    langs = sample_column(data_dir, "documents", "lang")
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == lang for row, lang in zip(rows, langs) if row.held_out]) > 0.97

@@ -14,14 +14,15 @@ ADDRESS = "made.up@example.com"
 def _stage_results(spark, source_dir, tmp_path, docs):
     link_tables(source_dir, tmp_path / "data", "benchmark")
     corpus_pipeline.run(spark, land(tmp_path / "data", "documents", docs), str(tmp_path))
-    return [read_parquet(spark, f"{tmp_path}/{name}").toArrow() for name, _ in corpus_pipeline.STAGES]
+    paths = (f"{tmp_path}/{name}" for name, _ in corpus_pipeline.STAGES)
+    return [read_parquet(spark, path).toArrow() for path in paths]
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tiny_dir, tmp_path):
     sample = pq.read_table(f"{tiny_dir}/documents.parquet")
     vocabulary = " ".join(r["text"] for r in sample.to_pylist() if r["lang"] == "en").split()
     vocabulary = [word for word in vocabulary if word.isalpha()]
-    clean, leaky, private, long = (" ".join(vocabulary[n::step]) for n, step in enumerate([97, 89, 83, 2]))
+    clean, leaky, private, long = (" ".join(vocabulary[::step]) for step in (97, 89, 83, 2))
     planted = {
         "clean": clean,
         "very long": long,
@@ -42,8 +43,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tiny_dir, tmp_p
     *kept, packed = _stage_results(spark, tiny_dir, tmp_path, docs)
     assert all(table.schema.names == docs.schema.names for table in kept)
     ids = [set(table["doc_id"].to_pylist()) for table in (docs, *kept, packed)]
-    dropped = [{names[i] for i in before - after if i in names} for before, after in zip(ids, ids[1:])]
-    assert dropped == [{"no text", "empty", "no letters"}, {"copy", "near copy"}, {"leak"}, set(), set()]
+    dropped = [{names[i] for i in (old - new) & names.keys()} for old, new in zip(ids, ids[1:])]
+    assert dropped[0] == {"no text", "empty", "no letters"}
+    assert dropped[1:] == [{"copy", "near copy"}, {"leak"}, set(), set()]
     assert len(ids[-1]) > 0.8 * len(sample) and ids[-1] == ids[-2] and None not in ids[2]
 
     texts = {names.get(row["doc_id"]): row["text"] for row in kept[-1].to_pylist()}

@@ -29,10 +29,8 @@ def _junk(seed, count):
 @pytest.fixture(scope="module")
 def training(spark):
     """Made-up prose labelled 1, and junk under a short heading labelled 0."""
-    texts = [
-        "\n".join([prose(n, 3), *((prose if n % 2 else _junk)((n, i), 30) for i in range(n % 5 + 1))])
-        for n in range(200)
-    ]
+    bodies = ([(_junk, prose)[n % 2]((n, i), 30) for i in range(n % 5 + 1)] for n in range(200))
+    texts = ["\n".join([prose(n, 3), *lines]) for n, lines in enumerate(bodies)]
     return documents(spark, texts), [(n, n % 2) for n in range(200)]
 
 
@@ -60,7 +58,8 @@ def test_gradients_equal_finite_differences():
     model = LineCRF(np.zeros(2), np.ones(2), draw.normal(size=9), np.array(0.7))
 
     def loss():
-        good, _, weights = _labellings(model.inputs(features, lengths) @ model.weights, model.coupling)
+        scores = model.inputs(features, lengths) @ model.weights
+        good, _, weights = _labellings(scores, model.coupling)
         return -np.log(weights[((2 * good - 1) * labels >= 0).all(axis=1)].sum() / weights.sum())
 
     for name, gradient in model.gradients(features, lengths, labels).items():
@@ -90,7 +89,8 @@ def test_odd_rows(spark, model):
     rows = by_id(score_quality(documents(spark, texts, [*range(8), 8, 8, None]), model))
     assert [row[1:] for row in rows[: len(BLANK_TEXTS)]] == [(0.0, [])] * len(BLANK_TEXTS)
     assert all(0 <= row.score <= 1 for row in rows) and len(rows[7].line_scores) == 20_000
-    assert [row.score for row in rows[8:]] == pytest.approx([rows[8].score] * 3) and rows[8].score < 0.5
+    assert [row.score for row in rows[8:]] == pytest.approx([rows[8].score] * 3)
+    assert rows[8].score < 0.5
 
 
 def test_stray_labels_and_partitions_do_not_change_the_model(spark, training, model):
