@@ -11,7 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROWS_PER_TASK = "spark.shopspan.rowsPerTask"
-_MAX_TASKS_PER_CORE = 32
+_STEPS_AT_ONCE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,13 +61,12 @@ def rows_per_task(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int) -> int:
     """One task per core, or as few or as many as it takes to keep a task's rows within limits."""
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(min(cores, math.ceil(rows / at_least)), math.ceil(rows / at_most), 1)
-    return min(wanted, cores * _MAX_TASKS_PER_CORE)
+    return max(min(cores, math.ceil(rows / at_least)), math.ceil(rows / at_most), 1)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's small stages don't idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, ship_with_tasks
+from shopspan.execution import materialize, measure, ship_with_tasks
 from shopspan.operators import blocks
 from shopspan.operators.block_search import by_kind, coordinates, distinct_positions, sums_within
 from shopspan.operators.blocks import TILE, Answer, Search
 from shopspan.operators.lookup import Lookup, repeat_per_value
+from shopspan.sources.buckets import Bucketed, bucket_of
+from shopspan.sources.publishing import publish
 
 ship_with_tasks(__name__)
 
@@ -107,17 +109,42 @@ class RadiusCounter:
         spot = [*self._tally.labels, "x", "y"]
         sums = (F.sum(weight or F.lit(1)).alias(name) for weight, name in self._tally.sums.items())
         self._spots = Lookup(targets.dropna(subset=spot).groupBy(*spot).agg(*sums))
+        self._by_tile: Bucketed | None = None
+
+    def store_by_tile(self, path: str) -> None:
+        """Prepare for many small calls of ``count``, which then read only their own tiles' spots.
+
+        Spots that are few enough to be broadcast are left as they are.
+        """
+
+        def write(folder: str) -> None:
+            spots = self._tiled_spots()
+            self._by_tile = Bucketed.write(spots, folder, [TILE], self._spots.row_count)
+
+        if not blocks.can_broadcast(self._spots, self._spots_per_block):
+            publish(self._spots.table.sparkSession, path, write)
+
+    def kind_count(self) -> int:
+        return self._spots.table.select(self._kind).distinct().count()
 
     def count(self, probes: DataFrame) -> DataFrame:
         """Count the targets of each probe's own ``kind`` and up to its ``day``, where named."""
         search = Search(self._tally.answer_own_kind, self._tally.fields)
         if blocks.can_broadcast(self._spots, self._spots_per_block):
             return blocks.search_broadcast(probes, self._spots, search)
-        by = [self._kind] if self._kind else []
-        return self._search_tiles(self._tiled(probes), self._tiled_spots(), search, by)
+        probes, spots = self._tiled(probes), self._tiled_spots()
+        if self._by_tile:
+            touched = F.collect_set(bucket_of([TILE], self._by_tile.buckets))
+            probes, seen = measure(probes, touched=touched)
+            paths = self._by_tile.paths(seen["touched"])
+            spots = probes.sparkSession.read.schema(spots.schema).parquet(*paths)
+        return self._search_tiles(probes, spots, search, by=[self._kind] if self._kind else [])
 
     def count_per_kind(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and ``kind`` of target. Rows multiply only after any shuffle."""
+        """One row per probe and ``kind`` of target.
+
+        Rows multiply only after any shuffle, so all those of a probe lie in one partition.
+        """
         kinds = self._spots.table.select(self._kind)
         search = Search(self._tally.answer_per_kind, f"{kinds.schema.toDDL()},{self._tally.fields}")
         if blocks.can_broadcast(self._spots, self._spots_per_block):

@@ -25,7 +25,8 @@ class SavedMaster:
     """A master table on disk. ``outcome`` tells what the last change did to each row."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{MASTER_SCHEMA}, outcome string", MASTER_KEY)
+        schema = f"{MASTER_SCHEMA}, outcome string"
+        self._table = KeyedTable(spark, path, schema, MASTER_KEY, found_by=["bas_id"])
 
     def exists(self) -> bool:
         return not self._table.is_empty()

@@ -25,6 +25,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def signature(spark: SparkSession, uri: str) -> str:
+    """A file's address, length and time of change, which differ once it is rewritten."""
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(location)
+    return f"{uri} {status.getLen()} {status.getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)

@@ -1,47 +1,38 @@
-"""A Parquet table that takes upserts batch by batch.
+"""A Parquet table that takes upserts batch by batch, at a cost in proportion to the batch.
 
-Every batch is a folder of changed rows, and readers pick each key's latest version, so a write
-costs in proportion to the batch and not to the table. Now and then a batch is written together with
-all that came before it, and readers start from there. A batch counts only once it is published: a
-job may stop at any moment and write the same batch again.
+Every batch is a folder of changed rows, and readers pick each key's latest version. Whenever a few
+folders of about the same size have gathered they are merged into hash buckets, so a row is written
+again only a logarithmic number of times, and looking up a batch's keys reads only their buckets.
+A batch lists the folders in force after it, and counts only once it is published: a job may stop
+at any moment and write the same batch again.
 """
 
+import json
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopspan.execution import rows_per_task
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.versions import latest_per_key
 from shopspan.sources import files
+from shopspan.sources.buckets import Bucketed, bucket_of
 from shopspan.sources.publishing import current_folders, publish
 from shopspan.sources.tables import empty_frame
 
-_CHANGES, _WHOLE = "changes", "whole"
-
-
-class _Batch(NamedTuple):
-    number: int
-    content: str
-    folder: str
-
-
-def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The range of the leading key lets the scan skip whole files before the exact match."""
-    leading = keys.columns[0]
-    wanted = Lookup(keys.distinct(), low=F.min(leading), high=F.max(leading))
-    in_range = rows.where(F.col(leading).between(wanted.totals["low"], wanted.totals["high"]))
-    return wanted.join(in_range, keys.columns, "semi")
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``, for one writer at a time.
+    """The table at ``path``, for one writer at a time. It is listed once, when first used.
 
     Of a key's rows the one with the greatest ``version`` counts, then the one written last.
+    ``found_by`` names the key columns by which rows are looked up, if not all of them.
     """
 
     spark: SparkSession
@@ -49,50 +40,68 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str] = ()
-    compact_after: int = 16
-
-    def _finished(self) -> list[_Batch]:
-        batches = []
-        for path, folder in current_folders(self.spark, f"{self.path}/batch=*/*").items():
-            number, content = path.rpartition("/batch=")[2].split("/")
-            batches.append(_Batch(int(number), content, folder))
-        return sorted(batches)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        batches = [batch for batch in self._finished() if before is None or batch.number < before]
-        start = max((batch.number for batch in batches if batch.content == _WHOLE), default=0)
-        return [batch.folder for batch in batches if batch.number >= start]
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.version, "batch"])
+    found_by: Sequence[str] = ()
+    compact_after: int = 4
+
+    @cached_property
+    def _finished(self) -> list[tuple[int, str]]:
+        """The number and folder of each finished batch, in order."""
+        published = current_folders(self.spark, f"{self.path}/batch=*/changes")
+        numbers = (int(path.split("/")[-2].removeprefix("batch=")) for path in published)
+        return sorted(zip(numbers, published.values()))
+
+    def _parts(self, before: int | None) -> list[Bucketed]:
+        earlier = bisect_left(self._finished, (math.inf if before is None else before,))
+        if not earlier:
+            return []
+        listed = json.loads(files.read_text(self.spark, f"{self._finished[earlier - 1][1]}/_PARTS"))
+        return [Bucketed(**part | {"folder": self.path + part["folder"]}) for part in listed]
+
+    def _current(self, parts: list[Bucketed], among: DataFrame | None = None) -> DataFrame:
+        schema, wanted, touched = f"{self.schema}, batch bigint", None, None
+        found_by = list(self.found_by or self.keys)
+        if parts and among is not None:
+            fields = StructType.fromDDL(self.schema)
+            bucket = bucket_of(found_by, max(part.buckets for part in parts))
+            typed = among.to(StructType([fields[name] for name in found_by]))
+            wanted = Lookup(typed.distinct(), touched=F.collect_set(bucket))
+            touched = wanted.totals["touched"]
+        paths = [path for part in parts for path in part.paths(touched)]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = wanted.join(rows, found_by, "semi") if wanted else rows
+        return latest_per_key(rows, self.keys, [*self.version, "batch"]) if parts[1:] else rows
+
+    def _due_for_merging(self, parts: list[Bucketed]) -> list[Bucketed]:
+        """Enough folders of one order of size, or else a large batch that has no buckets yet."""
+        alike: dict[int, list[Bucketed]] = {}
+        for part in sorted(parts, key=lambda part: part.rows):
+            alike.setdefault(int(math.log(part.rows, self.compact_after)), []).append(part)
+        limit = 2 * rows_per_task(self.spark)
+        too_large = [part for part in parts if part.rows > limit * part.buckets]
+        return next((some for some in alike.values() if len(some) >= self.compact_after), too_large)
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been finished, or none ``before`` the given one."""
-        return not self._live_folders(before)
+        return not self._finished or (before is not None and self._finished[0][0] >= before)
 
     def next_batch(self) -> int:
-        return max((batch.number + 1 for batch in self._finished()), default=0)
+        return self._finished[-1][0] + 1 if self._finished else 0
 
     def finished_labels(self) -> set[str]:
-        return {files.read_text(self.spark, f"{batch.folder}/_LABEL") for batch in self._finished()}
+        return {files.read_text(self.spark, f"{folder}/_LABEL") for _, folder in self._finished}
 
     def read_with_batch(
         self, before: int | None = None, among: DataFrame | None = None
     ) -> DataFrame:
         """Like ``read``, with the number of the ``batch`` that last wrote each row."""
-        schema = f"{self.schema}, batch bigint"
-        folders = self._live_folders(before)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if among is not None:
-            rows = _only_matching(rows, among)
-        return self._resolve(rows) if len(folders) > 1 else rows
+        return self._current(self._parts(before), among)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a batch.
 
-        ``among`` holds values of some of the key columns; other rows are dropped at the scan.
+        ``among`` holds values of the columns ``found_by``; only their buckets are read.
         """
         return self.read_with_batch(before, among).drop("batch")
 
@@ -100,14 +109,26 @@ class KeyedTable:
         """Merge rows, at most one per key, as batch number ``batch``, unless that is finished."""
         if batch < self.next_batch():
             return
-        rows, content = rows.to(StructType.fromDDL(self.schema)), _CHANGES
-        if len(self._live_folders(batch)) >= self.compact_after:
-            everything = self.read_with_batch(batch).union(rows.withColumn("batch", F.lit(batch)))
-            # In key order, so that later batches can skip most of its files.
-            rows, content = self._resolve(everything).drop("batch").orderBy(*self.keys), _WHOLE
-
-        def write(folder: str) -> None:
-            rows.write.parquet(folder)
+        rows = rows.to(StructType.fromDDL(self.schema)).withColumn("batch", F.expr(f"{batch}L"))
+        parts, found_by = self._parts(batch), self.found_by or self.keys
+        due = self._due_for_merging(parts)
+        parts = [part for part in parts if part not in due]
+
+        def write_merged(folder: str) -> None:
+            expected = sum(part.rows for part in due)
+            parts.append(Bucketed.write(self._current(due), folder, found_by, expected))
+
+        def write_changes(folder: str) -> None:
+            parts.append(Bucketed.write(rows, folder, found_by, expected=0))
+            listed = [
+                asdict(part) | {"folder": part.folder.removeprefix(self.path)}
+                for part in parts
+                if part.rows
+            ]
+            files.write_text(self.spark, f"{folder}/_PARTS", json.dumps(listed))
             files.write_text(self.spark, f"{folder}/_LABEL", label)
 
-        publish(self.spark, f"{self.path}/batch={batch}/{content}", write)
+        if due:
+            publish(self.spark, f"{self.path}/batch={batch}/merged", write_merged)
+        folder = publish(self.spark, f"{self.path}/batch={batch}/changes", write_changes)
+        self._finished.append((batch, folder))

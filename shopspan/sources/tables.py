@@ -8,6 +8,13 @@ from pyspark.sql.types import StructType
 from shopspan.execution import spread
 from shopspan.sources import files
 
+# A backlog is worked off in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 256
+
+_LANDED_PAGES = """
+    page_id bigint, crawl_id bigint, service string, page_no int, page_size int,
+    fetched_at timestamp, payload string"""
+
 SCHEMAS = {
     "permits": """
         ledger_no bigint, mgtno string, bplcnm string, uptaenm string, trdstatenm string,
@@ -16,9 +23,8 @@ SCHEMAS = {
     "portal_stores": """
         item_no bigint, bizesid string, bizesnm string, indslclscd string, lon double,
         lat double""",
-    "api_pages": """
-        page_id bigint, crawl_id bigint, service string, page_no int, page_size int,
-        fetched_at timestamp, payload string""",
+    "api_pages": _LANDED_PAGES,
+    "area_pages": _LANDED_PAGES,
     "area_sales": """
         stdr_yyqu_cd string, trdar_cd string, svc_induty_cd string, thsmon_selng_amt string""",
     "area_traffic": """
@@ -33,6 +39,7 @@ SCHEMAS = {
         id bigint, store_name string, business_type string, address string, lon double,
         lat double, open_date date, close_date date, is_closed boolean""",
     "poi": "id bigint, poi_type string, poi_name string, lon double, lat double, metadata string",
+    "poi_dates": "poi_id bigint, open_date date, close_date date",
     "predict_requests": """
         request_id bigint, requested_at timestamp, lat double, lng double, business_type string""",
     "pages": "page_id bigint, url string, html string",
@@ -85,12 +92,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of the files that land in it."""
     require_tables(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a glob; as a glob, the name may be a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -12,7 +12,7 @@ from shopspan.plans.collection.ledger import HAS_PERMIT_NUMBER, PERMIT_VERSION,
 from shopspan.plans.collection.stores import permit_is_closed
 from shopspan.plans.geography.districts import read_districts
 from shopspan.sources.keyed_table import KeyedTable
-from shopspan.sources.tables import stream_table
+from shopspan.sources.tables import FILES_PER_BATCH, stream_table
 from shopspan.streaming.runner import catch_up
 
 _PERMIT_SCHEMA = """
@@ -87,7 +87,7 @@ def stream_district_counts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream ledger changes in, keeping each district's open and closed permits current."""
     folder = Output(spark, "stream_district_counts", out_dir).folder

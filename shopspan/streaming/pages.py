@@ -10,7 +10,7 @@ from shopspan.plans.collection.stores import permit_is_closed
 from shopspan.sources import pages
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.keyed_table import KeyedTable
-from shopspan.sources.tables import stream_table
+from shopspan.sources.tables import FILES_PER_BATCH, stream_table
 from shopspan.streaming.runner import catch_up
 
 _PAGE = ["crawl_id", "page_no"]
@@ -48,7 +48,7 @@ def stream_page_ingest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream permit pages in, keeping one copy of each page across retries and restarts."""
     folder = Output(spark, "stream_page_ingest", out_dir).folder

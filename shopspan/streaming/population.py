@@ -9,7 +9,7 @@ from shopspan.jobs import Output, job
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.economy.population import typed_readings
 from shopspan.sources.keyed_table import KeyedTable
-from shopspan.sources.tables import stream_table
+from shopspan.sources.tables import FILES_PER_BATCH, stream_table
 from shopspan.streaming.runner import catch_up
 
 _DAY = ["pop_date", *CELL]
@@ -26,7 +26,7 @@ class DailyPopulation:
     """Keeps the current reading of each hour in ``hourly`` and the days' summaries in ``daily``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hourly = KeyedTable(spark, f"{folder}/hourly", _HOURLY_SCHEMA, _HOUR, _VERSION)
+        self._hourly = KeyedTable(spark, f"{folder}/hourly", _HOURLY_SCHEMA, _HOUR, _VERSION, _DAY)
         self._daily = KeyedTable(spark, f"{folder}/daily", _DAILY_SCHEMA, _DAY)
 
     def __call__(self, living_pop: DataFrame, batch: int) -> None:
@@ -50,7 +50,7 @@ def stream_living_pop(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream population readings in, keeping the daily figures per cell current."""
     folder = Output(spark, "stream_living_pop", out_dir).folder

@@ -9,7 +9,7 @@ from shopspan.plans.survival.requests import rejection_reason, requested_sites
 from shopspan.plans.survival.training import City
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.publishing import is_published
-from shopspan.sources.tables import stream_table
+from shopspan.sources.tables import FILES_PER_BATCH, stream_table
 from shopspan.streaming.runner import catch_up
 
 _ANSWER_SCHEMA = """
@@ -50,7 +50,7 @@ def stream_request_scoring(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream scoring requests in, answering each exactly once and rejecting invalid ones.
 
@@ -63,6 +63,7 @@ def stream_request_scoring(
         model_dir = output.path("model")
         if not is_published(spark, model_dir):
             fit_survival_model(city.training_shops()).save(model_dir)
+    city.competitors.store_by_tile(output.path("competitors"))
     scorer = RequestScorer(spark, output.folder, city, SurvivalModel.load(spark, model_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
     catch_up(requests, scorer, output.folder)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from shopspan import cli
-from shopspan.execution import shared_folder
+from shopspan.execution import shared_folder, task_count
 from shopspan.jobs import Output, all_jobs
 from shopspan.sources.exports import read_parquet
 from tests.support import physical_plan
@@ -34,6 +34,10 @@ def test_runs_without_an_output_folder_get_their_own_in_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_no_task_gets_more_rows_than_asked_however_few_the_cores(spark):
+    assert task_count(spark, 10**9, at_least=10, at_most=1_000) == 10**6
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [

@@ -8,6 +8,7 @@ from shopspan.jobs import all_jobs
 from shopspan.plans.survival.requests import request_scoring
 from shopspan.sources import files
 from shopspan.sources.exports import read_parquet
+from shopspan.sources.tables import FILES_PER_BATCH
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, run_sql
 
 
@@ -87,3 +88,21 @@ def test_each_request_gets_the_batch_answer_exactly_once(spark, monkeypatch, dat
     assert_same_rows(
         streamed.where("NOT is_valid").select(*in_bulk.columns[1:]).distinct(), [(None,) * 6]
     )
+
+
+def test_a_backlog_is_split_into_batches_by_default(spark, tmp_path):
+    for hour in range(FILES_PER_BATCH + 1):
+        reading = {"ymd": "20240101", "hh": hour, "cell_x": 1, "cell_y": 1}
+        data_dir = land(tmp_path / "data", "living_pop", [reading])
+    daily = all_jobs()["stream_living_pop"](spark, data_dir, str(tmp_path))
+    assert daily.first().hour_count == FILES_PER_BATCH + 1
+    assert len(list(tmp_path.glob("daily/batch=*"))) == 2
+
+
+def test_many_competitors_are_read_by_tile(spark, tiny_dir, tmp_path, no_broadcast):
+    streamed = all_jobs()["stream_request_scoring"](spark, tiny_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("competitors/*/_bucket=*"))) > 1
+    assert_same_rows(
+        streamed.where("is_valid").select("request_id", "cnt_competitor_500m"),
+        run_sql(tiny_dir, "SELECT request_id, cnt_competitor_500m FROM @request_features"),
+    )
