@@ -1,7 +1,8 @@
 """Tables kept from the permit ledger: a balanced sample, the typed shops and the current state."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from shopspan.jobs import Output, job
 from shopspan.operators.projection import guess_epsg, unify_degrees
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.collection.stores import permit_is_closed
+from shopspan.sources import files
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.keyed_table import KeyedTable
-from shopspan.sources.tables import empty_frame, read_spread, read_table
+from shopspan.sources.tables import FILES_PER_BATCH, empty_frame, read_spread, read_table
 
 # The balanced sample: the oldest rows, and a slice that starts this far before the ledger's end.
 _OLD_ROWS, _LATEST_ROWS, _LATEST_LEAD = 20_000, 5_000, 20_000
@@ -149,17 +151,33 @@ def merge_permit_batches(
         table.upsert(latest_per_key(versions, table.keys, table.version), batch, label)
 
 
-def ledger_ranges(permits: DataFrame, count: int) -> dict[str, DataFrame]:
-    """The whole ledger as ``count`` ranges of ledger numbers. Labels change if the ledger grows."""
-    size, first, last = _extent(permits)
-    starts = [first + (last + 1 - first) * i // count for i in range(count + 1)]
-    return {
-        f"{low} to {high - 1} of {size} rows": permits.where(
-            F.col("ledger_no").between(low, high - 1)
-        )
-        for low, high in zip(starts, starts[1:])
-        if high > low
-    }
+def unmerged_batches(
+    permits: DataFrame, finished_labels: Iterable[str], files_per_batch: int
+) -> dict[str, DataFrame]:
+    """Labelled batches of the files of ``permits`` that are new or were rewritten since.
+
+    A label lists what its batch covers: the even or odd ledger numbers, mostly both, of each file
+    as it is now. Work that would fit one batch is done in these two halves.
+    """
+    spark = permits.sparkSession
+    done = {line for label in finished_labels for line in label.splitlines()}
+    signatures = {uri: files.signature(spark, uri) for uri in sorted(permits.inputFiles())}
+    waiting: dict[tuple[int, ...], list[str]] = {}
+    for uri, signature in signatures.items():
+        if halves := tuple(half for half in (0, 1) if f"{half} {signature}" not in done):
+            waiting.setdefault(halves, []).append(uri)
+    if len(waiting.get((0, 1), ())) <= files_per_batch:
+        whole = waiting.pop((0, 1), [])
+        waiting = {(half,): waiting.get((half,), []) + whole for half in (0, 1)}
+
+    batches = {}
+    for halves, uris in waiting.items():
+        for start in range(0, len(uris), files_per_batch):
+            some = uris[start : start + files_per_batch]
+            label = "\n".join(f"{half} {signatures[uri]}" for uri in some for half in halves)
+            rows = spark.read.schema(permits.schema).parquet(*map(unquote, some))
+            batches[label] = rows.where(F.pmod("ledger_no", F.lit(2)).isin(*halves))
+    return batches
 
 
 @job
@@ -183,14 +201,19 @@ def stores_table_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def permit_state_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge the ledger, batch by batch, into ``permit_state``: each permit's current version.
 
-    Rows without a permit number go to ``unnumbered``. A stopped run resumes in the same folder.
+    Rows without a permit number go to ``unnumbered``. Another run in the same folder goes on from
+    the last finished batch, and merges just the files that have landed or changed since.
     """
     output = Output(spark, "permit_state_upsert", out_dir)
     table = permit_state_table(spark, output.path("permit_state"))
-    batches = ledger_ranges(read_table(spark, data_dir, "permits"), batch_count)
+    permits = read_table(spark, data_dir, "permits")
+    batches = unmerged_batches(permits, table.finished_labels(), files_per_batch)
     merge_permit_batches(table, batches, output.path("unnumbered"))
     return table.read()
