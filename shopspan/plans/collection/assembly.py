@@ -1,74 +1,137 @@
 """Putting the publishers' lists together from landed pages, as tables that the other jobs read."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopspan.execution import side_by_side
+from shopspan.execution import materialize, side_by_side
 from shopspan.functions.text import parse_number
 from shopspan.jobs import Output, job
+from shopspan.operators.lookup import Lookup
 from shopspan.operators.versions import latest_per_key
+from shopspan.plans.collection.crawls import trusted_portal_pages
 from shopspan.sources import pages
 from shopspan.sources.publishing import publish
 from shopspan.sources.tables import SCHEMAS, has_table, read_spread, read_table
 
+SERVICES = {
+    "permits": pages.PERMITS,
+    "portal_stores": pages.PORTAL,
+    "area_sales": pages.AREA_SALES,
+    "area_traffic": pages.AREA_TRAFFIC,
+    "living_pop": pages.LIVING_POP,
+}
+_STORE_SERVICES = (pages.PERMITS, pages.PORTAL)
 _PAGE = ["crawl_id", "page_no"]
-# The inputs of the closure pipeline that come as files and not as pages.
-_CARRIED_OVER = ("districts", "macro_files")
+# The inputs of the closure pipeline that come as files and never as pages.
+_FILE_INPUTS = ("districts", "macro_files")
 
+# A row's number is its crawl, page and place on the page side by side, in so many digits each.
+_CRAWLS, _PAGES, _RECORDS = 10**7, 10**7, 10**4
 
-def listed_records(api_pages: DataFrame, service: pages.Service) -> DataFrame:
-    """The records of each page's last sound fetch, with their fields in lower case.
 
-    ``position`` rises, with gaps, through the crawls, their pages and the pages' records.
+def _row_number() -> Column:
+    """A number that depends on nothing but where a record stands in its crawl.
+
+    Numbers rise through crawls, pages and records. Ids too wide for that give a negative hash.
     """
-    sound = pages.parse_pages(api_pages, service).where(pages.is_sound())
-    fetches = sound.select(*_PAGE, "page_id", "fetched_at", "records")
-    in_order = latest_per_key(fetches, _PAGE, ["page_id"]).orderBy(*_PAGE)
-    return pages.page_records(in_order, "fetched_at").select(
-        (F.monotonically_increasing_id() + 1).alias("position"),
-        "fetched_at",
-        *(F.col(f"record.{field}").alias(field.lower()) for field in service.fields),
+    crawl, page, record = (F.col(name).cast("long") for name in (*_PAGE, "record_no"))
+    fits = crawl.between(0, _CRAWLS - 1) & page.between(0, _PAGES - 1) & (record < _RECORDS)
+    hashed = -1 - F.shiftrightunsigned(F.xxhash64(crawl, page, record), 1)
+    return F.when(fits, (crawl * _PAGES + page) * _RECORDS + record).otherwise(hashed)
+
+
+def listed_records(landed: DataFrame, service: pages.Service) -> DataFrame:
+    """A service's current records, with their fields in lower case and the place they came from.
+
+    Of each page the last sound fetch counts, and a portal crawl ends at its first unreadable page.
+    A subject that several crawls report on keeps the records of the one with the greatest id.
+    Repeats within that crawl stay, and so do records without a subject.
+    """
+    is_portal = service is pages.PORTAL
+    parsed = trusted_portal_pages(landed) if is_portal else pages.parse_pages(landed, service)
+    fetch = [*_PAGE, "page_id", "fetched_at"]
+    sound = parsed.where(pages.is_sound()).select(*fetch, "records")
+    records = pages.page_records(latest_per_key(sound, _PAGE, ["page_id"]), *fetch)
+    records = materialize(records.select(*fetch, "record_no", *service.record_columns()))
+
+    subject = [field.lower() for field in service.subject]
+    crawled_again = Lookup(
+        records.where(" AND ".join(f"string({name}) != ''" for name in subject))
+        .groupBy(*subject)
+        .agg(F.min("crawl_id").alias("first_crawl"), F.max("crawl_id").alias("last_crawl"))
+        .where("first_crawl < last_crawl")
     )
+    return crawled_again.join(records, subject, "anti", where=F.expr("crawl_id < last_crawl"))
 
 
-def assemble_tables(api_pages: DataFrame) -> dict[str, DataFrame]:
-    """The four paged inputs by table name. Columns that the pages do not have are null.
+def assemble_table(landed: DataFrame, name: str) -> DataFrame:
+    """The input table ``name`` with each row's ``page_id`` and ``record_no``.
 
-    A permit counts as changed when it was fetched, so a later crawl brings its newer version.
+    Columns that the pages do not have are null. A permit counts as changed when it was fetched.
     """
-    permits = listed_records(api_pages, pages.PERMITS)
-    shops = listed_records(api_pages, pages.PORTAL).withColumnRenamed("position", "item_no")
-    tables = {
-        "permits": permits.withColumnsRenamed({"position": "ledger_no", "fetched_at": "updatedt"}),
-        "portal_stores": shops.withColumns({axis: parse_number(axis) for axis in ("lon", "lat")}),
-        "area_sales": listed_records(api_pages, pages.AREA_SALES),
-        "area_traffic": listed_records(api_pages, pages.AREA_TRAFFIC),
-    }
-    return {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in tables.items()}
+    rows = listed_records(landed, SERVICES[name])
+    if name == "permits":
+        rows = rows.withColumns({"ledger_no": _row_number(), "updatedt": F.col("fetched_at")})
+    elif name == "portal_stores":
+        degrees = {axis: parse_number(axis) for axis in ("lon", "lat")}
+        rows = rows.withColumns({"item_no": _row_number(), **degrees})
+    return rows.to(StructType.fromDDL(f"{SCHEMAS[name]}, page_id bigint, record_no int"))
+
+
+def crawled_tables(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = tuple(SERVICES),
+    crawl_ids: Sequence[int] = (),
+    area_crawl_ids: Sequence[int] = (),
+) -> dict[str, DataFrame]:
+    """Paged inputs by table name, from the given crawls or else from all.
+
+    Stores come from ``api_pages``. So do the figures per area, unless there is ``area_pages``.
+    """
+    area_pages = "area_pages" if has_table(spark, data_dir, "area_pages") else "api_pages"
+
+    def assemble(name: str) -> DataFrame:
+        of_stores = SERVICES[name] in _STORE_SERVICES
+        landed = read_spread(spark, data_dir, "api_pages" if of_stores else area_pages)
+        if chosen := crawl_ids if of_stores else area_crawl_ids:
+            landed = landed.where(F.col("crawl_id").isin(*chosen))
+        return assemble_table(landed, name)
+
+    return dict(zip(names, side_by_side(spark, *(partial(assemble, name) for name in names))))
 
 
 @job
-def tables_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tables_from_pages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crawl_ids: Sequence[int] = (),
+    area_crawl_ids: Sequence[int] = (),
+) -> DataFrame:
     """Publish landed pages as ``tables``, from which the master and closure jobs can run.
 
-    A page fetched twice counts once. The district layer and the yearly series are copied along.
-    Returns the row count of each assembled table; the folder is reported as ``data_dir``.
+    A page fetched twice counts once, a later crawl replaces what it reports on again, and a row
+    keeps its number from run to run. A table that no page supplies is copied from the data folder,
+    as are the district layer and the yearly series. Returns how many rows of each table came from
+    pages; the folder is reported as ``data_dir`` and the copies as ``carried_over``.
     """
     output = Output(spark, "tables_from_pages", out_dir)
-    assembled = assemble_tables(read_spread(spark, data_dir, "api_pages"))
-    given = [name for name in _CARRIED_OVER if has_table(spark, data_dir, name)]
-    tables = assembled | {name: read_table(spark, data_dir, name) for name in given}
+    crawled = crawled_tables(spark, data_dir, tuple(SERVICES), crawl_ids, area_crawl_ids)
+    counts = (rows.selectExpr(f"'{name}'", "count(*)") for name, rows in crawled.items())
+    counts = materialize(reduce(DataFrame.union, counts).toDF("table_name", "row_count"))
+    lacking = [*(name for name, count in counts.collect() if not count), *_FILE_INPUTS]
+    given = [name for name in lacking if has_table(spark, data_dir, name)]
+    tables = crawled | {name: read_table(spark, data_dir, name) for name in given}
 
     def write(folder: str) -> None:
         paths = {name: f"{folder}/{name}.parquet" for name in tables}
         side_by_side(spark, *(partial(tables[name].write.parquet, paths[name]) for name in tables))
 
-    published = publish(spark, output.path("tables"), write)
-    output.report("data_dir", published)
-    counts = (
-        read_table(spark, published, name).selectExpr(f"'{name}'", "count(*)") for name in assembled
-    )
-    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+    output.report("data_dir", publish(spark, output.path("tables"), write))
+    output.report("carried_over", given)
+    return counts

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure
 from shopspan.functions.text import parse_number
-from shopspan.jobs import Output, job
+from shopspan.jobs import Output, job, log
 from shopspan.operators.lookup import lookup
 from shopspan.plans.collection.stores import permits_as_stores, shops_as_stores
 from shopspan.settings import FOOD_SECTOR
@@ -24,10 +24,10 @@ def ledger_rows(parsed: DataFrame, *page_columns: str) -> DataFrame:
     return records.withColumns({f.lower(): F.col("record")[f] for f in pages.PERMITS.fields})
 
 
-def listed_food_shops(api_pages: DataFrame) -> DataFrame:
-    """The food shops of portal pages, up to each crawl's first page that was never readable."""
+def trusted_portal_pages(api_pages: DataFrame) -> DataFrame:
+    """The parsed portal pages up to each crawl's first page that was never readable."""
     parsed = pages.without_sound_payloads(pages.parse_pages(api_pages, pages.PORTAL))
-    parsed = materialize(parsed.select("page_id", "crawl_id", "page_no", "outcome", "records"))
+    parsed = materialize(parsed.drop("service", "page_size", "payload", "total"))
     stops = (
         parsed.groupBy("crawl_id", "page_no")
         .agg(F.every(F.col("outcome").isin("no_answer", "not_json")).alias("unreadable"))
@@ -35,9 +35,13 @@ def listed_food_shops(api_pages: DataFrame) -> DataFrame:
         .groupBy("crawl_id")
         .agg(F.min("page_no").alias("stop"))
     )
-    trusted = lookup(parsed, stops, ["crawl_id"]).where("stop IS NULL OR page_no < stop")
+    return lookup(parsed, stops, ["crawl_id"]).where("stop IS NULL OR page_no < stop")
+
+
+def listed_food_shops(api_pages: DataFrame) -> DataFrame:
+    """The food shops of the portal pages that can be trusted."""
     return (
-        pages.page_records(trusted, "page_id", "crawl_id", "page_no")
+        pages.page_records(trusted_portal_pages(api_pages), "page_id", "crawl_id", "page_no")
         .where(F.col("record.indsLclsCd") == FOOD_SECTOR)
         .select(
             "page_id",
@@ -63,11 +67,11 @@ def collect_stores(api_pages: DataFrame) -> DataFrame:
     return stores.select(*position, *stores.drop(*position).columns)
 
 
-def missing_pages(api_pages: DataFrame) -> DataFrame:
-    """The pages that each crawl needs by its stated total but has no sound fetch of."""
+def landed_pages(api_pages: DataFrame) -> DataFrame:
+    """Per crawl and page: its ``fetches``, whether it is ``done``, and the ``total`` it states."""
     total = parse_number("total")
     stated = F.when(pages.is_sound() & (total >= 0) & (total == F.rint(total)), total)
-    landed = materialize(
+    return materialize(
         pages.skim_pages(api_pages.where("page_size >= 1"))
         .groupBy(*_CRAWL, "page_no")
         .agg(
@@ -76,6 +80,16 @@ def missing_pages(api_pages: DataFrame) -> DataFrame:
             F.max(stated).alias("total"),
         )
     )
+
+
+def overlong_crawls(landed: DataFrame) -> DataFrame:
+    """The crawls whose stated total needs more pages than a page number can count."""
+    totals = landed.groupBy(*_CRAWL).agg(F.max("total").alias("total"))
+    return totals.where(f"total / page_size > {_LAST_PAGE_NO}")
+
+
+def missing_pages(landed: DataFrame) -> DataFrame:
+    """The pages that each crawl needs by its stated total but has no sound fetch of."""
     last_page = f"least(coalesce(ceil(max(total) / page_size), 1), {_LAST_PAGE_NO})"
     # Page numbers are generated block by block, so that one long crawl spreads over many tasks.
     needed = (
@@ -83,7 +97,7 @@ def missing_pages(api_pages: DataFrame) -> DataFrame:
         .agg(F.expr(last_page).alias("last_page"))
         .where("last_page >= 1")
         .selectExpr("*", f"explode(sequence(1, last_page, {_PAGES_PER_BLOCK})) AS block")
-        .repartition(api_pages.sparkSession.sparkContext.defaultParallelism, "crawl_id", "block")
+        .repartition(landed.sparkSession.sparkContext.defaultParallelism, "crawl_id", "block")
         .selectExpr(
             *_CRAWL,
             f"explode(sequence(int(block), int(least(block + {_PAGES_PER_BLOCK - 1}, last_page))))"
@@ -153,6 +167,14 @@ def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def crawl_resume_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that stopped or faulty crawls must still fetch, with the rows to ask for."""
-    return missing_pages(read_spread(spark, data_dir, "api_pages"))
+def crawl_resume_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The pages that stopped or faulty crawls must still fetch, with the rows to ask for.
+
+    A list ends at page 2,147,483,647. Crawls that claim more go to ``overlong_crawls``, with a
+    warning.
+    """
+    landed = landed_pages(read_spread(spark, data_dir, "api_pages"))
+    path = Output(spark, "crawl_resume_list", out_dir).path("overlong_crawls")
+    if count := export_parquet(overlong_crawls(landed), path).count():
+        log.warning("the lists of %d crawls end at page %d; see %s", count, _LAST_PAGE_NO, path)
+    return missing_pages(landed)

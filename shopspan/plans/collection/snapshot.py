@@ -1,6 +1,7 @@
 """The four collected inputs, saved once so that experiments need not collect them again."""
 
 from dataclasses import dataclass, fields
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from shopspan.jobs import Output, job
 from shopspan.plans.collection.stores import unify
 from shopspan.plans.economy.population import readings_of_day
 from shopspan.plans.economy.trade_areas import of_quarter, restaurant_sales
+from shopspan.settings import STUDY_DAY, STUDY_QUARTER
 from shopspan.sources.publishing import current, publish
 from shopspan.sources.tables import read_optional
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All stores, the study quarter's sales and foot traffic, and the study day's population."""
+    """All stores, one quarter's sales and foot traffic, and one day's population."""
 
     stores: DataFrame
     sales: DataFrame
@@ -24,14 +26,16 @@ class Snapshot:
     living_pop: DataFrame
 
     @classmethod
-    def collect(cls, spark: SparkSession, data_dir: str) -> "Snapshot":
+    def collect(
+        cls, spark: SparkSession, data_dir: str, quarter: str = STUDY_QUARTER, day: date = STUDY_DAY
+    ) -> "Snapshot":
         """From the source tables; a missing one gives an empty data set with the usual columns."""
         read = partial(read_optional, spark, data_dir)
         return cls(
             stores=unify(read("permits"), read("portal_stores")),
-            sales=of_quarter(restaurant_sales(read("area_sales"))),
-            pop=of_quarter(read("area_traffic")),
-            living_pop=readings_of_day(read("living_pop")),
+            sales=of_quarter(restaurant_sales(read("area_sales")), quarter),
+            pop=of_quarter(read("area_traffic"), quarter),
+            living_pop=readings_of_day(read("living_pop"), day),
         )
 
     @classmethod
@@ -71,8 +75,14 @@ class Snapshot:
 
 
 @job
-def raw_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quarter: str = STUDY_QUARTER,
+    day: date = STUDY_DAY,
+) -> DataFrame:
     """Save the collected stores, sales, traffic and population to ``snapshot`` and describe it."""
     path = Output(spark, "raw_snapshot", out_dir).path("snapshot")
-    Snapshot.collect(spark, data_dir).save(path)
+    Snapshot.collect(spark, data_dir, quarter, day).save(path)
     return Snapshot.load(spark, path).describe()

@@ -1,6 +1,7 @@
 """Model inputs from the master table, free of columns that give the label away."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shopspan.functions.text import finite, parse_number
 from shopspan.jobs import Output, job
 from shopspan.plans.master.table import MASTER_KEY, master_with_macro
+from shopspan.settings import AS_OF, STUDY_QUARTER
 
 # Ids, names, coordinates, dates and outcomes. The end date alone would reveal who is still open.
 NEVER_FEATURES = frozenset(
@@ -61,14 +63,22 @@ def to_matrix(
     )
 
 
-def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = master_with_macro(spark, data_dir)
+def read_matrix(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, quarter: str = STUDY_QUARTER
+) -> DataFrame:
+    enriched = master_with_macro(spark, data_dir, as_of, quarter)
     return to_matrix(enriched, feature_names(enriched))
 
 
 @job
-def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    quarter: str = STUDY_QUARTER,
+) -> DataFrame:
     """The enriched master table as numeric features with the labels for closure and lifetime."""
-    matrix = read_matrix(spark, data_dir)
+    matrix = read_matrix(spark, data_dir, as_of, quarter)
     Output(spark, "feature_matrix", out_dir).report("features", feature_names(matrix))
     return matrix

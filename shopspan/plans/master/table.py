@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, side_by_side
@@ -33,14 +33,18 @@ class CityMeans:
     traffic: float = 0.0
 
     @classmethod
-    def of(cls, sales: DataFrame, traffic: DataFrame, quarter: str = STUDY_QUARTER) -> "CityMeans":
-        means = means_per_quarter(of_quarter(sales, quarter), of_quarter(traffic, quarter)).first()
+    def from_row(cls, means: Row | None) -> "CityMeans":
         return cls(means.sales_mean or 0.0, means.traffic_mean or 0.0) if means else cls()
 
+    @classmethod
+    def of(cls, sales: DataFrame, traffic: DataFrame) -> "CityMeans":
+        """From the rows of a single quarter."""
+        return cls.from_row(means_per_quarter(sales, traffic).first())
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, quarter: str = STUDY_QUARTER) -> "CityMeans":
         tables = (read_optional(spark, data_dir, name) for name in ("area_sales", "area_traffic"))
-        return cls.of(*tables, quarter)
+        return cls.of(*(of_quarter(table, quarter) for table in tables))
 
 
 def _regional(mean: float, levels: int, step: float) -> Column:
@@ -57,23 +61,27 @@ def with_open_year(stores: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return with_survival(stores, as_of).withColumn("open_year", open_year)
 
 
+def features_of_period(means: CityMeans, as_of: date) -> dict[str, Column]:
+    """The features that change with the day and the quarter for which a table is built."""
+    return {
+        "store_age": as_of.year - F.col("open_year"),
+        "avg_sales": _regional(means.sales, levels=10, step=0.05),
+        "pop_density": _regional(means.traffic, levels=7, step=0.1),
+    }
+
+
 def own_features(mapped: DataFrame, means: CityMeans, as_of: date = AS_OF) -> DataFrame:
     """The master columns that do not depend on other stores."""
-    return with_open_year(mapped, as_of).select(
-        *MASTER_KEY,
-        "store_id",
-        "store_name",
-        "is_closed",
-        F.coalesce("survival_months", F.lit(0.0)).alias("survival_months"),
-        "open_year",
-        (as_of.year - F.col("open_year")).alias("store_age"),
-        _regional(means.sales, levels=10, step=0.05).alias("avg_sales"),
-        _regional(means.traffic, levels=7, step=0.1).alias("pop_density"),
+    months = F.coalesce("survival_months", F.lit(0.0)).alias("survival_months")
+    return (
+        with_open_year(mapped, as_of)
+        .select(*MASTER_KEY, "store_id", "store_name", "is_closed", months, "open_year")
+        .withColumns(features_of_period(means, as_of))
     )
 
 
-def with_competition(rows: DataFrame) -> DataFrame:
-    """Complete ``own_features`` with what follows from the number of rows in each district.
+def with_district_counts(rows: DataFrame) -> DataFrame:
+    """Add what follows from the number of rows in each district.
 
     Counted and joined back, where a window would send the market's district to a single task.
     ``rows`` is read twice.
@@ -83,9 +91,13 @@ def with_competition(rows: DataFrame) -> DataFrame:
         "saturation": F.expr("local_competitors / greatest(store_age, 1)"),
         "sales_per_store": F.expr("avg_sales / local_competitors"),
     }
+    return lookup(rows, counts, ["bas_id"], "inner").withColumns(competition)
+
+
+def with_competition(rows: DataFrame) -> DataFrame:
+    """Complete ``own_features`` to master rows; further columns come last."""
     extra = [name for name in rows.columns if name not in MASTER_COLUMNS]
-    counted = lookup(rows, counts, ["bas_id"], "inner")
-    return counted.withColumns(competition).select(*MASTER_COLUMNS, *extra)
+    return with_district_counts(rows).select(*MASTER_COLUMNS, *extra)
 
 
 def build_master(mapped: DataFrame, means: CityMeans, as_of: date = AS_OF) -> DataFrame:

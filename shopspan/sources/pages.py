@@ -19,17 +19,34 @@ _ANY_OBJECT = "struct<unused: string>"
 
 @dataclass(frozen=True)
 class Service:
-    """The layout of one service's pages. Fields are read as text, whatever their JSON type."""
+    """The layout of one service's pages, and the fields that name the ``subject`` of a record.
+
+    Fields are read as text whatever their JSON type, except ``integers``, which must be such.
+    """
 
     name: str
     fields: tuple[str, ...]
+    subject: tuple[str, ...] = ()
+    integers: tuple[str, ...] = ()
     envelope: str | None = None
     total_member: str = "list_total_count"
     records_member: str = "row"
 
     @property
     def record_type(self) -> str:
-        return f"struct<{', '.join(f'{field}: string' for field in self.fields)}>"
+        types = dict.fromkeys(self.fields, "string") | dict.fromkeys(self.integers, "variant")
+        return f"struct<{', '.join(f'{field}: {kind}' for field, kind in types.items())}>"
+
+    def record_columns(self) -> list[Column]:
+        """The fields of the column ``record``, under their names in lower case."""
+
+        def value(field: str) -> Column:
+            raw = F.col("record")[field]
+            if field in self.integers:
+                return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast("int"))
+            return raw
+
+        return [value(field).alias(field.lower()) for field in self.fields]
 
     def body_type(self, record_type: str) -> str:
         return f"struct<{self.total_member}: string, {self.records_member}: array<{record_type}>>"
@@ -49,18 +66,30 @@ def _total_and_records(body: Column, record_type: str) -> Column:
 PERMITS = Service(
     "LOCALDATA_072405",
     ("MGTNO", "BPLCNM", "UPTAENM", "TRDSTATENM", "DTLSTATENM", "APVPERMYMD", "DCBYMD", "X", "Y"),
+    subject=("MGTNO",),
 )
 AREA_STORES = Service("VwsmTrdarStorQq", ("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD", "STOR_CO"))
 AREA_SALES = Service(
-    "VwsmTrdarSelngQq", ("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD", "THSMON_SELNG_AMT")
+    "VwsmTrdarSelngQq",
+    ("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD", "THSMON_SELNG_AMT"),
+    subject=("STDR_YYQU_CD", "TRDAR_CD", "SVC_INDUTY_CD"),
 )
 AREA_TRAFFIC = Service(
-    "VwsmTrdarFlpopQq", ("STDR_YYQU_CD", "TRDAR_CD", "TOT_FLPOP_CO", "RESDNT_POPLTN_CNT")
+    "VwsmTrdarFlpopQq",
+    ("STDR_YYQU_CD", "TRDAR_CD", "TOT_FLPOP_CO", "RESDNT_POPLTN_CNT"),
+    subject=("STDR_YYQU_CD", "TRDAR_CD"),
+)
+LIVING_POP = Service(
+    "SPOP_LOCAL_RESD_JACHI",
+    ("YMD", "HH", "CELL_X", "CELL_Y", "SPOP"),
+    subject=("YMD", "HH", "CELL_X", "CELL_Y"),
+    integers=("HH", "CELL_X", "CELL_Y"),
 )
 STATIONS = Service("subway_station_info", ("station_name", "line_num", "lon", "lat"))
 PORTAL = Service(
     "portal",
     ("bizesId", "bizesNm", "indsLclsCd", "lon", "lat"),
+    subject=("bizesId",),
     envelope="body",
     total_member="totalCount",
     records_member="items",

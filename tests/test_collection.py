@@ -3,13 +3,14 @@
 import json
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopspan.plans.collection import crawls, ledger
 from shopspan.plans.collection.assembly import tables_from_pages
 from shopspan.plans.collection.snapshot import Snapshot, raw_snapshot
 from shopspan.plans.collection.stores import with_survival
-from shopspan.plans.master.table import master_table
+from shopspan.plans.master.table import CityMeans, master_table
 from shopspan.sources.exports import read_parquet
 from shopspan.sources.tables import read_table, small_frame
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, report
@@ -145,6 +146,15 @@ def test_pages_still_to_fetch(spark, tmp_path):
     assert_same_rows(missing, [(1, 2, 3, 4, 2), (1, 3, 5, 6, 0), (2, 1, 1, 2, 0), *long_crawl])
 
 
+def test_a_crawl_with_more_pages_than_can_be_numbered_is_reported(spark, tmp_path, caplog):
+    totals = {1: 2 * (2**31 - 1), 2: 2 * (2**31 - 1) + 1}
+    pages = [(PERMITS, crawl, 1, _payload([], total)) for crawl, total in totals.items()]
+    crawls.crawl_resume_list(spark, _pages(tmp_path, *pages), str(tmp_path))
+    overlong = read_parquet(spark, f"{tmp_path}/overlong_crawls")
+    assert_same_rows(overlong, [(2, PERMITS, 2, float(totals[2]))])
+    assert "overlong_crawls" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("columns", "expected"),
     [
@@ -193,7 +203,8 @@ def test_loading_the_shop_table_again_adds_only_new_ids(spark, tmp_path):
 
 def test_permit_state_survives_a_stop_and_any_order_of_batches(spark, tiny_dir, tmp_path):
     permits = read_table(spark, tiny_dir, "permits")
-    oldest, middle, newest = ledger.ledger_ranges(permits, 3).values()
+    third = f"ledger_no * 3 DIV {permits.selectExpr('max(ledger_no) + 1').first()[0]}"
+    oldest, middle, newest = (permits.where(f"{third} = {number}") for number in range(3))
     table, aside = ledger.permit_state_table(spark, f"{tmp_path}/state"), f"{tmp_path}/unnumbered"
     failing = middle.where("raise_error('disk lost ' || ledger_no) IS NULL")
     with pytest.raises(Exception, match="disk lost"):
@@ -208,6 +219,51 @@ def test_permit_state_survives_a_stop_and_any_order_of_batches(spark, tiny_dir,
     assert_matches_sql(table.read(), tiny_dir, "permit_state_upsert")
 
 
+def _permit(number, status="영업", day=1):
+    changed = datetime(2026, 4, day, tzinfo=UTC)
+    return {"ledger_no": number, "mgtno": f"p{number}", "trdstatenm": status, "updatedt": changed}
+
+
+def test_a_permit_revised_in_place_gets_its_new_state(spark, tmp_path):
+    data_dir = land(tmp_path / "my data+%", "permits", [_permit(number) for number in range(10)])
+    state = ledger.permit_state_upsert(spark, data_dir, str(tmp_path))
+    assert state.where("is_closed = 1").isEmpty()
+    assert len(list(tmp_path.glob("permit_state/batch=*"))) == 2
+
+    revised = [_permit(n, "폐업", day=2) if n == 3 else _permit(n) for n in range(10)]
+    revised = pq.read_table(f"{land(tmp_path / 'revised', 'permits', revised)}/permits.parquet")
+    pq.write_table(revised, f"{data_dir}/permits.parquet/part-0000.parquet")
+    state = ledger.permit_state_upsert(spark, data_dir, str(tmp_path))
+    assert state.count() == 10
+    assert_same_rows(
+        state.where("is_closed = 1").select("mgtno", "updatedt"), [("p3", datetime(2026, 4, 2))]
+    )
+
+
+def test_only_the_rows_of_a_new_file_are_merged(spark, tmp_path):
+    def rows_merged_so_far():
+        ledger.permit_state_upsert(spark, f"{tmp_path}/data", str(tmp_path), files_per_batch=2)
+        return read_parquet(spark, f"{tmp_path}/permit_state/*/changes").select("ledger_no")
+
+    for first in (0, 3, 6):
+        land(tmp_path / "data", "permits", [_permit(first + number) for number in range(3)])
+    assert_same_rows(rows_merged_so_far(), [(number,) for number in range(9)])
+    land(tmp_path / "data", "permits", [_permit(9)])
+    for _ in range(2):
+        assert_same_rows(rows_merged_so_far(), [(number,) for number in range(10)])
+
+
+def test_a_snapshot_of_another_quarter_and_day(spark, tiny_dir, tmp_path):
+    raw_snapshot(spark, tiny_dir, str(tmp_path), quarter="20233", day=date(2023, 12, 27))
+    snapshot = Snapshot.load(spark, f"{tmp_path}/snapshot")
+    for rows in (snapshot.sales, snapshot.pop):
+        assert_same_rows(rows.select("stdr_yyqu_cd").distinct(), [("20233",)])
+    days = snapshot.living_pop.selectExpr("replace(trim(ymd), '-')").distinct()
+    assert_same_rows(days, [("20231227",)])
+    means = CityMeans.of(snapshot.sales, snapshot.pop)
+    assert means.sales == pytest.approx(CityMeans.read(spark, tiny_dir, "20233").sales) != 0
+
+
 def test_a_snapshot_replaces_the_last_and_outlives_its_sources(spark, tiny_dir, tmp_path):
     raw_snapshot(spark, tiny_dir, str(tmp_path))
     full = Snapshot.load(spark, f"{tmp_path}/snapshot")
