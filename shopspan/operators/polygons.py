@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
+from shopspan.execution import materialize, measure
 from shopspan.operators import crs
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.projection import unify_degrees, with_xy
@@ -162,6 +162,9 @@ class DistrictIndex:
 
         With ``how='left'`` a point inside no district keeps one row, with a null ``bas_id``.
         """
+        if not self._slabs.is_small:
+            # The join will look for hot squares first, and projecting is the costly part.
+            points = materialize(points)
         square = {"_row": self._square("y"), "_column": self._square("x")}
         in_slab = f"x > _west AND x < _east AND {_slab_of('y')} = _slab"
         inside = F.expr(f"{in_slab} AND {_IS_INSIDE}")

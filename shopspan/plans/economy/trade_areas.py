@@ -1,6 +1,6 @@
 """Sales, restaurant counts and foot traffic per trade area and quarter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.functions.text import parse_number
@@ -12,7 +12,9 @@ from shopspan.sources.exports import export_parquet
 from shopspan.sources.publishing import current
 from shopspan.sources.tables import read_spread, read_table
 
-QUARTER_SALES_SCHEMA = "area_code string, amount double, masked boolean, year_quarter string"
+QUARTER_CODE = "[0-9]{4}[1-4]"
+QUARTER_SALES_SCHEMA = "year_quarter string, area_code string, amount double, masked boolean"
+_FOLDER = "year_quarter_folder"
 _AREA_QUARTER = ["year_quarter", "area_code"]
 _PLAIN_NAMES = {
     "stdr_yyqu_cd": "year_quarter",
@@ -35,9 +37,16 @@ def typed_sales(area_sales: DataFrame) -> DataFrame:
     return area_sales.withColumnsRenamed(_PLAIN_NAMES).select(*_PLAIN_NAMES.values(), amount)
 
 
+def _folder_of(code: Column) -> Column:
+    """A quarter's own code. Malformed ones share a folder, since they may be unfit for a name."""
+    return F.when(code.rlike(rf"^{QUARTER_CODE}\z"), code).otherwise("other")
+
+
 def read_quarter_sales(spark: SparkSession, path: str, year_quarter: str) -> DataFrame:
     """One quarter of the table that ``quarter_sales`` wrote. Only that folder is scanned."""
-    table = spark.read.schema(QUARTER_SALES_SCHEMA).parquet(current(spark, path))
+    reader = spark.read.schema(f"{QUARTER_SALES_SCHEMA}, {_FOLDER} string")
+    in_folder = F.col(_FOLDER) == _folder_of(F.lit(year_quarter))
+    table = reader.parquet(current(spark, path)).where(in_folder).drop(_FOLDER)
     return table.where(F.col("year_quarter") == year_quarter)
 
 
@@ -65,9 +74,11 @@ def quarter_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None
         typed_sales(restaurant_sales(read_table(spark, data_dir, "area_sales")))
         .where("year_quarter != ''")
         .selectExpr(*_AREA_QUARTER, "amount", "amount IS NULL AS masked")
+        .withColumn(_FOLDER, _folder_of(F.col("year_quarter")))
+        .hint("rebalance", _FOLDER)
     )
     path = Output(spark, "quarter_sales", out_dir).path("quarter_sales")
-    return export_parquet(sales, path, "year_quarter")
+    return export_parquet(sales, path, _FOLDER).drop(_FOLDER)
 
 
 @job

@@ -3,12 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.execution import materialize, side_by_side
 from shopspan.functions.text import non_empty
 from shopspan.jobs import job
-from shopspan.operators.radius import RadiusCounter, Within
+from shopspan.operators.lookup import Lookup, lookup
 from shopspan.plans.collection.stores import read_stores
 from shopspan.plans.geography.coordinates import locate
 
+_SPOT = ["name", "x", "y"]
+_COUNTS = {"open_permits": 0, "closed_permits": 1}
+
+
+def with_namesakes(shops: DataFrame, permits: DataFrame, metres: float) -> DataFrame:
+    """Add the numbers of open and closed ``permits`` of the same ``name`` within ``metres``.
+
+    Both sides shrink to their distinct spots and meet in an equi-join on the name and a square as
+    wide as the circle, so even a chain's name pairs up only next-door neighbours.
+    """
+    side = max(2 * metres, 1.0)
+    tallies = (F.count_if(F.col("is_closed") == flag).alias(name) for name, flag in _COUNTS.items())
+    spots = permits.dropna(subset="name").groupBy(*_SPOT).agg(*tallies)
+    spots = spots.withColumns({f"square_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
+    ledger, shops = side_by_side(
+        shops.sparkSession,
+        lambda: Lookup(spots.withColumnsRenamed({"x": "permit_x", "y": "permit_y"})),
+        lambda: materialize(shops),
+    )
+
+    asking = shops.select(*_SPOT).dropna().distinct()
+    for axis in "xy":
+        reached = (F.floor((F.col(axis) + shift) / side) for shift in (-metres, metres))
+        asking = asking.withColumn(f"square_{axis}", F.explode(F.sequence(*reached)))
+    is_near = F.expr("hypot(x - permit_x, y - permit_y)") <= metres
+    matched = ledger.join(asking, ["name", "square_x", "square_y"], "inner", where=is_near)
+    totals = matched.groupBy(*_SPOT).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return lookup(shops, totals, _SPOT).fillna(0, list(_COUNTS))
+
 
 @job
 def source_overlap(spark: SparkSession, data_dir: str, metres: float = 10.0) -> DataFrame:
@@ -20,19 +50,12 @@ def source_overlap(spark: SparkSession, data_dir: str, metres: float = 10.0) ->
     """
     name = non_empty(F.lower(F.replace("store_name", F.lit(" "))))
     stores = locate(read_stores(spark, data_dir)).where("x IS NOT NULL").withColumn("name", name)
-    permits = stores.where("origin = 'permit'").withColumn("is_open", 1 - F.col("is_closed"))
-    shops = stores.where("origin = 'portal'").select("row_no", "store_id", "name", "x", "y")
-
-    counts = {
-        "open_permits": Within(metres, "is_open"),
-        "closed_permits": Within(metres, "is_closed"),
-    }
+    shops = stores.where("origin = 'portal'").select("row_no", "store_id", *_SPOT)
     outcome = (
         F.when(F.col("open_permits") > 0, "also_open")
         .when(F.col("closed_permits") > 0, "closed_in_ledger")
         .otherwise("only_listed")
     )
-    matched = RadiusCounter(permits, counts, kind="name").count(shops)
-    return matched.select(
-        F.col("row_no").alias("item_no"), "store_id", *counts, outcome.alias("outcome")
+    return with_namesakes(shops, stores.where("origin = 'permit'"), metres).select(
+        F.col("row_no").alias("item_no"), "store_id", *_COUNTS, outcome.alias("outcome")
     )

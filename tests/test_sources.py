@@ -6,19 +6,22 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
+from shopspan.execution import ROWS_PER_TASK
 from shopspan.plans.economy import macro
 from shopspan.plans.economy.trade_areas import quarter_sales, read_quarter_sales
 from shopspan.plans.geography.geocoding import best_answers
-from shopspan.plans.places.web import extract_poi
+from shopspan.plans.places.web import extract_poi, poi_web_extraction
 from shopspan.sources.exports import export_csv, export_parquet, read_parquet
 from shopspan.sources.geocoder import parse_geocoder_responses
 from shopspan.sources.geojson import read_geojson_districts
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.macro_csv import parse_macro_files, read_macro_folder
 from shopspan.sources.tables import SCHEMAS, small_frame
-from tests.support import assert_same_rows, land, physical_plan, report
+from shopspan.sources.web_places import POI_TYPES
+from tests.support import assert_same_rows, land, link_tables, physical_plan, report, run_sql
 
 
 def test_csv_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
@@ -67,6 +70,15 @@ def test_a_quarter_is_read_from_its_own_folder(spark, tiny_dir, tmp_path):
     assert read_quarter_sales(spark, path, "19991").isEmpty()
 
 
+def test_malformed_quarter_codes_come_back_unchanged(spark, tmp_path):
+    codes = ["20241", "9" * 300, "a/b=c", " 20241", "__HIVE_DEFAULT_PARTITION__"]
+    sales = [{"stdr_yyqu_cd": code, "svc_induty_cd": "CS100001"} for code in codes]
+    published = quarter_sales(spark, land(tmp_path / "data", "area_sales", sales), str(tmp_path))
+    assert_same_rows(published, [(code, None, None, True) for code in codes])
+    longest = read_quarter_sales(spark, f"{tmp_path}/quarter_sales", codes[1])
+    assert_same_rows(longest.select("year_quarter"), [(codes[1],)])
+
+
 class TestKeyedTable:
     SCHEMA = "key int, version int, value string"
 
@@ -101,7 +113,30 @@ class TestKeyedTable:
             table.read(), [(0, 0, "from 0"), *((key, 0, "own") for key in range(1, 6))]
         )
         folders = {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()}
-        assert folders == {"batch=3/whole", "batch=4/changes"}
+        assert folders == {"batch=3/merged", "batch=3/changes", "batch=4/changes"}
+
+    def test_small_batches_into_a_large_table_read_and_write_little(self, spark, tmp_path):
+        spark = spark.newSession()
+        spark.conf.set(ROWS_PER_TASK, 500)
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], ["version"])
+        table.upsert(spark.range(60_000).selectExpr("int(id) AS key", "0 AS version"), 0)
+        self._upsert(table, 1)
+
+        def rows_in(paths):
+            return sum(pq.read_metadata(str(path).removeprefix("file:")).num_rows for path in paths)
+
+        draw, versions = random.Random(0), {}
+        for batch in range(2, 42):
+            keys = [7, *draw.sample(range(8, 60_000), 2)]
+            stored = table.read(among=small_frame(spark, [(key,) for key in keys], "key long"))
+            assert_same_rows(stored, [(key, versions.get(key, 0), None) for key in keys])
+            assert rows_in(stored.inputFiles()) < 2_000 and len(stored.inputFiles()) < 40
+            self._upsert(table, batch, *((key, batch, None) for key in keys))
+            assert rows_in(tmp_path.glob(f"batch={batch}/**/*.parquet")) < 100
+            versions |= dict.fromkeys(keys, batch)
+        reopened = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], ["version"]).read()
+        assert reopened.count() == 60_000
+        assert_same_rows(reopened.where("version > 0").drop("value"), versions.items())
 
 
 MACRO_FILES = {
@@ -199,6 +234,29 @@ def test_only_whole_and_successful_geocoder_responses_give_a_point(spark):
     assert_same_rows(best_answers(geocodes), [("found", 37.5, 127.0)])
 
 
+def test_web_extraction_reads_nothing_but_pages(spark, tiny_dir, tmp_path):
+    poi = poi_web_extraction(spark, link_tables(tiny_dir, tmp_path, "pages")).toArrow()
+    assert poi.column_names == small_frame(spark, [], SCHEMAS["poi"]).columns
+
+
+def test_points_of_interest_written_into_pages_come_back(spark, data_dir, tmp_path):
+    # The markup is made up for the test.
+    def page(number, row):
+        kind = next((name for name, own in POI_TYPES.items() if own == row["poi_type"]), "Place")
+        geo = {"latitude": row["lat"], "longitude": row["lon"]}
+        node = json.dumps({"@type": kind, "name": row["poi_name"], "geo": geo})
+        return {"page_id": number, "html": f'<script type="application/ld+json">{node}</script>'}
+
+    pages = [page(*pair) for pair in enumerate(run_sql(data_dir, "FROM poi").to_pylist())]
+    expected = f"""
+        SELECT min(poi_type) FILTER (poi_type IN {tuple(POI_TYPES.values())}),
+               trim(regexp_replace(poi_name, '\\s+', ' ', 'g')) AS name,
+               round(lon::DECIMAL(18, 9), 5)::DOUBLE, round(lat::DECIMAL(18, 9), 5)::DOUBLE
+        FROM @placed(poi) WHERE name <> '' GROUP BY ALL"""
+    extracted = poi_web_extraction(spark, land(tmp_path, "pages", pages))
+    assert_same_rows(extracted.drop("id", "metadata"), run_sql(data_dir, expected))
+
+
 def test_places_declared_on_web_pages(spark):
     # The pages and places are made up for the test.
     def script(data):
