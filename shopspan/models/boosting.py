@@ -5,6 +5,7 @@ opening year, so merging equal rows first shrinks that input by orders of magnit
 skew of crowded districts, and leaves the loss to be minimised exactly as it was.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -17,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure, task_count
+from shopspan.execution import measure
 from shopspan.settings import SEED
 from shopspan.sources.publishing import current, publish
 
@@ -25,6 +26,11 @@ from shopspan.sources.publishing import current, publish
 _MAX_BINS = 64
 
 
+def _task_count(rows: int) -> int:
+    """Every tree level is a job of its own, so small inputs train fastest in few tasks."""
+    return math.ceil(max(math.sqrt(rows / 4_000), rows / 1_000_000, 1))
+
+
 @dataclass(frozen=True)
 class Boosting:
     trees: int
@@ -41,9 +47,11 @@ class BoostedTrees:
     @classmethod
     def _fit(cls, learner: type, merged: DataFrame, features: Sequence[str], how: Boosting) -> Self:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        examples, size = measure(
-            assembler.transform(merged).select("features", "_label", "_weight"), count=F.count("*")
-        )
+        merged, size = measure(merged, count=F.count("*"))
+        # Spark ML samples its split points by partition and position. Laid out by their values
+        # alone, the same rows give the same trees on any cluster.
+        dealt = merged.repartition(_task_count(size["count"]), *features)
+        examples = assembler.transform(dealt.sortWithinPartitions(*features, "_label"))
         estimator = learner(
             labelCol="_label",
             weightCol="_weight",
@@ -54,9 +62,7 @@ class BoostedTrees:
             checkpointInterval=5,
             seed=SEED,
         )
-        # Every tree level is a job of its own, so small inputs train fastest in few tasks.
-        tasks = task_count(merged.sparkSession, size["count"], at_least=10_000, at_most=1_000_000)
-        return cls(PipelineModel([assembler, estimator.fit(examples.repartition(tasks))]))
+        return cls(PipelineModel([assembler, estimator.fit(examples)]))
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -1,5 +1,7 @@
 """The closure classifier: the end-to-end run, its feature ranking, and scoring every store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shopspan.plans.master.table import (
     profile_years,
     read_master,
 )
+from shopspan.settings import AS_OF, STUDY_DAY, STUDY_QUARTER
 from shopspan.sources.exports import export_csv
 from shopspan.sources.tables import empty_frame, require_tables, small_frame
 
@@ -54,9 +57,10 @@ def train_on_matrix(matrix: DataFrame) -> tuple[Holdout, Classifier | None]:
     return split, Classifier.fit(split.train, features, "label_closed", CLOSURE_TREES, weight)
 
 
-def _build_and_export_master(spark: SparkSession, data_dir: str, output: Output) -> DataFrame:
-    require_tables(spark, data_dir, "districts", "permits", "portal_stores")
-    inputs = Snapshot.collect(spark, data_dir)
+def _collect_master(
+    spark: SparkSession, data_dir: str, output: Output, as_of: date, quarter: str, day: date
+) -> DataFrame:
+    inputs = Snapshot.collect(spark, data_dir, quarter, day)
     record_counts, districts, means = side_by_side(
         spark,
         inputs.row_counts,
@@ -64,8 +68,10 @@ def _build_and_export_master(spark: SparkSession, data_dir: str, output: Output)
         lambda: CityMeans.of(inputs.sales, inputs.pop),
     )
     output.report("input_records", record_counts)
+    return build_master(assign_districts(spread(inputs.stores, "row_no"), districts), means, as_of)
+
 
-    master = build_master(assign_districts(spread(inputs.stores, "row_no"), districts), means)
+def _report_and_export(master: DataFrame, output: Output) -> None:
     years = sorted(profile_years(master).collect())
     labels = {name: sum(year[f"{name}_rows"] for year in years) for name in ("open", "closed")}
     output.report("mapped_stores", {"total": sum(labels.values()), **labels})
@@ -73,22 +79,36 @@ def _build_and_export_master(spark: SparkSession, data_dir: str, output: Output)
     output.report("stores_per_year", {year.open_year: year.store_rows for year in years})
     output.report("label_counts", {0: labels["open"], 1: labels["closed"]})
     export_csv(master, output.path("master_table"))
-    return master
 
 
 @job
 def closure_prediction_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    quarter: str = STUDY_QUARTER,
+    day: date = STUDY_DAY,
 ) -> DataFrame:
-    """The main job: from raw store records to a saved master table and an evaluated classifier.
+    """The main job: from raw store records to a saved master table and an evaluated ``model``.
 
     Returns every master row with its probability of closure and the held-out accuracy and AUC.
-    The counts at each stage, sample predictions and feature importances go to ``reports``.
+    The counts at each stage, sample predictions and feature importances go to ``reports``. Ages are
+    taken ``as_of`` a day, sales and traffic from ``quarter`` and the population from ``day``.
     """
+    require_tables(spark, data_dir, "districts", "permits", "portal_stores")
     output = Output(spark, "closure_prediction_run", out_dir)
-    master = _build_and_export_master(spark, data_dir, output)
-    enriched = macro_by_open_year(read_macro(spark, data_dir)).join(master, ["open_year"])
-    split, model = train_on_matrix(to_matrix(enriched, feature_names(enriched)))
+    master, macro = side_by_side(
+        spark,
+        lambda: _collect_master(spark, data_dir, output, as_of, quarter, day),
+        lambda: macro_by_open_year(read_macro(spark, data_dir)),
+    )
+    enriched = macro.join(master, ["open_year"])
+    _, (split, model) = side_by_side(
+        spark,
+        lambda: _report_and_export(master, output),
+        lambda: train_on_matrix(to_matrix(enriched, feature_names(enriched))),
+    )
     if model is None:
         output.report("stopped", f"{split.row_count} rows are too few to train on")
         return empty_frame(spark, _RUN_SCHEMA)
@@ -99,14 +119,17 @@ def closure_prediction_run(
         )
     )
     test = scored.where("is_test")
-    quality = {
-        "test_accuracy": metrics.accuracy(test, "is_closed"),
-        "test_auc": metrics.auc(test, "is_closed"),
-    }
-    importances = model.importances()
+    accuracy, auc, pairs, _ = side_by_side(
+        spark,
+        lambda: metrics.accuracy(test, "is_closed"),
+        lambda: metrics.auc(test, "is_closed"),
+        lambda: sample_pairs(test, "is_closed", "predicted"),
+        lambda: model.save(output.path("model")),
+    )
+    quality, importances = {"test_accuracy": accuracy, "test_auc": auc}, model.importances()
     output.report("features", model.features)
     output.report("quality", quality)
-    output.report("sample_predictions", sample_pairs(test, "is_closed", "predicted"))
+    output.report("sample_predictions", pairs)
     output.report("top_features", dict(list(importances.items())[:10]))
     output.report("macro_importance", {name: importances[name] for name in MACRO_LEVELS})
     return scored.withColumns(
@@ -115,9 +138,17 @@ def closure_prediction_run(
 
 
 @job
-def closure_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closure classifier's features by importance, with the top ten and macro levels marked."""
-    _, model = train_on_matrix(read_matrix(spark, data_dir))
+def closure_feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The closure classifier's features by importance, with the top ten and macro levels marked.
+
+    Reads nothing but the model in ``model_dir``, or first trains that of the main job.
+    """
+    if model_dir:
+        model = Classifier.load(model_dir)
+    else:
+        _, model = train_on_matrix(read_matrix(spark, data_dir))
     ranked = enumerate(model.importances().items() if model else [], 1)
     rows = [(name, share, rank, rank <= 10, name in MACRO_LEVELS) for rank, (name, share) in ranked]
     return small_frame(spark, rows, _IMPORTANCE_SCHEMA)
@@ -125,10 +156,28 @@ def closure_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def closure_batch_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    as_of: date = AS_OF,
+    quarter: str = STUDY_QUARTER,
 ) -> DataFrame:
-    """Fit the final classifier on all master rows, save it as ``model`` and score every store."""
-    rows, open_rows, closed_rows = count_labels(read_master(spark, data_dir))
+    """Give every store a closure probability, by a saved classifier or one fitted on all rows.
+
+    ``model_dir`` holds the model of this job or of the main one. Without it, the final classifier
+    is first fitted and saved as ``model``.
+    """
+    if model_dir:
+        model = Classifier.load(model_dir)
+        if set(model.features) <= set(STORE_FEATURES):
+            matrix = to_matrix(read_master(spark, data_dir, as_of, quarter), model.features)
+        else:
+            matrix = read_matrix(spark, data_dir, as_of, quarter)
+        labelled = (*MASTER_KEY, "label_closed AS is_closed")
+        return model.score(matrix).selectExpr(*labelled, "probability", "predicted")
+
+    rows, open_rows, closed_rows = count_labels(read_master(spark, data_dir, as_of, quarter))
     if open_rows + closed_rows < MIN_ROWS or not (open_rows and closed_rows):
         return empty_frame(spark, _SCORES_SCHEMA)
     path = Output(spark, "closure_batch_scoring", out_dir).path("model")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
 from shopspan.functions.sampling import is_held_out
 from shopspan.models.boosting import balancing_weight
 
@@ -18,7 +17,10 @@ STORE_KEY = ("origin", "row_no")
 
 @dataclass(frozen=True)
 class Holdout:
-    """Materialized rows with the column ``is_test``, and the counts that training needs."""
+    """Rows with the column ``is_test``, and the counts that training needs.
+
+    The split is a hash of the keys, so it is not stored. The rows are read several times.
+    """
 
     rows: DataFrame
     row_count: int
@@ -30,13 +32,9 @@ class Holdout:
         """``closed`` names the 0/1 label, if the rows are for a classifier."""
         training = ~F.col("is_test")
         is_closed = F.col(closed) == 1 if closed else F.lit(False)
-        rows, counts = measure(
-            rows.withColumn("is_test", is_held_out(*keys)),
-            row_count=F.count("*"),
-            train_count=F.count_if(training),
-            train_closed=F.count_if(training & is_closed),
-        )
-        return cls(rows, **counts)
+        rows = rows.withColumn("is_test", is_held_out(*keys))
+        counts = rows.select(F.count("*"), F.count_if(training), F.count_if(training & is_closed))
+        return cls(rows, *counts.first())
 
     @property
     def train(self) -> DataFrame:

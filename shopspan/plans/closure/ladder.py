@@ -5,11 +5,12 @@ Steps 7 and 8 classify stores by two features, then by six. Step 9 cross-validat
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import side_by_side, spread
+from shopspan.execution import materialize, side_by_side, spread
 from shopspan.jobs import Output, job
 from shopspan.models import metrics
 from shopspan.models.boosting import Boosting, Classifier, Regressor, balancing_weight
@@ -22,6 +23,7 @@ from shopspan.plans.collection.snapshot import Snapshot
 from shopspan.plans.geography.districts import assign_districts, read_districts, roll_up_blocks
 from shopspan.plans.master.features import STORE_FEATURES
 from shopspan.plans.master.table import CityMeans, build_master
+from shopspan.settings import AS_OF, STUDY_DAY, STUDY_QUARTER
 from shopspan.sources.tables import small_frame
 
 _PLAIN_TREES = Boosting(trees=100, depth=5, learning_rate=0.3)
@@ -56,19 +58,22 @@ def _final_importances(rows: DataFrame, open_rows: int, closed_rows: int) -> dic
     return Classifier.fit(rows, STORE_FEATURES, "is_closed", CLOSURE_TREES, weight).importances()
 
 
-def climb_ladder(inputs: Snapshot, districts: DistrictIndex) -> tuple[DataFrame, dict[str, float]]:
+def climb_ladder(
+    inputs: Snapshot, districts: DistrictIndex, as_of: date = AS_OF
+) -> tuple[DataFrame, dict[str, float]]:
     """The scores of all steps, and the importances of the last one's model fitted on all rows.
 
     Stores are mapped to districts once. The steps are independent and train side by side.
     """
     spark = inputs.stores.sparkSession
     means = CityMeans.of(inputs.sales, inputs.pop)
-    master = build_master(assign_districts(spread(inputs.stores, "row_no"), districts), means)
+    mapped = assign_districts(spread(inputs.stores, "row_no"), districts)
+    master = build_master(mapped, means, as_of)
     rolled_up = roll_up_blocks(master).withColumn("avg_sales", F.lit(means.sales))
     narrow = master.select(*STORE_KEY, "is_closed", "open_year", *STORE_FEATURES)
     blocks, stores, labelled = side_by_side(
         spark,
-        lambda: Holdout.draw(rolled_up, ["bas_id"]),
+        lambda: Holdout.draw(materialize(rolled_up), ["bas_id"]),
         lambda: Holdout.draw(narrow, STORE_KEY, closed="is_closed"),
         lambda: count_labels(master),
     )
@@ -93,17 +98,24 @@ def climb_ladder(inputs: Snapshot, districts: DistrictIndex) -> tuple[DataFrame,
 
 @job
 def model_ladder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    as_of: date = AS_OF,
+    quarter: str = STUDY_QUARTER,
+    day: date = STUDY_DAY,
 ) -> DataFrame:
     """Compare district-level and store-level closure models with growing feature sets.
 
-    Starts from the snapshot in ``snapshot_dir``, or first saves one as ``snapshot``.
+    Starts from the snapshot in ``snapshot_dir``, or first saves one of ``quarter`` and ``day`` as
+    ``snapshot``.
     """
     output = Output(spark, "model_ladder", out_dir)
     districts = read_districts(spark, data_dir)
     if snapshot_dir is None:
         snapshot_dir = output.path("snapshot")
-        Snapshot.collect(spark, data_dir).save(snapshot_dir)
-    scores, importances = climb_ladder(Snapshot.load(spark, snapshot_dir), districts)
+        Snapshot.collect(spark, data_dir, quarter, day).save(snapshot_dir)
+    scores, importances = climb_ladder(Snapshot.load(spark, snapshot_dir), districts, as_of)
     output.report("final_feature_importance", importances)
     return scores

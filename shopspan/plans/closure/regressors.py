@@ -50,7 +50,7 @@ def duration_regressor(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def block_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's closure rate as predicted from its number of stores alone."""
-    split = Holdout.draw(block_rollup(spark, data_dir), ["bas_id"])
+    split = Holdout.draw(materialize(block_rollup(spark, data_dir)), ["bas_id"])
     if not split.is_enough:
         return empty_frame(spark, _BLOCK_SCHEMA)
     model = Regressor.fit(split.train, ["competitor_cnt"], "closure_rate", BLOCK_TREES)

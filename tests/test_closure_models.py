@@ -1,23 +1,32 @@
 """The boosted-tree jobs: honest splits, consistent measures and held-out accuracy."""
 
 import math
+from datetime import date
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import all_jobs
 from shopspan.models.boosting import Boosting, Classifier
-from shopspan.plans.closure.classifier import closure_prediction_run
+from shopspan.plans.closure.classifier import (
+    closure_batch_scoring,
+    closure_feature_importance,
+    closure_prediction_run,
+)
+from shopspan.plans.closure.crawl_scoring import crawl_closure_scoring
 from shopspan.plans.closure.ladder import model_ladder
+from shopspan.plans.collection.assembly import tables_from_pages
 from shopspan.plans.collection.snapshot import raw_snapshot
 from shopspan.plans.master.features import STORE_FEATURES
-from shopspan.plans.master.table import MASTER_KEY
+from shopspan.plans.master.table import MASTER_KEY, MASTER_SCHEMA
+from shopspan.sources.exports import read_csv
 from shopspan.sources.publishing import current
 from shopspan.sources.tables import MissingInputError
 from tests.brute_force import auc
-from tests.support import land, link_tables, report, run_sql
+from tests.support import assert_same_rows, land, link_tables, report, run_sql
 
 TRAINING_JOBS = [
     "block_regressor",
@@ -56,8 +65,15 @@ def _rmse(actual, predicted):
     return math.sqrt(np.mean((actual - predicted) ** 2))
 
 
-def test_the_main_run(spark, data_dir, master, tmp_path):
-    rows = _with_master(closure_prediction_run(spark, data_dir, str(tmp_path)).toPandas(), master)
+@pytest.fixture(scope="module")
+def main_run(spark, data_dir, tmp_path_factory):
+    """The main job's result and its folder."""
+    folder = tmp_path_factory.mktemp("main_run")
+    return closure_prediction_run(spark, data_dir, str(folder)), folder
+
+
+def test_the_main_run(spark, master, main_run):
+    rows, out_dir = _with_master(main_run[0].toPandas(), master), main_run[1]
     test = rows[rows["is_test"]]
     _assert_a_fifth(rows["is_test"])
     assert rows["probability"].between(0, 1).all()
@@ -67,20 +83,66 @@ def test_the_main_run(spark, data_dir, master, tmp_path):
     assert np.allclose(rows["test_auc"], auc(test["is_closed"], test["probability"]))
     assert rows["test_auc"][0] > auc(test["is_closed"], test["store_age"])
 
-    assert report(tmp_path, "input_records").keys() == {"stores", "sales", "pop", "living_pop"}
-    assert report(tmp_path, "mapped_stores")["closed"] == master["is_closed"].sum()
-    assert report(tmp_path, "year_range") == [master["open_year"].min(), master["open_year"].max()]
-    assert sum(report(tmp_path, "stores_per_year").values()) == len(master)
+    assert report(out_dir, "input_records").keys() == {"stores", "sales", "pop", "living_pop"}
+    assert report(out_dir, "mapped_stores")["closed"] == master["is_closed"].sum()
+    assert report(out_dir, "year_range") == [master["open_year"].min(), master["open_year"].max()]
+    assert sum(report(out_dir, "stores_per_year").values()) == len(master)
     sizes = [
-        len(report(tmp_path, name))
+        len(report(out_dir, name))
         for name in ("sample_predictions", "top_features", "macro_importance")
     ]
     assert sizes == [10, 10, 4]
-    folder = current(spark, f"{tmp_path}/master_table")
+    folder = current(spark, f"{out_dir}/master_table")
     exported = spark.read.csv(folder, header=True, multiLine=True, escape='"')
     assert exported.columns == list(master.columns) and exported.count() == len(master)
 
 
+def test_the_saved_model_scores_and_ranks_without_training(spark, data_dir, main_run, result):
+    scored, model_dir = main_run[0], f"{main_run[1]}/model"
+    again = closure_batch_scoring(spark, data_dir, model_dir=model_dir)
+    assert_same_rows(again, scored.select(again.columns))
+    ranking = closure_feature_importance(spark, "no tables here", model_dir).toPandas()
+    assert ranking.equals(result("closure_feature_importance"))
+
+
+def test_a_crawl_is_scored_from_its_pages_and_the_saved_model(spark, data_dir, main_run, tmp_path):
+    inputs = ("api_pages", "area_pages", "districts", "macro_files")
+    crawl, model_dir = link_tables(data_dir, tmp_path / "data", *inputs), f"{main_run[1]}/model"
+    scored = crawl_closure_scoring(spark, crawl, str(tmp_path), model_dir)
+    assert report(tmp_path, "feature_importance") == Classifier.load(model_dir).importances()
+
+    tables_from_pages(spark, crawl, str(tmp_path))
+    expected = """
+        WITH records AS (
+            SELECT 'permit' AS origin, ledger_no AS row_no, page_id, record_no FROM permits
+            UNION ALL SELECT 'portal', item_no, page_id, record_no FROM portal_stores)
+        SELECT origin, page_id, record_no, bas_id, label_closed, store_age, local_competitors,
+               avg_sales, pop_density
+        FROM @feature_matrix JOIN records USING (origin, row_no)"""
+    features = scored.drop("probability", "predicted", "auc")
+    assert_same_rows(features, run_sql(report(tmp_path, "data_dir"), expected))
+    rows = scored.toPandas()
+    assert np.allclose(rows["auc"], auc(rows["is_closed"], rows["probability"]))
+    assert rows["auc"][0] > auc(rows["is_closed"], rows["store_age"]) - 0.03
+
+
+def test_the_main_run_takes_its_quarter_and_days(spark, tiny_dir, tmp_path):
+    figures = ("area_sales", "area_traffic", "living_pop")
+    link_tables(tiny_dir, tmp_path / "data", "districts", "macro_files", *figures)
+    land(tmp_path / "data", "permits", run_sql(tiny_dir, "FROM permits ORDER BY ledger_no LIMIT 4"))
+    data_dir = land(tmp_path / "data", "portal_stores", [])
+
+    def exported(**options):
+        closure_prediction_run(spark, data_dir, str(tmp_path), **options)
+        return min(read_csv(spark, f"{tmp_path}/master_table", MASTER_SCHEMA).collect())
+
+    usual = exported()
+    assert usual.avg_sales > 0 and report(tmp_path, "input_records")["living_pop"] > 0
+    other = exported(as_of=date(2030, 1, 1), quarter="20233", day=date(1999, 1, 1))
+    assert other.store_age == usual.store_age + 4 and 0 < other.avg_sales != usual.avg_sales
+    assert report(tmp_path, "input_records")["living_pop"] == 0
+
+
 @pytest.mark.parametrize("missing", ["districts", "permits"])
 def test_the_main_run_needs_districts_and_stores(spark, tiny_dir, tmp_path, missing):
     present = {"districts", "permits", "portal_stores", "macro_files"} - {missing}
@@ -161,9 +223,9 @@ def test_the_ladder_runs_from_a_snapshot_alone(spark, data_dir, master, tmp_path
     assert report(tmp_path, "final_feature_importance").keys() == set(STORE_FEATURES)
 
 
-@pytest.mark.parametrize("name", TRAINING_JOBS)
+@pytest.mark.parametrize("name", [*TRAINING_JOBS, "crawl_closure_scoring"])
 def test_nothing_is_trained_on_a_handful_of_stores(spark, tiny_dir, tmp_path, name):
-    link_tables(tiny_dir, tmp_path, "districts", "macro_files")
+    link_tables(tiny_dir, tmp_path, "districts", "macro_files", "api_pages")
     land(tmp_path, "permits", run_sql(tiny_dir, "FROM permits ORDER BY ledger_no LIMIT 4"))
     assert all_jobs()[name](spark, land(tmp_path, "portal_stores", [])).isEmpty()
 
@@ -183,3 +245,18 @@ def test_a_reloaded_classifier_knows_its_features_and_scores_alike(spark, tmp_pa
     }
     assert reloaded.score(rows).collect() == model.score(rows).collect()
     assert reloaded.score(rows).where("predicted != label").isEmpty()
+
+
+def test_the_trees_depend_on_neither_cores_nor_partitions(spark, monkeypatch):
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        rows = session.range(0, 35_000, numPartitions=cores).selectExpr(
+            "id", "hash(id) AS a", "hash(id, 1) AS b", "int(a / 2 + b / 3 > hash(id, 2)) AS label"
+        )
+        model = Classifier.fit(rows, ["a", "b"], "label", Boosting(3, depth=3, learning_rate=0.3))
+        return model.score(rows).toArrow().sort_by("id")["probability"].to_numpy()
+
+    assert np.array_equal(probabilities(2), probabilities(7))
