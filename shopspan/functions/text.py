@@ -10,7 +10,7 @@ _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _DATE = r"^ *(?:[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}) *\z"
 
 # Years outside this span, as in '00000000' and '99991231', are placeholders.
-_FIRST_YEAR, _LAST_YEAR = 1678, 2261
+FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
 def as_column(value: Column | str) -> Column:
@@ -33,7 +33,7 @@ def parse_date(text: Column | str) -> Column:
     """A real day written yyyyMMdd or yyyy-MM-dd, possibly padded with spaces; else null."""
     text = as_column(text)
     trimmed = F.trim(text)
-    in_span = (trimmed >= str(_FIRST_YEAR)) & (trimmed < str(_LAST_YEAR + 1))
+    in_span = (trimmed >= str(FIRST_YEAR)) & (trimmed < str(LAST_YEAR + 1))
     dash = F.lit("-")
     dashed = F.overlay(F.overlay(F.replace(trimmed, dash), dash, 7, 0), dash, 5, 0)
     return F.when(in_span & text.rlike(_DATE), dashed.try_cast("date"))

@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from shopspan.plans.geography.districts import district_layer, store_districts
+from shopspan.plans.master.backfill import master_backfill, read_quarter
 from shopspan.plans.master.features import to_matrix
 from shopspan.plans.master.refresh import master_table_refresh
 from shopspan.plans.master.table import master_table
 from shopspan.plans.places.stations import merge_stations
 from shopspan.sources.tables import SCHEMAS, MissingInputError, small_frame
-from tests.support import assert_matches_sql, assert_same_rows, link_tables, report, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, report, run_sql
 
 
 def test_a_missing_district_layer_stops_the_job(spark, tiny_dir, tmp_path):
@@ -53,6 +54,40 @@ def test_a_refresh_without_new_rows_keeps_everything(spark, tiny_dir):
     )
 
 
+def test_building_a_quarter_again_replaces_only_that_one(spark, tmp_path):
+    triangle = [{"x": 126.9, "y": 37.4}, {"x": 127.1, "y": 37.4}, {"x": 127.0, "y": 37.6}]
+    land(tmp_path / "data", "districts", [{"bas_id": "T1", "epsg": 4326, "rings": [triangle]}])
+    lives = [("20211130", "20240101"), ("20240101", None), (None, None)]
+    permits = [
+        {"ledger_no": number, "x": "127", "y": "37.5", "apvpermymd": opened, "dcbymd": closed}
+        for number, (opened, closed) in enumerate(lives)
+    ]
+    land(tmp_path / "data", "permits", permits)
+    land(tmp_path / "data", "portal_stores", [])
+    amounts = {"20234": "80", "20241": "90", "20245": "1", "16774": "1", "20241\n": "1"}
+    sales = [
+        {"stdr_yyqu_cd": code, "svc_induty_cd": "CS100001", "thsmon_selng_amt": amount}
+        for code, amount in amounts.items()
+    ]
+    data_dir, path = land(tmp_path / "data", "area_sales", sales), f"{tmp_path}/master_history"
+
+    def quarter(code):
+        shown = ("row_no", "is_closed", "survival_months", "store_age", "sales_per_store")
+        return read_quarter(spark, path, code).select(*shown)
+
+    assert master_backfill(spark, data_dir, str(tmp_path)).count() == 5
+    winter = [(0, 0, 25.0, 2, 40.0), (2, 1, 0.0, 3, 40.0)]
+    spring = [(0, 1, 762 / 30.44, 3, 30.0), (1, 1, 90 / 30.44, 0, 30.0), (2, 1, 0.0, 4, 30.0)]
+    assert_same_rows(quarter("20234"), winter)
+    assert_same_rows(quarter("20241"), spring)
+
+    master_backfill(spark, data_dir, str(tmp_path), "20234", as_of=date(2020, 6, 1))
+    assert_same_rows(quarter("20234"), [(2, 1, 0.0, 0, 80.0)])
+    assert_same_rows(quarter("20241"), spring)
+    with pytest.raises(ValueError, match="quarter"):
+        master_backfill(spark, data_dir, str(tmp_path), "../20234")
+
+
 def test_the_matrix_is_numeric_and_needs_its_target(spark):
     rows = small_frame(
         spark, [("3", None, -1.7), ("*", float("nan"), 2.9)], "a string, b double, months double"
