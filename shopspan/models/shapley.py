@@ -13,13 +13,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.models.survival import FEATURES, LOCATION_FEATURES, SurvivalModel, factor
-
-_SUBSETS = [frozenset(s) for size in range(len(FEATURES) + 1) for s in combinations(FEATURES, size)]
+from shopspan.models.survival import SurvivalModel, factor
 
 
 def _product(subset: frozenset[str]) -> Column:
-    return math.prod((factor(name) for name in FEATURES if name in subset), start=F.lit(1.0))
+    return math.prod(map(factor, sorted(subset)), start=F.lit(1.0))
 
 
 @dataclass(frozen=True)
@@ -35,25 +33,28 @@ class Attribution:
 
     @classmethod
     def against(cls, background: DataFrame, model: SurvivalModel) -> "Attribution":
-        means = model.with_factors(background).select(*(F.avg(_product(s)) for s in _SUBSETS))
-        mean_product = dict(zip(_SUBSETS, means.first()))
+        features = model.features
+        sizes = range(len(features) + 1)
+        subsets = [frozenset(some) for size in sizes for some in combinations(features, size)]
+        means = model.with_factors(background).select(*(F.avg(_product(s)) for s in subsets))
+        mean_product = dict(zip(subsets, means.first()))
 
         def worth(known: frozenset[str]) -> Column:
-            unknown = F.lit(mean_product[frozenset(FEATURES) - known])
+            unknown = F.lit(mean_product[frozenset(features) - known])
             return _product(known) * unknown * F.lit(model.base_months)
 
-        worths = {subset: worth(subset) for subset in _SUBSETS}
+        worths = {subset: worth(subset) for subset in subsets}
 
         def contribution(feature: str) -> Column:
-            others = len(FEATURES) - 1
+            others = len(features) - 1
             gains = (
                 (worths[known | {feature}] - worths[known]) / math.comb(others, len(known))
-                for known in _SUBSETS
+                for known in subsets
                 if feature not in known
             )
-            return sum(gains) / len(FEATURES)
+            return sum(gains) / len(features)
 
-        return cls(worths[frozenset()], {feature: contribution(feature) for feature in FEATURES})
+        return cls(worths[frozenset()], {feature: contribution(feature) for feature in features})
 
 
 def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> Dat
     attribution = Attribution.against(background, model)
 
     def entry(feature: str) -> Column:
-        value = F.col(feature) if feature in LOCATION_FEATURES else F.lit(None)
+        value = F.col(feature) if feature in model.centres else F.lit(None)
         return F.struct(
             F.lit(feature).alias("feature"),
             value.cast("double").alias("feature_value"),
@@ -70,7 +71,7 @@ def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> Dat
 
     return model.with_factors(rows).select(
         *rows.columns,
-        F.inline(F.array(*map(entry, FEATURES))),
+        F.inline(F.array(*map(entry, model.features))),
         attribution.base_months.alias("base_months"),
         "survival_months",
     )

@@ -5,14 +5,14 @@ log t and the logarithms of the location features. Frailties have a gamma prior
 rare type is pulled toward the average, a type without closures still gets a finite lifetime, and
 an unseen type is simply average. Spark ML's AFT regression offers none of this.
 
-The frailties integrate out in closed form, which leaves a concave likelihood in four parameters.
+The frailties integrate out in closed form, which leaves a concave likelihood in a few parameters.
 Newton's method maximises it in a handful of aggregations over the shops, however many types there
 are; the effects of the types stay a table throughout.
 """
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -35,15 +35,10 @@ HIGH_RISK_BELOW, LOW_RISK_FROM = 36.0, 72.0
 
 # The prior on a type's frailty weighs as much as this many closures.
 _PRIOR_CLOSURES = 2.0
-# A standard normal prior around these values keeps the fit finite on degenerate data.
-_PRIOR_CENTRE = np.array([0.0, 1.0, 0.0, 0.0])
-_PRIOR_PRECISION = np.array([0.0, 1.0, 1.0, 1.0])
 # Convergence is quadratic: after a step this small, the error is about its square.
 _STEP_TOLERANCE = 1e-4
 _MAX_PASSES = 200
 
-_TERMS = range(2 + len(LOCATION_FEATURES))
-_TERM_PAIRS = list(combinations_with_replacement(_TERMS, 2))
 _TYPE_SCHEMA = "business_type string, factor_business_type double"
 
 
@@ -69,13 +64,18 @@ class SurvivalModel:
     def is_fitted(self) -> bool:
         return self.shape is not None
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The business type, and the location features that the model was fitted on."""
+        return ("business_type", *self.centres)
+
     def with_factors(self, rows: DataFrame) -> DataFrame:
         """Add each feature's ``factor`` and the median ``survival_months``."""
         factors = {"factor_business_type": factor("business_type")} | {
             f"factor_{name}": F.exp(self.elasticities[name] * (F.log1p(name) - self.centres[name]))
-            for name in LOCATION_FEATURES
+            for name in self.centres
         }
-        median = math.prod(map(factor, FEATURES), start=F.lit(self.base_months).cast("double"))
+        median = math.prod(map(factor, self.features), start=F.lit(self.base_months).cast("double"))
         return (
             self.type_factors.join(rows, ["business_type"], null_safe=True)
             .withColumns({name: F.coalesce(value, F.lit(1.0)) for name, value in factors.items()})
@@ -127,9 +127,14 @@ class SurvivalModel:
 class _Likelihood:
     """The log-posterior of ``theta`` over a table of shops, evaluated by aggregation."""
 
-    def __init__(self, shops: DataFrame):
+    def __init__(self, shops: DataFrame, location_features: Sequence[str]):
+        # A standard normal prior around a constant hazard keeps the fit finite on degenerate data.
+        self.prior_centre = np.array([0.0, 1.0, *(0.0 for _ in location_features)])
+        self._precision = np.array([0.0, 1.0, *(1.0 for _ in location_features)])
+        self._numbers = range(len(self.prior_centre))
+        self._pairs = list(combinations_with_replacement(self._numbers, 2))
         logs = {"v1": F.log("duration")}
-        logs |= {f"v{i}": F.log1p(name) for i, name in enumerate(LOCATION_FEATURES, 2)}
+        logs |= {f"v{i}": F.log1p(name) for i, name in enumerate(location_features, 2)}
         # Centred on their means over the closures, the terms drop out of the events' sum.
         centres = {v: F.expr(f"coalesce(avg(if(event = 1, {v}, NULL)), 0)") for v in logs}
         logged, totals = measure(
@@ -152,7 +157,7 @@ class _Likelihood:
             .agg(
                 F.expr(f"sum(event) + {_PRIOR_CLOSURES}D AS observed"),
                 F.expr(f"sum(hazard) + {_PRIOR_CLOSURES}D AS expected"),
-                *(F.expr(f"sum(hazard * v{i} * v{j}) AS m{i}{j}") for i, j in _TERM_PAIRS),
+                *(F.expr(f"sum(hazard * v{i} * v{j}) AS m{i}{j}") for i, j in self._pairs),
             )
         )
 
@@ -160,22 +165,24 @@ class _Likelihood:
         """The value, the gradient and the negated Hessian."""
         sums = self.per_type(theta).selectExpr(
             "sum(observed * ln(expected)) AS value",
-            *(f"sum(observed / expected * m0{i}) AS g{i}" for i in _TERMS),
+            *(f"sum(observed / expected * m0{i}) AS g{i}" for i in self._numbers),
             *(
                 f"sum(observed / expected * (m{i}{j} - m0{i} * m0{j} / expected)) AS h{i}{j}"
-                for i, j in _TERM_PAIRS
+                for i, j in self._pairs
             ),
         ).collect()[0]
-        shape, offset = theta[1], theta - _PRIOR_CENTRE
+        shape, offset = theta[1], theta - self.prior_centre
         value = self.events * (math.log(shape) + theta[0]) - sums["value"]
-        gradient = -np.array([sums[f"g{i}"] for i in _TERMS])
+        gradient = -np.array([sums[f"g{i}"] for i in self._numbers])
         gradient[:2] += self.events, self.events / shape
-        curvature = np.array([[sums[f"h{min(i, j)}{max(i, j)}"] for j in _TERMS] for i in _TERMS])
+        curvature = np.empty((len(theta), len(theta)))
+        for i, j in self._pairs:
+            curvature[i, j] = curvature[j, i] = sums[f"h{i}{j}"]
         curvature[1, 1] += self.events / shape**2
         return (
-            value - _PRIOR_PRECISION @ offset**2 / 2,
-            gradient - _PRIOR_PRECISION * offset,
-            curvature + np.diag(_PRIOR_PRECISION),
+            value - self._precision @ offset**2 / 2,
+            gradient - self._precision * offset,
+            curvature + np.diag(self._precision),
         )
 
 
@@ -195,16 +202,21 @@ def _maximise(objective: Callable, theta: np.ndarray) -> np.ndarray:
     raise ArithmeticError(f"the survival model did not converge in {_MAX_PASSES} passes")
 
 
-def fit_survival_model(shops: DataFrame) -> SurvivalModel:
-    """Fit to ``FEATURES``, a positive ``duration`` in months and ``event`` (0: censored)."""
-    likelihood = _Likelihood(shops)
+def fit_survival_model(
+    shops: DataFrame, location_features: Sequence[str] = LOCATION_FEATURES
+) -> SurvivalModel:
+    """Fit to a positive ``duration`` in months and ``event`` (0: censored).
+
+    The inputs are ``business_type`` and ``location_features``, which are never negative.
+    """
+    likelihood = _Likelihood(shops, location_features)
     log_months, *centres = likelihood.centres
-    centres = dict(zip(LOCATION_FEATURES, centres))
+    centres = dict(zip(location_features, centres))
     if likelihood.events == 0:
         no_types = Lookup(empty_frame(shops.sparkSession, _TYPE_SCHEMA))
         return SurvivalModel(None, None, centres, dict.fromkeys(centres, 0.0), no_types)
 
-    constant_hazard = _PRIOR_CENTRE.copy()
+    constant_hazard = likelihood.prior_centre.copy()
     constant_hazard[0] = math.log(likelihood.events / likelihood.months) + log_months
     theta = _maximise(likelihood, constant_hazard)
     level, shape, *slopes = theta.tolist()
@@ -213,6 +225,6 @@ def fit_survival_model(shops: DataFrame) -> SurvivalModel:
         shape=shape,
         base_months=math.exp(log_months + (math.log(math.log(2)) - level) / shape),
         centres=centres,
-        elasticities={name: -slope / shape for name, slope in zip(LOCATION_FEATURES, slopes)},
+        elasticities={name: -slope / shape for name, slope in zip(location_features, slopes)},
         type_factors=Lookup(likelihood.per_type(theta).select("business_type", stretch)),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspan.operators.lookup import Lookup
@@ -28,3 +28,15 @@ def with_row_number(
     position = F.row_number().over(Window.partitionBy(*bucket).orderBy(*keys)) - 1
     numbered = starts.join(bucketed, bucket, "inner", null_safe=True)
     return numbered.select(*rows.columns, (F.col("_start") + position).alias(name))
+
+
+def with_rank_in_place(
+    rows: DataFrame, name: str, key: str, order: Sequence[Column | str], rows_per_key: int
+) -> DataFrame:
+    """Rank each key's rows from 1, where they are equally many and already share a partition.
+
+    Unlike a window, this does not shuffle.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rank = (position % max(rows_per_key, 1) + 1).cast("int")
+    return rows.sortWithinPartitions(key, *order).withColumn(name, rank)

@@ -1,10 +1,13 @@
 """What lies around each store: points of interest and competitors, by distance and by count."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
+from shopspan.operators.lookup import lookup
 from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
 from shopspan.operators.projection import is_placed, placed_points
 from shopspan.operators.radius import RadiusCounter, Within
@@ -12,6 +15,14 @@ from shopspan.plans.places.stations import SUBWAY
 from shopspan.sources.exports import export_parquet
 from shopspan.sources.tables import read_spread, read_table
 
+SURROUNDINGS = (
+    "dist_nearest_subway",
+    "cnt_subway_500m",
+    "dist_nearest_kindergarten",
+    "cnt_competitor_100m",
+    "cnt_supermarket_1km",
+)
+
 # Moving a competitor to the centre of a square this wide shifts it by less than 100 m.
 _DENSITY_SQUARE_M = 140.0
 
@@ -28,6 +39,13 @@ def placed_poi(spark: SparkSession, data_dir: str, *poi_types: str) -> DataFrame
     return placed_points(poi.where(F.col("poi_type").isin(*poi_types)) if poi_types else poi)
 
 
+def in_service(poi: DataFrame, poi_dates: DataFrame, day: date) -> DataFrame:
+    """The points of interest that were open on a day. One without dates always was."""
+    is_outside = ((F.col("open_date") > day) | (F.col("close_date") <= day)).eqNullSafe(True)
+    dated = poi_dates.groupBy(F.col("poi_id").alias("id")).agg(F.every(is_outside).alias("shut"))
+    return lookup(poi, dated.where("shut").select("id"), ["id"], "anti")
+
+
 def _without_self(count: str) -> Column:
     """A store that has a type is among the targets that were counted around it."""
     return F.col(count) - F.col("business_type").isNotNull().cast("int")
@@ -76,8 +94,8 @@ def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
     return counted.withColumns(others).drop("day", "gone")
 
 
-def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
-    """The five surroundings features by ``id``, for placed stores and points of interest."""
+def with_surroundings(stores: DataFrame, poi: DataFrame) -> DataFrame:
+    """Add the five ``SURROUNDINGS`` to placed stores, from those and placed points of interest."""
     distances = {"dist_nearest_subway": SUBWAY, "dist_nearest_kindergarten": "kindergarten"}
     counts = {"cnt_subway_500m": Within(500, SUBWAY), "cnt_supermarket_1km": Within(1000, "mart")}
     is_of_type = {name: (F.col("poi_type") == name).cast("int") for name in (SUBWAY, "mart")}
@@ -87,15 +105,8 @@ def surroundings_features(stores: DataFrame, poi: DataFrame) -> DataFrame:
         lambda: competitor_counter(stores, cnt_competitor_100m=100),
         lambda: RadiusCounter(amenities, counts),
     )
-    counted = nearby.count(with_competitors(stores, rivals).drop("business_type"))
-    return with_nearest_distances(counted, poi, "poi_type", distances).select(
-        "id",
-        "dist_nearest_subway",
-        "cnt_subway_500m",
-        "dist_nearest_kindergarten",
-        "cnt_competitor_100m",
-        "cnt_supermarket_1km",
-    )
+    counted = nearby.count(with_competitors(stores, rivals))
+    return with_nearest_distances(counted, poi, "poi_type", distances)
 
 
 @job
@@ -156,7 +167,7 @@ def poi_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     Stores that are not placed keep their row, with null features.
     """
     stores = placed_stores(spark, data_dir, "business_type")
-    features = surroundings_features(stores, placed_poi(spark, data_dir))
+    features = with_surroundings(stores, placed_poi(spark, data_dir)).select("id", *SURROUNDINGS)
     unplaced = read_table(spark, data_dir, "stores").where(
         ~is_placed("lon", "lat").eqNullSafe(True)
     )

@@ -36,14 +36,14 @@ def with_labels(stores: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return stores.withColumns(labels).where("duration_days > 0")
 
 
-def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_labels(read_table(spark, data_dir, "stores"))
+def read_labelled(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    return with_labels(read_table(spark, data_dir, "stores"), as_of)
 
 
 @job
 def survival_labels(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each shop's duration and event, and the bounds of its life; an open shop's has no end."""
-    return with_labels(read_table(spark, data_dir, "stores"), as_of).select(
+    return read_labelled(spark, data_dir, as_of).select(
         "id",
         "duration_days",
         "duration",

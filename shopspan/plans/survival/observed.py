@@ -1,5 +1,7 @@
 """How long shops have lasted so far, by business type, opening year and place."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shopspan.operators.projection import placed_points
 from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.surroundings import placed_poi, placed_stores
 from shopspan.plans.survival.labels import read_labelled, with_labels
+from shopspan.settings import AS_OF
 
 _PERCENTILES = [10, 25, 50, 75, 90]
 # A quantile's rank is off by at most one in this many rows.
@@ -28,9 +31,9 @@ def _known_survival(months: float) -> Column:
 
 
 @job
-def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
+def kaplan_meier(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The observed survival curve of each business type, with open shops as censored."""
-    return life_table(read_labelled(spark, data_dir), ["business_type"]).selectExpr(
+    return life_table(read_labelled(spark, data_dir, as_of), ["business_type"]).selectExpr(
         "business_type",
         "duration_days",
         "at_risk",
@@ -41,10 +44,10 @@ def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One-year and three-year survival and the median lifetime per opening year and type."""
     cohort = ["open_year", "business_type"]
-    shops = read_labelled(spark, data_dir).withColumn("open_year", F.year("open_date"))
+    shops = read_labelled(spark, data_dir, as_of).withColumn("open_year", F.year("open_date"))
     return (
         life_table(shops, cohort)
         .groupBy(*cohort)
@@ -58,10 +61,10 @@ def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def business_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How long the different business types have survived in the same 250 m cell."""
     group = [*CELL, "business_type"]
-    shops = placed_points(read_labelled(spark, data_dir).where("business_type IS NOT NULL"))
+    shops = placed_points(read_labelled(spark, data_dir, as_of).where("business_type IS NOT NULL"))
     return (
         life_table(shops.withColumns(cell_of_point()), group)
         .groupBy(*group)
@@ -98,17 +101,17 @@ def poi_closure_rates(spark: SparkSession, data_dir: str, metres: float = 250.0)
 
 
 @job
-def weibull_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def weibull_baseline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A smooth Weibull lifetime per business type, as the baseline for the survival model."""
-    return fit_weibull(read_labelled(spark, data_dir), ["business_type"])
+    return fit_weibull(read_labelled(spark, data_dir, as_of), ["business_type"])
 
 
 @job
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The spread of closed shops' lifetimes per business type, from mergeable quantile sketches."""
     shares = [pct / 100 for pct in _PERCENTILES]
     return (
-        read_labelled(spark, data_dir)
+        read_labelled(spark, data_dir, as_of)
         .where("is_closed")
         .groupBy("business_type")
         .agg(

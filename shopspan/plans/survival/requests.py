@@ -1,6 +1,6 @@
 """Answering "how long would this kind of shop last here?", for logged requests and for the map."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, side_by_side, spread
@@ -9,7 +9,7 @@ from shopspan.jobs import Output, job
 from shopspan.models.shapley import Attribution, explain
 from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
 from shopspan.operators.lookup import Lookup
-from shopspan.operators.numbering import with_row_number
+from shopspan.operators.numbering import with_rank_in_place, with_row_number
 from shopspan.operators.projection import is_placed, placed_points
 from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.stations import SUBWAY
@@ -184,20 +184,23 @@ def business_type_ranking(
     """All business types ranked by their predicted lifetime at each validly requested location."""
     city = City.read(spark, data_dir)
     points = _read_sites(spark, data_dir).withColumnRenamed("business_type", "requested_type")
-    model, candidates = side_by_side(
-        spark, lambda: _model(city, model_dir), lambda: city.describe_every_type(points)
-    )
-    longest_first = Window.partitionBy("request_id").orderBy(
-        F.desc("survival_months"), "business_type"
+    model, candidates, type_count = side_by_side(
+        spark,
+        lambda: _model(city, model_dir),
+        lambda: city.describe_every_type(points),
+        city.competitors.kind_count,
     )
-    return model.with_factors(candidates).select(
+    scored = model.with_factors(candidates).select(
         "request_id",
         F.col("business_type").alias("candidate_type"),
         (F.col("business_type") == F.col("requested_type")).alias("is_requested"),
         "cnt_competitor_500m",
         "survival_months",
-        F.row_number().over(longest_first).alias("type_rank"),
     )
+    # A request's candidates stay together unless the types were too many to broadcast.
+    together = scored if model.type_factors.is_small else scored.repartition("request_id")
+    longest_first = [F.desc("survival_months"), "candidate_type"]
+    return with_rank_in_place(together, "type_rank", "request_id", longest_first, type_count)
 
 
 @job

@@ -1,6 +1,8 @@
 """Training the survival model on the shops of a city, and what it has learned."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
 from shopspan.models.shapley import explain
-from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
+from shopspan.models.survival import FEATURES, LOCATION_FEATURES, SurvivalModel, fit_survival_model
 from shopspan.operators.radius import RadiusCounter
 from shopspan.plans.places.stations import SUBWAY
 from shopspan.plans.places.surroundings import (
@@ -19,6 +21,7 @@ from shopspan.plans.places.surroundings import (
     with_subway_distance,
 )
 from shopspan.plans.survival.labels import with_labels
+from shopspan.settings import AS_OF
 
 
 def dated_shops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,35 +56,56 @@ class City:
         """``describe`` for a new shop of each of the city's business types at each point."""
         return self.competitors.count_per_kind(with_subway_distance(points, self.stations))
 
-    def training_shops(self) -> DataFrame:
+    def training_shops(self, as_of: date = AS_OF) -> DataFrame:
         """The existing shops with their labels and features, materialized."""
         known = ("id", "open_date", "duration_days", "duration", "event")
-        shops = with_labels(self.shops).select(*known, "business_type", "x", "y")
+        shops = with_labels(self.shops, as_of).select(*known, "business_type", "x", "y")
         shops = with_competitors(with_subway_distance(shops, self.stations), self.competitors)
         return materialize(shops.select(*known, *FEATURES))
 
 
-def train_and_save(shops: DataFrame, path: str) -> SurvivalModel:
+def train_and_save(
+    shops: DataFrame, path: str, location_features: Sequence[str] = LOCATION_FEATURES
+) -> SurvivalModel:
     """Fit and save the model. What is returned is loaded from ``path``, as any later job would."""
-    fit_survival_model(shops).save(path)
+    fit_survival_model(shops, location_features).save(path)
     return SurvivalModel.load(shops.sparkSession, path)
 
 
 @job
 def survival_model_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Train and save ``model``, which predicts how long a business type survives at a location.
 
-    Open shops count as censored. Returns the saved model's predictions for the training shops, or
-    no rows if none of them has closed.
+    Open shops count as censored on ``as_of``, the day the data was taken. Returns the saved model's
+    predictions for the training shops, or no rows if none of them has closed.
     """
-    shops = City.read(spark, data_dir).training_shops()
+    shops = City.read(spark, data_dir).training_shops(as_of)
     model = train_and_save(shops, Output(spark, "survival_model_training", out_dir).path("model"))
     predicted = model.predict(shops if model.is_fitted else shops.limit(0))
     return predicted.drop("open_date", "duration_days", "business_type", "risk_level")
 
 
+@job
+def store_explanations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """How many months each feature adds to or takes from each existing shop's predicted lifetime.
+
+    The contributions are Shapley values against all these shops. Uses the model in ``model_dir``,
+    or first trains one and saves it as ``model``. A model that saw no closure explains nothing.
+    """
+    shops = City.read(spark, data_dir).training_shops()
+    if model_dir:
+        model = SurvivalModel.load(spark, model_dir)
+    else:
+        model = train_and_save(shops, Output(spark, "store_explanations", out_dir).path("model"))
+    explained = explain(model, shops if model.is_fitted else shops.limit(0), background=shops)
+    figures = ("feature_value", "contribution", "base_months", "survival_months")
+    return explained.select("id", "feature", "business_type", *figures)
+
+
 @job
 def survival_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business type, which features drive the predicted lifetime and in which direction."""
