@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
@@ -11,12 +11,11 @@ from shopspan.jobs import Job, all_jobs, log
 from shopspan.session import build_session
 from shopspan.sources.exports import export_parquet
 
-_COMMON_PARAMETERS = ("spark", "data_dir", "out_dir")
-
 
 def _own_parameters(function: Job) -> list[inspect.Parameter]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in _COMMON_PARAMETERS]
+    """Those after the session and the data folder, but for the output folder."""
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.name != "out_dir"]
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -30,10 +29,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shopspan", description="Shop survival analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -45,11 +44,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job and show its first rows. With ``--out``, all of them go to ``<out>/result``."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run a job and show its first rows. With ``--out``, all of them go to ``<out>/result``.
+
+    ``jobs`` are offered in place of the shop analytics jobs.
+    """
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
-    function = all_jobs()[options.job]
+    function = jobs[options.job]
     keywords = {p.name: getattr(options, p.name) for p in _own_parameters(function)}
     if "out_dir" in inspect.signature(function).parameters:
         keywords["out_dir"] = options.out
