@@ -4,7 +4,7 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-7
 
 
 class Adam:
@@ -18,9 +18,13 @@ class Adam:
 
     def descend(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
-        rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        # The moments are kept as decaying sums; the rate turns them into unbiased means.
+        rate *= (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
+        rate *= ((1 - _SQUARE_DECAY**self._steps) / (1 - _SQUARE_DECAY)) ** 0.5
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + _EPSILON)
+            mean *= _MEAN_DECAY
+            mean += gradient
+            square *= _SQUARE_DECAY
+            square += gradient * gradient
+            self._weights[name] -= mean * (rate / (np.sqrt(square) + _EPSILON))

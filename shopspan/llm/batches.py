@@ -80,16 +80,17 @@ def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
 
 
-def lanes_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For walking through sequences side by side: their numbers, the longest first so that those
-    still running always lead, and how many are running at each step."""
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return np.argsort(-lengths, kind="stable"), running
+def still_running(lengths: np.ndarray) -> np.ndarray:
+    """How many of the sequences have a first element, how many a second, and so on."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
 
 
 def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the first elements of consecutive sequences, lane by lane, then of the
-    second ones and so on, and how many there are of each."""
-    longest_first, running = lanes_of(lengths)
-    starts = offsets_of(lengths)[longest_first]
+    """An order for walking through consecutive sequences side by side.
+
+    Returns the positions of all first elements, then of all second ones and so on, and how many
+    there are of each. Longer sequences come first, so those still running always lead.
+    """
+    starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
+    running = still_running(lengths)
     return starts[ranges(np.zeros_like(running), running)] + owners_of(running), running

@@ -1,37 +1,56 @@
 """A gated recurrent unit (Cho et al., 2014) that predicts the next symbol of a document.
 
-The output is factored: one softmax picks the symbol's class, ``symbol // class size``, and a second
-the member of that class. Symbol 0 ends a document, and the state starts from zero after it.
+The output is factored: one softmax picks the symbol's class, and a second the member of that class.
+Symbol 0 ends a document, and the state starts from zero after it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from shopspan.llm.adam import Adam, Weights
-from shopspan.llm.batches import lanes_of, offsets_of, owners_of, ranges
+from shopspan.llm.batches import offsets_of, owners_of, ranges, still_running
 
 END = 0
 WINDOW_STEPS = 16
 
 _MAX_LANES = 384
 _MIN_UPDATES = 96
-_SCORED_AT_ONCE = 4096
+_SCORED_LANES = 1024
+_SCORED_AT_ONCE = 32_768
+_ROWS_PER_SOFTMAX = 2048
 _MAX_LOGIT = 40.0
 
 
-def initial_weights(masses: np.ndarray, hidden: int, seed: int) -> Weights:
-    """A network that predicts each symbol in proportion to ``masses``, one row per class."""
-    random = np.random.default_rng(seed)
-    classes, members = masses.shape
-    class_masses = masses.sum(axis=1)
+class Classes(NamedTuple):
+    """Each symbol's rank by frequency, and the ranks at which the classes start and end."""
+
+    ranks: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def by_frequency(cls, masses: np.ndarray, count: int) -> "Classes":
+        """Equal sums of root frequency: common symbols get small classes, which costs least."""
+        order = np.argsort(-masses, kind="stable")
+        roots = np.sqrt(masses[order]).cumsum()
+        ends = np.searchsorted(roots, np.arange(1, count) / count * roots[-1]) + 1
+        return cls(np.argsort(order).astype(np.uint16), np.unique([0, *ends, len(masses)]))
+
+
+def initial_weights(masses: np.ndarray, classes: Classes, hidden: int, seed: int) -> Weights:
+    """A network that predicts each symbol in proportion to its mass.
+
+    The output layers have a row per class and per rank, and their bias in the last column.
+    """
+    random, by_rank = np.random.default_rng(seed), masses[np.argsort(classes.ranks)]
+    by_class = np.add.reduceat(by_rank, classes.bounds[:-1])
+    within_class = by_rank / np.repeat(by_class, np.diff(classes.bounds))
     weights = {
-        "input": random.normal(0, 0.1, (3, masses.size, hidden)),
+        "input": random.normal(0, 0.1, (3, len(masses), hidden)),
         "recurrent": random.normal(0, 0.1, (3, hidden, hidden)),
-        "class": np.zeros((hidden, classes)),
-        "class_bias": np.log(class_masses / class_masses.sum()),
-        "member": np.zeros((classes, hidden, members)),
-        "member_bias": np.log(masses / class_masses[:, None]),
+        "class": np.pad(np.log(by_class / by_class.sum())[:, None], [(0, 0), (hidden, 0)]),
+        "member": np.pad(np.log(within_class)[:, None], [(0, 0), (hidden, 0)]),
     }
     # A mostly closed update gate lets the state remember from the start.
     weights["input"][0] -= 1.5
@@ -65,55 +84,65 @@ def _step(recurrent: np.ndarray, state: np.ndarray, inputs: np.ndarray) -> _Step
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    chances = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    chances *= 1 / (chances @ np.ones((chances.shape[1], 1), chances.dtype))
-    return chances
+    """Of each column, in place."""
+    if logits.max() > _MAX_LOGIT:
+        logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits *= np.reciprocal(np.add.reduce(logits))
+    return logits
 
 
 class _Prediction:
-    """Both softmaxes for many states. Rows are sorted by their target's class, which they share."""
-
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        self._weights = weights
-        self.order = np.argsort(targets, kind="stable")
-        self._states = states.take(self.order, axis=0)
-        self._classes, self._members = np.divmod(targets[self.order], weights["member"].shape[2])
-        bounds = offsets_of(np.bincount(self._classes)).tolist()
-        self._groups = list(enumerate(map(slice, bounds, bounds[1:])))
-        self._class_chances = _softmax(self._states @ weights["class"] + weights["class_bias"])
-        logits = weights["member_bias"].take(self._classes, axis=0)
-        for number, rows in self._groups:
-            logits[rows] += self._states[rows] @ weights["member"][number]
-        self._member_chances = _softmax(logits)
+    """Both softmaxes for many states, sorted by their target so that a class's lie together."""
+
+    def __init__(self, weights: Weights, classes: Classes, states: np.ndarray, targets: np.ndarray):
+        ranks = classes.ranks.take(targets)
+        order = np.argsort(ranks, kind="stable")
+        self._weights, self._bounds = weights, classes.bounds
+        self._ranks, self._places = ranks.take(order), np.empty_like(order)
+        self._places[order] = np.arange(len(order))
+        self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
+        self._states[:, :-1] = states.take(order, axis=0)
+
+    def _softmaxes(self) -> Iterator[tuple[str, slice, slice, np.ndarray, np.ndarray]]:
+        """In pieces that fit the cache: a layer, its options, the states, the options' chances in
+        each state, and where among those the targets stand."""
+        bounds, starts = self._bounds.tolist(), np.searchsorted(self._ranks, self._bounds)
+        every_row, sizes = np.arange(len(self._ranks)), np.diff(starts)
+        own_class = owners_of(sizes)
+        members = (self._ranks - self._bounds.take(own_class)) * sizes.take(own_class)
+        members += every_row - starts.take(own_class)
+        for row in range(0, len(every_row), _ROWS_PER_SOFTMAX):
+            rows = slice(row, row + _ROWS_PER_SOFTMAX)
+            chances = _softmax(self._weights["class"] @ self._states[rows].T)
+            count = chances.shape[1]
+            yield "class", slice(None), rows, chances, own_class[rows] * count + every_row[:count]
+        spans = starts.tolist()
+        for options, rows in zip(map(slice, bounds, bounds[1:]), map(slice, spans, spans[1:])):
+            if rows.stop > rows.start and options.stop > options.start + 1:
+                chances = _softmax(self._weights["member"][options] @ self._states[rows].T)
+                yield "member", options, rows, chances, members[rows]
 
     def log10_chances(self) -> np.ndarray:
         """The targets' log probabilities, in their given order."""
-        rows, logs = np.arange(len(self.order)), np.empty(len(self.order))
-        of_class = self._class_chances[rows, self._classes].astype(float)
-        logs[self.order] = np.log10(of_class * self._member_chances[rows, self._members])
-        return logs
+        product = np.ones(len(self._states))
+        for _, _, rows, chances, targets in self._softmaxes():
+            product[rows] *= chances.take(targets)
+        return np.log10(product.take(self._places))
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
-        """Of the summed cross-entropy, for the output weights and the states. Call it only once."""
-        rows = np.arange(len(self.order))
-        class_errors, member_errors = self._class_chances, self._member_chances
-        class_errors[rows, self._classes] -= 1
-        member_errors[rows, self._members] -= 1
-        ones = np.ones(len(rows), class_errors.dtype)
-        found = {name: np.zeros_like(self._weights[name]) for name in ("member", "member_bias")}
-        found |= {"class": self._states.T @ class_errors, "class_bias": ones @ class_errors}
-        by_state = class_errors @ self._weights["class"].T
-        for number, group in self._groups:
-            found["member"][number] = self._states[group].T @ member_errors[group]
-            found["member_bias"][number] = ones[group] @ member_errors[group]
-            by_state[group] += member_errors[group] @ self._weights["member"][number].T
-        restored = np.empty_like(rows)
-        restored[self.order] = rows
-        return found, by_state.take(restored, axis=0)
+        """Of the summed cross-entropy, for the output layers and for the states."""
+        found = {name: np.zeros_like(self._weights[name]) for name in ("class", "member")}
+        by_state = np.zeros_like(self._states[:, :-1])
+        for name, options, rows, errors, targets in self._softmaxes():
+            errors.ravel()[targets] -= 1
+            found[name][options] += errors @ self._states[rows]
+            by_state[rows] += errors.T @ self._weights[name][options, :-1]
+        return found, by_state.take(self._places, axis=0)
 
 
 def window_gradients(
-    weights: Weights, state: np.ndarray, previous: np.ndarray, targets: np.ndarray
+    weights: Weights, classes: Classes, state: np.ndarray, previous: np.ndarray, targets: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
     """Backpropagation through one window of steps × lanes: the gradients and the last state."""
     hidden = state.shape[1]
@@ -123,31 +152,31 @@ def window_gradients(
         steps.append(_step(weights["recurrent"], state * kept, weights["input"].take(symbols, 1)))
         state = steps[-1].after
     states = np.concatenate([step.after for step in steps])
-    gradients, by_state = _Prediction(weights, states, targets.ravel()).gradients()
+    gradients, by_state = _Prediction(weights, classes, states, targets.ravel()).gradients()
 
     by_state = by_state.reshape(goes_on.shape)
-    by_input = np.empty((3, *by_state.shape), state.dtype)
     backward = weights["recurrent"].transpose(0, 2, 1).copy()
-    gradients["recurrent"], carried = np.zeros_like(backward), 0
+    gradients |= {name: np.zeros_like(weights[name]) for name in ("input", "recurrent")}
+    cells = np.arange(weights["input"][0].size).reshape(-1, hidden)
+    by_gate, carried = np.empty((3, *state.shape), state.dtype), 0
     for t, step in reversed(list(enumerate(steps))):
-        total, by_gate = by_state[t] + carried, by_input[:, t]
+        total = by_state[t] + carried
         taken = total * step.update
-        by_gate[2] = taken * (1 - step.proposed * step.proposed)
-        by_gate[0] = taken * (step.proposed - step.after)
-        through_reset = by_gate[2] * step.reset
-        by_gate[1] = through_reset * step.recalled * (1 - step.reset)
-        by_recalled = np.stack([by_gate[0], by_gate[1], through_reset])
-        gradients["recurrent"] += step.before.T @ by_recalled
-        carried = (total - taken + (by_recalled @ backward).sum(axis=0)) * goes_on[t]
-
-    gradients["input"] = np.zeros_like(weights["input"])
-    cells = (previous.reshape(-1, 1).astype(np.intp) * hidden + np.arange(hidden)).ravel()
-    for summed, values in zip(gradients["input"], by_input):
-        np.add.at(summed.reshape(-1), cells, values.reshape(-1))
+        by_proposal = taken * (1 - step.proposed * step.proposed)
+        np.multiply(taken, step.proposed - step.after, out=by_gate[0])
+        np.multiply(by_proposal, step.reset, out=by_gate[2])
+        np.multiply(by_gate[2], step.recalled * (1 - step.reset), out=by_gate[1])
+        rows = cells.take(previous[t], axis=0).ravel()
+        for summed, values in zip(gradients["input"], (by_gate[0], by_gate[1], by_proposal)):
+            np.add.at(summed.ravel(), rows, values.ravel())
+        gradients["recurrent"] += step.before.T @ by_gate
+        carried = sum(by_gate @ backward, start=total - taken) * goes_on[t]
     return gradients, state
 
 
-def train(weights: Weights, symbols: np.ndarray, rates: tuple[float, float]) -> Weights:
+def train(
+    weights: Weights, classes: Classes, symbols: np.ndarray, rates: tuple[float, float]
+) -> Weights:
     """New weights after one pass of truncated backpropagation over consecutive documents.
 
     The symbols are read in parallel lanes. Each lane's state is carried from window to window while
@@ -162,27 +191,43 @@ def train(weights: Weights, symbols: np.ndarray, rates: tuple[float, float]) ->
     state = np.zeros((lanes, weights["recurrent"].shape[1]), np.float32)
     starts = range(0, len(targets), WINDOW_STEPS)
     for start, rate in zip(starts, np.linspace(*rates, len(starts)).tolist()):
-        window = slice(start, start + WINDOW_STEPS)
-        gradients, state = window_gradients(weights, state, previous[window], targets[window])
+        window = (rows[start : start + WINDOW_STEPS] for rows in (previous, targets))
+        gradients, state = window_gradients(weights, classes, state, *window)
         optimizer.descend(gradients, rate)
     return weights
 
 
-def log10_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log probability of each of consecutive documents, with its state carried to its end."""
-    longest_first, running = lanes_of(lengths)
-    starts, reached = offsets_of(lengths)[longest_first], offsets_of(running)
-    state = np.zeros((len(lengths), weights["recurrent"].shape[1]), weights["recurrent"].dtype)
-    totals, first = np.zeros(len(lengths)), 0
+def _scored_side_by_side(
+    weights: Weights, classes: Classes, symbols: np.ndarray, starts: np.ndarray, running: np.ndarray
+) -> np.ndarray:
+    state = np.zeros((len(starts), weights["recurrent"].shape[1]), weights["recurrent"].dtype)
+    totals, reached, first = np.zeros(len(starts)), offsets_of(running), 0
     while first < len(running):
         counts = running[first : np.searchsorted(reached, reached[first] + _SCORED_AT_ONCE)]
         lanes = ranges(np.zeros_like(counts), counts)
-        places = starts[lanes] + first + owners_of(counts)
-        inputs, states = weights["input"].take(symbols[places - 1], axis=1), []
+        places = starts.take(lanes) + first + owners_of(counts)
+        previous, states = symbols.take(places - 1), []
         for done, count in zip(offsets_of(counts).tolist(), counts.tolist()):
-            state = _step(weights["recurrent"], state[:count], inputs[:, done : done + count]).after
+            inputs = weights["input"].take(previous[done : done + count], axis=1)
+            state = _step(weights["recurrent"], state[:count], inputs).after
             states.append(state)
-        logs = _Prediction(weights, np.concatenate(states), symbols[places]).log10_chances()
-        totals[longest_first[: counts[0]]] += np.bincount(lanes, logs)
+        prediction = _Prediction(weights, classes, np.concatenate(states), symbols.take(places))
+        totals[: counts[0]] += np.bincount(lanes, prediction.log10_chances())
         first += len(counts)
     return totals
+
+
+def log10_likelihoods(
+    weights: Weights, classes: Classes, symbols: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The log probability of each of consecutive documents.
+
+    Documents of similar length are read side by side, their states carried from window to window.
+    """
+    totals, starts = np.empty(len(lengths)), offsets_of(lengths)
+    longest_first = np.argsort(-lengths, kind="stable")
+    for first in range(0, len(lengths), _SCORED_LANES):
+        lanes = longest_first[first : first + _SCORED_LANES]
+        running = still_running(lengths[lanes])
+        totals[lanes] = _scored_side_by_side(weights, classes, symbols, starts[lanes], running)
+    return totals

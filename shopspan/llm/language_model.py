@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ from shopspan.llm.tables import id_and_text
 from shopspan.llm.vocabulary import SHIPPED_WORDS, Vocabulary
 from shopspan.settings import SEED
 
+_WEIGHTS_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class Settings:
-    """The network has ``classes`` × ``class_size`` symbols, from 4 to 65,536."""
+    """The size of the network and of its training. There can be 4 to 65,536 ``symbols``."""
 
     hidden: int = 16
     classes: int = 32
-    class_size: int = 32
+    symbols: int = 1024
     phases: int = 4
     shard_tokens: int = 1_000_000
     learning_rate: float = 0.03
@@ -41,33 +45,37 @@ def _symbols_and_lengths(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u2"), np.diff(offsets) // 2
 
 
-def _averaged(shards: DataFrame, weights: Weights, rates: tuple[float, float]) -> Weights:
-    """The mean of the networks that each shard makes of ``weights``."""
+@dataclass(frozen=True)
+class Network:
+    weights: Weights
+    classes: gru.Classes
+
+
+def _averaged(shards: DataFrame, network: Network, rates: tuple[float, float]) -> Network:
+    """The mean of the networks that each shard makes of ``network``."""
 
     def improve(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by("place")["symbols"].combine_chunks()
-        trained = gru.train(weights, _symbols_and_lengths(ordered)[0], rates)
+        symbols, _ = _symbols_and_lengths(shard.sort_by("place")["symbols"].combine_chunks())
+        trained = gru.train(network.weights, network.classes, symbols, rates)
         flat = np.concatenate([values.ravel() for values in trained.values()])
-        return pa.table({"index": np.arange(len(flat)), "value": flat})
-
-    means = (
-        shards.groupBy("shard")
-        .applyInArrow(improve, "index long, value float")
-        .groupBy("index")
-        .agg(F.avg("value").cast("float").alias("value"))
-        .toArrow()
-    )
+        pieces = np.array_split(flat, math.ceil(len(flat) / _WEIGHTS_PER_ROW))
+        return pa.table({"piece": np.arange(len(pieces)), "values": pieces})
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values"))), "float32")
+    pieces = shards.groupBy("shard").applyInArrow(improve, "piece long, values array<float>")
+    means = pieces.groupBy("piece").agg(mean.alias("values")).toArrow().sort_by("piece")
     if not len(means):
-        return weights
-    ends = offsets_of([values.size for values in weights.values()])[1:]
-    parts = np.split(means.sort_by("index")["value"].to_numpy(), ends)
-    return {name: part.reshape(old.shape) for (name, old), part in zip(weights.items(), parts)}
+        return network
+    ends = offsets_of([values.size for values in network.weights.values()])[1:]
+    parts = zip(network.weights.items(), np.split(np.concatenate(means["values"].to_numpy()), ends))
+    return Network({name: part.reshape(old.shape) for (name, old), part in parts}, network.classes)
 
 
-def train_network(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Weights:
+def train_network(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Network:
     """One pass over the rows of ``encoded`` that are not held out, with a falling learning rate."""
-    masses = vocabulary.masses.reshape(settings.classes, settings.class_size)
-    weights = gru.initial_weights(masses, settings.hidden, SEED)
+    classes = gru.Classes.by_frequency(vocabulary.masses, settings.classes)
+    weights = gru.initial_weights(vocabulary.masses, classes, settings.hidden, SEED)
+    network = Network(weights, classes)
     shard_count = math.ceil(vocabulary.tokens / settings.phases / settings.shard_tokens) or 1
     dealt = encoded.where("NOT held_out").select(
         "symbols",
@@ -79,11 +87,11 @@ def train_network(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings
     for phase in range(settings.phases):
         # A task per shard: they are small in bytes, so Spark would merge them into too few.
         shards = dealt.where(F.col("phase") == phase).repartitionById(shard_count, "shard")
-        weights = _averaged(shards, weights, (rates[phase], rates[phase + 1]))
-    return weights
+        network = _averaged(shards, network, (rates[phase], rates[phase + 1]))
+    return network
 
 
-def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:
+def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
     """The scores of any documents that ``vocabulary`` has encoded; see ``score_documents``."""
     log_masses = np.log10(vocabulary.masses)
 
@@ -91,7 +99,7 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, weights: Weights)
         for batch in batches:
             for rows in text_slices(batch["symbols"], 8 << 20):
                 symbols, lengths = _symbols_and_lengths(batch["symbols"][rows])
-                logs = gru.log10_likelihoods(weights, symbols, lengths)
+                logs = gru.log10_likelihoods(network.weights, network.classes, symbols, lengths)
                 logs -= np.add.reduceat(log_masses[symbols], offsets_of(lengths)[:-1])
                 scored = batch[rows].drop_columns("symbols").append_column("n_tokens", lengths)
                 yield scored.append_column("log_per_part", logs)
@@ -125,10 +133,9 @@ def score_documents(
     nothing to learn from, no token is known. An empty table gives no rows. Other columns are
     ignored.
     """
-    symbol_count = settings.classes * settings.class_size
-    if not 4 <= symbol_count <= 1 << 16:
-        raise ValueError("classes × class_size must lie between 4 and 65,536")
+    if not 4 <= settings.symbols <= 1 << 16:
+        raise ValueError("there must be 4 to 65,536 symbols")
     docs = id_and_text(docs, held_out.eqNullSafe(True).alias("held_out"))
-    vocabulary = Vocabulary(docs, symbol_count, settings.shipped_words)
+    vocabulary = Vocabulary(docs, settings.symbols, settings.shipped_words)
     encoded = vocabulary.encode(docs)
     return score_encoded(encoded, vocabulary, train_network(encoded, vocabulary, settings))

@@ -9,6 +9,7 @@ network stays small while the vocabulary holds every word of the corpus, as a ta
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from shopspan.llm.word_hashes import hashed_words
 # the join that finds its count has no hot key.
 SHIPPED_WORDS = 1 << 18
 
+_CHUNKS_ADDED_UP = 10
 _END_WORD, _END_SHAPE = 0, -1
 _IF_PUNCTUATION = np.array([byte * (chr(byte) in string.punctuation) for byte in range(256)])
 
@@ -48,19 +50,31 @@ class _Tokens:
         return np.add.reduceat(by_word[self.numbers], offsets_of(self.lengths)[:-1])
 
 
-def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _added_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(parts)
+    numbers, words = pd.factorize(rows["word"].to_numpy(), size_hint=len(rows) // 2)
+    shapes = np.empty_like(words)
+    shapes[numbers] = rows["shape"]
+    sums = {name: np.bincount(numbers, rows[name]).astype(np.int64) for name in ("count", "seen")}
+    return pa.record_batch({"word": words, "shape": shapes, **sums})
+
+
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's ``count`` in training and how often it was ``seen``, a few chunks at a time."""
+
+    def counted(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = _Tokens(chunk["text"])
         held_out = np.repeat(chunk["held_out"].to_numpy(zero_copy_only=False), tokens.lengths)
-        yield pa.record_batch(
-            {
-                "word": tokens.words,
-                "shape": tokens.shapes,
-                "count": np.bincount(tokens.numbers[~held_out], minlength=len(tokens.words)),
-                "seen": np.bincount(tokens.numbers),
-            }
+        seen = np.bincount(tokens.numbers)
+        count = seen - np.bincount(tokens.numbers[held_out], minlength=len(seen))
+        return pa.record_batch(
+            {"word": tokens.words, "shape": tokens.shapes, "count": count, "seen": seen}
         )
 
+    per_chunk = map(counted, chunks(batches))
+    while parts := list(islice(per_chunk, _CHUNKS_ADDED_UP)):
+        yield _added_up(parts)
+
 
 def _places(values: np.ndarray, among: pd.Index) -> np.ndarray:
     """Each value's position in ``among``; the position after its end if it is not there."""
@@ -107,7 +121,7 @@ class Vocabulary:
     def __init__(self, docs: DataFrame, symbol_count: int, shipped_words: int = SHIPPED_WORDS):
         self.counts = stored(
             docs.select("text", "held_out")
-            .mapInArrow(_chunk_counts, "word long, shape long, count long, seen long")
+            .mapInArrow(_task_counts, "word long, shape long, count long, seen long")
             .groupBy("word")
             .agg(F.min("shape").alias("shape"), *(F.sum(n).alias(n) for n in ("count", "seen")))
         )

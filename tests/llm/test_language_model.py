@@ -15,12 +15,13 @@ from shopspan.llm.language_model import Settings, score_documents
 from shopspan.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 
-SMALL = Settings(hidden=8, classes=4, class_size=8, phases=2, shard_tokens=4_000, shipped_words=20)
+SMALL = Settings(hidden=8, classes=4, symbols=32, phases=2, shard_tokens=4_000, shipped_words=20)
+CLASSES = gru.Classes(ranks=np.array([2, 0, 5, 1, 4, 3], np.uint16), bounds=np.array([0, 1, 3, 6]))
 
 
 @pytest.fixture
 def weights():
-    draw, shapes = np.random.default_rng(0), gru.initial_weights(np.ones((3, 2)), 4, seed=0)
+    draw, shapes = np.random.default_rng(0), gru.initial_weights(np.ones(6), CLASSES, 4, seed=0)
     return {name: draw.normal(0, 0.7, values.shape) for name, values in shapes.items()}
 
 
@@ -31,10 +32,11 @@ def _step_by_step(weights, document):
         given, recalled = weights["input"][:, previous], state @ weights["recurrent"]
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
-        group, member = divmod(symbol, 2)
-        classes = np.exp(state @ weights["class"] + weights["class_bias"])
-        members = np.exp(state @ weights["member"][group] + weights["member_bias"][group])
-        total += math.log(classes[group] / classes.sum() * members[member] / members.sum())
+        rank = CLASSES.ranks[symbol]
+        group = [0, 1, 1, 2, 2, 2][rank]
+        classes, members = (np.exp(weights[name] @ [*state, 1]) for name in ("class", "member"))
+        own_class = members[slice(*CLASSES.bounds[group : group + 2])]
+        total += math.log(classes[group] / classes.sum() * members[rank] / own_class.sum())
         previous = symbol
     return total
 
@@ -55,14 +57,14 @@ def test_the_state_is_carried_through_documents_of_any_length(weights):
     texts = [[*draw.choices(range(1, 6), k=count), gru.END] for count in (3, 0, 9_000, 40, 3)]
     symbols, lengths = np.concatenate(texts).astype(np.uint16), np.array(list(map(len, texts)))
     expected = [_step_by_step(weights, text) / math.log(10) for text in texts]
-    assert gru.log10_likelihoods(weights, symbols, lengths) == pytest.approx(expected)
+    assert gru.log10_likelihoods(weights, CLASSES, symbols, lengths) == pytest.approx(expected)
 
 
 def test_gradients_equal_finite_differences(weights):
     lanes = [[[3, 5, 0], [2, 2]], [[1, 4, 4, 1, 0]]]
     targets = np.array([sum(lane, []) for lane in lanes], np.uint16).T
     previous = np.vstack([[gru.END] * 2, targets[:-1]])
-    gradients, _ = gru.window_gradients(weights, np.zeros((2, 4)), previous, targets)
+    gradients, _ = gru.window_gradients(weights, CLASSES, np.zeros((2, 4)), previous, targets)
 
     def loss():
         return -sum(_step_by_step(weights, document) for lane in lanes for document in lane)
