@@ -11,7 +11,7 @@ from shopspan.llm.batches import lower_words, owners_of, text_bytes
 FEATURE_COUNT = 18
 
 _BYTE_GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", ".,")
-_LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _SYMBOL = range(6)
+_LOWER, _UPPER, _SYMBOL, _GROUPS = 0, 1, len(_BYTE_GROUPS), len(_BYTE_GROUPS) + 1
 # Bytes beyond ASCII mostly belong to letters, and count as lower case.
 _GROUP_OF = np.array(
     [
@@ -42,7 +42,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     data, offsets = text_bytes(lines)
     sizes = np.diff(offsets)
-    groups = np.bincount(owners_of(sizes) * 6 + _GROUP_OF[data], minlength=len(lines) * 6)
+    cells = owners_of(sizes) * _GROUPS + _GROUP_OF[data]
+    groups = np.bincount(cells, minlength=len(lines) * _GROUPS).reshape(-1, _GROUPS)
 
     words, word_counts = lower_words(lines)
     line_of, word_sizes = owners_of(word_counts), pc.binary_length(words).to_numpy()
@@ -54,7 +55,7 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     features = np.column_stack(
         [
-            np.sqrt(groups.reshape(-1, 6) / sizes[:, None]),
+            np.sqrt(groups / sizes[:, None]),
             np.log(sizes),
             np.log(word_counts),
             _GROUP_OF[data[offsets[:-1]]] == _UPPER,

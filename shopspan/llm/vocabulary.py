@@ -3,7 +3,7 @@
 The most frequent words are symbols of their own. Every other word shares one with the words of its
 shape, its first two bytes and closing punctuation, and has a part of that symbol's probability in
 proportion to its count plus one. A shape keeps one more part for the words never seen. So the
-network stays small while the vocabulary holds every word of the corpus, as a table of 64-bit hashes.
+network stays small while the vocabulary holds every word of the corpus, by its 64-bit hash.
 """
 
 import string
