@@ -13,12 +13,12 @@ CHUNK_ROWS = 8192
 def text_slices(
     texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS
 ) -> Iterator[slice]:
-    """Consecutive slices that keep to both limits. A longer text is a slice of its own."""
+    """Consecutive slices, each ending with the text at which it reaches one of the limits."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         limit = max_bytes + (ends[start - 1] if start else 0)
-        stop = int(np.clip(np.searchsorted(ends, limit, "right"), start + 1, start + max_rows))
+        stop = min(int(np.searchsorted(ends, limit)) + 1, start + max_rows)
         yield slice(start, stop)
         start = stop
 
@@ -30,6 +30,8 @@ def chunks(
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes, max_rows):
             yield batch[rows]
+    # The worker lives on for other tasks, and would otherwise keep this memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from shopspan.execution import materialize, measure
 from shopspan.llm.components import connected_components
 from shopspan.llm.jaccard_blocks import link_forests, spanning_forests
 from shopspan.llm.shingle_counts import common_shingles, fingerprint_chunks, shared_sets
-from shopspan.llm.tables import id_and_text, side_table, without_documents
+from shopspan.llm.tables import id_and_text, in_small_batches, side_table, without_documents
 from shopspan.operators.lookup import lookup
 
 SHINGLE_WORDS = 5
@@ -52,7 +52,7 @@ def jaccard_components(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    fingerprints = materialize(fingerprint_chunks(docs, shingle_words))
+    fingerprints = materialize(fingerprint_chunks(in_small_batches(docs), shingle_words))
     rows = fingerprints.select(F.inline("documents"))
     documents = (
         rows.groupBy("doc_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopspan.llm.batches import chunks, list_array, offsets_of, text_slices
 from shopspan.llm.svm import FEATURES, fit_svm, ngram_vectors, vote
+from shopspan.llm.tables import in_small_batches
 from shopspan.sources.tables import small_frame
 
 UNDETERMINED = "und"
@@ -165,7 +166,8 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     learned. Texts of any length count whole. Repeated rows and rows with a null or shared id are
     each answered on their own. An empty table gives no rows. Other columns are ignored.
     """
-    return docs.select("doc_id", _identified(model).alias("found")).select("doc_id", "found.*")
+    found = in_small_batches(docs).select("doc_id", _identified(model).alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -177,4 +179,4 @@ def keep_identified(
     """
     if not model.families:
         return docs.where(_has_letter())
-    return docs.where(_identified(model)["score"] >= min_score)
+    return in_small_batches(docs).where(_identified(model)["score"] >= min_score)

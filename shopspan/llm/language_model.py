@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopspan.llm import gru
 from shopspan.llm.adam import Weights
 from shopspan.llm.batches import offsets_of, text_bytes, text_slices
-from shopspan.llm.tables import id_and_text
+from shopspan.llm.tables import id_and_text, in_small_batches
 from shopspan.llm.vocabulary import SHIPPED_WORDS, Vocabulary
 from shopspan.settings import SEED
 
@@ -135,7 +135,7 @@ def score_documents(
     """
     if not 4 <= settings.symbols <= 1 << 16:
         raise ValueError("there must be 4 to 65,536 symbols")
-    docs = id_and_text(docs, held_out.eqNullSafe(True).alias("held_out"))
+    docs = id_and_text(in_small_batches(docs), held_out.eqNullSafe(True).alias("held_out"))
     vocabulary = Vocabulary(docs, settings.symbols, settings.shipped_words)
     encoded = vocabulary.encode(docs)
     return score_encoded(encoded, vocabulary, train_network(encoded, vocabulary, settings))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from shopspan.llm.batches import chunks
 from shopspan.llm.license_templates import TEMPLATES, Template
-from shopspan.llm.tables import id_and_text
+from shopspan.llm.tables import id_and_text, in_small_batches
 
 MIN_SIMILARITY = 0.75
 
@@ -191,4 +191,4 @@ def find_licenses(
             notices = [scanner.notices(text.decode(errors="replace")) for text in texts]
             yield pa.record_batch([chunk["doc_id"], notices], schema=arrow_schema)
 
-    return id_and_text(docs).mapInArrow(scan, schema)
+    return id_and_text(in_small_batches(docs)).mapInArrow(scan, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspan.llm.batches import chunks
-from shopspan.llm.tables import id_and_text
+from shopspan.llm.tables import id_and_text, in_small_batches
 from shopspan.llm.tokens import Encoder, TokenizerFile, default_tokenizer_path
 
 SEQUENCE_TOKENS = 2048
@@ -161,7 +161,7 @@ def pack_documents(
         return _piece_batches(pack(tokenized(batches), sequence_tokens, min_cut_tokens))
 
     docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    ordered = docs.sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).sortWithinPartitions("doc_id", "text")
     sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("window")
     return ordered.mapInArrow(packed, _PIECES).select(
         "doc_id", "start", "length", "doc_tokens", sequence_id.alias("sequence_id"), "offset", "ids"

@@ -16,6 +16,7 @@ from shopspan.jobs import log
 from shopspan.llm.batches import text_slices
 from shopspan.llm.feistel import Permutation
 from shopspan.llm.personal_data import rewrite
+from shopspan.llm.tables import in_small_batches
 
 # Spark hides the value of a setting with 'secret' in its name from its logs.
 SECRET_SETTING = "spark.shopspan.pseudonymSecret"
@@ -61,11 +62,11 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     Texts of any length are rewritten whole; a null or empty one stays so and has no spans. Repeated
     rows and those with a null or shared id are answered one by one. Other columns are ignored.
     """
-    return docs.select("doc_id", "text", _rewritten(secret, False).alias("new")).select(
-        "doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans"
-    )
+    both = in_small_batches(docs).select("doc_id", "text", _rewritten(secret, False).alias("new"))
+    return both.select("doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans")
 
 
 def with_pseudonyms(docs: DataFrame, secret: str, backwards: bool = False) -> DataFrame:
     """``docs`` with all its rows and columns and its text rewritten; ``backwards`` restores it."""
-    return docs.withColumn("text", F.coalesce(_rewritten(secret, backwards)["text"], "text"))
+    text = F.coalesce(_rewritten(secret, backwards)["text"], "text")
+    return in_small_batches(docs).withColumn("text", text)

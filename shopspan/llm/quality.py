@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopspan.llm.batches import chunks, list_array, owners_of
 from shopspan.llm.crf import LineCRF, fit_crf
 from shopspan.llm.line_features import FEATURE_COUNT, line_features
-from shopspan.llm.tables import id_and_text
+from shopspan.llm.tables import id_and_text, in_small_batches
 
 SAMPLE_DOCUMENTS = 10_000
 SAMPLE_LINES = 100
@@ -50,7 +50,7 @@ def fit_quality_model(
     more than ``sample_lines`` lines. Null labels, blank texts and rows without an id teach nothing,
     and of two labels for one id the lower counts. With nothing to learn, every line gets ½.
     """
-    docs, place = id_and_text(docs), F.xxhash64("doc_id")
+    docs, place = id_and_text(in_small_batches(docs)), F.xxhash64("doc_id")
     chosen = (
         labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
         .where("quality IN (0, 1)")
@@ -101,4 +101,4 @@ def score_quality(docs: DataFrame, model: LineCRF) -> DataFrame:
             )
 
     schema = "doc_id long, score double, line_scores array<double>"
-    return id_and_text(docs).mapInArrow(score, schema)
+    return id_and_text(in_small_batches(docs)).mapInArrow(score, schema)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import shared_folder
+from shopspan.llm.batches import CHUNK_BYTES
 from shopspan.operators.lookup import Lookup
 from shopspan.sources import files
 from shopspan.sources.tables import require_tables
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = 64 << 20
 _SIDE_TABLE_BYTES = 8 << 20
 
@@ -36,6 +38,17 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after asking its session for Arrow batches of one chunk, unless it names a size.
+
+    Spark's default suits narrow rows. With texts, the JVM and every Python worker would each hold
+    several batches of 64 MiB.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
+    return docs
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """``frame`` written once as Parquet into the shared folder. For many narrow rows that is far
     smaller and faster than a checkpoint, and readers can skip columns."""
