@@ -1,13 +1,10 @@
 """What lies around each store: points of interest and competitors, by distance and by count."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
-from shopspan.operators.lookup import lookup
 from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
 from shopspan.operators.projection import is_placed, placed_points
 from shopspan.operators.radius import RadiusCounter, Within
@@ -39,13 +36,6 @@ def placed_poi(spark: SparkSession, data_dir: str, *poi_types: str) -> DataFrame
     return placed_points(poi.where(F.col("poi_type").isin(*poi_types)) if poi_types else poi)
 
 
-def in_service(poi: DataFrame, poi_dates: DataFrame, day: date) -> DataFrame:
-    """The points of interest that were open on a day. One without dates always was."""
-    is_outside = ((F.col("open_date") > day) | (F.col("close_date") <= day)).eqNullSafe(True)
-    dated = poi_dates.groupBy(F.col("poi_id").alias("id")).agg(F.every(is_outside).alias("shut"))
-    return lookup(poi, dated.where("shut").select("id"), ["id"], "anti")
-
-
 def _without_self(count: str) -> Column:
     """A store that has a type is among the targets that were counted around it."""
     return F.col(count) - F.col("business_type").isNotNull().cast("int")

@@ -13,9 +13,7 @@ from shopspan.jobs import job
 from shopspan.models.survival import SurvivalModel, fit_survival_model
 from shopspan.operators.concordance import concordance
 from shopspan.operators.life_table import at_risk_at, life_table, median_lifetime, survival_at
-from shopspan.plans.places.stations import SUBWAY
 from shopspan.plans.places.surroundings import (
-    in_service,
     placed_poi,
     rivals_on_opening_day,
     with_subway_distance,
@@ -23,7 +21,7 @@ from shopspan.plans.places.surroundings import (
 from shopspan.plans.survival.labels import opened_from, with_labels
 from shopspan.plans.survival.training import City, dated_shops
 from shopspan.settings import AS_OF, CUTOFF_YEAR
-from shopspan.sources.tables import read_optional, small_frame
+from shopspan.sources.tables import small_frame
 
 _CUTOFF_YEARS = (2015, 2018, 2021)
 _CURVE_MONTHS = range(0, 121, 12)
@@ -97,20 +95,13 @@ def point_in_time_backtest(
     """The backtest without hindsight: how well a forecaster of the cutoff year could have done.
 
     ``survival_backtest`` trains on closures that came after the cutoff and counts competitors that
-    had yet to open. Here training lives are censored at the cutoff, each shop's competitors are
-    those trading on its opening day, and the stations are those that ``poi_dates``, if there is
-    such a table, has in service at the cutoff.
+    had yet to open. Here training lives are censored at the cutoff, and each shop's competitors
+    are those trading on its opening day. Stations are taken as they are today.
     """
-    shops = with_labels(rivals_on_opening_day(dated_shops(spark, data_dir)))
-    shops = materialize(shops.withColumnRenamed("trading", "cnt_competitor_500m"))
-    stations = placed_poi(spark, data_dir, SUBWAY)
-    periods = read_optional(spark, data_dir, "poi_dates")
-
-    def at_cutoff(year: int) -> DataFrame:
-        described = with_subway_distance(shops, in_service(stations, periods, date(year, 1, 1)))
-        return run_backtest(materialize(as_known_at(described, year)), year)
-
-    steps = (partial(at_cutoff, year) for year in cutoff_years)
+    shops = rivals_on_opening_day(dated_shops(spark, data_dir))
+    shops = with_subway_distance(shops, placed_poi(spark, data_dir))
+    shops = materialize(with_labels(shops.withColumnRenamed("trading", "cnt_competitor_500m")))
+    steps = (partial(run_backtest, as_known_at(shops, year), year) for year in cutoff_years)
     return reduce(DataFrame.union, side_by_side(spark, *steps))
 
 

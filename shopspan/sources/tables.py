@@ -39,7 +39,6 @@ SCHEMAS = {
         id bigint, store_name string, business_type string, address string, lon double,
         lat double, open_date date, close_date date, is_closed boolean""",
     "poi": "id bigint, poi_type string, poi_name string, lon double, lat double, metadata string",
-    "poi_dates": "poi_id bigint, open_date date, close_date date",
     "predict_requests": """
         request_id bigint, requested_at timestamp, lat double, lng double, business_type string""",
     "pages": "page_id bigint, url string, html string",
