@@ -19,6 +19,7 @@ from shopspan.llm.columns import ceiling_share
 from shopspan.llm.components import connected_components
 from shopspan.llm.divide_skip import InvertedLists
 from shopspan.llm.tables import side_table, with_part
+from shopspan.operators.lookup import Lookup
 
 # Sets with one anchor are a crowd if they fill more blocks than this. So many of them are its hubs.
 _CROWD_BLOCKS = 4
@@ -117,17 +118,70 @@ def link_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> D
     return materialize(_searched(members.join(sets, "doc_id"), threshold, only_smaller=True))
 
 
+def _crowds(sets: DataFrame, block_postings: int) -> Lookup:
+    """Each crowd's anchor, the ``count`` of its sets, and in ``parts`` the blocks they fill."""
+    return side_table(
+        sets.groupBy("anchor")
+        .agg(F.ceil(F.sum("size") / block_postings).alias("parts"), F.count("*").alias("count"))
+        .where(F.col("parts") > _CROWD_BLOCKS)
+    )
+
+
+def _forests_beyond(
+    known: DataFrame, sets: DataFrame, threshold: Fraction, block_postings: int
+) -> DataFrame:
+    """``link_forests`` without the links between sets that ``known`` gives the same root."""
+    marked = sets.join(known.toDF("doc_id", "crowd"), "doc_id", "left")
+    marked = marked.withColumn("anchor", F.coalesce("crowd", "anchor"))
+    return link_forests(materialize(marked), threshold, block_postings)
+
+
+def _cliques(sets: DataFrame, crowds: Lookup, threshold: Fraction) -> DataFrame:
+    """doc_id, root and links of the sets that are so near their crowd's core that all of them link.
+
+    The core C is the shingles that most of the crowd has, so it is under twice the mean set's size.
+    Sets with a and b of them overlap in a + b - |C| or more, and need t / (1 + t) of their summed
+    sizes. Those that each bring their own half of this therefore link with one another.
+    """
+    cores = side_table(
+        crowds.join(sets, ["anchor"], "inner")
+        .select("anchor", "count", F.explode("shingles").alias("shingle"))
+        .groupBy("anchor", "count", "shingle")
+        .agg(F.count("*").alias("holders"))
+        .where("2 * holders > count")
+        .groupBy("anchor")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    twice_brought = 2 * F.size(F.array_intersect("shingles", "core")) - F.size("core")
+    is_near = twice_brought >= ceiling_share(F.col("size"), 2 * threshold / (1 + threshold))
+    near = materialize(
+        cores.join(sets, ["anchor"], "inner", where=is_near).select("doc_id", "anchor", "copies")
+    )
+    totals = near.groupBy("anchor").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("all"))
+    placed = side_table(totals).join(near, ["anchor"], "inner")
+    return placed.select("doc_id", "root", (F.col("all") - F.col("copies")).alias("links"))
+
+
+def counted_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
+    """Forests with the components and the links of ``link_forests``.
+
+    The links within the clique at the heart of a crowd are a sum, and only the others are searched.
+    """
+    crowds = _crowds(sets, block_postings)
+    if not crowds.row_count:
+        return link_forests(sets, threshold, block_postings)
+    cliques = _cliques(sets, crowds, threshold)
+    known = cliques.select("doc_id", "root")
+    return cliques.union(_forests_beyond(known, sets, threshold, block_postings))
+
+
 def spanning_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
     """Forests with the components of ``link_forests``, in linear time for a crowd of near copies.
 
     A crowd is first searched against a few of its members. Links between sets that this connects
     would change no component, so only all the others are then looked for.
     """
-    crowds = side_table(
-        sets.groupBy("anchor")
-        .agg(F.ceil(F.sum("size") / block_postings).alias("parts"), F.count("*").alias("count"))
-        .where(F.col("parts") > _CROWD_BLOCKS)
-    )
+    crowds = _crowds(sets, block_postings)
     if not crowds.row_count:
         return link_forests(sets, threshold, block_postings)
     draw, parts = F.xxhash64("doc_id"), F.col("parts")
@@ -138,6 +192,5 @@ def spanning_forests(sets: DataFrame, threshold: Fraction, block_postings: int)
     roles = {"cell": F.col("anchor"), "resides": is_hub, "visits": F.col("part") == own_part}
     to_hubs = materialize(_searched(members.withColumns(roles), threshold, only_smaller=False))
 
-    known = connected_components(to_hubs.select("doc_id", "root")).toDF("doc_id", "crowd")
-    marked = sets.join(known, "doc_id", "left").withColumn("anchor", F.coalesce("crowd", "anchor"))
-    return to_hubs.union(link_forests(materialize(marked), threshold, block_postings))
+    known = connected_components(to_hubs.select("doc_id", "root"))
+    return to_hubs.union(_forests_beyond(known, sets, threshold, block_postings))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure
 from shopspan.llm.components import connected_components
-from shopspan.llm.jaccard_blocks import link_forests, spanning_forests
+from shopspan.llm.jaccard_blocks import counted_forests, spanning_forests
 from shopspan.llm.shingle_counts import common_shingles, fingerprint_chunks, shared_sets
 from shopspan.llm.tables import id_and_text, in_small_batches, side_table, without_documents
 from shopspan.operators.lookup import lookup
@@ -41,8 +41,9 @@ def jaccard_components(
     component_id is the smallest id that it reaches by links. ``block_postings`` is about the most
     shingles on either side of one search; it has no effect on the result.
 
-    Exact copies cost nothing, but to count the links among near copies each must be found. Without
-    ``count_links`` the components are the same, and even a huge group takes linear time.
+    The links among exact copies, and among the close copies of a large group, are counted without
+    being found; those of its looser copies are found one by one. Without ``count_links`` the
+    components are the same, and the looser copies take linear time too.
 
     Texts of any length count whole. A null or empty one has no shingles and no links. Rows without
     a doc_id are left out. Rows that share one are one document; if their texts differ, the one with
@@ -75,7 +76,8 @@ def jaccard_components(
     originals, common = lookup(docs, redundant, identity, "anti"), common_shingles(fingerprints)
     postings = totals["postings"] or 0
     sets = materialize(shared_sets(originals, classes, shingle_words, threshold, postings, common))
-    forests = (link_forests if count_links else spanning_forests)(sets, threshold, block_postings)
+    search = counted_forests if count_links else spanning_forests
+    forests = search(sets, threshold, block_postings)
 
     roots = connected_components(forests.select("doc_id", "root")).toDF("doc_id", "root")
     linked = (

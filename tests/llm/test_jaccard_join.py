@@ -86,20 +86,45 @@ def test_hot_groups_are_split_without_losing_links(spark, no_broadcast):
     assert by_id(jaccard_components(docs, block_postings=2_000)) == _brute_force(texts)
 
 
-def test_a_crowd_is_connected_through_hubs_and_loses_no_outlier(spark, monkeypatch):
-    base, found = words("base", 80), []
-    texts = [_edited(base, seed, 1 if seed % 10 else seed // 10 % 5) for seed in range(600)]
-    texts += [" ".join([*base[shift:], *words("tail", shift)]) for shift in range(5, 80, 5)]
+@pytest.fixture
+def searched_links(monkeypatch):
+    """A function that tells how many link ends were found one by one, in blocks."""
+    found = []
 
     def recorded(*arguments):
         found.append(link_forests(*arguments))
         return found[0]
 
     monkeypatch.setattr(jaccard_blocks, "link_forests", recorded)
+    return lambda: found[0].selectExpr("coalesce(sum(links), 0)").first()[0]
+
+
+def test_a_crowd_is_connected_through_hubs_and_loses_no_outlier(spark, searched_links):
+    base = words("base", 80)
+    texts = [_edited(base, seed, 1 if seed % 10 else seed // 10 % 5) for seed in range(600)]
+    texts += [" ".join([*base[shift:], *words("tail", shift)]) for shift in range(5, 80, 5)]
     rows = jaccard_components(documents(spark, texts), count_links=False, block_postings=4_000)
     expected = _brute_force(texts)
     assert by_id(rows) == [row[:3] for row in expected]
-    assert found[0].selectExpr("sum(links)").first()[0] < sum(row[3] for row in expected) / 4
+    assert searched_links() < sum(row[3] for row in expected) / 4
+
+
+def test_cliques_and_their_fringes_have_exact_link_counts(spark, searched_links):
+    base = words("base", 150)
+    sibling = [*base[:138], *words("ending", 12)]
+    texts = [_edited(base, seed, 1 + seed % 2 if seed % 5 else seed % 7) for seed in range(500)]
+    texts += [_edited(sibling, seed, 1 + seed % 3) for seed in range(500, 650)]
+    texts += [*texts[:40], *(" ".join(base[:count]) for count in range(105, 150, 3))]
+    expected = _brute_force(texts)
+    assert by_id(jaccard_components(documents(spark, texts), block_postings=4_000)) == expected
+    assert searched_links() < sum(row[3] for row in expected) * 0.75
+
+
+def test_a_huge_group_of_close_copies_is_counted_without_a_search(spark, searched_links):
+    template, count = " ".join(words("form", 60)), 20_000
+    docs = documents(spark, [f"{template} number{number}" for number in range(count)])
+    assert by_id(jaccard_components(docs)) == [(i, 57, 0, count - 1) for i in range(count)]
+    assert searched_links() == 0
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(1, 0.5), (2, 0.3)])
