@@ -20,8 +20,12 @@ def _own_parameters(function: Job) -> list[inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    name = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(name, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        name,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,

@@ -1,6 +1,6 @@
 """The searches that run inside one block of ``blocks``.
 
-Both go on as Spark began: they halve the probes and drop the targets that no longer matter to a
+All go on as Spark began: they halve the probes and drop the targets that no longer matter to a
 half, until the rest can be compared directly. Points are arrays with one row per coordinate.
 """
 
@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 # Comparing this many pairs at once takes about as long as halving the probes again.
 _DIRECT_PAIRS = 50_000
 _X, _Y, _KIND, _DAY, _WEIGHTS = 0, 1, 2, 3, slice(4, None)
+_PLACE, _WHEN, _UNTIL = slice(2), 2, 3
 
 
 def coordinates(points: pa.Table, *columns: str | np.ndarray | None) -> np.ndarray:
@@ -50,22 +51,48 @@ def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lower, ~lower
 
 
+def _can_win(targets: np.ndarray, rivals: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Which targets are, anywhere in the probes' box, as near as the rival nearest its centre."""
+    low, high = probes.min(axis=1, keepdims=True), probes.max(axis=1, keepdims=True)
+    favourite = rivals[:, _squared_distances((low + high) / 2, rivals).argmin(axis=1)]
+    corners = np.where(targets > favourite, high, low)
+    return ((targets - corners) ** 2).sum(axis=0) <= ((favourite - corners) ** 2).sum(axis=0)
+
+
 def nearest_positions(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of the distinct probes, the position of the first of its nearest targets."""
     if probes.shape[1] == 1 or probes.shape[1] * targets.shape[1] <= _DIRECT_PAIRS:
         return _squared_distances(probes, targets).argmin(axis=1)
-    low, high = probes.min(axis=1, keepdims=True), probes.max(axis=1, keepdims=True)
-    favourite = targets[:, _squared_distances((low + high) / 2, targets).argmin(axis=1)]
-    corners = np.where(targets > favourite, high, low)
-    can_win = ((targets - corners) ** 2).sum(axis=0) <= ((favourite - corners) ** 2).sum(axis=0)
+    can_win = _can_win(targets, targets, probes)
     kept, contenders = np.flatnonzero(can_win), targets.compress(can_win, axis=1)
 
     nearest = np.empty(probes.shape[1], dtype=np.int64)
-    for half in _halves(probes[(high - low).argmax()]):
+    for half in _halves(probes[np.ptp(probes, axis=1).argmax()]):
         nearest[half] = kept[nearest_positions(probes.compress(half, axis=1), contenders)]
     return nearest
 
 
+def metres_in_service(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each distinct probe (x, y, day), the distance to the nearest target in service that day.
+
+    Targets are x, y, their first day and the day after their last. With none, it is infinite.
+    """
+    first, last = probes[_WHEN].min(), probes[_WHEN].max()
+    targets = targets.compress((targets[_WHEN] <= last) & (targets[_UNTIL] > first), axis=1)
+    if probes.shape[1] == 1 or probes.shape[1] * targets.shape[1] <= _DIRECT_PAIRS:
+        days = probes[_WHEN, :, None]
+        serves = (targets[_WHEN] <= days) & (targets[_UNTIL] > days)
+        squares = _squared_distances(probes, targets)
+        return np.sqrt(squares.min(axis=1, where=serves, initial=np.inf))
+    steady = targets[_PLACE].compress((targets[_WHEN] <= first) & (targets[_UNTIL] > last), axis=1)
+    if steady.size:
+        targets = targets.compress(_can_win(targets[_PLACE], steady, probes[_PLACE]), axis=1)
+    extent, metres = np.ptp(probes[_PLACE], axis=1), np.empty(probes.shape[1])
+    for half in _halves(probes[extent.argmax() if steady.size and extent.any() else _WHEN]):
+        metres[half] = metres_in_service(probes.compress(half, axis=1), targets)
+    return metres
+
+
 def sums_within(probes: np.ndarray, targets: np.ndarray, metres: float) -> np.ndarray:
     """Per weight and probe, the sum over the near targets of its kind, up to its day.
 

@@ -4,9 +4,13 @@ Any target may be the nearest, so all start in one tile with all probes. When a
 part picks a *favourite* per kind, the target closest to the centre of its box. Another target stays
 only if it beats the favourite at the corner that lies in its direction (the filtering rule of
 Kanungo et al. 2002). Few do, in a crowded market as well as for a shop far from everything.
+
+Where targets come and go, the first tiles are calendar years, and only a target that is in service
+all year can be a favourite.
 """
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import ship_with_tasks
+from shopspan.execution import measure, ship_with_tasks
 from shopspan.operators import blocks
 from shopspan.operators.block_search import (
     by_kind,
     coordinates,
     distinct_positions,
+    metres_in_service,
     nearest_positions,
 )
 from shopspan.operators.blocks import TILE, Answer, Search
@@ -30,15 +35,14 @@ ship_with_tasks(__name__)
 _TARGETS_PER_BLOCK = 100_000
 
 _TO_CENTRE = " + ".join(f"pow({a} - (_min_{a} + _max_{a}) / 2, 2)" for a in "xy")
+_FAVOURITE = [f"min_by({a}, {_TO_CENTRE}) AS _favourite_{a}" for a in "xy"]
 _CORNER = {a: f"if({a} > _favourite_{a}, _max_{a}, _min_{a})" for a in "xy"}
 _TO_CORNER = " + ".join(f"pow({a} - {_CORNER[a]}, 2)" for a in "xy")
 _FAVOURITE_TO_CORNER = " + ".join(f"pow(_favourite_{a} - {_CORNER[a]}, 2)" for a in "xy")
 
 
 def _contenders(offered: DataFrame, kind: str) -> DataFrame:
-    favourites = offered.groupBy(TILE, kind).agg(
-        *(F.expr(f"min_by({a}, {_TO_CENTRE}) AS _favourite_{a}") for a in "xy")
-    )
+    favourites = offered.groupBy(TILE, kind).agg(*map(F.expr, _FAVOURITE))
     compared = lookup(offered, favourites, [TILE, kind], "inner")
     return compared.where(f"{_TO_CORNER} <= {_FAVOURITE_TO_CORNER}")
 
@@ -98,3 +102,54 @@ def with_nearest_distances(
     search = Search(in_one_row, ", ".join(f"`{column}` double" for column in columns))
     wanted = targets.where(F.col(kind).isin(*columns.values()))
     return _run(search, probes, wanted, kind, _TARGETS_PER_BLOCK)
+
+
+def _contenders_of_the_year(offered: DataFrame) -> DataFrame:
+    favourites = offered.where("_all_year").groupBy(TILE).agg(*map(F.expr, _FAVOURITE))
+    compared = lookup(offered, favourites, [TILE])
+    return compared.where(f"_favourite_x IS NULL OR {_TO_CORNER} <= {_FAVOURITE_TO_CORNER}")
+
+
+def _per_year(periods: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each period in the tile of each of the ``years`` that it reaches into."""
+    first, last = (f"unix_date(make_date(_year, {day}))" for day in ("1, 1", "12, 31"))
+    all_year = f"_from <= {first} AND _until > {last} AS _all_year"
+    return (
+        periods.withColumn("_year", F.explode(F.lit(list(years)).cast("array<int>")))
+        .where(f"_from <= {last} AND _until > {first}")
+        .selectExpr(*periods.columns, all_year, f"string(_year) AS {TILE}")
+    )
+
+
+def with_distance_in_service(
+    probes: DataFrame,
+    periods: DataFrame,
+    day: str,
+    column: str,
+    targets_per_block: int = _TARGETS_PER_BLOCK,
+) -> DataFrame:
+    """Add ``column``, the metres to the nearest target that is in service on the probe's ``day``.
+
+    ``periods`` has ``x``, ``y``, ``open_date`` (the first day in service) and ``close_date`` (the
+    first day out of it), where null means no limit. Without such a target, or a day, it is null.
+    """
+
+    def answers(block_probes: pa.Table, block_targets: pa.Table) -> Iterator[Answer]:
+        days = block_probes[day].cast(pa.int32()).cast(pa.float64())
+        asking = coordinates(block_probes, days.fill_null(0).to_numpy())
+        asking, numbers = np.unique(asking, axis=1, return_inverse=True)
+        metres = metres_in_service(asking, coordinates(block_targets, "_from", "_until"))[numbers]
+        yield {column: pa.array(metres, mask=np.isinf(metres) | days.is_null().to_numpy())}
+
+    search = Search(answers, f"`{column}` double")
+    limits = (
+        "coalesce(unix_date(open_date), double('-inf')) AS _from",
+        "coalesce(unix_date(close_date), double('inf')) AS _until",
+    )
+    spots = Lookup(periods.selectExpr("x", "y", *limits).where("_from < _until").distinct())
+    if blocks.can_broadcast(spots, targets_per_block):
+        return blocks.search_broadcast(probes, spots, search)
+    probes, seen = measure(probes, years=F.to_json(F.collect_set(F.year(day))))
+    by_year = probes.withColumn(TILE, F.coalesce(F.year(day).cast("string"), F.lit("")))
+    targets = _per_year(spots.table, json.loads(seen["years"]))
+    return blocks.search_tiles(by_year, targets, search, _contenders_of_the_year, targets_per_block)

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
-from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
+from shopspan.operators.lookup import lookup
+from shopspan.operators.nearest import (
+    nearest_per_kind,
+    with_distance_in_service,
+    with_nearest_distances,
+)
 from shopspan.operators.projection import is_placed, placed_points
 from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.stations import SUBWAY
 from shopspan.sources.exports import export_parquet
-from shopspan.sources.tables import read_spread, read_table
+from shopspan.sources.tables import read_optional, read_spread, read_table
 
 SURROUNDINGS = (
     "dist_nearest_subway",
@@ -36,6 +41,12 @@ def placed_poi(spark: SparkSession, data_dir: str, *poi_types: str) -> DataFrame
     return placed_points(poi.where(F.col("poi_type").isin(*poi_types)) if poi_types else poi)
 
 
+def poi_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``placed_poi`` once per period of service. A point without dates has one without limits."""
+    dates = read_optional(spark, data_dir, "poi_dates").withColumnRenamed("poi_id", "id")
+    return lookup(placed_poi(spark, data_dir), dates.distinct(), ["id"])
+
+
 def _without_self(count: str) -> Column:
     """A store that has a type is among the targets that were counted around it."""
     return F.col(count) - F.col("business_type").isNotNull().cast("int")
@@ -58,6 +69,12 @@ def with_subway_distance(points: DataFrame, poi: DataFrame) -> DataFrame:
     return with_nearest_distances(points, poi, "poi_type", {"dist_nearest_subway": SUBWAY})
 
 
+def subway_on_opening_day(stores: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``dist_nearest_subway`` as it was on each store's ``open_date``, from ``poi_periods``."""
+    stations = periods.where(F.col("poi_type") == SUBWAY)
+    return with_distance_in_service(stores, stations, "open_date", "dist_nearest_subway")
+
+
 def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
     """Add the nearby stores of the same type that were ``trading`` or had ``closed_before``.
 
@@ -132,6 +149,16 @@ def competitors_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def subway_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each store was from the nearest station in service on its opening day.
+
+    Every placed store with an opening date has a row. The distance is null if there was no station.
+    """
+    stores = placed_stores(spark, data_dir, "open_date").where("open_date IS NOT NULL")
+    return subway_on_opening_day(stores, poi_periods(spark, data_dir)).drop("x", "y")
+
+
 @job
 def approx_competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed store's competitors within about a kilometre, at a cost that ignores density.

@@ -15,7 +15,9 @@ from shopspan.operators.concordance import concordance
 from shopspan.operators.life_table import at_risk_at, life_table, median_lifetime, survival_at
 from shopspan.plans.places.surroundings import (
     placed_poi,
+    poi_periods,
     rivals_on_opening_day,
+    subway_on_opening_day,
     with_subway_distance,
 )
 from shopspan.plans.survival.labels import opened_from, with_labels
@@ -90,16 +92,23 @@ def backtest_curves(
 
 @job
 def point_in_time_backtest(
-    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = _CUTOFF_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_years: Sequence[int] = _CUTOFF_YEARS,
+    dated_stations: bool = False,
 ) -> DataFrame:
     """The backtest without hindsight: how well a forecaster of the cutoff year could have done.
 
     ``survival_backtest`` trains on closures that came after the cutoff and counts competitors that
     had yet to open. Here training lives are censored at the cutoff, and each shop's competitors
-    are those trading on its opening day. Stations are taken as they are today.
+    are those trading on its opening day. Stations are taken as they are today, which still knows
+    where later ones were built. With ``dated_stations`` only those in service on that day count.
     """
     shops = rivals_on_opening_day(dated_shops(spark, data_dir))
-    shops = with_subway_distance(shops, placed_poi(spark, data_dir))
+    if dated_stations:
+        shops = subway_on_opening_day(shops, poi_periods(spark, data_dir))
+    else:
+        shops = with_subway_distance(shops, placed_poi(spark, data_dir))
     shops = materialize(with_labels(shops.withColumnRenamed("trading", "cnt_competitor_500m")))
     steps = (partial(run_backtest, as_known_at(shops, year), year) for year in cutoff_years)
     return reduce(DataFrame.union, side_by_side(spark, *steps))

@@ -64,3 +64,15 @@ def test_sums_respect_the_rim_the_kind_and_the_day(random):
     counted &= (probes[2, :, None] == targets[2]) & (probes[3, :, None] >= targets[3])
     sums = block_search.sums_within(probes, np.vstack([targets, weights]), 5)
     assert (sums == weights @ counted.T).all()
+
+
+def test_halving_by_place_and_day_finds_the_nearest_target_in_service():
+    random = np.random.default_rng(0)
+    probes = np.unique(random.integers(0, [[60], [60], [400]], (3, 3000)), axis=1).astype(float)
+    for lengths in ([1, 30], [1, 30, 300, np.inf]):
+        x, y, first = random.integers([[0], [0], [-100]], [[200], [200], [300]], (3, 2000))
+        until, days = first + random.choice(lengths, 2000), probes[2, :, None]
+        metres = np.hypot(probes[0, :, None] - x, probes[1, :, None] - y)
+        expected = np.where((first <= days) & (days < until), metres, np.inf).min(axis=1)
+        found = block_search.metres_in_service(probes, np.array([x, y, first, until], float))
+        np.testing.assert_allclose(found, expected)

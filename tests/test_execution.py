@@ -70,6 +70,12 @@ def command_line(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
+def test_a_yes_or_no_parameter_is_a_flag():
+    parse, command = cli.build_parser().parse_args, ["point_in_time_backtest", "--data", "tables"]
+    assert parse(command).dated_stations is False
+    assert parse([*command, "--dated-stations"]).dated_stations is True
+
+
 def test_job_parameters_are_options(spark, command_line, tiny_dir, tmp_path):
     command_line("temporal_split", "--data", tiny_dir, "--out", tmp_path, "--cutoff-year", 2020)
     test = read_parquet(spark, f"{tmp_path}/result").where("is_test")

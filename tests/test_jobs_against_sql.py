@@ -86,6 +86,7 @@ def test_job_matches_its_statement(running, tables, name):
         "request_features",
         "store_districts",
         "store_living_pop",
+        "subway_at_opening",
     ],
 )
 def test_shuffled_and_salted_joins_give_the_same_result(spark, tiny_dir, no_broadcast, name):

@@ -7,11 +7,16 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from shopspan.operators.nearest import nearest_per_kind, with_nearest_distances
+from shopspan.operators.nearest import (
+    nearest_per_kind,
+    with_distance_in_service,
+    with_nearest_distances,
+)
 from shopspan.operators.radius import RadiusCounter, Within
-from shopspan.plans.places.surroundings import rivals_on_opening_day
+from shopspan.plans.places.surroundings import poi_periods, rivals_on_opening_day
+from shopspan.sources.tables import small_frame
 from tests.brute_force import distances
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, land, run_sql
 
 
 def _town(size: int, seed: int) -> pd.DataFrame:
@@ -161,3 +166,56 @@ def test_density_estimate_lies_between_the_exact_counts(result, data_dir):
     low, high = ((rivals & (distances(shops, shops) <= r)).sum(axis=1) for r in (900, 1100))
     assert len(estimates) == len(shops)
     assert estimates[shops["id"]].between(low, high).all()
+
+
+def _dates(days: np.ndarray) -> list[date | None]:
+    start = date(2018, 1, 1)
+    return [start + timedelta(day) if np.isfinite(day) else None for day in days.tolist()]
+
+
+@pytest.mark.parametrize("targets_per_block", [300, 5000])
+def test_the_nearest_target_in_service(spark, targets_per_block):
+    probes, targets, random = _town(600, seed=1), _town(1500, seed=2), np.random.default_rng(0)
+    days, opens = random.integers(-200, 1500, (600, 1)), random.integers(0, 1400, 1500)
+    closes = opens + random.choice([-5, 0, 1, 200, 900, np.inf], 1500)
+    probes["day"] = _dates(days.ravel())
+    targets["open_date"], targets["close_date"] = _dates(opens), _dates(closes)
+    found = with_distance_in_service(
+        _frame(spark, probes), _frame(spark, targets), "day", "metres", targets_per_block
+    )
+    metres = np.where((opens <= days) & (days < closes), distances(probes, targets), np.inf)
+    nearest = [value if np.isfinite(value) else None for value in metres.min(axis=1).tolist()]
+    assert_same_rows(found.select("id", "metres"), zip(probes["id"].tolist(), nearest))
+
+
+@pytest.mark.parametrize("targets_per_block", [1, 5000])
+def test_service_starts_on_the_opening_day_and_ends_before_the_closure(spark, targets_per_block):
+    periods = [
+        (3.0, 4.0, date(2019, 12, 31), date(2021, 1, 1)),
+        (30.0, 40.0, None, date(2022, 1, 1)),
+    ]
+    expected = [
+        (date(2019, 12, 30), 50.0),
+        (date(2019, 12, 31), 5.0),
+        (date(2020, 12, 31), 5.0),
+        (date(2021, 1, 1), 50.0),
+        (date(2022, 1, 1), None),
+        (None, None),
+    ]
+    probes = small_frame(spark, [(day,) for day, _ in expected], "day date")
+    periods = small_frame(spark, periods, "x double, y double, open_date date, close_date date")
+    found = with_distance_in_service(
+        probes.selectExpr("day", "0D AS x", "0D AS y"), periods, "day", "metres", targets_per_block
+    )
+    assert_same_rows(found.select("day", "metres"), expected)
+
+
+def test_a_point_without_dates_is_always_in_service(spark, tmp_path):
+    def periods():
+        return poi_periods(spark, str(tmp_path)).select("id", "open_date", "close_date")
+
+    land(tmp_path, "poi", [{"id": number, "lon": 127.0, "lat": 37.5} for number in (1, 2)])
+    assert_same_rows(periods(), [(1, None, None), (2, None, None)])
+    opened = date(2020, 5, 1)
+    land(tmp_path, "poi_dates", [{"poi_id": number, "open_date": opened} for number in (2, 2, 3)])
+    assert_same_rows(periods(), [(1, None, None), (2, opened, None)])
