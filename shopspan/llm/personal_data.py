@@ -1,19 +1,46 @@
 """The kinds of personal data: how each is spelt, validated, and permuted within its format."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 from shopspan.llm.feistel import Permutation
 
-_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
+# Beyond ASCII: the code points of Latin-1, Latin Extended-A, Greek and Cyrillic letters.
+_SCRIPTS = (range(0xC0, 0x100), range(0x100, 0x180), range(0x386, 0x3CF), range(0x400, 0x460))
+_LETTERS = ["".join(filter(str.isalpha, map(chr, script))) for script in _SCRIPTS]
+# Only letters with a capital of their own can change places and keep a text's case.
+_SMALL_LETTERS = [[c for c in some if c.upper() != c == c.upper().lower()] for some in _LETTERS]
+_ALPHABET_OF = {c: among for among in (digits, ascii_lowercase, *_SMALL_LETTERS) for c in among}
+_HEX_ALPHABET_OF = {c: among for among in (digits, "abcdef") for c in among}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
+# Countries by the length of their IBANs (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
 
 def _digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
@@ -40,19 +67,26 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02}"
 
 
-def _email(match: re.Match, permutation: Permutation) -> str | None:
-    """Letters stay letters of their case and digits stay digits; the top-level domain is kept."""
-    address, top_level = match[0].rsplit(".", 1)
-    chosen = [character for character in address.lower() if character in _ALPHABET_OF]
-    options = [_ALPHABET_OF[character] for character in chosen]
-    image = iter(permutation.of_choices(chosen, options, f"email {top_level.lower()}"))
+def _respelt(
+    text: str, alphabet_of: Mapping[str, Sequence[str]], permutation: Permutation, tweak: str
+) -> str:
+    """Each character stays within its alphabet and its case; those without an alphabet are kept."""
+    chosen = [small for small in map(str.lower, text) if small in alphabet_of]
+    image = iter(permutation.of_choices(chosen, [alphabet_of[small] for small in chosen], tweak))
 
     def replaced(character: str) -> str:
-        if character.lower() not in _ALPHABET_OF:
+        if character.lower() not in alphabet_of:
             return character
         return next(image).upper() if character.isupper() else next(image)
 
-    return f"{''.join(map(replaced, address))}.{top_level}"
+    return "".join(map(replaced, text))
+
+
+def _email(match: re.Match, permutation: Permutation) -> str | None:
+    """Letters keep their script and case and digits stay digits; the top-level domain is kept."""
+    address, top_level = match[0].rsplit(".", 1)
+    tweak = f"email {top_level.lower()}"
+    return f"{_respelt(address, _ALPHABET_OF, permutation, tweak)}.{top_level}"
 
 
 def _iban(match: re.Match, permutation: Permutation) -> str | None:
@@ -79,6 +113,14 @@ def _ip_address(match: re.Match, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.of_choices(octets, options, "ip")))
 
 
+def _ipv6_address(match: re.Match, permutation: Permutation) -> str | None:
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    return _respelt(match[0], _HEX_ALPHABET_OF, permutation, "ip") if _digits_of(match[0]) else None
+
+
 def _social_security(match: re.Match, permutation: Permutation) -> str | None:
     parts = [int(part) for part in match[0].split("-")]
     if not all(part in among for part, among in zip(parts, _SSN_PARTS)):
@@ -86,14 +128,18 @@ def _social_security(match: re.Match, permutation: Permutation) -> str | None:
     return "{:03}-{:02}-{:04}".format(*permutation.of_choices(parts, _SSN_PARTS, "ssn"))
 
 
-def _date(match: re.Match, permutation: Permutation) -> str | None:
+def _date(match: re.Match, permutation: Permutation, lowest_day: int = 1) -> str | None:
+    """The permutation is applied until it reaches a day that can be spelt like the match."""
     try:
-        day = date(int(match["Y"]), int(match["m"]), int(match["d"]))
+        day = date(int(match["year"]), int(match["month"]), int(match["day"]))
     except ValueError:
         return None
-    (image,) = permutation.of_choices([day.toordinal()], [_DAYS], "date")
-    fields = "".join(f"%{field}" for field in sorted("Ymd", key=match.start))
-    return _with_digits(match[0], date.fromordinal(image).strftime(fields))
+    fields = sorted(("year", "month", "day"), key=match.start)
+    while True:
+        day = date.fromordinal(*permutation.of_choices([day.toordinal()], [_DAYS], "date"))
+        spelt = "".join(str(getattr(day, field)).zfill(len(match[field])) for field in fields)
+        if day.day >= lowest_day and len(spelt) == len(_digits_of(match[0])):
+            return _with_digits(match[0], spelt)
 
 
 def _north_american_phone(match: re.Match, permutation: Permutation) -> str | None:
@@ -119,19 +165,40 @@ def _number(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<![\w+])(?<!\d[.-])(?:{pattern})(?!\w|[.-]\d)", re.ASCII)
 
 
-_MAILBOX = "[A-Za-z0-9À-ÖØ-öø-ÿ._%+-]"
-_HOST = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])"
-_YEAR = r"(?P<Y>(?:19|20)\d\d)"
+def _iban_pattern() -> str:
+    """A known country's IBAN ends at its length, so a word or number after it is not taken in."""
+    known = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        account = rf"(?: ?[A-Z\d]{{4}}){{{groups}}}" + (rf" ?[A-Z\d]{{{rest}}}" if rest else "")
+        known.append(rf"(?:{countries.replace(' ', '|')})\d\d{account}")
+    other = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|{other})"
+
+
+_LETTER = "A-Za-z" + "".join(_LETTERS)
+_MAILBOX = f"[{_LETTER}0-9._%+-]"
+_HOST = rf"(?:[{_LETTER}0-9-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}(?![A-Za-z])"
+_HEX = "[0-9A-Fa-f]"
+_IPV6 = rf"(?<!{_HEX}{{4}}:){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?!::?{_HEX})"
+_YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_ISO_DATE = rf"(?a)(?<![\w.-]){_YEAR}-(?P<month>\d\d)-(?P<day>\d\d)(?!-?\d)"
+# With slashes or hyphens the month comes first, unless the first number is too large to be one.
+_MONTH_FIRST = rf"{_MONTH}(?P<mark>[/-]){_DAY}(?P=mark){_YEAR}"
+_DAY_FIRST = rf"(?P<day>1[3-9]|[23]\d)(?P<mark>[/-]){_MONTH}(?P=mark){_YEAR}"
 
 # Where two kinds claim the same characters, the earlier one gets them.
 KINDS = (
     Kind("email", re.compile(f"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@{_HOST}"), _email),
-    Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
+    Kind("iban", _number(_iban_pattern()), _iban),
     Kind("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Kind("ip", _number(_IPV6), _ipv6_address),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Kind("date", re.compile(rf"(?a)(?<![\w.-]){_YEAR}-(?P<m>\d\d)-(?P<d>\d\d)(?!-?\d)"), _date),
-    Kind("date", _number(rf"(?P<d>\d\d)\.(?P<m>\d\d)\.{_YEAR}"), _date),
-    Kind("date", _number(rf"(?P<m>\d\d)/(?P<d>\d\d)/{_YEAR}"), _date),
+    Kind("date", re.compile(_ISO_DATE), _date),
+    Kind("date", _number(rf"{_YEAR}(?P<mark>[./]){_MONTH}(?P=mark){_DAY}"), _date),
+    Kind("date", _number(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
+    Kind("date", _number(_MONTH_FIRST), _date),
+    Kind("date", _number(_DAY_FIRST), partial(_date, lowest_day=13)),
     Kind(
         "phone",
         _number(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"),

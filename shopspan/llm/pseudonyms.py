@@ -1,6 +1,6 @@
 """Replacing personal data with format-preserving pseudonyms.
 
-Email addresses, IBANs, card numbers, IPv4 addresses, social security numbers, dates and phone
+Email addresses, IBANs, card numbers, IP addresses, social security numbers, dates and phone
 numbers become other valid values of the same spelling and length. A pseudonym depends only on the
 secret and the value, so equal values stay linked across documents and runs without any table of
 them or any shuffle. Whoever has the secret can undo it.

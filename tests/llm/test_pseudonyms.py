@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -15,16 +15,26 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 FORWARDS, BACKWARDS = Permutation(b"made up"), Permutation(b"made up", backwards=True)
 VALUES = {
     "Zoé.Doe+7@mail2.example.com": "email",
+    "michał@example.com": "email",
+    "Иван@пример.example": "email",
+    "İris.ΣΟΦΟΣ@münchen.example": "email",
     "4111111111111111": "card",
     "5555 5555 5555 4444": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "BE68 5390 0754 7034": "iban",
     "192.0.2.45": "ip",
+    "2001:db8::8a2e:370:7334": "ip",
+    "2001:0DB8:85A3:0000:0000:8A2E:0370:7334": "ip",
     "123-45-6789": "ssn",
     "2024-02-29": "date",
     "31.12.1999": "date",
     "07/04/1976": "date",
+    "25/12/1990": "date",
+    "25-12-1990": "date",
+    "1990/12/25": "date",
+    "5.3.1990": "date",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -32,7 +42,8 @@ VALUES = {
 
 
 def _format(text):
-    return re.sub(r"\d", "9", re.sub(r"[A-Z]", "A", re.sub("[a-zà-þ]", "a", text)))
+    by_case = "".join("A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return re.sub(r"\d", "9", by_case), [c.isascii() for c in text]
 
 
 def _pseudonym(text):
@@ -65,6 +76,8 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(value, kind):
         "192.0.2.256 or 1.2.3.4.5 or 192.0.02.1",
         "666-45-6789",
         "2023-02-29",
+        "31/04/1990 or 13/13/1990 or 25/12-1990",
+        "12:30:45, x[1000::2], face::add::bed, 2001:db8:1, 2001::db8::1",
         "Version 2.0, 12 apples @ 3.50, c4111111111111111f",
     ],
 )
@@ -94,6 +107,26 @@ def test_a_number_in_front_does_not_hide_a_card():
     assert rewrite("in 2024 4111 1111 1111 1111", FORWARDS)[1] == [("card", 8, 27)]
 
 
+@pytest.mark.parametrize("after", ["BANK", "2024", "12"])
+def test_a_word_or_number_behind_does_not_hide_an_iban(after):
+    assert rewrite(f"BE68 5390 0754 7034 {after}", FORWARDS)[1] == [("iban", 0, 19)]
+
+
+@pytest.mark.parametrize("spelling", ["{0:%d/%m/%Y}", "{0.day}/{0.month}/{0.year}"])
+def test_days_that_may_come_first_or_second_never_collide(spelling):
+    days = [spelling.format(date(2024, 1, 1) + timedelta(number)) for number in range(366)]
+    hidden = list(map(_pseudonym, days))
+    assert len(set(hidden)) == 366 and not any(map(str.__eq__, days, hidden))
+    assert [rewrite(text, BACKWARDS)[0] for text in hidden] == days
+
+
+def test_a_mailbox_of_any_letter_is_restored():
+    for letter in filter(str.isalpha, map(chr, range(0xC0, 0x460))):
+        address = f"{letter * 4}a@example.com"
+        hidden = _pseudonym(address)
+        assert hidden != address and rewrite(hidden, BACKWARDS)[0] == address
+
+
 def test_documents_with_odd_rows_come_back_exactly(spark):
     texts = [f"{prose(0, 50_000)} {', '.join(VALUES)}", "192.0.2.45", "192.0.2.45", *ODD_TEXTS]
     docs = documents(spark, [*texts, "192.0.2.45"], [0, 1, 1, *range(2, 9), None])
