@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopspan.llm.batches import chunks, list_array, offsets_of, text_slices
@@ -21,7 +21,7 @@ from shopspan.sources.tables import small_frame
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1_000
-SAMPLE_LANGUAGES = 64
+SAMPLE_TEXTS = 64_000
 MIN_SCORE = 0.2
 
 # Groups of related languages by their ISO 639-1 codes. Any other language is a family of its own.
@@ -68,6 +68,10 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _draw() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+
+
 def _sparse_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, **_CHUNK):
         vectors = ngram_vectors(chunk["text"])
@@ -86,15 +90,15 @@ def _fit_duel(examples: pa.Table) -> pa.Table:
     return pa.table({"duel": examples["duel"][:1], "weights": list_array(weights, [FEATURES])})
 
 
-def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
-    """The vectors of up to ``size`` texts per language. A cut by hash keeps the sort small."""
-    shares = [(lang, 1.2 * size / count) for lang, count in counts.items()]
+def _sample(labelled: DataFrame, languages: Sequence[Row], size: int) -> DataFrame:
+    """The vectors of 1 to ``size`` texts per language. A cut by hash keeps the sort small, and
+    never falls below a language's lowest draw."""
+    shares = [(lang, max(1.2 * size / count, lowest)) for lang, count, lowest in languages]
     shares = small_frame(labelled.sparkSession, shares, "lang string, share double")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
     return (
         labelled.join(F.broadcast(shares), "lang")
-        .where(draw < F.col("share"))
-        .select("lang", draw.alias("draw"), F.make_valid_utf8("text").alias("text"))
+        .where(_draw() <= F.col("share"))
+        .select("lang", _draw().alias("draw"), F.make_valid_utf8("text").alias("text"))
         .mapInArrow(
             _sparse_vectors, "lang string, draw double, columns array<short>, values array<float>"
         )
@@ -107,19 +111,20 @@ def fit_language_classifier(
     docs: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
-    sample_languages: int = SAMPLE_LANGUAGES,
+    sample_texts: int = SAMPLE_TEXTS,
 ) -> LanguageClassifier:
     """Learn from the ``text`` and ``lang`` of those rows of ``docs`` that have a lang and a letter.
 
-    The sample is at most ``sample_per_language`` texts, drawn by a hash, of each of the
-    ``sample_languages`` most frequent languages.
+    Every language is learned, from at most ``sample_per_language`` texts drawn by a hash. With many
+    languages that quota falls to an even share of ``sample_texts``, but never below one text.
+    The model takes 32 KiB for each pair of families and each pair of languages within a family.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL").where(_has_letter())
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = dict(frequent.take(sample_languages))
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min(_draw()))
+    languages = sorted(counted.collect(), key=lambda row: (-row.texts, row.lang))
     family_of = {lang: family for family, members in families.items() for lang in members}
     learned: dict[str, list[str]] = {}
-    for lang in counts:
+    for lang, *_ in languages:
         learned.setdefault(family_of.get(lang, lang), []).append(lang)
 
     contests = [list(learned.values()), *([[lang] for lang in one] for one in learned.values())]
@@ -134,8 +139,9 @@ def fit_language_classifier(
     machines = np.zeros((offsets[-1], FEATURES), np.float32)
     if entries:
         entries = small_frame(docs.sparkSession, entries, "duel int, lang string, sign int")
+        quota = min(sample_per_language, max(sample_texts // len(languages), 1))
         fitted = (
-            _sample(labelled, counts, sample_per_language)
+            _sample(labelled, languages, quota)
             .join(F.broadcast(entries), "lang")
             .groupBy("duel")
             .applyInArrow(_fit_duel, "duel int, weights array<float>")

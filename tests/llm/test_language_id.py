@@ -9,7 +9,7 @@ import pytest
 from shopspan.llm.language_id import fit_language_classifier, identify_languages, keep_identified
 from shopspan.llm.queries import language_predictions
 from shopspan.llm.svm import fit_svm, ngram_vectors, vote
-from tests.llm.support import BLANK_TEXTS, ODD_TEXTS, by_id, documents, prose, sample_column
+from tests.llm.support import BLANK_TEXTS, ODD_TEXTS, by_id, documents, prose, sample_column, words
 
 SYLLABLES = {
     "north": ("sk", "ar", "tor", "vin", "ge", "ø"),
@@ -77,6 +77,27 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     assert keep_identified(docs, model).collect() == by_id(docs)[:1]
 
 
+def test_the_rarest_of_many_languages_is_predicted_and_kept(spark):
+    syllables = {f"common{n}": words(n, 6, "abcdefghijklmnopqrstuvwxyz") for n in range(69)}
+    langs = [*list(syllables) * 4, *["rare"] * 3]
+    syllables["rare"] = ("жи", "ли", "бы", "щу")
+    texts = [prose(seed, 30, syllables[lang]) for seed, lang in enumerate(langs)]
+    model = fit_language_classifier(documents(spark, texts, langs=langs))
+    unseen = documents(spark, [prose(-1, 30, own) for own in syllables.values()]).coalesce(1)
+    assert [row.lang_pred for row in by_id(identify_languages(unseen, model))] == list(syllables)
+    assert by_id(keep_identified(unseen, model)) == by_id(unseen)
+
+
+@pytest.mark.parametrize(("sample_texts", "quota"), [(40, 10), (3, 1)])
+def test_languages_share_the_sample_and_none_is_left_out(spark, sample_texts, quota):
+    docs = _corpus(spark, range(400))
+    shared = fit_language_classifier(docs, FAMILIES, sample_texts=sample_texts)
+    fixed = fit_language_classifier(docs, FAMILIES, sample_per_language=quota)
+    machines = np.concatenate(shared.machines)
+    assert np.array_equal(machines, np.concatenate(fixed.machines))
+    assert (machines.min(axis=1) < 0).all() and (machines.max(axis=1) > 0).all()
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("only", ("only", 1.0))])
 def test_fewer_than_two_languages(spark, lang, expected):
     docs = documents(spark, ["Some text", ""], langs=[lang, lang])
