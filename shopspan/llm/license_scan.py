@@ -1,8 +1,10 @@
 """Finding license notices by conditional compression.
 
 A block of text that contains a template compresses better when the template is the compressor's
-dictionary. The templates that save the most are then compared with the block word by word, which
-confirms a notice and says how its wording differs. Every document is scanned where it is read.
+dictionary. The templates that save bytes are then compared with the block word by word, which
+confirms a notice and says how its wording differs. A short, reworded notice may save nothing, so
+the other templates are compared before a block is given up. Every document is scanned where it is
+read.
 """
 
 import re
@@ -23,7 +25,6 @@ from shopspan.llm.tables import id_and_text, in_small_batches
 
 MIN_SIMILARITY = 0.75
 
-_WINNERS = 8
 _COMPRESSION_LEVEL = 6
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SAME_WORDS = {"licence": "license", "licenced": "licensed", "v": "version"}
@@ -140,6 +141,14 @@ class Scanner:
                 stretches.append([start, end])
         return stretches
 
+    def _confirmed(self, words: list[str], savings: list[tuple[int, _Matcher]]) -> list[Notice]:
+        return [
+            notice
+            for saved, matcher in savings
+            for notice in matcher.compared(words, saved)
+            if notice.similarity >= self._min_similarity
+        ]
+
     def _in_block(self, places: list[re.Match]) -> list[Notice]:
         """The block's best notice, and those of the words on either side of it."""
         if not places or not self.cue.search(places[0].string, places[0].start(), places[-1].end()):
@@ -150,12 +159,9 @@ class Scanner:
         alone = len(self._compress(block))
         savings = [(alone - len(matcher.compress(block)), matcher) for matcher in self._matchers]
         savings.sort(key=lambda pair: -pair[0] / pair[1].size)
-        confirmed = [
-            notice
-            for saved, matcher in savings[:_WINNERS]
-            for notice in matcher.compared(words, saved)
-            if notice.similarity >= self._min_similarity
-        ]
+        winners = [pair for pair in savings if pair[0] > 0]
+        others = savings[len(winners) :]
+        confirmed = self._confirmed(words, winners) or self._confirmed(words, others)
         if not confirmed:
             return []
         best = max(confirmed, key=Notice.weight)
