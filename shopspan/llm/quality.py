@@ -3,6 +3,7 @@
 The field is fitted on a bounded sample of labelled documents, and scoring needs no shuffle.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.llm.batches import chunks, list_array, owners_of
+from shopspan.llm.batches import chunks, list_array, offsets_of, owners_of, ranges
 from shopspan.llm.crf import LineCRF, fit_crf
 from shopspan.llm.line_features import FEATURE_COUNT, line_features
 from shopspan.llm.tables import id_and_text, in_small_batches
@@ -19,9 +20,27 @@ SAMPLE_DOCUMENTS = 10_000
 SAMPLE_LINES = 100
 
 _CHUNK_BYTES = 1 << 20
+_DESCRIBED = "place long, features array<float>, labels array<byte>, chains array<long>"
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_quota(lengths: np.ndarray, total: int) -> int:
+    """The most lines that one document may give if all together are to give at most ``total``."""
+    return bisect_right(range(1, total + 1), total, key=lambda most: lengths.clip(max=most).sum())
+
+
+def _chains(length: int, quota: int, chain_lines: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of even chains that cover a document, or ``quota`` lines from all over
+    it if it has more."""
+    kept = min(length, quota)
+    count = -(-kept // chain_lines)
+    edges = np.arange(count + 1) * kept // count
+    skipped = np.random.default_rng(abs(seed)).integers(length - kept + 1, size=count)
+    return edges[:-1] + np.sort(skipped), np.diff(edges)
+
+
+def _described(
+    batches: Iterator[pa.RecordBatch], quota: int, chain_lines: int
+) -> Iterator[pa.RecordBatch]:
     """Features and labels by line. A document's label says that all its lines are good, or that
     the longer ones, which hold most of its text, are bad; a heading or footer may be either."""
     for chunk in chunks(batches, _CHUNK_BYTES):
@@ -29,11 +48,17 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = owners_of(lengths)
         is_long = sizes * lengths[owners] >= np.bincount(owners, sizes, len(lengths))[owners]
         labels = np.where(chunk["quality"].to_numpy()[owners] == 1, 1, -1 * is_long)
+        seeded = zip(lengths, chunk["place"].to_pylist())
+        starts, chains = zip(*(_chains(n, quota, chain_lines, seed) for n, seed in seeded))
+        counts, chains = list(map(len, chains)), np.concatenate(chains)
+        lines = ranges(np.concatenate(starts) + offsets_of(lengths)[owners_of(counts)], chains)
+        kept = lengths.clip(max=quota)
         yield pa.record_batch(
             {
                 "place": chunk["place"],
-                "features": list_array(features.ravel(), lengths * FEATURE_COUNT),
-                "labels": list_array(labels.astype(np.int8), lengths),
+                "features": list_array(features[lines].ravel(), kept * FEATURE_COUNT),
+                "labels": list_array(labels[lines].astype(np.int8), kept),
+                "chains": list_array(chains, counts),
             }
         )
 
@@ -46,9 +71,13 @@ def fit_quality_model(
 ) -> LineCRF:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, quality) marks 1 or 0.
 
-    The sample is at most ``sample_documents`` of them, drawn by a hash of the id, less those of
-    more than ``sample_lines`` lines. Null labels, blank texts and rows without an id teach nothing,
-    and of two labels for one id the lower counts. With nothing to learn, every line gets ½.
+    The sample is at most ``sample_documents`` of them, drawn by a hash of the id whatever their
+    length, and split into chains of at most ``sample_lines`` lines. If they have more than
+    ``sample_documents * sample_lines`` lines in all, the longest give equally many lines each, from
+    all over their text, so that this total holds.
+
+    Null labels, blank texts and rows without an id teach nothing, and of two labels for one id the
+    lower counts. With nothing to learn, every line gets ½.
     """
     docs, place = id_and_text(in_small_batches(docs)), F.xxhash64("doc_id")
     chosen = (
@@ -60,21 +89,28 @@ def fit_quality_model(
         .orderBy(place)
         .limit(sample_documents)
     )
-    sample = (
+    drawn = (
         docs.join(F.broadcast(chosen), "doc_id")
+        .where(F.col("text").rlike(r"\S"))
         .select("text", "quality", F.xxhash64("doc_id", "text").alias("place"))
-        .mapInArrow(_described, "place long, features array<float>, labels array<byte>")
-        .where(F.size("labels").between(1, sample_lines))
+    )
+    measured = drawn.select("place", F.regexp_count("text", F.lit(r"\S[^\n]*")).alias("lines"))
+    lengths = measured.orderBy("place").limit(sample_documents).toArrow()["lines"].to_numpy()
+    quota = _line_quota(lengths.astype(np.int64), sample_documents * sample_lines)
+    sample = (
+        drawn.mapInArrow(lambda batches: _described(batches, quota, sample_lines), _DESCRIBED)
         .orderBy("place")
         .limit(sample_documents)
         .toArrow()
     )
-    features, marks = (sample[name].combine_chunks() for name in ("features", "labels"))
-    return fit_crf(
-        features.flatten().to_numpy().reshape(-1, FEATURE_COUNT),
-        marks.value_lengths().to_numpy(),
-        marks.flatten().to_numpy(),
+    features, marks, chains = (
+        sample[name].combine_chunks().flatten().to_numpy()
+        for name in ("features", "labels", "chains")
     )
+    # Shuffled, so that the chains of one long document do not fill whole training batches.
+    order = np.random.default_rng(0).permutation(len(chains))
+    lines = ranges(offsets_of(chains)[order], chains[order])
+    return fit_crf(features.reshape(-1, FEATURE_COUNT)[lines], chains[order], marks[lines])
 
 
 def score_quality(docs: DataFrame, model: LineCRF) -> DataFrame:

@@ -100,6 +100,25 @@ def test_stray_labels_and_partitions_do_not_change_the_model(spark, training, mo
     assert again.weights == pytest.approx(model.weights)
 
 
+def test_long_documents_alone_teach_the_model(spark):
+    # Made-up junk labelled 0 and prose labelled 1.
+    texts = ["\n".join((_junk, prose)[n % 2]((n, i), 12) for i in range(150)) for n in range(6)]
+    labels = small_frame(spark, [(n, n % 2) for n in range(6)], LABELS)
+    model = fit_quality_model(documents(spark, texts), labels)
+    bad, good = by_id(score_quality(documents(spark, [_junk(9, 12), prose(9, 12)]), model))
+    assert bad.score < 0.3 and good.score > 0.7
+
+
+@pytest.mark.parametrize(("sample_documents", "good", "bad"), [(20, 255, 1_000), (3, 152, 147)])
+def test_only_the_total_of_lines_bounds_the_sample(spark, monkeypatch, sample_documents, good, bad):
+    monkeypatch.setattr("shopspan.llm.quality.fit_crf", lambda *sample: sample)
+    docs = documents(spark, ["Short.\n \n" * 5, "Longer.\r\n" * 250, "LONGEST\n" * 1_000])
+    labels = small_frame(spark, [(0, 1), (1, 1), (2, 0)], LABELS)
+    features, chains, marks = fit_quality_model(docs, labels, sample_documents)
+    assert ((marks == 1).sum(), (marks == -1).sum()) == (good, bad)
+    assert len(features) == chains.sum() == good + bad and chains.max() <= 100
+
+
 def test_empty_tables(spark, model):
     docs = documents(spark, ["Some text."])
     untaught = fit_quality_model(docs, small_frame(spark, [], LABELS))
