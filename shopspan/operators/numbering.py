@@ -1,15 +1,20 @@
 """Gap-free row numbers without sorting a table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopspan.execution import materialize
 from shopspan.operators.lookup import Lookup
 from shopspan.settings import SEED
+from shopspan.sources.tables import small_frame
 
 # Fixed, so that the numbers do not depend on the size of the cluster.
 _BUCKETS = 1 << 16
+# A monotonically increasing id holds the partition, and in this many bits the position within it.
+_POSITION_BITS = 33
 
 
 def with_row_number(
@@ -30,6 +35,22 @@ def with_row_number(
     return numbered.select(*rows.columns, (F.col("_start") + position).alias(name))
 
 
+def with_sorted_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """``rows``, materialized and numbered from 0 in the given order.
+
+    Each range of the order is sorted by a task of its own, and then shifted by the size of the
+    ranges before it. ``rows`` is read twice.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
+    starts = small_frame(rows.sparkSession, starts, "_range long, _start long")
+    rank = F.col("_start") + F.col("_place") % (1 << _POSITION_BITS)
+    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, rank.alias(name))
+
+
 def with_rank_in_place(
     rows: DataFrame, name: str, key: str, order: Sequence[Column | str], rows_per_key: int
 ) -> DataFrame:
@@ -37,6 +58,6 @@ def with_rank_in_place(
 
     Unlike a window, this does not shuffle.
     """
-    position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     rank = (position % max(rows_per_key, 1) + 1).cast("int")
     return rows.sortWithinPartitions(key, *order).withColumn(name, rank)

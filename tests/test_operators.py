@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopspan.operators.fill import fill_with_means
 from shopspan.operators.lookup import Lookup, repeat_per_value
-from shopspan.operators.numbering import with_row_number
+from shopspan.operators.numbering import with_row_number, with_sorted_rank
 from shopspan.operators.versions import latest_per_key
 from shopspan.operators.zones import with_zones
 from shopspan.sources.tables import small_frame
@@ -107,3 +107,14 @@ def test_a_null_version_is_the_oldest(spark):
     rows = [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("b", None, 1), ("b", None, 2)]
     versions = small_frame(spark, rows, "key string, changed int, position int")
     assert_same_rows(latest_per_key(versions, ["key"], ["changed", "position"]), [rows[2], rows[4]])
+
+
+def test_sorted_ranks_have_no_gaps_across_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        ranked = with_sorted_rank(_skewed(spark), "rank", "key", F.desc("payload"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    in_order = _skewed(spark).orderBy("key", F.desc("payload")).collect()
+    assert ranked.rdd.getNumPartitions() > 1
+    assert_same_rows(ranked, [(*row, rank) for rank, row in enumerate(in_order)])
