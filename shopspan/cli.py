@@ -24,12 +24,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(name, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
+    is_required = parameter.default is parameter.empty
     parser.add_argument(
         name,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+        required=is_required,
         default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
+        help=None if is_required or parameter.default is None else "default: %(default)s",
     )
 
 

@@ -40,7 +40,8 @@ def export_json(frame: DataFrame, path: str) -> DataFrame:
 def export_parquet(frame: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Publish a Parquet table in place of an earlier export, and read it back."""
     folder = publish(frame.sparkSession, path, frame.write.partitionBy(*folders_by).parquet)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    quoted = ("`{}`".format(name.replace("`", "``")) for name in frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*quoted)
 
 
 def read_parquet(spark: SparkSession, pattern: str) -> DataFrame:
