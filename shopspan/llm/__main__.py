@@ -14,6 +14,10 @@ JOBS = (
     queries.language_predictions,
     queries.benchmark_contamination,
     queries.nearest_neighbours,
+    queries.corpus_manifest,
+    queries.manifest_check,
+    queries.token_counts,
+    queries.hard_negatives,
 )
 
 if __name__ == "__main__":

@@ -3,18 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.jobs import Output
 from shopspan.llm.columns import in_fold
 from shopspan.llm.decontamination import find_contamination
+from shopspan.llm.hard_negatives import mine_hard_negatives
 from shopspan.llm.jaccard_join import jaccard_components
 from shopspan.llm.language_id import fit_language_classifier, identify_languages
 from shopspan.llm.language_model import score_documents
 from shopspan.llm.license_scan import find_licenses
+from shopspan.llm.manifest import Manifest
 from shopspan.llm.neighbours import NeighbourIndex
-from shopspan.llm.packing import pack_documents
+from shopspan.llm.packing import SEQUENCE_TOKENS, pack_documents
 from shopspan.llm.pseudonyms import pseudonymize, session_secret
 from shopspan.llm.quality import fit_quality_model, score_quality
 from shopspan.llm.secret_scan import BASE_RULES, find_secrets
 from shopspan.llm.tables import read_corpus_table, read_documents
+from shopspan.llm.token_counts import count_tokens
 
 
 def _listed(spans: Column) -> Column:
@@ -120,3 +124,30 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the Merkle ``manifest`` of the documents, and list each source's subroot."""
+    manifest = Manifest.build(read_documents(spark, data_dir))
+    manifest.save(Output(spark, "corpus_manifest", out_dir).path("manifest"))
+    return manifest.subroots().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document that a saved manifest lists still leads to the manifest's root."""
+    manifest = Manifest.load(spark, manifest_dir)
+    return manifest.verify(read_documents(spark, data_dir)).drop("proof")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than a limit."""
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 50) -> DataFrame:
+    """Training triples for the embeddings whose id is divisible by ``anchor_step``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % anchor_step == 0)
