@@ -36,6 +36,12 @@ def with_labels(stores: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return stores.withColumns(labels).where("duration_days > 0")
 
 
+def life_bounds() -> dict[str, Column]:
+    """``y_lower`` and ``y_upper`` of labelled shops: the duration, with no end for an open shop."""
+    upper = F.when(F.col("event") == 1, F.col("duration")).otherwise(math.inf)
+    return {"y_lower": F.col("duration"), "y_upper": upper}
+
+
 def read_labelled(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     return with_labels(read_table(spark, data_dir, "stores"), as_of)
 
@@ -43,14 +49,8 @@ def read_labelled(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 @job
 def survival_labels(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each shop's duration and event, and the bounds of its life; an open shop's has no end."""
-    return read_labelled(spark, data_dir, as_of).select(
-        "id",
-        "duration_days",
-        "duration",
-        "event",
-        F.col("duration").alias("y_lower"),
-        F.when(F.col("event") == 1, F.col("duration")).otherwise(math.inf).alias("y_upper"),
-    )
+    shops = read_labelled(spark, data_dir, as_of)
+    return shops.select("id", "duration_days", "duration", "event").withColumns(life_bounds())
 
 
 @job

@@ -56,10 +56,11 @@ class City:
         """``describe`` for a new shop of each of the city's business types at each point."""
         return self.competitors.count_per_kind(with_subway_distance(points, self.stations))
 
-    def training_shops(self, as_of: date = AS_OF) -> DataFrame:
-        """The existing shops with their labels and features, materialized."""
-        known = ("id", "open_date", "duration_days", "duration", "event")
-        shops = with_labels(self.shops, as_of).select(*known, "business_type", "x", "y")
+    def training_shops(self, as_of: date = AS_OF, more: Sequence[str] = ()) -> DataFrame:
+        """The existing shops with their labels, features and ``more`` columns, materialized."""
+        known = ("id", "open_date", "duration_days", "duration", "event", *more)
+        needed = dict.fromkeys([*known, "business_type", "x", "y"])
+        shops = with_labels(self.shops, as_of).select(*needed)
         shops = with_competitors(with_subway_distance(shops, self.stations), self.competitors)
         return materialize(shops.select(*known, *FEATURES))
 
