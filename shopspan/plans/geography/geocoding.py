@@ -3,32 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspan.execution import materialize, side_by_side
+from shopspan.functions.addresses import address_parts, refined_address
 from shopspan.functions.text import address_key, parse_number
 from shopspan.jobs import job
-from shopspan.operators.lookup import lookup
+from shopspan.operators.lookup import Lookup, lookup
+from shopspan.operators.near_spellings import one_edit_away
 from shopspan.operators.projection import with_xy
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.collection.ledger import with_permit_degrees
 from shopspan.plans.geography.districts import read_districts
 from shopspan.sources.tables import read_spread, read_table
 
+_PARTS = ["road", "number"]
+
+
+def _preferred(answers: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the latest answer; of simultaneous ones the most south-western."""
+    return latest_per_key(answers, keys, ["fetched_at", -F.col("lng"), -F.col("lat")])
+
 
 def best_answers(geocodes: DataFrame) -> DataFrame:
-    """Per ``address`` the latest successful answer; of simultaneous ones the most south-western."""
+    """Per ``address`` the preferred successful answer, with the time it was ``fetched_at``."""
     usable = geocodes.where("status = 'OK'").select(
         address_key("address").alias("address"),
         parse_number("geo_point.y").alias("lat"),
         parse_number("geo_point.x").alias("lng"),
         "fetched_at",
     )
-    preference = ["fetched_at", -F.col("lng"), -F.col("lat")]
-    return latest_per_key(usable.dropna(), ["address"], preference).drop("fetched_at")
+    return _preferred(usable.dropna(), ["address"])
 
 
 def geocode_permits(permits: DataFrame, geocodes: DataFrame) -> DataFrame:
     """``ledger_no`` with the ``lat`` and ``lng`` of its address, null without an answer."""
     addresses = permits.select("ledger_no", address_key("rdnwhladdr").alias("address"))
-    return lookup(addresses, best_answers(geocodes), ["address"]).drop("address")
+    return lookup(addresses, best_answers(geocodes).drop("fetched_at"), ["address"]).drop("address")
+
+
+def _parted(rows: DataFrame) -> DataFrame:
+    """``rows``, materialized, with their address ``refined`` and its road and number."""
+    refined = materialize(rows.withColumn("refined", refined_address("address")))
+    return refined.withColumns(address_parts("refined"))
+
+
+def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Per distinct ``address`` that resembles a known one: ``outcome``, ``candidates``, ``answer``.
+
+    The outcome is 'exact' if the geocoder answered that very address, else 'refined' if it answered
+    one with the same ``refined_address``. An address on an unknown road is 'corrected' if just one
+    known address has its number and a road one edit away, and 'ambiguous' if several have.
+    """
+    asked, answers = side_by_side(
+        addresses.sparkSession,
+        lambda: _parted(addresses.select("address").dropna().distinct()),
+        lambda: _parted(best_answers(geocodes)),
+    )
+    answer = F.struct(F.col("refined").alias("matched_address"), "lat", "lng")
+    known = Lookup(
+        _preferred(answers.where("refined != ''"), _PARTS).select(*_PARTS, answer.alias("answer"))
+    )
+    asked = asked.join(answers.select("address", answer.alias("exact")).hint("merge"), "address", "left")
+    asked = known.join(asked, _PARTS).withColumn("answer", F.coalesce("exact", "answer"))
+    asked = materialize(asked)
+    direct = asked.where("answer IS NOT NULL").selectExpr(
+        "address", "if(exact IS NULL, 'refined', 'exact') AS outcome", "0L AS candidates", "answer"
+    )
+
+    roads = known.table.select("road").distinct()
+    strays = materialize(lookup(asked.where("answer IS NULL"), roads, ["road"], "anti"))
+    near = one_edit_away(strays.select(_PARTS).distinct(), known.table.drop("answer"), "road", ["number"])
+    guessed = lookup(strays, near, _PARTS, "inner").selectExpr(
+        "address",
+        "if(candidates = 1, 'corrected', 'ambiguous') AS outcome",
+        "candidates",
+        "match AS road",
+        "number",
+    )
+    return direct.union(known.join(guessed, _PARTS).drop(*_PARTS))
 
 
 @job
@@ -39,6 +90,19 @@ def address_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def address_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode each permit despite a suffix, another Unicode form or one misspelt character."""
+    permits = read_table(spark, data_dir, "permits")
+    addresses = permits.select("ledger_no", address_key("rdnwhladdr").alias("address"))
+    resolved = resolve_addresses(addresses, read_table(spark, data_dir, "geocodes"))
+    return (
+        lookup(addresses, resolved, ["address"])
+        .fillna({"outcome": "unmatched", "candidates": 0})
+        .select("ledger_no", "outcome", "candidates", "answer.*")
+    )
+
+
 @job
 def geocode_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts for the permits without usable coordinates, found by way of their address."""
