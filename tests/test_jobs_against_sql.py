@@ -78,6 +78,7 @@ def test_job_matches_its_statement(running, tables, name):
     "name",
     [
         "address_geocoding",
+        "address_refinement",
         "competitors_at_opening",
         "masked_sales_fill",
         "master_with_macro",
@@ -87,6 +88,7 @@ def test_job_matches_its_statement(running, tables, name):
         "store_districts",
         "store_living_pop",
         "subway_at_opening",
+        "viewport_lookup",
     ],
 )
 def test_shuffled_and_salted_joins_give_the_same_result(spark, tiny_dir, no_broadcast, name):
