@@ -87,7 +87,7 @@ def _slab_of(y: str) -> str:
     return f"floor(({y} - _base) / _height)"
 
 
-def _edges(vertices: DataFrame) -> DataFrame:
+def edges_of(vertices: DataFrame) -> DataFrame:
     """Each edge ``e`` of the shapes, from its lower to its upper end, with its polygon's size."""
     ring, district = "(PARTITION BY bas_id, ring_no ORDER BY vertex_no)", "(PARTITION BY bas_id)"
     linked = vertices.selectExpr(
@@ -138,7 +138,7 @@ class DistrictIndex:
     def __init__(self, districts: DataFrame):
         extent = "if(_slab = 0, _extent, NULL)"
         slabs, layer = measure(
-            _cut_into_slabs(_edges(project_vertices(districts))),
+            _cut_into_slabs(edges_of(project_vertices(districts))),
             count=F.expr(f"count({extent})"),
             typical=F.expr(f"coalesce(exp(avg(ln({extent}))), 1D)"),
             area=F.expr(f"coalesce(sum(pow({extent}, 2)), 0D)"),

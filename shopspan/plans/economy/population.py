@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.functions.grid import CELL, cell_of_point
+from shopspan.execution import materialize, side_by_side
+from shopspan.functions.grid import CELL, CELL_SIZE_M, cell_of_point
 from shopspan.functions.text import parse_date, parse_number
 from shopspan.jobs import job
-from shopspan.operators.lookup import lookup
+from shopspan.operators.clipping import cell_parts
+from shopspan.operators.lookup import Lookup, lookup, repeat_per_value
 from shopspan.operators.projection import placed_points
 from shopspan.settings import STUDY_DAY
-from shopspan.sources.tables import read_table
+from shopspan.sources.tables import read_spread, read_table
 
 
 def typed_readings(living_pop: DataFrame) -> DataFrame:
@@ -41,6 +43,27 @@ def with_living_pop(points: DataFrame, living_pop: DataFrame, day: date = STUDY_
     return lookup(points.withColumns(cell_of_point()), per_cell, CELL).fillna(0, ["readings"])
 
 
+def spread_over_districts(parts: DataFrame, daily: Lookup) -> DataFrame:
+    """Per district of ``cell_parts`` and day: its area, what of it is covered, and its population.
+
+    People are taken as evenly spread within a cell. A cell without a figure is not estimated.
+    """
+    areas = parts.groupBy("bas_id").agg(F.sum("part_m2").alias("area_m2"))
+    shares = daily.join(parts, CELL, "inner", where=F.col("mean_pop").isNotNull()).selectExpr(
+        "bas_id",
+        "pop_date",
+        "part_m2 AS covered_m2",
+        f"mean_pop * part_m2 / {CELL_SIZE_M**2}D AS population",
+    )
+    figures = ["area_m2", "covered_m2", "population"]
+    return (
+        repeat_per_value(areas, daily.table.select("pop_date"))
+        .unionByName(shares, allowMissingColumns=True)
+        .groupBy("bas_id", "pop_date")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in figures))
+    )
+
+
 @job
 def living_pop_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw population readings reduced to a mean and a peak per day and cell."""
@@ -62,3 +85,14 @@ def store_living_pop(spark: SparkSession, data_dir: str, day: date = STUDY_DAY)
     stores = placed_points(read_table(spark, data_dir, "stores"))
     populated = with_living_pop(stores, read_table(spark, data_dir, "living_pop"), day)
     return populated.select("id", *CELL, "readings", "mean_pop")
+
+
+@job
+def district_living_pop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's population per district, from the cells in proportion to the area they share."""
+    parts, daily = side_by_side(
+        spark,
+        lambda: materialize(cell_parts(read_spread(spark, data_dir, "districts"))),
+        lambda: Lookup(living_pop_daily(spark, data_dir).select("pop_date", *CELL, "mean_pop")),
+    )
+    return spread_over_districts(parts, daily)
