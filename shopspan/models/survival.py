@@ -86,6 +86,15 @@ class SurvivalModel:
         """The survival function, in a frame from ``with_factors``."""
         return F.pow(0.5, F.pow(months / F.col("survival_months"), F.lit(self.shape)))
 
+    def chance_of_closing(self, age: Column, months: float) -> Column:
+        """The chance that a shop which has lasted ``age`` months closes within so many more.
+
+        It comes from a difference of hazards, since a ratio of survivals is 0 / 0 at a great age.
+        """
+        median, shape = F.col("survival_months"), F.lit(self.shape)
+        start, end = F.pow(age / median, shape), F.pow((age + months) / median, shape)
+        return -F.expm1(math.log(2) * (start - end))
+
     def answer(self) -> list[Column]:
         """The columns of ``predict``, in a frame from ``with_factors``."""
         median = F.col("survival_months")

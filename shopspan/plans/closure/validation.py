@@ -19,7 +19,7 @@ from shopspan.plans.master.table import MASTER_KEY, CityMeans, build_master, rea
 from shopspan.sources.tables import empty_frame, small_frame
 
 FOLDS = 5
-_BASELINE_SCORES = ("store_age", "local_competitors", "saturation")
+BASELINE_SCORES = ("store_age", "local_competitors", "saturation")
 _BASELINE_SCHEMA = """
     score_name string, closed_rows bigint, open_rows bigint, class_ratio double, auc double,
     accuracy double"""
@@ -93,20 +93,20 @@ def closure_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     master = build_master(mapped_stores(spark, data_dir), CityMeans())
     rows, totals = measure(
-        master.select("is_closed", *(F.col(name).cast("double") for name in _BASELINE_SCORES)),
+        master.select("is_closed", *(F.col(name).cast("double") for name in BASELINE_SCORES)),
         open=F.count_if(F.col("is_closed") == 0),
         closed=F.count_if(F.col("is_closed") == 1),
-        **{name: F.avg(name) for name in _BASELINE_SCORES},
+        **{name: F.avg(name) for name in BASELINE_SCORES},
     )
     hits = [
         F.avg(((F.col(name) > F.lit(totals[name])) == (F.col("is_closed") == 1)).cast("int"))
-        for name in _BASELINE_SCORES
+        for name in BASELINE_SCORES
     ]
-    scores = rows.unpivot("is_closed", _BASELINE_SCORES, "score_name", "score")
+    scores = rows.unpivot("is_closed", BASELINE_SCORES, "score_name", "score")
     aucs = dict(roc_auc(scores, "score", "is_closed", by=["score_name"]).collect())
     ratio = totals["open"] / totals["closed"] if totals["closed"] else 1.0
     results = [
         (name, totals["closed"], totals["open"], ratio, aucs.get(name), accuracy)
-        for name, accuracy in zip(_BASELINE_SCORES, rows.agg(*hits).first())
+        for name, accuracy in zip(BASELINE_SCORES, rows.agg(*hits).first())
     ]
     return small_frame(spark, results, _BASELINE_SCHEMA)
