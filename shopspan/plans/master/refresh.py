@@ -1,76 +1,104 @@
-"""Adding newly arrived ledger rows to a saved master table without mapping the old ones again."""
+"""Bringing a saved master table up to date without mapping its unchanged stores again."""
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure, side_by_side
 from shopspan.jobs import Output, job
+from shopspan.operators.lookup import Lookup
+from shopspan.operators.polygons import DistrictIndex
 from shopspan.plans.collection.stores import unify
 from shopspan.plans.geography.districts import assign_districts, read_districts
 from shopspan.plans.master.table import (
     MASTER_KEY,
     MASTER_SCHEMA,
     CityMeans,
-    build_master,
     own_features,
     with_competition,
 )
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.tables import read_spread
 
+_SOURCE = ["origin", "row_no", "fingerprint"]
+_IS_LIVE = "outcome != 'removed'"
+
+
+def _fingerprint(stores: DataFrame, means: CityMeans) -> Column:
+    """A hash of all that a store's own features follow from. Noise in the means is rounded off."""
+    marked = (part for name in stores.columns for part in (F.isnull(name), F.col(name)))
+    return F.xxhash64(*marked, F.lit(f"{means.sales:.9g} {means.traffic:.9g}"))
+
 
 class SavedMaster:
     """A master table on disk. ``outcome`` tells what the last change did to each row."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{MASTER_SCHEMA}, outcome string"
+    def __init__(self, spark: SparkSession, path: str, districts: DistrictIndex):
+        schema = f"{MASTER_SCHEMA}, outcome string, fingerprint bigint"
         self._table = KeyedTable(spark, path, schema, MASTER_KEY, found_by=["bas_id"])
+        self._districts = districts
 
     def exists(self) -> bool:
         return not self._table.is_empty()
 
-    def create(self, master: DataFrame) -> None:
-        self._table.upsert(master.withColumn("outcome", F.lit("kept")), batch=0)
+    def _mapped(self, stores: DataFrame, means: CityMeans, outcome: str) -> DataFrame:
+        rows = own_features(assign_districts(stores, self._districts), means, more=["fingerprint"])
+        return rows.withColumn("outcome", F.lit(outcome))
 
-    def add(self, mapped: DataFrame, means: CityMeans) -> None:
-        """Insert the mapped stores that are not saved yet. Only their districts are rewritten."""
-        arrived = materialize(own_features(mapped, means))
-        nearby = self._table.read(among=arrived.select("bas_id"))
-        new, size = measure(arrived.join(nearby, MASTER_KEY, "anti"), count=F.count("*"))
-        if size["count"] == 0:
+    def create(self, stores: DataFrame, means: CityMeans) -> None:
+        stores = stores.withColumn("fingerprint", _fingerprint(stores, means))
+        self._table.upsert(with_competition(materialize(self._mapped(stores, means, "kept"))), 0)
+
+    def update(self, stores: DataFrame, means: CityMeans) -> None:
+        """Make the table that of all unified ``stores``; only the districts that change are written.
+
+        Stores and saved rows are compared by number and fingerprint. So a store that a later crawl
+        renumbers, revises or drops leaves its old rows, and only those without a row are mapped.
+        """
+        stores = stores.withColumn("fingerprint", _fingerprint(stores, means))
+        saved = self._table.read().where(_IS_LIVE).select(*_SOURCE, "bas_id")
+        given = stores.select(*_SOURCE, F.lit(True).alias("is_given"))
+        unpaired = saved.join(given, _SOURCE, "full").where("is_given IS NULL OR bas_id IS NULL")
+        unpaired, gone = measure(unpaired, count=F.count("bas_id"))
+        arrived = Lookup(unpaired.where("is_given").select(_SOURCE)).join(stores, _SOURCE, "semi")
+        new, came = measure(self._mapped(arrived, means, "inserted"), count=F.count("*"))
+        if not gone["count"] + came["count"]:
             return
-        affected = self._table.read(among=new.select("bas_id"))
-        rows = new.withColumn("outcome", F.lit("inserted")).unionByName(
-            affected.select(*new.columns, F.lit("updated").alias("outcome"))
-        )
-        self._table.upsert(with_competition(rows), self._table.next_batch())
+
+        retired = unpaired.where("bas_id IS NOT NULL").select(MASTER_KEY).hint("merge")
+        nearby = self._table.read(among=new.select("bas_id").union(retired.select("bas_id")))
+        staying = nearby.where(_IS_LIVE).join(retired, MASTER_KEY, "anti")
+        rows = new.union(staying.withColumn("outcome", F.lit("updated")).select(new.columns))
+        removed = retired.join(new, MASTER_KEY, "anti").withColumn("outcome", F.lit("removed"))
+        changes = with_competition(rows).unionByName(removed, allowMissingColumns=True)
+        self._table.upsert(changes, self._table.next_batch())
 
     def read(self) -> DataFrame:
         just_written = F.col("batch") == self._table.next_batch() - 1
         outcome = F.when(just_written, F.col("outcome")).otherwise("kept")
-        return self._table.read_with_batch().withColumn("outcome", outcome).drop("batch")
+        rows = self._table.read_with_batch().where(_IS_LIVE)
+        return rows.withColumn("outcome", outcome).drop("batch", "fingerprint")
 
 
 @job
 def master_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = date(2026, 4, 1)
 ) -> DataFrame:
-    """Add the ledger rows changed on or after the day ``since`` (UTC) to the saved ``master``.
+    """Merge new, revised and withdrawn stores into the saved ``master``, in the same districts.
 
-    If nothing is saved yet, the table is first built from all other rows.
+    If nothing is saved yet, the table is first built without the ledger rows that were changed on
+    or after the day ``since`` (UTC).
     """
-    saved = SavedMaster(spark, Output(spark, "master_table_refresh", out_dir).path("master"))
     permits, shops = (read_spread(spark, data_dir, name) for name in ("permits", "portal_stores"))
     districts, means = side_by_side(
         spark, lambda: read_districts(spark, data_dir), lambda: CityMeans.read(spark, data_dir)
     )
-    changed = F.col("updatedt")
-    is_new = changed.isNotNull() & (changed >= datetime.combine(since, time(), UTC))
+    path = Output(spark, "master_table_refresh", out_dir).path("master")
+    saved = SavedMaster(spark, path, districts)
     if not saved.exists():
-        earlier = unify(permits.where(~is_new), shops)
-        saved.create(build_master(assign_districts(earlier, districts), means))
-    arrived = unify(permits.where(is_new), shops.limit(0))
-    saved.add(assign_districts(arrived, districts), means)
+        changed = F.col("updatedt")
+        is_new = changed.isNotNull() & (changed >= datetime.combine(since, time(), UTC))
+        saved.create(unify(permits.where(~is_new), shops), means)
+    saved.update(unify(permits, shops), means)
     return saved.read()

@@ -1,5 +1,6 @@
 """The master table: one row per store and district, with age, competition, sales and traffic."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -70,12 +71,14 @@ def features_of_period(means: CityMeans, as_of: date) -> dict[str, Column]:
     }
 
 
-def own_features(mapped: DataFrame, means: CityMeans, as_of: date = AS_OF) -> DataFrame:
-    """The master columns that do not depend on other stores."""
+def own_features(
+    mapped: DataFrame, means: CityMeans, as_of: date = AS_OF, more: Sequence[str] = ()
+) -> DataFrame:
+    """The master columns that do not depend on other stores, and ``more`` columns of ``mapped``."""
     months = F.coalesce("survival_months", F.lit(0.0)).alias("survival_months")
     return (
         with_open_year(mapped, as_of)
-        .select(*MASTER_KEY, "store_id", "store_name", "is_closed", months, "open_year")
+        .select(*MASTER_KEY, "store_id", "store_name", "is_closed", months, "open_year", *more)
         .withColumns(features_of_period(means, as_of))
     )
 

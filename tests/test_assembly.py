@@ -74,6 +74,22 @@ def test_a_late_page_renumbers_nothing_and_reaches_the_master_table(spark, land_
     assert refreshed.count() == 4
 
 
+def test_crawling_again_replaces_the_saved_master_rows(spark, land_page, tmp_path):
+    triangle = [{"x": 126.9, "y": 37.4}, {"x": 127.1, "y": 37.4}, {"x": 127.0, "y": 37.6}]
+    land(tmp_path / "data", "districts", [{"bas_id": "T1", "epsg": 4326, "rings": [triangle]}])
+    a, b, c, d = (permit | {"TRDSTATENM": "영업"} for permit in _permits(*"abcd"))
+    closed, moved_away = b | {"TRDSTATENM": "폐업"}, c | {"X": "130"}
+    # The last fetch revises a page of the same crawl, so its rows keep their numbers.
+    for crawl_id, records in [(1, [a, b, c, d]), (2, [a, b, c]), (2, [a, closed, moved_away])]:
+        tables = _assembled(spark, land_page(pages.PERMITS, crawl_id, 1, records), tmp_path)
+        refreshed = master_table_refresh(spark, tables, str(tmp_path))
+        assert_same_rows(refreshed.drop("outcome"), master_table(spark, tables))
+    assert_same_rows(
+        refreshed.select("store_id", "is_closed", "local_competitors", "outcome"),
+        [("a", 0, 3, "updated"), ("b", 1, 3, "inserted"), ("d", 0, 3, "updated")],
+    )
+
+
 def test_a_later_crawl_replaces_only_what_it_reports_on(spark, land_page):
     land_page(pages.PERMITS, 2, 1, _permits("again", "twice", "twice", ""))
     data_dir = land_page(pages.PERMITS, 1, 1, _permits("again", "twice", "once", "", None))
