@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as files land.
 
-No row is ever too late, so nothing here relies on a watermark: each micro-batch is merged by
-version into a keyed table. A batch reads the tables as they were before its own number and writes
-under that number, so replaying it after a stop changes nothing.
+No row is ever too late, so nothing here relies on a watermark. What a batch must know about single
+keys is in Spark's state store, and results are merged by version into keyed tables. A batch reads
+the tables as they were before its own number and writes under that number, so replaying it after a
+stop changes nothing.
 """

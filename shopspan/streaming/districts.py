@@ -7,12 +7,11 @@ from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
 from shopspan.operators.polygons import DistrictIndex
 from shopspan.operators.projection import with_xy
-from shopspan.operators.versions import latest_per_key
-from shopspan.plans.collection.ledger import HAS_PERMIT_NUMBER, PERMIT_VERSION, with_permit_degrees
-from shopspan.plans.collection.stores import permit_is_closed
+from shopspan.plans.collection.ledger import PERMIT_VERSION, with_permit_degrees
 from shopspan.plans.geography.districts import read_districts
 from shopspan.sources.keyed_table import KeyedTable
 from shopspan.sources.tables import FILES_PER_BATCH, stream_table
+from shopspan.streaming.permit_versions import version_changes
 from shopspan.streaming.runner import catch_up
 
 _PERMIT_SCHEMA = """
@@ -23,8 +22,8 @@ _COUNT_SCHEMA = "bas_id string, open_permits bigint, closed_permits bigint"
 class DistrictCounter:
     """Keeps each permit's current version in ``permits`` and their tally in ``district_counts``.
 
-    A newer version adds one to its districts and takes one from those of the version it replaces.
-    Only these changes are mapped to districts; the stored permits are never counted again.
+    It consumes ``version_changes``: a newer version adds one to its districts and takes one from
+    those of the version it replaces. The stored permits are never read or counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, districts: DistrictIndex):
@@ -34,33 +33,14 @@ class DistrictCounter:
         )
         self._counts = KeyedTable(spark, f"{folder}/district_counts", _COUNT_SCHEMA, ["bas_id"])
 
-    def __call__(self, ledger: DataFrame, batch: int) -> None:
-        versions = ledger.where(HAS_PERMIT_NUMBER).select(
-            "mgtno", *PERMIT_VERSION, "x", "y", permit_is_closed().alias("closed")
-        )
-        changes = self._changes(latest_per_key(versions, ["mgtno"], PERMIT_VERSION), batch)
+    def __call__(self, changes: DataFrame, batch: int) -> None:
+        changes = materialize(changes)
         side_by_side(
-            ledger.sparkSession,
+            changes.sparkSession,
             lambda: self._permits.upsert(changes.where("sign = 1").drop("sign"), batch),
             lambda: self._counts.upsert(self._recount(changes, batch), batch),
         )
 
-    def _changes(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """Versions that become current, with ``sign`` 1, and those they replace, with -1."""
-        arrived = materialize(arrived)
-        if self._permits.is_empty(before=batch):
-            return arrived.withColumn("sign", F.lit(1))
-        stored = self._permits.read(before=batch, among=arrived.select("mgtno"))
-        version = f"struct({', '.join(arrived.drop('mgtno').columns)})"
-        return materialize(
-            arrived.selectExpr("mgtno", f"{version} AS new")
-            .join(stored.selectExpr("mgtno", f"{version} AS old"), "mgtno", "left")
-            .where("old IS NULL OR new > old")
-            .selectExpr("mgtno", "stack(2, new, 1, old, -1) AS (version, sign)")
-            .where("version IS NOT NULL")
-            .select("mgtno", "version.*", "sign")
-        )
-
     def _recount(self, changes: DataFrame, batch: int) -> DataFrame:
         """The new counts of the districts that the changes touch."""
         sums = [F.sum(name).alias(name) for name in ("open_permits", "closed_permits")]
@@ -92,5 +72,6 @@ def stream_district_counts(
     """Stream ledger changes in, keeping each district's open and closed permits current."""
     folder = Output(spark, "stream_district_counts", out_dir).folder
     counter = DistrictCounter(spark, folder, read_districts(spark, data_dir))
-    catch_up(stream_table(spark, data_dir, "permits", files_per_batch), counter, folder)
+    ledger = stream_table(spark, data_dir, "permits", files_per_batch)
+    catch_up(version_changes(ledger), counter, folder)
     return counter.counts()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopspan.execution import materialize
 from shopspan.functions.grid import CELL
 from shopspan.jobs import Output, job
+from shopspan.operators.lookup import lookup
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.economy.population import typed_readings
 from shopspan.sources.keyed_table import KeyedTable
@@ -23,18 +24,24 @@ _DAILY_SCHEMA = f"{_DAY_FIELDS}, hour_count bigint, masked_hours bigint, mean_po
 
 
 class DailyPopulation:
-    """Keeps the current reading of each hour in ``hourly`` and the days' summaries in ``daily``."""
+    """Keeps the current reading of each hour in ``hourly`` and the days' summaries in ``daily``.
+
+    The readings are stored by date, so a batch reads its own few days, however many cells it has.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hourly = KeyedTable(spark, f"{folder}/hourly", _HOURLY_SCHEMA, _HOUR, _VERSION, _DAY)
+        self._hourly = KeyedTable(
+            spark, f"{folder}/hourly", _HOURLY_SCHEMA, _HOUR, _VERSION, found_by=["pop_date"]
+        )
         self._daily = KeyedTable(spark, f"{folder}/daily", _DAILY_SCHEMA, _DAY)
 
     def __call__(self, living_pop: DataFrame, batch: int) -> None:
         readings = typed_readings(living_pop).where("hh IS NOT NULL").select(*_HOUR, *_VERSION)
         arrived = materialize(latest_per_key(readings, _HOUR, _VERSION))
         self._hourly.upsert(arrived, batch)
-        touched_days = self._hourly.read(before=batch + 1, among=arrived.select(*_DAY))
-        summaries = touched_days.groupBy(*_DAY).agg(
+        same_dates = self._hourly.read(before=batch + 1, among=arrived.select("pop_date"))
+        touched = lookup(same_dates, arrived.select(*_DAY).distinct(), _DAY, "semi")
+        summaries = touched.groupBy(*_DAY).agg(
             F.count("*").alias("hour_count"),
             F.count_if(F.col("people").isNull()).alias("masked_hours"),
             F.avg("people").alias("mean_pop"),

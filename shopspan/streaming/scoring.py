@@ -18,28 +18,25 @@ _ANSWER_SCHEMA = """
     survival_probability_3y double, risk_level string"""
 
 
+def first_deliveries(delivered: DataFrame) -> DataFrame:
+    """The stream of requests without repeats, however late those come. Its state is their ids."""
+    return delivered.dropDuplicates(["request_id"])
+
+
 class RequestScorer:
-    """Writes one row per request to ``answers``; an invalid request's has no figures."""
+    """Writes a row to ``answers`` for each of ``first_deliveries``; an invalid one has no figures."""
 
     def __init__(self, spark: SparkSession, folder: str, city: City, model: SurvivalModel):
         self._city, self._model = city, model
         self._answers = KeyedTable(spark, f"{folder}/answers", _ANSWER_SCHEMA, ["request_id"])
 
-    def __call__(self, delivered: DataFrame, batch: int) -> None:
-        requests = self._unanswered(delivered, batch)
+    def __call__(self, requests: DataFrame, batch: int) -> None:
+        requests = materialize(requests)
         scored = self._model.predict(self._city.describe(requested_sites(requests)))
         is_valid = rejection_reason().isNull().alias("is_valid")
         checked = requests.select("request_id", "requested_at", is_valid)
         self._answers.upsert(checked.join(scored, "request_id", "left"), batch)
 
-    def _unanswered(self, delivered: DataFrame, batch: int) -> DataFrame:
-        """Repeats may come at any time, so the answers themselves record what is done."""
-        requests = materialize(delivered.distinct())
-        if self._answers.is_empty(before=batch):
-            return requests
-        answered = self._answers.read(before=batch, among=requests.select("request_id"))
-        return materialize(requests.join(answered, "request_id", "anti"))
-
     def answers(self) -> DataFrame:
         return self._answers.read()
 
@@ -66,5 +63,5 @@ def stream_request_scoring(
     city.competitors.store_by_tile(output.path("competitors"))
     scorer = RequestScorer(spark, output.folder, city, SurvivalModel.load(spark, model_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
-    catch_up(requests, scorer, output.folder)
+    catch_up(first_deliveries(requests), scorer, output.folder)
     return scorer.answers()

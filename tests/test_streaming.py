@@ -7,8 +7,12 @@ import pytest
 from shopspan.jobs import all_jobs
 from shopspan.plans.survival.requests import request_scoring
 from shopspan.sources import files
+from shopspan.sources.buckets import Bucketed
 from shopspan.sources.exports import read_parquet
-from shopspan.sources.tables import FILES_PER_BATCH
+from shopspan.sources.tables import FILES_PER_BATCH, stream_table
+from shopspan.streaming.permit_versions import version_changes
+from shopspan.streaming.runner import start
+from shopspan.streaming.scoring import first_deliveries
 from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, run_sql
 
 
@@ -106,3 +110,50 @@ def test_many_competitors_are_read_by_tile(spark, tiny_dir, tmp_path, no_broadca
         streamed.where("is_valid").select("request_id", "cnt_competitor_500m"),
         run_sql(tiny_dir, "SELECT request_id, cnt_competitor_500m FROM @request_features"),
     )
+
+
+def _one_batch(spark, tmp_path, table, rows, transform):
+    """What a resumed stream makes of newly landed rows, and how many entries of state it wrote."""
+    stream, found = stream_table(spark, land(tmp_path / "data", table, rows), table), []
+    query = start(transform(stream), lambda batch, _: found.extend(batch.collect()), str(tmp_path))
+    query.awaitTermination()
+    return found, query.lastProgress.stateOperators[0].numRowsUpdated
+
+
+def test_a_batch_of_permits_touches_only_its_own_state(spark, tmp_path):
+    def changes(*versions):
+        rows = [{"mgtno": number, "ledger_no": place} for number, place in versions]
+        found, written = _one_batch(spark, tmp_path, "permits", rows, version_changes)
+        return sorted((row.mgtno, row.ledger_no, row.sign, row.updatedt) for row in found), written
+
+    first, written = changes(*((f"P{number:05}", 2**60) for number in range(3_000)))
+    assert (len(first), written) == (3_000, 30)
+    hot = [("P00007", 2**60 + later) for later in range(25_000)]
+    expected = [("P00007", 2**60, -1, None), (*hot[-1], 1, None)]
+    assert changes(*hot, ("P01000", 5), ("P02000", 2**60)) == (expected, 1)
+
+
+def test_a_batch_of_requests_touches_only_its_own_state(spark, tmp_path):
+    for ids, new in ((range(2_000), range(2_000)), ([5, 2_000, 2_000], [2_000])):
+        rows = [{"request_id": number} for number in ids]
+        found, written = _one_batch(spark, tmp_path, "predict_requests", rows, first_deliveries)
+        assert (sorted(row.request_id for row in found), written) == (list(new), len(new))
+
+
+def test_readings_of_all_cells_on_one_day_read_one_bucket(spark, tmp_path, monkeypatch, no_broadcast):
+    def deliver(days, people):
+        cells = [{"hh": 0, "cell_x": x, "cell_y": 0, "spop": people} for x in range(40)]
+        rows = [cell | {"ymd": f"202401{day:02}"} for day in days for cell in cells]
+        data_dir = land(tmp_path / "data", "living_pop", rows)
+        return all_jobs()["stream_living_pop"](spark, data_dir, str(tmp_path))
+
+    def recorded(part, touched=None):
+        read.extend(paths(part, touched) if touched else ())
+        return paths(part, touched)
+
+    read, paths = [], Bucketed.paths
+    monkeypatch.setattr(Bucketed, "paths", recorded)
+    deliver(range(1, 21), "1")
+    assert deliver([7], "2").where("mean_pop = 2").count() == 40
+    assert len(list(tmp_path.glob("hourly/*/merged/*/_bucket=*"))) > 10
+    assert sum("_bucket=" in path for path in read) == 1
