@@ -21,8 +21,8 @@ from shopspan.llm.tokens import Encoder, TokenizerFile, default_tokenizer_path
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 MIN_CUT_TOKENS = 16
+MAX_OPEN_WINDOWS = 4096
 
-_MAX_OPEN_WINDOWS = 4096
 _PIECES_PER_BATCH = 1024
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "window", "offset")
 _PIECES = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
@@ -76,6 +76,16 @@ class SumOfSquaresPacker:
         self._windows_at.setdefault(level, []).append(window)
         return None
 
+    def close_fullest(self, piece: Piece, min_cut: int) -> tuple[Window, Piece]:
+        """Hand out the fullest window with as much of ``piece`` as fits, and what is left of it."""
+        level = int(np.flatnonzero(self.counts)[-1])
+        self.counts[level] -= 1
+        window = self._windows_at[level].pop()
+        if self.capacity - level < min_cut:
+            return window, piece
+        filling, rest = piece.cut(self.capacity - level)
+        return [*window, filling], rest
+
     def close(self, min_cut: int) -> Iterator[Window]:
         """Hand out all open windows. Gaps of ``min_cut`` or more are filled from the emptiest."""
         by_level = sorted(self._windows_at.items(), reverse=True)
@@ -102,10 +112,11 @@ def pack(documents: Iterable[Piece], capacity: int, min_cut: int) -> Iterator[Wi
         while len(piece.ids) > capacity:
             whole, piece = piece.cut(capacity)
             yield [whole]
-        if filled := packer.add(piece._replace(ids=piece.ids.copy())):
+        if packer.counts.sum() >= MAX_OPEN_WINDOWS and not packer.best_level(len(piece.ids)):
+            fullest, piece = packer.close_fullest(piece, min_cut)
+            yield fullest
+        if len(piece.ids) and (filled := packer.add(piece._replace(ids=piece.ids.copy()))):
             yield filled
-        elif packer.counts.sum() >= _MAX_OPEN_WINDOWS:
-            yield from packer.close(min_cut)
     yield from packer.close(min_cut)
 
 
@@ -139,7 +150,9 @@ def pack_documents(
     little-endian unsigned 32-bit integers. The tokenizer file is read where the job is submitted.
 
     A document is cut only if it is longer than a sequence, or to fill a gap of ``min_cut_tokens``
-    or more in a window that a task is left with. Set that above ``sequence_tokens`` to pad instead.
+    or more in a window that must be closed. Set that above ``sequence_tokens`` to pad instead. A task
+    closes its open windows at its end, and the fullest one whenever it would otherwise have more
+    than ``MAX_OPEN_WINDOWS``, which bounds its memory.
 
     A null or empty text is the end id alone, and a text of any length is packed whole. Every row is
     packed on its own, also a repeated one or one with a null or shared id. An empty table gives no

@@ -13,6 +13,7 @@ from shopspan.sources.tables import require_tables
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = 64 << 20
+_SMALL_TABLE_PARTS = 8
 _SIDE_TABLE_BYTES = 8 << 20
 
 
@@ -23,13 +24,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A small one in few files is spread over the cores by doc_id."""
+    """The table ``documents``. A small one is dealt by doc_id into the same parts on any machine."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) >= cores:
-        return docs
     is_small = files.size(spark, f"{data_dir}/documents.parquet") <= _SMALL_TABLE_BYTES
-    return docs.repartition(cores, "doc_id") if is_small else docs
+    return docs.repartition(_SMALL_TABLE_PARTS, "doc_id") if is_small else docs
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -49,11 +47,11 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, *folders_by: str) -> DataFrame:
     """``frame`` written once as Parquet into the shared folder. For many narrow rows that is far
-    smaller and faster than a checkpoint, and readers can skip columns."""
+    smaller and faster than a checkpoint, and readers can skip columns and folders."""
     folder = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*folders_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -73,7 +71,25 @@ def with_part(rows: DataFrame, key: str, row_id: str, weight: Column, limit: int
     return side_table(heavy).join(rows, [key]).select(*rows.columns, part.alias("part"))
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have a doc_id not in ``unwanted``."""
-    wrapped = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    return side_table(unwanted.select("doc_id")).join(wrapped, ["doc_id"], "anti").select("row.*")
+    unwanted = side_table(unwanted.select("doc_id"))
+    return unwanted.join(_wrapped(docs), ["doc_id"], "anti").select("row.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share a doc_id, the one whose text has the smallest hash.
+
+    Rows without an id go. Only the rows of repeated ids are shuffled.
+    """
+    repeated = side_table(docs.groupBy("doc_id").count().where("count > 1").drop("count"))
+    rows = _wrapped(docs)
+    if repeated.row_count:
+        order = F.expr("struct(xxhash64(coalesce(row.text, '')), xxhash64(to_json(row)))")
+        chosen = repeated.join(rows, ["doc_id"], "semi").groupBy("doc_id").agg(F.min_by("row", order))
+        rows = repeated.join(rows, ["doc_id"], "anti").union(chosen)
+    return rows.select("row.*")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from shopspan.llm import packing
 from shopspan.llm.packing import Piece, SumOfSquaresPacker, pack, pack_documents
 from shopspan.llm.queries import sequence_packing
 from shopspan.llm.tokens import Encoder, TokenizerFile, default_tokenizer_path
@@ -48,6 +49,15 @@ def test_encoding_distinct_words_gives_the_tokenizers_own_ids(name):
     assert [len(ids) for ids in encoder.encode(pa.array(["", ""]))] == [0, 0]
 
 
+def test_only_the_fullest_window_makes_room_at_the_bound(monkeypatch):
+    monkeypatch.setattr(packing, "MAX_OPEN_WINDOWS", 3)
+    lengths = [60, 80, 70, 65, 55, 99, 98, 97]
+    windows = list(pack((_of_length(*one) for one in enumerate(lengths)), 100, min_cut=5))
+    assert [(piece.doc_id, len(piece.ids)) for piece in windows[0]] == [(1, 80), (3, 20)]
+    placed = sorted((piece.doc_id, i) for window in windows for piece in window for i in piece.ids)
+    assert placed == [(number, i) for number, length in enumerate(lengths) for i in range(length)]
+
+
 def test_each_placement_leaves_the_least_sum_of_squares():
     draw, packer = random.Random(0), SumOfSquaresPacker(12)
 
