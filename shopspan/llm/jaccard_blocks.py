@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize
@@ -21,9 +21,11 @@ from shopspan.llm.divide_skip import InvertedLists
 from shopspan.llm.tables import side_table, with_part
 from shopspan.operators.lookup import Lookup
 
-# Sets with one anchor are a crowd if they fill more blocks than this. So many of them are its hubs.
+# Sets with one anchor are a crowd if they fill more blocks than this.
 _CROWD_BLOCKS = 4
+# A cell holds this many hubs, and successive steps try these cells of each crowd.
 _HUBS = 32
+_HUB_CELLS = (range(0, 1), range(1, 5), range(5, 21))
 
 _PLACE = ("cell", "part", "resides", "visits")
 
@@ -98,13 +100,10 @@ def _visits(sets: DataFrame, residents: DataFrame, threshold: Fraction) -> DataF
     return materialize(hits.select("doc_id", "size", "cell").distinct())
 
 
-def link_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
-    """doc_id, ``root`` and ``links`` from each block. Every link is found in exactly one of them.
-
-    ``sets`` is from ``shared_sets`` and is read several times.
-    """
-    residents = _residents(sets, threshold, block_postings)
-    visits = _visits(sets, residents, threshold)
+def _blocks(
+    sets: DataFrame, residents: DataFrame, visits: DataFrame, block_postings: int
+) -> DataFrame:
+    """The sets once per block that they are in, as residents, visitors or both."""
     visits = with_part(visits, "cell", "doc_id", F.col("size"), block_postings)
     parts = side_table(visits.select("cell", "part").distinct())
     hosts = parts.join(residents.select("doc_id", "cell"), ["cell"], "inner")
@@ -115,7 +114,17 @@ def link_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> D
         .groupBy(*member)
         .agg(F.max("resides").alias("resides"), (~F.min("resides")).alias("visits"))
     )
-    return materialize(_searched(members.join(sets, "doc_id"), threshold, only_smaller=True))
+    return members.join(sets, "doc_id")
+
+
+def link_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
+    """doc_id, ``root`` and ``links`` from each block. Every link is found in exactly one of them.
+
+    ``sets`` is from ``shared_sets`` and is read several times.
+    """
+    residents = _residents(sets, threshold, block_postings)
+    blocks = _blocks(sets, residents, _visits(sets, residents, threshold), block_postings)
+    return materialize(_searched(blocks, threshold, only_smaller=True))
 
 
 def _crowds(sets: DataFrame, block_postings: int) -> Lookup:
@@ -123,7 +132,8 @@ def _crowds(sets: DataFrame, block_postings: int) -> Lookup:
     return side_table(
         sets.groupBy("anchor")
         .agg(F.ceil(F.sum("size") / block_postings).alias("parts"), F.count("*").alias("count"))
-        .where(F.col("parts") > _CROWD_BLOCKS)
+        .where(F.col("parts") > _CROWD_BLOCKS),
+        members=F.sum("count"),
     )
 
 
@@ -175,22 +185,50 @@ def counted_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -
     return cliques.union(_forests_beyond(known, sets, threshold, block_postings))
 
 
+def _links_to_hubs(
+    sets: DataFrame, visitors: DataFrame, hubs: DataFrame, threshold: Fraction, block_postings: int
+) -> DataFrame:
+    """The forests of the links between ``visitors``, whatever their anchor, and a few ``hubs``."""
+    rarest = F.explode(_rarest(threshold)).alias("shingle")
+    directory = side_table(hubs.select(rarest, "cell").distinct())
+    visits = directory.join(visitors.select("doc_id", "size", rarest), ["shingle"], "inner")
+    blocks = _blocks(sets, hubs, materialize(visits.drop("shingle").distinct()), block_postings)
+    return materialize(_searched(blocks, threshold, only_smaller=False))
+
+
+def _hubs(sets: DataFrame, crowds: Lookup) -> DataFrame:
+    """The sets of each crowd with the fewest shingles of their own, in cells ``number``ed from 0."""
+    own_shingles = F.col("size") - F.size("shingles")
+    rank = F.row_number().over(Window.partitionBy("anchor").orderBy(own_shingles, F.xxhash64("doc_id")))
+    return materialize(
+        crowds.join(sets, ["anchor"], "semi")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= _HUBS * _HUB_CELLS[-1].stop)
+        .withColumn("number", F.expr(f"(rank - 1) div {_HUBS}"))
+        .withColumn("cell", F.xxhash64("anchor", "number"))
+    )
+
+
 def spanning_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
-    """Forests with the components of ``link_forests``, in linear time for a crowd of near copies.
+    """Forests with the components of ``link_forests``, without searching a crowd's own links.
 
-    A crowd is first searched against a few of its members. Links between sets that this connects
-    would change no component, so only all the others are then looked for.
+    All sets are first searched against a few hubs of each crowd, and those left over against more
+    hubs, for as long as that halves their number. Links between sets that this connects would change
+    no component, so only all the others are then looked for.
     """
     crowds = _crowds(sets, block_postings)
     if not crowds.row_count:
         return link_forests(sets, threshold, block_postings)
-    draw, parts = F.xxhash64("doc_id"), F.col("parts")
-    is_hub = F.pmod(draw, F.greatest(F.ceil(F.col("count") / _HUBS), parts)) == 0
-    own_part = F.pmod(draw, parts)
-    present_in = F.when(is_hub, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))
-    members = crowds.join(sets, ["anchor"], "inner").withColumn("part", F.explode(present_in))
-    roles = {"cell": F.col("anchor"), "resides": is_hub, "visits": F.col("part") == own_part}
-    to_hubs = materialize(_searched(members.withColumns(roles), threshold, only_smaller=False))
-
-    known = connected_components(to_hubs.select("doc_id", "root"))
-    return to_hubs.union(_forests_beyond(known, sets, threshold, block_postings))
+    hubs, visitors, loose, forests = _hubs(sets, crowds), sets, crowds.totals["members"], None
+    for cells in _HUB_CELLS:
+        some = hubs.where(F.col("number").isin(*cells))
+        found = _links_to_hubs(sets, visitors, some, threshold, block_postings)
+        forests = found if forests is None else forests.union(found)
+        known = connected_components(forests.select("doc_id", "root")).toDF("doc_id", "root")
+        known = materialize(known.union(known.select("root", "root").distinct()))
+        large = side_table(known.groupBy("root").count().where(F.col("count") > _HUBS))
+        visitors = sets.join(large.join(known, ["root"], "semi"), "doc_id", "anti")
+        before, loose = loose, crowds.join(visitors, ["anchor"], "semi").count()
+        if not _HUBS * crowds.row_count < loose <= before / 2:
+            break
+    return forests.union(_forests_beyond(known, sets, threshold, block_postings))

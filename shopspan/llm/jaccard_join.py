@@ -19,7 +19,13 @@ from shopspan.execution import materialize, measure
 from shopspan.llm.components import connected_components
 from shopspan.llm.jaccard_blocks import counted_forests, spanning_forests
 from shopspan.llm.shingle_counts import common_shingles, fingerprint_chunks, shared_sets
-from shopspan.llm.tables import id_and_text, in_small_batches, side_table, without_documents
+from shopspan.llm.tables import (
+    id_and_text,
+    in_small_batches,
+    one_row_per_id,
+    side_table,
+    without_documents,
+)
 from shopspan.operators.lookup import lookup
 
 SHINGLE_WORDS = 5
@@ -43,7 +49,7 @@ def jaccard_components(
 
     The links among exact copies, and among the close copies of a large group, are counted without
     being found; those of its looser copies are found one by one. Without ``count_links`` the
-    components are the same, and the looser copies take linear time too.
+    components are the same, and all copies that link with one of a few hubs take linear time.
 
     Texts of any length count whole. A null or empty one has no shingles and no links. Rows without
     a doc_id are left out. Rows that share one are one document; if their texts differ, the one with
@@ -97,6 +103,6 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float | Fraction = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of a component."""
+    """For each component one row of ``docs``, with all its columns: that of its smallest id."""
     components = jaccard_components(docs, shingle_words, threshold, count_links=False)
-    return without_documents(docs, components.where("doc_id <> component_id"))
+    return without_documents(one_row_per_id(docs), components.where("doc_id <> component_id"))

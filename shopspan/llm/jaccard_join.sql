@@ -18,6 +18,5 @@ WITH RECURSIVE words AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON node = one
 )
-SELECT doc_id, n_shingles, min(node) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(node) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles

@@ -93,10 +93,10 @@ def searched_links(monkeypatch):
 
     def recorded(*arguments):
         found.append(link_forests(*arguments))
-        return found[0]
+        return found[-1]
 
     monkeypatch.setattr(jaccard_blocks, "link_forests", recorded)
-    return lambda: found[0].selectExpr("coalesce(sum(links), 0)").first()[0]
+    return lambda: found[-1].selectExpr("coalesce(sum(links), 0)").first()[0]
 
 
 def test_a_crowd_is_connected_through_hubs_and_loses_no_outlier(spark, searched_links):
@@ -109,6 +109,14 @@ def test_a_crowd_is_connected_through_hubs_and_loses_no_outlier(spark, searched_
     assert searched_links() < sum(row[3] for row in expected) / 4
 
 
+def test_loose_copies_leave_few_links_to_search_however_many_there_are(spark, searched_links):
+    texts = [_edited(words("base", 100), seed, 2) for seed in range(1_500)]
+    rows = jaccard_components(documents(spark, texts), count_links=False, block_postings=2_500)
+    expected = _brute_force(texts)
+    assert by_id(rows) == [row[:3] for row in expected]
+    assert searched_links() < len(texts) < sum(row[3] for row in expected) / 50
+
+
 def test_cliques_and_their_fringes_have_exact_link_counts(spark, searched_links):
     base = words("base", 150)
     sibling = [*base[:138], *words("ending", 12)]
@@ -152,6 +160,12 @@ def test_one_document_of_each_group_keeps_all_its_columns(spark):
     assert by_id(drop_near_duplicates(docs)) == by_id(docs)[::2]
 
 
+def test_repeated_rows_and_shared_ids_keep_one_row(spark):
+    docs = documents(spark, ["a copy", "A  copy", None, "one", "other"], [0, 1, 2, 3, 3])
+    kept = by_id(drop_near_duplicates(docs.union(docs)))
+    assert [row.doc_id for row in kept] == [0, 2, 3] and set(kept) < set(by_id(docs))
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 300)), (500, 500)]
@@ -160,6 +174,6 @@ def test_components_of_long_paths_and_a_hub(spark):
 
 
 def test_the_query_on_the_sample_documents(spark, data_dir):
-    joined = jaccard_join(spark, data_dir)
-    assert by_id(joined) == _brute_force(sample_column(data_dir, "documents", "text"))
-    assert_matches_sql(joined, data_dir, "jaccard_join")
+    counted = jaccard_join(spark, data_dir, count_links=True)
+    assert by_id(counted) == _brute_force(sample_column(data_dir, "documents", "text"))
+    assert_matches_sql(jaccard_join(spark, data_dir), data_dir, "jaccard_join")
