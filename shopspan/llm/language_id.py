@@ -3,6 +3,9 @@
 Each step is a vote of one-versus-one linear support vector machines, so close relatives are told
 apart by machines that saw nothing else. The machines are fitted side by side, one per task, on a
 bounded sample. Identifying needs no shuffle.
+
+A vote always has a winner, so it cannot tell that a text is in none of the languages. That is judged
+apart, by how many of the text's n-grams are *usual* in some learned language.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from shopspan.execution import materialize
 from shopspan.llm.batches import chunks, list_array, offsets_of, text_slices
 from shopspan.llm.svm import FEATURES, fit_svm, ngram_vectors, vote
 from shopspan.llm.tables import in_small_batches
@@ -22,7 +26,7 @@ from shopspan.sources.tables import small_frame
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1_000
 SAMPLE_TEXTS = 64_000
-MIN_SCORE = 0.2
+MIN_COVERAGE = 0.5
 
 # Groups of related languages by their ISO 639-1 codes. Any other language is a family of its own.
 FAMILIES = {
@@ -36,16 +40,19 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
+# The usual n-grams of a language are its most frequent ones, up to this share of all.
+_USUAL_SHARE = 0.95
 _CHUNK = {"max_bytes": 1 << 20, "max_rows": 256}
 
 
 @dataclass(frozen=True)
 class LanguageClassifier:
     """The learned languages by family. The first of ``machines`` votes between the families, and
-    each further one between the languages of one family."""
+    each further one between the languages of one family. ``usual`` marks each one's n-grams."""
 
     families: dict[str, list[str]]
     machines: list[np.ndarray]
+    usual: np.ndarray
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         vectors = ngram_vectors(texts)
@@ -59,8 +66,9 @@ class LanguageClassifier:
                 winners, within = vote(vectors[rows], self.machines[number + 1], len(members))
                 languages[rows], families[rows] = np.array(members, object)[winners], family
                 scores[rows] = np.tanh(2 * np.minimum(margins[rows], within).clip(min=0))
+        coverage = (vectors**2 @ self.usual.T).max(axis=1, initial=0).clip(max=1).astype(float)
         return pa.StructArray.from_arrays(
-            [languages, families, scores], ["lang_pred", "family", "score"]
+            [languages, families, scores, coverage], ["lang_pred", "family", "score", "coverage"]
         )
 
 
@@ -107,6 +115,15 @@ def _sample(labelled: DataFrame, languages: Sequence[Row], size: int) -> DataFra
     )
 
 
+def _usual_in(examples: pa.Table) -> pa.Table:
+    examples = examples.sort_by("draw")
+    columns, values = (np.concatenate(examples[name].to_numpy()) for name in ("columns", "values"))
+    shares = np.bincount(columns, values**2, FEATURES) / len(examples)
+    descending = np.sort(shares)[::-1]
+    rarest = descending[np.searchsorted(descending.cumsum(), _USUAL_SHARE)]
+    return pa.table({"usual": [(shares >= rarest).tobytes()]})
+
+
 def fit_language_classifier(
     docs: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
@@ -127,6 +144,11 @@ def fit_language_classifier(
     for lang, *_ in languages:
         learned.setdefault(family_of.get(lang, lang), []).append(lang)
 
+    quota = min(sample_per_language, max(sample_texts // max(len(languages), 1), 1))
+    sample = materialize(_sample(labelled, languages, quota))
+    usual = sample.groupBy("lang").applyInArrow(_usual_in, "usual binary").collect()
+    usual = np.frombuffer(b"".join(row.usual for row in usual), bool).reshape(-1, FEATURES)
+
     contests = [list(learned.values()), *([[lang] for lang in one] for one in learned.values())]
     duels = [list(combinations(contest, 2)) for contest in contests]
     entries = [
@@ -139,21 +161,19 @@ def fit_language_classifier(
     machines = np.zeros((offsets[-1], FEATURES), np.float32)
     if entries:
         entries = small_frame(docs.sparkSession, entries, "duel int, lang string, sign int")
-        quota = min(sample_per_language, max(sample_texts // len(languages), 1))
         fitted = (
-            _sample(labelled, languages, quota)
-            .join(F.broadcast(entries), "lang")
+            sample.join(F.broadcast(entries), "lang")
             .groupBy("duel")
             .applyInArrow(_fit_duel, "duel int, weights array<float>")
             .toArrow()
         )
         for duel, weights in zip(fitted["duel"].to_numpy(), fitted["weights"].to_numpy()):
             machines[duel] = weights
-    return LanguageClassifier(learned, np.split(machines, offsets[1:-1]))
+    return LanguageClassifier(learned, np.split(machines, offsets[1:-1]), usual)
 
 
 def _identified(model: LanguageClassifier) -> Column:
-    @F.arrow_udf("lang_pred string, family string, score double")
+    @F.arrow_udf("lang_pred string, family string, score double, coverage double")
     def identified(texts: pa.Array) -> pa.Array:
         parts = [model.identify(texts[rows]) for rows in text_slices(texts, **_CHUNK)]
         return pa.concat_arrays(parts)
@@ -163,10 +183,11 @@ def _identified(model: LanguageClassifier) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
-    """Per row of ``docs``: doc_id, lang_pred, family and a ``score`` from 0 to 1.
+    """Per row of ``docs``: doc_id, lang_pred, family, and a ``score`` and ``coverage`` of 0 to 1.
 
     The score grows with the narrowest margin by which the family and the language won their duels;
-    0 means no evidence. A tie goes to the more frequent language. Only the text is read.
+    0 means that the text is torn between two. A tie goes to the more frequent language. The coverage
+    is the greatest share of the text's n-grams that are usual in one language. Only the text is read.
 
     A text that is null or has no letter is 'und' with score 0, as is any text if nothing was
     learned. Texts of any length count whole. Repeated rows and rows with a null or shared id are
@@ -177,12 +198,13 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageClassifier, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageClassifier, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language scores ``min_score`` or more.
+    """The rows of ``docs``, with all their columns, that a learned language covers well enough.
 
+    A text that is merely torn between learned languages stays, so noisy labels cost no documents.
     A model that has learned nothing can only reject the texts without a letter.
     """
     if not model.families:
         return docs.where(_has_letter())
-    return in_small_batches(docs).where(_identified(model)["score"] >= min_score)
+    return in_small_batches(docs).where(_identified(model)["coverage"] >= min_coverage)

@@ -1,12 +1,13 @@
 """Linear support vector machines on hashed letter n-grams, and their one-versus-one vote."""
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shopspan.llm.batches import text_bytes
+from shopspan.llm.batches import owners_of, text_bytes
 
 _FEATURE_BITS = 13
 FEATURES = 1 << _FEATURE_BITS
@@ -15,48 +16,56 @@ _MIXER = np.uint32(0x9E3779B1)
 _LETTER_OR_SPACE = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
 )
+_PIECE_BYTES = 1 << 21
 _COST = 1.0
 _MAX_EPOCHS = 20
 _TOLERANCE = 0.05
 
 
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of its text and each trigram, piece by piece, however long a text is."""
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
+    data, offsets = text_bytes(padded)
+    letters, rows = np.zeros(2, np.uint32), np.array([-2, -1])
+    for start in range(0, len(data), _PIECE_BYTES):
+        new = _LETTER_OR_SPACE[data[start : start + _PIECE_BYTES]]
+        owners = owners_of(np.diff(offsets.clip(start, start + len(new))))
+        is_kept = (new != ord(" ")) | (np.append(letters[-1], new[:-1]) != ord(" "))
+        is_kept |= owners != np.append(rows[-1], owners[:-1])
+        letters, rows = np.append(letters[-2:], new[is_kept]), np.append(rows[-2:], owners[is_kept])
+        in_one_text = rows[:-2] == rows[2:]
+        trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+        yield rows[2:][in_one_text], trigrams[in_one_text]
+
+
 def ngram_vectors(texts: pa.Array) -> np.ndarray:
     """Per text, a unit vector of the square roots of its hashed byte bigram and trigram counts.
 
     Case is ignored, and any run of ASCII characters that are not letters reads as one space.
     """
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
-    data, offsets = text_bytes(padded)
-    letters = _LETTER_OR_SPACE[data]
-    is_kept = (letters != ord(" ")) | (np.roll(letters, 1) != ord(" "))
-    is_kept[offsets[:-1]] = True
-    letters = letters[is_kept].astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts)) * FEATURES, np.diff(offsets))[is_kept]
-    in_one_text = rows[:-2] == rows[2:]
-    trigrams = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:])[in_one_text]
-    rows = rows[2:][in_one_text]
-    counts = sum(
-        np.bincount(rows + (grams * _MIXER >> 32 - _FEATURE_BITS), minlength=len(texts) * FEATURES)
-        for grams in (trigrams, trigrams >> 8)
-    )
+    counts = np.zeros(len(texts) * FEATURES, np.int64)
+    for rows, trigrams in _trigrams(texts):
+        for grams in (trigrams, trigrams >> 8):
+            cells = rows * FEATURES + (grams * _MIXER >> 32 - _FEATURE_BITS)
+            counts += np.bincount(cells, minlength=len(counts))
     counts = counts.reshape(len(texts), FEATURES).astype(np.float32)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(min=1))
 
 
 def fit_svm(columns: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """The weights that part sparse vectors of sign 1 from those of sign -1, both weighing the same.
+    """The weights that part sparse vectors of sign 1 from those of sign -1.
 
-    This is dual coordinate descent for the hinge loss, of Hsieh et al. (2008).
+    This is dual coordinate descent for the hinge loss, of Hsieh et al. (2008). Every example weighs
+    the same, so a few mislabelled ones cannot take a share of a large class.
     """
     weights, multipliers = np.zeros(FEATURES), np.zeros(len(signs))
-    limits = _COST * len(signs) / np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum()) / 2
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_change = 0.0
         for i in random.permutation(len(signs)):
             shortfall = 1 - signs[i] * (weights[columns[i]] @ values[i])
-            change = min(max(shortfall, -multipliers[i]), limits[i] - multipliers[i])
+            change = min(max(shortfall, -multipliers[i]), _COST - multipliers[i])
             if change:
                 multipliers[i] += change
                 weights[columns[i]] += change * signs[i] * values[i]

@@ -1,14 +1,20 @@
 """Language identification on made-up languages, two of them close relatives."""
 
+import re
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shopspan.llm import svm
 from shopspan.llm.language_id import fit_language_classifier, identify_languages, keep_identified
 from shopspan.llm.queries import language_predictions
-from shopspan.llm.svm import fit_svm, ngram_vectors, vote
+from shopspan.llm.svm import FEATURES, fit_svm, ngram_vectors, vote
+from shopspan.llm.tables import read_documents
 from tests.llm.support import BLANK_TEXTS, ODD_TEXTS, by_id, documents, prose, sample_column, words
 
 SYLLABLES = {
@@ -37,6 +43,48 @@ def test_a_vector_depends_only_on_the_letters_of_its_own_text():
     assert np.linalg.norm(vectors[0]) == pytest.approx(1)
 
 
+def _plain_vector(text):
+    letters, counts = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode()), Counter()
+    for start in range(len(letters) - 2):
+        for size in (2, 3):
+            counts[int.from_bytes(letters[start : start + size]) * 0x9E3779B1 % 2**32 >> 19] += 1
+    return np.sqrt([counts[feature] / max(counts.total(), 1) for feature in range(FEATURES)])
+
+
+def _plain_vote(vector, machines, names):
+    margins = {name: [np.inf] for name in names}
+    for (one, other), weights in zip(combinations(names, 2), machines, strict=True):
+        margins[one].append(weights @ vector)
+        margins[other].append(-weights @ vector)
+    return max(names, key=lambda name: (sum(m > 0 for m in margins[name]), min(margins[name])))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 10**6])
+def test_vectors_are_the_plain_counts_wherever_texts_are_cut(monkeypatch, piece_bytes):
+    monkeypatch.setattr(svm, "_PIECE_BYTES", piece_bytes)
+    texts = ["", "a", " 1 ", "Éa   bc,,, 가나다 d ", "", prose(0, 20)]
+    assert np.allclose(ngram_vectors(pa.array(texts)), list(map(_plain_vector, texts)))
+
+
+def test_predictions_equal_a_vote_on_one_text_at_a_time(spark, model):
+    texts = [prose(seed, 3, sum(SYLLABLES.values(), ())) for seed in range(100)]
+    for text, found in zip(texts, by_id(identify_languages(documents(spark, texts), model))):
+        vector, families = _plain_vector(text), list(model.families)
+        family = _plain_vote(vector, model.machines[0], families)
+        within = model.machines[families.index(family) + 1]
+        assert found[1:3] == (_plain_vote(vector, within, model.families[family]), family)
+
+
+@pytest.mark.parametrize("noise", ["en-US", "nl"])
+def test_a_few_wrong_labels_cost_no_clean_documents(spark, data_dir, noise):
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    english, foreign = docs.where("lang = 'en'"), documents(spark, ["Жили были щуки и ужи"], [-1])
+    noisy = docs.withColumn("lang", F.expr(f"if(lang = 'en' AND doc_id % 99 = 0, '{noise}', lang)"))
+    kept = keep_identified(english.union(foreign[docs.columns]), fit_language_classifier(noisy))
+    kept = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert len(kept) >= 0.995 * english.count() and -1 not in kept
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.6, 0.8], [-0.6, 0.8], [0.0, 1.0], [0.0, -1.0], [0.6, -0.8], [-0.6, -0.8]])
     weights = fit_svm([np.arange(2)] * 6, list(points), np.repeat([1, -1], 3))
@@ -67,7 +115,7 @@ def test_odd_rows(spark, model):
     mostly_south = f"{prose(0, 2_000, SYLLABLES['east'])} {prose(0, 200_000, SYLLABLES['south'])}"
     texts = [*ODD_TEXTS, "12 + 3 🍜", mostly_south, *["가나 다람"] * 3]
     rows = by_id(identify_languages(documents(spark, texts, [*range(9), 9, 9, None]), model))
-    assert {row[1:] for row in [*rows[: len(BLANK_TEXTS)], rows[7]]} == {("und", "und", 0.0)}
+    assert {row[1:] for row in [*rows[: len(BLANK_TEXTS)], rows[7]]} == {("und", "und", 0, 0)}
     assert all(row.lang_pred in SYLLABLES and 0 <= row.score <= 1 for row in rows[3:7])
     assert [row.lang_pred for row in rows[8:]] == ["south", "east", "east", "east"]
 
