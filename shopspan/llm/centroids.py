@@ -82,7 +82,7 @@ class CentroidGraph:
         self._entries = np.arange(0, len(centroids), max(int(len(centroids) ** 0.5), 1))
 
     def lists_for(self, query: np.ndarray, ratio: float, at_least: int) -> np.ndarray:
-        """The ``at_least`` nearest centroids, and all up to ``ratio`` times as far as the nearest.
+        """The ``at_least`` nearest centroids, and all up to ``ratio`` times as far as they are.
 
         A beam search: it follows the links of every centroid that is among the best seen or within
         the ratio, until there is no new one.
@@ -95,9 +95,10 @@ class CentroidGraph:
             is_seen[fresh] = True
             seen = np.flatnonzero(is_seen)
             ranked = seen[np.argsort(distances[seen], kind="stable")]
-            wanted = max(at_least, int((distances[ranked] / ratio <= distances[ranked[0]]).sum()))
-            frontier = [node for node in ranked[: wanted + _BEAM] if not is_followed[node]]
-            if not frontier:
+            wanted = int((distances[ranked] / ratio <= distances[ranked[:at_least][-1]]).sum())
+            frontier = ranked[: wanted + _BEAM]
+            frontier = frontier[~is_followed[frontier]]
+            if not len(frontier):
                 return ranked[:wanted]
             is_followed[frontier] = True
             reached = np.unique(np.concatenate([self._links[node] for node in frontier]))

@@ -2,19 +2,23 @@
 
 The design is that of Chen et al., "SPANN" (2021). Centroids are fitted on a bounded sample. Every
 vector is posted to its nearest one, and a vector near a boundary to several. A query finds its
-centroids in a graph and reads the lists of those within a ratio of the nearest distance. That ratio
-is set by measuring recall against brute force, so the index reads more where the data is harder.
+centroids in a graph and reads the lists of those within a ratio of the nearest ones' distance. That
+ratio and the number of replicas are set by measuring recall against brute force, for the fewest
+distances per query.
 
-A list meets its queries in blocks of bounded size: a long list and a crowd of queries are both
-split, and nothing is dropped.
+Neighbouring lists share a *shelf*, to which a query travels once for all of them. A shelf meets its
+queries in blocks of bounded size: a full shelf and a crowd of queries are both split, and nothing
+is dropped.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +36,8 @@ REPLICAS = 3
 BOUNDARY_RATIO = 1.1
 BLOCK_ROWS = 2_048
 
-_SAMPLE_ROWS_PER_LIST = 10
+_LISTS_PER_ROOT = 8
+_SAMPLE_ROWS_PER_LIST = 8
 _FOUND = "query_id long, vec_id long, score double"
 _RANKED = "query_id long, rank int, vec_id long, score double"
 
@@ -50,14 +55,30 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
+def _members(rows: pa.Table) -> dict[int, np.ndarray]:
+    """The positions of the rows on each of their ``lists``."""
+    lists, owners = pc.list_flatten(rows["lists"]).to_numpy(), pc.list_parent_indices(rows["lists"])
+    order = np.argsort(lists, kind="stable")
+    numbers, starts = np.unique(lists[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(owners.to_numpy()[order], starts[1:])))
+
+
 def _nearest_in_block(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """Each query's ``k`` nearest rows but its own. A matrix product shortlists, with a margin for
-    its rounding, and the shortlist is measured exactly."""
+    """Each query's ``k`` nearest rows but its own, among those on its ``lists`` if it has such.
+
+    Matrix products shortlist, with a margin for their rounding, and the shortlist is measured exactly.
+    """
     found: list[tuple[int, int, float]] = []
     if len(queries) and len(rows):
         asked, vectors, ids = _matrix(queries), _matrix(rows), rows["vec_id"].to_numpy()
         last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
-        rough = squared_distances(asked, vectors)
+        if "lists" in queries.column_names:
+            rough, posted = np.full((len(asked), len(vectors)), np.inf), _members(rows)
+            for number, readers in _members(queries).items():
+                members = posted.get(number, readers[:0])
+                rough[np.ix_(readers, members)] = squared_distances(asked[readers], vectors[members])
+        else:
+            rough = squared_distances(asked, vectors)
         rounding = 1e-12 * ((asked**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
         limits = np.partition(rough, last, axis=1)[:, last] + rounding
         for query_id, query, row, limit in zip(queries["vec_id"].to_pylist(), asked, rough, limits):
@@ -93,15 +114,21 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
+def _sizes_by_length(rows: DataFrame) -> dict[int, int]:
+    return dict(usable_vectors(rows).groupBy(F.size("embedding")).count().collect())
+
+
 class NeighbourIndex:
-    """An index over all usable vectors of ``embeddings`` (vec_id, embedding).
+    """An index over all usable vectors of ``embeddings`` (vec_id, embedding), all of one length.
 
-    There are about √n lists, fitted on at most ``sample_rows`` vectors drawn by a hash of the id.
-    The first ``tuning_queries`` of those are searched by brute force, to choose the smallest
-    ``ratio`` that finds ``target_recall`` of the true ``k`` nearest; ``recall`` is what it finds.
+    The lists are fitted on at most ``sample_rows`` vectors drawn by a hash of the id. There are 8√n,
+    or one per eight drawn vectors if that is fewer; a larger sample then makes queries cheaper. The
+    first ``tuning_queries`` are searched by brute force, to choose the ``replicas`` and the ``ratio``
+    that find ``target_recall`` of the true ``k`` nearest by reading the fewest vectors. ``recall`` is
+    what they find, and ``distances`` how many vectors they read per query.
 
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    number, or differ from the most common length. Equal rows count once. Other columns are ignored.
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
+    number. Equal rows count once. Other columns are ignored.
     """
 
     def __init__(
@@ -112,24 +139,24 @@ class NeighbourIndex:
         sample_rows: int = SAMPLE_ROWS,
         tuning_queries: int = TUNING_QUERIES,
     ):
-        self.k, self.ratio, self.recall = k, 1.0, 1.0
-        lengths = usable_vectors(embeddings).groupBy(F.size("embedding").alias("length")).count()
-        self.dimensions, self.size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        self.k, self.replicas, self.ratio, self.recall, self.distances = k, 1, 1.0, 1.0, 0.0
+        sizes = _sizes_by_length(embeddings)
+        if len(sizes) > 1:
+            raise ValueError(f"one index cannot hold vectors of the lengths {sorted(sizes)}")
+        self.dimensions, self.size = next(iter(sizes.items()), (0, 0))
         if not self.size:
             return
-        vectors = self._fitting(embeddings)
+        vectors = usable_vectors(embeddings)
         draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
         likely = vectors.where(draw < (sample_rows + 100) * 1.1 / self.size)
         sample = likely.orderBy(draw, "embedding").limit(sample_rows).toArrow()
         sample = sample if len(sample) else vectors.limit(1).toArrow()
-        list_count = min(math.isqrt(self.size), math.ceil(len(sample) / _SAMPLE_ROWS_PER_LIST))
+        affordable = math.ceil(len(sample) / _SAMPLE_ROWS_PER_LIST)
+        list_count = min(_LISTS_PER_ROOT * math.isqrt(self.size), affordable)
         self.graph = CentroidGraph(balanced_centroids(_matrix(sample), list_count))
         self.postings = materialize(self._posted(vectors))
         self._tune(sample[:tuning_queries], target_recall)
 
-    def _fitting(self, rows: DataFrame) -> DataFrame:
-        return usable_vectors(rows).where(F.size("embedding") == self.dimensions)
-
     def _posted(self, vectors: DataFrame) -> DataFrame:
         centroids = self.graph.centroids
 
@@ -156,23 +183,32 @@ class NeighbourIndex:
             return
         ids, vectors = queries["vec_id"].to_pylist(), _matrix(queries)
         distances = np.sqrt(squared_distances(vectors, self.graph.centroids))
-        ratios = distances / distances.min(axis=1, keepdims=True).clip(min=1e-150)
-        ratios[distances.argsort(axis=1).argsort(axis=1) <= self.k] = 1
-        ratios_of = dict(zip(ids, ratios))
-        needed = [ratios_of[query_id][lists].min() for query_id, _, lists in truth]
-        self.ratio = float(np.quantile(needed, target_recall, method="higher"))
-
-        chosen = (set(self.graph.lists_for(query, self.ratio, self.k + 1)) for query in vectors)
-        read = dict(zip(ids, chosen))
-        self.recall = fmean(not read[query_id].isdisjoint(lists) for query_id, _, lists in truth)
-        log.info("a distance ratio of %.3f finds %.3f of true neighbours", self.ratio, self.recall)
+        nearest = np.sort(distances, axis=1)[:, : self.k + 1][:, -1:]
+        ratios = (distances / nearest.clip(min=1e-150)).clip(min=1)
+        sizes = np.zeros((REPLICAS + 1, len(self.graph.centroids)))
+        posted = self.postings.select(F.posexplode("lists")).groupBy("pos", "col").count()
+        for replica, number, count in posted.collect():
+            sizes[replica + 1 :, number] += count
+
+        ratios_of, options = dict(zip(ids, ratios)), []
+        for replicas in range(1, REPLICAS + 1):
+            needed = [ratios_of[query_id][lists[:replicas]].min() for query_id, _, lists in truth]
+            ratio = float(np.quantile(needed, target_recall, method="higher"))
+            options.append((((ratios <= ratio) @ sizes[replicas]).mean(), replicas, ratio))
+        _, self.replicas, self.ratio = min(options)
+
+        chosen = [self.graph.lists_for(query, self.ratio, self.k + 1) for query in vectors]
+        read = dict(zip(ids, map(set, chosen)))
+        self.recall = fmean(not read[i].isdisjoint(lists[: self.replicas]) for i, _, lists in truth)
+        self.distances = fmean(sizes[self.replicas, lists].sum() for lists in chosen)
+        log.info("recall is %.3f from %d of %d vectors", self.recall, self.distances, self.size)
 
     def search(self, queries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """query_id, rank from 1, vec_id and the exact Euclidean distance ``score``.
 
         Each usable row of ``queries`` (vec_id, embedding) gets the ``k`` nearest vectors found, or
-        all if there are fewer, but never one with its own id. Ties go to the smaller vec_id.
-        Without vectors or queries there are no rows.
+        all if there are fewer, but never one with its own id. Ties go to the smaller vec_id. A query
+        of another length has no candidates. Without vectors or queries there are no rows.
         """
         if not self.size:
             return empty_frame(queries.sparkSession, _RANKED)
@@ -182,30 +218,43 @@ class NeighbourIndex:
         def choose(block: np.ndarray) -> list[np.ndarray]:
             return [graph.lists_for(query, ratio, k + 1) for query in block]
 
-        routed = materialize(_with_lists(self._fitting(queries), choose))
+        fitting = usable_vectors(queries).where(F.size("embedding") == self.dimensions)
+        per_shelf = max(len(graph.centroids) * block_rows // (2 * self.size), 1)
+        shelves = f"explode(array_distinct(transform(lists, list -> list div {per_shelf}))) AS shelf"
+        on_shelf = f"filter(lists, list -> list div {per_shelf} = shelf) AS lists"
+        posted = self.postings.withColumn("lists", F.slice("lists", 1, self.replicas))
         probes, postings = (
-            side.select("vec_id", "embedding", F.explode("lists").alias("list"))
-            for side in (routed, self.postings)
+            side.selectExpr("*", shelves).selectExpr("vec_id", "embedding", "shelf", on_shelf)
+            for side in (materialize(_with_lists(fitting, choose)), posted)
         )
         splits = F.ceil(F.count("*") / block_rows)
         grid = materialize(
-            probes.groupBy("list")
+            probes.groupBy("shelf")
             .agg(splits.alias("query_part"))
-            .join(postings.groupBy("list").agg(splits.alias("list_part")), "list")
+            .join(postings.groupBy("shelf").agg(splits.alias("shelf_part")), "shelf")
         )
 
         def blocks(side: DataFrame, own: str, other: str):
             """One part of its own side for each row, and every part of the other side."""
             return (
-                side.join(F.broadcast(grid), "list")
-                .withColumn(own, F.pmod(F.xxhash64("vec_id", "list"), F.col(own)))
+                side.join(F.broadcast(grid), "shelf")
+                .withColumn(own, F.pmod(F.xxhash64("vec_id", "shelf"), F.col(own)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .groupBy("list", "query_part", "list_part")
+                .groupBy("shelf", "query_part", "shelf_part")
             )
 
         found = (
-            blocks(probes, "query_part", "list_part")
-            .cogroup(blocks(postings, "list_part", "query_part"))
+            blocks(probes, "query_part", "shelf_part")
+            .cogroup(blocks(postings, "shelf_part", "query_part"))
             .applyInArrow(lambda asked, rows: _nearest_in_block(asked, rows, k), _FOUND)
         )
         return _ranked(found, k)
+
+
+def search_every_length(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """``NeighbourIndex.search`` with an index for each length that a query has."""
+    found = (
+        NeighbourIndex(embeddings.where(F.size("embedding") == length), k).search(queries)
+        for length in _sizes_by_length(queries)
+    )
+    return reduce(DataFrame.union, found, empty_frame(queries.sparkSession, _RANKED))

@@ -12,7 +12,7 @@ from shopspan.llm.language_id import fit_language_classifier, identify_languages
 from shopspan.llm.language_model import score_documents
 from shopspan.llm.license_scan import find_licenses
 from shopspan.llm.manifest import Manifest
-from shopspan.llm.neighbours import NeighbourIndex
+from shopspan.llm.neighbours import search_every_length
 from shopspan.llm.packing import SEQUENCE_TOKENS, pack_documents
 from shopspan.llm.pseudonyms import pseudonymize, session_secret
 from shopspan.llm.quality import fit_quality_model, score_quality
@@ -60,9 +60,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies, and how many documents it links with."""
-    return jaccard_components(read_documents(spark, data_dir))
+def jaccard_join(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's group of exact and near copies and, if asked for, its number of links."""
+    return jaccard_components(read_documents(spark, data_dir), count_links=count_links)
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that learned from three in four of them."""
     docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     return identify_languages(docs, fit_language_classifier(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family", "coverage"
     )
 
 
@@ -123,7 +123,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+    return search_every_length(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
 def corpus_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
