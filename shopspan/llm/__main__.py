@@ -2,13 +2,14 @@
 
 from shopspan.cli import main
 from shopspan.llm import queries
+from shopspan.llm.pseudonyms import needing_secret
 
 JOBS = (
     queries.secret_scan,
     queries.language_model_scores,
     queries.license_scan,
     queries.jaccard_join,
-    queries.pii_pseudonyms,
+    needing_secret(queries.pii_pseudonyms),
     queries.sequence_packing,
     queries.quality_scores,
     queries.language_predictions,

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import partial
 from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -16,7 +15,7 @@ _LETTERS = ["".join(filter(str.isalpha, map(chr, script))) for script in _SCRIPT
 # Only letters with a capital of their own can change places and keep a text's case.
 _SMALL_LETTERS = [[c for c in some if c.upper() != c == c.upper().lower()] for some in _LETTERS]
 _ALPHABET_OF = {c: among for among in (digits, ascii_lowercase, *_SMALL_LETTERS) for c in among}
-_HEX_ALPHABET_OF = {c: among for among in (digits, "abcdef") for c in among}
+_HEX_ALPHABET_OF = {c: among for among in (digits[1:], "abcdef") for c in among}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -114,6 +113,7 @@ def _ip_address(match: re.Match, permutation: Permutation) -> str | None:
 
 
 def _ipv6_address(match: re.Match, permutation: Permutation) -> str | None:
+    """Zeros stay, since they are all that the spellings of one address differ in, besides case."""
     try:
         IPv6Address(match[0])
     except ValueError:
@@ -128,18 +128,22 @@ def _social_security(match: re.Match, permutation: Permutation) -> str | None:
     return "{:03}-{:02}-{:04}".format(*permutation.of_choices(parts, _SSN_PARTS, "ssn"))
 
 
-def _date(match: re.Match, permutation: Permutation, lowest_day: int = 1) -> str | None:
-    """The permutation is applied until it reaches a day that can be spelt like the match."""
+def _spelling_class(day: date) -> tuple[bool, ...]:
+    """What decides how long a day's spellings are, and whether it can be mistaken for a month."""
+    return day.month < 10, day.day < 10, day.day <= 12
+
+
+def _date(match: re.Match, permutation: Permutation) -> str | None:
+    """The permutation is applied until it reaches a day that has all the same spellings."""
     try:
-        day = date(int(match["year"]), int(match["month"]), int(match["day"]))
+        day = image = date(int(match["year"]), int(match["month"]), int(match["day"]))
     except ValueError:
         return None
+    while image == day or _spelling_class(image) != _spelling_class(day):
+        image = date.fromordinal(*permutation.of_choices([image.toordinal()], [_DAYS], "date"))
     fields = sorted(("year", "month", "day"), key=match.start)
-    while True:
-        day = date.fromordinal(*permutation.of_choices([day.toordinal()], [_DAYS], "date"))
-        spelt = "".join(str(getattr(day, field)).zfill(len(match[field])) for field in fields)
-        if day.day >= lowest_day and len(spelt) == len(_digits_of(match[0])):
-            return _with_digits(match[0], spelt)
+    spelt = "".join(str(getattr(image, field)).zfill(len(match[field])) for field in fields)
+    return _with_digits(match[0], spelt)
 
 
 def _north_american_phone(match: re.Match, permutation: Permutation) -> str | None:
@@ -161,8 +165,8 @@ class Kind(NamedTuple):
 
 
 def _number(pattern: str) -> re.Pattern:
-    """``pattern`` where it is no part of a word or of a longer dotted or hyphenated number."""
-    return re.compile(rf"(?<![\w+])(?<!\d[.-])(?:{pattern})(?!\w|[.-]\d)", re.ASCII)
+    """``pattern`` where it is no part of a word or of a longer dotted number."""
+    return re.compile(rf"(?<![\w+])(?<!\d\.)(?:{pattern})(?!\w|\.\d)", re.ASCII)
 
 
 def _iban_pattern() -> str:
@@ -182,7 +186,7 @@ _HOST = rf"(?:[{_LETTER}0-9-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}(?![A-Za-z])"
 _HEX = "[0-9A-Fa-f]"
 _IPV6 = rf"(?<!{_HEX}{{4}}:){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?!::?{_HEX})"
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_ISO_DATE = rf"(?a)(?<![\w.-]){_YEAR}-(?P<month>\d\d)-(?P<day>\d\d)(?!-?\d)"
+_ISO_DATE = rf"(?a)(?<![\w.]){_YEAR}-(?P<month>\d\d)-(?P<day>\d\d)(?!\d)"
 # With slashes or hyphens the month comes first, unless the first number is too large to be one.
 _MONTH_FIRST = rf"{_MONTH}(?P<mark>[/-]){_DAY}(?P=mark){_YEAR}"
 _DAY_FIRST = rf"(?P<day>1[3-9]|[23]\d)(?P<mark>[/-]){_MONTH}(?P=mark){_YEAR}"
@@ -198,7 +202,7 @@ KINDS = (
     Kind("date", _number(rf"{_YEAR}(?P<mark>[./]){_MONTH}(?P=mark){_DAY}"), _date),
     Kind("date", _number(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     Kind("date", _number(_MONTH_FIRST), _date),
-    Kind("date", _number(_DAY_FIRST), partial(_date, lowest_day=13)),
+    Kind("date", _number(_DAY_FIRST), _date),
     Kind(
         "phone",
         _number(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"),
@@ -209,12 +213,19 @@ KINDS = (
 )
 
 
+def _goes_on(match: re.Match) -> bool:
+    """Whether a hyphenated number is part of a longer one. Beside any other, a hyphen is a dash."""
+    before = match.string[max(match.start() - 2, 0) : match.start() + 1]
+    after = match.string[match.end() - 1 : match.end() + 2]
+    return "-" in match[0] and any(re.fullmatch("[0-9]-[0-9]", edge) for edge in (before, after))
+
+
 def _valid_values(kind: Kind, text: str, permutation: Permutation) -> Iterator[tuple[int, str]]:
     """The start and pseudonym of each value. One may begin inside a match that is invalid."""
     position = 0
     while match := kind.pattern.search(text, position):
         position = match.start() + 1
-        if pseudonym := kind.pseudonym(match, permutation):
+        if not _goes_on(match) and (pseudonym := kind.pseudonym(match, permutation)):
             position = match.end()
             yield match.start(), pseudonym
 

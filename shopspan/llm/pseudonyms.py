@@ -6,13 +6,15 @@ secret and the value, so equal values stay linked across documents and runs with
 them or any shuffle. Whoever has the secret can undo it.
 """
 
+from functools import wraps
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shopspan.jobs import log
+from shopspan.jobs import Job, log
 from shopspan.llm.batches import text_slices
 from shopspan.llm.feistel import Permutation
 from shopspan.llm.personal_data import rewrite
@@ -33,6 +35,18 @@ def session_secret(spark: SparkSession) -> str:
     return secret or _TRIAL_SECRET
 
 
+def needing_secret(job: Job) -> Job:
+    """``job``, but refusing to run with the public stand-in."""
+
+    @wraps(job)
+    def guarded(spark: SparkSession, *arguments, **keywords) -> DataFrame:
+        if not spark.conf.get(SECRET_SETTING, None):
+            raise SystemExit(f"shopspan: set {SECRET_SETTING} to the key of the pseudonyms")
+        return job(spark, *arguments, **keywords)
+
+    return guarded
+
+
 def _rewritten(secret: str, backwards: bool) -> Column:
     """The spans, and the text if it changed. Only texts with a digit or an at sign go to Python."""
     if not secret:
@@ -60,7 +74,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     code points from 0, the end exclusive.
 
     Texts of any length are rewritten whole; a null or empty one stays so and has no spans. Repeated
-    rows and those with a null or shared id are answered one by one. Other columns are ignored.
+    rows and those with a null or shared id are answered one by one. An empty table gives no rows.
+    Other columns are ignored.
     """
     both = in_small_batches(docs).select("doc_id", "text", _rewritten(secret, False).alias("new"))
     return both.select("doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans")

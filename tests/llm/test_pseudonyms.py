@@ -2,13 +2,22 @@
 
 import random
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from ipaddress import IPv4Address, IPv6Address
+from itertools import combinations
 
 import pytest
 
 from shopspan.llm.feistel import Permutation
 from shopspan.llm.personal_data import rewrite
-from shopspan.llm.pseudonyms import SECRET_SETTING, pseudonymize, session_secret, with_pseudonyms
+from shopspan.llm.pseudonyms import (
+    SECRET_SETTING,
+    needing_secret,
+    pseudonymize,
+    session_secret,
+    with_pseudonyms,
+)
 from shopspan.llm.queries import pii_pseudonyms
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 
@@ -93,6 +102,60 @@ def test_one_value_in_several_spellings_stays_linked():
     assert _pseudonym("31.12.1999 12/31/1999") == f"{day:%d.%m.%Y %m/%d/%Y}"
 
 
+def _spellings(day):
+    formats = ["{0:%Y-%m-%d}", "{0:%d.%m.%Y}", "{0.day}.{0.month}.{0.year}", "{0:%m-%d-%Y}"]
+    formats += ["{0.month}/{0.day}/{0.year}", "{0.year}/{0.month}/{0.day}"]
+    formats += ["{0.day}/{0.month}/{0.year}"] * (day.day > 12)
+    return " ".join(formats).format(day)
+
+
+def test_a_day_has_one_pseudonym_in_all_its_unambiguous_spellings():
+    for number in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal(), 47):
+        hidden = _pseudonym(_spellings(date.fromordinal(number)))
+        assert hidden == _spellings(date.fromisoformat(hidden[:10]))
+
+
+def test_an_ipv6_address_has_one_pseudonym_in_all_its_spellings():
+    address = IPv6Address("2001:db8::a0e:370:7")
+    spellings = address.compressed, address.exploded.upper(), "2001:db8:0:0:0:a0e:0370:07"
+    (image,) = {IPv6Address(_pseudonym(text)) for text in spellings}
+    assert image != address
+
+
+def _plain_kind(text):
+    """What a whole string is, according to the standard library and the card checksum."""
+    with suppress(ValueError):
+        return IPv4Address(text) and "ip"
+    with suppress(ValueError):
+        return 1900 <= datetime.strptime(text, "%d.%m.%Y").year < 2100 and "date"
+    if re.fullmatch(r"[2-9]\d{12,18}", text):
+        doubled = "".join(str(int(d) * (1 + i % 2)) for i, d in enumerate(reversed(text)))
+        return sum(map(int, doubled)) % 10 == 0 and "card"
+    return None
+
+
+def test_the_spans_are_those_of_testing_every_substring():
+    draw = random.Random(0)
+    parts = ["4111111111111111", "4111111111111112", "192.0.2.1", "192.0.2.300", "12", "25", "x"]
+    parts += ["29.2.2024", "29.2.2023"]
+    for _ in range(150):
+        text = "".join(draw.choice(parts) + draw.choice("- /.,-") for _ in range(4))
+        expected = [
+            (_plain_kind(text[start:end]), start, end)
+            for start, end in combinations(range(len(text) + 1), 2)
+            if not re.search(r"(\w|\d\.)$", text[:start]) and not re.match(r"\w|\.\d", text[end:])
+            if _plain_kind(text[start:end])
+        ]
+        hidden, spans = rewrite(text, FORWARDS)
+        assert spans == expected and rewrite(hidden, BACKWARDS)[0] == text
+
+
+def test_a_dash_hides_no_value():
+    assert rewrite("4111111111111111-12/25", FORWARDS)[1] == [("card", 0, 16)]
+    assert rewrite("192.0.2.1-192.0.2.9", FORWARDS)[1] == [("ip", 0, 9), ("ip", 10, 19)]
+    assert rewrite("9-123-45-6789 123-45-6789-1", FORWARDS)[1] == []
+
+
 def test_values_side_by_side_are_all_found_and_restored():
     draw = random.Random(0)
     for _ in range(300):
@@ -154,6 +217,11 @@ def test_a_session_without_a_secret_is_warned(spark, caplog):
     assert session_secret(session) == "made up"
 
 
+def test_the_commands_refuse_to_run_without_a_secret(spark, tiny_dir):
+    with pytest.raises(SystemExit, match=SECRET_SETTING):
+        needing_secret(pii_pseudonyms)(spark, tiny_dir)
+
+
 def test_the_query_hides_the_sample_addresses_and_nothing_else(spark, data_dir):
     texts = sample_column(data_dir, "documents", "text")
     plain = re.compile(r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
