@@ -1,13 +1,14 @@
 """Finding license notices by conditional compression.
 
 A block of text that contains a template compresses better when the template is the compressor's
-dictionary. The templates that save bytes are then compared with the block word by word, which
-confirms a notice and says how its wording differs. A short, reworded notice may save nothing, so
-the other templates are compared before a block is given up. Every document is scanned where it is
-read.
+dictionary. Around each place where a license may be named, blocks of about each template's size are
+compressed with that template, and the templates are ranked by the bytes that they save. The first
+that a comparison word by word confirms is the notice; one that saves nothing is never compared.
+Every document is scanned where it is read.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -26,8 +27,18 @@ from shopspan.llm.tables import id_and_text, in_small_batches
 MIN_SIMILARITY = 0.75
 
 _COMPRESSION_LEVEL = 6
+# No full text of a license is longer than this, even as an indented comment.
+_FULL_TEXT_CHARS = 50_000
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SAME_WORDS = {"licence": "license", "licenced": "licensed", "v": "version"}
+_NEGATIONS = {"not", "never", "nor"}
+_NEGATED = re.compile(r"(?i)(?:\b(?:not|never|nor|no\s+longer)|n['’]t)\s+(?:been\s+|be\s+)?\Z")
+# One license of an SPDX expression: an id, perhaps with an exception, and the operator that follows.
+_SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+_SPDX_TERM = re.compile(rf"[:( \t]+({_SPDX_ID})(?: +WITH +{_SPDX_ID})?(\)* +(?:AND|OR)\b)?")
+# The compressor seeks no matches in the last bytes of a block or of a dictionary, and leaves a block
+# as it is unless it shrinks by several bytes. A run of filler at their ends takes care of both.
+_BLOCK_END, _DICTIONARY_END = b"\0" * 32, b"\1" * 8
 _NOTICES = """
     doc_id long, notices array<struct<license: string, start: long, end: long, saved_bytes: long,
     similarity: double, missing: array<string>, added: array<string>>>"""
@@ -42,9 +53,6 @@ class Notice(NamedTuple):
     missing: list[str]
     added: list[str]
 
-    def weight(self) -> float:
-        return (self.end - self.start) * self.similarity
-
 
 def _plain(word: str) -> str:
     word = word.lower().removesuffix(".0")
@@ -55,6 +63,10 @@ def _plain_words(text: str) -> list[str]:
     return [_plain(word) for word in _WORD.findall(text)]
 
 
+def _spelt(words: list[str]) -> bytes:
+    return f" {' '.join(words)} ".encode()
+
+
 def _occurrences(phrase: list[str], words: list[str]) -> list[int]:
     starts = (i for i, word in enumerate(words) if word == phrase[0])
     return [start for start in starts if words[start : start + len(phrase)] == phrase]
@@ -84,27 +96,50 @@ class _Matcher:
     def __init__(self, template: Template):
         self.words = _plain_words(template.wording)
         self._license, self._phrases = template.license, _phrases(template)
-        self._lead = _occurrences(self._phrases[0], self.words)[0]
-        content = " ".join(self.words).encode()
+        lead, slack = _occurrences(self._phrases[0], self.words)[0], 2 + len(self.words) // 4
+        self.before, self.after = lead + slack, len(self.words) - lead + slack
+        closing = r"[\W_]+".join(map(re.escape, _WORD.findall(template.closing)))
+        self._closing = re.compile(closing, re.IGNORECASE) if closing else None
+        content = _spelt(self.words) + _DICTIONARY_END
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.size = len(content)
         self.compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
 
-    def compared(self, block: list[str], saved_bytes: int) -> Iterator[Notice]:
-        """The template against each stretch of ``block`` with its phrases, unless negated."""
-        slack = 2 + len(self.words) // 4
-        for anchor in _occurrences(self._phrases[0], block):
-            first = max(anchor - self._lead - slack, 0)
-            near = block[first : anchor - self._lead + len(self.words) + slack]
-            runs = SequenceMatcher(None, self.words, near, autojunk=False).get_matching_blocks()
-            kept = {run.a + i: first + run.b + i for run in runs for i in range(run.size)}
-            start, end = min(kept.values()), max(kept.values()) + 1
-            missing = [word for i, word in enumerate(self.words) if i not in kept]
-            added = [block[i] for i in sorted(set(range(start, end)) - set(kept.values()))]
-            is_negated = "not" in added + block[max(start - min(kept) - 1, 0) : start]
-            if not is_negated and all(_occurrences(one, block[start:end]) for one in self._phrases):
-                similarity = 2 * len(kept) / (len(self.words) + end - start)
-                yield Notice(self._license, start, end, saved_bytes, similarity, missing, added)
+    def block(self, anchor: int) -> slice:
+        """The words in which a notice would lie whose first phrase starts at ``anchor``."""
+        return slice(max(anchor - self.before, 0), anchor + self.after)
+
+    def compared(self, places: list[re.Match], anchor: int, saved_bytes: int) -> Notice | None:
+        """The template against its block, if that has its phrases and is not negated."""
+        block = self.block(anchor)
+        places, anchor = places[block], anchor - block.start
+        words, text = [_plain(place[0]) for place in places], places[0].string
+        if anchor not in _occurrences(self._phrases[0], words):
+            return None
+        runs = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()
+        kept = {run.a + i: run.b + i for run in runs for i in range(run.size)}
+        start, end = min(kept.values()), max(kept.values()) + 1
+        missing = [word for i, word in enumerate(self.words) if i not in kept]
+        added = [words[i] for i in sorted(set(range(start, end)) - set(kept.values()))]
+        opening = places[max(start - min(kept), 0) : start + 1]
+        is_negated = any(_NEGATED.search(text, max(at.start() - 30, 0), at.start()) for at in opening)
+        has_phrases = all(_occurrences(phrase, words[start:end]) for phrase in self._phrases)
+        if is_negated or _NEGATIONS & set(added) or not has_phrases:
+            return None
+        similarity = 2 * len(kept) / (len(self.words) + end - start)
+        span = places[start].start(), places[end - 1].end()
+        return Notice(self._license, *span, saved_bytes, similarity, missing, added)
+
+    def completed(self, notice: Notice, text: str) -> Iterator[Notice]:
+        """A confirmed notice up to the end of its full text, or the licenses that follow its tag."""
+        if self._license is not None:
+            end = self._closing and self._closing.search(text, notice.end, notice.end + _FULL_TEXT_CHARS)
+            yield notice._replace(end=end.end()) if end else notice
+            return
+        position = notice.end
+        while position and (term := _SPDX_TERM.match(text, position)):
+            yield notice._replace(license=term[1], start=term.start(1), end=term.end(1))
+            position = term[2] and term.end()
 
 
 class Scanner:
@@ -112,61 +147,35 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         self.cue = re.compile(_cue_pattern(templates))
-        self._matchers = [_Matcher(template) for template in templates]
+        self.matchers = [_Matcher(template) for template in templates]
         self._min_similarity = min_similarity
         self._compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
-        self._reach_chars = 2 * max(matcher.size for matcher in self._matchers)
-        self._reach_words = 2 * max(len(matcher.words) for matcher in self._matchers)
+        self._reach_chars = 2 * max(matcher.size for matcher in self.matchers)
 
     def notices(self, text: str) -> list[Notice]:
-        found = []
-        for start, end in self._surroundings_of_cues(text):
-            places = list(_WORD.finditer(text, start, end))
-            for first in range(0, max(len(places) - self._reach_words, 1), self._reach_words):
-                found += self._in_block(places[first : first + 2 * self._reach_words])
-        kept: list[Notice] = []
-        for notice in sorted(found, key=lambda notice: notice.start):
-            if kept and notice.start < kept[-1].end:
-                notice = max(kept.pop(), notice, key=Notice.weight)
-            kept.append(notice)
-        return kept
-
-    def _surroundings_of_cues(self, text: str) -> list[list[int]]:
-        stretches: list[list[int]] = []
+        found: list[Notice] = []
         for cue in self.cue.finditer(text):
-            start, end = max(cue.start() - self._reach_chars, 0), cue.end() + self._reach_chars
-            if stretches and start <= stretches[-1][1]:
-                stretches[-1][1] = end
-            else:
-                stretches.append([start, end])
-        return stretches
-
-    def _confirmed(self, words: list[str], savings: list[tuple[int, _Matcher]]) -> list[Notice]:
-        return [
-            notice
-            for saved, matcher in savings
-            for notice in matcher.compared(words, saved)
-            if notice.similarity >= self._min_similarity
-        ]
-
-    def _in_block(self, places: list[re.Match]) -> list[Notice]:
-        """The block's best notice, and those of the words on either side of it."""
-        if not places or not self.cue.search(places[0].string, places[0].start(), places[-1].end()):
-            return []
-        words = [_plain(place[0]) for place in places]
-        # The compressor seeks no matches in its last few bytes.
-        block = " ".join(words).encode() + bytes(range(12))
-        alone = len(self._compress(block))
-        savings = [(alone - len(matcher.compress(block)), matcher) for matcher in self._matchers]
-        savings.sort(key=lambda pair: -pair[0] / pair[1].size)
-        winners = [pair for pair in savings if pair[0] > 0]
-        others = savings[len(winners) :]
-        confirmed = self._confirmed(words, winners) or self._confirmed(words, others)
-        if not confirmed:
-            return []
-        best = max(confirmed, key=Notice.weight)
-        placed = best._replace(start=places[best.start].start(), end=places[best.end - 1].end())
-        return [*self._in_block(places[: best.start]), placed, *self._in_block(places[best.end :])]
+            done = found[-1].end if found else 0
+            if cue.start() >= done:
+                near = max(cue.start() - self._reach_chars, done), cue.end() + self._reach_chars
+                places = list(_WORD.finditer(text, *near))
+                found += self._at(places, bisect_left(places, cue.start(), key=re.Match.start))
+        return found
+
+    def ranking(self, places: list[re.Match], anchor: int) -> list[tuple[int, _Matcher]]:
+        """The templates that shrink their block around ``anchor``, by the bytes that they save."""
+        words, savings = [_plain(place[0]) for place in places], []
+        for matcher in self.matchers:
+            block = _spelt(words[matcher.block(anchor)]) + _BLOCK_END
+            savings.append((len(self._compress(block)) - len(matcher.compress(block)), matcher))
+        return sorted((pair for pair in savings if pair[0] > 0), key=lambda pair: -pair[0])
+
+    def _at(self, places: list[re.Match], anchor: int) -> list[Notice]:
+        for saved_bytes, matcher in self.ranking(places, anchor):
+            notice = matcher.compared(places, anchor, saved_bytes)
+            if notice and notice.similarity >= self._min_similarity:
+                return list(matcher.completed(notice, places[0].string))
+        return []
 
 
 def find_licenses(
@@ -178,11 +187,12 @@ def find_licenses(
 
     A notice has its license, start and end in code points, the bytes that the template saved, the
     share of words that both have in common, and the words ``missing`` from or ``added`` to the
-    template. Case, punctuation and line breaks do not matter. Of two notices that overlap the
-    longer and closer one stays, and on a tie the one whose template compressed better.
+    template. Case, punctuation and line breaks do not matter. Notices never overlap; of templates
+    that save equally many bytes the first counts. Each id of an SPDX tag is a notice as it is spelt.
 
     Texts of any length are scanned whole, and a null or empty one has no notices. Repeated rows and
-    rows with a null or shared id are each answered on their own. Other columns are ignored.
+    rows with a null or shared id are each answered on their own. An empty table gives no rows.
+    Other columns are ignored.
     """
     if not templates:
         raise ValueError("there must be at least one template")

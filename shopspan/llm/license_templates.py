@@ -7,13 +7,20 @@ from dataclasses import dataclass
 class Template:
     """One wording of a license, which is named by its SPDX id where it has one.
 
-    One or more phrases in square brackets tell it from its relatives and must stand verbatim.
+    One or more phrases in square brackets tell it from its relatives and must stand verbatim. The
+    opening of a full text has that text's ``closing`` words: what lies between belongs to the
+    notice, also if it mentions other licenses. A tag has no license, since those follow it.
     """
 
-    license: str
+    license: str | None
     wording: str
+    closing: str = ""
 
 
+SPDX_TAG = Template(None, "[SPDX-License-Identifier]:")
+
+_END_OF_TERMS = "End of terms and conditions"
+
 _BSD_CLAUSES = """
     [Redistribution and use in source and binary forms], with or without modification, are permitted
     provided that the following conditions are met: 1. Redistributions of source code must retain
@@ -67,6 +74,26 @@ _GNU = (
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 )
 
+# The titles and last words of the full texts that mention other licenses or repeat their own name.
+_FULL_TEXTS = (
+    ("Apache-2.0", "[Apache License] [Version 2.0, January 2004]", _END_OF_TERMS),
+    ("GPL-2.0", "[GNU General Public License] [Version 2, June 1991]", _END_OF_TERMS),
+    ("GPL-3.0", "[GNU General Public License] [Version 3, 29 June 2007]", _END_OF_TERMS),
+    ("AGPL-3.0", "[GNU Affero General Public License] [Version 3, 19 November 2007]", _END_OF_TERMS),
+    ("LGPL-2.0", "[GNU Library General Public License] [Version 2, June 1991]", _END_OF_TERMS),
+    ("LGPL-2.1", "[GNU Lesser General Public License] [Version 2.1, February 1999]", _END_OF_TERMS),
+    (
+        "LGPL-3.0",
+        "[GNU Lesser General Public License] [Version 3, 29 June 2007]",
+        "to choose that version for the Library",
+    ),
+    (
+        "MPL-2.0",
+        "[Mozilla Public License] [Version 2.0 1. Definitions]",
+        "as defined by the Mozilla Public License, v. 2.0",
+    ),
+)
+
 # The Creative Commons licenses: short and long name.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
@@ -79,7 +106,7 @@ _CREATIVE_COMMONS = (
 
 
 def _templates() -> tuple[Template, ...]:
-    wordings = list(_WORDINGS)
+    wordings = [*_WORDINGS, *_FULL_TEXTS]
     for spdx, name, version in _GNU:
         grant = f"""This program is free software: you can redistribute it and/or modify it under
             the terms of the [{name}] as published by the Free Software Foundation, either
@@ -90,9 +117,7 @@ def _templates() -> tuple[Template, ...]:
         spdx = f"CC-{short}-4.0"
         wordings.append((spdx, f"Licensed under [CC {short} 4.0]."))
         wordings.append((spdx, f"Licensed under a [Creative Commons {long} 4.0] License."))
-    tagged = sorted({spdx for spdx, _ in wordings} - {"All-Rights-Reserved"})
-    wordings += [(spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in tagged]
-    return tuple(Template(*pair) for pair in wordings)
+    return *(Template(*fields) for fields in wordings), SPDX_TAG
 
 
 TEMPLATES = _templates()
