@@ -2,8 +2,8 @@
 
 Training is data-parallel and sees every training token once. The documents are dealt by a hash into
 phases and shards. In a phase, each shard improves its own copy of the network, and Spark averages
-the copies. The number of shards follows from the number of tokens, so the model does not depend on
-the cluster or on how the input is partitioned.
+the copies. The numbers of phases and shards both grow with the number of tokens and follow from
+nothing else, so the model does not depend on the cluster or on how the input is partitioned.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopspan.llm import gru
 from shopspan.llm.adam import Weights
 from shopspan.llm.batches import offsets_of, text_bytes, text_slices
-from shopspan.llm.tables import id_and_text, in_small_batches
+from shopspan.llm.tables import id_and_text, in_small_batches, stored
 from shopspan.llm.vocabulary import SHIPPED_WORDS, Vocabulary
 from shopspan.settings import SEED
 
@@ -29,11 +29,17 @@ _WEIGHTS_PER_ROW = 4096
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the network and of its training. There can be 4 to 65,536 ``symbols``."""
+    """The size of the network and of its training.
+
+    The words that make up ``coverage`` of the training words are predicted one by one, within a
+    limit of 4 to 65,536 ``symbols``. By default there are as many ``classes`` as the root of their
+    number. ``phases`` is the least number; with n shards in all there are 2∛n.
+    """
 
     hidden: int = 16
-    classes: int = 32
-    symbols: int = 1024
+    coverage: float = 0.65
+    symbols: int = 1 << 16
+    classes: int | None = None
     phases: int = 4
     shard_tokens: int = 1_000_000
     learning_rate: float = 0.03
@@ -73,18 +79,22 @@ def _averaged(shards: DataFrame, network: Network, rates: tuple[float, float]) -
 
 def train_network(encoded: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Network:
     """One pass over the rows of ``encoded`` that are not held out, with a falling learning rate."""
-    classes = gru.Classes.by_frequency(vocabulary.masses, settings.classes)
+    class_count = settings.classes or math.isqrt(len(vocabulary.masses))
+    classes = gru.Classes.by_frequency(vocabulary.masses, class_count)
     weights = gru.initial_weights(vocabulary.masses, classes, settings.hidden, SEED)
     network = Network(weights, classes)
-    shard_count = math.ceil(vocabulary.tokens / settings.phases / settings.shard_tokens) or 1
+    all_shards = vocabulary.tokens / settings.shard_tokens
+    phases = max(settings.phases, round(2 * math.cbrt(all_shards)))
+    shard_count = math.ceil(all_shards / phases) or 1
     dealt = encoded.where("NOT held_out").select(
         "symbols",
-        F.pmod(F.hash("doc_id"), F.lit(settings.phases)).alias("phase"),
+        F.pmod(F.hash("doc_id"), F.lit(phases)).alias("phase"),
         F.xxhash64("doc_id", "symbols").alias("place"),
     )
     dealt = dealt.withColumn("shard", F.pmod("place", F.lit(shard_count)).cast("int"))
-    rates = np.linspace(settings.learning_rate, settings.learning_rate / 10, settings.phases + 1)
-    for phase in range(settings.phases):
+    dealt = stored(dealt.hint("rebalance", "phase"), "phase")
+    rates = np.linspace(settings.learning_rate, settings.learning_rate / 10, phases + 1)
+    for phase in range(phases):
         # A task per shard: they are small in bytes, so Spark would merge them into too few.
         shards = dealt.where(F.col("phase") == phase).repartitionById(shard_count, "shard")
         network = _averaged(shards, network, (rates[phase], rates[phase + 1]))
@@ -136,6 +146,6 @@ def score_documents(
     if not 4 <= settings.symbols <= 1 << 16:
         raise ValueError("there must be 4 to 65,536 symbols")
     docs = id_and_text(in_small_batches(docs), held_out.eqNullSafe(True).alias("held_out"))
-    vocabulary = Vocabulary(docs, settings.symbols, settings.shipped_words)
+    vocabulary = Vocabulary(docs, settings.coverage, settings.symbols, settings.shipped_words)
     encoded = vocabulary.encode(docs)
     return score_encoded(encoded, vocabulary, train_network(encoded, vocabulary, settings))

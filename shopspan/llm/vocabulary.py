@@ -1,9 +1,9 @@
 """The word counts of a corpus, and its documents as the symbols that a network can predict.
 
-The most frequent words are symbols of their own. Every other word shares one with the words of its
-shape, its first two bytes and closing punctuation, and has a part of that symbol's probability in
-proportion to its count plus one. A shape keeps one more part for the words never seen. So the
-network stays small while the vocabulary holds every word of the corpus, by its 64-bit hash.
+The most frequent words, as many as cover a given share of the text, are symbols of their own. Every
+other word shares one with the words of its shape, its first two bytes and closing punctuation, and
+has a part of that symbol's probability in proportion to its count plus one. A shape keeps one more
+part for the words never seen. So the vocabulary holds every word of the corpus, by its 64-bit hash.
 """
 
 import string
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
+from shopspan.jobs import log
 from shopspan.llm.batches import binary_array, chunks, list_array, offsets_of
 from shopspan.llm.tables import stored
 from shopspan.llm.word_hashes import hashed_words
@@ -26,6 +27,7 @@ from shopspan.llm.word_hashes import hashed_words
 # the join that finds its count has no hot key.
 SHIPPED_WORDS = 1 << 18
 
+_SHAPE_SYMBOLS = 512
 _CHUNKS_ADDED_UP = 10
 _END_WORD, _END_SHAPE = 0, -1
 _IF_PUNCTUATION = np.array([byte * (chr(byte) in string.punctuation) for byte in range(256)])
@@ -115,10 +117,13 @@ class Vocabulary:
     """The counts of all tokens in the rows of ``docs`` (doc_id, text, held_out) not held out.
 
     Tokens are a text's words, parted by ASCII white space and with A to Z in lower case, and then
-    one end token. ``masses`` has the summed parts of each of ``symbol_count`` symbols.
+    one end token. The words that make up ``coverage`` of all words get symbols of their own, as far
+    as ``max_symbols`` allows; ``covered`` is their share. ``masses`` has each symbol's summed parts.
     """
 
-    def __init__(self, docs: DataFrame, symbol_count: int, shipped_words: int = SHIPPED_WORDS):
+    def __init__(
+        self, docs: DataFrame, coverage: float, max_symbols: int, shipped_words: int = SHIPPED_WORDS
+    ):
         self.counts = stored(
             docs.select("text", "held_out")
             .mapInArrow(_task_counts, "word long, shape long, count long, seen long")
@@ -128,27 +133,31 @@ class Vocabulary:
         known = self.counts.where("count > 0").withColumn("mass", F.col("count") + 1)
         words = known.where("shape >= 0")
         most_seen = self.counts.where("seen > 1").orderBy(F.desc("seen")).limit(shipped_words)
+        shape_count = min(_SHAPE_SYMBOLS, max_symbols // 2)
         totals, own, shipped = side_by_side(
             docs.sparkSession,
             known.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE shape < 0)").first,
-            words.orderBy(F.desc("count"), "word").limit(symbol_count // 2 - 1).toArrow,
+            words.orderBy(F.desc("count"), "word").limit(max_symbols - shape_count - 1).toArrow,
             most_seen.select("word", "count").toArrow,
         )
         self.tokens, self.size, documents = (total or 0 for total in totals)
+        shares = offsets_of(own["count"].to_numpy()) / max(self.tokens - documents, 1)
+        own = own[: np.searchsorted(shares, coverage)]
+        self.covered = float(shares[len(own)])
+        log.info("%d words with symbols of their own cover %.3f of all", len(own), self.covered)
         shapes = (
             words.join(F.broadcast(docs.sparkSession.createDataFrame(own)), "word", "anti")
             .groupBy("shape")
             .agg(F.sum("mass").alias("mass"))
             .orderBy(F.desc("mass"), "shape")
-            .limit(symbol_count - len(own) - 2)
+            .limit(shape_count - 1)
             .toArrow()
         )
 
         shape_masses = shapes["mass"].to_numpy()
         word_masses = np.append(documents + 1, own["mass"].to_numpy())
         other_shapes = max(self.tokens + self.size - word_masses.sum() - shape_masses.sum(), 0)
-        masses = np.concatenate([word_masses, shape_masses + 1, [other_shapes + 1]])
-        self.masses = np.append(masses, np.full(symbol_count - len(masses), 1e-6))
+        self.masses = np.concatenate([word_masses, shape_masses + 1, [other_shapes + 1.0]])
         self._symbols = _Symbols(
             pd.Index(np.append(_END_WORD, own["word"])),
             pd.Index(shapes["shape"].to_numpy()),

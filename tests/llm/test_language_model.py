@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopspan.llm import gru
 from shopspan.llm.language_model import Settings, score_documents
 from shopspan.llm.queries import language_model_scores
+from shopspan.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 
 SMALL = Settings(hidden=8, classes=4, symbols=32, phases=2, shard_tokens=4_000, shipped_words=20)
@@ -83,6 +84,12 @@ def test_counts_cover_rare_words_and_odd_rows(spark):
     _assert_counts(rows, texts)
 
 
+@pytest.mark.parametrize(("coverage", "symbols", "covered"), [(0.75, 99, 0.8), (1, 4, 0.5)])
+def test_own_symbols_follow_the_coverage_within_their_limit(spark, coverage, symbols, covered):
+    docs = documents(spark, ["a a a a a b b b c d"]).withColumn("held_out", F.lit(False))
+    assert Vocabulary(docs, coverage, symbols).covered == covered
+
+
 def test_word_order_is_learned_whatever_the_partitions_and_held_out_texts(spark):
     draw, cycle = random.Random(0), "one two three four five six".split()
     texts = [" ".join((cycle * 11)[n % 6 :][:60]) for n in range(300)]
