@@ -14,7 +14,7 @@ from shopspan.llm.decontamination import drop_contaminated
 from shopspan.llm.jaccard_join import drop_near_duplicates
 from shopspan.llm.language_id import fit_language_classifier, keep_identified
 from shopspan.llm.packing import pack_documents
-from shopspan.llm.pseudonyms import session_secret, with_pseudonyms
+from shopspan.llm.pseudonyms import needing_secret, session_secret, with_pseudonyms
 from shopspan.llm.tables import read_corpus_table, read_documents
 from shopspan.sources.exports import export_parquet
 
@@ -22,13 +22,17 @@ from shopspan.sources.exports import export_parquet
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the rows that have a ``lang``, and drop the texts in none of them.
 
-    Null and empty texts go. A row without a ``lang`` is judged by its text like any other.
+    Null and empty texts go, and one that is torn between learned languages stays. A repeated row or
+    one without a ``lang`` is judged by its text like any other.
     """
     return keep_identified(docs, fit_language_classifier(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies keep the smallest doc_id. Rows without an id go."""
+    """Of each group of exact and near copies keep the smallest doc_id.
+
+    Of repeated rows, and of rows that share an id, one stays. Rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -54,15 +58,29 @@ STAGES = [
     ("pii", replace_personal_data),
     ("packing", pack_sequences),
 ]
+_REASONS = {
+    "language_id": "in no learned language",
+    "near_duplicates": "a copy of a kept document, or without an id",
+    "decontamination": "quotes the benchmark",
+}
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The report ``stages`` has the rows that each stage read and wrote, and why it dropped any.
+    """
     output, docs = Output(spark, "corpus_pipeline", out_dir), read_documents(spark, sf_dir)
+    rows, figures = docs.count(), {}
     for name, stage in STAGES:
         docs = export_parquet(stage(spark, docs, sf_dir), output.path(name))
+        before, rows = rows, docs.count()
+        figures[name] = {"rows_in": before, "rows_out": rows}
+        if name in _REASONS:
+            figures[name] |= {"dropped": before - rows, "reason": _REASONS[name]}
+    output.report("stages", figures)
     return docs
 
 
 if __name__ == "__main__":
-    main(jobs={"run": run})
+    main(jobs={"run": needing_secret(run)})
