@@ -120,7 +120,8 @@ def score_quality(docs: DataFrame, model: LineCRF) -> DataFrame:
     of those, weighted by the lines' lengths. Only the text is read.
 
     A null, empty or blank text scores 0, and a text of any length is scored whole. Repeated rows
-    and rows with a null or shared id are each answered on their own. Other columns are ignored.
+    and rows with a null or shared id are each answered on their own. An empty table gives no rows.
+    Other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from shopspan.sources.exports import read_parquet
 from tests.llm.support import CLASHING, sample_column
-from tests.support import land, link_tables
+from tests.support import land, link_tables, report
 
 ADDRESS = "made.up@example.com"
 
@@ -29,6 +29,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tiny_dir, tmp_p
         "no text": None,
         "empty": "",
         "no letters": "12 34 !!",
+        "another script": "Жили были щуки и ужи",
         "copy": clean,
         "near copy": f"{clean} and the",
         "leak": f"{leaky} {sample_column(tiny_dir, 'benchmark', 'text')[0]}",
@@ -36,17 +37,21 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tiny_dir, tmp_p
     }
     names = dict(enumerate(planted, 1_000))
     rows = [{"doc_id": doc_id, "text": planted[name]} for doc_id, name in names.items()]
-    docs = pa.concat_tables([sample, pa.Table.from_pylist([*rows, {"text": leaky}], sample.schema)])
-    for name in CLASHING:
+    rows += [rows[0], {"text": leaky}]
+    docs = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+    for name in [*CLASHING, "meta.url", "odd`name"]:
         docs = docs.append_column(name, pa.repeat("clash", len(docs)))
 
     *kept, packed = _stage_results(spark, tiny_dir, tmp_path, docs)
     assert all(table.schema.names == docs.schema.names for table in kept)
     ids = [set(table["doc_id"].to_pylist()) for table in (docs, *kept, packed)]
     dropped = [{names[i] for i in (old - new) & names.keys()} for old, new in zip(ids, ids[1:])]
-    assert dropped[0] == {"no text", "empty", "no letters"}
+    assert dropped[0] == {"no text", "empty", "no letters", "another script"}
     assert dropped[1:] == [{"copy", "near copy"}, {"leak"}, set(), set()]
     assert len(ids[-1]) > 0.8 * len(sample) and ids[-1] == ids[-2] and None not in ids[2]
+    assert len(kept[1]) == len(ids[2])
+    reported = [stage.get("dropped") for stage in report(tmp_path, "stages").values()]
+    assert reported[:3] == [len(old) - len(new) for old, new in zip([docs, *kept], kept[:3])]
 
     texts = {names.get(row["doc_id"]): row["text"] for row in kept[-1].to_pylist()}
     assert texts["clean"] == clean and texts["very long"] == long
