@@ -8,6 +8,7 @@ of their own label for positives, then those of the others for negatives.
 
 import math
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +123,7 @@ class TiledIndex:
 
 
 def _window(positive_id: Column, positive_score: Column, low: Column, high: Column) -> Column:
-    fields = {"positive_id": positive_id, "positive_score": positive_score, "low": low, "high": high}
+    fields = dict(positive_id=positive_id, positive_score=positive_score, low=low, high=high)
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 
@@ -147,14 +148,14 @@ def mine_hard_negatives(
 
     ``embeddings`` has a vec_id, an integer label and an embedding, whose components x are taken as
     floor(``scale`` × x). A row's score is its inner product with the anchor; higher scores come
-    first, and ties go to the smaller vec_id. An anchor's positives are the first ``positives`` other
-    rows of its label. For each, the first ``negatives`` rows of other labels are returned whose
-    score lies within the two shares ``window`` of the positive's. A negative score has none.
+    first, and ties go to the smaller vec_id. An anchor's positives are the first ``positives``
+    other rows of its label. For each, the first ``negatives`` rows of other labels are returned
+    whose score lies within the two shares ``window`` of the positive's. A negative score has none.
 
     Rows take no part if the id, the label or the vector is null, if a component is null or not
-    finite, or if the vector is so large that scores could overflow (a scaled length above 2³¹). Zero
-    and empty vectors do take part. A vector meets only those with as many components. Of rows that
-    share an id the one with the least label and vector counts, so a repeated row counts once.
+    finite, or if the vector is so large that scores could overflow (a scaled length above 2³¹).
+    Zero and empty vectors do take part. A vector meets only those with as many components. Of rows
+    that share an id the one with the least label and vector counts, so a repeated row counts once.
     Without rows or anchors there is no result. Other columns are ignored.
     """
     if min(positives, negatives) < 1 or not 0 <= window[0] <= window[1] <= 1:
@@ -164,13 +165,14 @@ def mine_hard_negatives(
         "vec_id AS anchor_id", "label", "length", "vector"
     )
     any_score = F.array(_window(*map(F.lit, (None, None, LOWEST, HIGHEST))))
-    partners = index.search(anchors.withColumn("windows", any_score), positives, True, block_anchors)
+    search = partial(index.search, block=block_anchors)
+    partners = search(anchors.withColumn("windows", any_score), positives, same_label=True)
 
     score = F.col("score")
     limits = -_floor_share(-score, window[0]), _floor_share(score, window[1])
     windows = F.collect_list(_window(F.col("vec_id"), score, *limits)).alias("windows")
     anchors = anchors.join(partners.groupBy("anchor_id").agg(windows).hint("merge"), "anchor_id")
-    return index.search(anchors, negatives, False, block_anchors).selectExpr(
+    return search(anchors, negatives, same_label=False).selectExpr(
         "anchor_id",
         "positive_id",
         "rank",

@@ -197,12 +197,12 @@ def _links_to_hubs(
 
 
 def _hubs(sets: DataFrame, crowds: Lookup) -> DataFrame:
-    """The sets of each crowd with the fewest shingles of their own, in cells ``number``ed from 0."""
+    """Each crowd's sets with the fewest shingles of their own, in cells with a ``number``."""
     own_shingles = F.col("size") - F.size("shingles")
-    rank = F.row_number().over(Window.partitionBy("anchor").orderBy(own_shingles, F.xxhash64("doc_id")))
+    plainest_first = Window.partitionBy("anchor").orderBy(own_shingles, F.xxhash64("doc_id"))
     return materialize(
         crowds.join(sets, ["anchor"], "semi")
-        .withColumn("rank", rank)
+        .withColumn("rank", F.row_number().over(plainest_first))
         .where(F.col("rank") <= _HUBS * _HUB_CELLS[-1].stop)
         .withColumn("number", F.expr(f"(rank - 1) div {_HUBS}"))
         .withColumn("cell", F.xxhash64("anchor", "number"))
@@ -213,8 +213,8 @@ def spanning_forests(sets: DataFrame, threshold: Fraction, block_postings: int)
     """Forests with the components of ``link_forests``, without searching a crowd's own links.
 
     All sets are first searched against a few hubs of each crowd, and those left over against more
-    hubs, for as long as that halves their number. Links between sets that this connects would change
-    no component, so only all the others are then looked for.
+    hubs, for as long as that halves their number. Links between sets that this connects would
+    change no component, so only all the others are then looked for.
     """
     crowds = _crowds(sets, block_postings)
     if not crowds.row_count:

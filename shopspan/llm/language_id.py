@@ -4,8 +4,8 @@ Each step is a vote of one-versus-one linear support vector machines, so close r
 apart by machines that saw nothing else. The machines are fitted side by side, one per task, on a
 bounded sample. Identifying needs no shuffle.
 
-A vote always has a winner, so it cannot tell that a text is in none of the languages. That is judged
-apart, by how many of the text's n-grams are *usual* in some learned language.
+A vote always has a winner, so it cannot tell that a text is in none of the languages. That is
+judged apart, by how many of the text's n-grams are *usual* in some learned language.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -186,8 +186,9 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Per row of ``docs``: doc_id, lang_pred, family, and a ``score`` and ``coverage`` of 0 to 1.
 
     The score grows with the narrowest margin by which the family and the language won their duels;
-    0 means that the text is torn between two. A tie goes to the more frequent language. The coverage
-    is the greatest share of the text's n-grams that are usual in one language. Only the text is read.
+    0 means that the text is torn between two. A tie goes to the more frequent language. The
+    coverage is the greatest share of the text's n-grams that are usual in one language. Only the
+    text is read.
 
     A text that is null or has no letter is 'und' with score 0, as is any text if nothing was
     learned. Texts of any length count whole. Repeated rows and rows with a null or shared id are

@@ -32,11 +32,12 @@ _FULL_TEXT_CHARS = 50_000
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SAME_WORDS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _NEGATIONS = {"not", "never", "nor"}
+_NEGATION_CHARS = 30
 _NEGATED = re.compile(r"(?i)(?:\b(?:not|never|nor|no\s+longer)|n['’]t)\s+(?:been\s+|be\s+)?\Z")
-# One license of an SPDX expression: an id, perhaps with an exception, and the operator that follows.
+# One license of an SPDX expression: an id, perhaps with an exception, and the next operator.
 _SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
 _SPDX_TERM = re.compile(rf"[:( \t]+({_SPDX_ID})(?: +WITH +{_SPDX_ID})?(\)* +(?:AND|OR)\b)?")
-# The compressor seeks no matches in the last bytes of a block or of a dictionary, and leaves a block
+# The compressor seeks no matches in the last bytes of a block or a dictionary, and leaves a block
 # as it is unless it shrinks by several bytes. A run of filler at their ends takes care of both.
 _BLOCK_END, _DICTIONARY_END = b"\0" * 32, b"\1" * 8
 _NOTICES = """
@@ -121,8 +122,8 @@ class _Matcher:
         start, end = min(kept.values()), max(kept.values()) + 1
         missing = [word for i, word in enumerate(self.words) if i not in kept]
         added = [words[i] for i in sorted(set(range(start, end)) - set(kept.values()))]
-        opening = places[max(start - min(kept), 0) : start + 1]
-        is_negated = any(_NEGATED.search(text, max(at.start() - 30, 0), at.start()) for at in opening)
+        openings = (place.start() for place in places[max(start - min(kept), 0) : start + 1])
+        is_negated = any(_NEGATED.search(text, max(at - _NEGATION_CHARS, 0), at) for at in openings)
         has_phrases = all(_occurrences(phrase, words[start:end]) for phrase in self._phrases)
         if is_negated or _NEGATIONS & set(added) or not has_phrases:
             return None
@@ -131,9 +132,10 @@ class _Matcher:
         return Notice(self._license, *span, saved_bytes, similarity, missing, added)
 
     def completed(self, notice: Notice, text: str) -> Iterator[Notice]:
-        """A confirmed notice up to the end of its full text, or the licenses that follow its tag."""
+        """A confirmed notice up to the end of its full text, or the licenses after its tag."""
         if self._license is not None:
-            end = self._closing and self._closing.search(text, notice.end, notice.end + _FULL_TEXT_CHARS)
+            limit = notice.end + _FULL_TEXT_CHARS
+            end = self._closing and self._closing.search(text, notice.end, limit)
             yield notice._replace(end=end.end()) if end else notice
             return
         position = notice.end
@@ -188,7 +190,8 @@ def find_licenses(
     A notice has its license, start and end in code points, the bytes that the template saved, the
     share of words that both have in common, and the words ``missing`` from or ``added`` to the
     template. Case, punctuation and line breaks do not matter. Notices never overlap; of templates
-    that save equally many bytes the first counts. Each id of an SPDX tag is a notice as it is spelt.
+    that save equally many bytes the first counts. Each id of an SPDX tag is a notice as it is
+    spelt.
 
     Texts of any length are scanned whole, and a null or empty one has no notices. Repeated rows and
     rows with a null or shared id are each answered on their own. An empty table gives no rows.

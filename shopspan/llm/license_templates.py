@@ -79,7 +79,11 @@ _FULL_TEXTS = (
     ("Apache-2.0", "[Apache License] [Version 2.0, January 2004]", _END_OF_TERMS),
     ("GPL-2.0", "[GNU General Public License] [Version 2, June 1991]", _END_OF_TERMS),
     ("GPL-3.0", "[GNU General Public License] [Version 3, 29 June 2007]", _END_OF_TERMS),
-    ("AGPL-3.0", "[GNU Affero General Public License] [Version 3, 19 November 2007]", _END_OF_TERMS),
+    (
+        "AGPL-3.0",
+        "[GNU Affero General Public License] [Version 3, 19 November 2007]",
+        _END_OF_TERMS,
+    ),
     ("LGPL-2.0", "[GNU Library General Public License] [Version 2, June 1991]", _END_OF_TERMS),
     ("LGPL-2.1", "[GNU Lesser General Public License] [Version 2.1, February 1999]", _END_OF_TERMS),
     (

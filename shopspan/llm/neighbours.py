@@ -66,7 +66,8 @@ def _members(rows: pa.Table) -> dict[int, np.ndarray]:
 def _nearest_in_block(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
     """Each query's ``k`` nearest rows but its own, among those on its ``lists`` if it has such.
 
-    Matrix products shortlist, with a margin for their rounding, and the shortlist is measured exactly.
+    Matrix products shortlist, with a margin for their rounding, and the shortlist is measured
+    exactly.
     """
     found: list[tuple[int, int, float]] = []
     if len(queries) and len(rows):
@@ -75,8 +76,8 @@ def _nearest_in_block(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int
         if "lists" in queries.column_names:
             rough, posted = np.full((len(asked), len(vectors)), np.inf), _members(rows)
             for number, readers in _members(queries).items():
-                members = posted.get(number, readers[:0])
-                rough[np.ix_(readers, members)] = squared_distances(asked[readers], vectors[members])
+                on_it = posted.get(number, readers[:0])
+                rough[np.ix_(readers, on_it)] = squared_distances(asked[readers], vectors[on_it])
         else:
             rough = squared_distances(asked, vectors)
         rounding = 1e-12 * ((asked**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
@@ -121,14 +122,14 @@ def _sizes_by_length(rows: DataFrame) -> dict[int, int]:
 class NeighbourIndex:
     """An index over all usable vectors of ``embeddings`` (vec_id, embedding), all of one length.
 
-    The lists are fitted on at most ``sample_rows`` vectors drawn by a hash of the id. There are 8√n,
-    or one per eight drawn vectors if that is fewer; a larger sample then makes queries cheaper. The
-    first ``tuning_queries`` are searched by brute force, to choose the ``replicas`` and the ``ratio``
-    that find ``target_recall`` of the true ``k`` nearest by reading the fewest vectors. ``recall`` is
-    what they find, and ``distances`` how many vectors they read per query.
+    The lists are fitted on at most ``sample_rows`` vectors drawn by a hash of the id. There are
+    8√n, or one per eight drawn vectors if that is fewer; a larger sample then makes queries
+    cheaper. The first ``tuning_queries`` are searched by brute force, to choose the ``replicas``
+    and the ``ratio`` that find ``target_recall`` of the true ``k`` nearest by reading the fewest
+    vectors. ``recall`` is what they find, and ``distances`` how many vectors they read per query.
 
-    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
-    number. Equal rows count once. Other columns are ignored.
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
+    non-finite number. Equal rows count once. Other columns are ignored.
     """
 
     def __init__(
@@ -207,8 +208,8 @@ class NeighbourIndex:
         """query_id, rank from 1, vec_id and the exact Euclidean distance ``score``.
 
         Each usable row of ``queries`` (vec_id, embedding) gets the ``k`` nearest vectors found, or
-        all if there are fewer, but never one with its own id. Ties go to the smaller vec_id. A query
-        of another length has no candidates. Without vectors or queries there are no rows.
+        all if there are fewer, but never one with its own id. Ties go to the smaller vec_id. A
+        query of another length has no candidates. Without vectors or queries there are no rows.
         """
         if not self.size:
             return empty_frame(queries.sparkSession, _RANKED)
@@ -220,8 +221,8 @@ class NeighbourIndex:
 
         fitting = usable_vectors(queries).where(F.size("embedding") == self.dimensions)
         per_shelf = max(len(graph.centroids) * block_rows // (2 * self.size), 1)
-        shelves = f"explode(array_distinct(transform(lists, list -> list div {per_shelf}))) AS shelf"
-        on_shelf = f"filter(lists, list -> list div {per_shelf} = shelf) AS lists"
+        shelves = f"explode(array_distinct(transform(lists, n -> n div {per_shelf}))) AS shelf"
+        on_shelf = f"filter(lists, n -> n div {per_shelf} = shelf) AS lists"
         posted = self.postings.withColumn("lists", F.slice("lists", 1, self.replicas))
         probes, postings = (
             side.selectExpr("*", shelves).selectExpr("vec_id", "embedding", "shelf", on_shelf)
@@ -251,7 +252,9 @@ class NeighbourIndex:
         return _ranked(found, k)
 
 
-def search_every_length(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def search_every_length(
+    embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
+) -> DataFrame:
     """``NeighbourIndex.search`` with an index for each length that a query has."""
     found = (
         NeighbourIndex(embeddings.where(F.size("embedding") == length), k).search(queries)

@@ -150,9 +150,9 @@ def pack_documents(
     little-endian unsigned 32-bit integers. The tokenizer file is read where the job is submitted.
 
     A document is cut only if it is longer than a sequence, or to fill a gap of ``min_cut_tokens``
-    or more in a window that must be closed. Set that above ``sequence_tokens`` to pad instead. A task
-    closes its open windows at its end, and the fullest one whenever it would otherwise have more
-    than ``MAX_OPEN_WINDOWS``, which bounds its memory.
+    or more in a window that must be closed. Set that above ``sequence_tokens`` to pad instead. A
+    task closes its open windows at its end, and the fullest one whenever it would otherwise have
+    more than ``MAX_OPEN_WINDOWS``, which bounds its memory.
 
     A null or empty text is the end id alone, and a text of any length is packed whole. Every row is
     packed on its own, also a repeated one or one with a null or shared id. An empty table gives no

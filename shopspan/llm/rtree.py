@@ -116,8 +116,9 @@ class RTree:
         """Each query's ``k`` best rows of its own label, or else of all other labels.
 
         The queries share one queue, so that a leaf is scored for all of them by one matrix product.
-        The box with the highest attainable score comes first. A query leaves a box that lies outside
-        its window or strictly below its kth score; an equal one may still hold a smaller id.
+        The box with the highest attainable score comes first. A query leaves a box that lies
+        outside its window or strictly below its kth score; an equal one may still hold a smaller
+        id.
         """
         reach = _largest(queries.vectors) * _largest(self.vectors) * self.vectors.shape[1]
         # Doubles are fast, and exact up to here. Python's integers take over beyond.

@@ -24,7 +24,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A small one is dealt by doc_id into the same parts on any machine."""
+    """The table ``documents``. A small one is dealt by doc_id, alike on any machine."""
     docs = read_corpus_table(spark, data_dir, "documents")
     is_small = files.size(spark, f"{data_dir}/documents.parquet") <= _SMALL_TABLE_BYTES
     return docs.repartition(_SMALL_TABLE_PARTS, "doc_id") if is_small else docs
@@ -90,6 +90,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     rows = _wrapped(docs)
     if repeated.row_count:
         order = F.expr("struct(xxhash64(coalesce(row.text, '')), xxhash64(to_json(row)))")
-        chosen = repeated.join(rows, ["doc_id"], "semi").groupBy("doc_id").agg(F.min_by("row", order))
+        rivals = repeated.join(rows, ["doc_id"], "semi")
+        chosen = rivals.groupBy("doc_id").agg(F.min_by("row", order))
         rows = repeated.join(rows, ["doc_id"], "anti").union(chosen)
     return rows.select("row.*")

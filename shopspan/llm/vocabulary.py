@@ -118,7 +118,8 @@ class Vocabulary:
 
     Tokens are a text's words, parted by ASCII white space and with A to Z in lower case, and then
     one end token. The words that make up ``coverage`` of all words get symbols of their own, as far
-    as ``max_symbols`` allows; ``covered`` is their share. ``masses`` has each symbol's summed parts.
+    as ``max_symbols`` allows; ``covered`` is their share. ``masses`` has each symbol's summed
+    parts.
     """
 
     def __init__(

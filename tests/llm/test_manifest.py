@@ -90,7 +90,8 @@ def test_a_saved_manifest_finds_changed_missing_and_new_documents(spark, tmp_pat
     rows = _corpus({"a": 20, "b": 3})
     Manifest.build(_docs(spark, rows)).save(str(tmp_path))
     manifest = Manifest.load(spark, str(tmp_path))
-    edited, moved, new = (*rows[0][:4], "text 0"), (rows[1][0], "b", *rows[1][2:]), (-1, *rows[3][1:])
+    edited, moved = (*rows[0][:4], "text 0"), (rows[1][0], "b", *rows[1][2:])
+    new = (-1, *rows[3][1:])
     later = _docs(spark, [edited, moved, new, *rows[3:]])
 
     checked = {row.doc_id: row for row in manifest.verify(later).collect()}
