@@ -42,12 +42,13 @@ def square_at(degrees: Column, axis: str, level: int) -> Column:
 
 
 def with_zorder_key(rows: DataFrame, name: str, where: Column) -> DataFrame:
-    """Add the key of ``lon`` and ``lat``, which lie in the served area ``where`` it is not null."""
-    spread = {f"_{axis}_bits": F.when(where, square_at(F.col(axis), axis, LEVELS)) for axis in _ORIGIN}
-    rows = rows.withColumns(spread)
+    """Add the key of ``lon`` and ``lat`` ``where`` they lie in the served area, and else null."""
+    bits = {f"_{axis}": F.when(where, square_at(F.col(axis), axis, LEVELS)) for axis in _ORIGIN}
+    rows = rows.withColumns(bits)
     for shift, mask in _SPREADING:
-        rows = rows.withColumns({n: F.expr(f"({n} | shiftleft({n}, {shift})) & {mask}") for n in spread})
-    return rows.withColumn(name, F.expr("_lon_bits | shiftleft(_lat_bits, 1)")).drop(*spread)
+        wider = {axis: F.expr(f"({axis} | shiftleft({axis}, {shift})) & {mask}") for axis in bits}
+        rows = rows.withColumns(wider)
+    return rows.withColumn(name, F.expr("_lon | shiftleft(_lat, 1)")).drop(*bits)
 
 
 def _finest(degrees: float, axis: str) -> int:

@@ -18,7 +18,8 @@ _OWN_SLOPING, _OWN_SIZE = 30.0, 10.0
 class Line:
     """One unpenalised slope for all business types. A null value counts as 0.
 
-    ``low``, ``typical`` and ``high`` are the least, the mean and the greatest logarithm in training.
+    ``low``, ``typical`` and ``high`` are the least, the mean and the greatest logarithm in
+    training.
     """
 
     feature: str

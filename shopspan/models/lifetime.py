@@ -24,7 +24,7 @@ from shopspan.sources.publishing import current, publish
 from shopspan.sources.tables import empty_frame
 
 _TYPE_SCHEMA = f"{TYPE} string, own array<double>"
-# With curves, a rare type is pulled toward the average and the shape toward 1, with these precisions.
+# With curves, these precisions pull a rare type toward the average and the shape toward 1.
 _TYPE_PRECISION, _SHAPE_PRECISION = 2.0, 1.0
 _CURVE_POINTS = 17
 
@@ -58,7 +58,8 @@ class LifetimeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the median lifetime ``survival_months``."""
-        level = F.expr(f"{sql_dot('_terms', sql_array(self.coefficients))} + {sql_dot('_terms', 'own')}")
+        parts = (sql_dot("_terms", factors) for factors in (sql_array(self.coefficients), "own"))
+        level = F.expr(" + ".join(parts))
         median = F.exp((DISTRIBUTIONS[self.distribution].median_pace - level) / F.lit(self.shape))
         return (
             self.types.join(rows, [TYPE], null_safe=True)
@@ -118,10 +119,10 @@ def fit_lifetime_model(
 ) -> LifetimeModel:
     """Fit to the bounds ``y_lower`` and ``y_upper`` in months, by ``business_type`` and features.
 
-    The features are never negative. By default this is plain maximum likelihood, with a constant per
-    type and a ``Line`` per feature; each type then needs closures of its own. With ``curved``, each
-    feature gets a ``Curve`` that may differ by type, and penalties keep rare types near the average.
-    Bounds that are missing, negative or in the wrong order are refused.
+    The features are never negative. By default this is plain maximum likelihood, with a constant
+    per type and a ``Line`` per feature; each type then needs closures of its own. With ``curved``,
+    each feature gets a ``Curve`` that may differ by type, and penalties keep rare types near the
+    average. Bounds that are missing, negative or in the wrong order are refused.
     """
     if distribution not in DISTRIBUTIONS:
         raise ValueError(f"the distribution must be one of {', '.join(DISTRIBUTIONS)}")
@@ -142,13 +143,9 @@ def fit_lifetime_model(
         no_types = Lookup(empty_frame(shops.sparkSession, _TYPE_SCHEMA))
         return LifetimeModel(distribution, effects, None, [0.0], None, no_types)
 
-    likelihood = PenalisedLikelihood(
-        distribution,
-        block_diagonal(
-            np.diag([curved * _SHAPE_PRECISION, 0]), *(one.shared_penalty() for one in effects)
-        ),
-        block_diagonal(np.diag([curved * _TYPE_PRECISION]), *(one.own_penalty() for one in effects)),
-    )
+    shared = [np.diag([curved * _SHAPE_PRECISION, 0]), *(one.shared_penalty() for one in effects)]
+    own = [np.diag([curved * _TYPE_PRECISION]), *(one.own_penalty() for one in effects)]
+    likelihood = PenalisedLikelihood(distribution, block_diagonal(*shared), block_diagonal(*own))
     constant_hazard = np.zeros(len(likelihood.shared_penalty))
     constant_hazard[:2] = 1, math.log(seen["_closures"] / seen["_months"])
     lives = shops.selectExpr(TYPE, f"array(y_lower, y_upper, {', '.join(_terms(effects))}) AS life")

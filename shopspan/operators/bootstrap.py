@@ -1,10 +1,11 @@
 """Confidence intervals for a concordance or an AUC, by a Poisson bootstrap in one pass.
 
 A resample takes each row a Poisson number of times. Rows with the same score and outcome are one
-*cell*, whose count in a resample is then Poisson too, so rows are counted once and never multiplied.
-The cells are cut into blocks by score. Each block counts its own pairs for many resamples at once
-and keeps only its totals per outcome, from which neighbouring blocks count the pairs between them.
-Blocks and seeds depend on the values alone, so neither partitions nor retries change the result.
+*cell*, whose count in a resample is then Poisson too, so rows are counted once and never
+multiplied. The cells are cut into blocks by score. Each block counts its own pairs for many
+resamples at once and keeps only its totals per outcome, from which neighbouring blocks count the
+pairs between them. Blocks and seeds depend on the values alone, so neither partitions nor retries
+change the result.
 """
 
 import math
@@ -32,15 +33,19 @@ _SUMMARY = """
     usable array<double>, units long"""
 
 
+def _units(metric: str, score: str, rank: Column) -> list[Column]:
+    named = F.lit(metric).alias("metric"), F.col(score).cast("double").alias("score")
+    return [*named, rank.cast("long").alias("rank")]
+
+
 def survival_units(metric: str, score: str) -> list[Column]:
     """The columns that ``resampled`` needs for the concordance of labelled shops."""
-    rank = F.col("duration_days").cast("long") * 2 + 1 - F.col("event")
-    return [F.lit(metric).alias("metric"), F.col(score).cast("double").alias("score"), rank.alias("rank")]
+    return _units(metric, score, F.expr("2L * duration_days + 1 - event"))
 
 
 def class_units(metric: str, score: str, label: str) -> list[Column]:
     """The columns that ``resampled`` needs for the AUC of a score against a label of 0 or 1."""
-    return [*survival_units(metric, score)[:2], F.col(label).cast("long").alias("rank")]
+    return _units(metric, score, F.col(label))
 
 
 def draw_weights(counts: np.ndarray, metric: str, batch: int, block: int) -> np.ndarray:
@@ -51,7 +56,7 @@ def draw_weights(counts: np.ndarray, metric: str, batch: int, block: int) -> np.
 
 
 def _ascending_pairs(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per column, the weight of the pairs whose first row is an event of lower rank than the second.
+    """Per column, the weight of the pairs in which an event comes before a higher rank.
 
     Events have even ranks. Each such pair is counted at the highest bit in which its ranks differ.
     """
@@ -153,7 +158,7 @@ def confidence_intervals(
         return F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + term(value))
 
     count, mean = F.size("values"), F.col("mean")
-    variance = F.try_divide(total(lambda value: (value - mean) ** 2), F.greatest(count - 1, F.lit(0)))
+    variance = F.when(count > 1, total(lambda value: (value - mean) ** 2) / (count - 1))
     return (
         resampled(units, resamples)
         .withColumn("mean", F.try_divide(total(lambda value: value), count))

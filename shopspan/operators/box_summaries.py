@@ -1,8 +1,9 @@
 """What each of many boxes holds, without pairing every box over a crowd with all its points.
 
-Points are merged into *spots*, and boxes meet them in the squares of a grid. A square with many spots
-of one kind is a *crowd*, which a box takes as a whole or not at all unless its border cuts through.
-Only then does it look at the crowd's finer squares, so a crowd of m spots costs a box about √m rows.
+Points are merged into *spots*, and boxes meet them in the squares of a grid. A square with many
+spots of one kind is a *crowd*, which a box takes as a whole or not at all unless its border cuts
+through. Only then does it look at the crowd's finer squares, so a crowd of m spots costs a box
+about √m rows.
 """
 
 import math
@@ -74,11 +75,13 @@ def _parts(boxes: DataFrame, spots: DataFrame, level: int, limit: int) -> Iterat
         probes = probes.select(*Box._fields, *keys)
 
 
-def summarise_boxes(boxes: DataFrame, points: DataFrame, crowd_spots: int = CROWD_SPOTS) -> DataFrame:
+def summarise_boxes(
+    boxes: DataFrame, points: DataFrame, crowd_spots: int = CROWD_SPOTS
+) -> DataFrame:
     """Per distinct box and ``layer`` with a point in it: counts, extreme ids and the mean position.
 
-    ``boxes`` has the fields of ``Box``, and ``points`` a layer, an id, a ``kind`` and a placed lon and
-    lat. ``type_count`` counts the distinct kinds but null. The grid suits the widest box.
+    ``boxes`` has the fields of ``Box``, and ``points`` a layer, an id, a ``kind`` and a placed lon
+    and lat. ``type_count`` counts the distinct kinds but null. The grid suits the widest box.
     """
     single = (F.expr(f"{value} AS {name}") for name, (value, _) in _FIGURES.items())
     spots = points.select(*_GROUP, "lon", "lat", *single).groupBy(*_GROUP, "lon", "lat")

@@ -62,13 +62,13 @@ def _sides(edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def band_areas(edges: np.ndarray) -> np.ndarray:
-    """The area inside per cell, for edges (x1, y1, x2, y2) measured from the first cell's corner."""
+    """The area inside per cell, for edges (x1, y1, x2, y2) from the first cell's corner."""
     size = CELL_SIZE_M
     areas = np.zeros(int(edges[::2].max() // size) + 1)
     for bottom, top, heights in _sides(edges):
         west, east = np.minimum(bottom, top), np.maximum(bottom, top)
         first, last = (np.array([west, east]) // size).astype(int).clip(0, len(areas) - 1)
-        # A side accounts for what lies west of it: whole cells, and part of those that it runs through.
+        # A side accounts for what lies west of it: whole cells, and part of those it crosses.
         areas[:-1] += size * np.bincount(first, heights, len(areas))[:0:-1].cumsum()[::-1]
         side, cell = _each(first, last - first + 1)
         start, end = west[side] - cell * size, east[side] - cell * size

@@ -33,7 +33,7 @@ def chi_square_tail(statistic: float, dof: int) -> float:
 
 
 def _inverse_form(times: Callable, vector: np.ndarray, scaling: np.ndarray) -> float:
-    """``vector . M⁻¹ vector`` for the matrix that ``times`` applies, where ``scaling`` is not 0."""
+    """``vector . M⁻¹ vector`` for the M that ``times`` applies, where ``scaling`` is not 0."""
     residual, direction, form = vector.copy(), vector * scaling, 0.0
     size = start = residual @ direction
     for _ in range(10 * len(vector)):
@@ -62,7 +62,7 @@ def _test(group: np.ndarray, days: np.ndarray, exits: np.ndarray, closures: np.n
     expected = exposure(events / risk)
     spread = events * (risk - events) / np.maximum(risk - 1, 1) / risk
     diagonal = exposure(spread)
-    # Risk sets only shrink, so these groups all met at the first closure. One is implied by the rest.
+    # Risk sets only shrink, so these groups all met at the first closure. The rest imply one.
     free = diagonal > 0
     free[diagonal.argmax()] = False
     if not free.any():

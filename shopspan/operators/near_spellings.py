@@ -1,9 +1,10 @@
 """Finding the known spellings that are one edit away from a text, without comparing any pairs.
 
-Two different texts are one replacement apart exactly if they are equal after both lose the character
-at the same place, and one insertion apart if the longer becomes the shorter by losing one. Each text
-is listed under those variants, so that every such pair meets under exactly one. The known side is
-counted per variant before the join: a road with many near namesakes costs no more than any other.
+Two different texts are one replacement apart exactly if they are equal after both lose the
+character at the same place, and one insertion apart if the longer becomes the shorter by losing
+one. Each text is listed under those variants, so that every such pair meets under exactly one. The
+known side is counted per variant before the join: a road with many near namesakes costs no more
+than any other.
 """
 
 from collections.abc import Sequence
@@ -41,9 +42,9 @@ def _in_reach(rows: DataFrame, others: DataFrame, text: str, by: Sequence[str])
 def one_edit_away(asked: DataFrame, known: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     """Per asked row with any: its number of ``candidates``, and the ``match`` if there is just one.
 
-    A candidate is a known text with the same ``by`` that one inserted, deleted or replaced code point
-    turns into the asked one. Both sides are distinct in ``by`` and ``text``, have no such row in
-    common and are read more than once. Variants carry a text's hash, never the text.
+    A candidate is a known text with the same ``by`` that one inserted, deleted or replaced code
+    point turns into the asked one. Both sides are distinct in ``by`` and ``text``, have no such row
+    in common and are read more than once. Variants carry a text's hash, never the text.
     """
     identity = F.expr(f"unhex(md5(`{text}`))")
     listed = _in_reach(known, asked, text, by).withColumn("_known", identity)

@@ -62,16 +62,17 @@ def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     known = Lookup(
         _preferred(answers.where("refined != ''"), _PARTS).select(*_PARTS, answer.alias("answer"))
     )
-    asked = asked.join(answers.select("address", answer.alias("exact")).hint("merge"), "address", "left")
-    asked = known.join(asked, _PARTS).withColumn("answer", F.coalesce("exact", "answer"))
-    asked = materialize(asked)
+    exact = answers.select("address", answer.alias("exact")).hint("merge")
+    asked = known.join(asked.join(exact, "address", "left"), _PARTS)
+    asked = materialize(asked.withColumn("answer", F.coalesce("exact", "answer")))
     direct = asked.where("answer IS NOT NULL").selectExpr(
         "address", "if(exact IS NULL, 'refined', 'exact') AS outcome", "0L AS candidates", "answer"
     )
 
     roads = known.table.select("road").distinct()
     strays = materialize(lookup(asked.where("answer IS NULL"), roads, ["road"], "anti"))
-    near = one_edit_away(strays.select(_PARTS).distinct(), known.table.drop("answer"), "road", ["number"])
+    spellings = strays.select(_PARTS).distinct(), known.table.select(_PARTS)
+    near = one_edit_away(*spellings, text="road", by=["number"])
     guessed = lookup(strays, near, _PARTS, "inner").selectExpr(
         "address",
         "if(candidates = 1, 'corrected', 'ambiguous') AS outcome",

@@ -43,7 +43,10 @@ def describe_views(views: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
 
 @job
 def viewport_lookup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reach: float = VIEW_REACH_DEGREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reach: float = VIEW_REACH_DEGREES,
 ) -> DataFrame:
     """Write ``stores`` and ``poi`` for reading by area, and tell what each requested view holds."""
     output = Output(spark, "viewport_lookup", out_dir)

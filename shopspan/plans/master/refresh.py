@@ -51,7 +51,7 @@ class SavedMaster:
         self._table.upsert(with_competition(materialize(self._mapped(stores, means, "kept"))), 0)
 
     def update(self, stores: DataFrame, means: CityMeans) -> None:
-        """Make the table that of all unified ``stores``; only the districts that change are written.
+        """Make the table that of all unified ``stores``, writing only districts that change.
 
         Stores and saved rows are compared by number and fingerprint. So a store that a later crawl
         renumbers, revises or drops leaves its old rows, and only those without a row are mapped.
@@ -85,10 +85,10 @@ class SavedMaster:
 def master_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = date(2026, 4, 1)
 ) -> DataFrame:
-    """Merge new, revised and withdrawn stores into the saved ``master``, in the same districts.
+    """Merge new, revised and withdrawn stores into the saved ``master``.
 
     If nothing is saved yet, the table is first built without the ledger rows that were changed on
-    or after the day ``since`` (UTC).
+    or after the day ``since`` (UTC). A new district layer needs a new table.
     """
     permits, shops = (read_spread(spark, data_dir, name) for name in ("permits", "portal_stores"))
     districts, means = side_by_side(

@@ -1,4 +1,4 @@
-"""Survival models on the bounds of each life: with unknown closing days, and with bending effects."""
+"""Survival models on the bounds of each life: for unknown closing days and bending effects."""
 
 from datetime import date
 
@@ -44,7 +44,7 @@ def _reloaded(model: LifetimeModel, output: Output) -> LifetimeModel:
 def interval_survival_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Fit and save a Weibull ``model`` in which a closure without a date may lie on any earlier day.
+    """Fit and save a Weibull ``model`` in which an undated closure may lie on any earlier day.
 
     Returns each fitted shop's bounds and median lifetime, with the shape and the log-likelihood.
     Business types without two different exact lives are left out.
@@ -74,9 +74,9 @@ def nonlinear_survival_run(
 ) -> DataFrame:
     """Train, backtest and save a ``model`` whose effects can bend and differ by business type.
 
-    Shops opened before the cutoff year train it, and the others give its concordance. The CSV export
-    ``effects`` shows per type how the lifetime varies with each feature. Returns every shop's
-    prediction, or no rows if no training shop has closed.
+    Shops opened before the cutoff year train it, and the others give its concordance. The CSV
+    export ``effects`` shows per type how the lifetime varies with each feature. Returns every
+    shop's prediction, or no rows if no training shop has closed.
     """
     output = Output(spark, "nonlinear_survival_run", out_dir)
     shops = City.read(spark, data_dir).training_shops(as_of)

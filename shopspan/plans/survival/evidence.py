@@ -55,7 +55,8 @@ def backtest_brier_scores(
     (model, predicted), observed = side_by_side(
         spark, lambda: forecast(shops, cutoff_year), past.agg(*map(survival_at, horizons)).first
     )
-    weighted = with_censoring_weights(predicted if model.is_fitted else predicted.limit(0), horizons)
+    predicted = predicted if model.is_fitted else predicted.limit(0)
+    weighted = with_censoring_weights(predicted, horizons)
     chance = model.chance_of_outlasting(F.col("months")).alias("probability")
 
     def errors(probability: Column) -> Column:

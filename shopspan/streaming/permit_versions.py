@@ -53,7 +53,7 @@ def _changes(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Ite
 
 
 def version_changes(ledger: DataFrame) -> DataFrame:
-    """A stream of the versions that become current, with ``sign`` 1, and those replaced, with -1."""
+    """The versions that become current, with ``sign`` 1, and those they replace, with -1."""
     changed = F.coalesce(F.unix_micros("updatedt"), F.lit(_NEVER_CHANGED))
     versions = ledger.where(HAS_PERMIT_NUMBER).withColumns(
         {"changed": changed, "closed": permit_is_closed()}

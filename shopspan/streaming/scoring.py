@@ -24,7 +24,7 @@ def first_deliveries(delivered: DataFrame) -> DataFrame:
 
 
 class RequestScorer:
-    """Writes a row to ``answers`` for each of ``first_deliveries``; an invalid one has no figures."""
+    """Writes each of ``first_deliveries`` to ``answers``; an invalid request has no figures."""
 
     def __init__(self, spark: SparkSession, folder: str, city: City, model: SurvivalModel):
         self._city, self._model = city, model

@@ -64,28 +64,33 @@ def test_rings_that_cross_follow_the_even_odd_rule(monkeypatch, sides_at_once):
     draw, heights = np.random.default_rng(0), np.arange(0.0025, 250, 0.005)[:, None]
     for _ in range(10):
         points = draw.uniform([0, -100], [750, 350], (12, 2))
-        x1, y1, x2, y2 = np.array([sorted(e, key=lambda p: p[1]) for e in zip(points, np.roll(points, 1, 0))]).reshape(-1, 4).T
-        hits = np.where((y1 < heights) & (heights < y2), x1 + (heights - y1) / (y2 - y1) * (x2 - x1), 0)
-        hits = np.sort(hits)
-        expected = [np.diff(hits.clip(west, west + 250))[:, ::2].sum() * 0.005 for west in (0, 250, 500)]
-        assert band_areas(np.array([x1, y1, x2, y2])) == pytest.approx(expected, abs=0.05)
+        edges = [sorted(edge, key=lambda p: p[1]) for edge in zip(points, np.roll(points, 1, 0))]
+        x1, y1, x2, y2 = edges = np.reshape(edges, (-1, 4)).T
+        hits = x1 + (heights - y1) / (y2 - y1) * (x2 - x1)
+        hits = np.sort(np.where((y1 < heights) & (heights < y2), hits, 0))
+        inside = [np.diff(hits.clip(west, west + 250))[:, ::2].sum() for west in (0, 250, 500)]
+        assert band_areas(edges) == pytest.approx(np.multiply(inside, 0.005), abs=0.05)
 
 
 def test_population_by_hand(spark, tmp_path, no_broadcast):
+    two_cells = [(0, 0), (500, 0), (500, 250), (0, 250), (0, 0)]
     shapes = {
-        "two cells, with a hole": _rings([(0, 0), (500, 0), (500, 250), (0, 250), (0, 0)], _square(0, 0, 125)),
+        "two cells, with a hole": _rings(two_cells, _square(0, 0, 125)),
         "overlapping bow tie": _rings([(0, 0), (250, 250), (250, 0), (0, 250)]),
         "the same ring twice": _rings(_square(10, 10, 99), _square(10, 10, 99)),
         "a point": _rings([(5, 5)]),
         "no shape": [[]],
     }
-    land(tmp_path, "districts", [{"bas_id": name, "rings": rings} for name, rings in shapes.items()])
-    readings = [("20240101", 0, "70"), ("2024-01-01", 0, "90"), ("20240101", 1, "*"), ("20240102", 9, "*")]
-    readings = [{"ymd": day, "cell_x": COLUMN + x, "cell_y": ROW, "spop": n} for day, x, n in readings]
-    areas = dict(zip(shapes, (109_375.0, 31_250.0, 0.0, 0.0)))
-    covered = dict(zip(shapes, (46_875.0, 31_250.0, 0.0, 0.0)))
-    expected = [(name, date(2024, 1, 1), areas[name], m2, 80 * m2 / 62_500) for name, m2 in covered.items()]
-    expected += [(name, date(2024, 1, 2), area, 0.0, 0.0) for name, area in areas.items()]
+    land(tmp_path, "districts", [{"bas_id": key, "rings": rings} for key, rings in shapes.items()])
+    readings = [("20240101", 0, "70"), ("2024-01-01", 0, "90"), ("20240101", 1, "*")]
+    readings = [
+        {"ymd": day, "cell_x": COLUMN + east, "cell_y": ROW, "spop": people}
+        for day, east, people in [*readings, ("20240102", 9, "*")]
+    ]
+    expected = []
+    for name, area, covered in zip(shapes, (109_375, 31_250, 0, 0), (46_875, 31_250, 0, 0)):
+        expected += [(name, date(2024, 1, 1), float(area), float(covered), 80 * covered / 62_500)]
+        expected += [(name, date(2024, 1, 2), float(area), 0.0, 0.0)]
     assert_same_rows(district_living_pop(spark, land(tmp_path, "living_pop", readings)), expected)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,8 @@ def _lives(count, longest):
     draw = np.random.default_rng(count)
     days = draw.integers(1, longest, count)
     columns = {"id": range(count), "duration_days": days, "duration": days / 30.44}
-    columns |= {"event": draw.integers(2, size=count), "score": (days + draw.normal(0, 20, count)) // 5}
-    return pd.DataFrame(columns)
+    event, score = draw.integers(2, size=count), (days + draw.normal(0, 20, count)) // 5
+    return pd.DataFrame(columns).assign(event=event, score=score)
 
 
 def _frame(spark, rows):
@@ -48,12 +49,12 @@ def shops(data_dir):
 def _plain_weights(lives, horizons):
     duration, event = lives["duration"].to_numpy(), lives["event"].to_numpy()
     times = np.unique(duration)
-    steps = np.array([1 - np.sum((duration == u) & (event == 0)) / np.sum(duration >= u) for u in times])
-    return [
-        (int(i), months, int(own > months), float(max(own > months, closed) / steps[times < min(own, months)].prod()))
-        for i, own, closed in zip(lives["id"], duration, event)
-        for months in horizons
-    ]
+    lost = np.array([np.mean(((duration == u) & (event == 0))[duration >= u]) for u in times])
+    rows = []
+    for (shop, own, closed), months in product(zip(lives["id"], duration, event), horizons):
+        observed = np.prod(1 - lost[times < min(own, months)])
+        rows.append((shop, months, int(own > months), float(max(own > months, closed) / observed)))
+    return rows
 
 
 def test_censoring_weights_with_ties_and_a_life_that_ends_on_the_horizon(spark):
@@ -61,7 +62,8 @@ def test_censoring_weights_with_ties_and_a_life_that_ends_on_the_horizon(spark):
     lives["duration"] = lives["duration_days"] / 30.44
     assert (lives["duration"] == 25).any()
     weighted = with_censoring_weights(_frame(spark, lives), [1, 25, 99])
-    assert_same_rows(weighted["id", "months", "survived", "weight"], _plain_weights(lives, [1, 25, 99]))
+    expected = _plain_weights(lives, [1, 25, 99])
+    assert_same_rows(weighted.select("id", "months", "survived", "weight"), expected)
 
 
 def test_brier_scores_equal_a_sum_over_the_shops_and_beat_the_baseline(result, shops):
@@ -80,8 +82,9 @@ def test_brier_scores_equal_a_sum_over_the_shops_and_beat_the_baseline(result, s
 def _plain_logrank(lives, group):
     """The rows of one stratum, by the whole covariance matrix."""
     member = pd.get_dummies(lives[group]).astype(float)
-    days, event, names = lives["duration_days"].to_numpy(), lives["event"].to_numpy(), member.columns
-    member, expected, covariance = member.to_numpy(), np.zeros(len(names)), np.zeros([len(names)] * 2)
+    names, member = member.columns, member.to_numpy()
+    days, event = lives["duration_days"].to_numpy(), lives["event"].to_numpy()
+    expected, covariance = np.zeros(len(names)), np.zeros((len(names), len(names)))
     for day in np.unique(days[event == 1]):
         n, d, p = np.sum(days >= day), event[days == day].sum(), member[days >= day].mean(axis=0)
         expected += d * p
@@ -93,7 +96,9 @@ def _plain_logrank(lives, group):
     return [(*row, *test) for row in zip(names, *counts, expected.tolist())]
 
 
-@pytest.mark.parametrize(("statistic", "dof"), [(3.841459, 1), (5.991465, 2), (11.0705, 5), (1074.679, 1000)])
+@pytest.mark.parametrize(
+    ("statistic", "dof"), [(3.841459, 1), (5.991465, 2), (11.0705, 5), (1074.679, 1000)]
+)
 def test_the_tail_at_the_tabled_five_percent_points(statistic, dof):
     assert chi_square_tail(statistic, dof) == pytest.approx(0.05, rel=1e-4)
 
@@ -106,7 +111,7 @@ def test_logrank_by_hand_with_ties_and_types_that_add_nothing(spark):
         "all at once": ["a31", "b31"],
         "one type": ["a31", "a51"],
     }
-    rows = [(place, k, int(day), int(event)) for place, own in lives.items() for k, day, event in own]
+    rows = [(at, kind, int(day), int(event)) for at in lives for kind, day, event in lives[at]]
     labels = small_frame(spark, rows, "place string, kind string, duration_days int, event int")
     statistic = (3 - 28 / 15) ** 2 / (9 / 25 + 2 / 9)
     test, none = (statistic, 1, math.erfc(math.sqrt(statistic / 2))), (None, 0, None)
@@ -130,7 +135,9 @@ def test_logrank_with_hundreds_of_uneven_groups(spark):
 
 def test_the_logrank_job_equals_the_matrix_form(result, shops):
     cells = shops.dropna(subset="business_type").groupby(["cell_x", "cell_y"])
-    expected = [(*map(int, at), *row) for at, own in cells for row in _plain_logrank(own, "business_type")]
+    expected = [
+        (*map(int, at), *row) for at, own in cells for row in _plain_logrank(own, "business_type")
+    ]
     assert_same_rows(pa.Table.from_pandas(result("business_logrank")), expected)
 
 
@@ -153,7 +160,8 @@ def test_resamples_equal_explicitly_weighted_pair_counts(spark):
     units = _frame(spark, lives).select(survival_units("c", "score"))
     assert len(blocks) > 8
     for layout in (units.coalesce(1), units.repartition(7)):
-        assert resampled(layout, 64, block_cells=20).collect() == [("c", 900, estimate, sorted(values))]
+        (found,) = resampled(layout, 64, block_cells=20).collect()
+        assert found == ("c", 900, estimate, sorted(values))
 
 
 def test_intervals_agree_with_the_jackknife_and_are_null_without_pairs(spark):
@@ -181,7 +189,7 @@ def test_the_interval_job_surrounds_the_exact_metrics(result):
     for row in result("closure_baseline_metrics").itertuples():
         expected[f"auc_{row.score_name}"] = (row.closed_rows + row.open_rows, row.auc)
     assert dict(zip(rows.index, zip(rows["unit_count"], rows["estimate"]))) == expected
-    assert len(rows.query("0 < std_error < estimate - ci_low and std_error < ci_high - estimate")) == 4
+    assert rows.eval("ci_low < estimate - std_error < estimate + std_error < ci_high").all()
 
 
 def test_the_forecast_follows_the_saved_model_and_the_observed_curve(
@@ -194,7 +202,8 @@ def test_the_forecast_follows_the_saved_model_and_the_observed_curve(
     assert sorted(per_store["id"]) == sorted(trading["id"]) and rows["bas_id"].isna().any()
 
     shape, age = SurvivalModel.load(spark, f"{tmp_path}/model").shape, per_store["age_months"]
-    table = run_sql(data_dir, "WITH s AS (SELECT *, 0 AS stratum FROM @labelled_stores) FROM @life_table(s) ORDER BY duration")
+    sql = "WITH s AS (SELECT *, 0 AS stratum FROM @labelled_stores) FROM @life_table(s)"
+    table = run_sql(data_dir, sql).sort_by("duration")
     curves = {
         1e-9: lambda t: 0.5 ** ((t / per_store["survival_months"]) ** shape),
         0.05: lambda t: np.interp(t, table["duration"], table["survival"]),

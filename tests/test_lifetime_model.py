@@ -19,6 +19,7 @@ from tests.brute_force import c_index, kaplan_meier
 from tests.support import assert_same_rows, land, report
 
 FEATURES = "business_type string, cnt_competitor_500m bigint, dist_nearest_subway double"
+BOUNDED = f"{FEATURES}, y_lower double, y_upper double"
 SCALES = {"cafe": 30.0, "bar": 60.0, None: 45.0}
 SHAPE = 1.4
 SURVIVAL = {"weibull": lambda odds: np.exp(-odds), "loglogistic": lambda odds: 1 / (1 + odds)}
@@ -91,7 +92,8 @@ def test_exact_lives_give_the_model_of_durations_and_events(spark):
     on_bounds, on_events = fit_lifetime_model(shops), fit_survival_model(shops)
     assert on_bounds.shape == pytest.approx(on_events.shape, rel=1e-3)
     rows = on_events.predict(shops).withColumnRenamed("survival_months", "expected")
-    rows = on_bounds.predict(rows).withColumn("chance", on_bounds.chance_of_outlasting(36)).toPandas()
+    chance = on_bounds.chance_of_outlasting(36)
+    rows = on_bounds.predict(rows).withColumn("chance", chance).toPandas()
     assert np.allclose(rows["survival_months"], rows["expected"], rtol=1e-3)
     assert np.allclose(rows["chance"], rows["survival_probability_3y"], atol=1e-3)
 
@@ -119,14 +121,15 @@ def test_a_hump_is_found_for_the_one_type_that_has_it(spark, tmp_path):
 def test_types_of_very_different_scales_and_useless_features(spark):
     lives = [("short", 0.03), ("short", 0.07), *(("long", 100.0 + n) for n in range(300))]
     rows = [(kind, 5, None, life, life) for kind, life in lives]
-    shops = small_frame(spark, rows, f"{FEATURES}, y_lower double, y_upper double")
-    months = dict(fit_lifetime_model(shops).predict(shops)["business_type", "survival_months"].collect())
+    shops = small_frame(spark, rows, BOUNDED)
+    predicted = fit_lifetime_model(shops).predict(shops)
+    months = dict(predicted.select("business_type", "survival_months").collect())
     assert 0.03 < months["short"] < 0.07 and 220 < months["long"] < 280
 
 
-@pytest.mark.parametrize("bounds", [(2.0, 1.0), (-1.0, 1.0), (0.0, 0.0), (None, 1.0), (1.0, math.nan)])
+@pytest.mark.parametrize("bounds", [(2, 1), (-1, 1), (0, 0), (None, 1), (1, math.nan)])
 def test_impossible_bounds_are_refused(spark, bounds):
-    shops = small_frame(spark, [("a", 1, 1.0, *bounds)], f"{FEATURES}, y_lower double, y_upper double")
+    shops = small_frame(spark, [("a", 1, 1.0, *bounds)], BOUNDED)
     with pytest.raises(ValueError, match="impossible bounds"):
         fit_lifetime_model(shops)
 
@@ -161,12 +164,14 @@ def test_the_nonlinear_model_is_calibrated_and_no_worse(spark, data_dir, result,
     for groups in ("business_type", *(np.log2(1 + past[name]) // 1 for name in LOCATION_FEATURES)):
         for _, group in past.groupby(groups):
             observed = kaplan_meier(group["duration"], group["event"], 36)
-            assert len(group) < 300 or abs(group["survival_probability_3y"].mean() - observed) < 0.05
+            gap = group["survival_probability_3y"].mean() - observed
+            assert len(group) < 300 or abs(gap) < 0.05
 
     schema = "business_type string, feature string, value double, survival_months double"
     effects = read_csv(spark, f"{tmp_path}/effects", schema).toPandas()
     assert set(effects["business_type"]) == set(past["business_type"])
-    assert set(effects["feature"]) == set(LOCATION_FEATURES) and effects["survival_months"].min() > 0
+    assert set(effects["feature"]) == set(LOCATION_FEATURES)
+    assert effects["survival_months"].min() > 0
 
 
 @pytest.mark.parametrize("run", [interval_survival_fit, nonlinear_survival_run])

@@ -140,7 +140,7 @@ def test_a_batch_of_requests_touches_only_its_own_state(spark, tmp_path):
         assert (sorted(row.request_id for row in found), written) == (list(new), len(new))
 
 
-def test_readings_of_all_cells_on_one_day_read_one_bucket(spark, tmp_path, monkeypatch, no_broadcast):
+def test_all_cells_of_one_day_read_one_bucket(spark, tmp_path, monkeypatch, no_broadcast):
     def deliver(days, people):
         cells = [{"hh": 0, "cell_x": x, "cell_y": 0, "spop": people} for x in range(40)]
         rows = [cell | {"ymd": f"202401{day:02}"} for day in days for cell in cells]

@@ -36,16 +36,17 @@ def _boxes(spark, boxes):
 def test_key_ranges_hold_every_point_of_a_box_and_few_others(spark):
     points = with_zorder_key(_points(spark, 60_000, 0.1), "key", F.expr("id % 3 > 0"))
     points, draw = points.dropna(subset="key").toPandas(), np.random.default_rng(0)
-    for west, south, width, height in draw.uniform([126.9, 37.4, 0.03, 0.03], [127, 37.5, 0.1, 0.1], (30, 4)):
-        box = Box(west, south, west + width, south + height)
-        inside = points["lon"].between(box.west, box.east) & points["lat"].between(box.south, box.north)
+    for corner in draw.uniform([126.9, 37.4], [127, 37.5], (30, 2)):
+        box = Box(*corner, *corner + draw.uniform(0.03, 0.1, 2))
+        inside = points["lon"].between(*box[::2]) & points["lat"].between(*box[1::2])
         listed = sum(points["key"].between(*ends) for ends in key_ranges(box))
         assert (listed >= inside).all() and listed.max() == 1 and listed.sum() < 2.5 * inside.sum()
 
 
 def test_a_box_equals_the_plain_filter_and_reads_few_rows(spark, tmp_path):
-    edges = [(122.0, 28.0), (135.0, 41.0), (135.1, 41.0), (None, 37.5), (math.nan, 0.0), (37.5, 127.0)]
-    edges = small_frame(spark, [(-n, *p) for n, p in enumerate(edges, 1)], "id long, lon double, lat double")
+    edges = [(122, 28), (135, 41), (135.1, 41), (None, 37.5), (math.nan, 0), (37.5, 127)]
+    edges = [(-number, *point) for number, point in enumerate(edges, 1)]
+    edges = small_frame(spark, edges, "id long, lon double, lat double")
     points = _points(spark, 300_000).unionByName(edges, allowMissingColumns=True)
     assert write_by_area(points, str(tmp_path)).count() == points.count()
 
@@ -53,9 +54,10 @@ def test_a_box_equals_the_plain_filter_and_reads_few_rows(spark, tmp_path):
     corners = Box(-math.inf, 0, 122, 28), Box(135, 41, 1e9, math.inf)
     for box in (*corners, Box(128, 38, 127, 37), Box(0, 0, 100, 130), small):
         expected = points.withColumns({side: F.lit(v) for side, v in box._asdict().items()})
+        expected = expected.where(INSIDE).where(is_placed("lon", "lat"))
         found = read_box(spark, str(tmp_path), box)
         rows = found.collect()
-        assert_same_rows(rows, expected.where(INSIDE).where(is_placed("lon", "lat"))[points.columns])
+        assert_same_rows(rows, expected.select(points.columns))
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < len(rows) <= scan.metrics().apply("numOutputRows").value() <= 4_000
 
@@ -64,7 +66,7 @@ def test_a_box_equals_the_plain_filter_and_reads_few_rows(spark, tmp_path):
 def test_summaries_equal_a_plain_join(spark, crowd_spots):
     corners = np.random.default_rng(0).normal([127, 37.5], 0.003, (150, 2)).tolist()
     boxes = [Box(lon, lat, lon + 0.004, lat + 0.004) for lon, lat in corners]
-    boxes += [Box(127.0, 37.5, 127.0, 37.5), Box(126.99, 37.49, 127.0, 37.5), Box(1.0, 1.0, 0.0, 0.0)]
+    boxes += [Box(127, 37.5, 127, 37.5), Box(126.99, 37.49, 127, 37.5), Box(1, 1, 0, 0)]
     boxes, points = _boxes(spark, boxes * 2), _points(spark, 6_000 if crowd_spots > 1 else 300)
     figures = "count(*)", "count(DISTINCT kind)", "min(id)", "max(id)", "avg(lon)", "avg(lat)"
     pairs = boxes.distinct().join(points, F.expr(INSIDE))
@@ -73,8 +75,13 @@ def test_summaries_equal_a_plain_join(spark, crowd_spots):
 
 
 def test_a_box_over_a_crowd_meets_few_of_its_points(spark, monkeypatch):
+    def recorded(*arguments):
+        parts.extend(find_parts(*arguments))
+        return parts
+
     parts, find_parts = [], box_summaries._parts
-    monkeypatch.setattr(box_summaries, "_parts", lambda *given: parts.extend(find_parts(*given)) or parts)
+    monkeypatch.setattr(box_summaries, "_parts", recorded)
     points = _points(spark, 300_000).withColumns({"layer": F.lit("stores"), "kind": F.lit("stall")})
-    (summary,) = summarise_boxes(_boxes(spark, [Box(126.999, 37.499, 127.007, 37.507)]), points).collect()
+    boxes = _boxes(spark, [Box(126.999, 37.499, 127.007, 37.507)])
+    (summary,) = summarise_boxes(boxes, points).collect()
     assert summary.row_count > 150_000 and sum(part.count() for part in parts) < 5_000
