@@ -42,18 +42,6 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, and how many each text has.
-
-    Words are parted by ASCII white space, and A to Z is put in lower case.
-    """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = pieces.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    owners = pc.list_parent_indices(pieces).to_numpy()[is_word]
-    return words.filter(is_word), np.bincount(owners, minlength=len(texts))
-
-
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

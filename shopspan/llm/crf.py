@@ -14,6 +14,7 @@ from shopspan.llm.adam import Adam
 from shopspan.llm.batches import lockstep, offsets_of, owners_of
 
 _CERTAIN = 1e4
+_LINES_AT_ONCE = 1 << 16
 _BATCH_DOCUMENTS = 500
 _UPDATES = 300
 _LEARNING_RATE = 0.05
@@ -60,9 +61,17 @@ class LineCRF:
         previous = np.roll(own, 1, axis=0) * has_previous
         return np.hstack([own, previous, np.roll(own * has_previous, -1, axis=0)])
 
+    def scores(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``inputs`` times the weights, without holding the inputs of all lines at once."""
+        weights = self.weights.reshape(3, -1)
+        blocks = np.array_split(features, len(features) // _LINES_AT_ONCE + 1)
+        parts = [weights[:, :-1] @ ((block - self.center) / self.scale).T for block in blocks]
+        own, for_next, for_previous = np.hstack(parts) + weights[:, -1:]
+        has_previous = np.diff(owners_of(lengths), prepend=-1) == 0
+        return own + np.roll(for_next, 1) * has_previous + np.roll(for_previous * has_previous, -1)
+
     def good_chances(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        scores = self.inputs(features, lengths) @ self.weights
-        return marginals(scores, lengths, float(self.coupling))[0]
+        return marginals(self.scores(features, lengths), lengths, float(self.coupling))[0]
 
     def gradients(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict:
         """Of the negative log-likelihood of ``labels``: 1 good, -1 bad and 0 unknown."""

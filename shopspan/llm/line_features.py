@@ -1,15 +1,24 @@
-"""What each line of a text looks like, as numbers that do not depend on its language."""
+"""What each line of a text looks like, as numbers that do not depend on its language.
 
+Bytes and words are tallied piece by piece, so a huge text or line takes little more memory than a
+few copies of it. Words are compared by 64-bit hashes.
+"""
+
+import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shopspan.llm.batches import lower_words, owners_of, text_bytes
+from shopspan.llm.batches import owners_of, text_bytes
+from shopspan.llm.word_hashes import Words, hashed_words, mix
 
 FEATURE_COUNT = 18
 
+_PIECE_BYTES = 1 << 21
+_BLANK = re.compile(rb"[ \t-\r]")
 _BYTE_GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", ".,")
 _LOWER, _UPPER, _SYMBOL, _GROUPS = 0, 1, len(_BYTE_GROUPS), len(_BYTE_GROUPS) + 1
 # Bytes beyond ASCII mostly belong to letters, and count as lower case.
@@ -20,54 +29,113 @@ _GROUP_OF = np.array(
     ]
     + [_LOWER] * 128
 )
+_WORD_KINDS = 7
 
 
-def _is_repeat(keys: np.ndarray) -> np.ndarray:
-    repeated = np.ones(len(keys), bool)
-    repeated[np.unique(keys, return_index=True)[1]] = False
-    return repeated
+class _Seen:
+    """The distinct keys met so far, as a few sorted runs of falling size."""
 
+    def __init__(self):
+        self._runs: list[np.ndarray] = []
 
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Numbers below ``len(values)`` that are equal where the values are."""
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+    def repeats(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key has come before, in this call or an earlier one."""
+        new, firsts = np.unique(keys, return_index=True)
+        for run in self._runs:
+            is_new = run.take(np.searchsorted(run, new), mode="clip") != new
+            new, firsts = new[is_new], firsts[is_new]
+        while self._runs and len(self._runs[-1]) <= 2 * len(new):
+            new = np.concatenate([self._runs.pop(), new])
+            new.sort()
+        if len(new):
+            self._runs.append(new)
+        repeated = np.ones(len(keys), bool)
+        repeated[firsts] = False
+        return repeated
 
 
-def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all non-blank lines in a row their features and bytes, and how many each text has."""
-    pieces = pc.split_pattern(texts, "\n")
-    lines = pc.ascii_trim_whitespace(pieces.flatten())
+def _non_blank_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The trimmed lines of all texts in a row, and the number of each one's text."""
+    lines = pc.split_pattern(texts, "\n")
+    text_of = pc.list_parent_indices(lines).to_numpy()
+    lines = pc.ascii_trim_whitespace(lines.flatten())
     is_line = pc.binary_length(lines).to_numpy() > 0
-    lines, text_of = lines.filter(is_line), pc.list_parent_indices(pieces).to_numpy()[is_line]
+    return lines.filter(is_line), text_of[is_line]
 
-    data, offsets = text_bytes(lines)
-    sizes = np.diff(offsets)
-    cells = owners_of(sizes) * _GROUPS + _GROUP_OF[data]
-    groups = np.bincount(cells, minlength=len(lines) * _GROUPS).reshape(-1, _GROUPS)
-
-    words, word_counts = lower_words(lines)
-    line_of, word_sizes = owners_of(word_counts), pc.binary_length(words).to_numpy()
-    in_text = _numbered(pa.array(text_of[line_of] * len(words) + _numbered(words)))
-    before = np.where(np.diff(line_of, prepend=-1) == 0, np.roll(in_text, 1), -1)
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.bincount(line_of, values, len(lines)) / word_counts
-
-    features = np.column_stack(
-        [
-            np.sqrt(groups / sizes[:, None]),
-            np.log(sizes),
-            np.log(word_counts),
-            _GROUP_OF[data[offsets[:-1]]] == _UPPER,
-            np.isin(data[offsets[1:] - 1], list(b'.!?"')),
-            _is_repeat(text_of * len(lines) + _numbered(lines)),
-            per_word(word_sizes == 1),
-            per_word(word_sizes <= 3),
-            per_word(word_sizes > 20),
-            per_word(in_text == before),
-            per_word(_is_repeat(in_text)),
-            per_word(_is_repeat(before * len(words) + in_text)),
-            per_word(_is_repeat(line_of * len(words) + in_text)),
+
+def _lines_within(offsets: np.ndarray, start: int, stop: int) -> tuple[slice, np.ndarray]:
+    """The lines that reach into a range of bytes, and the offsets of their parts inside it."""
+    first, end = np.searchsorted(offsets, [start + 1, stop]) - [1, 0]
+    return slice(first, end), offsets[first : end + 1].clip(start, stop)
+
+
+def _byte_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per line, the share of its bytes in each group."""
+    counts = np.zeros((len(offsets) - 1, _GROUPS), np.int32)
+    for start in range(0, len(data), _PIECE_BYTES):
+        piece = data[start : start + _PIECE_BYTES]
+        lines, edges = _lines_within(offsets, start, start + len(piece))
+        cells = owners_of(np.diff(edges)) * _GROUPS + _GROUP_OF[piece]
+        counts[lines] += np.bincount(cells, minlength=counts[lines].size).reshape(-1, _GROUPS)
+    return counts / np.diff(offsets)[:, None]
+
+
+def _word_pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, Words]]:
+    """Some lines with their words. A long line is cut at blanks and comes in several pieces."""
+    start = 0
+    while start < len(data):
+        stop = min(start + _PIECE_BYTES, len(data))
+        line_end = offsets[np.searchsorted(offsets, stop)]
+        blank = _BLANK.search(data, stop, line_end - _PIECE_BYTES)
+        lines, edges = _lines_within(offsets, start, blank.start() if blank else line_end)
+        buffers = pa.py_buffer(edges - start), pa.py_buffer(data[start : edges[-1]])
+        yield lines, hashed_words(pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers))
+        start = edges[-1]
+
+
+def _word_tallies(data: np.ndarray, offsets: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Per line, how many words it has, and then how many of each kind."""
+    tallies = np.zeros((len(text_of), 1 + _WORD_KINDS), np.int32)
+    in_text, pairs = _Seen(), _Seen()
+    line_of, keys = np.array([-1]), np.array([0])
+    for lines, words in _word_pieces(data, offsets):
+        if lines.start > line_of[-1]:
+            in_line = _Seen()
+        owners = owners_of(words.per_text)
+        # Both begin with the last word of the pieces before.
+        line_of = np.append(line_of[-1], owners + lines.start)
+        keys = np.append(keys[-1], words.hashes + text_of[line_of[1:]])
+        before = np.where(np.diff(line_of) == 0, keys[:-1], 0)
+        kinds = [
+            words.sizes == 1,
+            words.sizes <= 3,
+            words.sizes > 20,
+            keys[1:] == before,
+            in_text.repeats(keys[1:]),
+            pairs.repeats(keys[1:] + mix(before)),
+            in_line.repeats(words.hashes + line_of[1:]),
         ]
-    )
-    return features.astype(np.float32), sizes, np.bincount(text_of, minlength=len(texts))
+        counts = (np.bincount(owners[kind], minlength=len(words.per_text)) for kind in kinds)
+        tallies[lines] += np.column_stack([words.per_text, *counts])
+    return tallies
+
+
+def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all non-blank lines in a row their features and bytes, and how many each text has."""
+    lines, text_of = _non_blank_lines(texts)
+    wording = lines.dictionary_encode().indices.to_numpy()
+    data, offsets = text_bytes(lines)
+    sizes, tallies = np.diff(offsets), _word_tallies(data, offsets, text_of)
+    features = np.empty((len(lines), FEATURE_COUNT), np.float32)
+    of_bytes, of_line, of_words = np.split(features, [_GROUPS, -_WORD_KINDS], axis=1)
+    np.sqrt(_byte_shares(data, offsets), out=of_bytes)
+    np.divide(tallies[:, 1:], tallies[:, :1], out=of_words)
+    form = [
+        np.log(sizes),
+        np.log(tallies[:, 0]),
+        _GROUP_OF[data[offsets[:-1]]] == _UPPER,
+        np.isin(data[offsets[1:] - 1], list(b'.!?"')),
+        _Seen().repeats(text_of * len(lines) + wording),
+    ]
+    np.stack(form, axis=1, out=of_line)
+    return features, sizes, np.bincount(text_of, minlength=len(texts))

@@ -28,9 +28,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of all texts in a row: their hashes, their first eight bytes and their last one."""
+    """The words of all texts in a row: their hashes, sizes, first eight bytes and last byte."""
 
     hashes: np.ndarray
+    sizes: np.ndarray
     first_bytes: np.ndarray
     last_byte: np.ndarray
     per_text: np.ndarray
@@ -57,4 +58,4 @@ def hashed_words(texts: pa.Array) -> Words:
         longer = longer[left > 8]
     for word in longer:
         hashes.view(np.uint64)[word] = xxh3_64_intdigest(data[starts[word] : lasts[word] + 1])
-    return Words(hashes, first_bytes, data[lasts], np.diff(np.searchsorted(starts, offsets)))
+    return Words(hashes, sizes, first_bytes, data[lasts], np.diff(np.searchsorted(starts, offsets)))

@@ -1,12 +1,17 @@
 """The line model against enumerating all labellings, and its accuracy on held-out documents."""
 
+import math
+import re
+import tracemalloc
 import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopspan.llm.crf import LineCRF, marginals
+from shopspan.llm.line_features import line_features
 from shopspan.llm.quality import fit_quality_model, score_quality
 from shopspan.llm.queries import quality_scores
 from shopspan.sources.tables import small_frame
@@ -26,6 +31,31 @@ def _junk(seed, count):
     return " ".join(f"{word.upper()}!!" for word in words(seed, count))
 
 
+def _plain_features(text):
+    """The features of each non-blank line, word by word."""
+    seen = set()
+
+    def again(*key):
+        known = key in seen
+        seen.add(key)
+        return known
+
+    for number, line in enumerate(filter(None, map(bytes.strip, text.encode().split(b"\n")))):
+        groups = (rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[ \t]", rb"[.,]")
+        counts, found = [len(re.findall(group, line)) for group in groups], line.lower().split()
+        kinds = [
+            (len(word) == 1, len(word) <= 3, len(word) > 20, word == before)
+            + (again("word", word), again("pair", before, word), again(number, word))
+            for before, word in zip([None, *found], found)
+        ]
+        yield [
+            *np.sqrt(np.divide([*counts, len(line) - sum(counts)], len(line))),
+            *(math.log(len(line)), math.log(len(found))),
+            *(line[:1].isupper(), line[-1] in b'.!?"', again("line", line)),
+            *np.mean(kinds, axis=0),
+        ]
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     """Made-up prose labelled 1, and junk under a short heading labelled 0."""
@@ -77,6 +107,35 @@ def test_neighbours_never_come_from_another_document():
     assert inputs.tolist() == [[5, 1, 0, 0, 6, 1], [6, 1, 5, 1, 0, 0], [7, 1, 0, 0, 0, 0]]
 
 
+def test_scores_are_the_weighted_inputs(monkeypatch):
+    monkeypatch.setattr("shopspan.llm.crf._LINES_AT_ONCE", 2)
+    draw, lengths = np.random.default_rng(0), np.array([3, 0, 1, 5])
+    features = draw.normal(size=(9, 2))
+    model = LineCRF(draw.normal(size=2), draw.uniform(1, 2, 2), draw.normal(size=9), np.zeros(()))
+    expected = model.inputs(features, lengths) @ model.weights
+    assert model.scores(features, lengths) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 50, 1 << 21])
+def test_features_are_the_plain_ones_wherever_texts_are_cut(monkeypatch, piece_bytes):
+    monkeypatch.setattr("shopspan.llm.line_features._PIECE_BYTES", piece_bytes)
+    texts = [*ODD_TEXTS[1:], prose(0, 400), "No  no NO,\t \x0c  7 no\r\n\nno no\n no no "]
+    texts += ["\n".join(prose(n % 7, n % 5 + 1) for n in range(60))] * 2
+    expected = [line for text in texts for line in _plain_features(text)]
+    assert line_features(pa.array(texts))[0] == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("between", [" ", "\n"])
+def test_a_huge_text_takes_few_bytes_of_arrays_per_byte(monkeypatch, between):
+    monkeypatch.setattr("shopspan.llm.line_features._PIECE_BYTES", 1 << 16)
+    text = between.join([prose(n, 20) for n in range(2_000)] * 20)
+    tracemalloc.start()
+    line_features(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * len(text)
+
+
 def test_a_mixed_document_scores_the_share_of_its_good_text(spark, model):
     lines = [*(prose(n, 30) for n in range(9)), *(_junk(n, 25) for n in range(4))]
     (row,) = score_quality(documents(spark, ["\n\n".join(lines)]), model).collect()
