@@ -10,15 +10,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from shopspan.execution import task_count
 from shopspan.llm.batches import binary_array, chunks, list_array, offsets_of
 from shopspan.llm.shingles import is_first, shingle_sets
 from shopspan.llm.word_hashes import mix
 
 _POSTINGS_PER_BUCKET = 800_000
+_BUCKETS_PER_TASK = 4
 _LARGEST_HASH = np.iinfo(np.int64).max
 
 # A shingle is common if it has this many postings in the chunks where it came up repeatedly.
@@ -137,6 +139,10 @@ def shared_sets(
     to agree on: the smallest of the shingles that are about as common as the median one.
     """
     bucket_count = postings // _POSTINGS_PER_BUCKET + 1
+    tasks = task_count(docs.sparkSession, bucket_count, at_least=1, at_most=_BUCKETS_PER_TASK)
+
+    def in_buckets(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "bucket").groupBy("bucket")
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -177,11 +183,9 @@ def shared_sets(
 
     described = "doc_id long, size long, copies long"
     documents = classes.select("doc_id", "size", "copies")
+    listed = in_buckets(docs.mapInArrow(by_shingle, _packed_schema("shingles")))
     return (
-        docs.mapInArrow(by_shingle, _packed_schema("shingles"))
-        .groupBy("bucket")
-        .applyInArrow(shared_by_document, _packed_schema("shingles", "counts"))
-        .groupBy("bucket")
-        .cogroup(documents.mapInArrow(by_document, f"{described}, bucket long").groupBy("bucket"))
+        in_buckets(listed.applyInArrow(shared_by_document, _packed_schema("shingles", "counts")))
+        .cogroup(in_buckets(documents.mapInArrow(by_document, f"{described}, bucket long")))
         .applyInArrow(gather, f"{described}, anchor long, shingles array<long>")
     )
