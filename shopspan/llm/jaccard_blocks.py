@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize
+from shopspan.execution import materialize, task_count
 from shopspan.llm.columns import ceiling_share
 from shopspan.llm.components import connected_components
 from shopspan.llm.divide_skip import InvertedLists
@@ -27,6 +27,10 @@ _CROWD_BLOCKS = 4
 _HUBS = 32
 _HUB_CELLS = (range(0, 1), range(1, 5), range(5, 21))
 
+# Any two sets of a block may link, so however small they are, a side holds about this many.
+_SETS_PER_SIDE = 128
+_VISITING_POSTINGS_PER_TASK = 500_000
+
 _PLACE = ("cell", "part", "resides", "visits")
 
 
@@ -71,11 +75,15 @@ def _rarest(overlap_share: Fraction) -> Column:
     return F.slice("shingles", 1, F.greatest(count, F.lit(0)).cast("int"))
 
 
+def _weight(block_postings: int) -> Column:
+    return F.greatest("size", F.lit(block_postings // _SETS_PER_SIDE))
+
+
 def _residents(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
     """The sets that can be the smaller of a link, which then shares 2t / (1 + t) of its own."""
     findable = sets.withColumn("shingles", _rarest(2 * threshold / (1 + threshold)))
     findable = findable.where(F.size("shingles") > 0)
-    parted = with_part(findable, "anchor", "doc_id", F.col("size"), block_postings)
+    parted = with_part(findable, "anchor", "doc_id", _weight(block_postings), block_postings)
     return parted.withColumn("cell", F.xxhash64("anchor", "part"))
 
 
@@ -104,8 +112,14 @@ def _blocks(
     sets: DataFrame, residents: DataFrame, visits: DataFrame, block_postings: int
 ) -> DataFrame:
     """The sets once per block that they are in, as residents, visitors or both."""
-    visits = with_part(visits, "cell", "doc_id", F.col("size"), block_postings)
-    parts = side_table(visits.select("cell", "part").distinct())
+    visits = with_part(visits, "cell", "doc_id", _weight(block_postings), block_postings)
+    parts = side_table(
+        visits.groupBy("cell", "part").agg(F.sum("size").alias("postings")),
+        postings=F.coalesce(F.sum("postings"), F.lit(0)),
+    )
+    tasks = task_count(
+        sets.sparkSession, parts.totals["postings"], block_postings, _VISITING_POSTINGS_PER_TASK
+    )
     hosts = parts.join(residents.select("doc_id", "cell"), ["cell"], "inner")
     member = ["doc_id", "cell", "part"]
     members = (
@@ -114,7 +128,7 @@ def _blocks(
         .groupBy(*member)
         .agg(F.max("resides").alias("resides"), (~F.min("resides")).alias("visits"))
     )
-    return members.join(sets, "doc_id")
+    return members.join(sets, "doc_id").repartition(tasks, "cell", "part")
 
 
 def link_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
