@@ -155,7 +155,7 @@ def _forests_beyond(
     known: DataFrame, sets: DataFrame, threshold: Fraction, block_postings: int
 ) -> DataFrame:
     """``link_forests`` without the links between sets that ``known`` gives the same root."""
-    marked = sets.join(known.toDF("doc_id", "crowd"), "doc_id", "left")
+    marked = side_table(known.toDF("doc_id", "crowd")).join(sets, ["doc_id"])
     marked = marked.withColumn("anchor", F.coalesce("crowd", "anchor"))
     return link_forests(materialize(marked), threshold, block_postings)
 
@@ -199,17 +199,6 @@ def counted_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -
     return cliques.union(_forests_beyond(known, sets, threshold, block_postings))
 
 
-def _links_to_hubs(
-    sets: DataFrame, visitors: DataFrame, hubs: DataFrame, threshold: Fraction, block_postings: int
-) -> DataFrame:
-    """The forests of the links between ``visitors``, whatever their anchor, and a few ``hubs``."""
-    rarest = F.explode(_rarest(threshold)).alias("shingle")
-    directory = side_table(hubs.select(rarest, "cell").distinct())
-    visits = directory.join(visitors.select("doc_id", "size", rarest), ["shingle"], "inner")
-    blocks = _blocks(sets, hubs, materialize(visits.drop("shingle").distinct()), block_postings)
-    return materialize(_searched(blocks, threshold, only_smaller=False))
-
-
 def _hubs(sets: DataFrame, crowds: Lookup) -> DataFrame:
     """Each crowd's sets with the fewest shingles of their own, in cells with a ``number``."""
     own_shingles = F.col("size") - F.size("shingles")
@@ -223,25 +212,53 @@ def _hubs(sets: DataFrame, crowds: Lookup) -> DataFrame:
     )
 
 
+def _followers(sets: DataFrame, crowds: Lookup, hubs: DataFrame) -> DataFrame:
+    """The sets whose anchor is a shingle of some crowd's first hubs, and the largest such ``host``.
+
+    A copy that an edit has robbed of its crowd's anchor has another of that crowd's shingles as its
+    own. So it finds the crowd by one key, without a look at its other shingles.
+    """
+    held = F.explode(F.array_append("shingles", F.col("anchor")))
+    hosts = (
+        crowds.join(hubs.where("number = 0"), ["anchor"], "inner")
+        .select(F.struct("count", "anchor").alias("crowd"), held.alias("anchor"))
+        .groupBy("anchor")
+        .agg(F.max("crowd")["anchor"].alias("host"))
+    )
+    return materialize(side_table(hosts).join(sets, ["anchor"], "inner"))
+
+
+def _links_to_hubs(
+    sets: DataFrame, visitors: DataFrame, hubs: DataFrame, threshold: Fraction, block_postings: int
+) -> DataFrame:
+    """The forests of the links from ``visitors`` to the ``hubs`` of their own and host crowds."""
+    crowd = F.explode(F.array_distinct(F.array("anchor", "host"))).alias("anchor")
+    cells = side_table(hubs.select("anchor", "cell").distinct())
+    visits = cells.join(visitors.select("doc_id", "size", crowd), ["anchor"], "inner")
+    blocks = _blocks(sets, hubs, materialize(visits.drop("anchor")), block_postings)
+    return materialize(_searched(blocks, threshold, only_smaller=False))
+
+
 def spanning_forests(sets: DataFrame, threshold: Fraction, block_postings: int) -> DataFrame:
     """Forests with the components of ``link_forests``, without searching a crowd's own links.
 
-    All sets are first searched against a few hubs of each crowd, and those left over against more
-    hubs, for as long as that halves their number. Links between sets that this connects would
+    A crowd's followers are first searched against a few of its hubs, and those left over against
+    more hubs, for as long as that halves their number. Links between sets that this connects would
     change no component, so only all the others are then looked for.
     """
     crowds = _crowds(sets, block_postings)
     if not crowds.row_count:
         return link_forests(sets, threshold, block_postings)
-    hubs, visitors, loose, forests = _hubs(sets, crowds), sets, crowds.totals["members"], None
+    hubs, loose, forests = _hubs(sets, crowds), crowds.totals["members"], None
+    followers = visitors = _followers(sets, crowds, hubs)
     for cells in _HUB_CELLS:
         some = hubs.where(F.col("number").isin(*cells))
-        found = _links_to_hubs(sets, visitors, some, threshold, block_postings)
+        found = _links_to_hubs(followers, visitors, some, threshold, block_postings)
         forests = found if forests is None else forests.union(found)
         known = connected_components(forests.select("doc_id", "root")).toDF("doc_id", "root")
         known = materialize(known.union(known.select("root", "root").distinct()))
         large = side_table(known.groupBy("root").count().where(F.col("count") > _HUBS))
-        visitors = sets.join(large.join(known, ["root"], "semi"), "doc_id", "anti")
+        visitors = followers.join(large.join(known, ["root"], "semi"), "doc_id", "anti")
         before, loose = loose, crowds.join(visitors, ["anchor"], "semi").count()
         if not _HUBS * crowds.row_count < loose <= before / 2:
             break
