@@ -25,8 +25,8 @@ class Weibull:
     median_pace = math.log(math.log(2))
 
     @staticmethod
-    def survival(pace: Column) -> Column:
-        return F.exp(-F.exp(pace))
+    def hazard_until(pace: Column) -> Column:
+        return F.exp(pace)
 
     @staticmethod
     def curves(pace: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -41,8 +41,8 @@ class LogLogistic:
     median_pace = 0.0
 
     @staticmethod
-    def survival(pace: Column) -> Column:
-        return 1 / (1 + F.exp(pace))
+    def hazard_until(pace: Column) -> Column:
+        return F.log1p(F.exp(pace))
 
     @staticmethod
     def curves(pace: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -30,6 +30,8 @@ _MAX_PASSES = 60
 _GAIN_TOLERANCE = 1e-9
 # Far from the maximum, Newton's step for a rare type overshoots by far.
 _MAX_OWN_STEP = 2.0
+# The data say nothing in a direction with this share of the greatest curvature.
+_FLAT = 1e-11
 _TYPES_PER_BATCH = 2_000
 
 _NUMBERS = pa.list_(pa.float64())
@@ -59,11 +61,21 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Maximum:
-    """The ``shared`` parameters, a table of each type's ``own``, and the value that they reach."""
+    """The ``shared`` parameters, a table of each type's ``own``, and the value that they reach.
+
+    ``curvature`` is the negated Hessian in the shared parameters, with the types' own following.
+    """
 
     shared: np.ndarray
     types: DataFrame
     value: float
+    curvature: np.ndarray
+
+    def standard_error(self, weights: np.ndarray) -> float | None:
+        """Of a weighted sum of the shared parameters; none if the data say nothing about it."""
+        solved = np.linalg.lstsq(self.curvature, weights, rcond=_FLAT)[0]
+        is_determined = np.allclose(self.curvature @ solved, weights, atol=1e-6)
+        return math.sqrt(max(weights @ solved, 0)) if is_determined else None
 
 
 @dataclass(frozen=True)
@@ -146,14 +158,15 @@ def maximise(
         rest = np.reshape(evaluated.totals["rest"], (len(start) + 1, -1))
         if np.isfinite(rest).all() and value >= best - 1e-12 * abs(best):
             types, shared, share, best = evaluated, start + offset, 1.0, value
-            gradient = rest[0, 1:] - penalty @ offset
-            step = np.linalg.lstsq(rest[1:, 1:] + penalty, gradient, rcond=1e-11)[0]
+            gradient, curvature = rest[0, 1:] - penalty @ offset, rest[1:, 1:] + penalty
+            step = np.linalg.lstsq(curvature, gradient, rcond=_FLAT)[0]
             gain = (evaluated.totals["value"] - rest[0, 0] + gradient @ step) / 2
             if gain < _GAIN_TOLERANCE * count:
-                return Maximum(shared + step, types.table.select(TYPE, _moved(step)), best + gain)
+                own = types.table.select(TYPE, _moved(step))
+                return Maximum(shared + step, own, best + gain, curvature)
         else:
             share /= 2
         trial = types.join(blocks, [TYPE], null_safe=True)
         trial = trial.select(TYPE, "lives", _moved(step, share))
     log.warning("the likelihood still rose after %d passes; it may have no maximum", _MAX_PASSES)
-    return Maximum(shared, types.table.select(TYPE, "own"), best)
+    return Maximum(shared, types.table.select(TYPE, "own"), best, curvature)

@@ -7,7 +7,8 @@ of 0 is one that closed on an unknown day, and any other pair is a closure betwe
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,15 @@ from pyspark.sql import functions as F
 from shopspan.execution import measure
 from shopspan.models.bounded_likelihood import DISTRIBUTIONS
 from shopspan.models.effects import Curve, Line, block_diagonal
-from shopspan.models.grouped_newton import TYPE, PenalisedLikelihood, maximise, sql_array, sql_dot
-from shopspan.models.survival import LOCATION_FEATURES
+from shopspan.models.grouped_newton import (
+    TYPE,
+    Maximum,
+    PenalisedLikelihood,
+    maximise,
+    sql_array,
+    sql_dot,
+)
+from shopspan.models.survival import LOCATION_FEATURES, MedianModel, SurvivalModel
 from shopspan.operators.lookup import Lookup
 from shopspan.sources import files
 from shopspan.sources.publishing import current, publish
@@ -37,12 +45,12 @@ def _terms(effects: Sequence[Line]) -> list[str]:
 
 
 @dataclass(frozen=True)
-class LifetimeModel:
+class LifetimeModel(MedianModel):
     """The logarithm of the lifetime is a constant plus one effect per feature.
 
     ``types`` holds what each business type adds to the first ``coefficients``; an unseen type adds
-    nothing. ``log_likelihood`` is what training reached, less any penalty. A model that saw no
-    closure has no shape and predicts null.
+    nothing. ``log_likelihood`` is what training reached, less any penalty. ``estimates`` has the
+    value and the standard error of the shape and of each straight effect's elasticity.
     """
 
     distribution: str
@@ -51,28 +59,45 @@ class LifetimeModel:
     coefficients: list[float]
     log_likelihood: float | None
     types: Lookup
+    estimates: dict[str, dict[str, float | None]] = field(default_factory=dict)
 
     @property
-    def is_fitted(self) -> bool:
-        return self.shape is not None
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the median lifetime ``survival_months``."""
-        parts = (sql_dot("_terms", factors) for factors in (sql_array(self.coefficients), "own"))
-        level = F.expr(" + ".join(parts))
-        median = F.exp((DISTRIBUTIONS[self.distribution].median_pace - level) / F.lit(self.shape))
+    def features(self) -> tuple[str, ...]:
+        return (TYPE, *(effect.feature for effect in self.effects))
+
+    @property
+    def effects_differ_by_type(self) -> bool:
+        return any(isinstance(effect, Curve) for effect in self.effects)
+
+    @property
+    def base_months(self) -> float | None:
+        pace = DISTRIBUTIONS[self.distribution].median_pace
+        return math.exp((pace - self.coefficients[0]) / self.shape) if self.is_fitted else None
+
+    def with_factors(self, rows: DataFrame) -> DataFrame:
+        def stretch(start: int, size: int, pace: float) -> Column:
+            arrays = ("_terms", sql_array(self.coefficients), "own")
+            terms, *weights = (f"slice({array}, {start}, {size})" for array in arrays)
+            level = F.expr(" + ".join(sql_dot(terms, some) for some in weights))
+            return F.exp((pace - level) / F.lit(self.shape))
+
+        sizes = [1, *(len(effect.terms()) for effect in self.effects)]
+        # The shared constant is part of the base, and so is taken out of the type's factor.
+        paces = [self.coefficients[0], *(0.0 for _ in self.effects)]
+        parts = zip(self.features, map(stretch, accumulate(sizes, initial=1), sizes, paces))
+        factors = (part.alias(f"factor_{name}") for name, part in parts)
+        median = stretch(1, sum(sizes), DISTRIBUTIONS[self.distribution].median_pace)
         return (
             self.types.join(rows, [TYPE], null_safe=True)
             .withColumn("_terms", F.expr(f"array({', '.join(_terms(self.effects))})"))
-            .select(*rows.columns, median.alias("survival_months"))
+            .select(*rows.columns, *factors, median.alias("survival_months"))
         )
 
-    def chance_of_outlasting(self, months: Column | float) -> Column:
-        """The survival function, in a frame from ``predict``."""
+    def hazard_until(self, months: Column | float) -> Column:
         distribution = DISTRIBUTIONS[self.distribution]
         beyond_median = F.lit(self.shape) * F.log(months / F.col("survival_months"))
-        chance = distribution.survival(distribution.median_pace + beyond_median)
-        return F.when(F.lit(months) <= 0, 1.0).otherwise(chance)
+        hazard = distribution.hazard_until(distribution.median_pace + beyond_median)
+        return F.when(F.lit(months) <= 0, 0.0).otherwise(hazard)
 
     def effect_curves(self) -> DataFrame:
         """Per business type and ``feature``, the lifetime over the ``value``s seen in training.
@@ -87,7 +112,7 @@ class LifetimeModel:
                 points.append(f"'{varied.feature}', {values}")
         names = ", ".join(f"`{effect.feature}`" for effect in self.effects)
         grid = f"stack({len(points)}, {', '.join(points)}) AS (feature, value, {names})"
-        predicted = self.predict(self.types.table.selectExpr(TYPE, grid))
+        predicted = self.with_factors(self.types.table.selectExpr(TYPE, grid))
         return predicted.select(TYPE, "feature", "value", "survival_months")
 
     def save(self, path: str) -> None:
@@ -111,6 +136,25 @@ class LifetimeModel:
         return cls(**parameters, types=Lookup(types))
 
 
+def load_model(spark: SparkSession, path: str) -> MedianModel:
+    """Whichever kind of survival model was saved at ``path``."""
+    parameters = json.loads(files.read_text(spark, f"{current(spark, path)}/parameters.json"))
+    return (LifetimeModel if "distribution" in parameters else SurvivalModel).load(spark, path)
+
+
+def _estimates(best: Maximum, effects: Sequence[Line]) -> dict[str, dict[str, float | None]]:
+    """An elasticity is minus its coefficient over the shape; its error is by the delta method."""
+    (shape, _, *slopes), (by_shape, _, *by_slopes) = best.shared.tolist(), np.eye(len(best.shared))
+    figures = {"shape": (shape, by_shape)} | {
+        effect.feature: (-slope / shape, (slope / shape * by_shape - by_slope) / shape)
+        for effect, slope, by_slope in zip(effects, slopes, by_slopes)
+    }
+    return {
+        name: {"estimate": value, "std_error": best.standard_error(gradient)}
+        for name, (value, gradient) in figures.items()
+    }
+
+
 def fit_lifetime_model(
     shops: DataFrame,
     features: Sequence[str] = LOCATION_FEATURES,
@@ -151,5 +195,5 @@ def fit_lifetime_model(
     lives = shops.selectExpr(TYPE, f"array(y_lower, y_upper, {', '.join(_terms(effects))}) AS life")
     best = maximise(likelihood, lives, constant_hazard, seen["_lives"])
     shape, *coefficients = best.shared.tolist()
-    value = float(best.value)
-    return LifetimeModel(distribution, effects, shape, coefficients, value, Lookup(best.types))
+    learned = float(best.value), Lookup(best.types), _estimates(best, [] if curved else effects)
+    return LifetimeModel(distribution, effects, shape, coefficients, *learned)

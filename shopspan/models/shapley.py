@@ -1,75 +1,121 @@
-"""Exact Shapley values of the survival model's median, in months.
+"""Exact Shapley values of a survival model's median, in months.
 
 The median is a product of one factor per feature. Its mean over a background, with some features
 held at a row's own values, is therefore those features' factors times the background's mean product
 of the others. One aggregation yields these means for all subsets, so the background can be every
 training shop and still cost nothing per explained row.
+
+Where effects differ by business type, the type is settled first, as in the asymmetric values of
+Frye et al. (2020): it adds what its own shops' mean prediction has over that of all shops, and the
+other features are held against those shops. A type without shops is held against all.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.models.survival import SurvivalModel, factor
-
-
-def _product(subset: frozenset[str]) -> Column:
-    return math.prod(map(factor, sorted(subset)), start=F.lit(1.0))
+from shopspan.models.survival import MedianModel, factor
+from shopspan.operators.lookup import Lookup
 
 
 @dataclass(frozen=True)
 class Attribution:
-    """Expressions over a frame from the model's ``with_factors``.
+    """Expressions over a frame from ``with_factors``, which has the model's columns too.
 
     ``base_months``, the background's mean prediction, and a row's ``contributions`` by feature add
     up to its ``survival_months``.
     """
 
+    with_factors: Callable[[DataFrame], DataFrame]
     base_months: Column
     contributions: dict[str, Column]
 
     @classmethod
-    def against(cls, background: DataFrame, model: SurvivalModel) -> "Attribution":
-        features = model.features
-        sizes = range(len(features) + 1)
-        subsets = [frozenset(some) for size in sizes for some in combinations(features, size)]
-        means = model.with_factors(background).select(*(F.avg(_product(s)) for s in subsets))
-        mean_product = dict(zip(subsets, means.first()))
+    def against(cls, background: DataFrame, model: MedianModel) -> "Attribution":
+        attribute = _type_first if model.effects_differ_by_type else _in_any_order
+        return attribute(model.with_factors(background), model)
 
-        def worth(known: frozenset[str]) -> Column:
-            unknown = F.lit(mean_product[frozenset(features) - known])
-            return _product(known) * unknown * F.lit(model.base_months)
 
-        worths = {subset: worth(subset) for subset in subsets}
+def _subsets(features: Sequence[str]) -> list[frozenset[str]]:
+    sizes = range(len(features) + 1)
+    return [frozenset(some) for size in sizes for some in combinations(features, size)]
 
-        def contribution(feature: str) -> Column:
-            others = len(features) - 1
-            gains = (
-                (worths[known | {feature}] - worths[known]) / math.comb(others, len(known))
-                for known in subsets
-                if feature not in known
-            )
-            return sum(gains) / len(features)
 
-        return cls(worths[frozenset()], {feature: contribution(feature) for feature in features})
+def _product(subset: frozenset[str]) -> Column:
+    return math.prod(map(factor, sorted(subset)), start=F.lit(1.0))
+
+
+def _shares(features: Sequence[str], worth: Callable[[frozenset], Column]) -> dict[str, Column]:
+    """What each feature adds to the ``worth`` of those before it, on average over all orders."""
+
+    def share(feature: str) -> Column:
+        gains = (
+            (worth(known | {feature}) - worth(known)) / math.comb(len(features) - 1, len(known))
+            for known in _subsets(features)
+            if feature not in known
+        )
+        return sum(gains) / len(features)
+
+    return {feature: share(feature) for feature in features}
+
+
+def _in_any_order(background: DataFrame, model: MedianModel) -> Attribution:
+    subsets = _subsets(model.features)
+    means = dict(zip(subsets, background.select(*(F.avg(_product(s)) for s in subsets)).first()))
+
+    @cache
+    def worth(known: frozenset[str]) -> Column:
+        return _product(known) * F.lit(means[subsets[-1] - known]) * F.lit(model.base_months)
+
+    return Attribution(model.with_factors, worth(frozenset()), _shares(model.features, worth))
+
+
+def _type_first(background: DataFrame, model: MedianModel) -> Attribution:
+    kind, *others = model.features
+    subsets = _subsets(others)
+    overall = (f"sum(_shops * _means[{n}]) / sum(_shops)" for n in range(len(subsets)))
+    per_type = Lookup(
+        background.groupBy(kind).agg(
+            F.count("*").alias("_shops"),
+            F.sum("survival_months").alias("_months"),
+            F.array(*(F.avg(_product(subset)) for subset in subsets)).alias("_means"),
+        ),
+        means=F.array(*map(F.expr, overall)),
+        months=F.expr("sum(_months) / sum(_shops)"),
+    )
+
+    @cache
+    def worth(known: frozenset[str]) -> Column:
+        rest = subsets.index(subsets[-1] - known)
+        unknown = F.coalesce(F.col("_means")[rest], F.lit(per_type.totals["means"][rest]))
+        return _product(known | {kind}) * unknown * F.lit(model.base_months)
+
+    base_months = F.lit(per_type.totals["months"]).cast("double")
+    return Attribution(
+        lambda rows: per_type.join(model.with_factors(rows), [kind], null_safe=True),
+        base_months,
+        {kind: worth(frozenset()) - base_months} | _shares(others, worth),
+    )
 
 
-def explain(model: SurvivalModel, rows: DataFrame, background: DataFrame) -> DataFrame:
+def explain(model: MedianModel, rows: DataFrame, background: DataFrame) -> DataFrame:
     """Each row once per ``feature``, with its ``feature_value`` and ``contribution``."""
     attribution = Attribution.against(background, model)
 
     def entry(feature: str) -> Column:
-        value = F.col(feature) if feature in model.centres else F.lit(None)
+        value = F.lit(None) if feature == "business_type" else F.col(feature)
         return F.struct(
             F.lit(feature).alias("feature"),
             value.cast("double").alias("feature_value"),
             attribution.contributions[feature].alias("contribution"),
         )
 
-    return model.with_factors(rows).select(
+    return attribution.with_factors(rows).select(
         *rows.columns,
         F.inline(F.array(*map(entry, model.features))),
         attribution.base_months.alias("base_months"),

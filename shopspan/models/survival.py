@@ -12,6 +12,7 @@ are; the effects of the types stay a table throughout.
 
 import json
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -47,53 +48,37 @@ def factor(feature: str) -> Column:
     return F.col(f"factor_{feature}")
 
 
-@dataclass(frozen=True)
-class SurvivalModel:
-    """The median lifetime is ``base_months`` times one factor per feature.
+class MedianModel(ABC):
+    """A model whose median lifetime is ``base_months`` times one factor for each of ``features``.
 
-    A model that saw no closure has no shape and no base, and predicts null.
+    The first of those is the business type, and ``types`` is what was learned of each. A model that
+    saw no closure has no ``shape`` and no base, and predicts null.
     """
 
-    shape: float | None
-    base_months: float | None
-    centres: dict[str, float]
-    elasticities: dict[str, float]
-    type_factors: Lookup
+    effects_differ_by_type = False
 
     @property
     def is_fitted(self) -> bool:
         return self.shape is not None
 
-    @property
-    def features(self) -> tuple[str, ...]:
-        """The business type, and the location features that the model was fitted on."""
-        return ("business_type", *self.centres)
-
+    @abstractmethod
     def with_factors(self, rows: DataFrame) -> DataFrame:
         """Add each feature's ``factor`` and the median ``survival_months``."""
-        factors = {"factor_business_type": factor("business_type")} | {
-            f"factor_{name}": F.exp(self.elasticities[name] * (F.log1p(name) - self.centres[name]))
-            for name in self.centres
-        }
-        median = math.prod(map(factor, self.features), start=F.lit(self.base_months).cast("double"))
-        return (
-            self.type_factors.join(rows, ["business_type"], null_safe=True)
-            .withColumns({name: F.coalesce(value, F.lit(1.0)) for name, value in factors.items()})
-            .withColumn("survival_months", median)
-        )
+
+    @abstractmethod
+    def hazard_until(self, months: Column | float) -> Column:
+        """The cumulative hazard up to an age, in a frame from ``with_factors``."""
 
     def chance_of_outlasting(self, months: Column | float) -> Column:
         """The survival function, in a frame from ``with_factors``."""
-        return F.pow(0.5, F.pow(months / F.col("survival_months"), F.lit(self.shape)))
+        return F.exp(-self.hazard_until(months))
 
     def chance_of_closing(self, age: Column, months: float) -> Column:
         """The chance that a shop which has lasted ``age`` months closes within so many more.
 
         It comes from a difference of hazards, since a ratio of survivals is 0 / 0 at a great age.
         """
-        median, shape = F.col("survival_months"), F.lit(self.shape)
-        start, end = F.pow(age / median, shape), F.pow((age + months) / median, shape)
-        return -F.expm1(math.log(2) * (start - end))
+        return -F.expm1(self.hazard_until(age) - self.hazard_until(age + months))
 
     def answer(self) -> list[Column]:
         """The columns of ``predict``, in a frame from ``with_factors``."""
@@ -114,6 +99,41 @@ class SurvivalModel:
         """Add the median lifetime, the chances of outlasting one and three years, and the risk."""
         return self.with_factors(rows).select(*rows.columns, *self.answer())
 
+
+@dataclass(frozen=True)
+class SurvivalModel(MedianModel):
+    """Weibull lives, with a power of each location feature as its factor."""
+
+    shape: float | None
+    base_months: float | None
+    centres: dict[str, float]
+    elasticities: dict[str, float]
+    type_factors: Lookup
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The business type, and the location features that the model was fitted on."""
+        return ("business_type", *self.centres)
+
+    @property
+    def types(self) -> Lookup:
+        return self.type_factors
+
+    def with_factors(self, rows: DataFrame) -> DataFrame:
+        factors = {"factor_business_type": factor("business_type")} | {
+            f"factor_{name}": F.exp(self.elasticities[name] * (F.log1p(name) - self.centres[name]))
+            for name in self.centres
+        }
+        median = math.prod(map(factor, self.features), start=F.lit(self.base_months).cast("double"))
+        return (
+            self.type_factors.join(rows, ["business_type"], null_safe=True)
+            .withColumns({name: F.coalesce(value, F.lit(1.0)) for name, value in factors.items()})
+            .withColumn("survival_months", median)
+        )
+
+    def hazard_until(self, months: Column | float) -> Column:
+        return math.log(2) * F.pow(months / F.col("survival_months"), F.lit(self.shape))
+
     def save(self, path: str) -> None:
         """Publish the parameters together with the business types."""
         spark = self.type_factors.table.sparkSession

@@ -1,20 +1,33 @@
 """Survival models on the bounds of each life: for unknown closing days and bending effects."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, side_by_side
+from shopspan.execution import materialize, measure, side_by_side
 from shopspan.jobs import Output, job
 from shopspan.models.lifetime import LifetimeModel, fit_lifetime_model
-from shopspan.models.survival import FEATURES
+from shopspan.models.shapley import explain
+from shopspan.models.survival import FEATURES, MedianModel, fit_survival_model
+from shopspan.operators.censoring import with_censoring_weights
 from shopspan.operators.concordance import concordance
 from shopspan.operators.lookup import Lookup
 from shopspan.plans.survival.labels import life_bounds, opened_from
+from shopspan.plans.survival.requests import requested_sites
 from shopspan.plans.survival.training import City
 from shopspan.settings import AS_OF, CUTOFF_YEAR
 from shopspan.sources.exports import export_csv
+from shopspan.sources.tables import read_spread, small_frame
+
+_CONTENDERS = {
+    "straight_weibull": fit_survival_model,
+    "curved_weibull": partial(fit_lifetime_model, distribution="weibull", curved=True),
+    "curved_loglogistic": partial(fit_lifetime_model, distribution="loglogistic", curved=True),
+}
+_HORIZONS = {"brier_1y": 12, "brier_3y": 36}
+_COMPARISON = "model string, c_index double, brier_1y double, brier_3y double, is_best boolean"
 
 
 def with_honest_bounds(shops: DataFrame) -> DataFrame:
@@ -47,11 +60,14 @@ def interval_survival_fit(
     """Fit and save a Weibull ``model`` in which an undated closure may lie on any earlier day.
 
     Returns each fitted shop's bounds and median lifetime, with the shape and the log-likelihood.
-    Business types without two different exact lives are left out.
+    Business types without two different exact lives are left out. The report ``estimates`` has the
+    shape and each feature's elasticity with their standard errors.
     """
+    output = Output(spark, "interval_survival_fit", out_dir)
     shops = City.read(spark, data_dir).training_shops(as_of, more=["close_date"])
     shops = of_estimable_types(with_honest_bounds(shops))
-    model = _reloaded(fit_lifetime_model(shops), Output(spark, "interval_survival_fit", out_dir))
+    model = _reloaded(fit_lifetime_model(shops), output)
+    output.report("estimates", model.estimates)
     return model.predict(shops).select(
         "id",
         "business_type",
@@ -97,6 +113,73 @@ def nonlinear_survival_run(
         "event",
         "is_test",
         "survival_months",
-        model.chance_of_outlasting(36).alias("survival_probability_3y"),
+        "survival_probability_3y",
         F.lit(backtest.c_index).cast("double").alias("c_index"),
     )
+
+
+@job
+def nonlinear_request_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    distribution: str = "loglogistic",
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Train and save a curved ``model`` on all shops' bounds, and explain each request by it.
+
+    The business type adds the months that its shops have over all shops, and the location features
+    share the rest by Shapley values against the shops of that type.
+    """
+    output = Output(spark, "nonlinear_request_explanations", out_dir)
+    city = City.read(spark, data_dir)
+    shops, sites = side_by_side(
+        spark,
+        lambda: with_honest_bounds(city.training_shops(as_of, more=["close_date"])),
+        lambda: city.describe(requested_sites(read_spread(spark, data_dir, "predict_requests"))),
+    )
+    model = _reloaded(fit_lifetime_model(shops, distribution=distribution, curved=True), output)
+    figures = ("feature_value", "contribution", "base_months", "survival_months")
+    return explain(model, sites, shops).select("request_id", "feature", "business_type", *figures)
+
+
+def _backtest_scores(model: MedianModel, weighted: DataFrame) -> tuple[float | None, ...]:
+    """The concordance and the Brier scores on later shops from ``with_censoring_weights``."""
+    months = F.col("months")
+    error = F.col("weight") * (F.col("survived") - model.chance_of_outlasting(months)) ** 2
+    kept = ("months", "duration_days", "event", "survival_months", error.alias("error"))
+    predicted, errors = measure(
+        model.with_factors(weighted).select(*kept),
+        **{name: F.avg(F.when(months == at, F.col("error"))) for name, at in _HORIZONS.items()},
+    )
+    once = predicted.where(months == min(_HORIZONS.values()))
+    c_index = concordance(once, "survival_months").first().c_index if model.is_fitted else None
+    return c_index, *(errors[name] for name in _HORIZONS)
+
+
+@job
+def survival_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff_year: int = CUTOFF_YEAR,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Backtest straight and curved models, then fit the best kind on all shops as ``model``.
+
+    The best has the least sum of its one-year and three-year Brier scores on the shops opened from
+    the cutoff year on. The simpler kind wins a tie, and also if there is nothing to judge by.
+    """
+    shops = City.read(spark, data_dir).training_shops(as_of).withColumns(life_bounds())
+    past, later = (shops.where(opened_from(cutoff_year) == side) for side in (False, True))
+    weighted = with_censoring_weights(later, list(_HORIZONS.values()))
+
+    def backtest(name: str) -> tuple[float | None, ...]:
+        return _backtest_scores(_CONTENDERS[name](past), weighted)
+
+    backtests = (partial(backtest, name) for name in _CONTENDERS)
+    scores = dict(zip(_CONTENDERS, side_by_side(spark, *backtests)))
+    best = min(scores, key=lambda name: sum(filter(None, scores[name][1:])))
+    _CONTENDERS[best](shops).save(Output(spark, "survival_model_selection", out_dir).path("model"))
+    rows = [(name, *figures, name == best) for name, figures in scores.items()]
+    return small_frame(spark, rows, _COMPARISON)

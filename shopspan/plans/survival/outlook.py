@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import side_by_side
 from shopspan.jobs import Output, job
-from shopspan.models.survival import SurvivalModel
+from shopspan.models.lifetime import load_model
+from shopspan.models.survival import MedianModel
 from shopspan.operators.lookup import Lookup
 from shopspan.plans.geography.districts import read_districts
 from shopspan.plans.survival.training import City, train_and_save
@@ -17,7 +18,7 @@ from shopspan.sources.exports import export_parquet
 _HORIZONS = {"1y": 12, "3y": 36}
 
 
-def closure_outlook(shops: DataFrame, model: SurvivalModel) -> DataFrame:
+def closure_outlook(shops: DataFrame, model: MedianModel) -> DataFrame:
     """The trading shops with their ``age_months`` and their chances of closing in each horizon."""
     age = F.col("duration")
     chances = (
@@ -56,7 +57,7 @@ def trading_store_forecast(
         lambda: read_districts(spark, data_dir),
     )
     if model_dir:
-        model = SurvivalModel.load(spark, model_dir)
+        model = load_model(spark, model_dir)
     else:
         model = train_and_save(shops, output.path("model"))
     outlook = districts.assign(closure_outlook(shops if model.is_fitted else shops.limit(0), model))

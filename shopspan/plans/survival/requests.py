@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shopspan.execution import materialize, side_by_side, spread
 from shopspan.functions.grid import CELL, cell_of_point, centre_of_cell
 from shopspan.jobs import Output, job
+from shopspan.models.lifetime import load_model
 from shopspan.models.shapley import Attribution, explain
-from shopspan.models.survival import FEATURES, SurvivalModel, fit_survival_model
+from shopspan.models.survival import FEATURES, MedianModel, fit_survival_model
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.numbering import with_rank_in_place, with_row_number
 from shopspan.operators.projection import is_placed, placed_points
@@ -46,23 +47,23 @@ def _read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_sites(read_spread(spark, data_dir, "predict_requests"))
 
 
-def _model(city: City, model_dir: str | None, save_to: str | None = None) -> SurvivalModel:
+def _model(city: City, model_dir: str | None, save_to: str | None = None) -> MedianModel:
     """The model saved in ``model_dir``, or else one trained now and, if asked, saved."""
     if model_dir:
-        return SurvivalModel.load(city.shops.sparkSession, model_dir)
+        return load_model(city.shops.sparkSession, model_dir)
     shops = city.training_shops()
     return train_and_save(shops, save_to) if save_to else fit_survival_model(shops)
 
 
 def _to_explain(
     spark: SparkSession, data_dir: str, model_dir: str | None
-) -> tuple[SurvivalModel, DataFrame, DataFrame]:
+) -> tuple[MedianModel, DataFrame, DataFrame]:
     """The model, the requested sites with their features, and the shops to compare them with."""
     city = City.read(spark, data_dir)
     shops, sites = side_by_side(
         spark, city.training_shops, lambda: city.describe(_read_sites(spark, data_dir))
     )
-    model = SurvivalModel.load(spark, model_dir) if model_dir else fit_survival_model(shops)
+    model = load_model(spark, model_dir) if model_dir else fit_survival_model(shops)
     return model, sites, shops
 
 
@@ -166,7 +167,7 @@ def request_responses(
     """
     model, sites, shops = _to_explain(spark, data_dir, model_dir)
     attribution = Attribution.against(shops, model)
-    responses = model.with_factors(sites).select(
+    responses = attribution.with_factors(sites).select(
         "request_id",
         *FEATURES,
         *model.answer(),
@@ -198,7 +199,7 @@ def business_type_ranking(
         "survival_months",
     )
     # A request's candidates stay together unless the types were too many to broadcast.
-    together = scored if model.type_factors.is_small else scored.repartition("request_id")
+    together = scored if model.types.is_small else scored.repartition("request_id")
     longest_first = [F.desc("survival_months"), "candidate_type"]
     return with_rank_in_place(together, "type_rank", "request_id", longest_first, type_count)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import Output, job
+from shopspan.models.lifetime import load_model
 from shopspan.models.shapley import explain
 from shopspan.models.survival import FEATURES, LOCATION_FEATURES, SurvivalModel, fit_survival_model
 from shopspan.operators.radius import RadiusCounter
@@ -99,7 +100,7 @@ def store_explanations(
     """
     shops = City.read(spark, data_dir).training_shops()
     if model_dir:
-        model = SurvivalModel.load(spark, model_dir)
+        model = load_model(spark, model_dir)
     else:
         model = train_and_save(shops, Output(spark, "store_explanations", out_dir).path("model"))
     explained = explain(model, shops if model.is_fitted else shops.limit(0), background=shops)

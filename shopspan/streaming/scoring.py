@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopspan.execution import materialize
 from shopspan.jobs import Output, job
-from shopspan.models.survival import SurvivalModel, fit_survival_model
+from shopspan.models.lifetime import load_model
+from shopspan.models.survival import MedianModel, fit_survival_model
 from shopspan.plans.survival.requests import rejection_reason, requested_sites
 from shopspan.plans.survival.training import City
 from shopspan.sources.keyed_table import KeyedTable
@@ -26,7 +27,7 @@ def first_deliveries(delivered: DataFrame) -> DataFrame:
 class RequestScorer:
     """Writes each of ``first_deliveries`` to ``answers``; an invalid request has no figures."""
 
-    def __init__(self, spark: SparkSession, folder: str, city: City, model: SurvivalModel):
+    def __init__(self, spark: SparkSession, folder: str, city: City, model: MedianModel):
         self._city, self._model = city, model
         self._answers = KeyedTable(spark, f"{folder}/answers", _ANSWER_SCHEMA, ["request_id"])
 
@@ -61,7 +62,7 @@ def stream_request_scoring(
         if not is_published(spark, model_dir):
             fit_survival_model(city.training_shops()).save(model_dir)
     city.competitors.store_by_tile(output.path("competitors"))
-    scorer = RequestScorer(spark, output.folder, city, SurvivalModel.load(spark, model_dir))
+    scorer = RequestScorer(spark, output.folder, city, load_model(spark, model_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
     catch_up(first_deliveries(requests), scorer, output.folder)
     return scorer.answers()

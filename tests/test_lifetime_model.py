@@ -93,11 +93,34 @@ def test_exact_lives_give_the_model_of_durations_and_events(spark):
     assert on_bounds.shape == pytest.approx(on_events.shape, rel=1e-3)
     rows = on_events.predict(shops).withColumnRenamed("survival_months", "expected")
     chance = on_bounds.chance_of_outlasting(36)
-    rows = on_bounds.predict(rows).withColumn("chance", chance).toPandas()
+    rows = on_bounds.with_factors(rows).withColumn("chance", chance).toPandas()
     assert np.allclose(rows["survival_months"], rows["expected"], rtol=1e-3)
     assert np.allclose(rows["chance"], rows["survival_probability_3y"], atol=1e-3)
 
 
+def test_standard_errors_are_those_of_the_plain_likelihoods_curvature(spark):
+    shops = _censored(_simulate(1_500, _straight), 50)
+    shops.loc[shops.eval("event == 1 and index % 3 == 0"), "y_lower"] /= 2
+    model = fit_lifetime_model(_frame(spark, shops))
+    rows = model.predict(_frame(spark, shops)).toPandas()
+    log_scale = np.log(rows["survival_months"]) - math.log(math.log(2)) / model.shape
+    kinds = pd.get_dummies(rows["business_type"], dummy_na=True)
+    terms = np.log1p(rows[list(LOCATION_FEATURES)]).join(kinds).to_numpy(float)
+
+    def value(moved):
+        scale, shape = np.exp(log_scale + terms @ moved[1:]), model.shape + moved[0]
+        return _log_likelihood("weibull", rows["y_lower"], rows["y_upper"], scale, shape)
+
+    def bend(a, b):
+        return (value(a - b) + value(b - a) - value(a + b) - value(-a - b)) / 4e-8
+
+    nudges = np.eye(6) * 1e-4
+    expected = np.sqrt(np.diag(np.linalg.inv([[bend(a, b) for a in nudges] for b in nudges])))[:3]
+    found = pd.DataFrame(model.estimates)[["shape", *LOCATION_FEATURES]].T
+    assert found["std_error"].to_numpy() == pytest.approx(expected, rel=1e-3)
+    assert (abs(found["estimate"] - [SHAPE, -0.2, 0.1]) < 3 * expected).all()
+
+
 def test_a_hump_is_found_for_the_one_type_that_has_it(spark, tmp_path):
     def hump(shops):
         crowding = np.log1p(shops["cnt_competitor_500m"])
@@ -122,8 +145,9 @@ def test_types_of_very_different_scales_and_useless_features(spark):
     lives = [("short", 0.03), ("short", 0.07), *(("long", 100.0 + n) for n in range(300))]
     rows = [(kind, 5, None, life, life) for kind, life in lives]
     shops = small_frame(spark, rows, BOUNDED)
-    predicted = fit_lifetime_model(shops).predict(shops)
-    months = dict(predicted.select("business_type", "survival_months").collect())
+    model = fit_lifetime_model(shops)
+    assert [model.estimates[name]["std_error"] for name in LOCATION_FEATURES] == [None, None]
+    months = dict(model.predict(shops).select("business_type", "survival_months").collect())
     assert 0.03 < months["short"] < 0.07 and 220 < months["long"] < 280
 
 
