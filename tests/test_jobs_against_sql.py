@@ -83,6 +83,7 @@ def test_job_matches_its_statement(running, tables, name):
         "masked_sales_fill",
         "master_with_macro",
         "nearest_poi",
+        "permit_life_bounds",
         "poi_radius_counts",
         "request_features",
         "store_districts",
