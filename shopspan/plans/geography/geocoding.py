@@ -83,6 +83,19 @@ def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     return direct.union(known.join(guessed, _PARTS).drop(*_PARTS))
 
 
+def refine_permits(permits: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """``permits`` with the outcome, candidates and answer's fields of ``resolve_addresses``.
+
+    An address that resembles no known one is 'unmatched'. ``permits`` is read twice.
+    """
+    addresses = permits.withColumn("address", address_key("rdnwhladdr"))
+    return (
+        lookup(addresses, resolve_addresses(addresses, geocodes), ["address"])
+        .fillna({"outcome": "unmatched", "candidates": 0})
+        .select(*permits.columns, "outcome", "candidates", "answer.*")
+    )
+
+
 @job
 def address_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of each permit's road address, according to the geocoder."""
@@ -94,21 +107,43 @@ def address_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def address_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode each permit despite a suffix, another Unicode form or one misspelt character."""
-    permits = read_table(spark, data_dir, "permits")
-    addresses = permits.select("ledger_no", address_key("rdnwhladdr").alias("address"))
-    resolved = resolve_addresses(addresses, read_table(spark, data_dir, "geocodes"))
+    permits = read_table(spark, data_dir, "permits").select("ledger_no", "rdnwhladdr")
+    return refine_permits(permits, read_table(spark, data_dir, "geocodes")).drop("rdnwhladdr")
+
+
+@job
+def refinement_accuracy(spark: SparkSession, data_dir: str, within_m: float = 100.0) -> DataFrame:
+    """Per outcome of ``address_refinement``: how many permits it wins back, and how right it is.
+
+    Permits with usable coordinates of their own are ``compared`` with their address's point;
+    ``agreement`` is the share that lies within so many metres. The others are ``recovered``.
+    """
+    located = with_xy(with_permit_degrees(read_spread(spark, data_dir, "permits")))
+    permits = materialize(located.selectExpr("rdnwhladdr", "x AS own_x", "y AS own_y"))
+    answered = with_xy(refine_permits(permits, read_table(spark, data_dir, "geocodes")), lon="lng")
     return (
-        lookup(addresses, resolved, ["address"])
-        .fillna({"outcome": "unmatched", "candidates": 0})
-        .select("ledger_no", "outcome", "candidates", "answer.*")
+        answered.withColumn("metres", F.expr("hypot(x - own_x, y - own_y)"))
+        .groupBy("outcome")
+        .agg(
+            F.count("*").alias("permit_count"),
+            F.expr("count_if(x IS NOT NULL AND own_x IS NULL) AS recovered"),
+            F.count("metres").alias("compared"),
+            F.avg((F.col("metres") <= within_m).cast("int")).alias("agreement"),
+            F.avg("metres").alias("mean_metres"),
+        )
     )
 
 
 @job
-def geocode_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts for the permits without usable coordinates, found by way of their address."""
+def geocode_recovery(spark: SparkSession, data_dir: str, refine: bool = False) -> DataFrame:
+    """Districts for the permits without usable coordinates, found by way of their address.
+
+    With ``refine``, the refined and corrected addresses of ``address_refinement`` count too.
+    """
     lost = with_permit_degrees(read_spread(spark, data_dir, "permits")).where("lon IS NULL")
-    geocoded = geocode_permits(lost, read_table(spark, data_dir, "geocodes"))
+    geocode = refine_permits if refine else geocode_permits
+    geocodes = read_table(spark, data_dir, "geocodes")
+    geocoded = geocode(lost.select("ledger_no", "rdnwhladdr"), geocodes)
     assigned = read_districts(spark, data_dir).assign(with_xy(geocoded, lon="lng"))
     outcome = (
         F.when(F.col("bas_id").isNotNull(), "mapped")

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from shopspan.operators.near_spellings import one_edit_away
-from shopspan.plans.geography.geocoding import address_refinement
+from shopspan.plans.geography.geocoding import address_refinement, geocode_recovery
 from shopspan.sources.tables import small_frame
 from tests.support import assert_same_rows, land
 
@@ -67,3 +67,11 @@ def test_each_outcome_by_hand(spark, tmp_path):
     permits = [{"ledger_no": number, "rdnwhladdr": text} for number, text in enumerate(cases)]
     found = address_refinement(spark, land(tmp_path, "permits", permits)).drop("lat")
     assert_same_rows(found, [(number, *row) for number, row in enumerate(cases.values())])
+
+
+def test_refining_recovers_what_the_refinement_finds(spark, data_dir, result):
+    recovered = geocode_recovery(spark, data_dir, refine=True).select("ledger_no", "lat", "lng")
+    found, plain = result("address_refinement"), result("geocode_recovery")
+    expected = found[found["ledger_no"].isin(plain["ledger_no"])][recovered.columns].dropna()
+    assert_same_rows(recovered.dropna().distinct(), expected.itertuples(index=False))
+    assert len(expected) > plain.dropna(subset="lat")["ledger_no"].nunique()
