@@ -10,6 +10,7 @@ from shopspan.functions.zorder import Box, key_ranges, with_zorder_key
 from shopspan.operators import box_summaries
 from shopspan.operators.box_summaries import summarise_boxes
 from shopspan.operators.projection import is_placed
+from shopspan.plans.geography.markers import map_markers, read_markers
 from shopspan.sources.area_tables import read_box, write_by_area
 from shopspan.sources.tables import small_frame
 from tests.support import assert_same_rows
@@ -85,3 +86,13 @@ def test_a_box_over_a_crowd_meets_few_of_its_points(spark, monkeypatch):
     boxes = _boxes(spark, [Box(126.999, 37.499, 127.007, 37.507)])
     (summary,) = summarise_boxes(boxes, points).collect()
     assert summary.row_count > 150_000 and sum(part.count() for part in parts) < 5_000
+
+
+def test_a_view_of_any_width_has_few_markers_and_a_wide_one_counts_every_shop(spark, tmp_path):
+    _points(spark, 90_000).write.parquet(f"{tmp_path}/stores.parquet")
+    map_markers(spark, str(tmp_path), str(tmp_path))
+    for reach, level in [(0.01, 14), (0.05, 12), (0.24, 10), (math.inf, 4)]:
+        view = Box(127 - reach, 37.5 - reach, 127 + reach, 37.5 + reach)
+        markers = read_markers(spark, f"{tmp_path}/markers", view).toPandas()
+        assert set(markers["level"]) == {level} and len(markers) <= 33 * 33
+        assert (markers["store_count"].sum() == 90_000) == (reach > 0.2)
