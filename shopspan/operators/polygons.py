@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure
@@ -10,6 +10,8 @@ from shopspan.operators import crs
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.projection import unify_degrees, with_xy
 
+DISTRICT_GRIDS = "spark.shopspan.districtGrids"
+
 _EDGES_PER_SLAB = 10
 # Even a small layer may cover this many grid squares, so one huge outline can't coarsen the grid
 # for all the others.
@@ -36,12 +38,21 @@ def _in_order(position: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
 
+def district_grids(spark: SparkSession) -> tuple[int, ...]:
+    """The grids in which a layer's vertices may be given: EPSG:5179 and those the session lists."""
+    listed = spark.conf.get(DISTRICT_GRIDS, str(crs.CENTRAL_BELT)).replace(",", " ").split()
+    grids = {crs.UNIFIED, *map(int, listed)}
+    if not grids <= crs.GRIDS.keys():
+        raise ValueError(f"{DISTRICT_GRIDS} may list {', '.join(map(str, crs.GRIDS))}")
+    return tuple(sorted(grids))
+
+
 def project_vertices(districts: DataFrame) -> DataFrame:
     """One row per ``bas_id``, ``ring_no`` and ``vertex_no``, with ``x`` and ``y`` in EPSG:5179.
 
     A null ``x`` means that the district has no shape: a ring is null or empty, a vertex is null or
-    not placed, or the coordinate system is unknown. The vertices of a district come from one input
-    row, so grouping them again is always safe.
+    not placed, or the coordinate system is neither degrees nor in ``district_grids``. The vertices
+    of a district come from one input row, so grouping them again is always safe.
     """
     vertex = ["bas_id", "ring_no", "vertex_no"]
     given = (
@@ -50,7 +61,7 @@ def project_vertices(districts: DataFrame) -> DataFrame:
         .selectExpr("bas_id", "epsg", "ring_no", "posexplode_outer(ring) AS (vertex_no, given)")
         .selectExpr("*", "given.x AS lon", "given.y AS lat")
     )
-    converted = with_xy(unify_degrees(given, F.col("epsg"), (crs.CENTRAL_BELT, crs.UNIFIED)))
+    converted = with_xy(unify_degrees(given, F.col("epsg"), district_grids(given.sparkSession)))
     # The round trip through degrees only checks these vertices; it must not move them.
     as_given = f"epsg = {crs.UNIFIED} AND x IS NOT NULL"
     return converted.selectExpr(*vertex, *(f"if({as_given}, given.{a}, {a}) AS {a}" for a in "xy"))

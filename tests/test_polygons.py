@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from shopspan.operators.polygons import DistrictIndex, perimeter, project_shapes
+from shopspan.operators.polygons import DISTRICT_GRIDS, DistrictIndex, perimeter, project_shapes
+from shopspan.operators.projection import with_degrees, with_xy
 from shopspan.sources.tables import SCHEMAS, small_frame
 from tests.brute_force import is_inside
 from tests.support import assert_same_rows
@@ -91,3 +92,17 @@ def test_an_empty_layer_holds_no_point(spark):
     point = small_frame(spark, [(950_000.0, 1_950_000.0)], "x double, y double")
     assigned = DistrictIndex(_districts(spark, {})).assign(point)
     assert [row.bas_id for row in assigned.collect()] == [None]
+
+
+@pytest.mark.parametrize("epsg", [5174, 5181])
+def test_a_layer_in_another_grid_has_a_shape_once_the_session_lists_that(spark, epsg):
+    session, corner = spark.newSession(), {"x": 198_000.0, "y": 451_000.0}
+    layer = small_frame(session, [("01", epsg, [[corner]])], SCHEMAS["districts"])
+    assert project_shapes(layer).isEmpty()
+    session.conf.set(DISTRICT_GRIDS, "5174, 5181")
+    given = small_frame(session, [tuple(corner.values())], "east double, north double")
+    expected = with_xy(with_degrees(given, "east", "north", epsg)).select("x", "y")
+    assert_same_rows(project_shapes(layer).select("min_x", "min_y"), expected)
+    session.conf.set(DISTRICT_GRIDS, "3857")
+    with pytest.raises(ValueError, match="may list"):
+        project_shapes(layer)
