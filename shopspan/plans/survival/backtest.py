@@ -95,14 +95,14 @@ def point_in_time_backtest(
     spark: SparkSession,
     data_dir: str,
     cutoff_years: Sequence[int] = _CUTOFF_YEARS,
-    dated_stations: bool = False,
+    dated_stations: bool = True,
 ) -> DataFrame:
     """The backtest without hindsight: how well a forecaster of the cutoff year could have done.
 
     ``survival_backtest`` trains on closures that came after the cutoff and counts competitors that
     had yet to open. Here training lives are censored at the cutoff, and each shop's competitors
-    are those trading on its opening day. Stations are taken as they are today, which still knows
-    where later ones were built. With ``dated_stations`` only those in service on that day count.
+    and stations are those of its opening day. Without ``dated_stations``, stations are taken as
+    they are today, which knows where later ones were built and flatters the model.
     """
     shops = rivals_on_opening_day(dated_shops(spark, data_dir))
     if dated_stations:
