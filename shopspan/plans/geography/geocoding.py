@@ -23,7 +23,7 @@ def _preferred(answers: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(answers, keys, ["fetched_at", -F.col("lng"), -F.col("lat")])
 
 
-def best_answers(geocodes: DataFrame) -> DataFrame:
+def _dated_answers(geocodes: DataFrame) -> DataFrame:
     """Per ``address`` the preferred successful answer, with the time it was ``fetched_at``."""
     usable = geocodes.where("status = 'OK'").select(
         address_key("address").alias("address"),
@@ -34,10 +34,15 @@ def best_answers(geocodes: DataFrame) -> DataFrame:
     return _preferred(usable.dropna(), ["address"])
 
 
+def best_answers(geocodes: DataFrame) -> DataFrame:
+    """Per ``address`` the ``lat`` and ``lng`` of its preferred successful answer."""
+    return _dated_answers(geocodes).drop("fetched_at")
+
+
 def geocode_permits(permits: DataFrame, geocodes: DataFrame) -> DataFrame:
     """``ledger_no`` with the ``lat`` and ``lng`` of its address, null without an answer."""
     addresses = permits.select("ledger_no", address_key("rdnwhladdr").alias("address"))
-    return lookup(addresses, best_answers(geocodes).drop("fetched_at"), ["address"]).drop("address")
+    return lookup(addresses, best_answers(geocodes), ["address"]).drop("address")
 
 
 def _parted(rows: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     asked, answers = side_by_side(
         addresses.sparkSession,
         lambda: _parted(addresses.select("address").dropna().distinct()),
-        lambda: _parted(best_answers(geocodes)),
+        lambda: _parted(_dated_answers(geocodes)),
     )
     answer = F.struct(F.col("refined").alias("matched_address"), "lat", "lng")
     known = Lookup(

@@ -71,9 +71,13 @@ def command_line(spark, monkeypatch):
 
 
 def test_a_yes_or_no_parameter_is_a_flag():
-    parse, command = cli.build_parser().parse_args, ["point_in_time_backtest", "--data", "tables"]
-    assert parse(command).dated_stations is False
-    assert parse([*command, "--dated-stations"]).dated_stations is True
+    parse = cli.build_parser().parse_args
+    recovery = ["geocode_recovery", "--data", "tables"]
+    assert parse(recovery).refine is False
+    assert parse([*recovery, "--refine"]).refine is True
+    backtest = ["point_in_time_backtest", "--data", "tables"]
+    assert parse(backtest).dated_stations is True
+    assert parse([*backtest, "--no-dated-stations"]).dated_stations is False
 
 
 def test_job_parameters_are_options(spark, command_line, tiny_dir, tmp_path):
