@@ -1,11 +1,11 @@
 """The master table as it stood at the end of each past quarter."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,13 +13,14 @@ from shopspan.execution import materialize, side_by_side
 from shopspan.functions.durations import days_to_months
 from shopspan.functions.text import FIRST_YEAR, LAST_YEAR
 from shopspan.jobs import Output, job
+from shopspan.operators.lookup import Lookup
 from shopspan.plans.economy.trade_areas import QUARTER_CODE, means_per_quarter
 from shopspan.plans.geography.districts import mapped_stores
 from shopspan.plans.master.table import (
     MASTER_KEY,
     CityMeans,
+    competition,
     features_of_period,
-    with_district_counts,
     with_open_year,
 )
 from shopspan.sources.publishing import current, publish
@@ -37,16 +38,29 @@ def last_day_of(quarter: str) -> date:
     return date(int(quarter[:4]), *_LAST_DAYS[quarter[4]])
 
 
-def master_on(dated: DataFrame, means: CityMeans, as_of: date) -> DataFrame:
+def _opened_by(day: date) -> Column:
+    return F.col("open_date").isNull() | (F.col("open_date") <= day)
+
+
+def openings_until(dated: DataFrame, days: Iterable[date]) -> Lookup:
+    """Per district, ``opened`` maps each day to the stores opened by then. All take one pass."""
+    entries = (F.struct(F.lit(day), F.count_if(_opened_by(day))) for day in days)
+    opened = F.map_from_entries(F.array(*entries)).alias("opened")
+    return Lookup(dated.groupBy("bas_id").agg(opened))
+
+
+def master_on(dated: DataFrame, openings: Lookup, means: CityMeans, as_of: date) -> DataFrame:
     """The master features of the stores that had opened by a day. Later closures are unknown."""
     days = F.datediff(F.least("close_date", F.lit(as_of)), "open_date")
     as_known = {
         "as_of": F.lit(as_of),
         "is_closed": F.when(F.col("close_date") > as_of, 0).otherwise(F.col("is_closed")),
         "survival_months": F.coalesce(days_to_months(days), F.lit(0.0)),
+        "local_competitors": F.col("opened")[F.lit(as_of)],
     }
-    opened = dated.where(F.col("open_date").isNull() | (F.col("open_date") <= as_of))
-    return with_district_counts(opened.withColumns(as_known | features_of_period(means, as_of)))
+    counted = openings.join(dated.where(_opened_by(as_of)), ["bas_id"], "inner")
+    own = counted.withColumns(as_known | features_of_period(means, as_of))
+    return own.withColumns(competition())
 
 
 def read_quarter(spark: SparkSession, path: str, quarter: str) -> DataFrame:
@@ -75,7 +89,7 @@ def master_backfill(
 
     A quarter has its own sales and traffic, and the stores as they stood on its last day. Given a
     ``quarter`` such as 20241, only that one is built and replaced, as of any day. Stores are mapped
-    to districts once for all quarters. Returns the quarters that were built.
+    to districts and counted once for all quarters. Returns the quarters that were built.
     """
     if (quarter or as_of) and not re.fullmatch(QUARTER_CODE, quarter or ""):
         raise ValueError("name one quarter as its year and a digit from 1 to 4")
@@ -86,14 +100,15 @@ def master_backfill(
         lambda: materialize(with_open_year(mapped_stores(spark, data_dir)).select(*known)),
         lambda: _means_by_quarter(spark, data_dir),
     )
+    days = {code: as_of or last_day_of(code) for code in ([quarter] if quarter else sorted(means))}
+    if not days:
+        return empty_frame(spark, HISTORY_SCHEMA)
+    openings = openings_until(dated, days.values())
 
     def build(code: str) -> str:
-        master = master_on(dated, means.get(code, CityMeans()), as_of or last_day_of(code))
+        master = master_on(dated, openings, means.get(code, CityMeans()), days[code])
         rows = master.withColumn("year_quarter", F.lit(code)).to(StructType.fromDDL(HISTORY_SCHEMA))
         return publish(spark, f"{path}/{code}", rows.write.parquet)
 
-    quarters = [quarter] if quarter else sorted(means)
-    if not quarters:
-        return empty_frame(spark, HISTORY_SCHEMA)
-    folders = side_by_side(spark, *(partial(build, code) for code in quarters))
+    folders = side_by_side(spark, *(partial(build, code) for code in days))
     return spark.read.schema(HISTORY_SCHEMA).parquet(*folders)

@@ -83,6 +83,14 @@ def own_features(
     )
 
 
+def competition() -> dict[str, Column]:
+    """The features that follow from ``local_competitors``."""
+    return {
+        "saturation": F.expr("local_competitors / greatest(store_age, 1)"),
+        "sales_per_store": F.expr("avg_sales / local_competitors"),
+    }
+
+
 def with_district_counts(rows: DataFrame) -> DataFrame:
     """Add what follows from the number of rows in each district.
 
@@ -90,11 +98,7 @@ def with_district_counts(rows: DataFrame) -> DataFrame:
     ``rows`` is read twice.
     """
     counts = rows.groupBy("bas_id").agg(F.count("*").alias("local_competitors"))
-    competition = {
-        "saturation": F.expr("local_competitors / greatest(store_age, 1)"),
-        "sales_per_store": F.expr("avg_sales / local_competitors"),
-    }
-    return lookup(rows, counts, ["bas_id"], "inner").withColumns(competition)
+    return lookup(rows, counts, ["bas_id"], "inner").withColumns(competition())
 
 
 def with_competition(rows: DataFrame) -> DataFrame:
