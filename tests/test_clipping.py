@@ -106,3 +106,16 @@ def test_the_parts_of_the_sample_districts_add_up_to_their_areas(result, data_di
     for bas_id, areas in rings:
         sums = np.array(list(product((1, -1), repeat=len(areas)))) @ areas
         assert np.abs(sums - found[bas_id]).min() < 0.01
+
+
+def test_the_population_matches_its_statement(result, data_dir):
+    """The statement projects vertices by formulas of its own, which moves them by under 1 µm."""
+    figures = ["area_m2", "covered_m2", "population"]
+    sql = "FROM @area_weighted_population JOIN (SELECT bas_id, epsg FROM districts) USING (bas_id)"
+    found, expected = (
+        rows.set_index(["bas_id", "pop_date"]).sort_index()
+        for rows in (result("district_living_pop"), run_sql(data_dir, sql).to_pandas())
+    )
+    assert found.index.equals(expected.index)
+    gaps = (found[figures] - expected[figures]).abs().to_numpy()
+    assert gaps.max() < 1e-3 and gaps[expected["epsg"].fillna(5179) == 5179].max() < 1e-6
