@@ -1,8 +1,9 @@
 """Turning a stream of ledger rows into the changes of each permit's current version.
 
 The current versions are in Spark's state store, so a batch reads only the entries of its own
-permits. One entry holds the permits whose numbers differ in just the last two characters: offices
-number them in a row, and the cost of a visit to Python is shared by up to a hundred.
+permits. One entry holds the permits whose numbers differ in just the last three characters: offices
+number them in a row, and the milliseconds that each entry costs in Python are shared by up to a
+thousand.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ _VERSION = "mgtno string, changed long, ledger_no long, x string, y string, clos
 _FIELDS = [field.split()[0] for field in _VERSION.split(", ")]
 _CHANGE_COLUMNS = pd.Index([*_FIELDS, "sign"])
 _NEVER_CHANGED = -(2**63)
+_SERIES = "left(mgtno, length(mgtno) - 3)"
 
 Versions = dict[str, tuple]
 
@@ -61,7 +63,7 @@ def version_changes(ledger: DataFrame) -> DataFrame:
     return (
         versions.select(_FIELDS)
         .mapInPandas(_thinned, _VERSION)
-        .withColumn("series", F.expr("left(mgtno, length(mgtno) - 2)"))
+        .withColumn("series", F.expr(_SERIES))
         .groupBy("series")
         .applyInPandasWithState(
             _changes,

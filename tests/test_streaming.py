@@ -126,8 +126,8 @@ def test_a_batch_of_permits_touches_only_its_own_state(spark, tmp_path):
         found, written = _one_batch(spark, tmp_path, "permits", rows, version_changes)
         return sorted((row.mgtno, row.ledger_no, row.sign, row.updatedt) for row in found), written
 
-    first, written = changes(*((f"P{number:05}", 2**60) for number in range(3_000)))
-    assert (len(first), written) == (3_000, 30)
+    first, written = changes(*((f"P{number:05}", 2**60) for number in range(30_000)))
+    assert (len(first), written) == (30_000, 30)
     hot = [("P00007", 2**60 + later) for later in range(25_000)]
     expected = [("P00007", 2**60, -1, None), (*hot[-1], 1, None)]
     assert changes(*hot, ("P01000", 5), ("P02000", 2**60)) == (expected, 1)
