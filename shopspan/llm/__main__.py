@@ -17,6 +17,7 @@ JOBS = (
     queries.nearest_neighbours,
     queries.corpus_manifest,
     queries.manifest_check,
+    queries.manifest_update,
     queries.token_counts,
     queries.hard_negatives,
 )

@@ -56,7 +56,25 @@ class Manifest:
         """
         if fanout < 2:
             raise ValueError("fanout must be 2 or more")
-        leaves = materialize(_leaves_of(docs))
+        return cls._of_leaves(_leaves_of(docs), fanout)
+
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest once ``docs`` have replaced the rows with their ids, or joined the corpus.
+
+        ``removed`` lists the doc_id of further rows that go. Null is an id like any other. The
+        result is that of ``build`` on the whole corpus, but no other text is read again.
+        """
+        new = materialize(_leaves_of(docs))
+        gone = new.select("doc_id")
+        if removed is not None:
+            gone = gone.union(removed.select(F.col("doc_id").cast("long")))
+        listed = self.sources.levels[0].select(new.columns)
+        kept = side_table(gone.distinct()).join(listed, ["doc_id"], "anti", null_safe=True)
+        return self._of_leaves(kept.union(new), self.sources.fanout)
+
+    @classmethod
+    def _of_leaves(cls, leaves: DataFrame, fanout: int) -> "Manifest":
+        leaves = materialize(leaves)
         # The last term only spreads the copies of one row, which are alike in any order.
         order = ("source", "doc_id", "digest", "copy")
         leaves = leaves.withColumn("copy", F.monotonically_increasing_id())
@@ -114,6 +132,23 @@ class Manifest:
         strays = _leaves_of(docs).distinct().join(listed, "digest", "anti")
         return strays.selectExpr("doc_id", "source", "digest AS leaf")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """doc_id, source and ``change``: 'added', 'removed' or 'changed'. No text is read.
+
+        A document that moved is removed from one source and added to the other. One more or one
+        fewer copy of a repeated row counts as added or removed.
+        """
+        change = """CASE WHEN min(copies) > 0 THEN 'added' WHEN max(copies) < 0 THEN 'removed'
+            ELSE 'changed' END AS change"""
+        return (
+            self.sources.leaves_apart(earlier.sources)
+            .groupBy("doc_id", "source", "digest")
+            .agg(F.sum("sign").alias("copies"))
+            .where("copies != 0")
+            .groupBy("doc_id", "source")
+            .agg(F.expr(change))
+        )
+
     def _with_proofs(self, leaves: DataFrame, *more: str) -> DataFrame:
         above = materialize(self.crown.proofs().selectExpr("low AS tree", "proof"))
         forest = MerkleForest([leaves, *self.sources.levels[1:]], self.sources.fanout)

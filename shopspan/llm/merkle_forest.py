@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize
+from shopspan.llm.tables import side_table
 
 _NODE = ("tree", "size", "low", "high", "digest")
 
@@ -119,6 +120,36 @@ class MerkleForest:
             proven = roots
         return proven
 
+    def leaves_apart(self, other: "MerkleForest") -> DataFrame:
+        """The leaves below no node that both forests have, with ``sign`` 1, or -1 in ``other``.
+
+        Both are walked down together, and a node with the same interval and digest in each is not
+        opened. So the nodes shuffled grow with the differences. No two trees of one forest may have
+        a leaf in common.
+        """
+        if self.fanout != other.fanout:
+            raise ValueError("forests with different fanouts cannot be compared")
+        apart = None
+        for level in reversed(range(max(len(self.levels), len(other.levels)))):
+            sides = (
+                forest.levels[level].withColumn("sign", F.lit(sign).cast("long"))
+                for forest, sign in ((self, 1), (other, -1))
+                if level < len(forest.levels)
+            )
+            nodes = reduce(DataFrame.unionByName, sides)
+            nodes = nodes.select("*", _bucket(self.fanout ** (level + 1)))
+            reached = nodes.where(_is_root())
+            if apart is not None:
+                reached = reached.union(apart.join(nodes, ["sign", "tree", "bucket"], "semi"))
+            if level:
+                apart = side_table(
+                    reached.groupBy("low", "high", "digest")
+                    .agg(F.sum("sign").alias("sign"), F.min("tree").alias("tree"))
+                    .where("sign != 0")
+                    .select("sign", "tree", _bucket(self.fanout**level))
+                )
+        return reached.drop("bucket")
+
     def write(self, folder: str) -> None:
         for level, nodes in enumerate(self.levels):
             nodes.write.parquet(f"{folder}/level_{level}")

@@ -139,6 +139,16 @@ def manifest_check(spark: SparkSession, data_dir: str, manifest_dir: str) -> Dat
     return manifest.verify(read_documents(spark, data_dir)).drop("proof")
 
 
+def manifest_update(
+    spark: SparkSession, data_dir: str, manifest_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save a ``manifest`` with a delivery of new and revised documents, and list what changed."""
+    earlier = Manifest.load(spark, manifest_dir)
+    manifest = earlier.updated(read_documents(spark, data_dir))
+    manifest.save(Output(spark, "manifest_update", out_dir).path("manifest"))
+    return manifest.changes_since(earlier)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = SEQUENCE_TOKENS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopspan.llm.manifest import Manifest
-from shopspan.llm.queries import corpus_manifest, manifest_check
+from shopspan.llm.queries import corpus_manifest, manifest_check, manifest_update
 from shopspan.sources.tables import small_frame
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
@@ -113,3 +113,30 @@ def test_the_commands_save_and_check_the_sample_documents(spark, tiny_dir, tmp_p
     checked = manifest_check(spark, tiny_dir, f"{tmp_path}/manifest").where("verified")
     per_source = checked.groupBy("source", "subroot", "root").count()
     assert_same_rows(per_source.select("source", "count", "subroot", "root"), sources)
+
+
+def test_an_update_gives_the_root_of_a_fresh_build_and_lists_its_changes(spark, no_broadcast):
+    rows = [*_corpus({"grows": 16, None: 20, "ends": 1}), *[(None, "twins", "en", 1, "x")] * 2]
+    edited, moved = (*rows[16][:4], None), (rows[17][0], "new", *rows[17][2:])
+    delivery = [edited, moved, (5_000, "grows", "en", 1, "y"), rows[0], rows[-1]]
+    earlier = Manifest.build(_docs(spark, rows))
+    later = earlier.updated(_docs(spark, delivery), removed=_docs(spark, [rows[36]]))
+    assert later.root == plain_manifest([*delivery, *rows[1:16], *rows[18:36]])[0][4]
+    expected = [(edited[0], None, "changed"), (moved[0], "new", "added"), (5_000, "grows", "added")]
+    expected += [(*row[:2], "removed") for row in (rows[17], rows[36], rows[-1])]
+    assert_same_rows(later.changes_since(earlier), expected)
+
+
+def test_one_edit_opens_one_run_of_leaves(spark, tmp_path):
+    rows = _corpus({"large": 768, "small": 3})
+    earlier = Manifest.build(_docs(spark, rows))
+    earlier.save(f"{tmp_path}/first")
+    _docs(spark, [(*rows[5][:4], "Edited")]).write.parquet(f"{tmp_path}/documents.parquet")
+    changes = manifest_update(spark, str(tmp_path), f"{tmp_path}/first", str(tmp_path))
+    assert changes.collect() == [(rows[5][0], "large", "changed")]
+    later = Manifest.load(spark, f"{tmp_path}/manifest")
+    assert later.sources.leaves_apart(earlier.sources).count() == 2 * 16
+
+    empty = Manifest.build(_docs(spark, []))
+    assert_same_rows(earlier.changes_since(empty), [(*row[:2], "added") for row in rows])
+    assert empty.changes_since(empty).isEmpty()
