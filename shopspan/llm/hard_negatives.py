@@ -3,7 +3,8 @@
 The search is exact. Spark does the first two steps of Sort-Tile-Recursive packing, by label and by
 the first coordinate, which cuts the rows into tiles of equal size however many of them are alike.
 Each tile is packed into an R-tree once, and is then searched by blocks of anchors: first the tiles
-of their own label for positives, then those of the others for negatives.
+of their own label for positives, then those of the others for negatives. Once there is work enough
+for every core, neighbouring tiles share a *shelf*, to which an anchor travels only once.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure, task_count
-from shopspan.llm.rtree import HIGHEST, LOWEST, Queries, RTree
+from shopspan.llm.rtree import HIGHEST, LOWEST, Queries, RTree, search_trees
 from shopspan.llm.tables import side_table
 from shopspan.operators.numbering import with_sorted_rank
 
@@ -26,12 +27,17 @@ POSITIVES = 5
 NEGATIVES = 3
 WINDOW = (Fraction(50, 100), Fraction(95, 100))
 TILE_NUMBERS = 1 << 20
-BLOCK_ANCHORS = 4_096
+BLOCK_ANCHORS = 16_384
 
 # No inner product of two vectors within this squared length overflows a long.
 _MAX_SQUARED_LENGTH = float(2**62)
+_SHELF_TILES = 16
+_MEETINGS_PER_TASK = 4
+# A task searches this many anchors at once, which keeps a leaf's scores small.
+_ANCHORS_AT_ONCE = 512
 _TILE = ("length", "tile")
-_FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
+_MEETING = ("length", "shelf", "block")
+_FOUND = ["anchor_id", "positive_id", "positive_score", "vec_id", "score"]
 
 
 def quantized(embeddings: DataFrame, is_anchor: Column, scale: int = SCALE) -> DataFrame:
@@ -66,10 +72,16 @@ def _pack_tile(rows: pa.Table) -> pa.Table:
     return pa.table({name: rows[name][:1] for name in _TILE} | packed)
 
 
-def _search_tile(anchors: pa.Table, tile: pa.Table, k: int, same_label: bool) -> pa.Table:
-    names = [field.split()[0] for field in _FOUND.split(", ")]
-    if not len(anchors):
-        return pa.table([pa.array([], pa.int64())] * len(names), names)
+def _search_shelf(anchors: pa.Table, tiles: pa.Table, k: int, same_label: bool) -> pa.Table:
+    trees = [RTree.from_bytes(packed.as_py()) for packed in tiles["tree"]]
+    found = (
+        _matches(anchors.slice(start, _ANCHORS_AT_ONCE), trees, k, same_label)
+        for start in range(0, len(anchors), _ANCHORS_AT_ONCE)
+    )
+    return pa.concat_tables([pa.table([pa.array([], pa.int64())] * len(_FOUND), _FOUND), *found])
+
+
+def _matches(anchors: pa.Table, trees: list[RTree], k: int, same_label: bool) -> pa.Table:
     windows = anchors["windows"].combine_chunks()
     owners, windows = pc.list_parent_indices(windows).to_numpy(), windows.flatten()
     queries = Queries(
@@ -79,9 +91,9 @@ def _search_tile(anchors: pa.Table, tile: pa.Table, k: int, same_label: bool) ->
         windows.field("low").to_numpy(),
         windows.field("high").to_numpy(),
     )
-    found = RTree.from_bytes(tile["tree"][0].as_py()).search(queries, k, same_label)
-    positives = (windows.field(name).take(found.queries) for name in names[1:3])
-    return pa.table([queries.ids[found.queries], *positives, found.ids, found.scores], names)
+    found = search_trees(trees, queries, k, same_label)
+    positives = (windows.field(name).take(found.queries) for name in _FOUND[1:3])
+    return pa.table([queries.ids[found.queries], *positives, found.ids, found.scores], _FOUND)
 
 
 class TiledIndex:
@@ -102,21 +114,29 @@ class TiledIndex:
         """The ``k`` best rows, with their ``rank``, for each of the ``windows`` of each anchor."""
         anchors, size = measure(anchors, count=F.count("*"))
         blocks = max(math.ceil(size["count"] / block), 1)
+        spark = anchors.sparkSession
+        enough = _MEETINGS_PER_TASK * spark.sparkContext.defaultParallelism
+        shelf_tiles = min(max(blocks * self._directory.row_count // enough, 1), _SHELF_TILES)
+        shelf = F.expr(f"tile div {shelf_tiles} AS shelf")
+        shelves = side_table(
+            self._directory.table.groupBy("length", shelf).agg(
+                F.min("first").alias("first"), F.max("last").alias("last")
+            )
+        )
         fits = "label BETWEEN first AND last" if same_label else "label != first OR label != last"
-        routed = self._directory.join(anchors, ["length"], "inner", where=F.expr(fits))
-        # Aliased, since the two sides of a cogroup must not share a column's origin.
-        place = {"tile": F.col("tile"), "block": F.pmod(F.hash("anchor_id"), F.lit(blocks))}
-        routed = routed.select(*anchors.columns, *(v.alias(name) for name, v in place.items()))
-        tiles = self.tiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        # Few bytes mean much work here, so tasks are counted by meetings of a tile and a block.
-        meetings = blocks * self._directory.row_count
-        tasks = task_count(anchors.sparkSession, meetings, at_least=1, at_most=16)
-        asking, answering = (
-            side.repartition(tasks, *_TILE, "block").groupBy(*_TILE, "block")
-            for side in (routed, tiles)
+        routed = shelves.join(anchors, ["length"], "inner", where=F.expr(fits))
+        own_block = F.pmod(F.hash("anchor_id"), F.lit(blocks)).alias("block")
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        sides = (
+            routed.select(*anchors.columns, "shelf", own_block),
+            self.tiles.select("length", "tree", shelf, every_block),
         )
+        # Few bytes mean much work here, so tasks are counted by meetings of a shelf and a block.
+        tasks = task_count(spark, blocks * shelves.row_count, 1, _MEETINGS_PER_TASK)
+        asking, answering = (one.repartition(tasks, *_MEETING).groupBy(*_MEETING) for one in sides)
         found = asking.cogroup(answering).applyInArrow(
-            lambda asked, tile: _search_tile(asked, tile, k, same_label), _FOUND
+            lambda asked, tiles: _search_shelf(asked, tiles, k, same_label),
+            ", ".join(f"{name} long" for name in _FOUND),
         )
         best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(-found.score, "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

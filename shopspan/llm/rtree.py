@@ -8,6 +8,7 @@ enclose the score of everything in the box.
 import heapq
 import io
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -71,6 +72,11 @@ class _Leaders:
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
 
+def _runs(is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each run and the run of each item, given which differ from the one before."""
+    return np.flatnonzero(np.append(True, is_new)), np.append(0, np.cumsum(is_new))
+
+
 @dataclass(frozen=True)
 class RTree:
     """Rows in packed order: ``leaf_rows`` of them make a leaf, and ``FANOUT`` nodes a parent."""
@@ -113,7 +119,11 @@ class RTree:
         return levels
 
     def search(self, queries: Queries, k: int, same_label: bool) -> Matches:
-        """Each query's ``k`` best rows of its own label, or else of all other labels.
+        """Each query's ``k`` best rows of its own label, or else of all other labels."""
+        return search_trees([self], queries, k, same_label)
+
+    def improve(self, leaders: _Leaders, queries: Queries, same_label: bool) -> int:
+        """Offer ``leaders`` the rows that may beat them, and return how many rows were scored.
 
         The queries share one queue, so that a leaf is scored for all of them by one matrix product.
         The box with the highest attainable score comes first. A query leaves a box that lies
@@ -126,7 +136,9 @@ class RTree:
         asked, vectors = queries.vectors.astype(exact), self.vectors.astype(exact)
         lows, highs = queries.lows.astype(exact), queries.highs.astype(exact)
         boxes, label_ranges = self._boxes(vectors), self._boxes(self.labels)
-        leaders, queue, scored = _Leaders(len(asked), k), [], 0
+        # Neighbouring queries with one vector, such as an anchor's windows, share their products.
+        _, vector_of = _runs((asked[1:] != asked[:-1]).any(axis=1))
+        queue, scored = [], 0
 
         def enqueue(level: int, nodes: slice, among: np.ndarray) -> None:
             low, high = (corner[nodes] for corner in boxes[level])
@@ -142,13 +154,16 @@ class RTree:
                     heapq.heappush(queue, (-bounds.max(), level, node, among[is_open], bounds))
 
         def score(rows: slice, among: np.ndarray) -> None:
-            scores, ids = asked[among] @ vectors[rows].T, self.ids[rows]
-            kth = leaders.scores[among, -1:].astype(exact)
-            wanted = (scores > kth) | ((scores == kth) & (ids < leaders.ids[among, -1:]))
-            wanted &= (scores >= lows[among, None]) & (scores <= highs[among, None])
-            wanted &= (self.labels[rows] == queries.labels[among, None]) == same_label
-            query, row = np.nonzero(wanted & (ids != queries.ids[among, None]))
-            leaders.offer(among[query], ids[row], scores[query, row].astype(np.int64))
+            firsts, runs = _runs(np.diff(vector_of[among]) > 0)
+            scores, ids = (asked[among[firsts]] @ vectors[rows].T)[runs], self.ids[rows]
+            can_win_ties = ids.min() < leaders.ids[among, -1]
+            least = np.maximum(leaders.scores[among, -1] + ~can_win_ties, queries.lows[among])
+            within = (scores >= least.astype(exact)[:, None]) & (scores <= highs[among, None])
+            query, row = np.divmod(np.flatnonzero(within), len(ids))
+            found = among[query], ids[row], scores[query, row].astype(np.int64)
+            wanted = (self.labels[rows][row] == queries.labels[found[0]]) == same_label
+            wanted &= found[1] != queries.ids[found[0]]
+            leaders.offer(*(values[wanted] for values in found))
 
         enqueue(len(boxes) - 1, slice(0, 1), np.arange(len(asked)))
         while queue:
@@ -160,5 +175,12 @@ class RTree:
                 rows = slice(node * self.leaf_rows, (node + 1) * self.leaf_rows)
                 score(rows, among)
                 scored += len(among) * len(self.ids[rows])
-        found = np.nonzero(leaders.scores > LOWEST)
-        return Matches(found[0], leaders.ids[found], leaders.scores[found], scored)
+        return scored
+
+
+def search_trees(trees: Sequence[RTree], queries: Queries, k: int, same_label: bool) -> Matches:
+    """``RTree.search`` over the rows of all trees. What one gave prunes the boxes of the next."""
+    leaders = _Leaders(len(queries.ids), k)
+    scored = sum(tree.improve(leaders, queries, same_label) for tree in trees)
+    found = np.nonzero(leaders.scores > LOWEST)
+    return Matches(found[0], leaders.ids[found], leaders.scores[found], scored)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopspan.llm.hard_negatives import mine_hard_negatives
 from shopspan.llm.queries import hard_negatives
-from shopspan.llm.rtree import HIGHEST, LOWEST, Queries, RTree
+from shopspan.llm.rtree import HIGHEST, LOWEST, Queries, RTree, search_trees
 from shopspan.sources.tables import small_frame
 from tests.llm.support import sample_column, with_clashing_columns
 from tests.support import assert_same_rows
@@ -68,14 +68,24 @@ def test_boxes_spare_most_rows_in_few_dimensions():
     assert tree.search(beyond, 3, same_label=False).scored == 0
 
 
-def test_many_tiles_and_blocks_with_a_crowd_of_copies(spark, no_broadcast):
+@pytest.mark.parametrize("extent", [2, 1_000])
+def test_trees_searched_together_find_the_same_and_prune_one_another(extent):
+    whole, queries = _tree_and_queries(6_000, 2, extent)
+    parts = [(whole.ids[n::4], whole.labels[n::4], whole.vectors[n::4]) for n in range(4)]
+    trees = [RTree.pack(*part, leaf_rows=16) for part in parts]
+    together = search_trees(trees, queries, 3, same_label=False)
+    assert np.array_equal(together[:3], whole.search(queries, 3, same_label=False)[:3])
+    assert together.scored <= sum(tree.search(queries, 3, False).scored for tree in trees)
+
+
+@pytest.mark.parametrize(("tile_numbers", "block"), [(350, 25), (70, 6)])
+def test_many_tiles_and_blocks_with_a_crowd_of_copies(spark, no_broadcast, tile_numbers, block):
     draw = np.random.default_rng(1)
     vectors, labels = draw.normal(0, 0.2, (600, 5)), draw.choice([0, 0, 0, 1, 2, -3], 600)
     vectors[::3] = vectors[0]
     rows = list(zip(range(-100, 500), labels.tolist(), vectors.tolist()))
-    found = mine_hard_negatives(
-        _embeddings(spark, rows), F.col("vec_id") % 10 == 0, tile_numbers=350, block_anchors=25
-    )
+    sizes = {"tile_numbers": tile_numbers, "block_anchors": block}
+    found = mine_hard_negatives(_embeddings(spark, rows), F.col("vec_id") % 10 == 0, **sizes)
     assert_same_rows(found, _brute_force(rows, 10))
 
 
