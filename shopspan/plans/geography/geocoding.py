@@ -7,9 +7,10 @@ from shopspan.execution import materialize, side_by_side
 from shopspan.functions.addresses import address_parts, refined_address
 from shopspan.functions.text import address_key, parse_number
 from shopspan.jobs import job
+from shopspan.operators.house_numbers import interpolate_houses, main_number
 from shopspan.operators.lookup import Lookup, lookup
 from shopspan.operators.near_spellings import one_edit_away
-from shopspan.operators.projection import with_xy
+from shopspan.operators.projection import is_placed, with_xy
 from shopspan.operators.versions import latest_per_key
 from shopspan.plans.collection.ledger import with_permit_degrees
 from shopspan.plans.geography.districts import read_districts
@@ -51,12 +52,29 @@ def _parted(rows: DataFrame) -> DataFrame:
     return refined.withColumns(address_parts("refined"))
 
 
-def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
+def _interpolated(unanswered: DataFrame, known: DataFrame) -> DataFrame:
+    """The unanswered addresses on a road that has placed answers, put among those by number."""
+    house = main_number("number").alias("house")
+    asked = unanswered.select("address", "road", house).where("road != '' AND house IS NOT NULL")
+    placed = known.select("road", house, "answer.*").where(is_placed("lng", "lat"))
+    return lookup(asked, interpolate_houses(asked, placed), ["road", "house"], "inner").selectExpr(
+        "address",
+        "outcome",
+        "0L AS candidates",
+        "struct(string(NULL) AS matched_address, lat, lng) AS answer",
+        "number_gap",
+    )
+
+
+def resolve_addresses(
+    addresses: DataFrame, geocodes: DataFrame, interpolate: bool = False
+) -> DataFrame:
     """Per distinct ``address`` that resembles a known one: ``outcome``, ``candidates``, ``answer``.
 
     The outcome is 'exact' if the geocoder answered that very address, else 'refined' if it answered
     one with the same ``refined_address``. An address on an unknown road is 'corrected' if just one
-    known address has its number and a road one edit away, and 'ambiguous' if several have.
+    known address has its number and a road one edit away, and 'ambiguous' if several have. With
+    ``interpolate``, one on a known road gets the outcome and ``number_gap`` of ``interpolate_houses``.
     """
     asked, answers = side_by_side(
         addresses.sparkSession,
@@ -85,19 +103,24 @@ def resolve_addresses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
         "match AS road",
         "number",
     )
-    return direct.union(known.join(guessed, _PARTS).drop(*_PARTS))
+    resolved = direct.union(known.join(guessed, _PARTS).drop(*_PARTS))
+    if not interpolate:
+        return resolved
+    placed = _interpolated(asked.where("answer IS NULL"), known.table)
+    return resolved.unionByName(placed, allowMissingColumns=True)
 
 
-def refine_permits(permits: DataFrame, geocodes: DataFrame) -> DataFrame:
+def refine_permits(permits: DataFrame, geocodes: DataFrame, interpolate: bool = False) -> DataFrame:
     """``permits`` with the outcome, candidates and answer's fields of ``resolve_addresses``.
 
     An address that resembles no known one is 'unmatched'. ``permits`` is read twice.
     """
     addresses = permits.withColumn("address", address_key("rdnwhladdr"))
+    resolved = resolve_addresses(addresses, geocodes, interpolate)
     return (
-        lookup(addresses, resolve_addresses(addresses, geocodes), ["address"])
+        lookup(addresses, resolved, ["address"])
         .fillna({"outcome": "unmatched", "candidates": 0})
-        .select(*permits.columns, "outcome", "candidates", "answer.*")
+        .select(*permits.columns, *resolved.drop("address", "answer").columns, "answer.*")
     )
 
 
@@ -117,15 +140,30 @@ def address_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def refinement_accuracy(spark: SparkSession, data_dir: str, within_m: float = 100.0) -> DataFrame:
+def address_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``address_refinement``, with unknown house numbers placed among the known ones of their road.
+
+    Those are estimates, the rougher the greater their ``number_gap``, which is null for all others.
+    """
+    permits = read_table(spark, data_dir, "permits").select("ledger_no", "rdnwhladdr")
+    located = refine_permits(permits, read_table(spark, data_dir, "geocodes"), interpolate=True)
+    return located.select("ledger_no", "outcome", "number_gap", "lat", "lng")
+
+
+@job
+def refinement_accuracy(
+    spark: SparkSession, data_dir: str, within_m: float = 100.0, interpolate: bool = False
+) -> DataFrame:
     """Per outcome of ``address_refinement``: how many permits it wins back, and how right it is.
 
     Permits with usable coordinates of their own are ``compared`` with their address's point;
     ``agreement`` is the share that lies within so many metres. The others are ``recovered``.
+    With ``interpolate``, the outcomes are those of ``address_interpolation``.
     """
     located = with_xy(with_permit_degrees(read_spread(spark, data_dir, "permits")))
     permits = materialize(located.selectExpr("rdnwhladdr", "x AS own_x", "y AS own_y"))
-    answered = with_xy(refine_permits(permits, read_table(spark, data_dir, "geocodes")), lon="lng")
+    geocodes = read_table(spark, data_dir, "geocodes")
+    answered = with_xy(refine_permits(permits, geocodes, interpolate), lon="lng")
     return (
         answered.withColumn("metres", F.expr("hypot(x - own_x, y - own_y)"))
         .groupBy("outcome")

@@ -6,8 +6,14 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from shopspan.operators.house_numbers import interpolate_houses
 from shopspan.operators.near_spellings import one_edit_away
-from shopspan.plans.geography.geocoding import address_refinement, geocode_recovery
+from shopspan.plans.geography.geocoding import (
+    address_interpolation,
+    address_refinement,
+    geocode_recovery,
+    refinement_accuracy,
+)
 from shopspan.sources.tables import small_frame
 from tests.support import assert_same_rows, land
 
@@ -75,3 +81,43 @@ def test_refining_recovers_what_the_refinement_finds(spark, data_dir, result):
     expected = found[found["ledger_no"].isin(plain["ledger_no"])][recovered.columns].dropna()
     assert_same_rows(recovered.dropna().distinct(), expected.itertuples(index=False))
     assert len(expected) > plain.dropna(subset="lat")["ledger_no"].nunique()
+
+
+def test_each_way_of_placing_a_house_by_hand(spark, tmp_path):
+    east = {"1": 127.1, "9-1": 127.4, "9-2": 127.6, "12": 128.0, "16": 129.0, "20": 0.0}
+    geocodes = [
+        {"address": f"가나로 {number}", "status": "OK", "geo_point": {"x": str(x), "y": "37"}}
+        | {"fetched_at": datetime(2020, 1, 1, tzinfo=UTC)}
+        for number, x in east.items()
+    ]
+    lost = ["가나로 3\n", "가나로 123456", "가나로 뒷문", "먼길 3", "3", None]
+    cases = {
+        "가나로 20": ("exact", None, 0.0),
+        "가다로 12": ("corrected", None, 128.0),
+        "가나로 9": ("same_plot", 0, 127.5),
+        "가나로 3, 2층": ("between", 2, 127.2),
+        "가나로 14-7": ("between", 2, 128.5),
+        "가나로 2": ("nearest", 1, 127.1),
+        "가나로 22": ("nearest", 6, 129.0),
+        **dict.fromkeys(lost, ("unmatched", None, None)),
+    }
+    land(tmp_path, "geocodes", geocodes)
+    permits = [{"ledger_no": number, "rdnwhladdr": text} for number, text in enumerate(cases)]
+    found = address_interpolation(spark, land(tmp_path, "permits", permits)).drop("lat")
+    assert_same_rows(found, [(number, *row) for number, row in enumerate(cases.values())])
+
+
+def test_a_road_with_a_million_addresses_is_placed_without_pairs(spark):
+    houses = spark.range(1_000_000).selectExpr("'대로' AS road", "int(id % 99992) AS house")
+    known = houses.where("house % 10 < 2").selectExpr("*", "house / 8 AS lat", "house % 2 AS lng")
+    found = interpolate_houses(houses, known).where("lat = house / 8 AND lng = house % 2")
+    assert dict(found.groupBy("outcome").count().collect()) == {
+        "same_plot": 20_000,
+        "between": 79_992,
+    }
+
+
+def test_interpolated_permits_lie_near_their_own_coordinates(spark, data_dir):
+    outcomes = refinement_accuracy(spark, data_dir, within_m=250, interpolate=True)
+    estimated = outcomes.where("outcome IN ('between', 'nearest')").collect()
+    assert len(estimated) == 2 and all(row.agreement > 0.85 for row in estimated)
