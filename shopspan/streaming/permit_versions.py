@@ -3,12 +3,17 @@
 The current versions are in Spark's state store, so a batch reads only the entries of its own
 permits. One entry holds the permits whose numbers differ in just the last three characters: offices
 number them in a row, and the milliseconds that each entry costs in Python are shared by up to a
-thousand.
+thousand. That cost grows with the columns, so an entry's versions travel as one JSON text.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,36 +27,42 @@ ship_with_tasks(__name__)
 # The permit, then the two fields that order its versions, then what the version says.
 _VERSION = "mgtno string, changed long, ledger_no long, x string, y string, closed int"
 _FIELDS = [field.split()[0] for field in _VERSION.split(", ")]
-_CHANGE_COLUMNS = pd.Index([*_FIELDS, "sign"])
+_CHANGE_FIELDS = [*_FIELDS, "sign"]
+_CHANGES = pd.Index(["changes"])
 _NEVER_CHANGED = -(2**63)
-_SERIES = "left(mgtno, length(mgtno) - 3)"
+_SERIAL_CHARACTERS = 3
 
-Versions = dict[str, tuple]
+Versions = dict[str, Sequence]
 
 
-def _latest(known: Versions, frames: Iterable[pd.DataFrame]) -> Versions:
+def _latest(known: Versions, versions: Iterable[Sequence]) -> Versions:
     latest = dict(known)
-    for frame in frames:
-        for version in map(tuple, frame.to_numpy(object)[:, : len(_FIELDS)].tolist()):
-            if version[:3] > latest.get(version[0], ())[:3]:
-                latest[version[0]] = version
+    for version in versions:
+        if version[1:3] > latest.setdefault(version[0], version)[1:3]:
+            latest[version[0]] = version
     return latest
 
 
-def _thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per permit and Arrow batch, so that a hot permit is small before it is shuffled."""
-    for frame in frames:
-        yield pd.DataFrame(_latest({}, [frame]).values(), columns=_FIELDS)
+def _by_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per series and Arrow batch, so that a hot permit is small before it is shuffled."""
+    for batch in filter(len, batches):
+        series = defaultdict(list)
+        for number, version in _latest({}, zip(*batch.to_pydict().values())).items():
+            series[number[:-_SERIAL_CHARACTERS]].append(version)
+        texts = [json.dumps(versions) for versions in series.values()]
+        yield pa.record_batch({"series": list(series), "versions": texts})
 
 
 def _changes(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = {version[0]: tuple(version) for version in state.get[0]} if state.exists else {}
-    after = _latest(before, frames)
+    before = {version[0]: version for version in json.loads(state.get[0])} if state.exists else {}
+    texts = (text for frame in frames for text in frame["versions"])
+    after = _latest(before, chain.from_iterable(map(json.loads, texts)))
     if changed := [number for number in after if after[number] is not before.get(number)]:
-        state.update((list(after.values()),))
+        state.update((json.dumps(list(after.values())),))
         rows = [(*before[number], -1) for number in changed if number in before]
         rows += [(*after[number], 1) for number in changed]
-        yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
+        text = json.dumps([dict(zip(_CHANGE_FIELDS, row)) for row in rows])
+        yield pd.DataFrame(np.array([[text]], object), columns=_CHANGES, dtype=object)
 
 
 def version_changes(ledger: DataFrame) -> DataFrame:
@@ -60,18 +71,15 @@ def version_changes(ledger: DataFrame) -> DataFrame:
     versions = ledger.where(HAS_PERMIT_NUMBER).withColumns(
         {"changed": changed, "closed": permit_is_closed()}
     )
+    strict = {"mode": "FAILFAST"}
     return (
         versions.select(_FIELDS)
-        .mapInPandas(_thinned, _VERSION)
-        .withColumn("series", F.expr(_SERIES))
+        .mapInArrow(_by_series, "series string, versions string")
         .groupBy("series")
         .applyInPandasWithState(
-            _changes,
-            f"{_VERSION}, sign int",
-            f"versions array<struct<{_VERSION}>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
+            _changes, "changes string", "versions string", "append", GroupStateTimeout.NoTimeout
         )
+        .select(F.inline(F.from_json("changes", f"array<struct<{_VERSION}, sign int>>", strict)))
         .withColumn("updatedt", F.timestamp_micros(F.nullif("changed", F.lit(_NEVER_CHANGED))))
         .drop("changed")
     )
