@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopspan.execution import ship_with_tasks
+from shopspan.functions.normal import log_tail, log_tails
 
 ship_with_tasks(__name__)
 
@@ -51,7 +52,21 @@ class LogLogistic:
         return log_survival, log_density, 2 * np.exp(log_survival) - 1, -2 * np.exp(log_density)
 
 
-DISTRIBUTIONS = {"weibull": Weibull, "loglogistic": LogLogistic}
+class LogNormal:
+    """Like ``LogLogistic``, but with fewer very short and very long lives."""
+
+    median_pace = 0.0
+
+    @staticmethod
+    def hazard_until(pace: Column) -> Column:
+        return -log_tail(pace)
+
+    @staticmethod
+    def curves(pace: np.ndarray) -> tuple[np.ndarray, ...]:
+        return log_tails(pace), -(pace**2 + math.log(math.tau)) / 2, -pace, -np.ones_like(pace)
+
+
+DISTRIBUTIONS = {"weibull": Weibull, "loglogistic": LogLogistic, "lognormal": LogNormal}
 
 
 def expansion(distribution: str, parameters: np.ndarray, lives: np.ndarray) -> np.ndarray:
@@ -65,6 +80,19 @@ def expansion(distribution: str, parameters: np.ndarray, lives: np.ndarray) -> n
         return _expansion(DISTRIBUTIONS[distribution].curves, parameters, lives)
 
 
+def entered_expansion(distribution: str, parameters: np.ndarray, lives: np.ndarray) -> np.ndarray:
+    """``expansion`` of lives that start with one more number: the age at which they came into view.
+
+    Each is seen only because it lasted that long, so its chance is divided by the chance of that.
+    """
+    late = lives[lives[:, 0] > 0]
+    until_entry = np.column_stack([late[:, 0], np.full(len(late), np.inf), late[:, 3:]])
+    whole = expansion(distribution, parameters, lives[:, 1:])
+    if not len(late) or not np.isfinite(whole).all():
+        return whole
+    return whole - expansion(distribution, parameters, until_entry)
+
+
 def _expansion(curves: Callable, parameters: np.ndarray, lives: np.ndarray) -> np.ndarray:
     shape, lower, upper, terms = parameters[0], lives[:, 0], lives[:, 1], lives[:, 2:]
     is_exact = upper <= lower * (1 + _NARROWEST)

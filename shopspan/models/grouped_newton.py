@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, ship_with_tasks
 from shopspan.jobs import log
-from shopspan.models.bounded_likelihood import expansion
+from shopspan.models.bounded_likelihood import entered_expansion
 from shopspan.operators.lookup import Lookup
 
 ship_with_tasks(__name__)
@@ -64,12 +64,15 @@ class Maximum:
     """The ``shared`` parameters, a table of each type's ``own``, and the value that they reach.
 
     ``curvature`` is the negated Hessian in the shared parameters, with the types' own following.
+    How they follow is each type's ``response``, and ``spread`` is the inverse of its own block.
+    ``volume`` is the logarithm of the share of their priors that the data leave to the types.
     """
 
     shared: np.ndarray
     types: DataFrame
     value: float
     curvature: np.ndarray
+    volume: float
 
     def standard_error(self, weights: np.ndarray) -> float | None:
         """Of a weighted sum of the shared parameters; none if the data say nothing about it."""
@@ -93,9 +96,9 @@ class PenalisedLikelihood:
         for block in (block for batch in batches for block in batch.to_pylist()):
             parameters = shared.copy()
             parameters[1 : 1 + len(self.own_penalty)] += block["own"]
-            lives = np.frombuffer(block.pop("lives")).reshape(-1, len(shared) + 1)
+            lives = np.frombuffer(block.pop("lives")).reshape(-1, len(shared) + 2)
             total = totals.setdefault(block[TYPE], block | {"sums": 0})
-            total["sums"] += expansion(self.distribution, parameters, lives).ravel()
+            total["sums"] += entered_expansion(self.distribution, parameters, lives).ravel()
             if len(totals) == _TYPES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(list(totals.values()), _SUMS)
                 totals.clear()
@@ -109,27 +112,38 @@ class PenalisedLikelihood:
         sums[0, 0] -= own @ self.own_penalty @ own / 2
         pull = sums[mine].copy()
         pull[:, 0] -= self.own_penalty @ own
-        response = np.full_like(pull, np.nan)
+        spread, volume = np.full_like(self.own_penalty, np.nan), np.float64(np.nan)
         if np.isfinite(sums).all():
-            response = np.linalg.pinv(sums[mine, mine] + self.own_penalty, hermitian=True) @ pull
-        rest = sums - pull.T @ response
-        solved = {"response": response, "value": sums[0, 0], "rest": rest.ravel()}
+            spread = np.linalg.pinv(sums[mine, mine] + self.own_penalty, hermitian=True)
+            volume = np.linalg.slogdet(spread @ self.own_penalty)[1] / 2
+        response = spread @ pull
+        solved = {"response": response, "spread": spread, "volume": volume, "value": sums[0, 0]}
+        solved["rest"] = (sums - pull.T @ response).ravel()
         kept = {name: parts[name][:1] for name in (TYPE, "own")}
         return pa.table(kept | {name: [numbers.tolist()] for name, numbers in solved.items()})
 
 
 def _evaluate(likelihood: PenalisedLikelihood, blocks: DataFrame, shared: np.ndarray) -> Lookup:
     key, numbers = f"{TYPE} string, own array<double>", "array<double>"
+    matrices = f"response array<{numbers}>, spread array<{numbers}>"
     solved = (
         blocks.mapInArrow(partial(likelihood.sum_task, shared), f"{key}, sums {numbers}")
         .groupBy(TYPE)
         .applyInArrow(
             lambda parts: likelihood.solve_type(parts),
-            f"{key}, response array<{numbers}>, value double, rest {numbers}",
+            f"{key}, {matrices}, volume double, value double, rest {numbers}",
         )
     )
     rest = ", ".join(f"sum(rest[{i}])" for i in range((len(shared) + 1) ** 2))
-    return Lookup(solved, value=F.sum("value"), rest=F.expr(f"array({rest})"))
+    totals = {name: F.sum(name) for name in ("value", "volume")}
+    return Lookup(solved, **totals, rest=F.expr(f"array({rest})"))
+
+
+def _uphill_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Newton's step, turned round along any axis on which late entries make the likelihood convex."""
+    bends, axes = np.linalg.eigh(curvature)
+    is_informed = abs(bends) > _FLAT * abs(bends).max()
+    return axes[:, is_informed] @ (gradient @ axes[:, is_informed] / abs(bends[is_informed]))
 
 
 def _moved(shared_step: np.ndarray, share: float = 1.0) -> Column:
@@ -144,8 +158,9 @@ def maximise(
 ) -> Maximum:
     """Climb from ``start``, which is also what the shared penalty pulls toward.
 
-    ``lives`` has ``count`` rows of a type and an array ``life``: two bounds and the terms. A step
-    that does not climb is halved. Directions in which the data say nothing are left alone.
+    ``lives`` has ``count`` rows of a type and an array ``life``: the age of entry, two bounds and
+    the terms. A step that does not climb is halved. Directions in which the data say nothing are
+    left alone.
     """
     blocks = materialize(lives.mapInArrow(_packed, f"{TYPE} string, lives binary"))
     trial = blocks.withColumn("own", F.array_repeat(F.lit(0.0), len(likelihood.own_penalty)))
@@ -159,14 +174,15 @@ def maximise(
         if np.isfinite(rest).all() and value >= best - 1e-12 * abs(best):
             types, shared, share, best = evaluated, start + offset, 1.0, value
             gradient, curvature = rest[0, 1:] - penalty @ offset, rest[1:, 1:] + penalty
-            step = np.linalg.lstsq(curvature, gradient, rcond=_FLAT)[0]
+            step = _uphill_step(curvature, gradient)
             gain = (evaluated.totals["value"] - rest[0, 0] + gradient @ step) / 2
             if gain < _GAIN_TOLERANCE * count:
-                own = types.table.select(TYPE, _moved(step))
-                return Maximum(shared + step, own, best + gain, curvature)
+                own = types.table.select(TYPE, _moved(step), "response", "spread")
+                return Maximum(shared + step, own, best + gain, curvature, types.totals["volume"])
         else:
             share /= 2
         trial = types.join(blocks, [TYPE], null_safe=True)
         trial = trial.select(TYPE, "lives", _moved(step, share))
     log.warning("the likelihood still rose after %d passes; it may have no maximum", _MAX_PASSES)
-    return Maximum(shared, types.table.select(TYPE, "own"), best, curvature)
+    own = types.table.select(TYPE, "own", "response", "spread")
+    return Maximum(shared, own, best, curvature, types.totals["volume"])

@@ -2,6 +2,7 @@
 
 Equal bounds are an exact life, an infinite upper bound is a shop that still trades, a lower bound
 of 0 is one that closed on an unknown day, and any other pair is a closure between two sightings.
+A life may also come into view late, or be one stretch of a longer one whose features change.
 """
 
 import json
@@ -9,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, field
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +38,8 @@ _TYPE_SCHEMA = f"{TYPE} string, own array<double>"
 _TYPE_PRECISION, _SHAPE_PRECISION = 2.0, 1.0
 _CURVE_POINTS = 17
 
-_IS_VALID = "0 <= y_lower AND y_lower <= y_upper AND y_lower < double('inf') AND 0 < y_upper"
+_IS_VALID = """0 <= y_entry AND y_entry <= y_lower AND y_lower <= y_upper
+    AND y_lower < double('inf') AND y_entry < y_upper"""
 _HAS_CLOSED = "y_upper < double('inf')"
 
 
@@ -74,6 +77,10 @@ class LifetimeModel(MedianModel):
         pace = DISTRIBUTIONS[self.distribution].median_pace
         return math.exp((pace - self.coefficients[0]) / self.shape) if self.is_fitted else None
 
+    def terms(self) -> Column:
+        """The array of a row's terms, one for each of ``coefficients``."""
+        return F.expr(f"array({', '.join(_terms(self.effects))})")
+
     def with_factors(self, rows: DataFrame) -> DataFrame:
         def stretch(start: int, size: int, pace: float) -> Column:
             arrays = ("_terms", sql_array(self.coefficients), "own")
@@ -89,7 +96,7 @@ class LifetimeModel(MedianModel):
         median = stretch(1, sum(sizes), DISTRIBUTIONS[self.distribution].median_pace)
         return (
             self.types.join(rows, [TYPE], null_safe=True)
-            .withColumn("_terms", F.expr(f"array({', '.join(_terms(self.effects))})"))
+            .withColumn("_terms", self.terms())
             .select(*rows.columns, *factors, median.alias("survival_months"))
         )
 
@@ -104,6 +111,11 @@ class LifetimeModel(MedianModel):
 
         The other features are held at their typical value.
         """
+        predicted = self.along_effects(self.types.table.select(TYPE))
+        return predicted.select(TYPE, "feature", "value", "survival_months")
+
+    def along_effects(self, types: DataFrame) -> DataFrame:
+        """Each row of ``types`` at every point of the ``effect_curves``, with its factors."""
         points = []
         for varied in self.effects:
             for place in np.unique(np.linspace(varied.low, varied.high, _CURVE_POINTS)):
@@ -112,8 +124,7 @@ class LifetimeModel(MedianModel):
                 points.append(f"'{varied.feature}', {values}")
         names = ", ".join(f"`{effect.feature}`" for effect in self.effects)
         grid = f"stack({len(points)}, {', '.join(points)}) AS (feature, value, {names})"
-        predicted = self.with_factors(self.types.table.selectExpr(TYPE, grid))
-        return predicted.select(TYPE, "feature", "value", "survival_months")
+        return self.with_factors(types.selectExpr("*", grid))
 
     def save(self, path: str) -> None:
         """Publish the parameters together with the business types."""
@@ -136,6 +147,20 @@ class LifetimeModel(MedianModel):
         return cls(**parameters, types=Lookup(types))
 
 
+class LifetimeFit(NamedTuple):
+    """A model with the ``maximum`` at which it was found, which is none without any closure."""
+
+    model: LifetimeModel
+    maximum: Maximum | None
+
+    @property
+    def log_evidence(self) -> float:
+        """Laplace's marginal likelihood of a curved fit, up to a term that pooling leaves alone."""
+        if (best := self.maximum) is None:
+            return 0.0
+        return float(best.value + best.volume - np.linalg.slogdet(best.curvature)[1] / 2)
+
+
 def load_model(spark: SparkSession, path: str) -> MedianModel:
     """Whichever kind of survival model was saved at ``path``."""
     parameters = json.loads(files.read_text(spark, f"{current(spark, path)}/parameters.json"))
@@ -155,28 +180,40 @@ def _estimates(best: Maximum, effects: Sequence[Line]) -> dict[str, dict[str, fl
     }
 
 
-def fit_lifetime_model(
+def fit_lifetimes(
     shops: DataFrame,
     features: Sequence[str] = LOCATION_FEATURES,
     distribution: str = "weibull",
     curved: bool = False,
-) -> LifetimeModel:
+    pooling: float = 1.0,
+    entry: str | None = None,
+) -> LifetimeFit:
     """Fit to the bounds ``y_lower`` and ``y_upper`` in months, by ``business_type`` and features.
 
     The features are never negative. By default this is plain maximum likelihood, with a constant
     per type and a ``Line`` per feature; each type then needs closures of its own. With ``curved``,
     each feature gets a ``Curve`` that may differ by type, and penalties keep rare types near the
-    average. Bounds that are missing, negative or in the wrong order are refused.
+    average; ``pooling`` multiplies those on the types' own curves. Bounds that are missing, negative
+    or in the wrong order are refused.
+
+    ``entry`` names a column with the age from which each row was watched. Only under the Weibull
+    distribution do features scale the risk alike at every age, so only that one takes it.
     """
     if distribution not in DISTRIBUTIONS:
         raise ValueError(f"the distribution must be one of {', '.join(DISTRIBUTIONS)}")
+    if entry and distribution != "weibull":
+        raise ValueError("ages of entry need the Weibull distribution")
+    if not pooling > 0:
+        raise ValueError("pooling must be positive")
+    ages = {"y_entry": F.col(entry) if entry else F.lit(0)}
+    ages |= {name: F.col(name) for name in ("y_lower", "y_upper")}
     extent = "array(min({0}), avg({0}), max({0}))"
     shops, seen = measure(
-        shops.select(TYPE, *(F.col(y).cast("double") for y in ("y_lower", "y_upper")), *features),
+        shops.select(TYPE, *(age.cast("double").alias(y) for y, age in ages.items()), *features),
         _lives=F.count("*"),
         _valid=F.expr(f"count_if({_IS_VALID} AND NOT isnan(y_upper))"),
         _closures=F.expr(f"count_if({_HAS_CLOSED})"),
-        _months=F.expr(f"sum(if({_HAS_CLOSED}, (y_lower + y_upper) / 2, y_lower))"),
+        _months=F.expr(f"sum(if({_HAS_CLOSED}, (y_lower + y_upper) / 2, y_lower) - y_entry)"),
         **{name: F.expr(extent.format(f"log1p(`{name}`)")) for name in features},
     )
     if seen["_valid"] < seen["_lives"]:
@@ -185,15 +222,21 @@ def fit_lifetime_model(
     effects = [kind(name, *(value or 0.0 for value in seen[name])) for name in features]
     if not seen["_closures"]:
         no_types = Lookup(empty_frame(shops.sparkSession, _TYPE_SCHEMA))
-        return LifetimeModel(distribution, effects, None, [0.0], None, no_types)
+        return LifetimeFit(LifetimeModel(distribution, effects, None, [0.0], None, no_types), None)
 
     shared = [np.diag([curved * _SHAPE_PRECISION, 0]), *(one.shared_penalty() for one in effects)]
-    own = [np.diag([curved * _TYPE_PRECISION]), *(one.own_penalty() for one in effects)]
+    own = [np.diag([curved * _TYPE_PRECISION]), *(pooling * one.own_penalty() for one in effects)]
     likelihood = PenalisedLikelihood(distribution, block_diagonal(*shared), block_diagonal(*own))
     constant_hazard = np.zeros(len(likelihood.shared_penalty))
     constant_hazard[:2] = 1, math.log(seen["_closures"] / seen["_months"])
-    lives = shops.selectExpr(TYPE, f"array(y_lower, y_upper, {', '.join(_terms(effects))}) AS life")
+    lives = shops.selectExpr(TYPE, f"array({', '.join([*ages, *_terms(effects)])}) AS life")
     best = maximise(likelihood, lives, constant_hazard, seen["_lives"])
     shape, *coefficients = best.shared.tolist()
-    learned = float(best.value), Lookup(best.types), _estimates(best, [] if curved else effects)
-    return LifetimeModel(distribution, effects, shape, coefficients, *learned)
+    types, straight = Lookup(best.types.select(TYPE, "own")), [] if curved else effects
+    learned = shape, coefficients, float(best.value), types, _estimates(best, straight)
+    return LifetimeFit(LifetimeModel(distribution, effects, *learned), best)
+
+
+def fit_lifetime_model(shops: DataFrame, *options, **named_options) -> LifetimeModel:
+    """Just the model of ``fit_lifetimes``."""
+    return fit_lifetimes(shops, *options, **named_options).model

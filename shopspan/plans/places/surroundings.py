@@ -69,36 +69,49 @@ def with_subway_distance(points: DataFrame, poi: DataFrame) -> DataFrame:
     return with_nearest_distances(points, poi, "poi_type", {"dist_nearest_subway": SUBWAY})
 
 
-def subway_on_opening_day(stores: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``dist_nearest_subway`` as it was on each store's ``open_date``, from ``poi_periods``."""
+def subway_on_day(stores: DataFrame, periods: DataFrame, day: str = "open_date") -> DataFrame:
+    """Add ``dist_nearest_subway`` as it was on each row's ``day``, from ``poi_periods``."""
     stations = periods.where(F.col("poi_type") == SUBWAY)
-    return with_distance_in_service(stores, stations, "open_date", "dist_nearest_subway")
+    return with_distance_in_service(stores, stations, day, "dist_nearest_subway")
 
 
-def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
-    """Add the nearby stores of the same type that were ``trading`` or had ``closed_before``.
-
-    Each store is two dated events: it starts trading, and it moves from trading to closed. The
-    sum of the events up to a day is the state on that day, and nothing later can leak in.
-    """
-    stores = stores.where("open_date IS NOT NULL").withColumns(
+def _with_days(stores: DataFrame) -> DataFrame:
+    """The dated stores with the numbers of the ``day`` they opened and the one they were ``gone``."""
+    return stores.where("open_date IS NOT NULL").withColumns(
         {
             "day": F.unix_date("open_date"),
             "gone": F.expr("unix_date(if(close_date < open_date, open_date, close_date))"),
         }
     )
+
+
+def _history_counter(stores: DataFrame, counts: dict[str, Within]) -> RadiusCounter:
+    """A counter of the stores of a type that were ``trading`` on, or ``closed_before``, a ``day``.
+
+    Each store is two dated events: it starts trading, and it moves from trading to closed. The
+    sum of the events up to a day is the state on that day, and nothing later can leak in.
+    """
     both_events = "stack(2, day, 1, 0, gone, -1, 1) AS (day, trading, closed_before)"
-    events = stores.selectExpr("business_type", "x", "y", both_events)
+    events = _with_days(stores).selectExpr("business_type", "x", "y", both_events)
+    return RadiusCounter(events, counts, kind="business_type", day="day")
+
+
+def rivals_on_opening_day(stores: DataFrame, metres: float = 500) -> DataFrame:
+    """Add the nearby stores of the same type that were ``trading`` or had ``closed_before``."""
     never_traded = F.col("gone").eqNullSafe(F.col("day"))
     own_state = {"trading": ~never_traded, "closed_before": never_traded}
-
-    counts = {state: Within(metres, state) for state in own_state}
+    counter = _history_counter(stores, {state: Within(metres, state) for state in own_state})
     others = {
         state: F.when(is_own, _without_self(state)).otherwise(F.col(state))
         for state, is_own in own_state.items()
     }
-    counted = RadiusCounter(events, counts, kind="business_type", day="day").count(stores)
-    return counted.withColumns(others).drop("day", "gone")
+    return counter.count(_with_days(stores)).withColumns(others).drop("day", "gone")
+
+
+def trading_rivals(moments: DataFrame, stores: DataFrame, day: str) -> DataFrame:
+    """Add ``trading_500m`` to rows that each show one of ``stores`` on a ``day`` that it traded."""
+    counter = _history_counter(stores, {"trading_500m": Within(500, "trading")})
+    return with_competitors(moments.withColumn("day", F.unix_date(day)), counter).drop("day")
 
 
 def with_surroundings(stores: DataFrame, poi: DataFrame) -> DataFrame:
@@ -156,7 +169,7 @@ def subway_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     Every placed store with an opening date has a row. The distance is null if there was no station.
     """
     stores = placed_stores(spark, data_dir, "open_date").where("open_date IS NOT NULL")
-    return subway_on_opening_day(stores, poi_periods(spark, data_dir)).drop("x", "y")
+    return subway_on_day(stores, poi_periods(spark, data_dir)).drop("x", "y")
 
 
 @job

@@ -17,7 +17,7 @@ from shopspan.plans.places.surroundings import (
     placed_poi,
     poi_periods,
     rivals_on_opening_day,
-    subway_on_opening_day,
+    subway_on_day,
     with_subway_distance,
 )
 from shopspan.plans.survival.labels import opened_from, with_labels
@@ -106,7 +106,7 @@ def point_in_time_backtest(
     """
     shops = rivals_on_opening_day(dated_shops(spark, data_dir))
     if dated_stations:
-        shops = subway_on_opening_day(shops, poi_periods(spark, data_dir))
+        shops = subway_on_day(shops, poi_periods(spark, data_dir))
     else:
         shops = with_subway_distance(shops, placed_poi(spark, data_dir))
     shops = materialize(with_labels(shops.withColumnRenamed("trading", "cnt_competitor_500m")))

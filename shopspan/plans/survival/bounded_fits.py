@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopspan.execution import materialize, measure, side_by_side
 from shopspan.jobs import Output, job
+from shopspan.models.effect_bands import effect_bands, fit_each_pooling
 from shopspan.models.lifetime import LifetimeModel, fit_lifetime_model
 from shopspan.models.shapley import explain
 from shopspan.models.survival import FEATURES, MedianModel, fit_survival_model
@@ -143,6 +144,30 @@ def nonlinear_request_explanations(
     return explain(model, sites, shops).select("request_id", "feature", "business_type", *figures)
 
 
+@job
+def survival_effect_bands(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    distribution: str = "loglogistic",
+    level: float = 0.95,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Each type's curved effects with uncertainty bands, from the saved ``model`` that pools best.
+
+    The shops decide how far the types' curves may differ from the shared ones; the report
+    ``pooling`` has the log evidence for each strength, the chosen one first. A bend that a straight
+    line could follow within the band may be noise. Without any closure there are no rows.
+    """
+    output = Output(spark, "survival_effect_bands", out_dir)
+    shops = City.read(spark, data_dir).training_shops(as_of, more=["close_date"])
+    fits = fit_each_pooling(with_honest_bounds(shops), distribution)
+    output.report("pooling", {pooling: fit.log_evidence for pooling, fit in fits.items()})
+    best = next(iter(fits.values()))
+    best.model.save(output.path("model"))
+    return effect_bands(best, level)
+
+
 def _backtest_scores(model: MedianModel, weighted: DataFrame) -> tuple[float | None, ...]:
     """The concordance and the Brier scores on later shops from ``with_censoring_weights``."""
     months = F.col("months")

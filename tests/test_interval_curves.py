@@ -112,4 +112,4 @@ def test_a_ledger_without_closures(spark, tmp_path, count):
     permit = {"trdstatenm": "영업", "apvpermymd": "20200101"}
     tables = land(tmp_path, "permits", [permit | {"mgtno": str(n)} for n in range(count)])
     curves = interval_survival_curves(spark, tables, months=[12]).collect()
-    assert curves == [(None, 12, 2, 1.0, None, None)][:count]
+    assert curves == [(None, 12, 2, 1.0, None, None, None)][:count]

@@ -78,6 +78,7 @@ def test_job_matches_its_statement(running, tables, name):
     "name",
     [
         "address_geocoding",
+        "address_interpolation",
         "address_refinement",
         "competitors_at_opening",
         "masked_sales_fill",
@@ -88,6 +89,7 @@ def test_job_matches_its_statement(running, tables, name):
         "request_features",
         "store_districts",
         "store_living_pop",
+        "store_year_episodes",
         "subway_at_opening",
         "viewport_lookup",
     ],

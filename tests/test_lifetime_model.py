@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shopspan.functions.normal import log_tail, log_tails
 from shopspan.models import grouped_newton
 from shopspan.models.bounded_likelihood import DISTRIBUTIONS, expansion
 from shopspan.models.lifetime import LifetimeModel, fit_lifetime_model
@@ -22,7 +24,16 @@ FEATURES = "business_type string, cnt_competitor_500m bigint, dist_nearest_subwa
 BOUNDED = f"{FEATURES}, y_lower double, y_upper double"
 SCALES = {"cafe": 30.0, "bar": 60.0, None: 45.0}
 SHAPE = 1.4
-SURVIVAL = {"weibull": lambda odds: np.exp(-odds), "loglogistic": lambda odds: 1 / (1 + odds)}
+SURVIVAL = {
+    "weibull": lambda odds: np.exp(-odds),
+    "loglogistic": lambda odds: 1 / (1 + odds),
+    "lognormal": lambda odds: np.vectorize(math.erfc)(np.log(odds) / math.sqrt(2)) / 2,
+}
+DENSITY = {
+    "weibull": lambda odds: odds * np.exp(-odds),
+    "loglogistic": lambda odds: odds / (1 + odds) ** 2,
+    "lognormal": lambda odds: np.exp(-(np.log(odds) ** 2) / 2) / math.sqrt(math.tau),
+}
 
 
 def _simulate(count, effect):
@@ -58,8 +69,8 @@ def _log_likelihood(distribution, lower, upper, scale, shape):
     survival = SURVIVAL[distribution]
     start, end = (lower / scale) ** shape, (upper / scale) ** shape
     with np.errstate(all="ignore"):
-        density = shape / lower * start * survival(start) ** (1 + (distribution != "weibull"))
-    return np.log(np.where(lower == upper, density, survival(start) - survival(end))).sum()
+        density = shape / lower * DENSITY[distribution](start)
+        return np.log(np.where(lower == upper, density, survival(start) - survival(end))).sum()
 
 
 @pytest.mark.parametrize("distribution", DISTRIBUTIONS)
@@ -87,6 +98,30 @@ def test_planted_parameters_are_recovered_from_intervals_alone(spark, no_broadca
     assert np.allclose(rows["survival_months"], rows["scale"] * math.log(2) ** (1 / SHAPE), 0.04)
 
 
+def test_the_normal_tail_holds_far_beyond_the_range_of_doubles(spark):
+    z = np.append(np.linspace(-30, 30, 241), [1e3, math.inf, -math.inf])
+    tails = [math.erfc(abs(value) / math.sqrt(2)) / 2 for value in z[:-3]]
+    far_out = -5e5 - math.log(1e3 * math.sqrt(math.tau)) - 1e-6
+    near = np.where(z[:-3] >= 0, np.log(tails), np.log1p(-np.array(tails)))
+    expected = pytest.approx([*near, far_out, -math.inf, 0], rel=1e-11, abs=0)
+    assert log_tails(z) == expected
+    in_sql = small_frame(spark, [(value,) for value in z.tolist()], "z double")
+    assert [tail for (tail,) in in_sql.select(log_tail(F.col("z"))).collect()] == expected
+
+
+def test_lognormal_lives_are_recovered_from_intervals(spark):
+    shops = _simulate(20_000, _straight)
+    life = shops["scale"] * np.random.default_rng(1).lognormal(0, 1 / SHAPE, len(shops))
+    shops["y_lower"] = (life // 12 * 12).clip(upper=96)
+    shops["y_upper"] = (shops["y_lower"] + 12).where(life < 96, math.inf)
+    model = fit_lifetime_model(_frame(spark, shops), distribution="lognormal")
+    assert model.shape == pytest.approx(SHAPE, rel=0.02)
+    rows = model.predict(_frame(spark, shops[:200])).toPandas()
+    assert np.allclose(rows["survival_months"], rows["scale"], 0.04)
+    expected = SURVIVAL["lognormal"]((36 / rows["survival_months"]) ** model.shape)
+    assert np.allclose(rows["survival_probability_3y"], expected, 1e-10)
+
+
 def test_exact_lives_give_the_model_of_durations_and_events(spark):
     shops = _frame(spark, _censored(_simulate(9_000, _straight), 50))
     on_bounds, on_events = fit_lifetime_model(shops), fit_survival_model(shops)
