@@ -140,7 +140,7 @@ def _evaluate(likelihood: PenalisedLikelihood, blocks: DataFrame, shared: np.nda
 
 
 def _uphill_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Newton's step, turned round along any axis on which late entries make the likelihood convex."""
+    """Newton's step, reversed along any axis on which late entries make the likelihood convex."""
     bends, axes = np.linalg.eigh(curvature)
     is_informed = abs(bends) > _FLAT * abs(bends).max()
     return axes[:, is_informed] @ (gradient @ axes[:, is_informed] / abs(bends[is_informed]))

@@ -193,8 +193,8 @@ def fit_lifetimes(
     The features are never negative. By default this is plain maximum likelihood, with a constant
     per type and a ``Line`` per feature; each type then needs closures of its own. With ``curved``,
     each feature gets a ``Curve`` that may differ by type, and penalties keep rare types near the
-    average; ``pooling`` multiplies those on the types' own curves. Bounds that are missing, negative
-    or in the wrong order are refused.
+    average; ``pooling`` multiplies those on the types' own curves. Bounds that are missing,
+    negative or in the wrong order are refused.
 
     ``entry`` names a column with the age from which each row was watched. Only under the Weibull
     distribution do features scale the risk alike at every age, so only that one takes it.

@@ -74,7 +74,7 @@ def resolve_addresses(
     The outcome is 'exact' if the geocoder answered that very address, else 'refined' if it answered
     one with the same ``refined_address``. An address on an unknown road is 'corrected' if just one
     known address has its number and a road one edit away, and 'ambiguous' if several have. With
-    ``interpolate``, one on a known road gets the outcome and ``number_gap`` of ``interpolate_houses``.
+    ``interpolate``, one on a known road is placed by ``interpolate_houses``.
     """
     asked, answers = side_by_side(
         addresses.sparkSession,

@@ -76,7 +76,7 @@ def subway_on_day(stores: DataFrame, periods: DataFrame, day: str = "open_date")
 
 
 def _with_days(stores: DataFrame) -> DataFrame:
-    """The dated stores with the numbers of the ``day`` they opened and the one they were ``gone``."""
+    """Dated stores with the ``day`` they opened and the one they were ``gone``, as numbers."""
     return stores.where("open_date IS NOT NULL").withColumns(
         {
             "day": F.unix_date("open_date"),

@@ -60,7 +60,8 @@ def test_the_planted_effect_of_changing_rivals_is_recovered(spark):
 
 
 @pytest.mark.parametrize(
-    ("entry", "distribution"), [(3, "weibull"), (-1, "weibull"), (None, "weibull"), (1, "lognormal")]
+    ("entry", "distribution"),
+    [(3, "weibull"), (-1, "weibull"), (None, "weibull"), (1, "lognormal")],
 )
 def test_impossible_entries_are_refused(spark, entry, distribution):
     schema = "business_type string, entry int, y_lower int, y_upper int"
