@@ -4,13 +4,18 @@ A chunk's first and last tokens may be wrong, since it starts and ends anywhere.
 forgets everything at a word boundary. So if two neighbouring chunks have such a boundary in common,
 with the same offsets and ids on both sides and clear of both cuts, the second is right from there
 on if the first was right up to there. The first chunk starts right, and so by induction a document
-whose chunks are all spliced has the tokens of its whole text. Any other document is cut again with
-wider overlaps, which at the worst ends with a single chunk.
+whose chunks are all spliced has the tokens of its whole text.
+
+An overlap without such a boundary is widened, and swallows any others that it comes near. Only the
+chunks that this changes are encoded again, so one long word costs a huge document little. Every
+splice is then proven anew. At the worst, the rest of a text ends up as a single chunk.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,10 +33,18 @@ OVERLAP_CHARS = 256
 _WIDENING = 8
 _MIN_OVERLAPS_PER_CHUNK = 4
 _DOCUMENT = ("doc_id", "digest", "n_bytes")
-_KEY = "doc_id long, digest binary, n_bytes long, start long"
+_SPAN = ("start", "end", "head_chars", "tail_chars")
+_KEY = "doc_id long, digest binary, n_bytes long, " + ", ".join(f"{name} long" for name in _SPAN)
 _BOUNDARIES = pa.map_(pa.string(), pa.int64())
 
 
+class Seam(NamedTuple):
+    """The characters that two neighbouring chunks share."""
+
+    start: int
+    end: int
+
+
 @dataclass(frozen=True)
 class Chunking:
     """Chunks of ``size`` characters, of which the last ``overlap`` are also in the next one."""
@@ -42,9 +55,29 @@ class Chunking:
     def starts(self, length: int) -> range:
         return range(0, max(length - self.overlap, 1), self.size - self.overlap)
 
-    def widened(self) -> "Chunking":
-        overlap = self.overlap * _WIDENING
-        return Chunking(max(self.size, overlap * _MIN_OVERLAPS_PER_CHUNK), overlap)
+    def seams(self, length: int) -> list[Seam]:
+        return [Seam(start, start + self.overlap) for start in self.starts(length)[1:]]
+
+
+def widened_seams(holds: Mapping[Seam, bool], overlap: int, length: int) -> Iterator[Seam]:
+    """A text's seams once those that did not hold are ``overlap`` characters wide."""
+    clear_from = 0
+    for seam in sorted(holds):
+        if seam.start < clear_from:
+            continue
+        width = seam.end - seam.start if holds[seam] else overlap
+        if seam.start + width >= length:
+            return
+        yield Seam(seam.start, seam.start + width)
+        clear_from = seam.start + width * (_MIN_OVERLAPS_PER_CHUNK - 1)
+
+
+def _spans(seams: Iterable[Seam], length: int) -> list[tuple[int, int, int, int]]:
+    """The ``_SPAN`` of each chunk of a text with these seams."""
+    return [
+        (head.start, tail.end, head.end - head.start, tail.end - tail.start)
+        for head, tail in pairwise([Seam(0, 0), *sorted(seams), Seam(length, length)])
+    ]
 
 
 def stable_boundaries(counter: Counter, chunk: str, overlap: int, at_end: bool) -> dict[str, int]:
@@ -73,60 +106,109 @@ def _count_whole(file: CounterFile, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield batch.drop_columns("text").append_column("n_tokens", counts)
 
 
-def _cut(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    per_batch = max(CHUNK_BYTES // chunking.size, 1)
-    for batch in batches:
-        for row, text in enumerate(batch["text"]):
-            text = text.as_py()
-            starts = chunking.starts(len(text))
-            for some in (starts[i : i + per_batch] for i in range(0, len(starts), per_batch)):
-                yield (
-                    batch.drop_columns("text")
-                    .take([row] * len(some))
-                    .append_column("start", pa.array(some))
-                    .append_column("is_last", pa.array([at == starts[-1] for at in some]))
-                    .append_column("text", pa.array([text[at : at + chunking.size] for at in some]))
-                )
-
-
-def _encode(
-    file: CounterFile, overlap: int, batches: Iterator[pa.RecordBatch]
+def _chunks_of(
+    text: str, tried: list[dict], chunking: Chunking, overlap: int
+) -> Iterator[tuple[int, int, int, int, str | None]]:
+    """Each chunk's span and text. One that the seams ``tried`` before had too needs no text."""
+    holds = {Seam(seam["start"], seam["end"]): seam["holds"] for seam in tried}
+    seams = widened_seams(holds, overlap, len(text)) if holds else chunking.seams(len(text))
+    known = set(_spans(holds, len(text))) if holds else set()
+    for span in _spans(seams, len(text)):
+        yield *span, None if span in known else text[span[0] : span[1]]
+
+
+def _cut_texts(
+    chunking: Chunking, overlap: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    per_batch = max(CHUNK_BYTES // max(chunking.size, overlap * _MIN_OVERLAPS_PER_CHUNK), 1)
+    for batch in batches:
+        for row, (text, tried) in enumerate(zip(batch["text"], batch["tried"])):
+            pieces = _chunks_of(text.as_py(), tried.as_py(), chunking, overlap)
+            while some := list(islice(pieces, per_batch)):
+                *spans, texts = zip(*some)
+                document = batch.select(_DOCUMENT).take([row] * len(some)).columns
+                columns = [*document, *map(pa.array, spans), pa.array(texts, pa.string())]
+                yield pa.record_batch(columns, [*_DOCUMENT, *_SPAN, "text"])
+
+
+def _cut(docs: DataFrame, chunking: Chunking, overlap: int) -> DataFrame:
+    """The chunks of each distinct document with its number of ``copies``, spread over all tasks."""
+    cut = docs.mapInArrow(partial(_cut_texts, chunking, overlap), f"{_KEY}, text string")
+    return cut.groupBy(*cut.columns).agg(F.count("*").alias("copies"))
+
+
+def _encode(file: CounterFile, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counter = None
     for batch in chunks(batches):
         counter, heads, tails = counter or file.open(), [], []
-        for row in batch.select(["start", "is_last", "text"]).to_pylist():
-            boundaries = partial(stable_boundaries, counter, row["text"], overlap)
-            heads.append(boundaries(at_end=False) if row["start"] else {})
-            tails.append({} if row["is_last"] else boundaries(at_end=True))
+        for row in batch.select(["head_chars", "tail_chars", "text"]).to_pylist():
+            boundaries = partial(stable_boundaries, counter, row["text"])
+            heads.append(boundaries(row["head_chars"], at_end=False) if row["head_chars"] else {})
+            tails.append(boundaries(row["tail_chars"], at_end=True) if row["tail_chars"] else {})
         yield (
-            batch.drop_columns(["is_last", "text"])
+            batch.drop_columns("text")
             .append_column("tokens", pa.array(counter.count(batch["text"])))
             .append_column("head", pa.array(heads, _BOUNDARIES))
             .append_column("tail", pa.array(tails, _BOUNDARIES))
         )
 
 
-def _spliced(docs: DataFrame, file: CounterFile, chunking: Chunking) -> DataFrame:
-    """Per distinct document its ``copies``, and ``n_tokens`` if all its chunks could be spliced."""
-    cut = docs.mapInArrow(partial(_cut, chunking), f"{_KEY}, is_last boolean, text string")
-    spread = cut.groupBy(*cut.columns).agg(F.count("*").alias("copies"))
-    encoded = spread.mapInArrow(
-        partial(_encode, file, chunking.overlap),
+def _encoded(cut: DataFrame, file: CounterFile) -> DataFrame:
+    return cut.where("text IS NOT NULL").mapInArrow(
+        partial(_encode, file),
         f"{_KEY}, copies long, tokens long, head map<string, long>, tail map<string, long>",
     )
-    previous = F.lag("tail").over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
+
+
+def _spliced(encoded: DataFrame) -> DataFrame:
+    """Add the tokens ``kept`` once a chunk is spliced to the one before, null if it cannot be.
+
+    A document with such a gap ``is_open``, and only its chunks keep their boundaries.
+    """
+    document = Window.partitionBy(*_DOCUMENT)
     splice = F.get(F.array_intersect(F.map_keys("previous"), F.map_keys("head")), 0)
     discarded = F.try_element_at("previous", splice) + F.try_element_at("head", splice)
-    kept = F.col("tokens") - F.when(F.col("start") == 0, 0).otherwise(discarded)
     return (
-        encoded.withColumn("previous", previous)
-        .withColumn("kept", kept)
-        .groupBy(*_DOCUMENT, "copies")
-        .agg(F.expr("if(count(kept) = count(*), sum(kept), NULL) AS n_tokens"))
+        encoded.withColumn("previous", F.lag("tail").over(document.orderBy("start")))
+        .withColumn("kept", F.col("tokens") - F.when(F.col("start") == 0, 0).otherwise(discarded))
+        .drop("previous")
+        .withColumn("is_open", F.bool_or(F.col("kept").isNull()).over(document))
+        .withColumns({end: F.when(F.col("is_open"), F.col(end)) for end in ("head", "tail")})
     )
 
 
+def _seams_tried(unfinished: DataFrame) -> DataFrame:
+    """Each distinct text's ``digest`` with the seams that were ``tried``, and whether each held."""
+    seam = F.expr("struct(start, start + head_chars AS end, kept IS NOT NULL AS holds)")
+    return unfinished.where("start > 0").groupBy("digest").agg(F.collect_set(seam).alias("tried"))
+
+
+def _count_huge(huge: DataFrame, file: CounterFile, chunking: Chunking) -> Iterator[DataFrame]:
+    """doc_id, n_bytes and n_tokens of the documents that each widening of the overlaps finishes."""
+    overlap = chunking.overlap
+    each_copy = F.expr("explode(array_repeat(total, int(copies))) AS n_tokens")
+    untried = F.array().cast("array<struct<start: long, end: long, holds: boolean>>")
+    encoded = _encoded(_cut(huge.withColumn("tried", untried), chunking, overlap), file)
+    while True:
+        spliced, gaps = measure(_spliced(encoded), open=F.expr("count_if(is_open AND start = 0)"))
+        yield (
+            spliced.where("NOT is_open")
+            .groupBy(*_DOCUMENT, "copies")
+            .agg(F.sum("kept").alias("total"))
+            .select("doc_id", "n_bytes", each_copy)
+        )
+        if not gaps["open"]:
+            return
+        overlap *= _WIDENING
+        log.info("%d documents need overlaps of %d characters", gaps["open"], overlap)
+        unfinished = spliced.where("is_open")
+        texts = side_table(_seams_tried(unfinished)).join(huge, ["digest"], "inner")
+        cut, changed = measure(_cut(texts, chunking, overlap), chars=F.sum(F.length("text")))
+        log.info("%d characters are encoded again", changed["chars"])
+        unchanged = unfinished.join(cut.where("text IS NULL"), ["digest", *_SPAN], "semi")
+        encoded = _encoded(cut, file).union(unchanged.select(encoded.columns))
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -155,14 +237,5 @@ def count_tokens(
         partial(_count_whole, file), "doc_id long, n_bytes long, n_tokens long"
     )
     digest = F.unhex(F.sha2("text", 256))
-    huge = pending = docs.where(~fits).withColumn("digest", digest).select(*_DOCUMENT, "text")
-    while True:
-        is_open = F.col("n_tokens").isNull()
-        spliced, outcome = measure(_spliced(pending, file, chunking), open=F.count_if(is_open))
-        each_copy = F.explode(F.array_repeat("n_tokens", F.col("copies").cast("int")))
-        counts = counts.union(spliced.where(~is_open).select("doc_id", "n_bytes", each_copy))
-        if not outcome["open"]:
-            return counts
-        chunking = chunking.widened()
-        log.info("%d documents need overlaps of %d characters", outcome["open"], chunking.overlap)
-        pending = side_table(spliced.where(is_open).select("digest")).join(huge, ["digest"], "semi")
+    huge = docs.where(~fits).withColumn("digest", digest).select(*_DOCUMENT, "text")
+    return reduce(DataFrame.union, _count_huge(huge, file, chunking), counts)

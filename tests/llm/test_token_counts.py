@@ -10,11 +10,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from shopspan.llm.queries import token_counts
 from shopspan.llm.token_counters import PLAIN_CHARACTERS, CounterFile, WordEndCounter
-from shopspan.llm.token_counts import Chunking, count_tokens, stable_boundaries
+from shopspan.llm.token_counts import Chunking, Seam, count_tokens, stable_boundaries, widened_seams
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_column
 from tests.support import assert_same_rows
 
@@ -96,6 +96,36 @@ def test_overlaps_widen_only_for_the_documents_that_need_it(spark, no_broadcast,
     assert_same_rows(counts, _expected(WORD_END, range(3), texts))
 
 
+def test_a_widened_seam_swallows_its_neighbours_and_ends_before_the_text():
+    holds = {seam: seam.start != 180 for seam in Chunking(100, 10).seams(600)}
+    assert list(widened_seams(holds, 80, 600)) == [(90, 100), (180, 260), (450, 460), (540, 550)]
+    assert list(widened_seams(holds, 420, 600)) == [Seam(90, 100)]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_one_long_word_has_only_its_surroundings_encoded_again(spark, caplog, name):
+    text = f"{prose(3, 30_000)} {'x' * 1_500} {prose(4, 30_000)}"
+    ids, texts = [1, 1, None], [text] * 3
+    with caplog.at_level(logging.INFO, "shopspan"):
+        counts = count_tokens(documents(spark, texts, ids), _path(name), 1_000, overlap_chars=100)
+    assert_same_rows(counts, _expected(name, ids, texts))
+    again = sum(int(message.split()[0]) for message in caplog.messages if "again" in message)
+    assert 0 < again < len(text) / 4
+
+
+def test_a_seam_between_two_chunks_that_are_wrong_alike_is_proven_anew(spark, tmp_path):
+    # Digits go in threes, so all chunks that start one digit off agree with one another.
+    tokenizer, path = Tokenizer.from_file(_path("byte_bpe_50k.json")), tmp_path / "threes.json"
+    threes = pre_tokenizers.Split(Regex(r"\d{1,3}"), "isolated")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([threes, tokenizer.pre_tokenizer])
+    tokenizer.save(str(path))
+    digits = "".join(random.Random(0).choices("0123456789", k=30_000))
+    texts = [f"{lead}{digits} {prose(5, 2_000)}" for lead in ("", "a", "ab")]
+    counts = count_tokens(documents(spark, texts), str(path), chunk_chars=360, overlap_chars=60)
+    whole = (len(tokenizer.encode(text, add_special_tokens=False)) for text in texts)
+    assert_same_rows(counts.select("doc_id", "n_tokens"), enumerate(whole))
+
+
 def test_an_empty_table_and_wrong_settings(spark):
     docs = documents(spark, [])
     assert count_tokens(docs).isEmpty()
