@@ -50,3 +50,9 @@ def log_tail(z: Column) -> Column:
     """ln P(Z > z) for a column."""
     beyond = _beyond(F.abs(z), F.log1p)
     return F.when(z >= 0, beyond).otherwise(F.log1p(-F.exp(beyond)))
+
+
+def two_sided_tail(z: Column) -> Column:
+    """P(|Z| > |z|) for a column: the p-value of a test statistic."""
+    tail = 2 * F.exp(_beyond(F.abs(z), F.log1p))
+    return F.when(z.isNotNull(), F.least(tail, F.lit(1.0)))

@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspan.execution import ship_with_tasks
+from shopspan.functions.normal import two_sided_tail
 from shopspan.operators.life_table import exits_per_day
 
 ship_with_tasks(__name__)
@@ -118,3 +119,45 @@ def logrank(labels: DataFrame, strata: Sequence[str], group: str) -> DataFrame:
             *(f"test.{name}" for name in ("chi_square", "dof", "p_value")),
         )
     )
+
+
+def _deviance(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
+
+
+def contrasts(labels: DataFrame, strata: Sequence[str], group: str) -> DataFrame:
+    """Per stratum and group: its closures against those of all other groups of the stratum.
+
+    ``hazard_ratio`` is the group's closures per expected closure over that of the others, and null
+    if they had none. ``p_value`` comes from the likelihood ratio of the two counts. The usual
+    chi-square would take one early closure of a lone shop for overwhelming evidence. Both are null
+    unless the group and some other were at risk on a day with a closure.
+    """
+    stratum = Window.partitionBy(*strata)
+    at_risk = F.sum("exits").over(stratum.orderBy(F.desc("duration_days")))
+    hazard = F.sum(F.col("closures") / F.col("at_risk")).over(stratum.orderBy("duration_days"))
+    closures, expected = F.col("closures"), F.col("expected_closures")
+    others = {
+        "other_closures": F.sum(closures).over(stratum) - closures,
+        "other_expected": F.sum(expected).over(stratum) - expected,
+        "is_tested": (expected > 0) & (F.count_if(expected > 0).over(stratum) > 1),
+    }
+    other_closures, other_expected, is_tested = map(F.col, others)
+    ratio = F.try_divide(closures * other_expected, expected * other_closures)
+    deviance = _deviance(closures, expected) + _deviance(other_closures, other_expected)
+    return (
+        exits_per_day(labels, [*strata, group])
+        .withColumn("at_risk", at_risk)
+        .withColumn("hazard", hazard)
+        .groupBy(*strata, group)
+        .agg(
+            F.sum("exits").alias("store_count"),
+            F.sum("closures").alias("closures"),
+            F.expr("sum(exits * hazard) AS expected_closures"),
+        )
+        .withColumns(others)
+        .withColumn("hazard_ratio", F.when(is_tested, ratio))
+        .withColumn("z", F.when(is_tested, F.sqrt(F.greatest(F.round(deviance, 12), F.lit(0.0)))))
+        .withColumn("p_value", two_sided_tail(F.col("z")))
+        .drop("z", *others)
+    )

@@ -9,6 +9,7 @@ from shopspan.execution import materialize, side_by_side
 from shopspan.functions.grid import CELL, CELL_SIZE_M, cell_of_point
 from shopspan.functions.text import parse_date, parse_number
 from shopspan.jobs import job
+from shopspan.operators.catchments import with_catchments
 from shopspan.operators.clipping import cell_parts
 from shopspan.operators.lookup import Lookup, lookup, repeat_per_value
 from shopspan.operators.projection import placed_points
@@ -32,14 +33,18 @@ def readings_of_day(living_pop: DataFrame, day: date = STUDY_DAY) -> DataFrame:
     return living_pop.where(mentions_day & F.trim("ymd").isin(compact, dashed))
 
 
-def with_living_pop(points: DataFrame, living_pop: DataFrame, day: date = STUDY_DAY) -> DataFrame:
-    """Add each point's cell with its number of ``readings`` and their ``mean_pop`` on one day."""
-    per_cell = (
+def _cells_of_day(living_pop: DataFrame, day: date) -> DataFrame:
+    return (
         readings_of_day(living_pop, day)
         .withColumn("people", parse_number("spop"))
         .groupBy(*CELL)
         .agg(F.count("people").alias("readings"), F.avg("people").alias("mean_pop"))
     )
+
+
+def with_living_pop(points: DataFrame, living_pop: DataFrame, day: date = STUDY_DAY) -> DataFrame:
+    """Add each point's cell with its number of ``readings`` and their ``mean_pop`` on one day."""
+    per_cell = _cells_of_day(living_pop, day)
     return lookup(points.withColumns(cell_of_point()), per_cell, CELL).fillna(0, ["readings"])
 
 
@@ -96,3 +101,20 @@ def district_living_pop(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Lookup(living_pop_daily(spark, data_dir).select("pop_date", *CELL, "mean_pop")),
     )
     return spread_over_districts(parts, daily)
+
+
+@job
+def store_catchments(
+    spark: SparkSession, data_dir: str, day: date = STUDY_DAY, metres: float = 500.0
+) -> DataFrame:
+    """The people within walking distance of each shop, and its part of them among its rivals.
+
+    The shops are the placed ones with a business type that by their dates traded on ``day``. Unlike
+    the figure of a shop's own cell, these do not jump at a cell's edge.
+    """
+    has_not_closed = F.col("close_date").isNull() | (F.col("close_date") > day)
+    typed = read_table(spark, data_dir, "stores").where("business_type IS NOT NULL")
+    trading = typed.where((F.col("open_date") <= day) & has_not_closed)
+    shops = materialize(placed_points(trading.select("id", "business_type", "lon", "lat")))
+    cells = _cells_of_day(read_table(spark, data_dir, "living_pop"), day).drop("readings")
+    return with_catchments(shops, cells, "business_type", metres).drop("x", "y")

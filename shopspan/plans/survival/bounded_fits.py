@@ -22,12 +22,12 @@ from shopspan.settings import AS_OF, CUTOFF_YEAR
 from shopspan.sources.exports import export_csv
 from shopspan.sources.tables import read_spread, small_frame
 
-_CONTENDERS = {
+CONTENDERS = {
     "straight_weibull": fit_survival_model,
     "curved_weibull": partial(fit_lifetime_model, distribution="weibull", curved=True),
     "curved_loglogistic": partial(fit_lifetime_model, distribution="loglogistic", curved=True),
 }
-_HORIZONS = {"brier_1y": 12, "brier_3y": 36}
+HORIZONS = {"brier_1y": 12, "brier_3y": 36}
 _COMPARISON = "model string, c_index double, brier_1y double, brier_3y double, is_best boolean"
 
 
@@ -175,11 +175,11 @@ def _backtest_scores(model: MedianModel, weighted: DataFrame) -> tuple[float | N
     kept = ("months", "duration_days", "event", "survival_months", error.alias("error"))
     predicted, errors = measure(
         model.with_factors(weighted).select(*kept),
-        **{name: F.avg(F.when(months == at, F.col("error"))) for name, at in _HORIZONS.items()},
+        **{name: F.avg(F.when(months == at, F.col("error"))) for name, at in HORIZONS.items()},
     )
-    once = predicted.where(months == min(_HORIZONS.values()))
+    once = predicted.where(months == min(HORIZONS.values()))
     c_index = concordance(once, "survival_months").first().c_index if model.is_fitted else None
-    return c_index, *(errors[name] for name in _HORIZONS)
+    return c_index, *(errors[name] for name in HORIZONS)
 
 
 @job
@@ -197,14 +197,14 @@ def survival_model_selection(
     """
     shops = City.read(spark, data_dir).training_shops(as_of).withColumns(life_bounds())
     past, later = (shops.where(opened_from(cutoff_year) == side) for side in (False, True))
-    weighted = with_censoring_weights(later, list(_HORIZONS.values()))
+    weighted = with_censoring_weights(later, list(HORIZONS.values()))
 
     def backtest(name: str) -> tuple[float | None, ...]:
-        return _backtest_scores(_CONTENDERS[name](past), weighted)
+        return _backtest_scores(CONTENDERS[name](past), weighted)
 
-    backtests = (partial(backtest, name) for name in _CONTENDERS)
-    scores = dict(zip(_CONTENDERS, side_by_side(spark, *backtests)))
+    backtests = (partial(backtest, name) for name in CONTENDERS)
+    scores = dict(zip(CONTENDERS, side_by_side(spark, *backtests)))
     best = min(scores, key=lambda name: sum(filter(None, scores[name][1:])))
-    _CONTENDERS[best](shops).save(Output(spark, "survival_model_selection", out_dir).path("model"))
+    CONTENDERS[best](shops).save(Output(spark, "survival_model_selection", out_dir).path("model"))
     rows = [(name, *figures, name == best) for name, figures in scores.items()]
     return small_frame(spark, rows, _COMPARISON)

@@ -17,8 +17,9 @@ from shopspan.operators.bootstrap import (
     survival_units,
 )
 from shopspan.operators.censoring import with_censoring_weights
+from shopspan.operators.discoveries import with_q_values
 from shopspan.operators.life_table import life_table, survival_at
-from shopspan.operators.logrank import logrank
+from shopspan.operators.logrank import contrasts, logrank
 from shopspan.operators.projection import placed_points
 from shopspan.plans.closure.validation import BASELINE_SCORES
 from shopspan.plans.geography.districts import mapped_stores
@@ -71,11 +72,30 @@ def backtest_brier_scores(
     return rows.withColumns({name: _by_horizon(horizons, row) for name, row in scores.items()})
 
 
+def _typed_shops_in_cells(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    typed = read_labelled(spark, data_dir, as_of).where("business_type IS NOT NULL")
+    return placed_points(typed).withColumns(cell_of_point())
+
+
 @job
 def business_logrank(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether the business types in each 250 m cell differ in survival by more than chance."""
-    shops = placed_points(read_labelled(spark, data_dir, as_of).where("business_type IS NOT NULL"))
-    return logrank(shops.withColumns(cell_of_point()), CELL, "business_type")
+    return logrank(_typed_shops_in_cells(spark, data_dir, as_of), CELL, "business_type")
+
+
+@job
+def business_contrasts(
+    spark: SparkSession, data_dir: str, false_discoveries: float = 0.05, as_of: date = AS_OF
+) -> DataFrame:
+    """Which business types close sooner or last longer than the other shops of their 250 m cell.
+
+    Among thousands of such tests many look striking by chance. A ``finding`` is given to so few
+    that on average at most the share ``false_discoveries`` of them is chance.
+    """
+    shops = _typed_shops_in_cells(spark, data_dir, as_of)
+    direction = F.expr("if(closures > expected_closures, 'closes sooner', 'lasts longer')")
+    finding = F.when(F.col("q_value") <= false_discoveries, direction)
+    return with_q_values(contrasts(shops, CELL, "business_type")).withColumn("finding", finding)
 
 
 @job

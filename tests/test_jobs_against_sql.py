@@ -80,6 +80,7 @@ def test_job_matches_its_statement(running, tables, name):
         "address_geocoding",
         "address_interpolation",
         "address_refinement",
+        "business_contrasts",
         "competitors_at_opening",
         "masked_sales_fill",
         "master_with_macro",
@@ -87,6 +88,7 @@ def test_job_matches_its_statement(running, tables, name):
         "permit_life_bounds",
         "poi_radius_counts",
         "request_features",
+        "store_catchments",
         "store_districts",
         "store_living_pop",
         "store_year_episodes",
