@@ -18,6 +18,8 @@ JOBS = (
     queries.corpus_manifest,
     queries.manifest_check,
     queries.manifest_update,
+    queries.excerpt_proofs,
+    queries.excerpt_check,
     queries.token_counts,
     queries.hard_negatives,
 )

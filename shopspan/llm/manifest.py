@@ -29,7 +29,7 @@ def leaf_digest() -> Column:
     return hashed(*(F.coalesce(field, F.lit("-")) for field in spelt))
 
 
-def _leaves_of(docs: DataFrame) -> DataFrame:
+def leaves_of(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
@@ -56,7 +56,7 @@ class Manifest:
         """
         if fanout < 2:
             raise ValueError("fanout must be 2 or more")
-        return cls._of_leaves(_leaves_of(docs), fanout)
+        return cls._of_leaves(leaves_of(docs), fanout)
 
     def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
         """The manifest once ``docs`` have replaced the rows with their ids, or joined the corpus.
@@ -64,7 +64,7 @@ class Manifest:
         ``removed`` lists the doc_id of further rows that go. Null is an id like any other. The
         result is that of ``build`` on the whole corpus, but no other text is read again.
         """
-        new = materialize(_leaves_of(docs))
+        new = materialize(leaves_of(docs))
         gone = new.select("doc_id")
         if removed is not None:
             gone = gone.union(removed.select(F.col("doc_id").cast("long")))
@@ -102,9 +102,16 @@ class Manifest:
         named = names.join(self.sources.roots(), "tree")
         return named.selectExpr("source", "size AS documents", "digest AS subroot")
 
-    def proofs(self) -> DataFrame:
-        """Per document: doc_id, source, leaf, subroot, root and the ``proof`` that links them."""
-        return self._with_proofs(self.sources.levels[0])
+    def proofs(self, excerpt: DataFrame | None = None) -> DataFrame:
+        """Per document: doc_id, source, leaf, subroot, root and the ``proof`` that links them.
+
+        Given an ``excerpt``, that is per listed document that it holds unchanged.
+        """
+        leaves = self.sources.levels[0]
+        if excerpt is not None:
+            wanted = side_table(leaves_of(excerpt).select("digest").distinct())
+            leaves = wanted.join(leaves, ["digest"], "semi")
+        return self._with_proofs(leaves)
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """``proofs`` with the ``folded_root`` of each document as it now stands in ``docs``.
@@ -113,7 +120,7 @@ class Manifest:
         it is; else the row with its id and the least digest stands for it. If there is none,
         ``folded_root`` is null. Rows that the manifest does not list are found by ``unlisted``.
         """
-        found = side_table(_leaves_of(docs).select("doc_id", "digest").distinct())
+        found = side_table(leaves_of(docs).select("doc_id", "digest").distinct())
         listed = self.sources.levels[0]
         intact = found.join(listed, ["digest"], "semi").withColumn("found", F.col("digest"))
         strays = found.table.join(listed.select("digest").distinct(), "digest", "anti")
@@ -129,7 +136,7 @@ class Manifest:
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """doc_id, source and leaf of the distinct rows of ``docs`` that are new or were changed."""
         listed = self.sources.levels[0].select("digest").distinct()
-        strays = _leaves_of(docs).distinct().join(listed, "digest", "anti")
+        strays = leaves_of(docs).distinct().join(listed, "digest", "anti")
         return strays.selectExpr("doc_id", "source", "digest AS leaf")
 
     def changes_since(self, earlier: "Manifest") -> DataFrame:

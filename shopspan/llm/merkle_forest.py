@@ -78,6 +78,28 @@ def _below(parents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     )
 
 
+def mismatches(stored: DataFrame, due: DataFrame, level: int) -> DataFrame:
+    """``level``, tree, low, high and ``fault`` of the nodes that differ in a column of ``due``.
+
+    A node is 'missing' if it is due but not stored, 'unfounded' the other way round, and 'altered'
+    if it is stored differently or more than once.
+    """
+    content = F.sha2(F.to_json(F.struct(*due.columns)), 256).alias("content")
+    sides = (
+        nodes.select("tree", "low", "high", content, F.lit(sign).alias("sign"))
+        for nodes, sign in ((stored, 1), (due, -1))
+    )
+    fault = """CASE WHEN max(sign) < 0 THEN 'missing' WHEN min(sign) > 0 THEN 'unfounded'
+        WHEN count(*) > 2 OR min(content) != max(content) THEN 'altered' END AS fault"""
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("tree", "low", "high")
+        .agg(F.expr(fault))
+        .where("fault IS NOT NULL")
+        .select(F.lit(level).alias("level"), "*")
+    )
+
+
 @dataclass(frozen=True)
 class MerkleForest:
     """A table per level, the leaves first. A tree ends at the level on which it has one node."""
@@ -150,6 +172,15 @@ class MerkleForest:
                 )
         return reached.drop("bucket")
 
+    def faults(self) -> DataFrame:
+        """The ``mismatches`` of each level with what the one below it hashes to."""
+        stored = [*self.levels[1:], None]
+        found = []
+        for level, (children, parents) in enumerate(zip(self.levels, stored), 1):
+            due = _parents_of(children, self.fanout**level)
+            found.append(mismatches(due.limit(0) if parents is None else parents, due, level))
+        return reduce(DataFrame.union, found)
+
     def write(self, folder: str) -> None:
         for level, nodes in enumerate(self.levels):
             nodes.write.parquet(f"{folder}/level_{level}")

@@ -12,6 +12,7 @@ from shopspan.llm.language_id import fit_language_classifier, identify_languages
 from shopspan.llm.language_model import score_documents
 from shopspan.llm.license_scan import find_licenses
 from shopspan.llm.manifest import Manifest
+from shopspan.llm.manifest_audit import audit, verify_excerpt
 from shopspan.llm.neighbours import search_every_length
 from shopspan.llm.packing import SEQUENCE_TOKENS, pack_documents
 from shopspan.llm.pseudonyms import pseudonymize, session_secret
@@ -19,6 +20,8 @@ from shopspan.llm.quality import fit_quality_model, score_quality
 from shopspan.llm.secret_scan import BASE_RULES, find_secrets
 from shopspan.llm.tables import read_corpus_table, read_documents
 from shopspan.llm.token_counts import count_tokens
+from shopspan.sources.exports import export_parquet
+from shopspan.sources.publishing import current
 
 
 def _listed(spans: Column) -> Column:
@@ -133,12 +136,33 @@ def corpus_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return manifest.subroots().withColumn("root", F.lit(manifest.root).cast("string"))
 
 
-def manifest_check(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
-    """Whether each document that a saved manifest lists still leads to the manifest's root."""
+def manifest_check(
+    spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None
+) -> DataFrame:
+    """Whether each document that a saved manifest lists still leads to the manifest's root.
+
+    Given a trusted ``root``, a manifest that is incomplete or leads elsewhere is refused first.
+    """
     manifest = Manifest.load(spark, manifest_dir)
+    if root is not None and (fault := audit(manifest, root).first()):
+        raise ValueError(f"the manifest does not lead to the trusted root: {fault.asDict()}")
     return manifest.verify(read_documents(spark, data_dir)).drop("proof")
 
 
+def excerpt_proofs(
+    spark: SparkSession, data_dir: str, manifest_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the ``proofs`` that some documents belong to a saved manifest, to hand on with them."""
+    proofs = Manifest.load(spark, manifest_dir).proofs(read_documents(spark, data_dir))
+    return export_parquet(proofs, Output(spark, "excerpt_proofs", out_dir).path("proofs"))
+
+
+def excerpt_check(spark: SparkSession, data_dir: str, proofs_dir: str, root: str) -> DataFrame:
+    """Whether each document belongs to the corpus with a trusted root, by ``excerpt_proofs``."""
+    proofs = spark.read.parquet(current(spark, proofs_dir))
+    return verify_excerpt(read_documents(spark, data_dir), proofs, root)
+
+
 def manifest_update(
     spark: SparkSession, data_dir: str, manifest_dir: str, out_dir: str | None = None
 ) -> DataFrame:
