@@ -52,6 +52,12 @@ def _parted(rows: DataFrame) -> DataFrame:
     return refined.withColumns(address_parts("refined"))
 
 
+def refined_answers(geocodes: DataFrame) -> DataFrame:
+    """``best_answers``, with all spellings of a ``refined_address`` taken as that one address."""
+    answers = _parted(_dated_answers(geocodes)).where("refined != ''")
+    return _preferred(answers, ["refined"]).selectExpr("refined AS address", "lat", "lng")
+
+
 def _interpolated(unanswered: DataFrame, known: DataFrame) -> DataFrame:
     """The unanswered addresses on a road that has placed answers, put among those by number."""
     house = main_number("number").alias("house")

@@ -82,6 +82,7 @@ def test_job_matches_its_statement(running, tables, name):
         "address_refinement",
         "business_contrasts",
         "competitors_at_opening",
+        "gazetteer_recovery",
         "masked_sales_fill",
         "master_with_macro",
         "nearest_poi",
