@@ -1,6 +1,6 @@
 """What a survival model is really worth: its gain over simpler ones, and its calibration."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -21,21 +21,27 @@ from shopspan.settings import AS_OF, CUTOFF_YEAR
 # From the simplest to the most flexible. The first knows nothing about a shop's location.
 MODELS = {"type_only": partial(fit_survival_model, location_features=()), **CONTENDERS}
 
+Fits = Mapping[str, Callable[[DataFrame], MedianModel]]
+
+
+def _fits_named(models: Sequence[str]) -> Fits:
+    if unknown := set(models) - MODELS.keys():
+        raise ValueError(f"no such model: {', '.join(sorted(unknown))}; try {', '.join(MODELS)}")
+    return {name: MODELS[name] for name in models}
+
 
 def _backtested(
-    shops: DataFrame, models: Sequence[str], cutoff_year: int, horizons: Sequence[int]
+    shops: DataFrame, fits: Fits, cutoff_year: int, horizons: Sequence[int]
 ) -> DataFrame:
     """Each later shop per ``model`` and horizon, with its censoring weight and the predictions.
 
     Without a closure among the earlier shops there are no rows.
     """
-    if unknown := set(models) - MODELS.keys():
-        raise ValueError(f"no such model: {', '.join(sorted(unknown))}; try {', '.join(MODELS)}")
     past = shops.where(~opened_from(cutoff_year)).withColumns(life_bounds())
     weighted, *fitted = side_by_side(
         shops.sparkSession,
         lambda: with_censoring_weights(shops.where(opened_from(cutoff_year)), horizons),
-        *(partial(MODELS[name], past) for name in models),
+        *(partial(fit, past) for fit in fits.values()),
     )
 
     def predicted(name: str, model: MedianModel) -> DataFrame:
@@ -45,7 +51,22 @@ def _backtested(
             model.chance_of_outlasting(F.col("months")).alias("probability"),
         )
 
-    return reduce(DataFrame.union, map(predicted, models, fitted))
+    return reduce(DataFrame.union, map(predicted, fits, fitted))
+
+
+def paired_gains(shops: DataFrame, fits: Fits, cutoff_year: int, confidence: float) -> DataFrame:
+    """Backtest the named ways to fit a model, and hold each against those before it."""
+    predicted = _backtested(shops, fits, cutoff_year, list(HORIZONS.values()))
+    error = F.expr("weight * pow(survived - probability, 2)")
+    scored = materialize(predicted.withColumn("error", error).drop("weight", "probability"))
+    at = {metric: scored.where(F.col("months") == months) for metric, months in HORIZONS.items()}
+    steps = {metric: partial(mean_shifts, rows, "error") for metric, rows in at.items()}
+    steps["c_index"] = partial(concordance_shifts, at["brier_1y"], "survival_months")
+    shifts = (
+        rows.withColumn("metric", F.lit(metric))
+        for metric, rows in zip(steps, side_by_side(shops.sparkSession, *steps.values()))
+    )
+    return paired_differences(reduce(DataFrame.union, shifts), list(fits), confidence)
 
 
 @job
@@ -63,18 +84,8 @@ def survival_model_gains(
     concordance, and below 0 for the Brier scores. The errors are those of drawing other test shops;
     the fitted models and the censoring weights are taken as given.
     """
-    models, shops = list(dict.fromkeys(models)), City.read(spark, data_dir).training_shops(as_of)
-    predicted = _backtested(shops, models, cutoff_year, list(HORIZONS.values()))
-    error = F.expr("weight * pow(survived - probability, 2)")
-    scored = materialize(predicted.withColumn("error", error).drop("weight", "probability"))
-    at = {metric: scored.where(F.col("months") == months) for metric, months in HORIZONS.items()}
-    steps = {metric: partial(mean_shifts, rows, "error") for metric, rows in at.items()}
-    steps["c_index"] = partial(concordance_shifts, at["brier_1y"], "survival_months")
-    shifts = (
-        rows.withColumn("metric", F.lit(metric))
-        for metric, rows in zip(steps, side_by_side(spark, *steps.values()))
-    )
-    return paired_differences(reduce(DataFrame.union, shifts), models, confidence)
+    fits, shops = _fits_named(models), City.read(spark, data_dir).training_shops(as_of)
+    return paired_gains(shops, fits, cutoff_year, confidence)
 
 
 @job
@@ -91,5 +102,5 @@ def backtest_reliability(
     One row per horizon in months and step of its curve. Replacing each chance by its step's
     ``observed`` one pays where ``recalibrated_score`` is below ``brier_score``.
     """
-    shops = City.read(spark, data_dir).training_shops(as_of)
-    return reliability_curves(_backtested(shops, [model], cutoff_year, sorted(set(horizons))))
+    fits, shops = _fits_named([model]), City.read(spark, data_dir).training_shops(as_of)
+    return reliability_curves(_backtested(shops, fits, cutoff_year, sorted(set(horizons))))
