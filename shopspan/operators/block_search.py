@@ -18,6 +18,10 @@ ship_with_tasks(__name__)
 _DIRECT_PAIRS = 50_000
 _X, _Y, _KIND, _DAY, _WEIGHTS = 0, 1, 2, 3, slice(4, None)
 _PLACE, _WHEN, _UNTIL = slice(2), 2, 3
+_FAR_CORNER, _AMOUNTS = slice(2, 4), slice(3, None)
+
+# The least and the greatest of no ids at all.
+NO_IDS = (2**63 - 1, -(2**63))
 
 
 def coordinates(points: pa.Table, *columns: str | np.ndarray | None) -> np.ndarray:
@@ -119,3 +123,48 @@ def sums_within(probes: np.ndarray, targets: np.ndarray, metres: float) -> np.nd
     for half in _halves(probes[(high - low)[:_KIND].argmax() if one_kind else _KIND]):
         sums[:, half] += sums_within(probes.compress(half, axis=1), doubtful, metres)
     return sums
+
+
+def _holds(boxes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    (west, south, east, north), (x, y) = boxes[..., None], targets[_PLACE]
+    return (west <= x) & (x <= east) & (south <= y) & (y <= north)
+
+
+def _contents(
+    held: np.ndarray, targets: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    kind_starts = np.flatnonzero(np.diff(np.maximum.accumulate(targets[_KIND]), prepend=-1))
+    kinds = np.logical_or.reduceat(held & (targets[_KIND] >= 0), kind_starts, axis=1).sum(axis=1)
+    extremes = [
+        end.reduce(np.where(held, own, none), axis=1, initial=none)
+        for end, own, none in zip((np.minimum, np.maximum), ids, NO_IDS)
+    ]
+    return np.vstack([kinds, targets[_AMOUNTS] @ held.astype(float).T]), np.array(extremes)
+
+
+def contents_of_boxes(
+    boxes: np.ndarray, targets: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct box, its number of kinds and sum of each amount, and its least and greatest id.
+
+    Boxes are west, south, east and north. Targets are x, y, a kind and their amounts; the kinds
+    ascend, except for any -1, which is none. ``ids`` are each target's least and greatest.
+    """
+    low, high = boxes.min(axis=1), boxes.max(axis=1)
+    in_any = _holds(np.append(low[_PLACE], high[_FAR_CORNER]), targets)
+    targets, ids = targets.compress(in_any, axis=1), ids.compress(in_any, axis=1)
+    if boxes.shape[1] == 1 or boxes.shape[1] * targets.shape[1] <= _DIRECT_PAIRS:
+        return _contents(_holds(boxes, targets), targets, ids)
+
+    in_all = _holds(np.append(high[_PLACE], low[_FAR_CORNER]), targets)
+    certain = _contents(in_all[None], targets, ids)
+    sums, extremes = (figures.repeat(boxes.shape[1], axis=1) for figures in certain)
+    doubtful, ids = targets.compress(~in_all, axis=1), ids.compress(~in_all, axis=1)
+    # A kind that is in every box has been counted.
+    doubtful[_KIND, np.isin(doubtful[_KIND], targets[_KIND, in_all])] = -1
+    for half in _halves(boxes[(high - low).argmax()]):
+        more, (least, greatest) = contents_of_boxes(boxes.compress(half, axis=1), doubtful, ids)
+        sums[:, half] += more
+        extremes[0, half] = np.minimum(extremes[0, half], least)
+        extremes[1, half] = np.maximum(extremes[1, half], greatest)
+    return sums, extremes

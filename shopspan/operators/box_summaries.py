@@ -1,78 +1,86 @@
-"""What each of many boxes holds, without pairing every box over a crowd with all its points.
+"""What each of many boxes holds, without making a row of any box and a point in it.
 
-Points are merged into *spots*, and boxes meet them in the squares of a grid. A square with many
-spots of one kind is a *crowd*, which a box takes as a whole or not at all unless its border cuts
-through. Only then does it look at the crowd's finer squares, so a crowd of m spots costs a box
-about √m rows.
+A box is a probe of ``blocks`` at its south-west corner, and so is answered whole in one block.
+Points are merged into *spots*, which go to the tiles whose boxes can reach them. Those that lie in
+every box of a tile become one spot per kind. A tile that is still left with a *crowd* of spots is
+split, so only the spots along the borders of its boxes are ever told apart.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure, side_by_side, spread
-from shopspan.functions.zorder import LEVELS, SPAN_DEGREES, Box, square_at
-from shopspan.operators.lookup import Lookup
+from shopspan.execution import materialize, measure, ship_with_tasks
+from shopspan.functions.zorder import Box
+from shopspan.operators.block_search import NO_IDS, contents_of_boxes, coordinates
+from shopspan.operators.blocks import TILE, Answer, Search, search_tiles
+from shopspan.operators.lookup import lookup
 
-CROWD_SPOTS = 256
+ship_with_tasks(__name__)
+
+CROWD_SPOTS = 500_000
+
+# At this many boxes along a tile's side, a spot goes to 1.3 tiles on average.
+_BOXES_PER_TILE = 8
+_NARROWEST_TILE_DEGREES = 1 / 32
+# More degrees than rounding can take from a box's size or add to it.
+_SLACK = 1e-9
 
-_LEVELS_PER_STEP = 2
 _GROUP = ["layer", "kind"]
-_SQUARE = ["_lon_square", "_lat_square"]
-_IS_INSIDE = "west <= _west AND _east <= east AND south <= _south AND _north <= north"
-_OVERLAPS = "west <= _east AND _west <= east AND south <= _north AND _south <= north"
+_SIZES = {"x": "east - west", "y": "north - south"}
+_FIELDS = """layer string, row_count bigint, type_count bigint, min_id bigint, max_id bigint,
+    mean_lon double, mean_lat double"""
 
 # How the figures of a part of the points follow from a single point, and from smaller parts.
 _FIGURES = {
     "row_count": ("1L", "sum"),
-    "min_id": ("id", "min"),
-    "max_id": ("id", "max"),
+    "min_id": ("bigint(id)", "min"),
+    "max_id": ("bigint(id)", "max"),
     "_lon_sum": ("lon", "sum"),
     "_lat_sum": ("lat", "sum"),
-    "_west": ("lon", "min"),
-    "_south": ("lat", "min"),
-    "_east": ("lon", "max"),
-    "_north": ("lat", "max"),
 }
 
 
-def _merged() -> list[Column]:
-    return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _FIGURES.items()]
-
-
-def _in_squares(rows: DataFrame, reach: Box, level: int) -> DataFrame:
-    """Each row once per square between the SQL expressions in ``reach``."""
-    limits = {"lon": (reach.west, reach.east), "lat": (reach.south, reach.north)}
-    for axis, ends in limits.items():
-        squares = F.sequence(*(square_at(F.expr(end), axis, level) for end in ends))
-        rows = rows.withColumn(f"_{axis}_square", F.explode(squares))
-    return rows
-
-
-def _parts(boxes: DataFrame, spots: DataFrame, level: int, limit: int) -> Iterator[DataFrame]:
-    """The boxes with spots and crowds inside them, so that each point of a box is in just one."""
-    probes, keys = _in_squares(boxes, Box(*Box._fields), level), _SQUARE
-    while True:
-        own = {"_lon_square": ("_west", "lon"), "_lat_square": ("_south", "lat")}
-        spots = spots.withColumns({n: square_at(F.col(c), a, level) for n, (c, a) in own.items()})
-        squares = spots.groupBy(*_GROUP, *_SQUARE).agg(F.count("*").alias("_spots"), *_merged())
-        crowds = Lookup(squares.where((F.col("_spots") > limit) & F.lit(level < LEVELS)))
-        scattered = Lookup(crowds.join(spots, [*_GROUP, *_SQUARE], "anti", null_safe=True))
-        yield scattered.join(probes, keys, "inner", F.expr(_IS_INSIDE), null_safe=True)
-        if not crowds.row_count:
-            return
-        met = materialize(crowds.join(probes, keys, "inner", F.expr(_OVERLAPS), null_safe=True))
-        yield met.where(_IS_INSIDE)
-
-        level, keys = level + _LEVELS_PER_STEP, [*_GROUP, *_SQUARE]
-        spots = materialize(crowds.join(spots, keys, "semi", null_safe=True))
-        narrower = zip(("greatest", "greatest", "least", "least"), Box._fields)
-        shared = Box(*(f"{inner}({side}, _{side})" for inner, side in narrower))
-        probes = _in_squares(met.where(f"NOT ({_IS_INSIDE})"), shared, level)
-        probes = probes.select(*Box._fields, *keys)
+def _parts(offered: DataFrame, sizes: Mapping[str, float]) -> Iterator[DataFrame]:
+    """A spot per kind for all that every box of a tile holds, and the spots that only some may."""
+    in_all = in_any = F.lit(True)
+    for axis in _SIZES:
+        own, first, last = F.col(axis), F.col(f"_min_{axis}"), F.col(f"_max_{axis}")
+        in_all &= own.between(last, first + sizes[f"least_{axis}"])
+        in_any &= own.between(first, last + sizes[f"most_{axis}"])
+    merged = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _FIGURES.items()]
+    stand_in = (F.min(axis).alias(axis) for axis in _SIZES)
+    yield offered.where(in_all).groupBy(TILE, *_GROUP).agg(*stand_in, *merged)
+    yield offered.where(in_any & ~in_all).groupBy(TILE, *_GROUP, *_SIZES).agg(*merged)
+
+
+def _answer_per_layer(boxes: pa.Table, spots: pa.Table) -> Iterator[Answer]:
+    sides, layers = coordinates(boxes, "east", "north"), spots["layer"].unique()
+    layer_numbers = pc.index_in(spots["layer"], layers).to_numpy()
+    for number, layer in enumerate(layers):
+        own = spots.filter(layer_numbers == number)
+        kinds = pc.index_in(own["kind"], own["kind"].unique(), skip_nulls=True).fill_null(-1)
+        own = own.append_column("_kind", kinds).sort_by("_kind")
+        ids = (own[name].fill_null(none) for name, none in zip(("min_id", "max_id"), NO_IDS))
+        (kind_count, count, lon_sum, lat_sum), (least, greatest) = contents_of_boxes(
+            sides,
+            coordinates(own, "_kind", "row_count", "_lon_sum", "_lat_sum"),
+            np.array([column.to_numpy() for column in ids]),
+        )
+        yield {
+            "layer": pa.repeat(layer, len(boxes)),
+            "row_count": count.astype(np.int64),
+            "type_count": kind_count.astype(np.int64),
+            "min_id": pa.array(least, mask=least > greatest),
+            "max_id": pa.array(greatest, mask=least > greatest),
+            "mean_lon": lon_sum / np.maximum(count, 1),
+            "mean_lat": lat_sum / np.maximum(count, 1),
+        }
 
 
 def summarise_boxes(
@@ -83,30 +91,32 @@ def summarise_boxes(
     ``boxes`` has the fields of ``Box``, and ``points`` a layer, an id, a ``kind`` and a placed lon
     and lat. ``type_count`` counts the distinct kinds but null. The grid suits the widest box.
     """
-    single = (F.expr(f"{value} AS {name}") for name, (value, _) in _FIGURES.items())
-    spots = points.select(*_GROUP, "lon", "lat", *single).groupBy(*_GROUP, "lon", "lat")
-    spots, (boxes, extent) = side_by_side(
-        points.sparkSession,
-        lambda: materialize(spots.agg(*_merged()).drop("lon", "lat")),
-        lambda: measure(
-            boxes.select(*Box._fields).where("west <= east AND south <= north").distinct(),
-            widest=F.expr("max(greatest(east - west, north - south))"),
-        ),
+    limits = {"least": ("min", -_SLACK), "most": ("max", _SLACK)}
+    boxes, sizes = measure(
+        boxes.select(*Box._fields).where("west <= east AND south <= north").distinct(),
+        **{
+            f"{name}_{axis}": F.expr(f"coalesce({end}({size}), 0)") + slack
+            for name, (end, slack) in limits.items()
+            for axis, size in _SIZES.items()
+        },
     )
-    level = min(int(math.log2(SPAN_DEGREES / (extent["widest"] or 1e-9))) + 1, LEVELS)
-    parts = _parts(spread(boxes, *Box._fields), spots, level, crowd_spots)
-    return (
-        reduce(DataFrame.union, (part.select(*Box._fields, *_GROUP, *_FIGURES) for part in parts))
-        .groupBy(*Box._fields, "layer")
-        .agg(F.count_distinct("kind").alias("type_count"), *_merged())
-        .selectExpr(
-            *Box._fields,
-            "layer",
-            "row_count",
-            "type_count",
-            "min_id",
-            "max_id",
-            "_lon_sum / row_count AS mean_lon",
-            "_lat_sum / row_count AS mean_lat",
-        )
+    side = max(_BOXES_PER_TILE * max(sizes.values()), _NARROWEST_TILE_DEGREES)
+    boxes = boxes.withColumns({"x": F.col("west"), "y": F.col("south")})
+    boxes = boxes.withColumn(TILE, F.concat_ws("/", *(F.floor(F.col(a) / side) for a in _SIZES)))
+    corners = boxes.groupBy(TILE).agg(
+        *(F.expr(f"{end}({axis}) AS _{end}_{axis}") for axis in _SIZES for end in ("min", "max"))
     )
+
+    single = (f"{value} AS {name}" for name, (value, _) in _FIGURES.items())
+    spots = points.selectExpr(*_GROUP, "lon AS x", "lat AS y", *single)
+    for axis in _SIZES:
+        lines = (F.floor((F.col(axis) - reach) / side) for reach in (sizes[f"most_{axis}"], 0))
+        spots = spots.withColumn(f"_line_{axis}", F.explode(F.sequence(*lines)))
+    spots = spots.withColumn(TILE, F.concat_ws("/", "_line_x", "_line_y"))
+
+    def narrow(offered: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, _parts(offered, sizes))
+
+    spots = materialize(narrow(lookup(spots, corners, [TILE], "inner")))
+    answers = search_tiles(boxes, spots, Search(_answer_per_layer, _FIELDS), narrow, crowd_spots)
+    return answers.where("row_count > 0").drop(*_SIZES)

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,5 +93,22 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that an action runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages = map(scala.statusStore().lastStageAttempt, known)
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def report(out_dir: Path, name: str) -> object:
     return json.loads((out_dir / "reports" / f"{name}.json").read_text(encoding="utf-8"))

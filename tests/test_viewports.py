@@ -13,7 +13,7 @@ from shopspan.operators.projection import is_placed
 from shopspan.plans.geography.markers import map_markers, read_markers
 from shopspan.sources.area_tables import read_box, write_by_area
 from shopspan.sources.tables import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_of
 
 INSIDE = "lon BETWEEN west AND east AND lat BETWEEN south AND north"
 
@@ -88,6 +88,32 @@ def test_a_box_over_a_crowd_meets_few_of_its_points(spark, monkeypatch):
     assert summary.row_count > 150_000 and sum(part.count() for part in parts) < 5_000
 
 
+def _overlapping_boxes(spark, count):
+    corners = np.random.default_rng(1).normal([127, 37.5], 0.002, (count, 2)).round(5).tolist()
+    return _boxes(spark, [Box(lon - 0.004, lat - 0.004, lon, lat) for lon, lat in corners])
+
+
+def test_many_boxes_over_many_kinds_equal_a_plain_join_also_on_their_borders(spark):
+    on_borders = {axis: F.round(axis, 5) for axis in ("lon", "lat")}
+    kind = F.expr("if(id % 7 = 0, NULL, string(id % 500))")
+    large_or_null = F.expr("if(id % 3 = 0, NULL, id + shiftleft(1L, 60))")
+    points = _points(spark, 6_000).withColumns({**on_borders, "kind": kind, "id": large_or_null})
+    boxes = _overlapping_boxes(spark, 800)
+    figures = "count(*)", "count(DISTINCT kind)", "min(id)", "max(id)", "avg(lon)", "avg(lat)"
+    pairs = boxes.distinct().join(points, F.expr(INSIDE))
+    expected = pairs.groupBy(*Box._fields, "layer").agg(*map(F.expr, figures))
+    # As text, boxes that differ only in their last digits still line up.
+    exact = {side: F.col(side).cast("string") for side in Box._fields}
+    assert_same_rows(summarise_boxes(boxes, points).withColumns(exact), expected.withColumns(exact))
+
+
+def test_shuffled_rows_grow_with_boxes_plus_points_and_not_with_the_kinds_in_a_box(spark):
+    points = _points(spark, 6_000).withColumn("kind", F.expr("string(id % 500)"))
+    boxes = _overlapping_boxes(spark, 1_000)
+    stages = stages_of(spark, lambda: summarise_boxes(boxes, points).collect())
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 4 * (6_000 + 1_000)
+
+
 def test_a_view_of_any_width_has_few_markers_and_a_wide_one_counts_every_shop(spark, tmp_path):
     _points(spark, 90_000).write.parquet(f"{tmp_path}/stores.parquet")
     map_markers(spark, str(tmp_path), str(tmp_path))
