@@ -17,6 +17,9 @@ from shopspan.execution import materialize, measure, task_count
 from shopspan.functions.text import as_column
 from shopspan.operators.lookup import Lookup
 
+# A task hashes and sorts this many rows at most, counting a row once for each of its splits.
+_SPLIT_ROWS_PER_TASK = 500_000
+
 
 def _pairs(left: Column, right: Column) -> Column:
     """A product of row counts; from about four billion rows on it outgrows a bigint."""
@@ -47,14 +50,15 @@ def concordance(
         size=F.count("*"),
         top_rank=F.coalesce(F.max("_rank"), F.lit(0)),
     )
-    range_count = task_count(rows.sparkSession, extent["size"], at_least=1_000, at_most=500_000)
+    top_bit = max(extent["top_rank"].bit_length() - 1, 0)
+    most_cells = _SPLIT_ROWS_PER_TASK // (top_bit + 1)
+    range_count = task_count(rows.sparkSession, extent["size"], at_least=1_000, at_most=most_cells)
     # Partitioned by range before the rows multiply, so that the copies are never shuffled.
     ranged = (
         cells.repartitionByRange(range_count, *by, "_score")
         .withColumn("_range", F.spark_partition_id())
         .repartitionById(range_count, "_range")
     )
-    top_bit = max(extent["top_rank"].bit_length() - 1, 0)
     split = [*by, "_bit", "_leading"]
     early, late = F.col("early"), F.col("late")
     per_score = (

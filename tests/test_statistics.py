@@ -15,7 +15,7 @@ from shopspan.plans.survival.baselines import location_baseline
 from shopspan.plans.survival.labels import read_labelled
 from shopspan.sources.tables import small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, stages_of
 
 LIVES = "duration_days int, event int"
 
@@ -55,6 +55,18 @@ def test_pair_counts_are_exact(spark, lives):
     assert_same_rows(concordance(rows, "score", by=["group"]), expected)
 
 
+def test_a_task_is_bounded_by_the_rows_that_the_splits_make(spark):
+    count, bits = 120_000, 41
+    days = "if(id = 0, 0, shiftleft(1L, 39)) AS duration_days"
+    rows = spark.range(count).selectExpr("id AS score", days, "1 AS event")
+    found = []
+    stages = stages_of(spark, lambda: found.extend(concordance(rows, "score").collect()))
+    assert found == [(count, count, count - 1, count - 1, 0, 1.0)]
+    readers = [stage for stage in stages if stage.shuffleReadRecords() == count]
+    splitting = max(readers, key=lambda stage: stage.stageId())
+    assert count * bits / splitting.numTasks() <= 500_000
+
+
 def test_no_rows_give_no_index(spark):
     nothing = small_frame(spark, [], f"{LIVES}, score double")
     assert_same_rows(concordance(nothing, "score"), [(0, 0, 0, 0, 0, None)])
