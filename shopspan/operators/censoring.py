@@ -1,6 +1,6 @@
 """Weights that let the shops whose fate is known stand in for those that were lost from sight."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ def with_censoring_weights(labels: DataFrame, horizons: Sequence[int]) -> DataFr
     fate was settled: at the horizon if it survived, else at its closure (Graf et al., 1999). A shop
     censored before the horizon weighs 0. ``labels`` is read twice.
     """
+    return censoring_weigher(labels, horizons)(labels)
+
+
+def censoring_weigher(
+    labels: DataFrame, horizons: Sequence[int]
+) -> Callable[[DataFrame], DataFrame]:
+    """``with_censoring_weights`` for any frame of the shops in ``labels``, estimated only once."""
     censored = life_table(labels.withColumn("event", 1 - F.col("event")))
     just_before = F.lag("survival", 1, 1.0).over(Window.orderBy("duration_days"))
     observed = Lookup(
@@ -35,11 +42,11 @@ def with_censoring_weights(labels: DataFrame, horizons: Sequence[int]) -> DataFr
             for months, chance in observed.totals.items()
         )
     )
-    return (
-        observed.join(labels, ["duration_days"], "inner")
+    return lambda shops: (
+        observed.join(shops, ["duration_days"], "inner")
         .select("*", F.inline(at_horizon))
         .select(
-            *labels.columns,
+            *shops.columns,
             "months",
             F.expr("int(duration > months) AS survived"),
             F.expr("if(duration > months, 1 / _at, event / _before) AS weight"),

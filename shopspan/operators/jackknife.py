@@ -5,35 +5,36 @@ intervals suggest. The jackknife sees that, given how much each row moves each m
 
 For the concordance this takes the pairs of every single row. They come from the splits that
 ``concordance`` describes: an early event gains from the late rows that score above it, and a late
-row from the early events that score below it. Both are running sums, taken within ranges of the
-score and then shifted by the ranges before, so no pair is ever formed.
+row from the early events that score below it. Both are running sums, so no pair is ever formed.
+Within a range of the score they are taken over arrays. Toward the other ranges all rows of one rank
+are alike, so only a range's total per rank becomes a row for each split.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure, task_count
+from shopspan.execution import materialize, measure, ship_with_tasks, task_count
 from shopspan.functions.normal import two_sided_tail
 from shopspan.operators.lookup import lookup
 
+ship_with_tasks(__name__)
+
 _CELL = ["model", "score", "rank"]
+_RANK_IN_PART = ["model", "part", "rank"]
 _SPLIT = ["model", "bit", "leading"]
-_SIDES = ("early", "late")
 
 
-def _in_splits(cells: DataFrame) -> DataFrame:
-    """Counted cells by ``part`` of the score, once per split in which they are early or late."""
-    cells, extent = measure(cells, size=F.count("*"), top_rank=F.max("rank"))
-    parts = task_count(cells.sparkSession, extent["size"], at_least=1_000, at_most=500_000)
-    ranged = cells.repartitionByRange(parts, "model", "score")
-    top_bit = max((extent["top_rank"] or 0).bit_length() - 1, 0)
-    return (
-        materialize(ranged.withColumn("part", F.spark_partition_id()))
-        .repartitionById(parts, "part")
+def _pairs_across_parts(cells: DataFrame, top_bit: int) -> DataFrame:
+    """For a row of each model, part and rank: all ``usable`` pairs, and other parts' ``credit``."""
+    sides = (
+        cells.groupBy(*_RANK_IN_PART)
+        .agg(F.sum("count").alias("count"))
         .selectExpr("*", f"explode(sequence(0, {top_bit})) AS bit")
         .selectExpr(
             "*",
@@ -43,6 +44,54 @@ def _in_splits(cells: DataFrame) -> DataFrame:
         )
         .where("early + late > 0")
     )
+    split, early, late = Window.partitionBy(*_SPLIT), F.sum("early"), F.sum("late")
+    totals = (
+        sides.groupBy("part", *_SPLIT)
+        .agg(early.alias("early"), late.alias("late"))
+        .select(
+            "part",
+            *_SPLIT,
+            early.over(split).alias("all_early"),
+            late.over(split).alias("all_late"),
+            (early.over(split.orderBy("part")) - F.col("early")).alias("early_below"),
+            (late.over(split) - late.over(split.orderBy("part"))).alias("late_above"),
+        )
+    )
+    return (
+        lookup(sides, totals, ["part", *_SPLIT], "inner")
+        .groupBy(*_RANK_IN_PART)
+        .agg(
+            F.expr("sum(if(late > 0, all_early, all_late)) AS usable"),
+            F.expr("double(sum(if(late > 0, early_below, late_above))) AS credit"),
+        )
+    )
+
+
+def _runs(changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each element's run starts and ends, given which neighbours differ."""
+    edges = np.flatnonzero(np.r_[True, changes, True])
+    return edges[:-1].repeat(np.diff(edges)), edges[1:].repeat(np.diff(edges))
+
+
+def _with_credit_within_part(cells: pa.Table) -> pa.Table:
+    """One model's cells in one part, with their pairs among each other added to ``credit``."""
+    scores = np.unique(cells["score"].to_numpy(), return_inverse=True)[1]
+    ranks, counts, credit = (cells[name].to_numpy().copy() for name in ("rank", "count", "credit"))
+    order = np.argsort(scores)
+    for bit in reversed(range(int(ranks.max()).bit_length())):
+        rank, count = ranks[order], counts[order]
+        is_late = (rank >> bit) % 2 == 1
+        is_early = ~is_late & (rank % 2 == 0)
+        early, late = (np.append(0, np.cumsum(count * side)) for side in (is_early, is_late))
+        next_split = np.diff(rank >> (bit + 1)) != 0
+        start, end = _runs(next_split)
+        tie_start, tie_end = _runs(next_split | (np.diff(scores[order]) != 0))
+        early_below = (early[tie_start] + early[tie_end]) / 2 - early[start]
+        late_above = late[end] - (late[tie_start] + late[tie_end]) / 2
+        credit[order] += is_late * early_below + is_early * late_above
+        # This keeps each split of the next bit together, and in the order of its scores.
+        order = np.append(order[~is_late], order[is_late])
+    return cells.set_column(cells.column_names.index("credit"), "credit", pa.array(credit))
 
 
 def pairs_per_cell(rows: DataFrame) -> DataFrame:
@@ -50,26 +99,17 @@ def pairs_per_cell(rows: DataFrame) -> DataFrame:
 
     The credit counts the pairs that the score orders rightly, and half of those that it ties.
     """
-    sides = _in_splits(rows.groupBy(*_CELL).count())
-    split = Window.partitionBy(*_SPLIT)
-    totals = sides.groupBy("part", *_SPLIT).agg(*(F.sum(side).alias(side) for side in _SIDES))
-    by_score = Window.partitionBy("part", *_SPLIT).orderBy("score")
-    for side in _SIDES:
-        before = F.sum(side).over(split.orderBy("part")) - F.col(side)
-        totals = totals.withColumn(f"{side}_before", before)
-        totals = totals.withColumn(f"all_{side}", F.sum(side).over(split))
-        tied = F.sum(side).over(by_score.rangeBetween(Window.currentRow, Window.currentRow))
-        sides = sides.withColumn(f"{side}_below", F.sum(side).over(by_score) - tied / 2)
-    gained = "if(late > 0, early_before + early_below, all_late - late_before - late_below)"
+    cells, extent = measure(rows.groupBy(*_CELL).count(), size=F.count("*"), top_rank=F.max("rank"))
+    parts = task_count(rows.sparkSession, extent["size"], at_least=1_000, at_most=500_000)
+    ranged = cells.repartitionByRange(parts, "model", "score")
+    cells = materialize(ranged.withColumn("part", F.spark_partition_id()))
+    top_bit = max((extent["top_rank"] or 0).bit_length() - 1, 0)
+    cells = lookup(cells, _pairs_across_parts(cells, top_bit), _RANK_IN_PART, "inner")
     return (
-        lookup(sides, totals.drop(*_SIDES), ["part", *_SPLIT], "inner")
-        .groupBy("part", *_CELL)
-        .agg(
-            F.expr("sum(if(late > 0, all_early, all_late)) AS usable"),
-            F.expr(f"sum({gained}) AS credit"),
-            F.max("count").alias("count"),
-        )
-        .drop("part")
+        cells.repartitionById(parts, "part")
+        .groupBy("part", "model")
+        .applyInArrow(_with_credit_within_part, cells.schema)
+        .select(*_CELL, "usable", "credit", "count")
     )
 
 

@@ -11,7 +11,7 @@ from shopspan.execution import materialize, side_by_side
 from shopspan.jobs import job
 from shopspan.models.survival import MedianModel, fit_survival_model
 from shopspan.operators.calibration import reliability_curves
-from shopspan.operators.censoring import with_censoring_weights
+from shopspan.operators.censoring import censoring_weigher
 from shopspan.operators.jackknife import concordance_shifts, mean_shifts, paired_differences
 from shopspan.plans.survival.bounded_fits import CONTENDERS, HORIZONS
 from shopspan.plans.survival.labels import life_bounds, opened_from
@@ -38,14 +38,16 @@ def _backtested(
     Without a closure among the earlier shops there are no rows.
     """
     past = shops.where(~opened_from(cutoff_year)).withColumns(life_bounds())
-    weighted, *fitted = side_by_side(
+    later = shops.where(opened_from(cutoff_year))
+    weigh, *fitted = side_by_side(
         shops.sparkSession,
-        lambda: with_censoring_weights(shops.where(opened_from(cutoff_year)), horizons),
+        lambda: censoring_weigher(later, horizons),
         *(partial(fit, past) for fit in fits.values()),
     )
 
     def predicted(name: str, model: MedianModel) -> DataFrame:
-        return model.with_factors(weighted if model.is_fitted else weighted.limit(0)).select(
+        # A shop's median is the costly part, so it is predicted before the horizons repeat the row.
+        return weigh(model.with_factors(later if model.is_fitted else later.limit(0))).select(
             F.lit(name).alias("model"),
             *("id", "duration_days", "event", "months", "survived", "weight", "survival_months"),
             model.chance_of_outlasting(F.col("months")).alias("probability"),

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from shopspan.operators.calibration import FOLDS, reliability_curves
 from shopspan.operators.discoveries import with_q_values
-from shopspan.operators.jackknife import concordance_shifts, mean_shifts, paired_differences
+from shopspan.operators.jackknife import (
+    concordance_shifts,
+    mean_shifts,
+    paired_differences,
+    pairs_per_cell,
+)
 from shopspan.operators.logrank import contrasts
 from shopspan.plans.survival.comparison import backtest_reliability, survival_model_gains
 from shopspan.settings import SEED
 from shopspan.sources.tables import small_frame
-from tests.support import land
+from tests.support import land, stages_of
 
 WEIGHTED = "id long, months int, survived int, weight double, probability double"
 
@@ -55,6 +60,19 @@ def test_paired_errors_equal_leaving_each_shop_out_in_turn(spark, no_broadcast):
             assert (row.p_value < 0.05) == (row.ci_low * row.ci_high > 0)
 
 
+def test_each_shops_pairs_are_counted_without_shuffling_it_once_per_split(spark, no_broadcast):
+    draw, count = np.random.default_rng(2), 4_000
+    rank, score = draw.choice(draw.integers(2**20, size=8), count), draw.integers(5_000, size=count)
+    shops = pd.DataFrame({"model": "only", "score": score.astype(float), "rank": rank})
+    found = []
+    stages = stages_of(spark, lambda: found.append(pairs_per_cell(_frame(spark, shops)).toPandas()))
+    usable = (rank[:, None] % 2 == 0) & (rank[:, None] < rank)
+    credit = usable * ((score[:, None] < score) + (score[:, None] == score) / 2)
+    for name, pairs in {"usable": usable, "credit": credit}.items():
+        assert np.array_equal(shops.merge(found[0], "left")[name], pairs.sum(0) + pairs.sum(1))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 8 * count
+
+
 def test_a_concordance_that_hangs_on_one_closure_has_no_error(spark):
     rows = [(n, model, n + 1, int(n == 0), float(n)) for n in range(3) for model in "ab"]
     schema = "id long, model string, duration_days int, event int, score double"
