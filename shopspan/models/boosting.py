@@ -3,6 +3,9 @@
 Boosting reads its input some hundred times. Master features depend only on a store's district and
 opening year, so merging equal rows first shrinks that input by orders of magnitude, removes the
 skew of crowded districts, and leaves the loss to be minimised exactly as it was.
+
+Spark ML visits each of those rows once per tree level. Where they are more than one task should
+hold, the same trees are grown over cells of rows instead, and handed to Spark ML as its model.
 """
 
 import math
@@ -10,15 +13,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import measure
+from shopspan.execution import measure, rows_per_task
+from shopspan.models.binned_boosting import grow_trees
+from shopspan.models.tree_models import as_model, candidate_splits
 from shopspan.settings import SEED
 from shopspan.sources.publishing import current, publish
 
@@ -31,6 +36,23 @@ def _task_count(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows / 4_000), rows / 1_000_000, 1))
 
 
+def _fit_over_cells(
+    estimator: Estimator, merged: DataFrame, dealt: DataFrame, features: Sequence[str], size: dict
+) -> Model:
+    """The model that ``estimator`` fits to ``dealt``, which holds the rows of ``merged``.
+
+    Splits of equal gain are told apart by rounding alone, so either of them may be taken.
+    """
+    columns = [F.col(name).cast("double") for name in (*features, "_label", "_weight")]
+    thresholds = candidate_splits(dealt.select(columns), size["count"], size["weight"], estimator)
+    logistic = isinstance(estimator, GBTClassifier)
+    weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
+    rows, depth = merged.select(columns), estimator.getMaxDepth()
+    trees = grow_trees(rows, size["count"], thresholds, logistic, weights, depth)
+    kind = GBTClassificationModel if logistic else GBTRegressionModel
+    return as_model(merged.sparkSession, kind, estimator, trees, thresholds)
+
+
 @dataclass(frozen=True)
 class Boosting:
     trees: int
@@ -47,11 +69,11 @@ class BoostedTrees:
     @classmethod
     def _fit(cls, learner: type, merged: DataFrame, features: Sequence[str], how: Boosting) -> Self:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        merged, size = measure(merged, count=F.count("*"))
+        merged, size = measure(merged, count=F.count("*"), weight=F.sum("_weight"))
         # Spark ML samples its split points by partition and position. Laid out by their values
         # alone, the same rows give the same trees on any cluster.
         dealt = merged.repartition(_task_count(size["count"]), *features)
-        examples = assembler.transform(dealt.sortWithinPartitions(*features, "_label"))
+        dealt = dealt.sortWithinPartitions(*features, "_label")
         estimator = learner(
             labelCol="_label",
             weightCol="_weight",
@@ -62,7 +84,11 @@ class BoostedTrees:
             checkpointInterval=5,
             seed=SEED,
         )
-        return cls(PipelineModel([assembler, estimator.fit(examples)]))
+        if size["count"] > rows_per_task(merged.sparkSession) and how.depth > 0:
+            trees = _fit_over_cells(estimator, merged, dealt, features, size)
+        else:
+            trees = estimator.fit(assembler.transform(dealt))
+        return cls(PipelineModel([assembler, trees]))
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -42,7 +42,8 @@ def _district_step(blocks: Holdout, features: Sequence[str]) -> Scores:
 def _store_step(stores: Holdout, features: Sequence[str], how: Boosting, weight: float) -> Scores:
     if stores.train_count == 0:
         return {"accuracy": None, "auc": None}
-    test = Classifier.fit(stores.train, features, "is_closed", how, weight).score(stores.test)
+    scored = Classifier.fit(stores.train, features, "is_closed", how, weight).score(stores.test)
+    test = materialize(scored.select("is_closed", "probability", "predicted"))
     return {"accuracy": metrics.accuracy(test, "is_closed"), "auc": metrics.auc(test, "is_closed")}
 
 
