Drop the repeated passes of master_table_refresh

Symptom: master_table_refresh read 10.1 million rows to keep a table of 1.1 million.
Evidence: The update scanned the stores twice, the first table was read back and written again just to bucket it, and 0.8 million replaced rows were sorted and shuffled only to be dropped.
Fix: New stores come whole out of the one comparison, a large first table goes straight into buckets, and the old rows of rewritten districts are dropped at the scan.
Effect: at 1 GB of input CPU 1974 -> 1590 s, shuffle 6.81 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.26 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 6419 -> 5442 s, shuffle 31.21 -> 24.92 GB, spill 0.01 -> 0.01 GB, read 20.82 -> 13.57 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1615 -> 1651 s, shuffle 8.47 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.15 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspan.execution import materialize, measure, side_by_side
+from shopspan.execution import measure, side_by_side
 from shopspan.jobs import Output, job
 from shopspan.operators.lookup import Lookup
 from shopspan.operators.polygons import DistrictIndex
@@ -38,6 +38,7 @@ class SavedMaster:
         schema = f"{MASTER_SCHEMA}, outcome string, fingerprint bigint"
         self._table = KeyedTable(spark, path, schema, MASTER_KEY, found_by=["bas_id"])
         self._districts = districts
+        self._rewritten: Lookup | None = None
 
     def exists(self) -> bool:
         return not self._table.is_empty()
@@ -48,36 +49,43 @@ class SavedMaster:
 
     def create(self, stores: DataFrame, means: CityMeans) -> None:
         stores = stores.withColumn("fingerprint", _fingerprint(stores, means))
-        self._table.upsert(with_competition(materialize(self._mapped(stores, means, "kept"))), 0)
+        rows, mapped = measure(self._mapped(stores, means, "kept"), count=F.count("*"))
+        self._table.upsert(with_competition(rows), 0, size=mapped["count"])
 
     def update(self, stores: DataFrame, means: CityMeans) -> None:
         """Make the table that of all unified ``stores``, writing only districts that change.
 
         Stores and saved rows are compared by number and fingerprint. So a store that a later crawl
         renumbers, revises or drops leaves its old rows, and only those without a row are mapped.
+        These come whole out of the comparison, so ``stores`` is read once.
         """
         stores = stores.withColumn("fingerprint", _fingerprint(stores, means))
         saved = self._table.read().where(_IS_LIVE).select(*_SOURCE, "bas_id")
-        given = stores.select(*_SOURCE, F.lit(True).alias("is_given"))
+        given = stores.withColumn("is_given", F.lit(True))
         unpaired = saved.join(given, _SOURCE, "full").where("is_given IS NULL OR bas_id IS NULL")
         unpaired, gone = measure(unpaired, count=F.count("bas_id"))
-        arrived = Lookup(unpaired.where("is_given").select(_SOURCE)).join(stores, _SOURCE, "semi")
+        arrived = unpaired.where("is_given AND row_no IS NOT NULL").select(stores.columns)
         new, came = measure(self._mapped(arrived, means, "inserted"), count=F.count("*"))
         if not gone["count"] + came["count"]:
             return
 
         retired = unpaired.where("bas_id IS NOT NULL").select(MASTER_KEY).hint("merge")
-        nearby = self._table.read(among=new.select("bas_id").union(retired.select("bas_id")))
+        if not gone["count"]:
+            # Told that there are none, Spark plans no joins with them.
+            retired = retired.limit(0)
+        touched = Lookup(new.select("bas_id").union(retired.select("bas_id")).distinct())
+        nearby = self._table.read(among=touched.table)
         staying = nearby.where(_IS_LIVE).join(retired, MASTER_KEY, "anti")
         rows = new.union(staying.withColumn("outcome", F.lit("updated")).select(new.columns))
         removed = retired.join(new, MASTER_KEY, "anti").withColumn("outcome", F.lit("removed"))
         changes = with_competition(rows).unionByName(removed, allowMissingColumns=True)
         self._table.upsert(changes, self._table.next_batch())
+        self._rewritten = touched
 
     def read(self) -> DataFrame:
         just_written = F.col("batch") == self._table.next_batch() - 1
         outcome = F.when(just_written, F.col("outcome")).otherwise("kept")
-        rows = self._table.read_with_batch().where(_IS_LIVE)
+        rows = self._table.read_with_batch(rewritten=self._rewritten).where(_IS_LIVE)
         return rows.withColumn("outcome", outcome).drop("batch", "fingerprint")
 
 

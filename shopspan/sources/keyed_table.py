@@ -57,7 +57,9 @@ class KeyedTable:
         listed = json.loads(files.read_text(self.spark, f"{self._finished[earlier - 1][1]}/_PARTS"))
         return [Bucketed(**part | {"folder": self.path + part["folder"]}) for part in listed]
 
-    def _current(self, parts: list[Bucketed], among: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, parts: list[Bucketed], among: DataFrame | None = None, rewritten: Lookup | None = None
+    ) -> DataFrame:
         schema, wanted, touched = f"{self.schema}, batch bigint", None, None
         found_by = list(self.found_by or self.keys)
         if parts and among is not None:
@@ -71,15 +73,21 @@ class KeyedTable:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(*paths)
         rows = wanted.join(rows, found_by, "semi") if wanted else rows
+        if rewritten and rewritten.is_small:
+            rows = rewritten.join(rows, found_by, "anti", F.col("batch") < self.next_batch() - 1)
+            # Few keys are left twice, so a sort to merge them before the shuffle would not pay.
+            rows = rows.repartition(*self.keys) if parts[1:] else rows
         return latest_per_key(rows, self.keys, [*self.version, "batch"]) if parts[1:] else rows
 
+    def _overflows(self, rows: int, buckets: int = 1) -> bool:
+        return rows > 2 * rows_per_task(self.spark) * buckets
+
     def _due_for_merging(self, parts: list[Bucketed]) -> list[Bucketed]:
         """Enough folders of one order of size, or else a large batch that has no buckets yet."""
         alike: dict[int, list[Bucketed]] = {}
         for part in sorted(parts, key=lambda part: part.rows):
             alike.setdefault(int(math.log(part.rows, self.compact_after)), []).append(part)
-        limit = 2 * rows_per_task(self.spark)
-        too_large = [part for part in parts if part.rows > limit * part.buckets]
+        too_large = [part for part in parts if self._overflows(part.rows, part.buckets)]
         return next((some for some in alike.values() if len(some) >= self.compact_after), too_large)
 
     def is_empty(self, before: int | None = None) -> bool:
@@ -93,10 +101,17 @@ class KeyedTable:
         return {files.read_text(self.spark, f"{folder}/_LABEL") for _, folder in self._finished}
 
     def read_with_batch(
-        self, before: int | None = None, among: DataFrame | None = None
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        rewritten: Lookup | None = None,
     ) -> DataFrame:
-        """Like ``read``, with the number of the ``batch`` that last wrote each row."""
-        return self._current(self._parts(before), among)
+        """Like ``read``, with the number of the ``batch`` that last wrote each row.
+
+        ``rewritten`` holds values of ``found_by`` whose rows the last batch has all replaced. Their
+        earlier versions are then dropped where they are read, instead of being shuffled.
+        """
+        return self._current(self._parts(before), among, rewritten if before is None else None)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a batch.
@@ -105,8 +120,12 @@ class KeyedTable:
         """
         return self.read_with_batch(before, among).drop("batch")
 
-    def upsert(self, rows: DataFrame, batch: int, label: str = "") -> None:
-        """Merge rows, at most one per key, as batch number ``batch``, unless that is finished."""
+    def upsert(self, rows: DataFrame, batch: int, label: str = "", size: int = 0) -> None:
+        """Merge rows, at most one per key, as batch number ``batch``, unless that is finished.
+
+        Given its ``size`` in rows, a large batch goes straight into buckets. Otherwise the next
+        batch has to read it and write it again.
+        """
         if batch < self.next_batch():
             return
         rows = rows.to(StructType.fromDDL(self.schema)).withColumn("batch", F.expr(f"{batch}L"))
@@ -119,7 +138,8 @@ class KeyedTable:
             parts.append(Bucketed.write(self._current(due), folder, found_by, expected))
 
         def write_changes(folder: str) -> None:
-            parts.append(Bucketed.write(rows, folder, found_by, expected=0))
+            expected = size if self._overflows(size) else 0
+            parts.append(Bucketed.write(rows, folder, found_by, expected))
             listed = [
                 asdict(part) | {"folder": part.folder.removeprefix(self.path)}
                 for part in parts

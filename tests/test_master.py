@@ -1,9 +1,10 @@
 """The master table's export and refresh, the feature matrix, and the merged stations."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
+from shopspan.execution import ROWS_PER_TASK
 from shopspan.plans.geography.districts import district_layer, store_districts
 from shopspan.plans.master.backfill import master_backfill, read_quarter
 from shopspan.plans.master.features import to_matrix
@@ -11,7 +12,15 @@ from shopspan.plans.master.refresh import master_table_refresh
 from shopspan.plans.master.table import master_table
 from shopspan.plans.places.stations import merge_stations
 from shopspan.sources.tables import SCHEMAS, MissingInputError, small_frame
-from tests.support import assert_matches_sql, assert_same_rows, land, link_tables, report, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    land,
+    link_tables,
+    report,
+    run_sql,
+    stages_of,
+)
 
 
 def test_a_missing_district_layer_stops_the_job(spark, tiny_dir, tmp_path):
@@ -54,6 +63,59 @@ def test_a_refresh_without_new_rows_keeps_everything(spark, tiny_dir):
     )
 
 
+def _permit(number, x="127", is_new=False):
+    changed = datetime(2026, 4, 2, tzinfo=UTC) if is_new else None
+    return {"ledger_no": number, "x": x, "y": "37.5", "updatedt": changed}
+
+
+def _two_districts(data_dir, permits):
+    """Tables with these permits and the districts T127 and T128, each around its longitude."""
+    for x in (127, 128):
+        triangle = [{"x": x - 0.1, "y": 37.4}, {"x": x + 0.1, "y": 37.4}, {"x": x, "y": 37.6}]
+        land(data_dir, "districts", [{"bas_id": f"T{x}", "epsg": 4326, "rings": [triangle]}])
+    land(data_dir, "portal_stores", [])
+    return land(data_dir, "permits", permits)
+
+
+def test_a_refresh_reads_the_ledger_once(spark, tmp_path):
+    unplaced = [_permit(number, "0") for number in range(2, 1002)]
+    data_dir = _two_districts(tmp_path / "data", [_permit(0), *unplaced])
+    master_table_refresh(spark, data_dir, str(tmp_path))
+    land(tmp_path / "data", "permits", [_permit(1)])
+    stages = stages_of(spark, lambda: master_table_refresh(spark, data_dir, str(tmp_path)))
+    assert 1000 < sum(stage.inputRecords() for stage in stages) < 1100
+
+
+def test_a_large_first_table_is_written_once(spark, tiny_dir, tmp_path, request):
+    spark.conf.set(ROWS_PER_TASK, 200)
+    request.addfinalizer(lambda: spark.conf.unset(ROWS_PER_TASK))
+    refreshed = master_table_refresh(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(refreshed, tiny_dir, "master_table_refresh")
+    assert len(list(tmp_path.glob("master/batch=0/changes/*/_bucket=*"))) > 1
+    assert not list(tmp_path.glob("master/*/merged"))
+
+
+def test_rows_that_a_refresh_replaced_are_not_shuffled(spark, tmp_path):
+    permits = [_permit(number, is_new=number == 0) for number in range(500)]
+    refreshed = master_table_refresh(spark, _two_districts(tmp_path, permits))
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, refreshed.collect)) <= 500
+
+
+def test_a_refresh_with_repeated_unnumbered_and_unplaced_rows(spark, tmp_path):
+    saved = [_permit(1), _permit(1), _permit(2, "128"), _permit(2, "128"), _permit(3, None)]
+    arrived = [(4, "127"), (4, "127"), (2, "128"), (None, "128"), (5, ""), (6, None)]
+    data_dir = _two_districts(tmp_path, saved + [_permit(*row, is_new=True) for row in arrived])
+    refreshed = master_table_refresh(spark, data_dir)
+    assert_same_rows(
+        refreshed.select("row_no", "bas_id", "local_competitors", "outcome"),
+        [(1, "T127", 4, "updated"), (4, "T127", 4, "inserted"), (2, "T128", 2, "kept")],
+    )
+
+
+def test_a_refresh_of_no_stores_is_empty(spark, tmp_path):
+    assert master_table_refresh(spark, _two_districts(tmp_path, [])).count() == 0
+
+
 def test_building_a_quarter_again_replaces_only_that_one(spark, tmp_path):
     triangle = [{"x": 126.9, "y": 37.4}, {"x": 127.1, "y": 37.4}, {"x": 127.0, "y": 37.6}]
     land(tmp_path / "data", "districts", [{"bas_id": "T1", "epsg": 4326, "rings": [triangle]}])
