Offer each tile of nearest_poi only the points within its reach

Symptom: Once the points of interest were too many to broadcast, nearest_poi took 20 times the CPU for 10 times the rows.
Evidence: Each split of a tile compared every point with all of its up to 64 parts, which took half the JVM CPU, and so many points survived that tiles were split again and 8.4 million rows were shuffled to the search.
Fix: Measure per type how far each side of a part can be from its nearest point, and join the part only to points within that reach; answers stay exact and have no search limit.
Effect: at 1 GB of input CPU 982 -> 521 s, shuffle 0.49 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 102 -> 117 MB; at 6 GB of input CPU 2960 -> 1628 s, shuffle 1.44 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 82 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; with hot keys, at 1 GB of input CPU 959 -> 476 s, shuffle 0.49 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 102 -> 117 MB.

@@ -35,6 +35,8 @@ Answer = Mapping[str, pa.Array | pa.ChunkedArray | np.ndarray]
 # Takes each target once per part of its tile, beside the part's _min_x, _max_x, _min_y and _max_y.
 # Returns the targets that the parts need.
 Narrowing = Callable[[DataFrame], DataFrame]
+# Joins targets to the boxes of their tile's parts, leaving out pairs that no narrowing would need.
+Offering = Callable[[DataFrame, Lookup], DataFrame]
 
 # With more targets than this, sifting them in every task costs more than shuffling the probes.
 _MOST_BROADCAST_TARGETS = 100_000
@@ -88,11 +90,13 @@ def search_tiles(
     narrow: Narrowing,
     most_targets: int,
     by: Sequence[str] = (),
+    offer: Offering | None = None,
 ) -> DataFrame:
     """Search among any number of targets. Both sides have ``x``, ``y`` and a first ``TILE``.
 
     ``by`` names columns in which a target has to equal a probe to matter to it. ``probes`` is
-    computed once; ``targets`` is read several times and should be cheap.
+    computed once; ``targets`` is read several times and should be cheap. Without ``offer``, each
+    target is offered to all parts of its tile.
     """
     spark, asking = probes.sparkSession, probes.drop(TILE)
     probe_columns = asking.columns
@@ -102,7 +106,7 @@ def search_tiles(
         is_probe = block["_is_probe"].to_numpy()
         return search.run(block.select(probe_columns).filter(is_probe), block.filter(~is_probe))
 
-    rows, probe_count = _divide(probes, targets, narrow, most_targets, by)
+    rows, probe_count = _divide(probes, targets, narrow, most_targets, by, offer)
     limit = rows_per_task(spark)
     tasks = task_count(spark, probe_count, at_least=_FEWEST_PROBES_PER_SHARE, at_most=limit)
     salted = _salt(rows, probe_columns, min(limit, math.ceil(max(probe_count, 1) / tasks)))
@@ -113,7 +117,12 @@ def search_tiles(
 
 
 def _divide(
-    probes: DataFrame, targets: DataFrame, narrow: Narrowing, most_targets: int, by: Sequence[str]
+    probes: DataFrame,
+    targets: DataFrame,
+    narrow: Narrowing,
+    most_targets: int,
+    by: Sequence[str],
+    offer: Offering | None,
 ) -> tuple[DataFrame, int]:
     """Both sides as one frame without crowded tiles, and the number of probes in it."""
     settled, probe_count = [], 0
@@ -127,7 +136,7 @@ def _divide(
         probe_count += tiles.totals["settled_probes"]
         if not tiles.totals["crowded"]:
             return reduce(DataFrame.unionByName, settled), probe_count
-        parted, offered = _split(sized.where("_crowded"), targets.columns, by)
+        parted, offered = _split(sized.where("_crowded"), targets.columns, by, offer)
         probes = parted.select(*probes.columns)
         targets = materialize(narrow(offered).select(*targets.columns))
 
@@ -147,14 +156,14 @@ def _size_up(rows: DataFrame, most_targets: int, narrowed: bool) -> Lookup:
 
 
 def _split(
-    crowded: DataFrame, target_columns: Sequence[str], by: Sequence[str]
+    crowded: DataFrame, target_columns: Sequence[str], by: Sequence[str], offer: Offering | None
 ) -> tuple[DataFrame, DataFrame]:
     """The probes of crowded tiles in smaller ones, and each target beside the box of each."""
     part = F.concat_ws("/", TILE, *map(F.expr, _SLOTS), *map(F.hash, by))
     probes = crowded.where("_is_probe").withColumn("_part", part)
     boxes = Lookup(probes.groupBy(TILE, *by, "_part").agg(*map(F.expr, _BOX)))
     targets = crowded.where("NOT _is_probe").select(*target_columns)
-    offered = boxes.join(targets, [TILE, *by], "inner")
+    offered = offer(targets, boxes) if offer else boxes.join(targets, [TILE, *by], "inner")
     return probes.withColumn(TILE, F.col("_part")), offered.withColumn(TILE, F.col("_part"))
 
 

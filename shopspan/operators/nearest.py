@@ -1,9 +1,11 @@
 """The exact nearest target of every kind, however far away, without a search radius.
 
 Any target may be the nearest, so all start in one tile with all probes. When a tile is split, each
-part picks a *favourite* per kind, the target closest to the centre of its box. Another target stays
-only if it beats the favourite at the corner that lies in its direction (the filtering rule of
-Kanungo et al. 2002). Few do, in a crowded market as well as for a shop far from everything.
+part is offered the targets within *reach* of its box: no probe's nearest target lies farther beyond
+a side than some point of that side is from its own. Among these the part picks a *favourite* per
+kind, the target closest to the centre of its box. Another target stays only if it beats the
+favourite at the corner that lies in its direction (the filtering rule of Kanungo et al. 2002). The
+reach is short where targets are dense, and the favourite is hard to beat where they are far away.
 
 Where targets come and go, the first tiles are calendar years, and only a target that is in service
 all year can be a favourite.
@@ -33,6 +35,13 @@ from shopspan.operators.lookup import Lookup, lookup
 ship_with_tasks(__name__)
 
 _TARGETS_PER_BLOCK = 100_000
+# How finely a reach is measured. Coarser steps lengthen it, but never change an answer.
+_SQUARES_PER_AXIS = 256
+_POINTS_PER_SIDE = 32
+
+_REACHES = ("_south", "_east", "_north", "_west")
+_WITHIN_REACH = """
+    x BETWEEN _min_x - _west AND _max_x + _east AND y BETWEEN _min_y - _south AND _max_y + _north"""
 
 _TO_CENTRE = " + ".join(f"pow({a} - (_min_{a} + _max_{a}) / 2, 2)" for a in "xy")
 _FAVOURITE = [f"min_by({a}, {_TO_CENTRE}) AS _favourite_{a}" for a in "xy"]
@@ -41,6 +50,42 @@ _TO_CORNER = " + ".join(f"pow({a} - {_CORNER[a]}, 2)" for a in "xy")
 _FAVOURITE_TO_CORNER = " + ".join(f"pow(_favourite_{a} - {_CORNER[a]}, 2)" for a in "xy")
 
 
+def _with_reaches(parts: pa.Table, squares: pa.Table) -> pa.Table:
+    """Add for each side of a part's box a distance within which all its points have a target."""
+    west, east, south, north = (parts[f"_{end}_{a}"] for a in "xy" for end in ("min", "max"))
+    corners = np.array([[west, east, east, west], [south, south, north, north]])
+    next_corners = np.roll(corners, -1, axis=1)
+    (x, y), steps = np.linspace(corners, next_corners, _POINTS_PER_SIDE, retstep=True, axis=-1)
+    positions, numbers = distinct_positions(pa.table({"x": x.ravel(), "y": y.ravel()}))
+    asking, centres = coordinates(positions), coordinates(squares)
+    metres = np.hypot(*(asking - centres[:, nearest_positions(asking, centres)]))
+    # A point may lie half a step from those measured, and a target in the corner of its square.
+    margin = np.hypot(*steps) / 2 + 0.75 * parts["_square_m"].to_numpy()
+    reaches = metres[numbers].reshape(x.shape).max(axis=-1) + margin
+    return pa.table([*parts.columns, *reaches], [*parts.column_names, *_REACHES])
+
+
+def _within_reach(targets: DataFrame, boxes: Lookup, kind: str) -> DataFrame:
+    """Each target beside the boxes that reach it.
+
+    Reaches are measured to the occupied squares of a grid, which are few however crowded the tile.
+    """
+    keys, targets = [TILE, kind], targets.dropna(subset=["x", "y"])
+    width = F.expr("greatest(max(x) - min(x), max(y) - min(y), 1D)")
+    grids = Lookup(targets.groupBy(keys).agg((width / _SQUARES_PER_AXIS).alias("_square_m")))
+    centre = (f"(floor({a} / _square_m) + 0.5D) * _square_m AS {a}" for a in "xy")
+    squares = (
+        grids.join(targets, keys, "inner")
+        .selectExpr(f"{TILE} AS _in_tile", f"`{kind}` AS _of_kind", *centre)
+        .distinct()
+        .groupBy("_in_tile", "_of_kind")
+    )
+    parts = boxes.join(grids.table, [TILE], "inner").dropna()
+    schema = ", ".join([parts.schema.toDDL(), *(f"{name} double" for name in _REACHES)])
+    reached = parts.groupBy(keys).cogroup(squares).applyInArrow(_with_reaches, schema)
+    return Lookup(reached).join(targets, keys, "inner", F.expr(_WITHIN_REACH))
+
+
 def _contenders(offered: DataFrame, kind: str) -> DataFrame:
     favourites = offered.groupBy(TILE, kind).agg(*map(F.expr, _FAVOURITE))
     compared = lookup(offered, favourites, [TILE, kind], "inner")
@@ -54,8 +99,8 @@ def _run(
     if blocks.can_broadcast(spots, targets_per_block):
         return blocks.search_broadcast(probes, spots, search)
     in_one_tile = (points.withColumn(TILE, F.lit("")) for points in (probes, spots.table))
-    narrow = partial(_contenders, kind=kind)
-    return blocks.search_tiles(*in_one_tile, search, narrow, targets_per_block)
+    offer, narrow = partial(_within_reach, kind=kind), partial(_contenders, kind=kind)
+    return blocks.search_tiles(*in_one_tile, search, narrow, targets_per_block, offer=offer)
 
 
 def _answer_per_kind(probes: pa.Table, targets: pa.Table, kind: str) -> Iterator[Answer]:

@@ -16,7 +16,7 @@ from shopspan.operators.radius import RadiusCounter, Within
 from shopspan.plans.places.surroundings import poi_periods, rivals_on_opening_day
 from shopspan.sources.tables import small_frame
 from tests.brute_force import distances
-from tests.support import assert_same_rows, land, run_sql
+from tests.support import assert_same_rows, land, run_sql, stages_of
 
 
 def _town(size: int, seed: int) -> pd.DataFrame:
@@ -133,6 +133,29 @@ def test_nearest_without_broadcast(spark, no_broadcast):
     _assert_nearest(spark, _town(200, seed=7).drop(columns="kind"), _town(300, seed=8), 128)
 
 
+def test_tiles_share_only_the_targets_near_their_borders(spark):
+    def scattered(size):
+        x, y = np.random.default_rng(size).uniform(1e6, 1.02e6, (2, size))
+        return pd.DataFrame({"id": range(size), "x": x, "y": y})
+
+    probes, targets = scattered(1000), scattered(20_000).assign(kind="a")
+    stages = stages_of(spark, lambda: _assert_nearest(spark, probes, targets, 10_000))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(targets)
+
+
+def test_nearest_in_tiles_with_repeated_untyped_and_unplaced_rows(spark):
+    probes = [(1, 0.0, 0.0), (1, 0.0, 0.0), (None, 900.0, 400.0), (2, None, None)]
+    targets = [(7, "a", 3.0, 4.0), (7, "a", 900.0, 410.0), (8, "a", 4.0, 3.0), (9, "", 0.0, 400.0)]
+    targets += [(5, None, 0.0, 0.0), (6, "a", None, None), (4, "b", None, None)]
+    probes = small_frame(spark, probes, "id bigint, x double, y double")
+    targets = small_frame(spark, targets, "id bigint, kind string, x double, y double")
+    assert_same_rows(
+        nearest_per_kind(probes, targets, "kind", 3).drop("x", "y"),
+        [(1, "a", 7, 5.0), (1, "", 9, 400.0)] * 2 + [(None, "a", 7, 10.0), (None, "", 9, 900.0)],
+    )
+    assert nearest_per_kind(probes.where("x IS NULL"), targets, "kind", 3).count() == 0
+
+
 def test_more_equally_near_targets_than_a_block_holds(spark):
     on_circle = [(x, y) for x in range(-65, 66) for y in range(-65, 66) if x * x + y * y == 65 * 65]
     targets = (pd.DataFrame(on_circle, columns=["x", "y"]) + 1e6).assign(
