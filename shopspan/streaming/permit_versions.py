Convert the versions of stream_district_counts by column

Symptom: stream_district_counts took 1,047 CPU seconds per GB, 623 of them in Python.
Evidence: The two Python stages took 39 of 58 task seconds. Besides a fixed cost per state entry, every value became an Arrow scalar on the way in and every change a JSON object with its own field names on the way out.
Fix: Convert whole columns on the way in and return one list per field. The keys and layout of the stored state stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1339 s, shuffle 0.93 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7058 -> 5349 s, shuffle 8.53 -> 8.46 GB, spill 0.01 -> 0.01 GB, read 2.96 -> 2.96 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1815 -> 1380 s, shuffle 0.89 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,7 +3,8 @@
 The current versions are in Spark's state store, so a batch reads only the entries of its own
 permits. One entry holds the permits whose numbers differ in just the last three characters: offices
 number them in a row, and the milliseconds that each entry costs in Python are shared by up to a
-thousand. That cost grows with the columns, so an entry's versions travel as one JSON text.
+thousand. That cost grows with the columns, so an entry's versions travel as one JSON text. Its
+changes come back as one list per field, which spares writing and parsing the names in every row.
 """
 
 import json
@@ -28,17 +29,30 @@ ship_with_tasks(__name__)
 _VERSION = "mgtno string, changed long, ledger_no long, x string, y string, closed int"
 _FIELDS = [field.split()[0] for field in _VERSION.split(", ")]
 _CHANGE_FIELDS = [*_FIELDS, "sign"]
+_CHANGE_LISTS = ", ".join(
+    f"{name} array<{kind}>" for name, kind in map(str.split, f"{_VERSION}, sign int".split(", "))
+)
 _CHANGES = pd.Index(["changes"])
 _NEVER_CHANGED = -(2**63)
 _SERIAL_CHARACTERS = 3
 
 Versions = dict[str, Sequence]
 
+_to_json = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
+
+
+def _values(column: pa.Array) -> list:
+    """``to_pylist`` without an Arrow scalar per value. NumPy has no nulls among integers."""
+    if column.null_count and pa.types.is_integer(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
 
 def _latest(known: Versions, versions: Iterable[Sequence]) -> Versions:
     latest = dict(known)
     for version in versions:
-        if version[1:3] > latest.setdefault(version[0], version)[1:3]:
+        current = latest.setdefault(version[0], version)
+        if current is not version and version[1:3] > current[1:3]:
             latest[version[0]] = version
     return latest
 
@@ -47,9 +61,9 @@ def _by_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per series and Arrow batch, so that a hot permit is small before it is shuffled."""
     for batch in filter(len, batches):
         series = defaultdict(list)
-        for number, version in _latest({}, zip(*batch.to_pydict().values())).items():
+        for number, version in _latest({}, zip(*map(_values, batch.columns))).items():
             series[number[:-_SERIAL_CHARACTERS]].append(version)
-        texts = [json.dumps(versions) for versions in series.values()]
+        texts = [_to_json(versions) for versions in series.values()]
         yield pa.record_batch({"series": list(series), "versions": texts})
 
 
@@ -58,10 +72,10 @@ def _changes(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Ite
     texts = (text for frame in frames for text in frame["versions"])
     after = _latest(before, chain.from_iterable(map(json.loads, texts)))
     if changed := [number for number in after if after[number] is not before.get(number)]:
-        state.update((json.dumps(list(after.values())),))
+        state.update((_to_json(list(after.values())),))
         rows = [(*before[number], -1) for number in changed if number in before]
         rows += [(*after[number], 1) for number in changed]
-        text = json.dumps([dict(zip(_CHANGE_FIELDS, row)) for row in rows])
+        text = _to_json(dict(zip(_CHANGE_FIELDS, zip(*rows))))
         yield pd.DataFrame(np.array([[text]], object), columns=_CHANGES, dtype=object)
 
 
@@ -79,7 +93,9 @@ def version_changes(ledger: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _changes, "changes string", "versions string", "append", GroupStateTimeout.NoTimeout
         )
-        .select(F.inline(F.from_json("changes", f"array<struct<{_VERSION}, sign int>>", strict)))
+        .select(F.from_json("changes", _CHANGE_LISTS, strict).alias("lists"))
+        .select("lists.*")
+        .select(F.inline(F.arrays_zip(*_CHANGE_FIELDS)))
         .withColumn("updatedt", F.timestamp_micros(F.nullif("changed", F.lit(_NEVER_CHANGED))))
         .drop("changed")
     )

@@ -1,6 +1,9 @@
 """The streams reach the batch result whatever the order of arrival, and across stops."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +13,7 @@ from shopspan.sources import files
 from shopspan.sources.buckets import Bucketed
 from shopspan.sources.exports import read_parquet
 from shopspan.sources.tables import FILES_PER_BATCH, stream_table
+from shopspan.streaming import permit_versions
 from shopspan.streaming.permit_versions import version_changes
 from shopspan.streaming.runner import start
 from shopspan.streaming.scoring import first_deliveries
@@ -133,6 +137,31 @@ def test_a_batch_of_permits_touches_only_its_own_state(spark, tmp_path):
     assert changes(*hot, ("P01000", 5), ("P02000", 2**60)) == (expected, 1)
 
 
+def test_the_changes_of_an_entry_name_each_field_once():
+    state = SimpleNamespace(exists=True, get=('[["P1", 0, 1, null, null, 0]]',), update=id)
+    arrived = pd.DataFrame({"versions": ['[["P1", 0, 2, "1", "2", 1], ["P2", 0, 3, "1", "2", 0]]']})
+    (changes,) = permit_versions._changes(("",), [arrived], state)
+    (text,) = changes["changes"]
+    assert (text.count('"P'), text.count("mgtno")) == (3, 1)
+
+
+def test_odd_versions_pass_through_the_state_unchanged(spark, tmp_path):
+    def changes(*versions):
+        rows = [dict(zip(("mgtno", "ledger_no", "x"), version)) for version in versions]
+        found, _ = _one_batch(spark, tmp_path, "permits", rows, version_changes)
+        return [(row.mgtno, row.ledger_no, row.x, row.sign) for row in found]
+
+    # The garbled text is made up for this test.
+    garbled, blank, unnumbered = ('가"', 2**60 + 1, "],\\\n😀"), ("B", 2, ""), ("C", None, None)
+    assert_same_rows(
+        changes(garbled, garbled, blank, unnumbered, (None, 3, "1"), ("", 4, "1")),
+        [(*garbled, 1), (*blank, 1), (*unnumbered, 1)],
+    )
+    newer = (garbled[0], 2**60 + 3, None)
+    assert_same_rows(changes(newer, blank), [(*garbled, -1), (*newer, 1)])
+    assert changes() == []
+
+
 def test_a_batch_of_requests_touches_only_its_own_state(spark, tmp_path):
     for ids, new in ((range(2_000), range(2_000)), ([5, 2_000, 2_000], [2_000])):
         rows = [{"request_id": number} for number in ids]
